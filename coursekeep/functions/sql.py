@@ -1,0 +1,65 @@
+"""Literals, conditions and local names in Spark SQL expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from datetime import UTC, date, datetime
+
+# A dollar sign is escaped so that Spark never reads "${...}" as a variable.
+_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
+
+
+def literal(value: str | int | date | datetime) -> str:
+    """A Python value as a SQL constant. Times without a zone are taken as UTC."""
+    if isinstance(value, datetime):
+        utc = value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
+        return f"TIMESTAMP_NTZ '{utc.isoformat()}'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(value, int):
+        return str(value)
+    return f"'{value.translate(_ESCAPES)}'"
+
+
+def array_of(values: Iterable[str]) -> str:
+    """An array of constants."""
+    return f"array({', '.join(map(literal, values))})"
+
+
+def first_of(values: Iterable[str]) -> str:
+    """The first of some values that is not null."""
+    first, *others = values
+    return f"coalesce({first}, {', '.join(others)})" if others else first
+
+
+def one_of(value: str, choices: Iterable[str | date]) -> str:
+    """Whether a value equals one of some constants; false if there are none."""
+    listed = ", ".join(map(literal, choices))
+    return f"({value} IN ({listed}))" if listed else "false"
+
+
+def matches(text: str, pattern: str) -> str:
+    """Whether a whole text matches a Java regular expression."""
+    anchored = literal(rf"\A(?:{pattern})\z")
+    return f"({text} RLIKE {anchored})"
+
+
+def case(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
+    """The value of the first (condition, value) pair whose condition holds."""
+    whens = " ".join(f"WHEN {condition} THEN {value}" for condition, value in branches)
+    return f"CASE {whens} ELSE {otherwise} END" if whens else otherwise
+
+
+def let(name: str, value: str, body: str) -> str:
+    """Evaluate ``value`` once, however often ``body`` uses it under ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def struct(*columns: str) -> str:
+    """Columns as one value, which compares by the first column, then the second, and so on."""
+    return f"struct({', '.join(columns)})"
+
+
+def zero_if_null(*columns: str) -> list[str]:
+    """Select counts that an outer join may have left null."""
+    return [f"coalesce({column}, 0) AS {column}" for column in columns]

@@ -1,0 +1,30 @@
+"""Projection and aggregation with named SQL expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def select(rows: DataFrame, /, *kept: str, **computed: str) -> DataFrame:
+    """Some columns as they are, followed by named expressions."""
+    return rows.selectExpr(*kept, *(f"{value} AS `{name}`" for name, value in computed.items()))
+
+
+def extend(rows: DataFrame, /, **computed: str) -> DataFrame:
+    """Add or replace columns by named expressions."""
+    return rows.withColumns({name: F.expr(value) for name, value in computed.items()})
+
+
+def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """One row per key with named aggregates."""
+    columns = [F.expr(f"{value} AS `{name}`") for name, value in aggregates.items()]
+    return rows.groupBy(*keys).agg(*columns)
+
+
+def union_all(*parts: DataFrame) -> DataFrame:
+    """All rows of several tables; a column that one of them lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

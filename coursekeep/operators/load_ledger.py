@@ -1,0 +1,77 @@
+"""The rows with which a load enters the ledger."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from coursekeep.functions.redaction import MAX_MESSAGE_LENGTH
+from coursekeep.functions.sql import literal
+from coursekeep.operators.calendars import REPORT_DOMAIN, REPORT_OFFSET
+from coursekeep.operators.columns import extend, select, union_all
+from coursekeep.operators.loading import Load
+from coursekeep.schemas import RUN
+
+
+def ledger_rows(load: Load) -> dict[str, DataFrame]:
+    """The load's rows for runs, checkpoints, run_courses and run_domains."""
+    broken = "filter(domains, domain -> domain.status <> 'completed')"
+    errors = f"transform({broken}, domain -> concat(domain.data_domain, ': ', domain.error_message))"
+    # A learning-management run is tracked by its catalog flag and its courses, not by domains.
+    domains = select(load.runs.where("kind <> 'lms'"), "run_id", "inline(domains)")
+    courses = load.chains.where("course_id IS NOT NULL")
+    return {
+        "runs": extend(
+            load.runs,
+            status="run_status",
+            error_message=f"nullif(left(array_join({errors}, '; '), {MAX_MESSAGE_LENGTH}), '')",
+            catalog_completed="kind = 'lms' AND has_catalog",
+        ),
+        "checkpoints": _checkpoints(load),
+        "run_courses": courses,
+        "run_domains": domains,
+    }
+
+
+def _checkpoints(load: Load) -> DataFrame:
+    missing = extend(
+        load.chains.where("is_missing"),
+        page_offset="end_offset",
+        fetched_at="coalesce(finished_at, started_at)",
+    )
+    parts = [page_checkpoints(load.requests), page_checkpoints(missing)]
+    if load.reports is not None:
+        tried_at = "coalesce(downloaded_at, started_at)"
+        parts.append(report_checkpoints(extend(load.reports, downloaded_at=tried_at)))
+    return union_all(*parts)
+
+
+def page_checkpoints(requests: DataFrame) -> DataFrame:
+    """Checkpoints for requests with a status and an error_message; a failure has 0 records."""
+    return select(
+        requests,
+        *RUN,
+        "data_domain",
+        "page_offset",
+        "status",
+        "error_message",
+        course_id="coalesce(course_id, '')",
+        started_at="fetched_at",
+        finished_at="fetched_at",
+        records_count="IF(status = 'completed', records_count, 0)",
+    )
+
+
+def report_checkpoints(reports: DataFrame) -> DataFrame:
+    """Checkpoints for reports with a status and an error_message. Files land unparsed: 0 records."""
+    return select(
+        reports,
+        *RUN,
+        "status",
+        "error_message",
+        data_domain=literal(REPORT_DOMAIN),
+        course_id="''",
+        page_offset=REPORT_OFFSET,
+        started_at="downloaded_at",
+        finished_at="downloaded_at",
+        records_count="0L",
+    )

@@ -1,0 +1,40 @@
+"""Locks in the lake that keep two loads from working on one vendor at the same time."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from coursekeep.functions.sql import literal
+from coursekeep.functions.times import iso_time_text
+from coursekeep.operators.columns import select
+from coursekeep.operators.ledger import judge_locks
+from coursekeep.sources.lake import Change, Table
+from coursekeep.sources.workspace import Workspace
+
+# It has the columns of vendor_locks, with the id of the load as run_id.
+LOAD_LOCKS = Table("load_locks")
+
+
+def claim(tables: Workspace, feeds: DataFrame, load_id: str, now: datetime) -> Change:
+    """Lock those of some feeds that no other load holds. A stale lock holds nothing."""
+    stamp = iso_time_text(literal(now))
+    claims = select(feeds, "vendor", run_id=literal(load_id), acquired_at=stamp, heartbeat_at=stamp)
+    locks = tables.stored(LOAD_LOCKS.name)
+    if locks is not None:
+        others = locks.where(f"run_id <> {literal(load_id)}")
+        held = judge_locks(others, tables.read("feeds"), now).where("NOT stale")
+        claims = claims.join(held, "vendor", "left_anti").unionByName(held.select(locks.columns))
+    return LOAD_LOCKS.replace(claims)
+
+
+def claimed_vendors(tables: Workspace, load_id: str) -> DataFrame:
+    """The vendors that a load holds."""
+    return tables.lake.read(LOAD_LOCKS.name).where(f"run_id = {literal(load_id)}").select("vendor")
+
+
+def release(tables: Workspace, load_id: str) -> Change:
+    """Give up all locks of a load."""
+    locks = tables.lake.read(LOAD_LOCKS.name)
+    return LOAD_LOCKS.replace(locks.where(f"run_id <> {literal(load_id)}"))

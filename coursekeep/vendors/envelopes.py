@@ -1,0 +1,335 @@
+"""One envelope per vendor kind and data domain: where its records are and how its pages link up.
+
+The rules are SQL expressions over an attempt's columns and these:
+
+- ``document`` and ``parameters``: the payload and the request parameters as VARIANT,
+- ``is_object``, ``has_list`` and ``records_count``, which describe the payload,
+- the envelope's own ``findings``, each under its name,
+- ``page_size`` of the feed and, for ``next_offset`` only, ``started_at`` of the run.
+
+A new vendor kind needs its envelopes here and its rule in ``functions.outcomes.run_rollup``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+
+from coursekeep.functions import json_values as js
+from coursekeep.functions.sql import case, first_of, let
+from coursekeep.functions.times import MICROS_PER_DAY, epoch_micros
+from coursekeep.vendors import cursors, fields, lms_schema
+from coursekeep.vendors.fields import Field
+
+NO_NUMBER = "CAST(NULL AS BIGINT)"
+
+
+@dataclass(frozen=True, eq=False)
+class Envelope:
+    """How the pages of one data domain of one vendor kind are read."""
+
+    kind: str
+    data_domain: str
+    # 0 where offsets count records, 1 where they count pages.
+    first_offset: int
+    # Gives the page's list with its elements cast to a type; null without a list.
+    record_list: Callable[[str], str]
+    fields: Mapping[str, Field]
+    well_formed: str
+    # What is wrong with an ill-formed page, in words that hold none of its values.
+    flaw: str = "'the list of records is missing'"
+    # Whether the raw layer keeps the page. Some vendors' ill-formed pages are kept as evidence.
+    storable: str = "well_formed"
+    # Where a well-formed page points; null on the last page.
+    next_offset: str = NO_NUMBER
+    # How many records the vendor says that the whole chain has.
+    declared_total: str = NO_NUMBER
+    # Whether the chain also ends once its records add up to the declared total.
+    ends_at_total: bool = False
+    # Whether the domain is pulled once for each course of the catalog.
+    per_course: bool = False
+    findings: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def applies(self) -> str:
+        """Whether a row belongs to this envelope."""
+        return f"(kind = '{self.kind}' AND data_domain = '{self.data_domain}')"
+
+    def records(self, names: Sequence[str]) -> str:
+        """The page's records as an array of structs with some of the typed fields."""
+        chosen = {name: self.fields[name] for name in names}
+        shape = js.shape(key for column in chosen.values() for key in column.keys)
+        columns = ", ".join(f"'{name}', {column.expression}" for name, column in chosen.items())
+        return f"transform({self.record_list(shape)}, record -> named_struct({columns}))"
+
+
+def by_envelope(envelopes: Iterable[Envelope], rule: Callable[[Envelope], str | None]) -> str:
+    """One expression that applies each envelope's rule to its rows; null where it has none."""
+    conditions: dict[str, list[str]] = {}
+    for envelope in envelopes:
+        if (expression := rule(envelope)) is not None:
+            conditions.setdefault(expression, []).append(envelope.applies)
+    return case((" OR ".join(applies), value) for value, applies in conditions.items())
+
+
+def _at(path: str, as_type: str = "VARIANT") -> str:
+    return js.member("document", *path.split("."), as_type=as_type)
+
+
+def _first_list(*paths: str) -> Callable[[str], str]:
+    return lambda element: first_of(_at(path, f"ARRAY<{element}>") for path in paths)
+
+
+def _next_page(condition: str) -> str:
+    return f"IF({condition}, try_add(page_offset, 1), NULL)"
+
+
+def _next_records(condition: str) -> str:
+    return f"IF({condition}, try_add(page_offset, page_size), NULL)"
+
+
+def integer_parameter(name: str) -> str:
+    """A request parameter if it is a JSON integer."""
+    return js.integer(js.member("parameters", name))
+
+
+_NO_OBJECT = "'the payload is no object'"
+_FULL_PAGE = "records_count >= page_size"
+_HAS_NEXT_PAGE = js.boolean(_at("hasNextPage"))
+
+
+def _lms(data_domain: str, list_key: str, columns: Mapping[str, Field]) -> Envelope:
+    # Only counts in camelCase steer the paging; without them a full page promises another.
+    returned, total = js.integer(_at("returnedItems")), js.integer(_at("totalItems"))
+    more = f"coalesce(page_offset < {total} - {returned}, {_FULL_PAGE})"
+    return Envelope(
+        "lms",
+        data_domain,
+        first_offset=0,
+        record_list=_first_list(list_key),
+        fields=columns,
+        findings={"violations": lms_schema.violations("document", list_key)},
+        well_formed="size(violations) = 0",
+        flaw="array_join(violations, ', ')",
+        next_offset=_next_records(f"records_count > 0 AND {more}"),
+        declared_total=lms_schema.page_count("document", "totalItems"),
+        per_course=data_domain == "learning_history",
+    )
+
+
+LMS_CATALOG = _lms("course_catalog", "courses", fields.LMS_COURSE)
+LMS_HISTORY = _lms("learning_history", "enrollments", fields.LMS_ENROLLMENT)
+# The paths of the keys that a well-formed learning-management page has beyond its schema.
+EXTRA_KEY_PATHS = case(
+    (f"well_formed AND {envelope.applies}", lms_schema.extra_key_paths("document", list_key))
+    for envelope, list_key in ((LMS_CATALOG, "courses"), (LMS_HISTORY, "enrollments"))
+)
+
+
+def _more_profiles() -> str:
+    shape = js.shape(("hasNextPage", "pageNumber", "totalPages"))
+    places = [_at(key, shape) for key in ("pagination", "metadata", "meta")]
+    paging = f"coalesce({', '.join(places)}, {js.member('document', as_type=shape)})"
+    page_number = f"IF(paging.pageNumber IS NULL, page_offset, {js.integer('paging.pageNumber')})"
+    before_last = f"{page_number} < {js.integer('paging.totalPages')}"
+    flag = js.boolean("paging.hasNextPage")
+    return let("paging", paging, f"coalesce({flag}, {before_last}, {_FULL_PAGE})")
+
+
+def _more_assessments() -> str:
+    before_last = f"page_offset < {js.integer(_at('totalPages'))}"
+    promised = f"coalesce({before_last}, {_HAS_NEXT_PAGE}, {_FULL_PAGE})"
+    return f"{_HAS_NEXT_PAGE} IS NOT FALSE AND {promised}"
+
+
+# The keys under which tenants send employee profiles, as a list or as an object with `items`.
+_PROFILE_KEYS = ("items", "employees", "skillProfiles", "profiles", "data")
+
+SKILL_TAXONOMY = Envelope(
+    "skills",
+    "skill_taxonomy",
+    first_offset=1,
+    record_list=_first_list("items"),
+    fields=fields.SKILL,
+    well_formed=f"has_list AND {_HAS_NEXT_PAGE} IS NOT NULL",
+    flaw="'items or hasNextPage is missing'",
+    next_offset=_next_page(_HAS_NEXT_PAGE),
+)
+SKILL_INVENTORY = Envelope(
+    "skills",
+    "skill_inventory",
+    first_offset=1,
+    record_list=_first_list(*(path for key in _PROFILE_KEYS for path in (key, f"{key}.items"))),
+    fields=fields.EMPLOYEE_PROFILE,
+    well_formed="has_list",
+    next_offset=_next_page(_more_profiles()),
+)
+ASSESSMENT_HISTORY = Envelope(
+    "skills",
+    "assessment_history",
+    first_offset=1,
+    record_list=_first_list("reports"),
+    fields=fields.ASSESSMENT,
+    well_formed="has_list",
+    next_offset=_next_page(_more_assessments()),
+)
+
+
+def _codelab_catalog(data_domain: str) -> Envelope:
+    return Envelope(
+        "codelab",
+        data_domain,
+        first_offset=1,
+        record_list=_first_list("data"),
+        fields=fields.CODELAB_COURSE,
+        well_formed="true",
+    )
+
+
+_NUMBER_OF_PAGES = js.integer(_at("meta.numberOfPages"))
+
+CODELAB_LIVE_CATALOG = _codelab_catalog("course_catalog_live")
+CODELAB_ARCHIVED_CATALOG = _codelab_catalog("course_catalog_archived")
+CODELAB_HISTORY = Envelope(
+    "codelab",
+    "learning_history",
+    first_offset=1,
+    record_list=_first_list("events", "data"),
+    fields=fields.CODELAB_EVENT,
+    well_formed=f"{_NUMBER_OF_PAGES} >= 0",
+    flaw="'meta.numberOfPages is no count'",
+    next_offset=_next_page(f"page_offset < {_NUMBER_OF_PAGES}"),
+)
+
+
+def _with_cursor(
+    kind: str,
+    data_domain: str,
+    columns: Mapping[str, Field],
+    cursor: str,
+    *,
+    first_offset: int = 0,
+    next_offset: str = "cursor.next_start",
+) -> Envelope:
+    return Envelope(
+        kind,
+        data_domain,
+        first_offset=first_offset,
+        record_list=_first_list("elements"),
+        fields=columns,
+        findings={"cursor": cursor},
+        well_formed="is_object AND cursor.verdict IN ('last', 'next')",
+        flaw=f"IF(is_object, concat('the cursor is ', cursor.verdict), {_NO_OBJECT})",
+        storable="is_object",
+        next_offset=next_offset,
+        declared_total=js.integer(_at("paging.total")),
+    )
+
+
+def _course_detail(kind: str, columns: Mapping[str, Field]) -> Envelope:
+    return Envelope(
+        kind,
+        "course_detail",
+        first_offset=1,
+        record_list=_first_list("elements"),
+        fields=columns,
+        well_formed="is_object",
+        flaw=_NO_OBJECT,
+        per_course=True,
+    )
+
+
+# Activity is asked for window by window. Offsets number the pages across all windows, so a
+# cursor counts from the start within its window, and a window that ends early is not the last.
+ACTIVITY_START = f"coalesce({integer_parameter('start')}, 0)"
+_WINDOW_ENDS_BEFORE_RUN = f"""
+    CAST({integer_parameter("startedAt")} AS DECIMAL(19)) * 1000
+        + CAST({integer_parameter("timeOffset.duration")} AS DECIMAL(19)) * {MICROS_PER_DAY}
+    < {epoch_micros("started_at")}"""
+_MOOC_CURSOR = cursors.paging_next_cursor("document", "page_offset")
+
+MOOC_CATALOG = _with_cursor("mooc", "course_catalog", fields.MOOC_COURSE, _MOOC_CURSOR)
+MOOC_DETAIL = _course_detail("mooc", fields.MOOC_COURSE)
+MOOC_HISTORY = _with_cursor("mooc", "learning_history", fields.MOOC_ENROLLMENT, _MOOC_CURSOR)
+VIDEO_CATALOG = _with_cursor(
+    "video",
+    "course_catalog",
+    fields.VIDEO_COURSE,
+    cursors.paging_links_cursor("document", "page_offset"),
+)
+VIDEO_DETAIL = _course_detail("video", fields.VIDEO_COURSE)
+VIDEO_HISTORY = _with_cursor(
+    "video",
+    "learning_history",
+    fields.VIDEO_ACTIVITY,
+    cursors.paging_links_cursor("document", ACTIVITY_START),
+    first_offset=1,
+    next_offset=_next_page(f"cursor.verdict = 'next' OR {_WINDOW_ENDS_BEFORE_RUN}"),
+)
+
+BUSINESS_CATALOG = Envelope(
+    "business",
+    "course_catalog",
+    first_offset=0,
+    record_list=_first_list("list"),
+    fields=fields.BUSINESS_COURSE,
+    well_formed="has_list",
+    storable="is_object",
+    next_offset=_next_records("records_count > 0"),
+    declared_total=js.integer(_at("count")),
+    ends_at_total=True,
+)
+
+
+def _classes_then_students(element: str) -> str:
+    lists = (_at(f"data.{key}", f"ARRAY<{element}>") for key in ("classList", "studentList"))
+    return f"IF({js.boolean(_at('success'))}, concat({', '.join(lists)}), NULL)"
+
+
+TRAINING_DATA = Envelope(
+    "classroom",
+    "training_data",
+    first_offset=1,
+    record_list=_classes_then_students,
+    fields=fields.CLASS_OR_STUDENT,
+    well_formed="has_list",
+    flaw="'success is not true or a list is missing'",
+    storable="true",
+)
+# How many of a page's records are classes.
+CLASS_COUNT = f"""
+    IF(well_formed AND {TRAINING_DATA.applies},
+       size({_at("data.classList", f"ARRAY<{js.UNREAD}>")}), 0)"""
+
+ENVELOPES = (
+    LMS_CATALOG,
+    LMS_HISTORY,
+    SKILL_TAXONOMY,
+    SKILL_INVENTORY,
+    ASSESSMENT_HISTORY,
+    CODELAB_LIVE_CATALOG,
+    CODELAB_ARCHIVED_CATALOG,
+    CODELAB_HISTORY,
+    MOOC_CATALOG,
+    MOOC_DETAIL,
+    MOOC_HISTORY,
+    VIDEO_CATALOG,
+    VIDEO_DETAIL,
+    VIDEO_HISTORY,
+    BUSINESS_CATALOG,
+    TRAINING_DATA,
+)
+KINDS = tuple(dict.fromkeys(envelope.kind for envelope in ENVELOPES))
+
+# Catalogs whose courses are followed up one by one; paged catalogs; all catalogs; paged histories.
+FOLLOWED_CATALOGS = (LMS_CATALOG, MOOC_CATALOG, VIDEO_CATALOG)
+PAGED_CATALOGS = (*FOLLOWED_CATALOGS, BUSINESS_CATALOG)
+CATALOGS = (*PAGED_CATALOGS, CODELAB_LIVE_CATALOG, CODELAB_ARCHIVED_CATALOG)
+HISTORIES = (LMS_HISTORY, CODELAB_HISTORY, MOOC_HISTORY, VIDEO_HISTORY)
+
+
+def envelopes_of(*kinds: str) -> tuple[Envelope, ...]:
+    """The envelopes of some vendor kinds."""
+    if unknown := set(kinds) - set(KINDS):
+        raise ValueError(f"Unknown vendor kinds: {', '.join(sorted(unknown))}")
+    return tuple(envelope for envelope in ENVELOPES if envelope.kind in kinds)

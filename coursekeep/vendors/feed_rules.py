@@ -1,0 +1,98 @@
+"""What the settings of an account mean, as expressions over the columns of ``feeds``."""
+
+from __future__ import annotations
+
+from coursekeep.functions import times
+from coursekeep.functions.sql import array_of, let, matches
+from coursekeep.functions.text import comma_list, digits_to_number, not_blank, trimmed
+
+# The statuses that a class can have.
+CLASS_STATUSES = (
+    "PLANNING",
+    "ASSIGNED",
+    "REVIEWING",
+    "CANCELLED",
+    "DECLINED",
+    "INPROGRESS",
+    "TRAINING_COMPLETED",
+    "PENDING_CLOSE",
+    "CLOSED",
+)
+# The request parameters of a filtered classroom load, and the settings that fill them.
+CLASS_FILTERS = {
+    "status": "filter_status",
+    "site": "filter_site",
+    "actualStartDateFrom": "filter_from",
+    "actualStartDateTo": "filter_to",
+}
+
+
+def class_filter_verdict() -> str:
+    """ok, or the first thing wrong with a classroom feed's filters. Full loads have no filters."""
+
+    def is_bad_date(setting: str) -> str:
+        return f"({setting} <> '' AND {times.compact_date(setting)} IS NULL)"
+
+    unknown_statuses = f"array_except({comma_list('filter_status')}, {array_of(CLASS_STATUSES)})"
+    any_filter = not_blank(f"concat({', '.join(CLASS_FILTERS.values())})")
+    return f"""CASE
+        WHEN load_mode <> 'filtered' THEN 'ok'
+        WHEN NOT {any_filter} THEN 'no_filter'
+        WHEN filter_status <> '' AND size({unknown_statuses}) > 0 THEN 'bad_status'
+        WHEN filter_site <> '' AND array_contains({comma_list("filter_site")}, '') THEN 'blank_site'
+        WHEN {is_bad_date("filter_from")} OR {is_bad_date("filter_to")} THEN 'bad_date'
+        WHEN filter_to <> '' AND filter_from > filter_to THEN 'reversed_dates'
+        ELSE 'ok' END"""
+
+
+def given_class_filters() -> str:
+    """The filters that a classroom feed sends, as a map from parameter to value."""
+    pairs = ", ".join(f"'{parameter}', {setting}" for parameter, setting in CLASS_FILTERS.items())
+    return f"map_filter(map({pairs}), (name, value) -> load_mode = 'filtered' AND value <> '')"
+
+
+def passes_class_filters(status: str, site: str, start_date: str) -> str:
+    """Whether a class meets every filter that its feed gives."""
+    return f"""coalesce(load_mode <> 'filtered' OR (
+        (filter_status = '' OR array_contains({comma_list("filter_status")}, {status}))
+        AND (filter_site = '' OR array_contains({comma_list("filter_site")}, {site}))
+        AND (filter_from = '' OR {start_date} >= filter_from)
+        AND (filter_to = '' OR {start_date} <= filter_to)), false)"""
+
+
+def activity_start() -> str:
+    """The instant from which a video feed wants activity: epoch milliseconds or a zoned time."""
+    from_millis = times.from_epoch_millis(digits_to_number("history_start"))
+    return f"coalesce({from_millis}, {times.iso_time('history_start', zone_required=True)})"
+
+
+def activity_start_problem(now: str) -> str:
+    """future, no_zone or unreadable if a video feed's start is of no use at ``now``; else null."""
+    problem = f"""CASE
+        WHEN first_instant <= {now} THEN NULL
+        WHEN first_instant IS NOT NULL OR {matches("history_start", "[0-9]+")} THEN 'future'
+        WHEN {times.is_iso_time("history_start")} THEN 'no_zone'
+        ELSE 'unreadable' END"""
+    return let("first_instant", activity_start(), problem)
+
+
+def first_report_date(last_date: str) -> str:
+    """Where a business feed's report calendar begins; null if its start is no date.
+
+    Without a start there is no backfill, and the calendar is the last date alone.
+    """
+    configured = times.iso_date(trimmed("history_start"))
+    return f"IF({not_blank('history_start')}, {configured}, {last_date})"
+
+
+def report_calendar_problem(last_date: str) -> str:
+    """future or unreadable if a business feed has no calendar up to a date; else null."""
+    return f"""CASE {first_report_date(last_date)} > {last_date}
+        WHEN false THEN NULL WHEN true THEN 'future' ELSE 'unreadable' END"""
+
+
+def report_path(report_date: str) -> str:
+    """Where a business feed's report of some date lies on the vendor's file server."""
+    separator = "IF(remote_dir = '' OR endswith(remote_dir, '/'), '', '/')"
+    stamp = times.compact_date_text(report_date)
+    return f"concat(remote_dir, {separator}, report_prefix, {stamp}, '.csv')"

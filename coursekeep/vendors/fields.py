@@ -1,0 +1,148 @@
+"""The typed columns of each vendor's records.
+
+Columns that mean the same have the same name for every vendor: catalogs have ``course_id`` and
+``title``; histories have ``record_id``, ``user_id``, ``course_id`` and ``occurred_at``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from coursekeep.functions import json_values as js
+from coursekeep.functions.sql import let
+from coursekeep.vendors import lms_schema
+
+Reader = Callable[[str], str]
+
+
+@dataclass(frozen=True)
+class Field:
+    """The JSON keys that a column needs, and its expression over a ``record`` that holds them."""
+
+    keys: tuple[str, ...]
+    expression: str
+
+
+def _field(key: str, read: Reader = js.text) -> Field:
+    return Field((key,), read(f"record.`{key}`"))
+
+
+def _id(key: str) -> Field:
+    return _field(key, js.identifier)
+
+
+def _lms(key: str, read: Reader = js.text) -> Field:
+    return Field(lms_schema.spellings(key), read(lms_schema.key_value("record", key)))
+
+
+def _typed_struct(readers: dict[str, Reader]) -> str:
+    pairs = ", ".join(f"'{key}', {read(f'part.`{key}`')}" for key, read in readers.items())
+    return f"named_struct({pairs})"
+
+
+def _object(**readers: Reader) -> Reader:
+    shape = js.shape(readers)
+    return lambda value: let("part", js.member(value, as_type=shape), _typed_struct(readers))
+
+
+def _objects(**readers: Reader) -> Reader:
+    shape = js.shape(readers)
+    return lambda value: f"transform({js.elements(value, shape)}, part -> {_typed_struct(readers)})"
+
+
+LMS_COURSE = {
+    "course_id": Field(
+        ("id", "courseId"),
+        f"coalesce(nullif({js.text('record.id')}, ''), {js.identifier('record.courseId')})",
+    ),
+    "title": _lms("name"),
+    "provider": _lms("vendor"),
+    "course_type": _lms("courseType"),
+    "category_id": _lms("categoryId"),
+    "active_status": _lms("activeStatus", js.integer),
+    "tag_ids": _lms("tagIds", js.texts),
+    "prerequisite_ids": _lms("prerequisiteCourseIds", js.texts),
+    "expire_duration": _lms(
+        "expireDuration",
+        _object(years=js.integer, months=js.integer, days=js.integer, hours=js.integer),
+    ),
+    "date_added": _lms("dateAdded", js.iso_time),
+    "date_edited": _lms("dateEdited", js.iso_time),
+}
+LMS_ENROLLMENT = {
+    "record_id": _lms("id"),
+    "user_id": _lms("userId"),
+    "course_id": _lms("courseId"),
+    "occurred_at": _lms("dateStarted", js.iso_time),
+    "status": _lms("status", js.integer),
+    "progress": _lms("progress", js.number),
+    "score": _lms("score", js.number),
+    "time_spent": _lms("timeSpent"),
+    "is_active": _lms("isActive", js.boolean),
+    "job_title": _lms("jobTitle"),
+    "accepted_terms": _lms("acceptedTermsAndConditions", js.boolean),
+    "date_added": _lms("dateAdded", js.iso_time),
+    "date_due": _lms("dateDue", js.iso_time),
+    "date_completed": _lms("dateCompleted", js.iso_time),
+    "date_edited": _lms("dateEdited", js.iso_time),
+}
+SKILL = {"skill_id": _id("skillId"), "skill_name": _field("skillName")}
+EMPLOYEE_PROFILE = {
+    "employee_id": _id("employeeId"),
+    "employee_name": _field("employeeName"),
+    "modified_at": _field("modifiedAt", js.iso_time),
+    "skills": _field("skills", _objects(skillId=js.identifier, proficiency=js.integer)),
+}
+ASSESSMENT = {
+    "report_id": _id("reportId"),
+    "employee_id": _id("employeeId"),
+    "score": _field("score", js.integer),
+    "completed_at": _field("completedAt", js.iso_time),
+    "sections": _field("sections", _objects(name=js.text, score=js.integer)),
+}
+CODELAB_COURSE = {"course_id": _id("id"), "title": _field("title")}
+CODELAB_EVENT = {
+    "record_id": _id("id"),
+    "user_id": _id("userId"),
+    "course_id": _id("contentId"),
+    "occurred_at": _field("occurredAt", js.iso_time),
+    "event_type": _field("type"),
+    "content_type": _field("contentType"),
+}
+MOOC_COURSE = {
+    "course_id": _id("contentId"),
+    "title": _field("name"),
+    "duration_minutes": _field("durationMinutes", js.integer),
+}
+MOOC_ENROLLMENT = {
+    "record_id": _id("id"),
+    "user_id": _id("userId"),
+    "course_id": _id("contentId"),
+    "occurred_at": _field("enrolledAt", js.iso_time),
+}
+VIDEO_COURSE = {
+    "course_id": _id("urn"),
+    "title": _field("title"),
+    "duration_minutes": _field("durationMinutes", js.integer),
+}
+VIDEO_ACTIVITY = {
+    "record_id": _id("id"),
+    "user_id": _id("userId"),
+    "course_id": _id("urn"),
+    "occurred_at": _field("startedAt", js.epoch_time),
+    "seconds_viewed": _field("secondsViewed", js.integer),
+}
+BUSINESS_COURSE = {
+    "course_id": _id("id"),
+    "title": _field("title"),
+    "updated_on": _field("updated", js.compact_date),
+}
+# A classroom page lists its classes and then its students.
+CLASS_OR_STUDENT = {
+    "class_id": _id("classId"),
+    "student_id": _id("studentId"),
+    "status": _field("status"),
+    "site": _field("site"),
+    "start_date": _field("actualStartDate"),
+}
