@@ -16,6 +16,8 @@ from coursekeep.vendors import feed_rules
 REPORT_DOMAIN = "learning_history"
 # A report's checkpoint has its date as the offset.
 REPORT_OFFSET = f"CAST({compact_date_text('report_date')} AS BIGINT)"
+# A day's report is due at this local hour of the next day.
+CUTOFF_HOUR = 7
 
 # The video vendors answer for at most this many days at a time.
 WINDOW_DAYS = 14

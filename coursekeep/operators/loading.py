@@ -31,7 +31,7 @@ from coursekeep.schemas import CHAIN, RUN, RUN_ORDER
 from coursekeep.session import materialize
 from coursekeep.vendors import envelopes as vendors
 from coursekeep.vendors import feed_rules
-from coursekeep.vendors.envelopes import Envelope, by_envelope
+from coursekeep.vendors.envelopes import Envelope, applies_any, by_envelope
 
 DOMAIN = (*RUN, "data_domain")
 DOMAIN_COUNTS = ("pages_landed", "records_count", "class_count", "units_completed", "units_failed")
@@ -211,8 +211,8 @@ def _roll_up(runs: DataFrame, units: DataFrame, envelopes: Sequence[Envelope]) -
     names = _domains_of_kind(envelopes, ("business", calendars.REPORT_DOMAIN))
     planned = extend(runs.join(catalogs, list(RUN), "left"), data_domain=f"explode({names})")
 
-    per_course = " OR ".join(e.applies for e in envelopes if e.per_course) or "false"
-    lacks_catalog = f"({per_course}) AND NOT has_catalog"
+    per_course = applies_any(envelope for envelope in envelopes if envelope.per_course)
+    lacks_catalog = f"{per_course} AND NOT has_catalog"
     of_reports = f"kind = 'business' AND data_domain = '{calendars.REPORT_DOMAIN}'"
     domains = extend(
         planned.join(totals, list(DOMAIN), "left"),

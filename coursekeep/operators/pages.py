@@ -22,7 +22,7 @@ from coursekeep.operators.ordering import keep_last
 from coursekeep.operators.sizes import measured, spread
 from coursekeep.schemas import ATTEMPT_ORDER, RECORD_ORDER, REQUEST, RUN
 from coursekeep.settings import RESOLD_PROVIDER, TIME_ZONE
-from coursekeep.vendors.envelopes import ENVELOPES, Envelope, by_envelope
+from coursekeep.vendors.envelopes import ENVELOPES, Envelope, applies_any, by_envelope
 
 SIZE_BYTES = "CAST(coalesce(length(raw_payload), 0) AS BIGINT)"
 SHA256 = "sha2(raw_payload, 256)"
@@ -41,9 +41,10 @@ def list_runs(responses: DataFrame) -> DataFrame:
 
 
 def with_runs(responses: DataFrame, feeds: DataFrame) -> DataFrame:
-    """The attempts of known vendors with kind, page_size, started_at and ingestion_date."""
+    """Add started_at and ingestion_date, and kind and page_size where the vendor has a feed."""
     accounts = select(feeds, "vendor", "kind", "page_size")
-    runs = lookup(measured(list_runs(responses)), accounts, ["vendor"], salt_by=["run_id"])
+    starts = measured(list_runs(responses))
+    runs = lookup(starts, accounts, ["vendor"], salt_by=["run_id"], how="left")
     return lookup(responses, runs, RUN, salt_by=["response_id"])
 
 
@@ -98,8 +99,7 @@ def read_answers(
 ) -> DataFrame:
     """One inspected row per request of some envelopes, from attempts that carry their feed."""
     domains = sorted({envelope.data_domain for envelope in envelopes})
-    listed = " OR ".join(envelope.applies for envelope in envelopes)
-    wanted = attempts.where(f"{one_of('data_domain', domains)} AND ({listed})")
+    wanted = attempts.where(f"{one_of('data_domain', domains)} AND {applies_any(envelopes)}")
     inspected = inspect(spread(wanted, REQUEST), envelopes, **computed)
     return keep_last(inspected, REQUEST, ATTEMPT_ORDER)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from coursekeep.functions.layout import folder_path, page_file_name
+from coursekeep.functions.layout import MANIFEST_NAME, folder_path, page_file_name
 from coursekeep.functions.outcomes import FAILURE_CAUSE, SUCCESSFUL_REPLY
 from coursekeep.functions.redaction import redacted_parameters
 from coursekeep.functions.sql import literal, struct
@@ -18,7 +18,8 @@ from coursekeep.operators.columns import extend, select, summarize
 from coursekeep.operators.ordering import keep_first
 from coursekeep.operators.pages import SHA256, SIZE_BYTES
 from coursekeep.schemas import ATTEMPT_ORDER, CHAIN, DOWNLOAD_ORDER, REQUEST, RUN
-from coursekeep.sources.lake import Table
+from coursekeep.sources.lake import JSON_OPTIONS, Table
+from coursekeep.vendors.envelopes import ENVELOPES, applies_any
 
 RAW_PAGES = Table(
     "raw_pages",
@@ -36,6 +37,15 @@ MANIFEST_FACTS = {"sha256": SHA256, "request_parameters": redacted_parameters("r
 # A chain's manifest is split by offset into parts, so that no row grows with the chain.
 OFFSETS_PER_MANIFEST_PART = 100_000
 
+# Why an inspected attempt is not storable; null if it is.
+REJECTION = f"""CASE
+    WHEN storable THEN NULL
+    WHEN kind IS NULL THEN 'unknown_vendor'
+    WHEN NOT {applies_any(ENVELOPES)} THEN 'unknown_domain'
+    WHEN is_json THEN 'ill_formed'
+    WHEN {SUCCESSFUL_REPLY} AND {SIZE_BYTES} = 0 THEN 'empty_payload'
+    ELSE {FAILURE_CAUSE} END"""
+
 FILE_COLUMNS = ("remote_path", "file_name", "file_size", "modified_at", "downloaded_at", "sha256")
 
 
@@ -63,6 +73,7 @@ def raw_files(files: DataFrame, downloads: DataFrame) -> DataFrame:
         *RUN,
         "ingestion_date",
         "download_id",
+        "requested_path",
         *FILE_COLUMNS,
         object_path=f"concat({folder}, '/', file_name)",
         raw_payload="raw_payload",
@@ -75,7 +86,7 @@ def with_payloads(rows: DataFrame, source: DataFrame, id_column: str) -> DataFra
     return rows.join(payloads.hint("merge"), id_column)
 
 
-def page_manifest_documents(pages: DataFrame) -> DataFrame:
+def page_manifest_documents(pages: DataFrame, *, in_parts: bool = True) -> DataFrame:
     """Rows for ``PAGE_MANIFESTS``, from pages with their ``MANIFEST_FACTS``."""
     facts = struct("page_offset", "records_count", "request_parameters", "fetched_at", "sha256")
     entry = f"""named_struct(
@@ -86,7 +97,7 @@ def page_manifest_documents(pages: DataFrame) -> DataFrame:
         'fetched_at', page.fetched_at,
         'sha256', page.sha256)"""
     return summarize(
-        extend(pages, part=f"page_offset DIV {OFFSETS_PER_MANIFEST_PART}"),
+        extend(pages, part=f"page_offset DIV {OFFSETS_PER_MANIFEST_PART}" if in_parts else "0L"),
         [*CHAIN, "ingestion_date", "part"],
         pages=f"transform(sort_array(collect_list({facts})), page -> {entry})",
         records_count="sum(records_count)",
@@ -127,14 +138,19 @@ def file_manifest_documents(lists: DataFrame) -> DataFrame:
     return select(documents, *RUN, "data_domain", "ingestion_date", "files", "last.*")
 
 
-def rejected_answers(answers: DataFrame) -> DataFrame:
-    """Rows for ``REJECTED_ANSWERS``: why inspected attempts that are not storable don't land."""
-    reason = f"""CASE
-        WHEN is_json THEN 'ill_formed'
-        WHEN {SUCCESSFUL_REPLY} AND size_bytes = 0 THEN 'empty_payload'
-        ELSE {FAILURE_CAUSE} END"""
-    rejected = answers.where("NOT storable")
-    return select(rejected, *REQUEST, *ATTEMPT_ORDER, "http_status", reason=reason)
+def manifest_objects(documents: DataFrame, course_id: str = "course_id") -> DataFrame:
+    """Manifest documents as files: the ``object_path`` in their folder, and their JSON bytes."""
+    options = ", ".join(literal(part) for option in JSON_OPTIONS.items() for part in option)
+    return select(
+        documents,
+        object_path=f"concat({folder_path(course_id=course_id)}, '/{MANIFEST_NAME}')",
+        raw_payload=f"CAST(to_json(struct(*), map({options}, 'pretty', 'true')) AS BINARY)",
+    )
+
+
+def rejections(attempts: DataFrame) -> DataFrame:
+    """Attempts that don't land, with their ``REJECTION``; a storable one lost to a later attempt."""
+    return select(attempts, *REQUEST, *ATTEMPT_ORDER, reason="coalesce(reason, 'superseded')")
 
 
 def rejected_downloads(checked: DataFrame) -> DataFrame:

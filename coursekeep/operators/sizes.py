@@ -10,7 +10,6 @@ from coursekeep.session import materialize
 from coursekeep.settings import HOT_KEY_ROWS, SMALL_INPUT_BYTES
 
 MAX_HOT_KEYS = 100_000
-_BYTES_PER_SCAN_TASK = 64 * 1024 * 1024
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -32,7 +31,7 @@ def measured(rows: DataFrame) -> DataFrame:
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition an input with too few files to keep all cores busy; leave a larger one in place."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if input_bytes(rows) < cores * _BYTES_PER_SCAN_TASK:
+    if input_bytes(rows) < cores * SMALL_INPUT_BYTES.get(rows.sparkSession):
         return rows.repartition(cores, *keys)
     return rows
 

@@ -18,7 +18,7 @@ from coursekeep.operators.ordering import OrderedGroups
 from coursekeep.operators.pages import read_answers
 from coursekeep.schemas import ATTEMPT_ORDER, CHAIN, REQUEST
 from coursekeep.session import materialize
-from coursekeep.vendors.envelopes import Envelope, by_envelope
+from coursekeep.vendors.envelopes import Envelope, applies_any, by_envelope
 
 PAGES_PER_BLOCK = 512
 
@@ -54,10 +54,11 @@ def walk_answers(
         *("first_offset", "next_offset", "declared_total", *computed),
     )
     answers = materialize(select(answers, *kept))
-    if counted := " OR ".join(e.applies for e in envelopes if e.ends_at_total):
+    if any(envelope.ends_at_total for envelope in envelopes):
+        counted = applies_any(envelope for envelope in envelopes if envelope.ends_at_total)
         totals = received_so_far(answers.where(counted)).rows
         ended = extend(totals, next_offset="IF(received >= declared_total, NULL, next_offset)")
-        answers = answers.where(f"NOT ({counted})").unionByName(ended.drop("received"))
+        answers = answers.where(f"NOT {counted}").unionByName(ended.drop("received"))
     reached = extend(reached_requests(answers), reached="true")
     return extend(join_on(answers, reached, REQUEST, "left"), reached="reached IS NOT NULL")
 

@@ -76,7 +76,7 @@ def lms_ingestion(spark: SparkSession, input_dir: str, lake_dir: str | None = No
     """
     catalog, history = _domain("course_catalog"), _domain("learning_history")
     return select(
-        load_kind(spark, input_dir, lake_dir, "lms"),
+        _load_kind(spark, input_dir, lake_dir, "lms"),
         *RUN,
         "ingestion_date",
         "run_status",
@@ -90,19 +90,19 @@ def lms_ingestion(spark: SparkSession, input_dir: str, lake_dir: str | None = No
 
 def skills_ingestion(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Load skills accounts: taxonomy, employee profiles and assessments, each on its own."""
-    return _by_domain(load_kind(spark, input_dir, lake_dir, "skills"))
+    return _by_domain(_load_kind(spark, input_dir, lake_dir, "skills"))
 
 
 def codelab_ingestion(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Load coding-course accounts: the live and archived catalogs and the learning events."""
-    return _by_domain(load_kind(spark, input_dir, lake_dir, "codelab"))
+    return _by_domain(_load_kind(spark, input_dir, lake_dir, "codelab"))
 
 
 def mooc_ingestion(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Load online-course accounts: the catalog, a detail page per course, and the enrollments."""
-    return _by_domain(load_kind(spark, input_dir, lake_dir, "mooc"))
+    return _by_domain(_load_kind(spark, input_dir, lake_dir, "mooc"))
 
 
 def video_ingestion(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -110,7 +110,7 @@ def video_ingestion(spark: SparkSession, input_dir: str, lake_dir: str | None =
 
     Activity stays unread and pending if the account's history start is unreadable or in the future.
     """
-    return _by_domain(load_kind(spark, input_dir, lake_dir, "video"))
+    return _by_domain(_load_kind(spark, input_dir, lake_dir, "video"))
 
 
 def business_ingestion(
@@ -123,7 +123,7 @@ def business_ingestion(
     """
     catalog, history = _domain("course_catalog"), _domain("learning_history")
     return select(
-        load_kind(spark, input_dir, lake_dir, "business"),
+        _load_kind(spark, input_dir, lake_dir, "business"),
         *RUN,
         "ingestion_date",
         catalog_status=f"{catalog}.status",
@@ -144,7 +144,7 @@ def classroom_ingestion(
     """
     training = _domain("training_data")
     return select(
-        load_kind(spark, input_dir, lake_dir, "classroom"),
+        _load_kind(spark, input_dir, lake_dir, "classroom"),
         *RUN,
         "ingestion_date",
         domain_status=f"{training}.status",
@@ -156,7 +156,7 @@ def classroom_ingestion(
     )
 
 
-def load_kind(spark: SparkSession, input_dir: str, lake_dir: str | None, kind: str) -> DataFrame:
+def _load_kind(spark: SparkSession, input_dir: str, lake_dir: str | None, kind: str) -> DataFrame:
     """Load all runs of one vendor kind; one row per run with run_status and its ``domains``."""
     tables = Workspace(spark, input_dir, lake_dir)
     load = _evaluate(tables, tables.read("feeds"), [kind], None)

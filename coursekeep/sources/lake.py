@@ -74,6 +74,10 @@ class Lake:
         self._files = _Files(spark, self.root)
         self._version, self._tables = self._newest_version()
 
+    @property
+    def table_names(self) -> list[str]:
+        return sorted(self._tables)
+
     def has(self, name: str) -> bool:
         return name in self._tables
 

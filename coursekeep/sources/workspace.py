@@ -74,14 +74,15 @@ class Workspace:
         # As a pattern the path may name a single file as well as a folder.
         return reader.parquet(f"{self.input_dir}/{{{name}.parquet}}")
 
-    def upsert_ledger(self, name: str, rows: DataFrame, keys: DataFrame) -> Change:
-        """A change that puts rows into a ledger table in place of those with some keys."""
-        table, current = Table(name), self.read_or_empty(name)
-        rows = rows.select(current.columns)
+    def upsert_ledger(self, name: str, rows: DataFrame, keys: DataFrame | None = None) -> Change:
+        """A change that adds rows to a ledger table, in place of those with some keys if given."""
+        current = self.read_or_empty(name)
+        rows = rows.selectExpr(*current.columns)
         if self.lake.has(name):
-            return table.upsert(rows, keys)
-        kept = current.join(keys, keys.columns, "left_anti")
-        return table.replace(rows.unionByName(kept))
+            return Change(Table(name), rows, outdated_keys=keys)
+        if keys is not None:
+            current = current.join(keys, keys.columns, "left_anti")
+        return Table(name).replace(rows.unionByName(current))
 
     def commit(self, *changes: Change) -> list[DataFrame]:
         """Apply changes to the lake together, and return each one's rows as stored."""

@@ -1,0 +1,5 @@
+"""Jobs that follow an input table as its files arrive and keep tables of the lake current.
+
+No job has a watermark, so nothing is dropped for being late. Every micro-batch is one commit, and
+applying a batch twice changes nothing, so a restart neither loses nor repeats anything.
+"""

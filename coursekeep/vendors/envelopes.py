@@ -14,9 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from coursekeep.functions import json_values as js
-from coursekeep.functions.sql import case, first_of, let
+from coursekeep.functions.sql import case, first_of, let, one_of
 from coursekeep.functions.times import MICROS_PER_DAY, epoch_micros
 from coursekeep.vendors import cursors, fields, lms_schema
 from coursekeep.vendors.fields import Field
@@ -53,7 +54,7 @@ class Envelope:
     @property
     def applies(self) -> str:
         """Whether a row belongs to this envelope."""
-        return f"(kind = '{self.kind}' AND data_domain = '{self.data_domain}')"
+        return applies_any([self])
 
     def records(self, names: Sequence[str]) -> str:
         """The page's records as an array of structs with some of the typed fields."""
@@ -63,13 +64,22 @@ class Envelope:
         return f"transform({self.record_list(shape)}, record -> named_struct({columns}))"
 
 
+def applies_any(envelopes: Iterable[Envelope]) -> str:
+    """Whether a row belongs to one of some envelopes."""
+    domains: dict[str, list[str]] = {}
+    for envelope in envelopes:
+        domains.setdefault(envelope.kind, []).append(envelope.data_domain)
+    kinds = (f"kind = '{kind}' AND {one_of('data_domain', d)}" for kind, d in domains.items())
+    return f"({' OR '.join(kinds) or 'false'})"
+
+
 def by_envelope(envelopes: Iterable[Envelope], rule: Callable[[Envelope], str | None]) -> str:
     """One expression that applies each envelope's rule to its rows; null where it has none."""
-    conditions: dict[str, list[str]] = {}
+    sharing: dict[str, list[Envelope]] = {}
     for envelope in envelopes:
         if (expression := rule(envelope)) is not None:
-            conditions.setdefault(expression, []).append(envelope.applies)
-    return case((" OR ".join(applies), value) for value, applies in conditions.items())
+            sharing.setdefault(expression, []).append(envelope)
+    return case((applies_any(group), expression) for expression, group in sharing.items())
 
 
 def _at(path: str, as_type: str = "VARIANT") -> str:
@@ -142,6 +152,8 @@ def _more_assessments() -> str:
     return f"{_HAS_NEXT_PAGE} IS NOT FALSE AND {promised}"
 
 
+# Where the history of assessments begins unless a caller says otherwise.
+ASSESSMENTS_SINCE = datetime(2000, 1, 1)
 # The keys under which tenants send employee profiles, as a list or as an object with `items`.
 _PROFILE_KEYS = ("items", "employees", "skillProfiles", "profiles", "data")
 
