@@ -1,5 +1 @@
-"""Row-level rules, as functions from Spark SQL expression text to Spark SQL expression text.
-
-Pass their results to ``selectExpr``, ``where`` or ``functions.expr``. A page rule has thousands of
-nodes: as text it reaches the JVM in one call, where column objects would take one call per node.
-"""
+"""Row-level rules as functions from columns to columns. All of them run in the JVM."""

@@ -5,31 +5,32 @@ Spark's CSV reader takes files with one shared header, and ``from_csv`` takes a
 
 from __future__ import annotations
 
-from coursekeep.functions.sql import let, literal
+from codecs import BOM_UTF8
 
-# Possessive quantifiers keep both patterns linear and off the stack, however long a field is.
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from coursekeep.functions.text import replaced
+
+# Possessive quantifiers keep the patterns linear and off the stack, however long a field is.
 _QUOTED = '"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
-def records(content: str) -> str:
+def records(content: Column) -> Column:
     """The records of a UTF-8 file as written, without its byte order mark and empty lines."""
-    has_mark = f"substr({content}, 1, 3) = X'EFBBBF'"
-    text = f"CAST(IF({has_mark}, substr({content}, 4), {content}) AS STRING)"
-    return f"regexp_extract_all({text}, {literal(_RECORD)}, 0)"
+    has_mark = content.substr(1, len(BOM_UTF8)) == F.lit(BOM_UTF8)
+    body = F.when(has_mark, F.substr(content, F.lit(len(BOM_UTF8) + 1))).otherwise(content)
+    return F.regexp_extract_all(body.cast("string"), F.lit(_RECORD), 0)
 
 
-def fields(record: str) -> str:
+def fields(record: Column) -> Column:
     """The fields of a record, still in their quotes."""
-    return f"regexp_extract_all(concat({record}, ','), {literal(f'({_FIELD}),')}, 1)"
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
 
 
-def field_value(field: str) -> str:
+def field_value(field: Column) -> Column:
     """A field without its quotes; null if it is empty."""
-    unquoted = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
-    value = f"""CASE
-        WHEN field IN ('', '""') THEN NULL
-        WHEN startswith(field, '"') THEN {unquoted}
-        ELSE field END"""
-    return let("field", field, value)
+    unquoted = replaced(field.substr(F.lit(2), F.length(field) - 2), {'""': '"'})
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)

@@ -8,47 +8,50 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from coursekeep.functions import times
-from coursekeep.functions.sql import case, let, literal, one_of
+from coursekeep.functions.common import first_match, using
 
 # Casting to this type gives null for objects and scalars without reading them, which makes it the
 # cheapest element type where only the length of a list or the keys of an object matter.
 UNREAD = "ARRAY<BOOLEAN>"
 
-BOOLEAN_TAGS = ("BOOL",)
-INTEGER_TAGS = ("BIGI",)
-FLOAT_TAGS = ("DECI", "DOUB")
-STRING_TAGS = ("STRI",)
-_TYPE_TAGS = {
+# Each JSON type with the first letters of the SQL types that its values get.
+TYPE_TAGS = {
     "null": ("VOID",),
-    "boolean": BOOLEAN_TAGS,
-    "integer": INTEGER_TAGS,
-    "float": FLOAT_TAGS,
-    "string": STRING_TAGS,
+    "boolean": ("BOOL",),
+    "integer": ("BIGI",),
+    "float": ("DECI", "DOUB"),
+    "string": ("STRI",),
     "array": ("ARRA",),
     "object": ("OBJE",),
 }
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse(content: str) -> str:
+def parse(content: Column) -> Column:
     """Bytes or text as a VARIANT; null unless they are valid UTF-8 and exactly one JSON value.
 
     Spark stops reading after the first value and ignores what follows. So the content is read as
     the first element of a list whose second element, the content's checksum, must come out intact.
     """
-    source = f"CAST({content} AS STRING)"
-    seal = f"CAST(crc32(CAST({content} AS BINARY)) AS STRING)"
-    pair = f"from_json(concat('[', {source}, ',', {seal}, ']'), 'ARRAY<VARIANT>', {_STRICT})"
-    first = f"IF(size(pair) = 2 AND to_json(get(pair, 1)) = {seal}, get(pair, 0), NULL)"
-    return f"IF(is_valid_utf8({source}), {let('pair', pair, first)}, NULL)"
+    source = content.cast("string")
+    seal = F.crc32(content.cast("binary")).cast("string")
+    sealed = F.concat(F.lit("["), source, F.lit(","), seal, F.lit("]"))
+
+    def first_if_intact(pair: Column) -> Column:
+        return F.when((F.size(pair) == 2) & (F.to_json(F.get(pair, 1)) == seal), F.get(pair, 0))
+
+    pair = F.from_json(sealed, "ARRAY<VARIANT>", _STRICT)
+    return F.when(F.is_valid_utf8(source), using(pair, first_if_intact))
 
 
-def member(value: str, *keys: str, as_type: str = "VARIANT") -> str:
+def member(value: Column, *keys: str, as_type: str = "VARIANT") -> Column:
     """The value under some nested keys; null if one of them is absent."""
-    path = "$" + "".join(f'["{key}"]' for key in keys)
-    return f"try_variant_get({value}, {literal(path)}, {literal(as_type)})"
+    return F.try_variant_get(value, "$" + "".join(f'["{key}"]' for key in keys), as_type)
 
 
 def shape(keys: Iterable[str]) -> str:
@@ -56,92 +59,80 @@ def shape(keys: Iterable[str]) -> str:
     return "STRUCT<" + ", ".join(f"`{key}`: VARIANT" for key in dict.fromkeys(keys)) + ">"
 
 
-def elements(value: str, element_type: str = "VARIANT") -> str:
+def elements(value: Column, element_type: str = "VARIANT") -> Column:
     """The elements of a list; null for any other value."""
     return member(value, as_type=f"ARRAY<{element_type}>")
 
 
-def members(value: str, value_type: str = "VARIANT") -> str:
+def members(value: Column, value_type: str = "VARIANT") -> Column:
     """The members of an object as a map; null for any other value."""
     return member(value, as_type=f"MAP<STRING, {value_type}>")
 
 
-def is_object(value: str) -> str:
-    return f"({member(value, as_type=f'STRUCT<_: {UNREAD}>')} IS NOT NULL)"
-
-
-def is_list(value: str) -> str:
-    return f"({elements(value, UNREAD)} IS NOT NULL)"
-
-
-def is_text(value: str) -> str:
-    return f"(schema_of_variant({value}) = 'STRING')"
-
-
-def is_integer(value: str) -> str:
-    return f"(schema_of_variant({value}) = 'BIGINT')"
+def is_object(value: Column) -> Column:
+    return member(value, as_type=f"STRUCT<_: {UNREAD}>").isNotNull()
 
 
-def is_number(value: str) -> str:
-    return one_of(type_tag(value), INTEGER_TAGS + FLOAT_TAGS)
+def is_list(value: Column) -> Column:
+    return elements(value, UNREAD).isNotNull()
 
 
-def is_boolean(value: str) -> str:
-    return f"(schema_of_variant({value}) = 'BOOLEAN')"
+def has_type(value: Column, *json_types: str) -> Column:
+    """Whether a value has one of some ``TYPE_TAGS`` types."""
+    return type_tag(value).isin([tag for name in json_types for tag in TYPE_TAGS[name]])
 
 
-def type_tag(value: str) -> str:
+def type_tag(value: Column) -> Column:
     """The first letters of the SQL type of a value, which tell its JSON type."""
-    return f"substr(schema_of_variant({value}), 1, 4)"
+    return F.schema_of_variant(value).substr(1, 4)
 
 
-def type_name(tag: str) -> str:
+def type_name(tag: Column) -> Column:
     """null, boolean, integer, float, string, array or object, for a ``type_tag``."""
-    return case((one_of(tag, tags), literal(name)) for name, tags in _TYPE_TAGS.items())
+    return first_match((tag.isin(*tags), name) for name, tags in TYPE_TAGS.items())
 
 
-def text(value: str) -> str:
-    return f"IF({is_text(value)}, try_cast({value} AS STRING), NULL)"
+def text(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def integer(value: str) -> str:
-    return f"IF({is_integer(value)}, try_cast({value} AS BIGINT), NULL)"
+def integer(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def number(value: str) -> str:
-    return f"IF({is_number(value)}, try_cast({value} AS DOUBLE), NULL)"
+def number(value: Column) -> Column:
+    return F.when(has_type(value, "integer", "float"), value.try_cast("double"))
 
 
-def boolean(value: str) -> str:
-    return f"IF({is_boolean(value)}, try_cast({value} AS BOOLEAN), NULL)"
+def boolean(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
 
 
-def identifier(value: str) -> str:
+def identifier(value: Column) -> Column:
     """An id, which vendors send as a string or as an integer."""
-    is_id = f"schema_of_variant({value}) IN ('STRING', 'BIGINT')"
-    return f"IF({is_id}, try_cast({value} AS STRING), NULL)"
+    return F.when(F.schema_of_variant(value).isin("STRING", "BIGINT"), value.try_cast("string"))
 
 
-def texts(value: str) -> str:
+def texts(value: Column) -> Column:
     """A list of strings."""
-    return f"transform({elements(value)}, element -> {text('element')})"
+    return F.transform(elements(value), text)
 
 
-def iso_time(value: str) -> str:
+def iso_time(value: Column) -> Column:
     """The instant in a string that holds an ISO time."""
     return times.iso_time(text(value))
 
 
-def epoch_time(value: str) -> str:
+def epoch_time(value: Column) -> Column:
     """The instant in an integer that holds epoch milliseconds."""
     return times.from_epoch_millis(integer(value))
 
 
-def compact_date(value: str) -> str:
+def compact_date(value: Column) -> Column:
     """The date in a string that holds YYYYMMDD."""
     return times.compact_date(text(value))
 
 
-def quoted(string: str) -> str:
-    """A SQL string as JSON text."""
-    return f"to_json(CAST({string} AS VARIANT))"
+def as_json(value: Column) -> Column:
+    """A SQL value as JSON text."""
+    return F.to_json(value.cast("variant"))

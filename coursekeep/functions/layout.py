@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from coursekeep.functions.sql import literal, matches
-from coursekeep.functions.text import digits_to_number, percent_decoded, percent_encoded
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from coursekeep.functions.text import matches, percent_decoded, percent_encoded
 from coursekeep.functions.times import REAL_DATE
 
 MANIFEST_NAME = "manifest.json"
@@ -12,42 +14,52 @@ _FOLDER = f"[^/]+/[^/]+/ingestion_date={REAL_DATE}/run_id=[^/]*(?:/course_id=[^/
 _PAGE_NAME = "offset=([0-9]+)[.]json"
 
 
-def folder_path(data_domain: str = "data_domain", course_id: str = "course_id") -> str:
-    """The folder of a row with the columns vendor, ingestion_date and run_id."""
-    return f"""concat_ws('/',
-        vendor, {data_domain}, concat('ingestion_date=', ingestion_date),
-        concat('run_id=', {percent_encoded("run_id")}),
-        concat('course_id=', {percent_encoded(course_id)}))"""
+def object_path(file_name: Column) -> Column:
+    """The path of a file of a row's vendor, data_domain, ingestion_date, run_id and course_id."""
+    return F.concat_ws(
+        "/",
+        "vendor",
+        "data_domain",
+        F.concat(F.lit("ingestion_date="), "ingestion_date"),
+        F.concat(F.lit("run_id="), percent_encoded(F.col("run_id"))),
+        F.concat(F.lit("course_id="), percent_encoded(F.col("course_id"))),
+        file_name,
+    )
 
 
-def page_file_name(page_offset: str = "page_offset") -> str:
+def page_file_name(page_offset: Column) -> Column:
     """The name of a page's file. Long offsets are never cut."""
-    return f"format_string('offset=%06d.json', {page_offset})"
+    return F.format_string("offset=%06d.json", page_offset)
+
+
+def page_offset(file_name: Column) -> Column:
+    """The offset in the name of a page's file; null for other names."""
+    return F.regexp_extract(file_name, rf"\A{_PAGE_NAME}\z", 1).try_cast("bigint")
 
 
-def object_type(path: str) -> str:
+def object_type(path: Column) -> Column:
     """page, manifest or report for a path in the layout with such a name; else litter."""
-    name = f"substring_index({path}, '/', -1)"
-    return f"""CASE
-        WHEN NOT {matches(path, f"{_FOLDER}/[^/]*")} THEN 'litter'
-        WHEN {matches(name, _PAGE_NAME)} THEN 'page'
-        WHEN {name} = '{MANIFEST_NAME}' THEN 'manifest'
-        WHEN endswith({name}, '.csv') THEN 'report'
-        ELSE 'litter' END"""
+    name = F.substring_index(path, "/", -1)
+    return (
+        F.when(~matches(path, f"{_FOLDER}/[^/]*"), "litter")
+        .when(matches(name, _PAGE_NAME), "page")
+        .when(name == MANIFEST_NAME, "manifest")
+        .when(name.endswith(".csv"), "report")
+        .otherwise("litter")
+    )
 
 
-def path_columns(folder: str, file_name: str) -> dict[str, str]:
-    """The columns that a folder of the layout and a file's name in it spell out."""
+def folder_columns(folder: Column) -> dict[str, Column]:
+    """The columns that a folder of the layout spells out."""
+    segments = F.split(folder, "/")
 
-    def segment(index: int, label: str = "") -> str:
-        return f"substr(get(split({folder}, '/'), {index}), {len(label) + 1})"
+    def labelled(index: int, label: str) -> Column:
+        return F.substr(F.get(segments, index), F.lit(len(label) + 1))
 
-    page_name = literal(rf"\A{_PAGE_NAME}\z")
     return {
-        "vendor": segment(0),
-        "data_domain": segment(1),
-        "ingestion_date": f"try_cast({segment(2, 'ingestion_date=')} AS DATE)",
-        "run_id": percent_decoded(segment(3, "run_id=")),
-        "course_id": percent_decoded(segment(4, "course_id=")),
-        "page_offset": digits_to_number(f"regexp_extract({file_name}, {page_name}, 1)"),
+        "vendor": F.get(segments, 0),
+        "data_domain": F.get(segments, 1),
+        "ingestion_date": labelled(2, "ingestion_date=").try_cast("date"),
+        "run_id": percent_decoded(labelled(3, "run_id=")),
+        "course_id": percent_decoded(labelled(4, "course_id=")),
     }

@@ -1,58 +1,118 @@
-"""What a reply means, and how the outcomes of pages, files and domains add up to a run's status."""
+"""What a reply means, and how the outcomes of pages, files and domains add up to a run's status.
+
+The rules on replies read the columns of an attempt and the ``kind`` of its feed.
+"""
 
 from __future__ import annotations
 
-# Conditions on the columns http_status and error_kind of an attempt and the kind of its feed.
-SUCCESSFUL_REPLY = "coalesce(http_status BETWEEN 200 AND 299, false)"
-RETRIED_IN_PLACE = """
-    coalesce(http_status = 429 OR http_status >= 500, error_kind IN ('timeout', 'network'), false)
-    """
-RETRYABLE = f"""
-    IF(kind = 'classroom',
-       {RETRIED_IN_PLACE},
-       coalesce(http_status IN (408, 429) OR http_status >= 500, true))"""
-FAILURE_CAUSE = f"""CASE
-    WHEN http_status IS NULL THEN 'no_reply'
-    WHEN {SUCCESSFUL_REPLY} THEN 'not_json'
-    ELSE 'http_error' END"""
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from coursekeep.functions.common import is_true
+from coursekeep.schemas import FAILURE_STATUSES, TO_DO_STATUSES
+
+
+def size_bytes() -> Column:
+    """The length of a row's payload, 0 without one."""
+    return F.coalesce(F.length("raw_payload"), F.lit(0)).cast("bigint")
+
+
+def checksum() -> Column:
+    """The SHA-256 of a row's payload."""
+    return F.sha2("raw_payload", 256)
+
+
+def is_successful_reply() -> Column:
+    return is_true(F.col("http_status").between(200, 299))
+
+
+def is_retried_in_place() -> Column:
+    """Whether a client repeats a failed request at once."""
+    status = F.col("http_status")
+    lost_on_the_way = F.col("error_kind").isin("timeout", "network")
+    return is_true(F.coalesce((status == 429) | (status >= 500), lost_on_the_way))
+
+
+def is_retryable() -> Column:
+    """Whether a later run may succeed where a request failed."""
+    status = F.col("http_status")
+    may_pass = status.isNull() | status.isin(408, 429) | (status >= 500)
+    return F.when(F.col("kind") == "classroom", is_retried_in_place()).otherwise(may_pass)
 
 
-def course_rollup(failed: str, terminal: str) -> str:
+def failure_cause() -> Column:
+    """no_reply, not_json or http_error, for an attempt that brought no page."""
+    return (
+        F.when(F.col("http_status").isNull(), "no_reply")
+        .when(is_successful_reply(), "not_json")
+        .otherwise("http_error")
+    )
+
+
+def has_status(*statuses: str) -> Column:
+    return F.col("status").isin(*statuses)
+
+
+def is_completed() -> Column:
+    return has_status("completed")
+
+
+def is_failure() -> Column:
+    return has_status(*FAILURE_STATUSES)
+
+
+def is_to_do() -> Column:
+    """Whether a course or domain is worth a first or another try."""
+    return has_status(*TO_DO_STATUSES)
+
+
+def unit_status(completed: Column, retryable: Column) -> Column:
+    """The status of one request or report."""
+    return (
+        F.when(completed, "completed")
+        .when(retryable, "retryable_failed")
+        .otherwise("terminal_failed")
+    )
+
+
+def course_rollup(failed: Column, terminal: Column) -> Column:
     """The status of a domain from its counts of courses: one terminal failure decides it."""
-    return f"""CASE
-        WHEN {terminal} > 0 THEN 'terminal_failed'
-        WHEN {failed} > 0 THEN 'retryable_failed'
-        ELSE 'completed' END"""
+    return (
+        F.when(terminal > 0, "terminal_failed")
+        .when(failed > 0, "retryable_failed")
+        .otherwise("completed")
+    )
 
 
-def file_rollup(retryable: str, terminal: str) -> str:
+def file_rollup(retryable: Column, terminal: Column) -> Column:
     """The status of a domain from its counts of report files: one file worth a retry decides it."""
-    return f"""CASE
-        WHEN {retryable} > 0 THEN 'retryable_failed'
-        WHEN {terminal} > 0 THEN 'terminal_failed'
-        ELSE 'completed' END"""
+    return (
+        F.when(retryable > 0, "retryable_failed")
+        .when(terminal > 0, "terminal_failed")
+        .otherwise("completed")
+    )
 
 
-def run_rollup(failed: str) -> str:
+def run_rollup(failed: Column) -> Column:
     """An aggregate that gives an ended run's status, by the rule of its vendor kind.
 
     It takes one row per unit of work, with the columns kind, data_domain and status, grouped by
     run and kind. ``failed`` is the condition under which a unit counts as failed.
     """
-
-    def any_failed(data_domain: str) -> str:
-        return f"count_if({failed} AND data_domain = '{data_domain}') > 0"
-
-    all_failed = f"count_if(NOT {failed}) = 0"
-    nothing_useful = f"""CASE
-        WHEN kind = 'lms' THEN {any_failed("course_catalog")}
-        WHEN kind IN ('mooc', 'video')
-            THEN {any_failed("course_catalog")} AND {any_failed("learning_history")}
-        WHEN kind IN ('skills', 'codelab')
-            THEN {all_failed} AND count_if(status = 'terminal_failed') = 0
-        WHEN kind = 'business' THEN {all_failed}
-        WHEN kind = 'classroom' THEN true END"""
-    return f"""CASE
-        WHEN count_if({failed}) = 0 THEN 'succeeded'
-        WHEN {nothing_useful} THEN 'failed'
-        ELSE 'partial_failure' END"""
+    kind, domain = F.col("kind"), F.col("data_domain")
+    catalog_failed = F.count_if(failed & (domain == "course_catalog")) > 0
+    history_failed = F.count_if(failed & (domain == "learning_history")) > 0
+    all_failed = F.count_if(~failed) == 0
+    none_terminal = F.count_if(has_status("terminal_failed")) == 0
+    nothing_useful = (
+        F.when(kind == "lms", catalog_failed)
+        .when(kind.isin("mooc", "video"), catalog_failed & history_failed)
+        .when(kind.isin("skills", "codelab"), all_failed & none_terminal)
+        .when(kind == "business", all_failed)
+        .when(kind == "classroom", True)
+    )
+    return (
+        F.when(F.count_if(failed) == 0, "succeeded")
+        .when(nothing_useful, "failed")
+        .otherwise("partial_failure")
+    )

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from functools import cache
 
-from coursekeep.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from coursekeep.functions.common import is_true
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
@@ -15,34 +18,46 @@ WHITE_SPACE = (
 _CASED_CODE_POINTS = range(0x20000)
 
 
-def trimmed(text: str) -> str:
+def matches(text: Column, pattern: str) -> Column:
+    """Whether a whole text matches a Java regular expression."""
+    return text.rlike(rf"\A(?:{pattern})\z")
+
+
+def replaced(text: Column, replacements: dict[str, str]) -> Column:
+    """A text after some literal replacements, made one after the other."""
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def trimmed(text: Column | str) -> Column:
     """A text without white space at either end."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def not_blank(text: str) -> str:
+def not_blank(text: Column | str) -> Column:
     """Whether a text holds more than white space; false for null."""
-    return f"coalesce({trimmed(text)} <> '', false)"
+    return is_true(trimmed(text) != "")
 
 
-def comma_list(text: str) -> str:
+def comma_list(text: Column | str) -> Column:
     """The trimmed entries of a comma-separated list, empty ones included."""
-    return f"transform(split({text}, ','), entry -> {trimmed('entry')})"
+    return F.transform(F.split(text, ","), trimmed)
 
 
-def digits_to_number(text: str) -> str:
+def digits_to_number(text: Column) -> Column:
     """The number that a text of ASCII digits spells; null for any other text."""
-    return rf"try_cast(nullif(regexp_extract({text}, r'\A[0-9]+\z', 0), '') AS BIGINT)"
+    return F.regexp_extract(text, r"\A[0-9]+\z", 0).try_cast("bigint")
 
 
-def equals_ignoring_case(text: str, wanted: str) -> str:
+def equals_ignoring_case(text: Column, wanted: str) -> Column:
     """Whether a text equals a constant after full Unicode case folding."""
-    return f"({_folded_for(text, wanted)} = {literal(wanted.casefold())})"
+    return _folded_for(text, wanted) == wanted.casefold()
 
 
-def contains_ignoring_case(text: str, wanted: str) -> str:
+def contains_ignoring_case(text: Column, wanted: str) -> Column:
     """Whether a text contains a constant after full Unicode case folding."""
-    return f"contains({_folded_for(text, wanted)}, {literal(wanted.casefold())})"
+    return _folded_for(text, wanted).contains(wanted.casefold())
 
 
 @cache
@@ -51,7 +66,7 @@ def _case_folds() -> dict[str, str]:
     return {letter: fold for letter in letters if (fold := letter.casefold()) != letter}
 
 
-def _folded_for(text: str, wanted: str) -> str:
+def _folded_for(text: Column, wanted: str) -> Column:
     """Fold just the letters of ``text`` that could take part in a match with ``wanted``.
 
     Spark has no case folding, and ``lower`` differs from it on letters such as ß and ς.
@@ -59,27 +74,25 @@ def _folded_for(text: str, wanted: str) -> str:
     alphabet = set(wanted.casefold())
     folds = {old: new for old, new in _case_folds().items() if alphabet.intersection(new)}
     single = {old: new for old, new in folds.items() if len(new) == 1}
-    text = f"translate({text}, {literal(''.join(single))}, {literal(''.join(single.values()))})"
-    for old, new in folds.items():
-        if old not in single:
-            text = f"replace({text}, {literal(old)}, {literal(new)})"
-    return text
+    translated = F.translate(text, "".join(single), "".join(single.values()))
+    return replaced(translated, {old: new for old, new in folds.items() if old not in single})
 
 
-def percent_encoded(text: str) -> str:
+def percent_encoded(text: Column) -> Column:
     """A text with every UTF-8 byte but ASCII letters, digits and ``-_.~`` written as %XX."""
-    return f"replace(replace(replace(url_encode({text}), '+', '%20'), '*', '%2A'), '%7E', '~')"
+    return replaced(F.url_encode(text), {"+": "%20", "*": "%2A", "%7E": "~"})
 
 
-def percent_decoded(text: str) -> str:
+def percent_decoded(text: Column) -> Column:
     """Undo one level of %XX escapes. A plus sign stays, and so does a text with broken escapes."""
-    return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
+    return F.coalesce(F.try_url_decode(replaced(text, {"+": "%2B"})), text)
 
 
-def query_values(url: str, name: str) -> str:
+def query_values(url: Column, name: str) -> Column:
     """All non-empty values of one parameter in a URL's query; ``parse_url`` finds only one."""
-    pairs = f"split(regexp_extract({url}, '^[^?#]*[?]([^#]*)', 1), '&')"
-    key = percent_decoded("substring_index(pair, '=', 1)")
-    value = percent_decoded("regexp_extract(pair, '(?s)=(.*)', 1)")
-    named = f"filter({pairs}, pair -> {key} = {literal(name)})"
-    return f"array_remove(transform({named}, pair -> {value}), '')"
+    pairs = F.split(F.regexp_extract(url, "^[^?#]*[?]([^#]*)", 1), "&")
+    named = F.filter(pairs, lambda pair: percent_decoded(F.substring_index(pair, "=", 1)) == name)
+    values = F.transform(
+        named, lambda pair: percent_decoded(F.regexp_extract(pair, "(?s)=(.*)", 1))
+    )
+    return F.array_remove(values, "")

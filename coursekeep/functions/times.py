@@ -5,11 +5,17 @@ Nothing here depends on the session's time zone.
 
 from __future__ import annotations
 
-from coursekeep.functions.sql import let, literal, matches
+from datetime import UTC, datetime
 
-MICROS_PER_DAY = 86_400_000_000
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from coursekeep.functions.common import using
+from coursekeep.functions.text import matches, replaced
+
+SECONDS_PER_DAY = 86_400
+EPOCH = datetime(1970, 1, 1)
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 # Epoch milliseconds of the first and last instant of the years 1 to 9999.
 _FIRST_MILLIS, _LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 
@@ -19,79 +25,82 @@ _DAY_OF_ANY_YEAR = (
     "|(?:0[13578]|1[02])-31"
 )
 _LEAP_YEAR = "[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
-REAL_DATE = f"(?!0000)(?:[0-9]{{4}}-(?:{_DAY_OF_ANY_YEAR})|(?:{_LEAP_YEAR})-02-29)"
 _HOUR_MINUTE = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _CLOCK = f"[T ]{_HOUR_MINUTE}(?::[0-5][0-9](?:[.][0-9]+)?)?"
 _ZONE = f"(?:Z|[+-]{_HOUR_MINUTE})"
-_ISO_TIME = f"{REAL_DATE}(?:{_CLOCK}{_ZONE}?)?"
-_ZONED_ISO_TIME = f"{REAL_DATE}{_CLOCK}{_ZONE}"
 
+# Patterns for a YYYY-MM-DD date that exists, and for one with an optional time of day and zone.
+REAL_DATE = f"(?!0000)(?:[0-9]{{4}}-(?:{_DAY_OF_ANY_YEAR})|(?:{_LEAP_YEAR})-02-29)"
+ISO_TIME = f"{REAL_DATE}(?:{_CLOCK}{_ZONE}?)?"
+ZONED_ISO_TIME = f"{REAL_DATE}{_CLOCK}{_ZONE}"
 
-def is_iso_time(text: str) -> str:
-    """Whether a text is a real YYYY-MM-DD date, optionally with a time of day and a zone."""
-    return matches(text, _ISO_TIME)
 
+def instant(moment: datetime) -> Column:
+    """A constant instant. A time without a zone is taken as UTC."""
+    utc = moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+    return F.lit(utc.isoformat()).cast("timestamp_ntz")
 
-def iso_time(text: str, *, zone_required: bool = False) -> str:
+
+def iso_time(text: Column, *, zone_required: bool = False) -> Column:
     """The instant that an ISO time names, or null. A time without a zone is UTC."""
-    readable = matches("iso", _ZONED_ISO_TIME if zone_required else _ISO_TIME)
-    instant = """
-        IF(length(iso) > 16 AND substr(iso, -6, 1) IN ('+', '-'),
-           CAST(left(iso, length(iso) - 6) AS TIMESTAMP_NTZ)
-               - CAST(substr(iso, -6) AS INTERVAL HOUR TO MINUTE),
-           CAST(replace(iso, 'Z', '') AS TIMESTAMP_NTZ))"""
-    return let("iso", text, f"IF({readable}, {instant}, NULL)")
+
+    def read(iso: Column) -> Column:
+        has_offset = (F.length(iso) > len("YYYY-MM-DDTHH:MM")) & iso.substr(-6, 1).isin("+", "-")
+        offset = iso.substr(-6, 6).try_cast("interval hour to minute")
+        wall_clock = F.left(iso, F.length(iso) - 6).try_cast("timestamp_ntz")
+        in_utc = replaced(iso, {"Z": ""}).try_cast("timestamp_ntz")
+        readable = matches(iso, ZONED_ISO_TIME if zone_required else ISO_TIME)
+        return F.when(readable, F.when(has_offset, wall_clock - offset).otherwise(in_utc))
+
+    return using(text, read)
 
 
-def iso_date(text: str) -> str:
+def iso_date(text: Column) -> Column:
     """The real date that a YYYY-MM-DD text names, or null."""
-    return f"IF({matches(text, REAL_DATE)}, try_cast({text} AS DATE), NULL)"
+    return F.regexp_extract(text, rf"\A{REAL_DATE}\z", 0).try_cast("date")
 
 
-def compact_date(text: str) -> str:
+def compact_date(text: Column) -> Column:
     """The real date that a YYYYMMDD text names, or null."""
-    dashed = "concat(left(digits, 4), '-', substr(digits, 5, 2), '-', substr(digits, 7))"
-    return let("digits", text, iso_date(dashed))
+    return iso_date(F.regexp_replace(text, r"(?s)\A(....)(..)", "$1-$2-"))
 
 
-def compact_date_text(day: str) -> str:
+def compact_date_text(day: Column) -> Column:
     """A date as YYYYMMDD."""
-    return f"replace(CAST({day} AS STRING), '-', '')"
+    return replaced(day.cast("string"), {"-": ""})
 
 
-def iso_time_text(instant: str) -> str:
+def iso_time_text(moment: Column) -> Column:
     """An instant as an ISO time with its zone."""
-    return f"concat(replace(CAST({instant} AS STRING), ' ', 'T'), '+00:00')"
+    return F.concat(replaced(moment.cast("string"), {" ": "T"}), F.lit("+00:00"))
 
 
-def from_epoch_millis(millis: str) -> str:
+def from_epoch_millis(millis: Column) -> Column:
     """The instant of some epoch milliseconds; null outside the years 1 to 9999."""
-    in_range = f"millis BETWEEN {_FIRST_MILLIS} AND {_LAST_MILLIS}"
-    instant = f"timestampadd(MILLISECOND, millis, {_EPOCH})"
-    return let("millis", millis, f"IF({in_range}, {instant}, NULL)")
 
+    def read(number: Column) -> Column:
+        moment = F.timestamp_add("MILLISECOND", number, instant(EPOCH))
+        return F.when(number.between(_FIRST_MILLIS, _LAST_MILLIS), moment)
 
-def micros_between(start: str, end: str) -> str:
-    """The microseconds from one instant to another."""
-    return f"CAST(CAST(({end}) - ({start}) AS DECIMAL(18, 6)) * 1000000 AS BIGINT)"
+    return using(millis, read)
 
 
-def epoch_micros(instant: str) -> str:
-    """An instant in epoch microseconds."""
-    return micros_between(_EPOCH, instant)
+def seconds_between(start: Column, end: Column) -> Column:
+    """The time from one instant to another, as a decimal that is exact to the microsecond."""
+    return (end - start).cast("decimal(18, 6)")
 
 
-def epoch_millis(instant: str) -> str:
+def epoch_millis(moment: Column) -> Column:
     """An instant in whole epoch milliseconds."""
-    return f"CAST(floor({epoch_micros(instant)} / 1000.0) AS BIGINT)"
+    return F.floor(seconds_between(instant(EPOCH), moment) * 1000).cast("bigint")
 
 
-def local_date(instant: str, zone: str) -> str:
+def local_date(moment: Column, zone: str) -> Column:
     """The calendar day of an instant in a time zone."""
-    return f"CAST(convert_timezone('UTC', {literal(zone)}, {instant}) AS DATE)"
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), moment).cast("date")
 
 
-def local_hour(day: str, hour: int, zone: str) -> str:
+def local_hour(day: Column, hour: int, zone: str) -> Column:
     """The instant at which the clocks of a time zone show a full hour on some day."""
-    wall_clock = f"CAST({day} AS TIMESTAMP_NTZ) + INTERVAL {hour} HOURS"
-    return f"convert_timezone({literal(zone)}, 'UTC', {wall_clock})"
+    wall_clock = F.timestamp_add("HOUR", F.lit(hour), day.cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit(zone), F.lit("UTC"), wall_clock)

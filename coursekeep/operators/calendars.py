@@ -4,84 +4,88 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from coursekeep.functions.sql import literal
-from coursekeep.functions.times import MICROS_PER_DAY, compact_date_text, local_date, micros_between
-from coursekeep.operators.columns import extend, select
-from coursekeep.operators.downloads import REPORT
+from coursekeep.functions.common import quotient
+from coursekeep.functions.times import SECONDS_PER_DAY, instant, local_date, seconds_between
+from coursekeep.schemas import REPORT
 from coursekeep.settings import REPORT_LAG_DAYS, TIME_ZONE
-from coursekeep.vendors import feed_rules
+from coursekeep.vendors import business, video
+from coursekeep.vendors.video import WINDOW_DAYS
 
-REPORT_DOMAIN = "learning_history"
-# A report's checkpoint has its date as the offset.
-REPORT_OFFSET = f"CAST({compact_date_text('report_date')} AS BIGINT)"
-# A day's report is due at this local hour of the next day.
-CUTOFF_HOUR = 7
 
-# The video vendors answer for at most this many days at a time.
-WINDOW_DAYS = 14
+def with_report_calendar(feeds: DataFrame, now: Column) -> DataFrame:
+    """Add the ``first_report_date`` and ``last_report_date`` that are due at some instant.
 
-
-def with_report_calendar(feeds: DataFrame, now: str) -> DataFrame:
-    """Add the ``last_report_date`` that is due at some instant, and any ``calendar_problem``."""
+    ``calendar_problem`` is unreadable or future where a feed's start gives no calendar.
+    """
     spark = feeds.sparkSession
-    last_date = f"date_sub({local_date(now, TIME_ZONE.get(spark))}, {REPORT_LAG_DAYS.get(spark)})"
-    dated = extend(feeds, last_report_date=last_date)
-    return extend(dated, calendar_problem=feed_rules.report_calendar_problem("last_report_date"))
+    last = F.date_sub(local_date(now, TIME_ZONE.get(spark)), REPORT_LAG_DAYS.get(spark))
+    first = F.col("first_report_date")
+    return feeds.withColumns(
+        {"first_report_date": business.first_report_date(last), "last_report_date": last}
+    ).withColumn(
+        "calendar_problem", F.when(first.isNull(), "unreadable").when(first > last, "future")
+    )
 
 
 def business_calendars(feeds: DataFrame, now: datetime) -> DataFrame:
     """The business feeds with their report calendars as of now."""
-    return with_report_calendar(feeds.where("kind = 'business'"), literal(now))
+    return with_report_calendar(feeds.where("kind = 'business'"), instant(now))
 
 
 def ingested_paths(ingested_files: DataFrame) -> DataFrame:
     """The vendor and requested_path of every report that was taken in."""
-    reports = ingested_files.where(f"data_domain = '{REPORT_DOMAIN}'")
-    return select(reports, "vendor", requested_path="source_key")
+    reports = ingested_files.where(F.col("data_domain") == business.REPORT_DOMAIN)
+    return reports.select("vendor", F.col("source_key").alias("requested_path"))
 
 
 def outstanding_reports(calendars: DataFrame, ingested_files: DataFrame, *kept: str) -> DataFrame:
     """One row per valid calendar and ``report_date`` whose ``requested_path`` is not taken in."""
-    first_date = feed_rules.first_report_date("last_report_date")
-    dates = extend(
-        calendars.where("calendar_problem IS NULL"),
-        report_date=f"explode(sequence({first_date}, last_report_date))",
+    path = business.report_path(F.col("report_date"))
+    return (
+        calendars.where("calendar_problem IS NULL")
+        .withColumn("report_date", F.explode(F.sequence("first_report_date", "last_report_date")))
+        .select("vendor", *kept, "report_date", path.alias("requested_path"))
+        .join(ingested_paths(ingested_files), REPORT, "left_anti")
     )
-    reports = select(
-        dates, "vendor", *kept, "report_date", requested_path=feed_rules.report_path("report_date")
+
+
+def with_activity_span(feeds: DataFrame, now: Column) -> DataFrame:
+    """Add ``span_start``, any ``span_problem`` with it, and ``span_days`` until now, rounded up."""
+    start = F.col("span_start")
+    days = quotient(F.ceil(seconds_between(start, now)) + (SECONDS_PER_DAY - 1), SECONDS_PER_DAY)
+    return feeds.withColumn("span_start", video.history_start()).withColumns(
+        {
+            "span_problem": video.history_start_problem(start, now),
+            "span_days": F.when(start <= now, days).otherwise(0),
+        }
     )
-    return reports.join(ingested_paths(ingested_files), list(REPORT), "left_anti")
 
 
 def activity_spans(feeds: DataFrame, now: datetime) -> DataFrame:
-    """The video feeds with ``span_start``, any ``problem`` with it, and the whole days until now."""
-    starts = extend(
-        feeds.where("kind = 'video'"),
-        span_start=feed_rules.activity_start(),
-        problem=feed_rules.activity_start_problem(literal(now)),
-    )
-    elapsed = micros_between("span_start", literal(now))
-    days = f"({elapsed} + {MICROS_PER_DAY - 1}) DIV {MICROS_PER_DAY}"
-    return extend(starts, span_days=f"IF(problem IS NULL, {days}, 0)")
+    """The video feeds with their spans of activity as of now."""
+    return with_activity_span(feeds.where("kind = 'video'"), instant(now))
 
 
 def activity_windows(spans: DataFrame) -> DataFrame:
     """Each span cut into consecutive windows; only the last may be shorter than the maximum."""
-    offsets = extend(
-        spans.where("span_days > 0"), day=f"explode(sequence(0L, span_days - 1, {WINDOW_DAYS}L))"
-    )
-    return select(
-        offsets,
-        "vendor",
-        window_number=f"day DIV {WINDOW_DAYS} + 1",
-        window_start="timestampadd(DAY, day, span_start)",
-        duration_days=f"int(least(span_days - day, {WINDOW_DAYS}))",
+    days, day = F.col("span_days"), F.col("day")
+    return (
+        spans.where(days > 0)
+        .withColumn("day", F.explode(F.sequence(F.lit(0), days - 1, F.lit(WINDOW_DAYS))))
+        .select(
+            "vendor",
+            (quotient(day, WINDOW_DAYS) + 1).alias("window_number"),
+            F.timestamp_add("DAY", day, "span_start").alias("window_start"),
+            F.least(days - day, F.lit(WINDOW_DAYS)).cast("int").alias("duration_days"),
+        )
     )
 
 
-def window_number(instant: str) -> str:
+def window_number(moment: Column) -> Column:
     """The window of its row's span that holds an instant; null if none does."""
-    day = f"{micros_between('span_start', instant)} DIV {MICROS_PER_DAY}"
-    return f"IF({instant} >= span_start AND {day} < span_days, {day} DIV {WINDOW_DAYS} + 1, NULL)"
+    start = F.col("span_start")
+    day = quotient(seconds_between(start, moment), SECONDS_PER_DAY)
+    return F.when((moment >= start) & (day < F.col("span_days")), quotient(day, WINDOW_DAYS) + 1)

@@ -5,25 +5,39 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from coursekeep.operators.columns import extend, select, summarize
 from coursekeep.session import materialize
 
+# A step goes as far as it can while it builds no more than about this many paths per known pair.
+PATHS_PER_PAIR = 8
+
 
 def shortest_distances(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     """The least ``distance`` for each ``source`` and ``target`` that one or more links connect.
 
-    ``graph`` names the columns that keep graphs apart. Each step doubles the distance covered, so
-    a chain of n links takes log n steps. A shortest path longer than the covered distance passes a
-    node at exactly that distance, so only such pairs are extended.
+    ``graph`` names the columns that keep graphs apart. A shortest path that is longer than the
+    distance covered so far passes a node at exactly that distance, so only such pairs are extended.
+    In thin graphs they are extended by all known pairs, which doubles the distance, and a chain of
+    n links takes log n steps. In bushy ones that would find each pair over and over, so the stride
+    shrinks, down to single links.
     """
-    pair = [*graph, "source", "target"]
-    known = extend(links.select(pair).distinct(), distance="1L")
+    pair, distance = [*graph, "source", "target"], F.col("distance")
+    known = links.select(pair).distinct().withColumn("distance", F.lit(1).cast("bigint"))
     covered = 1
-    while not (frontier := known.where(f"distance = {covered}")).isEmpty():
-        heads = select(frontier, *graph, "source", middle="target")
-        tails = select(known, *graph, "target", middle="source", distance=f"distance + {covered}")
-        longer = heads.join(tails, [*graph, "middle"]).drop("middle")
-        known = materialize(summarize(known.unionByName(longer), pair, distance="min(distance)"))
-        covered *= 2
+    while width := _widest_frontier(known.where(distance == covered), graph):
+        stride = max(min(covered, covered * PATHS_PER_PAIR // width), 1)
+        heads = known.where(distance == covered).select(*graph, "source", F.col("target").alias("via"))
+        tails = known.where(distance <= stride).select(
+            *graph, F.col("source").alias("via"), "target", (distance + covered).alias("distance")
+        )
+        paths = known.unionByName(heads.join(tails, [*graph, "via"]).drop("via"))
+        known = materialize(paths.groupBy(pair).agg(F.min(distance).alias("distance")))
+        covered += stride
     return known
+
+
+def _widest_frontier(frontier: DataFrame, graph: Sequence[str]) -> int:
+    """The most targets that one source has at the covered distance, which bounds the repeats."""
+    (width,) = frontier.groupBy(*graph, "source").count().agg(F.max("count")).first()
+    return width or 0

@@ -6,41 +6,46 @@ error, under the name that was asked for, and with as many bytes as the server a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from coursekeep.functions.common import is_true
+from coursekeep.functions.outcomes import checksum, size_bytes
 from coursekeep.functions.times import local_date
-from coursekeep.operators.columns import extend, summarize
 from coursekeep.operators.joins import lookup
 from coursekeep.operators.ordering import keep_last
-from coursekeep.operators.pages import SHA256, SIZE_BYTES
 from coursekeep.operators.sizes import measured
-from coursekeep.schemas import DOWNLOAD_ORDER, RUN
+from coursekeep.schemas import DOWNLOAD_ORDER, RUN, RUN_REPORT
 from coursekeep.settings import TIME_ZONE
 
-REPORT = ("vendor", "requested_path")
-RUN_REPORT = (*RUN, "requested_path")
 
-VERDICT = f"""CASE
-    WHEN error_kind IS NOT NULL THEN 'not_downloaded'
-    WHEN file_size IS NULL OR modified_at IS NULL THEN 'incomplete_metadata'
-    WHEN contains(file_name, '/') THEN 'path_in_name'
-    WHEN remote_path IS DISTINCT FROM requested_path
-        OR file_name IS DISTINCT FROM substring_index(requested_path, '/', -1)
-        THEN 'unexpected_file'
-    WHEN {SIZE_BYTES} = 0 THEN 'empty_payload'
-    WHEN {SIZE_BYTES} <> file_size THEN 'size_mismatch'
-    ELSE 'landed' END"""
-IS_SOUND = f"({VERDICT}) = 'landed'"
-# A missing or wrong file stays so; any other error may pass.
-IS_RETRYABLE = "coalesce(error_kind <> 'not_found', false)"
+def verdict() -> Column:
+    """landed for a sound download, else the first thing that is wrong with it."""
+    requested_name = F.substring_index("requested_path", "/", -1)
+    as_requested = F.equal_null("remote_path", "requested_path") & F.equal_null(
+        "file_name", requested_name
+    )
+    size = size_bytes()
+    return (
+        F.when(F.isnotnull("error_kind"), "not_downloaded")
+        .when(F.isnull("file_size") | F.isnull("modified_at"), "incomplete_metadata")
+        .when(F.col("file_name").contains("/"), "path_in_name")
+        .when(~as_requested, "unexpected_file")
+        .when(size == 0, "empty_payload")
+        .when(size != F.col("file_size"), "size_mismatch")
+        .otherwise("landed")
+    )
 
 
 def check_downloads(downloads: DataFrame) -> DataFrame:
     """Replace each download's payload by ``verdict``, ``sound``, ``retryable`` and ``sha256``."""
-    checked = extend(
-        downloads, verdict=VERDICT, sound=IS_SOUND, retryable=IS_RETRYABLE, sha256=SHA256
-    )
-    return checked.drop("raw_payload")
+    checks = {
+        "sound": F.col("verdict") == "landed",
+        # A missing or wrong file stays so; any other error may pass.
+        "retryable": is_true(F.col("error_kind") != "not_found"),
+        "sha256": checksum(),
+    }
+    return downloads.withColumn("verdict", verdict()).withColumns(checks).drop("raw_payload")
 
 
 def final_downloads(downloads: DataFrame) -> DataFrame:
@@ -50,6 +55,6 @@ def final_downloads(downloads: DataFrame) -> DataFrame:
 
 def with_ingestion_date(downloads: DataFrame) -> DataFrame:
     """Add the local date on which each download's run made its first download."""
-    zone = TIME_ZONE.get(downloads.sparkSession)
-    runs = summarize(downloads, RUN, ingestion_date=local_date("min(downloaded_at)", zone))
+    day = local_date(F.min("downloaded_at"), TIME_ZONE.get(downloads.sparkSession))
+    runs = downloads.groupBy(RUN).agg(day.alias("ingestion_date"))
     return lookup(downloads, measured(runs), RUN, salt_by=["download_id"])

@@ -1,8 +1,9 @@
-"""Joins on keys that may be null or hot."""
+"""Joins on keys that may be null or hot, and unions of unlike tables."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,19 +11,24 @@ from pyspark.sql import functions as F
 from coursekeep.operators.sizes import hot_keys, is_small
 
 
+def union_all(*parts: DataFrame) -> DataFrame:
+    """All rows of several tables; a column that one of them lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner or left join in which a null key equals a null key."""
     renamed = {key: f"other_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    equal = [F.equal_null(key, other) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,
-    keys: Sequence[str],
+    keys: list[str],
     *,
     salt_by: Sequence[str],
     how: str = "inner",
@@ -34,13 +40,14 @@ def lookup(
     only the hot keys' dimension rows are copied. Finding hot keys reads the keys of ``rows`` again.
     """
     if is_small(dimension):
-        return rows.join(F.broadcast(dimension), list(keys), how)
-
-    hot = F.broadcast(hot_keys(rows, keys))
-    salted_rows = rows.join(hot, list(keys), "left").selectExpr(
-        *rows.columns, f"pmod(xxhash64({', '.join(salt_by)}), coalesce(shares, 1)) AS salt"
-    )
-    copies = dimension.join(hot, list(keys), "left").selectExpr(
-        *dimension.columns, "explode(sequence(0L, coalesce(shares, 1) - 1)) AS salt"
+        return rows.join(F.broadcast(dimension), keys, how)
+
+    hot = hot_keys(rows, keys)
+    if hot.isEmpty():
+        return rows.join(dimension, keys, how)
+    shares = F.coalesce("shares", F.lit(1))
+    salted = rows.join(hot, keys, "left").withColumn("salt", F.pmod(F.xxhash64(*salt_by), shares))
+    copies = dimension.join(hot, keys, "left").withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), shares - 1))
     )
-    return salted_rows.join(copies, [*keys, "salt"], how).drop("salt")
+    return salted.drop("shares").join(copies.drop("shares"), [*keys, "salt"], how).drop("salt")

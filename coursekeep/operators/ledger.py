@@ -1,52 +1,28 @@
-"""Rules of the run ledger that several jobs share: counts, retention and stale locks."""
+"""Rules of the run ledger that several jobs share: its rows, retention and stale locks."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from coursekeep.functions.sql import literal, one_of
-from coursekeep.functions.times import MICROS_PER_DAY, iso_time, micros_between
-from coursekeep.operators.calendars import REPORT_DOMAIN
-from coursekeep.operators.columns import extend, select, summarize
-from coursekeep.schemas import ENDED_RUN_STATUSES, FAILURE_STATUSES, RUN, TO_DO_STATUSES
-
-IS_COMPLETED = "(status = 'completed')"
-IS_PENDING = "(status = 'pending')"
-IS_TERMINAL = "(status = 'terminal_failed')"
-IS_FAILURE = one_of("status", FAILURE_STATUSES)
-IS_TO_DO = one_of("status", TO_DO_STATUSES)
-
-CHECKPOINT_KEY = ("run_id", "data_domain", "course_id", "page_offset")
-INGESTED_FILE_KEY = ("vendor", "data_domain", "source_key")
+from coursekeep.functions.common import is_true
+from coursekeep.functions.outcomes import has_status, is_completed
+from coursekeep.functions.times import SECONDS_PER_DAY, instant, iso_time, seconds_between
+from coursekeep.schemas import ENDED_RUN_STATUSES, RUN
+from coursekeep.vendors.business import REPORT_DOMAIN, report_offset
 
 # What applies to a vendor that has no feed.
 DEFAULT_RETENTION_DAYS = 30
 DEFAULT_LOCK_TTL_SECONDS = 3600
 
 
-def records_in(data_domain: str) -> str:
-    """An aggregate over checkpoints: the records of one domain."""
-    return f"sum(IF(data_domain = '{data_domain}', records_count, 0))"
-
-
-def course_outcomes(run_courses: DataFrame) -> DataFrame:
-    """Each run's ``courses_succeeded`` and ``courses_failed``."""
-    return summarize(
-        run_courses,
-        ["run_id"],
-        courses_succeeded=f"count_if({IS_COMPLETED})",
-        courses_failed=f"count_if({IS_FAILURE})",
-    )
-
-
-def expired_runs(runs: DataFrame, locks: DataFrame, now: str) -> DataFrame:
+def expired_runs(runs: DataFrame, locks: DataFrame, now: Column) -> DataFrame:
     """Those of some runs with ``retention_days`` that ended longer ago and that no lock names."""
-    days = f"CAST(coalesce(retention_days, {DEFAULT_RETENTION_DAYS}) AS DECIMAL(10))"
-    is_old = f"{micros_between('finished_at', now)} > {days} * {MICROS_PER_DAY}"
-    ended = runs.where(f"{one_of('status', ENDED_RUN_STATUSES)} AND {is_old}")
-    return ended.join(locks, list(RUN), "left_anti")
+    days = F.coalesce("retention_days", F.lit(DEFAULT_RETENTION_DAYS)).cast("bigint")
+    is_old = seconds_between(F.col("finished_at"), now) > days * SECONDS_PER_DAY
+    return runs.where(has_status(*ENDED_RUN_STATUSES) & is_old).join(locks, RUN, "left_anti")
 
 
 def judge_locks(locks: DataFrame, feeds: DataFrame, now: datetime) -> DataFrame:
@@ -54,22 +30,46 @@ def judge_locks(locks: DataFrame, feeds: DataFrame, now: datetime) -> DataFrame:
 
     A time that can't be read, or has no zone, proves no sign of life.
     """
-    seen = extend(
-        locks.join(feeds.select("vendor", "lock_ttl_seconds"), "vendor", "left"),
-        last_seen_at=iso_time("coalesce(heartbeat_at, acquired_at)", zone_required=True),
+    last_seen = iso_time(F.coalesce("heartbeat_at", "acquired_at"), zone_required=True)
+    silence = seconds_between(F.col("last_seen_at"), instant(now))
+    ttl = F.coalesce("lock_ttl_seconds", F.lit(DEFAULT_LOCK_TTL_SECONDS))
+    return (
+        locks.join(feeds.select("vendor", "lock_ttl_seconds"), "vendor", "left")
+        .withColumn("last_seen_at", last_seen)
+        .withColumn("stale", ~is_true(silence <= ttl))
+        .drop("lock_ttl_seconds")
+    )
+
+
+def page_checkpoints(requests: DataFrame) -> DataFrame:
+    """Checkpoints for requests with a status and an error_message; a failure has 0 records."""
+    return requests.select(
+        *(*RUN, "data_domain", "page_offset", "status", "error_message"),
+        F.coalesce("course_id", F.lit("")).alias("course_id"),
+        F.col("fetched_at").alias("started_at"),
+        F.col("fetched_at").alias("finished_at"),
+        F.when(is_completed(), F.col("records_count")).otherwise(0).alias("records_count"),
     )
-    ttl = f"coalesce(lock_ttl_seconds, {DEFAULT_LOCK_TTL_SECONDS})"
-    silent = f"last_seen_at < timestampadd(SECOND, -{ttl}, {literal(now)})"
-    return extend(seen, stale=f"coalesce({silent}, true)").drop("lock_ttl_seconds")
+
+
+def report_checkpoints(reports: DataFrame) -> DataFrame:
+    """Checkpoints for reports with a status and an error_message. Files land with 0 records."""
+    as_request = {
+        "data_domain": F.lit(REPORT_DOMAIN),
+        "course_id": F.lit(""),
+        "page_offset": report_offset(F.col("report_date")),
+        "fetched_at": F.col("downloaded_at"),
+        "records_count": F.lit(0).cast("bigint"),
+    }
+    return page_checkpoints(reports.withColumns(as_request))
 
 
 def ingested_file_rows(files: DataFrame) -> DataFrame:
     """Rows for ``ingested_files`` from the downloads that were taken in."""
-    return select(
-        files,
+    return files.select(
         "vendor",
-        data_domain=literal(REPORT_DOMAIN),
-        source_key="requested_path",
-        run_id="run_id",
-        completed_at="downloaded_at",
+        F.lit(REPORT_DOMAIN).alias("data_domain"),
+        F.col("requested_path").alias("source_key"),
+        "run_id",
+        F.col("downloaded_at").alias("completed_at"),
     )

@@ -6,14 +6,15 @@ writes of each sort, which are aggregates that combine before the shuffle and ig
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
 
-from coursekeep.functions.sql import one_of, struct
-from coursekeep.operators.columns import extend, select, summarize
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from coursekeep.functions.common import is_true
 from coursekeep.operators.joins import lookup
-from coursekeep.operators.ledger import CHECKPOINT_KEY, INGESTED_FILE_KEY
 from coursekeep.operators.sizes import measured
-from coursekeep.schemas import WRITE_ORDER
+from coursekeep.schemas import CHECKPOINT_KEY, INGESTED_FILE_KEY, WRITE_ORDER
 
 # The columns that each operation needs. Rows with other operations or without these are void.
 NEEDED_COLUMNS = {
@@ -38,149 +39,164 @@ OPERATIONS = {
 }
 
 
-def is_write(*operations: str) -> str:
-    """Whether a row is a usable write of one of some operations, or of any."""
-    operations = operations or tuple(NEEDED_COLUMNS)
-    usable = " OR ".join(
-        " AND ".join([f"op = '{op}'", *(f"{name} IS NOT NULL" for name in NEEDED_COLUMNS[op])])
-        for op in operations
-    )
-    return f"({one_of('op', operations)} AND ({usable}))"
+def is_op(*operations: str) -> Column:
+    return F.col("op").isin(*operations)
 
 
-def _writes_to(table: str, writes: DataFrame) -> DataFrame:
-    return writes.where(is_write(*OPERATIONS[table]))
+@cache
+def is_write(*operations: str) -> Column:
+    """Whether a row is a usable write of one of some operations, or of any."""
+    usable = F.lit(False)
+    for operation in operations or NEEDED_COLUMNS:
+        complete = is_op(operation)
+        for column in NEEDED_COLUMNS[operation]:
+            complete &= F.isnotnull(column)
+        usable |= complete
+    return usable
 
 
-def _stamped(operation: str, *columns: str) -> str:
+def stamped(operation: str, *columns: str) -> Column:
     """A write of some operation as a struct that sorts by its ``place`` in write order."""
-    place = f"{struct(*WRITE_ORDER)} AS place"
-    return f"IF(op = '{operation}', {struct(place, *columns)}, NULL)"
+    return F.when(is_op(operation), F.struct(F.struct(*WRITE_ORDER).alias("place"), *columns))
 
 
-def merge_runs(runs: DataFrame, writes: DataFrame) -> DataFrame:
-    """A start inserts a run if it is absent; finishes and catalog flags change existing runs."""
-    changes = summarize(
-        _writes_to("runs", writes),
-        ["run_id"],
-        start=f"min({_stamped('start_run', 'vendor')})",
-        finish=f"max({_stamped('finish_run', 'status', 'error_message')})",
-        flag=f"max({_stamped('catalog_done')})",
+def judge_writes(runs: DataFrame, writes: DataFrame) -> DataFrame:
+    """Add ``run_vendor`` and each row's ``refusal``: void, unknown_run, run_exists or null."""
+    starts = (
+        writes.where(is_write("start_run"))
+        .groupBy("run_id")
+        .agg(F.min(stamped("start_run", "vendor")).alias("start"))
     )
-    merged = extend(runs, stored="true").join(changes, "run_id", "full")
-    finishes = "finish IS NOT NULL AND (stored OR finish.place > start.place)"
-    flags = "flag IS NOT NULL AND (stored OR flag.place > start.place)"
-    return select(
-        merged.where("stored OR start IS NOT NULL"),
+    known = runs.join(starts, "run_id", "full").select(
         "run_id",
-        vendor="coalesce(vendor, start.vendor)",
-        status=f"IF({finishes}, finish.status, coalesce(status, 'running'))",
-        started_at="coalesce(started_at, start.place.written_at)",
-        finished_at=f"IF({finishes}, finish.place.written_at, finished_at)",
-        error_message=f"IF({finishes}, finish.error_message, error_message)",
-        catalog_completed=f"(catalog_completed OR {flags}) IS TRUE",
+        F.coalesce("vendor", "start.vendor").alias("run_vendor"),
+        F.when(F.isnull("vendor"), F.col("start.place")).alias("opened"),
     )
-
-
-def _known_runs(runs: DataFrame, writes: DataFrame) -> DataFrame:
-    """Each run's ``run_vendor`` and the place of the write that ``opened`` it, null if stored."""
-    starts = summarize(
-        writes.where(is_write("start_run")),
-        ["run_id"],
-        start=f"min({_stamped('start_run', 'vendor')})",
-    )
-    return select(
-        runs.join(starts, "run_id", "full"),
-        "run_id",
-        run_vendor="coalesce(vendor, start.vendor)",
-        opened="IF(vendor IS NULL, start.place, NULL)",
+    place, opened = F.struct(*WRITE_ORDER), F.col("opened")
+    lacks_run = F.isnull("run_vendor") | (opened > place)
+    refusal = (
+        F.when(~is_write(), "void")
+        .when(is_op("start_run") & ~opened.eqNullSafe(place), "run_exists")
+        .when(is_op(*OPERATIONS["checkpoints"]) & lacks_run, "unknown_run")
     )
+    with_runs = lookup(writes, measured(known), ["run_id"], salt_by=["write_id"], how="left")
+    return with_runs.withColumn("refusal", refusal).drop("opened")
 
 
-def judge_writes(runs: DataFrame, writes: DataFrame) -> DataFrame:
-    """Add ``run_vendor`` and the ``refusal`` of each row: void, unknown_run, run_exists or null."""
-    known = measured(_known_runs(runs, writes))
-    place = struct(*WRITE_ORDER)
-    refusal = f"""CASE
-        WHEN NOT {is_write()} THEN 'void'
-        WHEN op = 'start_run' AND opened IS DISTINCT FROM {place} THEN 'run_exists'
-        WHEN {one_of("op", OPERATIONS["checkpoints"])} AND (run_vendor IS NULL OR opened > {place})
-            THEN 'unknown_run' END"""
-    return extend(
-        lookup(writes, known, ["run_id"], salt_by=["write_id"], how="left"), refusal=refusal
+def merge_runs(runs: DataFrame, writes: DataFrame) -> DataFrame:
+    """A start inserts a run if it is absent; finishes and catalog flags change existing runs."""
+    changes = (
+        _writes_to("runs", writes)
+        .groupBy("run_id")
+        .agg(
+            F.min(stamped("start_run", "vendor")).alias("start"),
+            F.max(stamped("finish_run", "status", "error_message")).alias("finish"),
+            F.max(stamped("catalog_done")).alias("flag"),
+        )
+    )
+    stored = F.isnotnull("started_at")
+
+    def takes_effect(write: str) -> Column:
+        return F.isnotnull(write) & (stored | (F.col(write)["place"] > F.col("start.place")))
+
+    finish = F.when(takes_effect("finish"), F.col("finish"))
+    return (
+        runs.join(changes, "run_id", "full")
+        .where(stored | F.isnotnull("start"))
+        .select(
+            "run_id",
+            F.coalesce("vendor", "start.vendor").alias("vendor"),
+            F.coalesce(finish["status"], "status", F.lit("running")).alias("status"),
+            F.coalesce("started_at", "start.place.written_at").alias("started_at"),
+            F.coalesce(finish["place"]["written_at"], "finished_at").alias("finished_at"),
+            _error_message_after(finish),
+            is_true(F.col("catalog_completed") | takes_effect("flag")).alias("catalog_completed"),
+        )
     )
 
 
 def merge_checkpoints(checkpoints: DataFrame, judged_writes: DataFrame) -> DataFrame:
     """A page's last accepted write sets its outcome; it keeps its first start and its vendor."""
-    accepted = _writes_to("checkpoints", judged_writes).where("refusal IS NULL")
-    outcome = """IF(op = 'page_completed',
-        named_struct('status', 'completed', 'records_count', records_count, 'error_message', NULL),
-        named_struct('status', status, 'records_count', 0, 'error_message', error_message))"""
-    changes = summarize(
-        extend(accepted, course_id="coalesce(course_id, '')"),
-        CHECKPOINT_KEY,
-        run_vendor="min(run_vendor)",
-        first_written_at="min(written_at)",
-        last_written_at="max(written_at)",
-        outcome=f"max_by({outcome}, {struct(*WRITE_ORDER)})",
+    completed = is_op("page_completed")
+    outcome = F.struct(
+        *WRITE_ORDER,
+        "run_vendor",
+        F.when(completed, "completed").otherwise(F.col("status")).alias("status"),
+        F.when(completed, F.col("records_count")).otherwise(0).alias("records_count"),
+        F.when(~completed, F.col("error_message")).alias("error_message"),
+    )
+    changes = (
+        _writes_to("checkpoints", judged_writes)
+        .where("refusal IS NULL")
+        .fillna({"course_id": ""})
+        .groupBy(CHECKPOINT_KEY)
+        .agg(F.min("written_at").alias("first_written_at"), F.max(outcome).alias("last"))
     )
-    return select(
-        checkpoints.join(changes, list(CHECKPOINT_KEY), "full"),
+    return checkpoints.join(changes, CHECKPOINT_KEY, "full").select(
         *CHECKPOINT_KEY,
-        vendor="coalesce(vendor, run_vendor)",
-        status="coalesce(outcome.status, status)",
-        started_at="coalesce(started_at, first_written_at)",
-        finished_at="coalesce(last_written_at, finished_at)",
-        records_count="coalesce(outcome.records_count, records_count)",
-        error_message="IF(outcome IS NULL, error_message, outcome.error_message)",
+        F.coalesce("vendor", "last.run_vendor").alias("vendor"),
+        F.coalesce("last.status", "status").alias("status"),
+        F.coalesce("started_at", "first_written_at").alias("started_at"),
+        F.coalesce("last.written_at", "finished_at").alias("finished_at"),
+        F.coalesce("last.records_count", "records_count").alias("records_count"),
+        _error_message_after(F.col("last")),
     )
 
 
 def merge_run_courses(run_courses: DataFrame, writes: DataFrame) -> DataFrame:
     """Courses are added as pending if absent; a mark changes only a course that exists by then."""
-    return _merge_work_list("run_courses", run_courses, writes, "course_id", marks_insert=False)
+    exists_by_then = F.isnotnull("status") | (F.col("added.place") < F.col("mark.place"))
+    return _merge_work_list("run_courses", run_courses, writes, "course_id", exists_by_then)
 
 
 def merge_run_domains(run_domains: DataFrame, writes: DataFrame) -> DataFrame:
     """Domains are added as pending if absent; a mark inserts its domain if need be."""
-    return _merge_work_list("run_domains", run_domains, writes, "data_domain", marks_insert=True)
+    return _merge_work_list("run_domains", run_domains, writes, "data_domain", F.lit(True))
 
 
-def _merge_work_list(
-    table: str, stored: DataFrame, writes: DataFrame, item: str, *, marks_insert: bool
-) -> DataFrame:
-    add, mark = OPERATIONS[table]
-    key = ["run_id", item]
-    changes = summarize(
-        _writes_to(table, writes),
-        key,
-        added=f"min({_stamped(add)})",
-        mark=f"max({_stamped(mark, 'status', 'error_message')})",
+def merge_ingested_files(ingested_files: DataFrame, writes: DataFrame) -> DataFrame:
+    """A file's last write names its run and time; ``change`` is inserted, updated or kept."""
+    changes = (
+        _writes_to("ingested_files", writes)
+        .groupBy(INGESTED_FILE_KEY)
+        .agg(F.max(F.struct(*WRITE_ORDER, "run_id")).alias("done"))
     )
-    exists_by_then = "true" if marks_insert else "(stored OR added.place < mark.place)"
-    marked = f"mark IS NOT NULL AND {exists_by_then}"
-    merged = extend(stored, stored="true").join(changes, key, "full")
-    return select(
-        merged.where(f"stored OR added IS NOT NULL OR {marked}"),
-        *key,
-        status=f"IF({marked}, mark.status, coalesce(status, 'pending'))",
-        error_message=f"IF({marked}, mark.error_message, error_message)",
+    change = F.when(F.isnull("done"), "kept").when(F.isnull("run_id"), "inserted")
+    return ingested_files.join(changes, INGESTED_FILE_KEY, "full").select(
+        *INGESTED_FILE_KEY,
+        F.coalesce("done.run_id", "run_id").alias("run_id"),
+        F.coalesce("done.written_at", "completed_at").alias("completed_at"),
+        change.otherwise("updated").alias("change"),
     )
 
 
-def merge_ingested_files(ingested_files: DataFrame, writes: DataFrame) -> DataFrame:
-    """A file's last write names its run and time; ``change`` is inserted, updated or kept."""
-    changes = summarize(
-        _writes_to("ingested_files", writes),
-        INGESTED_FILE_KEY,
-        done=f"max({struct(*WRITE_ORDER, 'run_id')})",
+def _writes_to(table: str, writes: DataFrame) -> DataFrame:
+    return writes.where(is_write(*OPERATIONS[table]))
+
+
+def _error_message_after(write: Column) -> Column:
+    """A write sets the message even to null; without a write the stored one stays."""
+    kept = F.when(write.isNull(), F.col("error_message"))
+    return kept.otherwise(write["error_message"]).alias("error_message")
+
+
+def _merge_work_list(
+    table: str, stored: DataFrame, writes: DataFrame, item: str, mark_counts: Column
+) -> DataFrame:
+    adding, marking = OPERATIONS[table]
+    key = ["run_id", item]
+    changes = (
+        _writes_to(table, writes)
+        .groupBy(key)
+        .agg(
+            F.min(stamped(adding)).alias("added"),
+            F.max(stamped(marking, "status", "error_message")).alias("mark"),
+        )
     )
-    return select(
-        ingested_files.join(changes, list(INGESTED_FILE_KEY), "full"),
-        *INGESTED_FILE_KEY,
-        run_id="coalesce(done.run_id, run_id)",
-        completed_at="coalesce(done.written_at, completed_at)",
-        change="""CASE
-            WHEN done IS NULL THEN 'kept' WHEN run_id IS NULL THEN 'inserted' ELSE 'updated' END""",
+    mark = F.when(mark_counts, F.col("mark"))
+    status = F.coalesce(mark["status"], "status", F.when(F.isnotnull("added"), "pending"))
+    return (
+        stored.join(changes, key, "full")
+        .select(*key, status.alias("status"), _error_message_after(mark))
+        .where("status IS NOT NULL")
     )

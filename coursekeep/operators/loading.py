@@ -3,237 +3,249 @@
 All vendor kinds and all runs go through the same steps together:
 
 1. check each account's settings, and leave the domain that depends on bad ones unread,
-2. walk every chain,
-3. expect one chain per domain and, behind a complete catalog, one per listed course,
-4. take the report files that each business run owes,
-5. roll chains and files up into domains, and domains into runs.
+2. walk each domain's chain and, behind a complete catalog, one chain per listed course,
+3. take the report files that each business run owes,
+4. roll chains and files up into domains, and domains into runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from coursekeep.functions import outcomes
-from coursekeep.functions.redaction import redacted_text
-from coursekeep.functions.sql import array_of, case, literal, zero_if_null
-from coursekeep.operators import calendars, walk
-from coursekeep.operators.columns import extend, select, summarize, union_all
-from coursekeep.operators.downloads import REPORT, RUN_REPORT, final_downloads
-from coursekeep.operators.joins import join_on, lookup
-from coursekeep.operators.ledger import IS_COMPLETED, IS_FAILURE, IS_TERMINAL
+from coursekeep.functions.common import first_match, is_true, sum_if
+from coursekeep.functions.redaction import MAX_MESSAGE_LENGTH, redacted_text
+from coursekeep.operators import calendars, ledger, raw_layer
+from coursekeep.operators.downloads import final_downloads
+from coursekeep.operators.joins import lookup, union_all
 from coursekeep.operators.ordering import OrderedGroups
-from coursekeep.operators.pages import followed_course_ids, list_runs
-from coursekeep.operators.raw_layer import MANIFEST_FACTS
-from coursekeep.schemas import CHAIN, RUN, RUN_ORDER
+from coursekeep.operators.pages import followed_course_ids
+from coursekeep.operators.walk import LinkedAnswers, first_offset
+from coursekeep.schemas import REPORT, REQUEST, RUN, RUN_DOMAIN, RUN_ORDER, RUN_REPORT
 from coursekeep.session import materialize
-from coursekeep.vendors import envelopes as vendors
-from coursekeep.vendors import feed_rules
-from coursekeep.vendors.envelopes import Envelope, applies_any, by_envelope
+from coursekeep.vendors import classroom, lms
+from coursekeep.vendors.business import REPORT_DOMAIN
+from coursekeep.vendors.envelope import Envelope, applies_any, by_envelope
 
-DOMAIN = (*RUN, "data_domain")
-DOMAIN_COUNTS = ("pages_landed", "records_count", "class_count", "units_completed", "units_failed")
-
-# Bad settings concern a classroom's only domain, and the history of video and business accounts.
-_IS_UNREAD = "settings_problem IS NOT NULL AND data_domain IN ('training_data', 'learning_history')"
-NO_RESPONSE = "'no response was recorded'"
+DOMAIN_COUNTS = ["pages_landed", "records_count", "class_count", "units_completed", "units_failed"]
+_START = [*REQUEST, "kind", "started_at"]
 
 
 @dataclass(frozen=True)
 class Load:
-    """The outcome of some runs at each level, from single requests up."""
+    """The outcome of some runs, from single requests up."""
 
-    # The attempts that were read, with their payloads.
-    attempts: DataFrame
-    # Every request that the walk of an expected chain reached, with status and error_message.
+    # Every request on the walks, with its status and error_message.
     requests: DataFrame
-    # Every expected chain, with the status and error_message of its walk.
-    chains: DataFrame
     # Every report that a run owed, with its final download; None without business accounts.
     reports: DataFrame | None
-    # One row per run with its run_status and the array of its domains.
+    # One row per run with its run_status, and its domains as a map from name to outcome.
     runs: DataFrame
 
+    def ledger_rows(self) -> dict[str, DataFrame]:
+        """The rows with which the load enters runs, checkpoints, run_courses and run_domains."""
+        checkpoints = ledger.page_checkpoints(self.requests)
+        if self.reports is not None:
+            checkpoints = checkpoints.unionByName(ledger.report_checkpoints(self.reports))
+        # A learning-management run is tracked by its catalog flag and its courses, not by domains.
+        is_lms = F.col("kind") == "lms"
+        domains = self.runs.where(~is_lms).select(
+            "run_id", F.explode("domains").alias("data_domain", "outcome")
+        )
+        return {
+            "runs": self.runs.withColumns(
+                {"status": F.col("run_status"), "catalog_completed": is_lms & F.col("has_catalog")}
+            ),
+            "checkpoints": checkpoints,
+            "run_courses": self.requests.where("course_id IS NOT NULL AND ending IS NOT NULL"),
+            "run_domains": domains.select("run_id", "data_domain", "outcome.*"),
+        }
+
+
+def check_settings(runs: DataFrame) -> DataFrame:
+    """Add any ``settings_problem`` to runs that carry the settings of their feeds."""
+    kind, started_at = F.col("kind"), F.col("started_at")
+    filters = F.col("filter_verdict")
+    start_problem = F.when(kind == "video", F.col("span_problem")).when(
+        kind == "business", F.col("calendar_problem")
+    )
+    problem = F.when(
+        (kind == "classroom") & (filters != "ok"), F.concat(F.lit("class filters: "), filters)
+    ).otherwise(F.concat(F.lit("history start: "), start_problem))
+    return (
+        runs.transform(calendars.with_report_calendar, started_at)
+        .transform(calendars.with_activity_span, started_at)
+        .withColumn("filter_verdict", classroom.filter_verdict())
+        .withColumn("settings_problem", problem)
+    )
+
+
+def _is_unread() -> Column:
+    """Bad settings concern a classroom's only domain, and the history of other accounts."""
+    concerned = F.col("data_domain").isin("training_data", "learning_history")
+    return F.isnotnull("settings_problem") & concerned
+
 
-def plan_runs(responses: DataFrame, feeds: DataFrame) -> DataFrame:
-    """The runs of some feeds, with their settings and any ``settings_problem``."""
-    runs = lookup(list_runs(responses), feeds.drop("secrets"), ["vendor"], salt_by=["run_id"])
-    problem = f"""CASE kind
-        WHEN 'classroom' THEN concat('class filters: ', nullif(filter_verdict, 'ok'))
-        WHEN 'video' THEN concat('history start: ', start_problem)
-        WHEN 'business' THEN concat('history start: ', calendar_problem) END"""
-    checked = extend(
-        calendars.with_report_calendar(runs, "started_at"),
-        filter_verdict=feed_rules.class_filter_verdict(),
-        start_problem=feed_rules.activity_start_problem("started_at"),
+def _domains_of_kind(domains: Iterable[tuple[str, str]]) -> Column:
+    """The array of the domains that some (kind, domain) pairs give a row's kind."""
+    by_kind: dict[str, list[str]] = {}
+    for kind, data_domain in domains:
+        by_kind.setdefault(kind, []).append(data_domain)
+    return first_match((F.col("kind") == kind, F.lit(names)) for kind, names in by_kind.items())
+
+
+def domain_starts(runs: DataFrame, envelopes: Sequence[Envelope]) -> DataFrame:
+    """The first request of each domain that some checked runs pull as a whole."""
+    domains = ((each.kind, each.data_domain) for each in envelopes if not each.per_course)
+    return (
+        runs.withColumn("data_domain", F.explode(_domains_of_kind(domains)))
+        .where(~_is_unread())
+        .withColumn("course_id", F.lit(None).cast("string"))
+        .withColumn("page_offset", first_offset(envelopes))
+        .select(_START)
     )
-    return extend(checked, settings_problem=problem)
 
 
-def evaluate(
-    runs: DataFrame,
-    envelopes: Sequence[Envelope],
-    responses: DataFrame,
-    feeds: DataFrame,
-    reports: DataFrame | None,
-) -> Load:
-    """Walk and roll up planned runs. ``reports`` are their ``owed_reports``."""
+def course_starts(walked: DataFrame, envelopes: Sequence[Envelope]) -> DataFrame:
+    """The first follow-up request for each listing on the walked pages of complete catalogs."""
+    follow_ups = [envelope for envelope in envelopes if envelope.per_course]
+    data_domain = first_match((F.col("kind") == each.kind, each.data_domain) for each in follow_ups)
+    catalogs = walked.where("data_domain = 'course_catalog'")
+    complete = catalogs.where("ending = 'complete'").select(RUN)
+    return (
+        lookup(catalogs, complete, RUN, salt_by=["page_offset"])
+        .withColumns({"data_domain": data_domain, "course_id": F.explode("course_ids")})
+        .withColumn("page_offset", first_offset(follow_ups))
+        .select(_START)
+    )
+
+
+def walk_runs(
+    runs: DataFrame, envelopes: Sequence[Envelope], responses: DataFrame, feeds: DataFrame
+) -> DataFrame:
+    """The requests of some checked runs. One without any response is worth another try."""
     # Secrets join the runs only here, so that no intermediate table holds them.
     accounts = lookup(runs, feeds.select("vendor", "secrets"), ["vendor"], salt_by=["run_id"])
-    attempts = lookup(responses, accounts, RUN, salt_by=["response_id"])
-    attempts = attempts.where(f"NOT ({_IS_UNREAD})")
-    reached = materialize(_walk(attempts, envelopes).where("reached"))
-    chains = materialize(_chain_outcomes(runs, reached, envelopes))
-    requests = join_on(reached, chains.select(*CHAIN), CHAIN, "left_semi")
-    units = chains if reports is None else union_all(chains, reports)
-    return Load(attempts, requests, chains, reports, materialize(_roll_up(runs, units, envelopes)))
-
-
-def _walk(attempts: DataFrame, envelopes: Sequence[Envelope]) -> DataFrame:
-    flaw = by_envelope(envelopes, lambda envelope: envelope.flaw)
-    failure = f"coalesce(error_text, concat_ws(' ', {outcomes.FAILURE_CAUSE}, http_status))"
-    message = f"IF(is_json, concat('ill-formed page: ', {flaw}), {failure})"
-    followed = [envelope for envelope in envelopes if envelope in vendors.FOLLOWED_CATALOGS]
-    course_ids = by_envelope(followed, lambda envelope: followed_course_ids(attempts, envelope))
-    extra_keys = vendors.EXTRA_KEY_PATHS if vendors.LMS_CATALOG in envelopes else "NULL"
-    return walk.walk_answers(
+    attempts = lookup(responses, accounts, RUN, salt_by=["response_id"]).where(~_is_unread())
+    linked = LinkedAnswers.read(
         attempts,
         envelopes,
-        status=f"""CASE
-            WHEN well_formed THEN 'completed'
-            WHEN {outcomes.RETRYABLE} THEN 'retryable_failed'
-            ELSE 'terminal_failed' END""",
-        error_message=f"IF(well_formed, NULL, {redacted_text(message, 'secrets', strict=True)})",
-        course_ids=f"CAST(IF(well_formed, {course_ids}, NULL) AS ARRAY<STRING>)",
-        extra_keys=f"CAST({extra_keys} AS ARRAY<STRING>)",
-        lacks_list="well_formed AND NOT has_list",
-        class_count=vendors.CLASS_COUNT,
-        **MANIFEST_FACTS,
-    )
-
-
-def _domains_of_kind(envelopes: Sequence[Envelope], *others: tuple[str, str]) -> str:
-    """The array of the domains that some envelopes and (kind, domain) pairs give a row's kind."""
-    domains: dict[str, list[str]] = {}
-    for kind, data_domain in [*((e.kind, e.data_domain) for e in envelopes), *others]:
-        domains.setdefault(kind, []).append(data_domain)
-    return case((f"kind = '{kind}'", array_of(names)) for kind, names in domains.items())
-
-
-def expected_chains(runs: DataFrame, reached: DataFrame, envelopes: Sequence[Envelope]) -> DataFrame:
-    """The chains that runs must pull: their domains, and the courses of a complete catalog."""
-    whole_domains = [envelope for envelope in envelopes if not envelope.per_course]
-    domains = extend(runs, data_domain=f"explode({_domains_of_kind(whole_domains)})")
-    expected = select(
-        domains.where(f"NOT ({_IS_UNREAD})"),
-        *DOMAIN,
-        "kind",
-        "started_at",
-        course_id="CAST(NULL AS STRING)",
+        course_ids=followed_course_ids(runs.sparkSession, envelopes),
+        **_page_facts(envelopes),
     )
-    follow_ups = [(f"kind = '{e.kind}'", literal(e.data_domain)) for e in envelopes if e.per_course]
-    if not follow_ups:
-        return expected
-    catalog = reached.where("data_domain = 'course_catalog' AND course_id IS NULL")
-    complete = catalog.where(f"{walk.ENDING} = 'complete'").select(*RUN)
-    courses = select(
-        lookup(catalog, complete, RUN, salt_by=["page_offset"]),
-        *RUN,
-        "kind",
-        "started_at",
-        data_domain=case(follow_ups),
-        course_id="explode(array_compact(course_ids))",
+    domains = linked.where("course_id IS NULL").walk(domain_starts(runs, envelopes))
+    requests = materialize(domains)
+    if any(envelope.per_course for envelope in envelopes):
+        courses = linked.where("course_id IS NOT NULL").walk(course_starts(requests, envelopes))
+        requests = requests.unionByName(materialize(courses))
+    no_response = F.when(F.isnull("response_id"), "no response was recorded")
+    return requests.withColumns(
+        {
+            "status": F.coalesce("status", F.lit("retryable_failed")),
+            "error_message": F.coalesce("error_message", no_response),
+            "fetched_at": F.coalesce("fetched_at", "started_at"),
+        }
     )
-    return expected.unionByName(courses.distinct())
 
 
-def _chain_outcomes(
-    runs: DataFrame, reached: DataFrame, envelopes: Sequence[Envelope]
-) -> DataFrame:
-    ends = walk.chain_verdicts(
-        reached,
-        status=walk.at_end("status"),
-        error_message=walk.at_end("error_message"),
-        finished_at="max(fetched_at)",
-        pages_landed="count_if(storable)",
-        records_count="sum(IF(well_formed, records_count, 0))",
-        class_count="sum(class_count)",
-    )
-    is_missing = "coalesce(verdict = 'missing_page', true)"
-    return extend(
-        join_on(expected_chains(runs, reached, envelopes), ends, CHAIN, "left"),
-        is_missing=is_missing,
-        end_offset=f"coalesce(end_offset, {walk.first_offset(envelopes)})",
-        status=f"IF({is_missing}, 'retryable_failed', status)",
-        error_message=f"IF({is_missing}, {NO_RESPONSE}, error_message)",
+def _page_facts(envelopes: Sequence[Envelope]) -> dict[str, Column]:
+    """All that a load needs to know of an answer besides its bytes."""
+    well_formed = F.col("well_formed")
+    message = F.coalesce(
+        F.concat(F.lit("ill-formed page: "), "flaw"),
+        "error_text",
+        F.concat_ws(" ", outcomes.failure_cause(), "http_status"),
     )
+    strict = (envelope for envelope in envelopes if isinstance(envelope, lms.StrictEnvelope))
+    return {
+        "status": outcomes.unit_status(well_formed, outcomes.is_retryable()),
+        "error_message": F.when(
+            ~well_formed, redacted_text(message, F.col("secrets"), strict=True)
+        ),
+        "extra_keys": by_envelope(strict, lambda each: each.extra_key_paths).cast("array<string>"),
+        "lacks_list": well_formed & ~F.col("has_list"),
+        "class_count": classroom.TRAINING_DATA.class_count(),
+        **raw_layer.manifest_facts(),
+    }
 
 
 def owed_reports(runs: DataFrame, downloads: DataFrame, ingested_files: DataFrame) -> DataFrame:
-    """One row per business run and report that neither it nor the ledger found taken before."""
+    """One row per business run and report that neither the ledger nor an earlier run has taken."""
     due = calendars.outstanding_reports(
         runs.where("kind = 'business'"), ingested_files, *RUN_ORDER, "ingestion_date"
     )
-    tried = due.join(final_downloads(downloads), list(RUN_REPORT), "left")
-    takes = "int(sound IS TRUE)"
-    owed = OrderedGroups.of(tried, REPORT, RUN_ORDER).running_sum("takes_so_far", takes)
-    return extend(
-        owed.rows.where(f"takes_so_far = {takes}"),
-        data_domain=literal(calendars.REPORT_DOMAIN),
-        status="""CASE
-            WHEN sound THEN 'completed'
-            WHEN retryable THEN 'retryable_failed'
-            ELSE 'terminal_failed' END""",
-        error_message="IF(sound, NULL, coalesce(error_kind, verdict, 'not_downloaded'))",
-        finished_at="downloaded_at",
+    tried = due.join(final_downloads(downloads), RUN_REPORT, "left")
+    taken = is_true(F.col("sound"))
+    counted = OrderedGroups.of(tried, REPORT, RUN_ORDER).running_sum("times_taken", taken).rows
+    failure = F.coalesce("error_kind", "verdict", F.lit("not_downloaded"))
+    return counted.where(F.col("times_taken") == taken.cast("int")).withColumns(
+        {
+            "data_domain": F.lit(REPORT_DOMAIN),
+            "status": outcomes.unit_status(taken, F.col("retryable")),
+            "error_message": F.when(~taken, failure),
+            "downloaded_at": F.coalesce("downloaded_at", "started_at"),
+        }
     )
 
 
-def _roll_up(runs: DataFrame, units: DataFrame, envelopes: Sequence[Envelope]) -> DataFrame:
+def roll_up(
+    runs: DataFrame, envelopes: Sequence[Envelope], requests: DataFrame, reports: DataFrame | None
+) -> Load:
     """Sum up the units of work, which are chains and reports, into domains and then runs."""
-    totals = summarize(
-        units,
-        DOMAIN,
-        pages_landed="sum(pages_landed)",
-        records_count="sum(records_count)",
-        class_count="sum(class_count)",
-        units_completed=f"count_if({IS_COMPLETED})",
-        units_failed=f"count_if({IS_FAILURE})",
-        units_terminal=f"count_if({IS_TERMINAL})",
-        first_error="min(error_message)",
-        finished_at="max(finished_at)",
+    names = [*((each.kind, each.data_domain) for each in envelopes), ("business", REPORT_DOMAIN)]
+    is_whole_catalog = (F.col("data_domain") == "course_catalog") & (F.col("units_completed") > 0)
+    domains = (
+        runs.withColumn("data_domain", F.explode(_domains_of_kind(names)))
+        .join(_domain_totals(requests, reports), RUN_DOMAIN, "left")
+        .fillna(0, DOMAIN_COUNTS)
+        .withColumn("has_catalog", F.bool_or(is_whole_catalog).over(Window.partitionBy(RUN)))
+        .withColumns(_domain_outcome(envelopes))
+    )
+    outcome = F.struct("status", "error_message", *DOMAIN_COUNTS)
+    errors = F.sort_array(F.collect_list(F.concat("data_domain", F.lit(": "), "error_message")))
+    message = F.when(F.size(errors) > 0, F.array_join(errors, "; ").substr(1, MAX_MESSAGE_LENGTH))
+    ended = domains.groupBy(*RUN, "kind", "started_at", "ingestion_date", "has_catalog").agg(
+        outcomes.run_rollup(failed=~outcomes.is_completed()).alias("run_status"),
+        F.max(F.greatest("last_fetched_at", "last_tried_at")).alias("finished_at"),
+        message.alias("error_message"),
+        F.map_from_entries(F.collect_list(F.struct("data_domain", outcome))).alias("domains"),
     )
-    catalogs = summarize(
-        units.where("data_domain = 'course_catalog'"), RUN, has_catalog=f"bool_and({IS_COMPLETED})"
+    return Load(requests, reports, materialize(ended))
+
+
+def _domain_totals(requests: DataFrame, reports: DataFrame | None) -> DataFrame:
+    # A chain has the status of its last request.
+    work = requests.withColumn("status", F.when(F.isnotnull("ending"), F.col("status")))
+    if reports is not None:
+        work = union_all(work, reports.withColumnRenamed("downloaded_at", "fetched_at"))
+    return work.groupBy(RUN_DOMAIN).agg(
+        F.count_if("storable").alias("pages_landed"),
+        sum_if(F.col("well_formed"), "records_count").alias("records_count"),
+        F.sum("class_count").alias("class_count"),
+        F.count_if(outcomes.is_completed()).alias("units_completed"),
+        F.count_if(outcomes.is_failure()).alias("units_failed"),
+        F.count_if(outcomes.has_status("terminal_failed")).alias("units_terminal"),
+        F.min("error_message").alias("first_error"),
+        F.max("fetched_at").alias("last_tried_at"),
     )
-    names = _domains_of_kind(envelopes, ("business", calendars.REPORT_DOMAIN))
-    planned = extend(runs.join(catalogs, list(RUN), "left"), data_domain=f"explode({names})")
 
+
+def _domain_outcome(envelopes: Sequence[Envelope]) -> dict[str, Column]:
+    failed, terminal, unread = F.col("units_failed"), F.col("units_terminal"), _is_unread()
     per_course = applies_any(envelope for envelope in envelopes if envelope.per_course)
-    lacks_catalog = f"{per_course} AND NOT has_catalog"
-    of_reports = f"kind = 'business' AND data_domain = '{calendars.REPORT_DOMAIN}'"
-    domains = extend(
-        planned.join(totals, list(DOMAIN), "left"),
-        status=f"""CASE
-            WHEN {_IS_UNREAD} THEN IF({of_reports}, 'terminal_failed', 'pending')
-            WHEN {lacks_catalog} THEN 'terminal_failed'
-            WHEN {of_reports}
-                THEN {outcomes.file_rollup("units_failed - units_terminal", "units_terminal")}
-            ELSE {outcomes.course_rollup("units_failed", "units_terminal")} END""",
-        error_message=f"""CASE
-            WHEN {_IS_UNREAD} THEN settings_problem
-            WHEN {lacks_catalog} THEN 'the catalog is incomplete'
-            WHEN units_failed > 1 THEN concat(units_failed, ' failures')
-            ELSE first_error END""",
-    )
-    counts = ", ".join(zero_if_null(*DOMAIN_COUNTS))
-    return summarize(
-        domains,
-        [*RUN, "kind", "started_at", "ingestion_date"],
-        run_status=outcomes.run_rollup(f"(NOT {IS_COMPLETED})"),
-        finished_at="max(greatest(last_fetched_at, finished_at))",
-        has_catalog="bool_or(has_catalog IS TRUE)",
-        domains=f"sort_array(collect_list(struct(data_domain, status, error_message, {counts})))",
-    )
+    lacks_catalog = per_course & ~F.col("has_catalog")
+    of_reports = (F.col("kind") == "business") & (F.col("data_domain") == REPORT_DOMAIN)
+    return {
+        "status": F.when(unread & ~of_reports, "pending")
+        .when(unread | lacks_catalog, "terminal_failed")
+        .when(of_reports, outcomes.file_rollup(failed - terminal, terminal))
+        .otherwise(outcomes.course_rollup(failed, terminal)),
+        "error_message": F.when(unread, F.col("settings_problem"))
+        .when(lacks_catalog, "the catalog is incomplete")
+        .when(failed > 1, F.concat(failed, F.lit(" failures")))
+        .otherwise(F.col("first_error")),
+    }

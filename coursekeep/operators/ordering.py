@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from coursekeep.functions.sql import let, struct
-from coursekeep.operators.columns import extend, select, summarize
 from coursekeep.operators.joins import join_on
 from coursekeep.operators.sizes import hot_keys, is_small, measured
 from coursekeep.session import materialize
@@ -17,28 +16,20 @@ from coursekeep.settings import HOT_KEY_ROWS
 MAX_CHUNKS = 50_000
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row of each group. Every task sends on only its own last row of a hot group."""
-    return _keep_top(rows, keys, [f"{column} DESC" for column in order])
-
-
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each group. Every task sends on only its own first row of a hot group."""
-    return _keep_top(rows, keys, order)
-
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("row_rank", rank).where("row_rank = 1").drop("row_rank")
 
-def _keep_top(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    ranked = select(rows, "*", row_rank=f"row_number() {_over(keys, order)}")
-    return ranked.where("row_rank = 1").drop("row_rank")
 
-
-def _over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
-    ordered = f"ORDER BY {', '.join(order)} {frame}" if order else ""
-    return f"OVER (PARTITION BY {', '.join(keys)} {ordered})"
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of each group."""
+    return keep_first(rows, keys, [F.desc(column) for column in order])
 
 
-def _last_values(values: str, count: int) -> str:
-    return let("seen", values, f"slice(seen, greatest(size(seen) - {count} + 1, 1), {count})")
+def without_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """One of the rows with each id; wide rows cost less this way than in ``dropDuplicates``."""
+    return keep_first(rows, [id_column], [id_column])
 
 
 @dataclass(frozen=True)
@@ -51,71 +42,93 @@ class OrderedGroups:
     """
 
     table: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
+    keys: Sequence[str]
+    order: Sequence[str]
     chunked: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         rows = measured(rows)
         if is_small(rows) or hot_keys(rows, keys).isEmpty():
-            return cls(rows, tuple(keys), tuple(order))
+            return cls(rows, keys, order)
         count = min(rows.count() // HOT_KEY_ROWS.get(rows.sparkSession) + 1, MAX_CHUNKS)
-        chunks = extend(rows.repartitionByRange(count, *keys, *order), chunk="spark_partition_id()")
-        return cls(materialize(chunks), tuple(keys), tuple(order), chunked=True)
+        ranges = rows.repartitionByRange(count, *keys, *order)
+        chunks = materialize(ranges.withColumn("chunk", F.spark_partition_id()))
+        return cls(chunks, keys, order, chunked=True)
 
     @property
     def rows(self) -> DataFrame:
         return self.table.drop("chunk")
 
-    def where(self, condition: str) -> OrderedGroups:
+    def where(self, condition: Column) -> OrderedGroups:
         return replace(self, table=self.table.where(condition))
 
-    def running_sum(self, name: str, value: str) -> OrderedGroups:
-        """Add the sum of a non-null value over each row and those before it."""
-        so_far = _over(self._window_keys, self.order, "ROWS UNBOUNDED PRECEDING")
-        rows = extend(self.table, **{name: f"sum({value}) {so_far}"})
+    def numbered(self, name: str) -> OrderedGroups:
+        """Add each row's number within its group, from 1."""
+        return self.running_sum(name, F.lit(1))
+
+    def running_sum(self, name: str, value: Column) -> OrderedGroups:
+        """Add the sum of a non-null number or flag over each row and those before it."""
+        total = F.sum(value.cast("bigint"))
+        rows = self.table.withColumn(name, total.over(self._window.orderBy(*self.order)))
         if self.chunked:
-            totals = summarize(self.table, self._window_keys, total=f"sum({value})")
-            before = f"sum(total) {_over(self.keys, ['chunk'])} - total"
-            rows = self._with_carry(rows, totals, before, {name: f"carry + {name}"})
+            totals = self.table.groupBy(*self._window_keys).agg(total.alias("total"))
+            before = F.sum("total").over(self._group.orderBy("chunk")) - F.col("total")
+            rows = self._with_carry(rows, totals, before, {name: F.col("carry") + F.col(name)})
         return replace(self, table=rows)
 
     def size(self, name: str) -> OrderedGroups:
         """Add the number of rows in each row's group."""
-        rows = extend(self.table, **{name: f"count(*) {_over(self._window_keys)}"})
-        if self.chunked:
-            totals = summarize(self.table, self._window_keys, total="count(*)")
-            rows = self._with_carry(rows, totals, f"sum(total) {_over(self.keys)}", {name: "carry"})
+        if not self.chunked:
+            return replace(self, table=self.table.withColumn(name, F.count("*").over(self._group)))
+        counts = self.table.groupBy(*self._window_keys).count()
+        total = F.sum("count").over(self._group)
+        rows = self._with_carry(self.table, counts, total, {name: F.col("carry")})
         return replace(self, table=rows)
 
-    def preceding(self, name: str, value: str, count: int) -> OrderedGroups:
-        """Add the array of a non-null value on up to ``count`` rows before each, nearest last."""
-        return self._neighbours(name, value, count, "ASC")
+    def preceding(self, name: str, column: str, count: int) -> OrderedGroups:
+        """Add the array of a non-null column on up to ``count`` rows before each, nearest first."""
+        return self._neighbours(name, column, count, F.asc, F.max_by)
+
+    def lag(self, name: str, column: str) -> OrderedGroups:
+        """Add a non-null column's value on the row before; null on the first."""
+        return self.preceding(name, column, 1)._nearest(name)
 
-    def following(self, name: str, value: str, count: int) -> OrderedGroups:
-        """Add the array of a non-null value on up to ``count`` rows after each, nearest last."""
-        return self._neighbours(name, value, count, "DESC")
+    def lead(self, name: str, column: str) -> OrderedGroups:
+        """Add a non-null column's value on the row after; null on the last."""
+        return self._neighbours(name, column, 1, F.desc, F.min_by)._nearest(name)
+
+    @property
+    def _window_keys(self) -> list[str]:
+        return [*self.keys, "chunk"] if self.chunked else list(self.keys)
 
     @property
-    def _window_keys(self) -> tuple[str, ...]:
-        return (*self.keys, "chunk") if self.chunked else self.keys
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self._window_keys)
+
+    @property
+    def _group(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys)
+
+    def _nearest(self, name: str) -> OrderedGroups:
+        return replace(self, table=self.table.withColumn(name, F.get(name, 0)))
 
-    def _neighbours(self, name: str, value: str, count: int, direction: str) -> OrderedGroups:
-        frame = f"ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING"
-        nearby = _over(self._window_keys, [f"{column} {direction}" for column in self.order], frame)
-        rows = extend(self.table, **{name: f"collect_list({value}) {nearby}"})
+    def _neighbours(
+        self, name: str, column: str, count: int, direction: Callable, on_last_row: Callable
+    ) -> OrderedGroups:
+        nearby = self._window.orderBy(*map(direction, self.order)).rowsBetween(-count, -1)
+        rows = self.table.withColumn(name, F.reverse(F.collect_list(column).over(nearby)))
         if self.chunked:
-            at_edge = "max_by" if direction == "ASC" else "min_by"
-            edge = f"{at_edge}(array_append({name}, {value}), {struct(*self.order)})"
-            edges = summarize(rows, self._window_keys, edge=edge)
-            beyond = f"flatten(collect_list(edge) {_over(self.keys, [f'chunk {direction}'], frame)})"
-            completed = _last_values(f"concat(carry, {name})", count)
+            edge = on_last_row(F.concat(F.array(column), name), F.struct(*self.order))
+            edges = rows.groupBy(*self._window_keys).agg(edge.alias("edge"))
+            chunks_before = self._group.orderBy(direction("chunk")).rowsBetween(-count, -1)
+            beyond = F.flatten(F.reverse(F.collect_list("edge").over(chunks_before)))
+            completed = F.slice(F.concat(name, "carry"), 1, count)
             rows = self._with_carry(rows, edges, beyond, {name: completed})
         return replace(self, table=rows)
 
     def _with_carry(
-        self, rows: DataFrame, summaries: DataFrame, carry: str, update: dict[str, str]
+        self, rows: DataFrame, summaries: DataFrame, carry: Column, update: dict[str, Column]
     ) -> DataFrame:
-        carries = select(summaries, *self._window_keys, carry=carry)
-        return extend(join_on(rows, carries, self._window_keys), **update).drop("carry")
+        carries = summaries.select(*self._window_keys, carry.alias("carry"))
+        return join_on(rows, carries, self._window_keys).withColumns(update).drop("carry")

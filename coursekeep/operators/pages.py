@@ -8,41 +8,38 @@ before answers are chosen, so at scale no payload is shuffled just to be looked
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coursekeep.functions import json_values as js
-from coursekeep.functions.outcomes import SUCCESSFUL_REPLY
-from coursekeep.functions.sql import one_of
-from coursekeep.functions.text import equals_ignoring_case, not_blank, trimmed
+from coursekeep.functions.common import is_true
+from coursekeep.functions.outcomes import is_successful_reply
+from coursekeep.functions.text import not_blank
 from coursekeep.functions.times import local_date
-from coursekeep.operators.columns import extend, select, summarize
 from coursekeep.operators.joins import lookup
 from coursekeep.operators.ordering import keep_last
-from coursekeep.operators.sizes import measured, spread
+from coursekeep.operators.sizes import leaves_cores_idle, measured
 from coursekeep.schemas import ATTEMPT_ORDER, RECORD_ORDER, REQUEST, RUN
 from coursekeep.settings import RESOLD_PROVIDER, TIME_ZONE
-from coursekeep.vendors.envelopes import ENVELOPES, Envelope, applies_any, by_envelope
-
-SIZE_BYTES = "CAST(coalesce(length(raw_payload), 0) AS BIGINT)"
-SHA256 = "sha2(raw_payload, 256)"
+from coursekeep.vendors import ENVELOPES, FOLLOWED_CATALOGS, lms
+from coursekeep.vendors.envelope import Envelope, applies_any, by_envelope
 
 
 def list_runs(responses: DataFrame) -> DataFrame:
     """One row per run: ``started_at``, ``last_fetched_at`` and the local ``ingestion_date``."""
-    zone = TIME_ZONE.get(responses.sparkSession)
-    return summarize(
-        responses,
-        RUN,
-        started_at="min(fetched_at)",
-        last_fetched_at="max(fetched_at)",
-        ingestion_date=local_date("min(fetched_at)", zone),
+    started_at = F.min("fetched_at")
+    return responses.groupBy(RUN).agg(
+        started_at.alias("started_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        local_date(started_at, TIME_ZONE.get(responses.sparkSession)).alias("ingestion_date"),
     )
 
 
 def with_runs(responses: DataFrame, feeds: DataFrame) -> DataFrame:
     """Add started_at and ingestion_date, and kind and page_size where the vendor has a feed."""
-    accounts = select(feeds, "vendor", "kind", "page_size")
+    accounts = feeds.select("vendor", "kind", "page_size")
     starts = measured(list_runs(responses))
     runs = lookup(starts, accounts, ["vendor"], salt_by=["run_id"], how="left")
     return lookup(responses, runs, RUN, salt_by=["response_id"])
@@ -55,53 +52,68 @@ def with_feeds(
     settings: Sequence[str] = (),
 ) -> DataFrame:
     """The attempts of the envelopes' vendor kinds, with kind, page_size and other feed settings."""
-    kinds = sorted({envelope.kind for envelope in envelopes})
-    accounts = select(feeds.where(one_of("kind", kinds)), "vendor", "kind", "page_size", *settings)
+    accounts = feeds.where(F.col("kind").isin(sorted({envelope.kind for envelope in envelopes})))
+    accounts = accounts.select("vendor", "kind", "page_size", *settings)
     return lookup(responses, accounts, ["vendor"], salt_by=["response_id"])
 
 
-def inspect(attempts: DataFrame, envelopes: Sequence[Envelope], /, **computed: str) -> DataFrame:
+def inspect(attempts: DataFrame, envelopes: Sequence[Envelope], /, **computed: Column) -> DataFrame:
     """Replace each attempt's payload by what its envelope finds in it.
 
     Adds ``is_json``, ``is_object``, ``has_list``, ``records_count``, the envelopes' findings,
-    ``well_formed`` and ``storable``. The ``computed`` columns may use all of these, and
+    ``flaw``, ``well_formed`` and ``storable``. The ``computed`` columns may use all of these, and
     ``raw_payload``, ``document`` and ``parameters``. Catalyst drops whatever a job doesn't use.
     """
-    rows = extend(
-        attempts,
-        document=f"IF({SUCCESSFUL_REPLY}, {js.parse('raw_payload')}, NULL)",
-        parameters=js.parse("request_parameters"),
-    )
-    names = sorted({name for envelope in envelopes for name in envelope.findings})
-    rows = extend(
-        rows,
-        is_json="document IS NOT NULL",
-        is_object=js.is_object("document"),
-        list_size=by_envelope(envelopes, lambda e: f"array_size({e.record_list(js.UNREAD)})"),
-        **{name: _finding(envelopes, name) for name in names},
-    )
-    rows = extend(rows, has_list="list_size IS NOT NULL", records_count="coalesce(list_size, 0L)")
-    for verdict, rule in (
-        ("well_formed", by_envelope(envelopes, lambda envelope: envelope.well_formed)),
-        ("storable", by_envelope(envelopes, lambda envelope: envelope.storable)),
-    ):
-        rows = extend(rows, **{verdict: f"coalesce(is_json AND {rule}, false)"})
-    return extend(rows, **computed).drop("raw_payload", "document", "parameters", "list_size")
-
-
-def _finding(envelopes: Sequence[Envelope], name: str) -> str:
-    rule = by_envelope(envelopes, lambda envelope: envelope.findings.get(name))
-    return f"IF(document IS NULL, NULL, {rule})"
+    for columns in (*_inspection_steps(tuple(envelopes)), computed):
+        attempts = attempts.withColumns(columns)
+    return attempts.drop("raw_payload", "document", "parameters", "list_size")
+
+
+@cache
+def _inspection_steps(envelopes: tuple[Envelope, ...]) -> list[dict[str, Column]]:
+    """Groups of columns that build on each other. They are large, so each is built only once."""
+    document, is_json = F.col("document"), F.col("document").isNotNull()
+    findings = {envelope: envelope.findings() for envelope in envelopes}
+    finding_names = sorted({name for found in findings.values() for name in found})
+
+    def finding(name: str) -> Column:
+        return F.when(is_json, by_envelope(envelopes, lambda each: findings[each].get(name)))
+
+    well_formed = is_json & F.col("flaw").isNull() & is_true(applies_any(envelopes))
+    kept_anyway = is_true(is_json & by_envelope(envelopes, lambda each: each.keeps_ill_formed()))
+    record_list = by_envelope(envelopes, lambda each: F.array_size(each.record_list(js.UNREAD)))
+    return [
+        {
+            "document": F.when(is_successful_reply(), js.parse(F.col("raw_payload"))),
+            "parameters": js.parse(F.col("request_parameters")),
+        },
+        {
+            "is_json": is_json,
+            "is_object": js.is_object(document),
+            "list_size": record_list.cast("bigint"),
+            **{name: finding(name) for name in finding_names},
+        },
+        {"has_list": F.isnotnull("list_size"), "records_count": F.coalesce("list_size", F.lit(0))},
+        {"flaw": F.when(is_json, by_envelope(envelopes, lambda each: each.flaw()))},
+        {"well_formed": well_formed, "storable": well_formed | kept_anyway},
+    ]
+
+
+def inspect_answers(
+    attempts: DataFrame, envelopes: Sequence[Envelope], /, **computed: Column
+) -> DataFrame:
+    """One inspected row per request, whether or not an envelope knows its kind and domain."""
+    if leaves_cores_idle(attempts):
+        # Choosing the answers first deals the payloads of a few files out to all cores.
+        attempts = keep_last(attempts, REQUEST, ATTEMPT_ORDER)
+    return keep_last(inspect(attempts, envelopes, **computed), REQUEST, ATTEMPT_ORDER)
 
 
 def read_answers(
-    attempts: DataFrame, envelopes: Sequence[Envelope], /, **computed: str
+    attempts: DataFrame, envelopes: Sequence[Envelope], /, **computed: Column
 ) -> DataFrame:
     """One inspected row per request of some envelopes, from attempts that carry their feed."""
-    domains = sorted({envelope.data_domain for envelope in envelopes})
-    wanted = attempts.where(f"{one_of('data_domain', domains)} AND {applies_any(envelopes)}")
-    inspected = inspect(spread(wanted, REQUEST), envelopes, **computed)
-    return keep_last(inspected, REQUEST, ATTEMPT_ORDER)
+    return inspect_answers(attempts.where(applies_any(envelopes)), envelopes, **computed)
 
 
 def read_pages(
@@ -110,16 +122,16 @@ def read_pages(
     envelopes: Sequence[Envelope] = ENVELOPES,
     settings: Sequence[str] = (),
     /,
-    **computed: str,
+    **computed: Column,
 ) -> DataFrame:
     """One inspected row per page of some envelopes, well-formed or not."""
     attempts = with_feeds(responses, feeds, envelopes, settings)
     return read_answers(attempts, envelopes, **computed).where("is_json")
 
 
-def typed_records(envelopes: Sequence[Envelope], fields: Sequence[str]) -> str:
+def typed_records(envelopes: Sequence[Envelope], fields: Sequence[str]) -> Column:
     """A well-formed page's records as an array of structs; null for other pages."""
-    return f"IF(well_formed, {by_envelope(envelopes, lambda e: e.records(fields))}, NULL)"
+    return F.when(F.col("well_formed"), by_envelope(envelopes, lambda each: each.records(fields)))
 
 
 def read_records(
@@ -129,7 +141,7 @@ def read_records(
     fields: Sequence[str],
     settings: Sequence[str] = (),
     /,
-    **computed: str,
+    **computed: Column,
 ) -> DataFrame:
     """One row per record of the well-formed pages; see ``explode_records``."""
     records = typed_records(envelopes, fields)
@@ -142,9 +154,12 @@ def explode_records(pages: DataFrame) -> DataFrame:
 
     ``course_id`` is left to the record; the page's own becomes ``requested_course_id``.
     """
-    pages = pages.withColumnRenamed("course_id", "requested_course_id")
-    exploded = pages.selectExpr("*", "posexplode(records) AS (position, record)")
-    return exploded.selectExpr("*", "record.*").drop("records", "record")
+    return (
+        pages.withColumnRenamed("course_id", "requested_course_id")
+        .select("*", F.posexplode("records").alias("position", "record"))
+        .select("*", "record.*")
+        .drop("records", "record")
+    )
 
 
 def newest_records(records: DataFrame, id_column: str, *version: str) -> DataFrame:
@@ -153,16 +168,18 @@ def newest_records(records: DataFrame, id_column: str, *version: str) -> DataFra
     return keep_last(identified, ["vendor", id_column], [*version, *RECORD_ORDER])
 
 
-def is_resold(rows: DataFrame, provider: str = "provider") -> str:
-    """Whether a learning-management course comes from the provider that has its own feed."""
-    resold = RESOLD_PROVIDER.get(rows.sparkSession)
-    return f"coalesce({equals_ignoring_case(trimmed(provider), resold)}, false)"
+def followed_course_ids(spark: SparkSession, envelopes: Sequence[Envelope]) -> Column:
+    """The ids of the courses on a well-formed catalog page that its run goes on to ask about."""
 
+    def of_catalog(catalog: Envelope) -> Column:
+        if catalog is lms.CATALOG:
+            courses = F.filter(
+                catalog.records(["course_id", "provider"]),
+                lambda course: ~lms.is_resold(course["provider"], RESOLD_PROVIDER.get(spark)),
+            )
+        else:
+            courses = catalog.records(["course_id"])
+        return F.filter(courses["course_id"], not_blank)
 
-def followed_course_ids(rows: DataFrame, envelope: Envelope) -> str:
-    """For each record of a catalog page its course id, or null if it is not to be followed up."""
-    fields, followed = ["course_id"], not_blank("course.course_id")
-    if "provider" in envelope.fields:
-        fields.append("provider")
-        followed += f" AND NOT {is_resold(rows, 'course.provider')}"
-    return f"transform({envelope.records(fields)}, course -> IF({followed}, course.course_id, NULL))"
+    ids = by_envelope((each for each in envelopes if each in FOLLOWED_CATALOGS), of_catalog)
+    return F.when(F.col("well_formed"), ids).cast("array<string>")

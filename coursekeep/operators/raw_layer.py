@@ -7,153 +7,182 @@ that a row has in a folder of files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
 
-from coursekeep.functions.layout import MANIFEST_NAME, folder_path, page_file_name
-from coursekeep.functions.outcomes import FAILURE_CAUSE, SUCCESSFUL_REPLY
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from coursekeep.functions import layout
+from coursekeep.functions.common import quotient
+from coursekeep.functions.outcomes import checksum, failure_cause, is_successful_reply, size_bytes
 from coursekeep.functions.redaction import redacted_parameters
-from coursekeep.functions.sql import literal, struct
-from coursekeep.operators.calendars import REPORT_DOMAIN
-from coursekeep.operators.columns import extend, select, summarize
-from coursekeep.operators.ordering import keep_first
-from coursekeep.operators.pages import SHA256, SIZE_BYTES
-from coursekeep.schemas import ATTEMPT_ORDER, CHAIN, DOWNLOAD_ORDER, REQUEST, RUN
-from coursekeep.sources.lake import JSON_OPTIONS, Table
-from coursekeep.vendors.envelopes import ENVELOPES, applies_any
+from coursekeep.operators.joins import join_on
+from coursekeep.operators.ordering import without_copies
+from coursekeep.operators.sizes import is_small
+from coursekeep.schemas import ATTEMPT_ORDER, CHAIN, DOWNLOAD_ORDER, REQUEST, RUN, RUN_REPORT
+from coursekeep.session import materialize
+from coursekeep.sources.lake import JSON_OPTIONS, Change, Table
+from coursekeep.sources.workspace import Workspace
+from coursekeep.vendors import ENVELOPES
+from coursekeep.vendors.business import REPORT_DOMAIN
+from coursekeep.vendors.envelope import applies_any
 
 RAW_PAGES = Table(
     "raw_pages",
     partition_by=("ingestion_date", "data_domain"),
-    sort_by=(*RUN, "course_id", "page_offset"),
+    sort_by=("vendor", "run_id", "course_id", "page_offset"),
+)
+RAW_FILES = Table(
+    "raw_files", partition_by=("ingestion_date",), sort_by=("vendor", "run_id", "remote_path")
 )
-RAW_FILES = Table("raw_files", partition_by=("ingestion_date",), sort_by=(*RUN, "remote_path"))
 PAGE_MANIFESTS = Table("page_manifests", file_format="json")
 FILE_MANIFESTS = Table("file_manifests", file_format="json")
 REJECTED_ANSWERS = Table("rejected_answers")
 REJECTED_DOWNLOADS = Table("rejected_downloads")
 
-# What a manifest needs to know about a page's attempt; pass these to ``pages.read_answers``.
-MANIFEST_FACTS = {"sha256": SHA256, "request_parameters": redacted_parameters("request_parameters")}
 # A chain's manifest is split by offset into parts, so that no row grows with the chain.
 OFFSETS_PER_MANIFEST_PART = 100_000
+FILE_COLUMNS = ("remote_path", "file_name", "file_size", "modified_at", "downloaded_at", "sha256")
 
-# Why an inspected attempt is not storable; null if it is.
-REJECTION = f"""CASE
-    WHEN storable THEN NULL
-    WHEN kind IS NULL THEN 'unknown_vendor'
-    WHEN NOT {applies_any(ENVELOPES)} THEN 'unknown_domain'
-    WHEN is_json THEN 'ill_formed'
-    WHEN {SUCCESSFUL_REPLY} AND {SIZE_BYTES} = 0 THEN 'empty_payload'
-    ELSE {FAILURE_CAUSE} END"""
 
-FILE_COLUMNS = ("remote_path", "file_name", "file_size", "modified_at", "downloaded_at", "sha256")
+@cache
+def manifest_facts() -> dict[str, Column]:
+    """What a manifest needs to know about a page's attempt; pass these to ``pages.inspect``."""
+    parameters = redacted_parameters(F.col("request_parameters"))
+    return {"sha256": checksum(), "request_parameters": parameters}
+
+
+def rejection() -> Column:
+    """Why an inspected attempt is not storable; null if it is."""
+    return (
+        F.when(F.col("storable"), None)
+        .when(F.isnull("kind"), "unknown_vendor")
+        .when(~applies_any(ENVELOPES), "unknown_domain")
+        .when(F.col("is_json"), "ill_formed")
+        .when(is_successful_reply() & (size_bytes() == 0), "empty_payload")
+        .otherwise(failure_cause())
+    )
+
+
+def with_payloads(rows: DataFrame, source: DataFrame, id_column: str) -> DataFrame:
+    """Add ``raw_payload`` from a source whose rows with equal ids are copies.
+
+    Either way the bytes are shuffled once: to drop the copies, and in the large case also to join.
+    """
+    payloads = source.select(id_column, "raw_payload")
+    if is_small(rows):
+        return without_copies(F.broadcast(rows).join(payloads, id_column), id_column)
+    return rows.join(without_copies(payloads, id_column).hint("merge"), id_column)
 
 
 def raw_pages(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """Rows for ``RAW_PAGES``: some pages, joined again with the bytes of their attempts."""
-    replies = responses.where(SUCCESSFUL_REPLY)
-    return select(
-        with_payloads(pages, replies, "response_id"),
-        *REQUEST,
-        "ingestion_date",
-        *ATTEMPT_ORDER,
-        "records_count",
-        object_path=f"concat({folder_path()}, '/', {page_file_name()})",
-        size_bytes=SIZE_BYTES,
-        sha256=SHA256,
-        raw_payload="raw_payload",
+    return with_payloads(pages, responses.where(is_successful_reply()), "response_id").select(
+        *(*REQUEST, "ingestion_date", *ATTEMPT_ORDER, "records_count"),
+        layout.object_path(layout.page_file_name(F.col("page_offset"))).alias("object_path"),
+        size_bytes().alias("size_bytes"),
+        checksum().alias("sha256"),
+        "raw_payload",
     )
 
 
+def land_pages(tables: Workspace, pages: DataFrame, scope: DataFrame) -> Change:
+    """Make some pages the only ones that the lake holds of some runs or requests, the ``scope``.
+
+    Only differences are written, so landing the same pages again moves none of their bytes.
+    """
+    responses, stored = tables.read("responses"), tables.stored(RAW_PAGES.name)
+    if stored is None:
+        return RAW_PAGES.append(raw_pages(pages, responses))
+    identity = [*REQUEST, *ATTEMPT_ORDER, "ingestion_date"]
+    landed = materialize(join_on(stored.select(identity), scope, scope.columns, "left_semi"))
+    new = materialize(join_on(pages, landed, identity, "left_anti"))
+    outdated = join_on(landed, pages, identity, "left_anti")
+    return RAW_PAGES.upsert(raw_pages(new, responses), outdated)
+
+
 def raw_files(files: DataFrame, downloads: DataFrame) -> DataFrame:
     """Rows for ``RAW_FILES``: some checked downloads, joined again with their bytes."""
-    folder = folder_path(literal(REPORT_DOMAIN), "NULL")
-    return select(
-        with_payloads(files, downloads.where("error_kind IS NULL"), "download_id"),
-        *RUN,
-        "ingestion_date",
-        "download_id",
-        "requested_path",
-        *FILE_COLUMNS,
-        object_path=f"concat({folder}, '/', file_name)",
-        raw_payload="raw_payload",
+    with_bytes = with_payloads(files, downloads.where("error_kind IS NULL"), "download_id")
+    return _in_report_folder(with_bytes).select(
+        *(*RUN, "ingestion_date", "download_id", "requested_path", *FILE_COLUMNS),
+        layout.object_path(F.col("file_name")).alias("object_path"),
+        "raw_payload",
     )
 
 
-def with_payloads(rows: DataFrame, source: DataFrame, id_column: str) -> DataFrame:
-    """Add ``raw_payload`` from a source whose rows with equal ids are copies."""
-    payloads = keep_first(source.select(id_column, "raw_payload"), [id_column], [id_column])
-    return rows.join(payloads.hint("merge"), id_column)
+def _in_report_folder(rows: DataFrame) -> DataFrame:
+    no_course = F.lit(None).cast("string")
+    return rows.withColumns({"data_domain": F.lit(REPORT_DOMAIN), "course_id": no_course})
 
 
 def page_manifest_documents(pages: DataFrame, *, in_parts: bool = True) -> DataFrame:
-    """Rows for ``PAGE_MANIFESTS``, from pages with their ``MANIFEST_FACTS``."""
-    facts = struct("page_offset", "records_count", "request_parameters", "fetched_at", "sha256")
-    entry = f"""named_struct(
-        'offset', page.page_offset,
-        'file', {page_file_name("page.page_offset")},
-        'records_count', page.records_count,
-        'request_parameters', try_parse_json(page.request_parameters),
-        'fetched_at', page.fetched_at,
-        'sha256', page.sha256)"""
-    return summarize(
-        extend(pages, part=f"page_offset DIV {OFFSETS_PER_MANIFEST_PART}" if in_parts else "0L"),
-        [*CHAIN, "ingestion_date", "part"],
-        pages=f"transform(sort_array(collect_list({facts})), page -> {entry})",
-        records_count="sum(records_count)",
-        updated_at="max(fetched_at)",
+    """Rows for ``PAGE_MANIFESTS``, from pages with their ``manifest_facts``."""
+
+    def entry(page: Column) -> Column:
+        return F.struct(
+            page["page_offset"].alias("offset"),
+            layout.page_file_name(page["page_offset"]).alias("file"),
+            page["records_count"].alias("records_count"),
+            F.try_parse_json(page["request_parameters"]).alias("request_parameters"),
+            page["fetched_at"].alias("fetched_at"),
+            page["sha256"].alias("sha256"),
+        )
+
+    facts = F.struct("page_offset", "records_count", "request_parameters", "fetched_at", "sha256")
+    parts = [quotient("page_offset", OFFSETS_PER_MANIFEST_PART).alias("part")] if in_parts else []
+    return pages.groupBy(*CHAIN, "ingestion_date", *parts).agg(
+        F.transform(F.sort_array(F.collect_list(facts)), entry).alias("pages"),
+        F.sum("records_count").alias("records_count"),
+        F.max("fetched_at").alias("updated_at"),
     )
 
 
 def file_lists(files: DataFrame) -> DataFrame:
-    """One row per run: its ``files`` by path, one for each report date, and the ``last`` written."""
-    entry = struct(*FILE_COLUMNS)
-    return summarize(
-        files,
-        [*RUN, "ingestion_date"],
-        files=f"sort_array(collect_list({entry}))",
-        last=f"max_by({entry}, {struct(*DOWNLOAD_ORDER)})",
+    """One row per run: its ``files`` by path, one per report date, and the ``last`` written."""
+    entry = F.struct(*FILE_COLUMNS)
+    return files.groupBy(*RUN, "ingestion_date").agg(
+        F.sort_array(F.collect_list(entry)).alias("files"),
+        F.max_by(entry, F.struct(*DOWNLOAD_ORDER)).alias("last"),
     )
 
 
 def file_manifest_documents(lists: DataFrame) -> DataFrame:
     """Rows for ``FILE_MANIFESTS``. The last file written is repeated at the top level."""
 
-    def entry(file: str) -> str:
-        return f"""named_struct(
-            'file', {file}.file_name,
-            'remote_filename', {file}.file_name,
-            'remote_path', {file}.remote_path,
-            'file_size', {file}.file_size,
-            'remote_modified_time', {file}.modified_at,
-            'downloaded_at', {file}.downloaded_at,
-            'sha256', {file}.sha256)"""
-
-    documents = extend(
-        lists,
-        data_domain=literal(REPORT_DOMAIN),
-        files=f"transform(files, listed -> {entry('listed')})",
-        last=entry("last"),
+    def entry(file: Column) -> Column:
+        return F.struct(
+            file["file_name"].alias("file"),
+            file["file_name"].alias("remote_filename"),
+            file["remote_path"].alias("remote_path"),
+            file["file_size"].alias("file_size"),
+            file["modified_at"].alias("remote_modified_time"),
+            file["downloaded_at"].alias("downloaded_at"),
+            file["sha256"].alias("sha256"),
+        )
+
+    return (
+        _in_report_folder(lists)
+        .withColumns({"files": F.transform("files", entry), "last": entry(F.col("last"))})
+        .select(*RUN, "data_domain", "ingestion_date", "files", "last.*")
     )
-    return select(documents, *RUN, "data_domain", "ingestion_date", "files", "last.*")
 
 
-def manifest_objects(documents: DataFrame, course_id: str = "course_id") -> DataFrame:
+def manifest_objects(documents: DataFrame) -> DataFrame:
     """Manifest documents as files: the ``object_path`` in their folder, and their JSON bytes."""
-    options = ", ".join(literal(part) for option in JSON_OPTIONS.items() for part in option)
-    return select(
-        documents,
-        object_path=f"concat({folder_path(course_id=course_id)}, '/{MANIFEST_NAME}')",
-        raw_payload=f"CAST(to_json(struct(*), map({options}, 'pretty', 'true')) AS BINARY)",
+    text = F.to_json(F.struct(*documents.columns), {**JSON_OPTIONS, "pretty": "true"})
+    placed = documents if "course_id" in documents.columns else _in_report_folder(documents)
+    return placed.select(
+        layout.object_path(F.lit(layout.MANIFEST_NAME)).alias("object_path"),
+        text.cast("binary").alias("raw_payload"),
     )
 
 
 def rejections(attempts: DataFrame) -> DataFrame:
-    """Attempts that don't land, with their ``REJECTION``; a storable one lost to a later attempt."""
-    return select(attempts, *REQUEST, *ATTEMPT_ORDER, reason="coalesce(reason, 'superseded')")
+    """Attempts that don't land, with their ``reason``; a storable one lost to a later attempt."""
+    return attempts.select(*REQUEST, *ATTEMPT_ORDER, "reason").fillna({"reason": "superseded"})
 
 
 def rejected_downloads(checked: DataFrame) -> DataFrame:
     """Rows for ``REJECTED_DOWNLOADS``: the verdicts on checked downloads that are not sound."""
-    columns = (*RUN, "requested_path", *DOWNLOAD_ORDER, "error_kind", "verdict")
-    return select(checked.where("NOT sound"), *columns)
+    return checked.where("NOT sound").select(*RUN_REPORT, *DOWNLOAD_ORDER, "error_kind", "verdict")

@@ -5,15 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coursekeep.session import materialize
 from coursekeep.settings import HOT_KEY_ROWS, SMALL_INPUT_BYTES
 
-MAX_HOT_KEYS = 100_000
-
 
 def input_bytes(rows: DataFrame) -> int:
-    """The size of everything that a plan reads; sources of unknown size count as huge."""
+    """The size of all the files that a plan reads; sources of unknown size count as huge."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
@@ -23,24 +22,19 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= SMALL_INPUT_BYTES.get(rows.sparkSession)
 
 
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether a plan reads too little for its scan to be split among all cores."""
+    spark = rows.sparkSession
+    return input_bytes(rows) < spark.sparkContext.defaultParallelism * SMALL_INPUT_BYTES.get(spark)
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """The same rows, stored if need be so that ``is_small`` sees their size, not their input's."""
     return rows if is_small(rows) else materialize(rows)
 
 
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition an input with too few files to keep all cores busy; leave a larger one in place."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if input_bytes(rows) < cores * SMALL_INPUT_BYTES.get(rows.sparkSession):
-        return rows.repartition(cores, *keys)
-    return rows
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with too many rows for one task, each with the number of ``shares`` that it needs.
-
-    The threshold grows with the table, so there are never more than ``MAX_HOT_KEYS`` of them.
-    """
-    limit = max(HOT_KEY_ROWS.get(rows.sparkSession), rows.count() // MAX_HOT_KEYS)
-    hot = rows.groupBy(*keys).count().where(f"count > {limit}")
-    return materialize(hot.selectExpr(*keys, f"ceil(count / {limit}) AS shares"))
+    """The keys with too many rows for one task, each with the number of ``shares`` it needs."""
+    limit = HOT_KEY_ROWS.get(rows.sparkSession)
+    hot = rows.groupBy(*keys).count().where(F.col("count") > limit)
+    return materialize(hot.select(*keys, F.ceil(F.col("count") / limit).alias("shares")))

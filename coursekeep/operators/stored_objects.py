@@ -2,182 +2,193 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from coursekeep.functions import json_values as js
 from coursekeep.functions import layout
-from coursekeep.functions.sql import first_of, let, literal, one_of, struct
+from coursekeep.functions.common import using
+from coursekeep.functions.outcomes import checksum, size_bytes
 from coursekeep.functions.times import iso_time_text
-from coursekeep.operators.columns import extend, select, summarize
 from coursekeep.operators.ordering import keep_last
-from coursekeep.operators.pages import SHA256, SIZE_BYTES
-from coursekeep.vendors.envelopes import ENVELOPES
+from coursekeep.vendors import ENVELOPES
 
+REPAIRS = ("kept", "added", "replaced", "dropped")
 _ENTRY_KEYS = ("offset", "remote_path", "file", "records_count", "file_size", "sha256")
-_FOLDER_COLUMNS = ("vendor", "data_domain", "ingestion_date", "run_id", "course_id")
 
 
 def classify(objects: DataFrame) -> DataFrame:
-    """Add each object's type, folder, file name, size and the columns that its path spells out."""
-    file_name = "substring_index(object_path, '/', -1)"
-    typed = extend(
-        objects,
-        object_type=layout.object_type("object_path"),
-        folder=f"substr(object_path, 1, length(object_path) - length({file_name}) - 1)",
-        file_name=file_name,
-        size_bytes=SIZE_BYTES,
-    )
-    columns = layout.path_columns("folder", "file_name")
-    return extend(
-        typed,
-        **{name: f"IF(object_type = 'litter', NULL, {value})" for name, value in columns.items()},
+    """Add each object's ``object_type``, ``folder``, ``file_name`` and ``size_bytes``."""
+    path = F.col("object_path")
+    file_name = F.substring_index(path, "/", -1)
+    return objects.withColumns(
+        {
+            "object_type": layout.object_type(path),
+            "folder": F.left(path, F.length(path) - F.length(file_name) - 1),
+            "file_name": file_name,
+            "size_bytes": size_bytes(),
+        }
     )
 
 
-def page_files(objects: DataFrame) -> DataFrame:
-    """The classified page files."""
-    return classify(objects).where("object_type = 'page' AND page_offset IS NOT NULL")
+def page_files(classified: DataFrame) -> DataFrame:
+    """The page files with their ``page_offset``."""
+    return (
+        classified.where("object_type = 'page'")
+        .withColumn("page_offset", layout.page_offset(F.col("file_name")))
+        .where("page_offset IS NOT NULL")
+    )
 
 
-def manifests(objects: DataFrame) -> DataFrame:
+def manifests(classified: DataFrame) -> DataFrame:
     """Each manifest's ``folder`` and ``document``, which is null unless it is JSON."""
-    named = objects.where(f"endswith(object_path, '/{layout.MANIFEST_NAME}')")
-    found = classify(named).where("object_type = 'manifest'")
-    return select(found, "folder", document=js.parse("raw_payload"))
+    found = classified.where(F.col("object_path").endswith(layout.MANIFEST_NAME))
+    document = js.parse(F.col("raw_payload")).alias("document")
+    return found.where("object_type = 'manifest'").select("folder", document)
 
 
-def manifest_entries(objects: DataFrame, *, with_json: bool = False) -> DataFrame:
+def manifest_entries(classified: DataFrame, *, with_json: bool = False) -> DataFrame:
     """One row per usable manifest entry, or one of type none for a manifest without any.
 
     A page entry needs an integer offset and a file entry a string remote_path. Of entries with the
     same key the last counts. ``with_json`` also keeps each entry whole, as ``entry_json``.
     """
 
-    def usable(list_key: str, entry_type: str, key: str) -> str:
-        entry = f"""named_struct(
-            'entry_type', '{entry_type}',
-            'entry_key', {key},
-            'file_name', {js.text("picked.file")},
-            'records_count', {js.integer("picked.records_count")},
-            'file_size', {js.integer("picked.file_size")},
-            'sha256', {js.text("picked.sha256")},
-            'entry_json', {"to_json(item)" if with_json else "''"})"""
-        read = let("picked", js.member("item", as_type=js.shape(_ENTRY_KEYS)), entry)
-        items = f"coalesce({js.member('document', list_key, as_type='ARRAY<VARIANT>')}, array())"
-        return f"filter(transform({items}, item -> {read}), entry -> entry.entry_key IS NOT NULL)"
-
-    pages = usable("pages", "page", f"string({js.integer('picked.offset')})")
-    files = usable("files", "file", js.text("picked.remote_path"))
-    listed = manifests(objects).selectExpr(
-        "folder", f"posexplode_outer(concat({pages}, {files})) AS (position, entry)"
+    def usable(list_key: str, entry_type: str, key: str, key_type: str) -> Column:
+        items = js.member(F.col("document"), list_key, as_type="ARRAY<VARIANT>")
+        keyed = F.filter(items, lambda item: js.has_type(js.member(item, key), key_type))
+        typed = F.transform(
+            keyed, lambda item: F.struct(F.lit(entry_type).alias("type"), item.alias("item"))
+        )
+        return F.coalesce(typed, F.array())
+
+    listed = F.concat(
+        usable("pages", "page", "offset", "integer"),
+        usable("files", "file", "remote_path", "string"),
     )
-    entries = extend(
-        select(listed, "folder", "position", "entry.*"),
-        entry_type="coalesce(entry_type, 'none')",
-        entry_key="coalesce(entry_key, '')",
+    entry_type, item, picked = F.col("entry.type"), F.col("entry.item"), F.col("picked")
+    key = F.when(entry_type == "page", picked["offset"]).otherwise(picked["remote_path"])
+    entries = (
+        manifests(classified)
+        .select("folder", F.posexplode_outer(listed).alias("position", "entry"))
+        .withColumn("picked", js.member(item, as_type=js.shape(_ENTRY_KEYS)))
+        .select(
+            "folder",
+            "position",
+            F.coalesce(entry_type, F.lit("none")).alias("entry_type"),
+            F.coalesce(key.try_cast("string"), F.lit("")).alias("entry_key"),
+            js.text(picked["file"]).alias("file_name"),
+            js.integer(picked["records_count"]).alias("records_count"),
+            js.integer(picked["file_size"]).alias("file_size"),
+            js.text(picked["sha256"]).alias("sha256"),
+            *([F.to_json(item).alias("entry_json")] if with_json else []),
+        )
+    )
+    return keep_last(entries, ["folder", "entry_type", "entry_key"], ["position"]).drop("position")
+
+
+def page_entries(classified: DataFrame) -> DataFrame:
+    """The manifests' page entries: their ``listed_count``, ``listed_sha256`` and ``entry_json``."""
+    return (
+        manifest_entries(classified, with_json=True)
+        .where("entry_type = 'page'")
+        .select(
+            "folder",
+            F.col("entry_key").try_cast("bigint").alias("page_offset"),
+            F.col("records_count").alias("listed_count"),
+            F.col("sha256").alias("listed_sha256"),
+            "entry_json",
+        )
     )
-    last = keep_last(entries, ["folder", "entry_type", "entry_key"], ["position"]).drop("position")
-    return last if with_json else last.drop("entry_json")
-
-
-def page_entries(objects: DataFrame, *, with_json: bool = False) -> DataFrame:
-    """The manifests' page entries with their ``page_offset``."""
-    entries = manifest_entries(objects, with_json=with_json).where("entry_type = 'page'")
-    return extend(entries, page_offset="try_cast(entry_key AS BIGINT)")
 
 
-def page_repairs(objects: DataFrame) -> DataFrame:
+def page_repairs(classified: DataFrame) -> DataFrame:
     """One row per folder and offset that has a page file or entry, and the entry it should have.
 
-    ``repair`` is kept, added, replaced or dropped. A new entry gets the file's time as its fetch
-    time and no request parameters, which only the lost entry knew.
+    ``repair`` is one of ``REPAIRS``. A new entry gets the file's time as its fetch time and no
+    request parameters, which only the lost entry knew.
     """
-    files = select(
-        page_files(objects),
-        "folder",
-        "page_offset",
-        "file_name",
-        "modified_at",
-        sha256=SHA256,
-        stored_count=_stored_records_count(),
+    slot = ["folder", "page_offset"]
+    files = (
+        page_files(classified)
+        .withColumn("document", js.parse(F.col("raw_payload")))
+        .withColumn("data_domain", layout.folder_columns(F.col("folder"))["data_domain"])
+        .withColumns({"sha256": checksum(), "records_count": _stored_records_count()})
+        .select(*slot, "file_name", "modified_at", "sha256", "records_count")
     )
-    entries = select(
-        page_entries(objects, with_json=True),
-        "folder",
-        "page_offset",
-        "entry_json",
-        listed_count="records_count",
-        listed_sha256="sha256",
+    intact = F.col("listed_sha256") == F.col("sha256")
+    repair = (
+        F.when(F.isnull("file_name"), "dropped")
+        .when(F.isnull("entry_json"), "added")
+        .when(intact, "kept")
+        .otherwise("replaced")
     )
-    slot = ["folder", "page_offset"]
-    repair = """CASE
-        WHEN file_name IS NULL THEN 'dropped'
-        WHEN entry_json IS NULL THEN 'added'
-        WHEN listed_sha256 = sha256 THEN 'kept'
-        ELSE 'replaced' END"""
-    slots = extend(keep_last(files, slot, ["file_name"]).join(entries, slot, "full"), repair=repair)
-    new_entry = f"""to_json(named_struct(
-        'offset', page_offset,
-        'file', file_name,
-        'records_count', stored_count,
-        'request_parameters', parse_json('{{}}'),
-        'fetched_at', {iso_time_text("modified_at")},
-        'sha256', sha256))"""
-    return select(
-        slots,
-        *slot,
-        "repair",
-        "modified_at",
-        records_count="IF(repair = 'kept', coalesce(listed_count, stored_count), stored_count)",
-        entry_json=f"IF(repair = 'kept', entry_json, {new_entry})",
+    new_entry = F.struct(
+        F.col("page_offset").alias("offset"),
+        F.col("file_name").alias("file"),
+        "records_count",
+        F.parse_json(F.lit("{}")).alias("request_parameters"),
+        iso_time_text(F.col("modified_at")).alias("fetched_at"),
+        "sha256",
+    )
+    return (
+        keep_last(files, slot, ["file_name"])
+        .join(page_entries(classified), slot, "full")
+        .select(
+            *slot,
+            "modified_at",
+            repair.alias("repair"),
+            F.coalesce(F.when(intact, F.col("listed_count")), "records_count").alias("count"),
+            F.when(intact, F.col("entry_json")).otherwise(F.to_json(new_entry)).alias("entry_json"),
+        )
     )
 
 
-def _stored_records_count() -> str:
+def _stored_records_count() -> Column:
     """A path names the domain but not the vendor kind, so any list of that domain counts."""
+    domain = F.col("data_domain")
     sizes = (
-        f"IF(data_domain = '{e.data_domain}', array_size({e.record_list(js.UNREAD)}), NULL)"
-        for e in ENVELOPES
+        F.when(domain == each.data_domain, F.array_size(each.record_list(js.UNREAD)))
+        for each in ENVELOPES
     )
-    return let("document", js.parse("raw_payload"), first_of([*dict.fromkeys(sizes), "0L"]))
+    return F.coalesce(*sizes, F.lit(0)).cast("bigint")
 
 
 def folder_repairs(repairs: DataFrame) -> DataFrame:
     """One row per folder that needs any repair, with its counts and its repaired entries."""
-    counts = {
-        f"entries_{repair}": f"count_if(repair = '{repair}')"
-        for repair in ("kept", "added", "replaced", "dropped")
+    repair = F.col("repair")
+    entry = F.when(repair != "dropped", F.struct("page_offset", "entry_json"))
+    return (
+        repairs.groupBy("folder")
+        .agg(
+            *(F.count_if(repair == name).alias(f"entries_{name}") for name in REPAIRS),
+            F.sort_array(F.collect_list(entry)).alias("entries"),
+            F.coalesce(F.try_sum("count"), F.lit(0)).alias("records_count"),
+            F.max("modified_at").alias("updated_at"),
+        )
+        .where("entries_added + entries_replaced + entries_dropped > 0")
+    )
+
+
+def repaired_manifests(folders: DataFrame, classified: DataFrame) -> DataFrame:
+    """The repaired folders' manifests as stored objects. Unknown top-level keys are kept."""
+    rewritten = {
+        **layout.folder_columns(F.col("folder")),
+        "records_count": F.col("records_count"),
+        "updated_at": iso_time_text(F.col("updated_at")),
+        "pages": F.transform("entries.entry_json", F.parse_json),
     }
-    entry = f"IF(repair = 'dropped', NULL, {struct('page_offset', 'entry_json')})"
-    folders = summarize(
-        repairs,
-        ["folder"],
-        **counts,
-        entries=f"sort_array(collect_list({entry}))",
-        records_count="coalesce(try_sum(records_count), 0)",
-        updated_at="max(modified_at)",
+    new = F.map_from_arrays(
+        F.lit(list(rewritten)), F.array(*(value.cast("variant") for value in rewritten.values()))
     )
-    return folders.where("entries_added + entries_replaced + entries_dropped > 0")
-
-
-def repaired_manifests(folders: DataFrame, objects: DataFrame) -> DataFrame:
-    """The repaired folders' manifests as stored objects. Unknown top-level keys are carried over."""
-    path = layout.path_columns("folder", "''")
-    header = {name: path[name] for name in _FOLDER_COLUMNS}
-    header |= {"records_count": "records_count", "updated_at": iso_time_text("updated_at")}
-    rewritten = [
-        f"""concat('"{name}":', coalesce({js.quoted(value)}, 'null'))"""
-        for name, value in header.items()
-    ]
-    others = f"""transform(
-        filter(map_entries({js.members("document")}),
-            old -> NOT {one_of("old.key", [*header, "pages"])}),
-        old -> concat({js.quoted("old.key")}, ':', to_json(old.value)))"""
-    pages = """concat('"pages":[', array_join(entries.entry_json, ','), ']')"""
-    text = f"concat('{{', concat_ws(',', {', '.join(rewritten)}, {pages}, {others}), '}}')"
-    return select(
-        folders.join(manifests(objects), "folder", "left"),
-        object_path=f"concat(folder, {literal('/' + layout.MANIFEST_NAME)})",
-        modified_at="updated_at",
-        raw_payload=f"CAST({text} AS BINARY)",
+
+    def with_other_keys(old: Column) -> Column:
+        others = F.map_filter(old, lambda key, _: ~key.isin(*rewritten))
+        return F.when(old.isNull(), new).otherwise(F.map_concat(new, others))
+
+    document = using(js.members(F.col("document")), with_other_keys)
+    return folders.join(manifests(classified), "folder", "left").select(
+        F.concat_ws("/", "folder", F.lit(layout.MANIFEST_NAME)).alias("object_path"),
+        F.col("updated_at").alias("modified_at"),
+        F.to_json(document).cast("binary").alias("raw_payload"),
     )

@@ -1,143 +1,142 @@
-"""Following every chain of pages from its first offset along the pages' next offsets.
+"""Following chains of pages from their first offsets along the pages' next offsets.
 
 A walk is sequential by nature, but links only ever point forward. So each chain is cut into blocks
 of offsets. Every block works out, for each link that enters it, where the walk would leave it
-again; the walk then hops over those summaries, one per block. No task holds a whole chain.
+again. Those shortcuts are links in turn, and are walked in the same way with larger blocks. No task
+holds a whole chain, and chains that fit into their first block need no shortcuts at all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from coursekeep.functions.sql import struct
-from coursekeep.operators.columns import extend, select, summarize
-from coursekeep.operators.joins import join_on
+from coursekeep.functions.common import is_true, quotient
+from coursekeep.operators.joins import join_on, union_all
 from coursekeep.operators.ordering import OrderedGroups
 from coursekeep.operators.pages import read_answers
 from coursekeep.schemas import ATTEMPT_ORDER, CHAIN, REQUEST
 from coursekeep.session import materialize
-from coursekeep.vendors.envelopes import Envelope, applies_any, by_envelope
+from coursekeep.vendors.envelope import Envelope, applies_any, by_envelope
 
-PAGES_PER_BLOCK = 512
+OFFSETS_PER_BLOCK = 4096
 
 
-def first_offset(envelopes: Sequence[Envelope]) -> str:
+def first_offset(envelopes: Sequence[Envelope]) -> Column:
     """The offset at which a row's chain starts."""
-    return f"CAST({by_envelope(envelopes, lambda e: str(e.first_offset))} AS BIGINT)"
+    return by_envelope(envelopes, lambda each: each.first_offset).cast("bigint")
 
 
-def next_offset(envelopes: Sequence[Envelope]) -> str:
+def next_offset(envelopes: Sequence[Envelope]) -> Column:
     """Where an inspected page points, judged by that page alone; null unless it is well-formed."""
-    return f"IF(well_formed, {by_envelope(envelopes, lambda e: e.next_offset)}, NULL)"
+    pointed_to = by_envelope(envelopes, lambda each: each.next_offset())
+    return F.when(F.col("well_formed"), pointed_to).cast("bigint")
 
 
-def walk_answers(
-    attempts: DataFrame, envelopes: Sequence[Envelope], /, **computed: str
+def received_so_far(pages: DataFrame) -> OrderedGroups:
+    """Pages in chain order with ``received``, the records of the chain up to and on each page."""
+    in_order = OrderedGroups.of(pages, CHAIN, ["page_offset"])
+    return in_order.running_sum("received", F.col("records_count"))
+
+
+@dataclass(frozen=True)
+class LinkedAnswers:
+    """Inspected answers with their ``next_offset``, ready to be walked."""
+
+    answers: DataFrame
+    # The greatest offset of a page that points to another.
+    farthest_link: int
+
+    @classmethod
+    def read(
+        cls, attempts: DataFrame, envelopes: Sequence[Envelope], /, **computed: Column
+    ) -> LinkedAnswers:
+        """Parse each payload once. The attempts carry the columns that ``pages.with_runs`` adds."""
+        counted = [envelope for envelope in envelopes if envelope.ends_at_total]
+        computed |= {
+            "next_offset": next_offset(envelopes),
+            "total": by_envelope(counted, lambda each: each.declared_total()).cast("bigint"),
+        }
+        answers = materialize(
+            read_answers(attempts, envelopes, **computed).select(
+                *(*REQUEST, *ATTEMPT_ORDER, "kind", "started_at", "ingestion_date"),
+                *("is_json", "well_formed", "storable", "records_count", *computed),
+            )
+        )
+        (farthest,) = answers.where("next_offset IS NOT NULL").agg(F.max("page_offset")).first()
+        if counted:
+            has_all = is_true(F.col("received") >= F.col("total"))
+            totals = received_so_far(answers.where(applies_any(counted))).rows
+            ended = totals.withColumn("next_offset", F.when(~has_all, F.col("next_offset")))
+            answers = answers.where(~applies_any(counted)).unionByName(ended.drop("received"))
+        return cls(answers.drop("total"), farthest or 0)
+
+    def where(self, chain_condition: Column | str) -> LinkedAnswers:
+        return replace(self, answers=self.answers.where(chain_condition))
+
+    def walk(self, starts: DataFrame) -> DataFrame:
+        """One row per request on the walks from some first requests, with its answer if it has one.
+
+        ``starts`` has the columns of a request, and may have those of its run. The last request of
+        a walk has an ``ending``: complete, missing_page, failed_fetch or ill_formed.
+        """
+        links = self.answers.where("next_offset IS NOT NULL AND page_offset >= 0")
+        requests = walked_requests(links, starts, self.farthest_link)
+        ending = (
+            F.when(F.isnull("response_id"), "missing_page")
+            .when(~F.col("is_json"), "failed_fetch")
+            .when(~F.col("well_formed"), "ill_formed")
+            .when(F.isnull("next_offset"), "complete")
+        )
+        return join_on(requests, self.answers, starts.columns, "left").withColumn("ending", ending)
+
+
+def walked_requests(
+    links: DataFrame, starts: DataFrame, farthest_link: int, block_size: int = OFFSETS_PER_BLOCK
 ) -> DataFrame:
-    """Every request's answer with its ``next_offset``, and whether the walk ``reached`` it.
+    """Each start's ``page_offset``, and every offset that links lead to from there.
 
-    The attempts carry the columns that ``pages.with_runs`` adds.
+    The other columns of ``starts`` name its chain; a chain may be started twice, but at one offset,
+    which lies in the first block. A link leads from a page_offset to a greater next_offset.
     """
-    answers = read_answers(
-        attempts,
-        envelopes,
-        first_offset=first_offset(envelopes),
-        next_offset=next_offset(envelopes),
-        declared_total=by_envelope(envelopes, lambda envelope: envelope.declared_total),
-        **computed,
+    chain = [column for column in starts.columns if column != "page_offset"]
+    doors = starts
+    if farthest_link >= block_size:
+        leaves_block = quotient("next_offset", block_size) > quotient("page_offset", block_size)
+        entered = links.where(leaves_block).select(*chain, F.col("next_offset").alias("page_offset"))
+        passages = _passages(links, starts.unionByName(entered), chain, block_size).select(
+            *chain,
+            F.element_at("path", 1).alias("page_offset"),
+            F.element_at("path", -1).alias("next_offset"),
+        )
+        shortcuts = materialize(passages.where(leaves_block))
+        long_starts = shortcuts.where(F.col("page_offset") < block_size).drop("next_offset")
+        larger_blocks = min(block_size * OFFSETS_PER_BLOCK, farthest_link + 1)
+        taken = walked_requests(shortcuts, long_starts, farthest_link, larger_blocks)
+        doors = starts.unionByName(taken)
+    # A later block's door is already the last offset on the path that leads to it.
+    own = F.slice("path", F.when(F.col("block") == 0, 1).otherwise(2), F.size("path"))
+    passages = _passages(links, doors, chain, block_size)
+    return passages.select(*chain, F.explode(own).alias("page_offset"))
+
+
+def _passages(links: DataFrame, doors: DataFrame, chain: list[str], block_size: int) -> DataFrame:
+    """For each door, the ``path`` of offsets from it until the links end or leave its ``block``."""
+    block = quotient("page_offset", block_size).alias("block")
+    marks = union_all(
+        links.select(*chain, block, F.struct("page_offset", "next_offset").alias("link")),
+        doors.select(*chain, block, F.col("page_offset").alias("door")),
     )
-    kept = (
-        *(*REQUEST, *ATTEMPT_ORDER, "kind", "page_size", "started_at", "ingestion_date"),
-        *("is_json", "well_formed", "storable", "records_count"),
-        *("first_offset", "next_offset", "declared_total", *computed),
+    blocks = marks.groupBy(*chain, "block").agg(
+        F.sort_array(F.collect_list("link")).alias("links"), F.collect_set("door").alias("doors")
     )
-    answers = materialize(select(answers, *kept))
-    if any(envelope.ends_at_total for envelope in envelopes):
-        counted = applies_any(envelope for envelope in envelopes if envelope.ends_at_total)
-        totals = received_so_far(answers.where(counted)).rows
-        ended = extend(totals, next_offset="IF(received >= declared_total, NULL, next_offset)")
-        answers = answers.where(f"NOT {counted}").unionByName(ended.drop("received"))
-    reached = extend(reached_requests(answers), reached="true")
-    return extend(join_on(answers, reached, REQUEST, "left"), reached="reached IS NOT NULL")
-
-
-def received_so_far(pages: DataFrame) -> OrderedGroups:
-    """Pages in chain order with ``received``, the records of the chain up to and on each page."""
-    return OrderedGroups.of(pages, CHAIN, ["page_offset"]).running_sum("received", "records_count")
 
+    def follow(path: Column, link: Column) -> Column:
+        goes_on = link["page_offset"] == F.element_at(path, -1)
+        return F.when(goes_on, F.array_append(path, link["next_offset"])).otherwise(path)
 
-def reached_requests(links: DataFrame, pages_per_block: int = PAGES_PER_BLOCK) -> DataFrame:
-    """The keys of the requests that the walks reach.
-
-    ``links`` has one row per request, with first_offset, page_size and a next_offset that is
-    greater than its page_offset or null.
-    """
-    block_span = f"{pages_per_block} * IF(first_offset = 0, page_size, 1)"
-    here, there = f"page_offset DIV ({block_span})", f"next_offset DIV ({block_span})"
-    # A door is an offset at which a walk may enter a block. Chains start at a door, and a link
-    # that leaves its block opens a door in the block that it points to.
-    marks = links.selectExpr(
-        *CHAIN,
-        "first_offset",
-        f"""inline(array_compact(array(
-            named_struct(
-                'block', {here},
-                'link', {struct("page_offset", "next_offset")},
-                'door', IF(page_offset = first_offset, page_offset, NULL)),
-            IF({there} > {here},
-               named_struct('block', {there}, 'link', NULL, 'door', next_offset), NULL))))""",
-    )
-    blocks = summarize(
-        marks,
-        [*CHAIN, "first_offset", "block"],
-        links="sort_array(collect_list(link))",
-        doors="collect_set(door)",
-    )
-    passages = blocks.selectExpr(
-        *CHAIN,
-        "first_offset",
-        f"""inline(transform(doors, door ->
-            named_struct('door', door, 'path', {_follow("links", "door")})))""",
-    )
-    hop = "named_struct('page_offset', door, 'next_offset', path.wanted)"
-    chains = summarize(passages, [*CHAIN, "first_offset"], hops=f"sort_array(collect_list({hop}))")
-    used_doors = select(chains, *CHAIN, door=f"explode({_follow('hops', 'first_offset')}.offsets)")
-    taken = join_on(passages, used_doors, [*CHAIN, "door"], "left_semi")
-    return select(taken, *CHAIN, page_offset="explode(path.offsets)")
-
-
-def _follow(links: str, start: str) -> str:
-    """Follow sorted links from an offset: the ``offsets`` passed, and the one ``wanted`` next."""
-    return f"""aggregate({links},
-        named_struct('offsets', CAST(array() AS ARRAY<BIGINT>), 'wanted', {start}),
-        (so_far, link) -> IF(link.page_offset = so_far.wanted,
-            named_struct(
-                'offsets', array_append(so_far.offsets, link.page_offset),
-                'wanted', link.next_offset),
-            so_far))"""
-
-
-# How a walk ends if a reached request is its last one.
-ENDING = """CASE
-    WHEN next_offset IS NOT NULL THEN 'missing_page'
-    WHEN well_formed THEN 'complete'
-    WHEN is_json THEN 'ill_formed'
-    ELSE 'failed_fetch' END"""
-
-
-def at_end(value: str) -> str:
-    """An aggregate over a chain's answers: a value on the last request that the walk reached."""
-    return f"max_by({value}, IF(reached, page_offset, NULL))"
-
-
-def chain_verdicts(answers: DataFrame, /, **aggregates: str) -> DataFrame:
-    """One row per chain of walked answers: its ``verdict``, ``end_offset`` and other aggregates."""
-    return summarize(
-        answers,
-        CHAIN,
-        verdict=f"coalesce({at_end(ENDING)}, 'missing_page')",
-        end_offset="max(IF(reached, coalesce(next_offset, page_offset), first_offset))",
-        **aggregates,
-    )
+    paths = F.transform("doors", lambda door: F.aggregate("links", F.array(door), follow))
+    return blocks.select(*chain, "block", F.explode(paths).alias("path"))

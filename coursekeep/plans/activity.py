@@ -5,18 +5,19 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coursekeep.functions.sql import struct, zero_if_null
+from coursekeep.functions.common import quotient
 from coursekeep.functions.text import not_blank
 from coursekeep.functions.times import epoch_millis, iso_time_text
 from coursekeep.operators import calendars
-from coursekeep.operators.columns import extend, select, summarize, union_all
+from coursekeep.operators.joins import union_all
 from coursekeep.operators.ordering import OrderedGroups
 from coursekeep.operators.pages import newest_records, read_records
 from coursekeep.settings import LOADS_AS_OF
 from coursekeep.sources.lake import Table
 from coursekeep.sources.workspace import Workspace
-from coursekeep.vendors.envelopes import CODELAB_HISTORY, VIDEO_HISTORY
+from coursekeep.vendors import codelab, video
 
 # Each line has the shape of a coding-course vendor's own event page, so it can be replayed.
 EVENT_PAGES = Table("event_pages", file_format="json")
@@ -30,15 +31,16 @@ def activity_request_windows(
     An account whose start is of no use gets window 0 with the ``problem``.
     """
     spans = calendars.activity_spans(Workspace(spark, input_dir, lake_dir).read("feeds"), now)
-    windows = select(
-        calendars.activity_windows(spans),
+    windows = calendars.activity_windows(spans).select(
         "vendor",
         "window_number",
         "window_start",
-        started_at_ms=epoch_millis("window_start"),
-        duration_days="duration_days",
+        epoch_millis(F.col("window_start")).alias("started_at_ms"),
+        "duration_days",
+    )
+    problems = spans.where("span_problem IS NOT NULL").select(
+        "vendor", F.lit(0).alias("window_number"), F.col("span_problem").alias("problem")
     )
-    problems = select(spans.where("problem IS NOT NULL"), "vendor", "problem", window_number="0L")
     return union_all(windows, problems)
 
 
@@ -51,26 +53,26 @@ def activity_per_window(
     records = read_records(
         tables.read("responses"),
         spans,
-        [VIDEO_HISTORY],
+        [video.HISTORY],
         ["record_id", "user_id", "occurred_at", "seconds_viewed"],
         ["span_start", "span_days"],
     )
     window = ["vendor", "window_number"]
-    totals = summarize(
-        extend(
-            newest_records(records, "record_id"),
-            window_number=calendars.window_number("occurred_at"),
-        ),
-        window,
-        activities="count(*)",
-        learners=f"count(DISTINCT IF({not_blank('user_id')}, user_id, NULL))",
-        seconds_viewed="sum(seconds_viewed)",
+    totals = (
+        newest_records(records, "record_id")
+        .withColumn("window_number", calendars.window_number(F.col("occurred_at")))
+        .groupBy(window)
+        .agg(
+            F.count("*").alias("activities"),
+            F.count_distinct(F.when(not_blank("user_id"), F.col("user_id"))).alias("learners"),
+            F.sum("seconds_viewed").alias("seconds_viewed"),
+        )
     )
-    return select(
-        calendars.activity_windows(spans).join(totals, window, "left"),
-        "vendor",
-        "window_start",
-        *zero_if_null("activities", "learners", "seconds_viewed"),
+    return (
+        calendars.activity_windows(spans)
+        .join(totals, window, "left")
+        .select("vendor", "window_start", "activities", "learners", "seconds_viewed")
+        .fillna(0)
     )
 
 
@@ -82,41 +84,41 @@ def repack_event_pages(
     The pages are written as JSON envelopes; the result lists the event ids on each.
     """
     tables = Workspace(spark, input_dir, lake_dir)
-    fields = list(CODELAB_HISTORY.fields)
-    records = read_records(tables.read("responses"), tables.read("feeds"), [CODELAB_HISTORY], fields)
-    events = select(
-        newest_records(records, "record_id"),
-        "vendor",
-        "page_size",
-        *fields,
-        undated="occurred_at IS NULL",
+    responses, feeds = tables.read("responses"), tables.read("feeds")
+    fields = list(codelab.HISTORY.fields)
+    events = newest_records(read_records(responses, feeds, [codelab.HISTORY], fields), "record_id")
+    in_order = OrderedGroups.of(
+        events.select("vendor", "page_size", *fields, F.isnull("occurred_at").alias("undated")),
+        ["vendor"],
+        ["undated", "occurred_at", "record_id"],
+    )
+    event = F.struct(
+        F.col("record_id").alias("id"),
+        F.col("event_type").alias("type"),
+        F.col("content_type").alias("contentType"),
+        F.col("course_id").alias("contentId"),
+        F.col("user_id").alias("userId"),
+        iso_time_text(F.col("occurred_at")).alias("occurredAt"),
     )
-    in_order = OrderedGroups.of(events, ["vendor"], ["undated", "occurred_at", "record_id"])
-    numbered = extend(
-        in_order.running_sum("number", "1").size("total_items").rows,
-        page_number="(number - 1) DIV page_size + 1",
-        event=f"""named_struct(
-            'id', record_id, 'type', event_type, 'contentType', content_type,
-            'contentId', course_id, 'userId', user_id,
-            'occurredAt', {iso_time_text("occurred_at")})""",
+    page, size, total = F.col("page"), F.col("page_size"), F.col("total_items")
+    meta = F.struct(
+        page,
+        (quotient(total - 1, size) + 1).alias("numberOfPages"),
+        total.alias("totalItems"),
+        F.when(page * size < total, page * size).alias("nextStart"),
     )
-    pages = summarize(
-        numbered,
-        ["vendor", "page_number", "page_size", "total_items"],
-        events=f"sort_array(collect_list({struct('number', 'event')})).event",
+    numbered = in_order.numbered("number").size("total_items").rows
+    pages = (
+        numbered.withColumn("page", quotient(F.col("number") - 1, size) + 1)
+        .groupBy("vendor", page, size, total)
+        .agg(F.sort_array(F.collect_list(F.struct("number", event.alias("event")))).alias("listed"))
+        .select("vendor", F.col("listed.event").alias("events"), meta.alias("meta"))
     )
-    meta = """named_struct(
-        'page', page_number,
-        'numberOfPages', (total_items - 1) DIV page_size + 1,
-        'totalItems', total_items,
-        'nextStart', IF(page_number * page_size < total_items, page_number * page_size, NULL))"""
-    (written,) = tables.commit(EVENT_PAGES.replace(select(pages, "vendor", "events", meta=meta)))
-    return select(
-        written,
+    return tables.publish(EVENT_PAGES, pages).select(
         "vendor",
-        page_number="meta.page",
-        event_ids="events.id",
-        total_items="meta.totalItems",
-        total_pages="meta.numberOfPages",
-        next_start="meta.nextStart",
+        F.col("meta.page").alias("page_number"),
+        F.col("events.id").alias("event_ids"),
+        F.col("meta.totalItems").alias("total_items"),
+        F.col("meta.numberOfPages").alias("total_pages"),
+        F.col("meta.nextStart").alias("next_start"),
     )

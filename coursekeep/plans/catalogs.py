@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coursekeep.functions.sql import struct, zero_if_null
 from coursekeep.functions.text import not_blank
-from coursekeep.operators import walk
-from coursekeep.operators.columns import extend, select, summarize
 from coursekeep.operators.joins import lookup
 from coursekeep.operators.ordering import OrderedGroups, keep_last
 from coursekeep.operators.pages import (
     explode_records,
     followed_course_ids,
-    is_resold,
     read_answers,
     read_pages,
     read_records,
@@ -21,13 +18,13 @@ from coursekeep.operators.pages import (
     with_feeds,
     with_runs,
 )
-from coursekeep.schemas import RECORD_ORDER, RUN, RUN_ORDER
+from coursekeep.operators.walk import LinkedAnswers, first_offset
+from coursekeep.schemas import CHAIN, RECORD_ORDER, RUN, RUN_COURSE, RUN_ORDER
 from coursekeep.session import materialize
+from coursekeep.settings import RESOLD_PROVIDER
 from coursekeep.sources.workspace import Workspace
-from coursekeep.vendors import envelopes as vendors
-from coursekeep.vendors.envelopes import Envelope
-
-RUN_COURSE = (*RUN, "course_id")
+from coursekeep.vendors import FOLLOWED_CATALOGS, PAGED_CATALOGS, lms, mooc, video
+from coursekeep.vendors.envelope import Envelope
 
 
 def select_catalog_courses(
@@ -38,33 +35,34 @@ def select_catalog_courses(
     They are added to ``run_courses`` as pending; courses that are there already keep their status.
     """
     tables = Workspace(spark, input_dir, lake_dir)
-    courses = summarize(
-        _followed_listings(tables, *vendors.FOLLOWED_CATALOGS),
-        RUN_COURSE,
-        occurrences="count(*)",
-        first_listed=f"min({struct('page_offset', 'response_id', 'position')})",
+    courses = (
+        _followed_listings(tables, *FOLLOWED_CATALOGS)
+        .groupBy(RUN_COURSE)
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.min(F.struct("page_offset", "response_id", "position")).alias("first_listed"),
+        )
     )
-    numbered = OrderedGroups.of(courses, RUN, ["first_listed"]).running_sum("list_position", "1")
+    numbered = OrderedGroups.of(courses, RUN, ["first_listed"]).numbered("list_position")
     selected = materialize(numbered.rows.drop("first_listed"))
 
     key = ["run_id", "course_id"]
-    absent = selected.select(key).join(tables.read_or_empty("run_courses"), key, "left_anti")
-    added = extend(absent.distinct(), status="'pending'", error_message="CAST(NULL AS STRING)")
+    added = (
+        selected.select(key)
+        .join(tables.read_or_empty("run_courses"), key, "left_anti")
+        .distinct()
+        .withColumns({"status": F.lit("pending"), "error_message": F.lit(None).cast("string")})
+    )
     tables.commit(tables.upsert_ledger("run_courses", added))
     return selected
 
 
 def _followed_listings(tables: Workspace, *envelopes: Envelope) -> DataFrame:
     """One row per catalog record that has a course id and is not resold."""
-    responses = tables.read("responses")
-    course_ids = vendors.by_envelope(envelopes, lambda e: followed_course_ids(responses, e))
-    pages = read_pages(
-        responses, tables.read("feeds"), envelopes, course_ids=f"IF(well_formed, {course_ids}, NULL)"
-    )
-    listings = pages.selectExpr(
-        *RUN, "page_offset", "response_id", "posexplode(course_ids) AS (position, course_id)"
-    )
-    return listings.where("course_id IS NOT NULL")
+    ids = followed_course_ids(tables.spark, envelopes)
+    pages = read_pages(tables.read("responses"), tables.read("feeds"), envelopes, course_ids=ids)
+    listing = F.posexplode("course_ids").alias("position", "course_id")
+    return pages.select(*RUN, "page_offset", "response_id", listing)
 
 
 def catalog_selection_counts(
@@ -75,23 +73,21 @@ def catalog_selection_counts(
     Requests ask the vendor to leave resold courses out; a difference shows that it didn't.
     """
     tables = Workspace(spark, input_dir, lake_dir)
-    responses = tables.read("responses")
-    courses = typed_records([vendors.LMS_CATALOG], ["course_id", "provider"])
+    selected = F.filter(
+        typed_records([lms.CATALOG], ["course_id", "provider"]),
+        lambda course: ~lms.is_resold(course["provider"], RESOLD_PROVIDER.get(spark)),
+    )
     pages = read_pages(
-        responses,
-        tables.read("feeds"),
-        [vendors.LMS_CATALOG],
-        selected=f"filter({courses}, course -> NOT {is_resold(responses, 'course.provider')})",
+        tables.read("responses"), tables.read("feeds"), [lms.CATALOG], ids=selected["course_id"]
     )
-    without_id = f"filter(selected, course -> NOT {not_blank('course.course_id')})"
-    return select(
-        pages.where("well_formed"),
+    without_id = F.filter("ids", lambda course_id: ~not_blank(course_id))
+    return pages.where("well_formed").select(
         "response_id",
         *RUN,
         "page_offset",
-        courses_received="records_count",
-        courses_selected="bigint(size(selected))",
-        selected_without_id=f"bigint(size({without_id}))",
+        F.col("records_count").alias("courses_received"),
+        F.size("ids").cast("bigint").alias("courses_selected"),
+        F.size(without_id).cast("bigint").alias("selected_without_id"),
     )
 
 
@@ -104,33 +100,28 @@ def catalog_detail_lookup(
     """
     tables = Workspace(spark, input_dir, lake_dir)
     responses, feeds = tables.read("responses"), tables.read("feeds")
-    catalogs = [vendors.MOOC_CATALOG, vendors.VIDEO_CATALOG]
-    listings = read_records(responses, feeds, catalogs, ["course_id", "title"])
+    listings = read_records(responses, feeds, [mooc.CATALOG, video.CATALOG], ["course_id", "title"])
     courses = keep_last(listings.where(not_blank("course_id")), RUN_COURSE, RECORD_ORDER)
 
-    envelopes = [vendors.MOOC_DETAIL, vendors.VIDEO_DETAIL]
-    records = typed_records(envelopes, ["course_id", "duration_minutes"])
-    answers = read_answers(
-        with_feeds(responses.where("page_offset = 1"), feeds, envelopes),
-        envelopes,
-        detail=f"get(filter({records}, listed -> listed.course_id = course_id), 0)",
+    envelopes = [mooc.DETAIL, video.DETAIL]
+    matching = F.filter(
+        typed_records(envelopes, ["course_id", "duration_minutes"]),
+        lambda record: record["course_id"] == F.col("course_id"),
+    )
+    outcome = (
+        F.when(F.col("http_status") == 404, "not_found")
+        .when(~F.col("well_formed"), "failed")
+        .when(F.isnull("detail"), "empty")
+        .otherwise("found")
     )
-    details = select(
-        answers,
-        *RUN_COURSE,
-        "detail.duration_minutes",
-        lookup="""CASE
-            WHEN http_status = 404 THEN 'not_found'
-            WHEN NOT well_formed THEN 'failed'
-            WHEN detail IS NULL THEN 'empty'
-            ELSE 'found' END""",
+    attempts = with_feeds(responses.where("page_offset = 1"), feeds, envelopes)
+    details = read_answers(attempts, envelopes, detail=F.get(matching, 0)).select(
+        *RUN_COURSE, outcome.alias("lookup"), "detail.duration_minutes"
     )
-    return select(
-        courses.join(details, list(RUN_COURSE), "left"),
-        *RUN_COURSE,
-        "title",
-        lookup="coalesce(lookup, 'not_requested')",
-        duration_minutes="duration_minutes",
+    return (
+        courses.select(*RUN_COURSE, "title")
+        .join(details, RUN_COURSE, "left")
+        .fillna({"lookup": "not_requested"})
     )
 
 
@@ -139,29 +130,25 @@ def course_enrollment_counts(
 ) -> DataFrame:
     """Enrollments, learners, completions and mean progress of each course that a run selected."""
     tables = Workspace(spark, input_dir, lake_dir)
-    courses = _followed_listings(tables, vendors.LMS_CATALOG).select(*RUN_COURSE).distinct()
-    records = read_records(
-        tables.read("responses"),
-        tables.read("feeds"),
-        [vendors.LMS_HISTORY],
-        ["record_id", "user_id", "progress", "date_completed"],
-    ).withColumnRenamed("requested_course_id", "course_id")
-    enrollments = keep_last(
-        records.where(not_blank("record_id")), [*RUN_COURSE, "record_id"], RECORD_ORDER
+    courses = _followed_listings(tables, lms.CATALOG).select(RUN_COURSE).distinct()
+    fields = ["record_id", "user_id", "progress", "date_completed"]
+    records = (
+        read_records(tables.read("responses"), tables.read("feeds"), [lms.HISTORY], fields)
+        .withColumnRenamed("requested_course_id", "course_id")
+        .where(not_blank("record_id"))
     )
-    counts = summarize(
-        enrollments,
-        RUN_COURSE,
-        enrollments="count(*)",
-        learners="count(DISTINCT user_id)",
-        completions="count(date_completed)",
-        mean_progress="avg(progress)",
+    counts = (
+        keep_last(records, [*RUN_COURSE, "record_id"], RECORD_ORDER)
+        .groupBy(RUN_COURSE)
+        .agg(
+            F.count("*").alias("enrollments"),
+            F.count_distinct("user_id").alias("learners"),
+            F.count("date_completed").alias("completions"),
+            F.avg("progress").alias("mean_progress"),
+        )
     )
-    return select(
-        courses.join(counts, list(RUN_COURSE), "left"),
-        *RUN_COURSE,
-        *zero_if_null("enrollments", "learners", "completions"),
-        "mean_progress",
+    return courses.join(counts, RUN_COURSE, "left").fillna(
+        0, ["enrollments", "learners", "completions"]
     )
 
 
@@ -170,43 +157,45 @@ def catalog_changes(spark: SparkSession, input_dir: str, lake_dir: str | None =
 
     Broken pulls are skipped, so a lost page never looks like removed courses.
     """
-    tables = Workspace(spark, input_dir, lake_dir)
-    envelopes = vendors.PAGED_CATALOGS
+    listings = _snapshot_listings(Workspace(spark, input_dir, lake_dir))
+    # A snapshot is the new side of its own comparison and the old side of the next one.
+    as_new, as_old = ("run_id", "before", F.lit(True)), ("after", "run_id", F.lit(False))
+    sides = F.stack(F.lit(2), *as_new, *as_old).alias("run_id", "previous_run_id", "is_new")
+    listing, is_new = F.struct(*RECORD_ORDER, "title"), F.col("is_new")
+    change = (
+        F.when(F.isnull("old"), "added")
+        .when(F.isnull("new"), "removed")
+        .when(~F.equal_null("old.title", "new.title"), "renamed")
+    )
+    return (
+        listings.select("vendor", "course_id", *RECORD_ORDER, "title", sides)
+        .where("run_id IS NOT NULL AND previous_run_id IS NOT NULL")
+        .groupBy(*RUN_COURSE, "previous_run_id")
+        .agg(
+            F.max(F.when(~is_new, listing)).alias("old"),
+            F.max(F.when(is_new, listing)).alias("new"),
+        )
+        .select(
+            *RUN_COURSE,
+            "previous_run_id",
+            change.alias("change"),
+            F.col("old.title").alias("old_title"),
+            F.col("new.title").alias("new_title"),
+        )
+        .where("change IS NOT NULL")
+    )
+
+
+def _snapshot_listings(tables: Workspace) -> DataFrame:
+    """The courses of complete pulls, with the vendor's complete pulls ``before`` and ``after``."""
     attempts = with_runs(tables.read("responses"), tables.read("feeds")).where("course_id IS NULL")
-    records = typed_records(envelopes, ["course_id", "title"])
-    pages = materialize(walk.walk_answers(attempts, envelopes, records=records).where("reached"))
+    records = typed_records(PAGED_CATALOGS, ["course_id", "title"])
+    linked = LinkedAnswers.read(attempts, PAGED_CATALOGS, records=records)
+    starts = linked.answers.select(*CHAIN, first_offset(PAGED_CATALOGS).alias("page_offset"))
+    pages = materialize(linked.walk(starts))
 
-    complete = pages.where(f"{walk.ENDING} = 'complete'").select("vendor", *RUN_ORDER)
+    complete = pages.where("ending = 'complete'").select("vendor", *RUN_ORDER)
     in_order = OrderedGroups.of(complete, ["vendor"], RUN_ORDER)
-    snapshots = select(
-        in_order.preceding("before", "run_id", 1).following("after", "run_id", 1).rows,
-        *RUN,
-        before="get(before, 0)",
-        after="get(after, 0)",
-    )
+    snapshots = in_order.lag("before", "run_id").lead("after", "run_id").rows.drop("started_at")
     listings = explode_records(lookup(pages, snapshots, RUN, salt_by=["page_offset"]))
-    # A snapshot is the new side of its own comparison and the old side of the next one.
-    sides = listings.where(not_blank("course_id")).selectExpr(
-        "vendor",
-        "course_id",
-        f"{struct(*RECORD_ORDER, 'title')} AS listing",
-        "stack(2, run_id, before, true, after, run_id, false) AS (run_id, previous_run_id, is_new)",
-    )
-    compared = summarize(
-        sides.where("run_id IS NOT NULL AND previous_run_id IS NOT NULL"),
-        [*RUN_COURSE, "previous_run_id"],
-        old="max(IF(is_new, NULL, listing))",
-        new="max(IF(is_new, listing, NULL))",
-    )
-    changes = select(
-        compared,
-        *RUN_COURSE,
-        "previous_run_id",
-        change="""CASE
-            WHEN old IS NULL THEN 'added'
-            WHEN new IS NULL THEN 'removed'
-            WHEN old.title IS DISTINCT FROM new.title THEN 'renamed' END""",
-        old_title="old.title",
-        new_title="new.title",
-    )
-    return changes.where("change IS NOT NULL")
+    return listings.where(not_blank("course_id"))

@@ -9,27 +9,20 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursekeep.functions.sql import literal
-from coursekeep.operators.columns import select, summarize
+from coursekeep.functions.times import instant
 from coursekeep.operators.pages import newest_records, read_records
 from coursekeep.session import materialize
 from coursekeep.sources.lake import Table
 from coursekeep.sources.workspace import Workspace
-from coursekeep.vendors.envelopes import LMS_HISTORY
+from coursekeep.vendors import lms
 
 # One row: where the current model is saved, and how well it did on the enrollments it never saw.
 COMPLETION_MODEL = Table("completion_model")
 
-FEATURES = {
-    "vendor": "vendor",
-    "course": "concat_ws('/', vendor, course_id)",
-    "job_title": "job_title",
-    "accepted_terms": "accepted_terms",
-    "has_due_date": "date_due IS NOT NULL",
-}
+FEATURES = ["vendor", "course", "job_title", "accepted_terms", "has_due_date"]
 HASHED_FEATURES = 2**16
 # Every weight is pulled towards zero as if by a normal prior with this precision, so a course or
 # job title with few enrollments stays close to the overall rate.
@@ -51,7 +44,7 @@ def enrollment_completion_model(
     """
     tables = Workspace(spark, input_dir, lake_dir)
     enrollments = materialize(_enrollments(tables))
-    is_older = f"date_added < {literal(train_before)}"
+    is_older = F.col("date_added") < instant(train_before)
     training = enrollments.where(is_older)
     training_count = training.count()
     model, model_path = None, None
@@ -60,7 +53,7 @@ def enrollment_completion_model(
         model_path = f"models/completion-{uuid.uuid4().hex}"
         model.save(f"{tables.lake.root}/{model_path}")
 
-    scored = _score(enrollments.where(f"NOT {is_older}"), model)
+    scored = _score(enrollments.where(~is_older), model)
     quality = _quality(scored).withColumns(
         {
             "training_records": F.lit(training_count).cast("bigint"),
@@ -84,27 +77,28 @@ def _enrollments(tables: Workspace) -> DataFrame:
         *("record_id", "course_id", "job_title", "accepted_terms"),
         *("date_due", "date_added", "date_completed"),
     )
-    records = read_records(tables.read("responses"), tables.read("feeds"), [LMS_HISTORY], fields)
-    return select(
-        newest_records(records, "record_id"),
-        "date_added",
-        enrollment_id="record_id",
-        completed="date_completed IS NOT NULL",
-        **FEATURES,
+    records = read_records(tables.read("responses"), tables.read("feeds"), [lms.HISTORY], fields)
+    return newest_records(records, "record_id").select(
+        *("vendor", "job_title", "accepted_terms", "date_added"),
+        F.col("record_id").alias("enrollment_id"),
+        F.concat_ws("/", "vendor", "course_id").alias("course"),
+        F.isnotnull("date_due").alias("has_due_date"),
+        F.isnotnull("date_completed").alias("completed"),
     )
 
 
+def _label() -> Column:
+    return F.col("completed").cast("double").alias("label")
+
+
 def _with_features(rows: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(
-        inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES
-    )
+    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES)
     return hasher.transform(rows)
 
 
 def _fit(training: DataFrame, count: int) -> LogisticRegressionModel:
     """Enrollments that look alike are merged into one weighted row before the passes begin."""
-    cases = select(training, *FEATURES, label="double(completed)")
-    weighted = summarize(cases, cases.columns, weight="double(count(*))")
+    weighted = training.groupBy(*FEATURES, _label()).agg(F.count("*").alias("weight"))
     regression = LogisticRegression(
         family="binomial",
         weightCol="weight",
@@ -126,12 +120,10 @@ def _score(enrollments: DataFrame, model: LogisticRegressionModel | None) -> Dat
 
 
 def _quality(scored: DataFrame) -> DataFrame:
-    labelled = select(scored, "probability", label="double(completed)")
+    labelled = scored.select("probability", _label())
     area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)
-    return summarize(
-        labelled,
-        [],
-        scored_records="count(*)",
-        area_under_roc=f"IF(min(label) < max(label), double('{area}'), NULL)",
-        brier_score="avg(pow(probability - label, 2))",
+    return labelled.agg(
+        F.count("*").alias("scored_records"),
+        F.when(F.min("label") < F.max("label"), area).alias("area_under_roc"),
+        F.avg((F.col("probability") - F.col("label")) ** 2).alias("brier_score"),
     )

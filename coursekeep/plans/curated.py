@@ -5,15 +5,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coursekeep.functions.sql import literal, struct
 from coursekeep.functions.text import not_blank
 from coursekeep.operators.closure import shortest_distances
-from coursekeep.operators.columns import extend, select, summarize
 from coursekeep.operators.ordering import OrderedGroups, keep_last
 from coursekeep.operators.pages import (
     explode_records,
-    is_resold,
     newest_records,
     read_answers,
     read_records,
@@ -23,10 +21,11 @@ from coursekeep.operators.pages import (
 )
 from coursekeep.schemas import RECORD_ORDER
 from coursekeep.session import materialize
+from coursekeep.settings import RESOLD_PROVIDER
 from coursekeep.sources.lake import Table
 from coursekeep.sources.workspace import Workspace
-from coursekeep.vendors import envelopes as vendors
-from coursekeep.vendors.envelopes import Envelope
+from coursekeep.vendors import CATALOGS, HISTORIES, codelab, lms, skills
+from coursekeep.vendors.envelope import Envelope
 
 COURSES = Table("curated_courses", sort_by=("vendor", "course_id"))
 ENROLLMENTS = Table("curated_enrollments", sort_by=("vendor", "enrollment_id"))
@@ -37,16 +36,17 @@ UNIFIED_HISTORY = Table("unified_learning_history", sort_by=("vendor", "user_id"
 def curated_courses(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Write and return each learning-management course as last edited, unless it is resold."""
     tables = Workspace(spark, input_dir, lake_dir)
-    details = (
+    details = [
         *("course_type", "category_id", "active_status", "provider", "tag_ids"),
         *("expire_duration", "date_added", "date_edited"),
+    ]
+    listings = _records(tables, lms.CATALOG, "course_id", "title", *details)
+    courses = (
+        newest_records(listings, "course_id", "date_edited")
+        .where(~lms.is_resold(F.col("provider"), RESOLD_PROVIDER.get(spark)))
+        .select("vendor", "course_id", F.col("title").alias("name"), *details)
     )
-    listings = _records(tables, vendors.LMS_CATALOG, "course_id", "title", *details)
-    courses = newest_records(listings, "course_id", "date_edited")
-    own = select(
-        courses.where(f"NOT {is_resold(courses)}"), "vendor", "course_id", "title AS name", *details
-    )
-    return tables.commit(COURSES.replace(own))[0]
+    return tables.publish(COURSES, courses)
 
 
 def curated_enrollments(
@@ -62,25 +62,25 @@ def curated_enrollments(
     rows, so dates may be merged in any order and any number of times.
     """
     tables = Workspace(spark, input_dir, lake_dir)
-    responses, feeds = tables.read("responses"), tables.read("feeds")
-    envelopes = [vendors.LMS_HISTORY]
+    responses, feeds, envelopes = tables.read("responses"), tables.read("feeds"), [lms.HISTORY]
     if ingestion_date is None:
         attempts = with_feeds(responses, feeds, envelopes)
     else:
-        attempts = with_runs(responses, feeds).where(f"ingestion_date = {literal(ingestion_date)}")
-    fields = (
+        attempts = with_runs(responses, feeds).where(F.col("ingestion_date") == ingestion_date)
+    fields = [
         *("record_id", "course_id", "user_id", "status", "progress", "score", "time_spent"),
         *("is_active", "occurred_at", "date_completed", "date_edited"),
-    )
-    pages = read_answers(attempts, envelopes, records=typed_records(envelopes, fields))
-    records = explode_records(pages).where(not_blank("record_id"))
-    versions = select(records, "vendor", *fields, *RECORD_ORDER).withColumnsRenamed(
-        {"record_id": "enrollment_id", "occurred_at": "date_started"}
+    ]
+    versions = (
+        explode_records(read_answers(attempts, envelopes, records=typed_records(envelopes, fields)))
+        .where(not_blank("record_id"))
+        .select("vendor", *fields, *RECORD_ORDER)
+        .withColumnsRenamed({"record_id": "enrollment_id", "occurred_at": "date_started"})
     )
     if (stored := tables.stored(ENROLLMENTS.name)) is not None:
         versions = versions.unionByName(stored)
     current = keep_last(versions, ["vendor", "enrollment_id"], ["date_edited", *RECORD_ORDER])
-    return tables.commit(ENROLLMENTS.replace(current))[0].drop(*RECORD_ORDER)
+    return tables.publish(ENROLLMENTS, current).drop(*RECORD_ORDER)
 
 
 def enrollment_status_history(
@@ -88,53 +88,41 @@ def enrollment_status_history(
 ) -> DataFrame:
     """The periods, by edit time, in which each enrollment had one status and progress."""
     tables = Workspace(spark, input_dir, lake_dir)
-    records = _records(tables, vendors.LMS_HISTORY, "record_id", "status", "progress", "date_edited")
-    enrollment = ["vendor", "record_id"]
-    edits = select(
-        keep_last(records.where(not_blank("record_id")), [*enrollment, "date_edited"], RECORD_ORDER),
-        *enrollment,
-        "date_edited",
-        state=struct("status", "progress"),
+    records = _records(tables, lms.HISTORY, "record_id", "status", "progress", "date_edited")
+    edit = ["vendor", "record_id", "date_edited"]
+    edits = keep_last(records.where(not_blank("record_id")), edit, RECORD_ORDER).select(
+        "vendor",
+        F.col("record_id").alias("enrollment_id"),
+        F.col("date_edited").alias("valid_from"),
+        F.struct("status", "progress").alias("state"),
     )
     versions = (
-        OrderedGroups.of(edits, enrollment, ["date_edited"])
-        .preceding("before", "state", 1)
-        .where("state IS DISTINCT FROM get(before, 0)")
-        .running_sum("version_number", "1")
-        .following("ends", "date_edited", 1)
+        OrderedGroups.of(edits, ["vendor", "enrollment_id"], ["valid_from"])
+        .lag("state_before", "state")
+        .where(~F.equal_null("state", "state_before"))
+        .numbered("version_number")
+        .lead("valid_to", "valid_from")
     )
-    return select(
-        versions.rows,
-        "vendor",
-        "record_id AS enrollment_id",
-        "version_number",
-        "state.*",
-        valid_from="date_edited",
-        valid_to="get(ends, 0)",
+    return versions.rows.select(
+        "vendor", "enrollment_id", "version_number", "state.*", "valid_from", "valid_to"
     )
 
 
 def employee_skills(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """One row per skill of each current employee profile, named from the account's taxonomy."""
     tables = Workspace(spark, input_dir, lake_dir)
-    profiles = _records(tables, vendors.SKILL_INVENTORY, "employee_id", "skills")
-    listed = newest_records(profiles, "employee_id").selectExpr(
-        "vendor", "employee_id", "inline(skills) AS (skill_id, proficiency)"
-    )
-    skills = summarize(
-        listed.where(not_blank("skill_id")),
-        ["vendor", "employee_id", "skill_id"],
-        proficiency="max(proficiency)",
-    )
-    taxonomy = _records(tables, vendors.SKILL_TAXONOMY, "skill_id", "skill_name")
-    names = select(
-        newest_records(taxonomy, "skill_id"), "vendor", "skill_id", "skill_name", known="true"
-    )
-    return select(
-        skills.join(names, ["vendor", "skill_id"], "left"),
-        *skills.columns,
-        in_taxonomy="known IS NOT NULL",
-        skill_name="skill_name",
+    profiles = _records(tables, skills.INVENTORY, "employee_id", "skills")
+    taxonomy = _records(tables, skills.TAXONOMY, "skill_id", "skill_name")
+    names = newest_records(taxonomy, "skill_id").withColumn("in_taxonomy", F.lit(True))
+    return (
+        newest_records(profiles, "employee_id")
+        .select("vendor", "employee_id", F.inline("skills").alias("skill_id", "proficiency"))
+        .where(not_blank("skill_id"))
+        .groupBy("vendor", "employee_id", "skill_id")
+        .agg(F.max("proficiency").alias("proficiency"))
+        .join(names, ["vendor", "skill_id"], "left")
+        .select("vendor", "employee_id", "skill_id", "proficiency", "in_taxonomy", "skill_name")
+        .fillna({"in_taxonomy": False})
     )
 
 
@@ -144,19 +132,21 @@ def unified_course_catalog(
     """Write and return the courses of all vendor kinds, with the days and runs that listed each."""
     tables = Workspace(spark, input_dir, lake_dir)
     attempts = with_runs(tables.read("responses"), tables.read("feeds"))
-    records = typed_records(vendors.CATALOGS, ["course_id", "title"])
-    listings = explode_records(read_answers(attempts, vendors.CATALOGS, records=records))
-    newest = f"max({struct(*RECORD_ORDER, 'title', 'data_domain')})"
-    courses = summarize(
-        listings.where(not_blank("course_id")),
-        ["vendor", "course_id", "kind"],
-        title=f"{newest}.title",
-        archived=f"{newest}.data_domain = '{vendors.CODELAB_ARCHIVED_CATALOG.data_domain}'",
-        first_seen="min(ingestion_date)",
-        last_seen="max(ingestion_date)",
-        run_count="count(DISTINCT run_id)",
-    )
-    return tables.commit(UNIFIED_COURSES.replace(courses))[0]
+    records = typed_records(CATALOGS, ["course_id", "title"])
+    newest = F.max(F.struct(*RECORD_ORDER, "title", "data_domain"))
+    courses = (
+        explode_records(read_answers(attempts, CATALOGS, records=records))
+        .where(not_blank("course_id"))
+        .groupBy("vendor", "course_id", "kind")
+        .agg(
+            newest["title"].alias("title"),
+            (newest["data_domain"] == codelab.ARCHIVED_CATALOG.data_domain).alias("archived"),
+            F.min("ingestion_date").alias("first_seen"),
+            F.max("ingestion_date").alias("last_seen"),
+            F.count_distinct("run_id").alias("run_count"),
+        )
+    )
+    return tables.publish(UNIFIED_COURSES, courses)
 
 
 def unified_learning_history(
@@ -164,21 +154,19 @@ def unified_learning_history(
 ) -> DataFrame:
     """Write and return who studied which course and when, from enrollments, events and activity."""
     tables = Workspace(spark, input_dir, lake_dir)
-    records = read_records(
-        tables.read("responses"),
-        tables.read("feeds"),
-        vendors.HISTORIES,
-        ["record_id", "user_id", "course_id", "occurred_at"],
+    fields = ["record_id", "user_id", "course_id", "occurred_at"]
+    records = read_records(tables.read("responses"), tables.read("feeds"), HISTORIES, fields)
+    history = (
+        newest_records(records, "record_id")
+        .where(not_blank("user_id") & not_blank("course_id"))
+        .groupBy("vendor", "user_id", "course_id", "kind")
+        .agg(
+            F.count("*").alias("records"),
+            F.min("occurred_at").alias("first_at"),
+            F.max("occurred_at").alias("last_at"),
+        )
     )
-    current = newest_records(records, "record_id")
-    history = summarize(
-        current.where(f"{not_blank('user_id')} AND {not_blank('course_id')}"),
-        ["vendor", "user_id", "course_id", "kind"],
-        records="count(*)",
-        first_at="min(occurred_at)",
-        last_at="max(occurred_at)",
-    )
-    return tables.commit(UNIFIED_HISTORY.replace(history))[0]
+    return tables.publish(UNIFIED_HISTORY, history)
 
 
 def prerequisite_closure(
@@ -189,20 +177,21 @@ def prerequisite_closure(
     A course on a cycle is its own prerequisite; ``in_catalog`` is false for unknown ones.
     """
     tables = Workspace(spark, input_dir, lake_dir)
-    listings = _records(tables, vendors.LMS_CATALOG, "course_id", "prerequisite_ids")
+    listings = _records(tables, lms.CATALOG, "course_id", "prerequisite_ids")
     courses = materialize(
         newest_records(listings, "course_id").select("vendor", "course_id", "prerequisite_ids")
     )
-    links = select(courses, "vendor", source="course_id", target="explode(prerequisite_ids)")
-    distances = shortest_distances(links.where(not_blank("target")), ["vendor"])
-    listed = select(courses, "vendor", target="course_id", known="true")
-    return select(
-        distances.join(listed, ["vendor", "target"], "left"),
-        "vendor",
-        course_id="source",
-        prerequisite_id="target",
-        distance="distance",
-        in_catalog="known IS NOT NULL",
+    course_id = F.col("course_id")
+    links = courses.select(
+        "vendor", course_id.alias("source"), F.explode("prerequisite_ids").alias("target")
+    )
+    listed = courses.select("vendor", course_id.alias("target"), F.lit(True).alias("in_catalog"))
+    return (
+        shortest_distances(links.where(not_blank("target")), ["vendor"])
+        .join(listed, ["vendor", "target"], "left")
+        .select("vendor", "source", "target", "distance", "in_catalog")
+        .withColumnsRenamed({"source": "course_id", "target": "prerequisite_id"})
+        .fillna({"in_catalog": False})
     )
 
 

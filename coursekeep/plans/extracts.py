@@ -10,19 +10,18 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coursekeep.functions import json_values as js
-from coursekeep.functions.sql import literal
 from coursekeep.functions.text import contains_ignoring_case
-from coursekeep.operators.columns import extend, select, summarize
+from coursekeep.functions.times import instant
 from coursekeep.operators.pages import newest_records, read_records
 from coursekeep.schemas import REQUEST
 from coursekeep.settings import LOADS_AS_OF
 from coursekeep.sources.lake import Table
 from coursekeep.sources.workspace import Workspace
-from coursekeep.vendors import envelopes as vendors
-from coursekeep.vendors import feed_rules
-from coursekeep.vendors.envelopes import ASSESSMENTS_SINCE, Envelope
+from coursekeep.vendors import business, classroom, codelab, skills
+from coursekeep.vendors.envelope import Envelope
 
 INVALID_CLASS_FILTERS = Table("invalid_class_filters")
 
@@ -35,30 +34,34 @@ def filtered_training_data(
     Accounts with invalid filters are written to ``invalid_class_filters`` and give no classes.
     """
     tables = Workspace(spark, input_dir, lake_dir)
-    feeds = extend(
-        tables.read("feeds").where("kind = 'classroom'"), verdict=feed_rules.class_filter_verdict()
-    )
+    classrooms = tables.read("feeds").where("kind = 'classroom'")
+    feeds = classrooms.withColumn("verdict", classroom.filter_verdict())
     invalid = feeds.where("verdict <> 'ok'").select("vendor", "verdict")
     tables.commit(INVALID_CLASS_FILTERS.replace(invalid))
 
     records = read_records(
         tables.read("responses"),
         feeds.where("verdict = 'ok'"),
-        [vendors.TRAINING_DATA],
-        list(vendors.TRAINING_DATA.fields),
-        ["load_mode", *feed_rules.CLASS_FILTERS.values()],
-        class_count=vendors.CLASS_COUNT,
+        [classroom.TRAINING_DATA],
+        list(classroom.TRAINING_DATA.fields),
+        ["load_mode", *classroom.FILTERS.values()],
+        class_count=classroom.TRAINING_DATA.class_count(),
     )
-    is_class = "position < class_count"
-    passes = feed_rules.passes_class_filters("status", "site", "start_date")
-    classes = summarize(
-        records.where("class_id IS NOT NULL").withColumnRenamed("requested_course_id", "course_id"),
+    is_class = F.col("position") < F.col("class_count")
+    passes = classroom.passes_filters(F.col("status"), F.col("site"), F.col("start_date"))
+    student_id = F.when(~is_class, F.col("student_id"))
+    return (
+        records.where("class_id IS NOT NULL")
+        .withColumnRenamed("requested_course_id", "course_id")
         # A page's records already lie together by request, so this grouping needs no shuffle.
-        [*REQUEST, "response_id", "class_id"],
-        class_records=f"count_if({is_class} AND {passes})",
-        student_ids=f"sort_array(collect_set(IF({is_class}, NULL, student_id)))",
+        .groupBy(*REQUEST, "response_id", "class_id")
+        .agg(
+            F.count_if(is_class & passes).alias("class_records"),
+            F.sort_array(F.collect_set(student_id)).alias("student_ids"),
+        )
+        .where("class_records > 0")
+        .drop(*REQUEST)
     )
-    return classes.where("class_records > 0").drop(*REQUEST)
 
 
 def extract_employee_profiles(
@@ -69,17 +72,13 @@ def extract_employee_profiles(
     search_text: str | None = None,
     modified_since: datetime | None = None,
 ) -> DataFrame:
-    """Current skill profiles whose name contains a text in any case, modified at or after a time."""
-    profiles = _current(spark, input_dir, lake_dir, vendors.SKILL_INVENTORY, "employee_id")
+    """Current skill profiles whose name contains a text in any case, modified since a time."""
+    profiles = _current(spark, input_dir, lake_dir, skills.INVENTORY, "employee_id")
     if search_text is not None:
-        profiles = profiles.where(contains_ignoring_case("employee_name", search_text))
-    return select(
-        _where_given(profiles, {"modified_at >=": modified_since}),
-        "vendor",
-        "employee_id",
-        "employee_name",
-        "modified_at",
-        skill_count="coalesce(array_size(skills), 0L)",
+        profiles = profiles.where(contains_ignoring_case(F.col("employee_name"), search_text))
+    skill_count = F.coalesce(F.array_size("skills"), F.lit(0)).cast("bigint")
+    return _within(profiles, "modified_at", modified_since, None).select(
+        "vendor", "employee_id", "employee_name", "modified_at", skill_count.alias("skill_count")
     )
 
 
@@ -97,17 +96,16 @@ def extract_assessments(
     input_dir: str,
     lake_dir: str | None = None,
     *,
-    start: datetime = ASSESSMENTS_SINCE,
+    start: datetime = skills.ASSESSMENTS_SINCE,
     end: datetime | None = None,
     include_sections: bool = False,
     now: datetime = LOADS_AS_OF,
 ) -> DataFrame:
-    """Current assessment reports completed from ``start`` through ``end``, which defaults to now."""
-    reports = _current(spark, input_dir, lake_dir, vendors.ASSESSMENT_HISTORY, "report_id")
-    in_range = _where_given(reports, {"completed_at >=": start, "completed_at <=": end or now})
+    """Current assessment reports completed from ``start`` through ``end``, by default now."""
+    reports = _current(spark, input_dir, lake_dir, skills.ASSESSMENTS, "report_id")
     sections = ["sections"] if include_sections else []
-    return select(
-        in_range, "vendor", "report_id", "employee_id", "score", "completed_at", *sections
+    return _within(reports, "completed_at", start, end or now).select(
+        "vendor", "report_id", "employee_id", "score", "completed_at", *sections
     )
 
 
@@ -129,20 +127,15 @@ def extract_learning_events(
     end: datetime | None = None,
 ) -> DataFrame:
     """Distinct coding-course events of some types that occurred from ``start`` through ``end``."""
-    events = _current(spark, input_dir, lake_dir, vendors.CODELAB_HISTORY, "record_id")
-    filters = {
-        "content_type =": content_type,
-        "event_type =": event_type,
-        "occurred_at >=": start,
-        "occurred_at <=": end,
-    }
-    return select(
-        _where_given(events, filters),
-        "vendor",
-        event_id="record_id",
-        user_id="user_id",
-        content_id="course_id",
-        occurred_at="occurred_at",
+    events = _current(spark, input_dir, lake_dir, codelab.HISTORY, "record_id")
+    if content_type is not None:
+        events = events.where(F.col("content_type") == content_type)
+    if event_type is not None:
+        events = events.where(F.col("event_type") == event_type)
+    return (
+        _within(events, "occurred_at", start, end)
+        .select("vendor", "record_id", "user_id", "course_id", "occurred_at")
+        .withColumnsRenamed({"record_id": "event_id", "course_id": "content_id"})
     )
 
 
@@ -173,14 +166,15 @@ def extract_business_catalog(
     listings = read_records(
         tables.read("responses"),
         tables.read("feeds"),
-        [vendors.BUSINESS_CATALOG],
-        list(vendors.BUSINESS_CATALOG.fields),
+        [business.CATALOG],
+        list(business.CATALOG.fields),
         ["catalog_code"],
-        requested_catalog=js.text(js.member("parameters", "catalogs")),
+        requested_catalog=js.text(js.member(F.col("parameters"), "catalogs")),
     )
     courses = newest_records(listings.where("requested_catalog = catalog_code"), "course_id")
-    updated = _where_given(courses, {"updated_on >=": start_date})
-    return select(updated, "vendor", "course_id", "catalog_code", "title", "updated_on")
+    if start_date is not None:
+        courses = courses.where(F.col("updated_on") >= start_date)
+    return courses.select("vendor", "course_id", "catalog_code", "title", "updated_on")
 
 
 def catalog_delta(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -198,7 +192,10 @@ def _current(
     )
 
 
-def _where_given(rows: DataFrame, filters: dict[str, str | date | None]) -> DataFrame:
-    """Apply each comparison, such as ``"score >="``, that has a value."""
-    given = [f"{test} {literal(value)}" for test, value in filters.items() if value is not None]
-    return rows.where(" AND ".join(given)) if given else rows
+def _within(
+    rows: DataFrame, column: str, start: datetime | None, end: datetime | None
+) -> DataFrame:
+    """The rows whose time lies within those of two inclusive bounds that are given."""
+    if start is not None:
+        rows = rows.where(F.col(column) >= instant(start))
+    return rows if end is None else rows.where(F.col(column) <= instant(end))

@@ -3,18 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coursekeep.functions import json_values as js
 from coursekeep.functions import outcomes
-from coursekeep.functions.outcomes import SUCCESSFUL_REPLY
-from coursekeep.functions.sql import struct
-from coursekeep.functions.times import micros_between
-from coursekeep.operators.columns import extend, select, summarize
-from coursekeep.operators.downloads import RUN_REPORT, check_downloads
+from coursekeep.functions.times import seconds_between
+from coursekeep.operators.downloads import check_downloads
 from coursekeep.operators.joins import lookup
-from coursekeep.operators.ordering import keep_last
-from coursekeep.operators.sizes import measured, spread
-from coursekeep.schemas import ATTEMPT_ORDER, DOWNLOAD_ORDER, REQUEST, RUN
+from coursekeep.operators.pages import inspect_answers
+from coursekeep.operators.sizes import measured
+from coursekeep.schemas import ATTEMPT_ORDER, DOWNLOAD_ORDER, REQUEST, RUN, RUN_REPORT
 from coursekeep.sources.workspace import Workspace
 
 
@@ -27,21 +24,19 @@ def fetch_failure_classes(
     whether a later run may succeed.
     """
     tables = Workspace(spark, input_dir, lake_dir)
-    attempts = extend(
-        spread(tables.read("responses"), REQUEST),
-        is_json=f"{SUCCESSFUL_REPLY} AND {js.parse('raw_payload')} IS NOT NULL",
+    failures = measured(
+        inspect_answers(tables.read("responses"), ())
+        .where("NOT is_json")
+        .select("response_id", "vendor", "http_status", "error_kind")
     )
-    answers = keep_last(attempts, REQUEST, ATTEMPT_ORDER).where("NOT is_json")
-    failures = measured(answers.select("response_id", "vendor", "http_status", "error_kind"))
     kinds = tables.read("feeds").select("vendor", "kind")
-    return select(
-        lookup(failures, kinds, ["vendor"], salt_by=["response_id"], how="left"),
+    return lookup(failures, kinds, ["vendor"], salt_by=["response_id"], how="left").select(
         "response_id",
         "vendor",
         "http_status",
-        cause=outcomes.FAILURE_CAUSE,
-        retried_in_place=outcomes.RETRIED_IN_PLACE,
-        retryable=outcomes.RETRYABLE,
+        outcomes.failure_cause().alias("cause"),
+        outcomes.is_retried_in_place().alias("retried_in_place"),
+        outcomes.is_retryable().alias("retryable"),
     )
 
 
@@ -50,46 +45,48 @@ def download_failure_rollup(
 ) -> DataFrame:
     """Each run's sound and failed report files, its reconnects, and the status that they give."""
     downloads = Workspace(spark, input_dir, lake_dir).read("report_downloads")
-    facts = ("sound", "retryable")
-    checked = select(check_downloads(downloads), *RUN_REPORT, *DOWNLOAD_ORDER, *facts, "error_kind")
-    reports = summarize(
-        checked.distinct(),
-        RUN_REPORT,
-        final=f"max({struct(*DOWNLOAD_ORDER, *facts)})",
-        reconnects="count_if(error_kind IN ('timeout', 'connection_lost'))",
+    facts = [*DOWNLOAD_ORDER, "sound", "retryable"]
+    lost_session = F.col("error_kind").isin("timeout", "connection_lost")
+    sound, retryable = F.col("final.sound"), F.col("final.retryable")
+    status = outcomes.file_rollup(F.col("retryable_failures"), F.col("terminal_failures"))
+    return (
+        check_downloads(downloads)
+        .select(*RUN_REPORT, *facts, "error_kind")
+        .distinct()
+        .groupBy(RUN_REPORT)
+        .agg(F.max(F.struct(*facts)).alias("final"), F.count_if(lost_session).alias("reconnects"))
+        .groupBy(RUN)
+        .agg(
+            F.count_if(sound).alias("files_sound"),
+            F.count_if(retryable).alias("retryable_failures"),
+            F.count_if(~sound & ~retryable).alias("terminal_failures"),
+            F.sum("reconnects").alias("reconnects"),
+        )
+        .withColumn("history_status", status)
     )
-    runs = summarize(
-        reports,
-        RUN,
-        files_sound="count_if(final.sound)",
-        retryable_failures="count_if(final.retryable)",
-        terminal_failures="count_if(NOT final.sound AND NOT final.retryable)",
-        reconnects="sum(reconnects)",
-    )
-    status = outcomes.file_rollup("retryable_failures", "terminal_failures")
-    return extend(runs, history_status=status)
 
 
 def retry_recovery(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Per vendor and domain, how many requests were retried, how many that saved, and its cost."""
     responses = Workspace(spark, input_dir, lake_dir).read("responses")
-    attempts = select(responses, *REQUEST, *ATTEMPT_ORDER, good=SUCCESSFUL_REPLY)
-    requests = summarize(
-        spread(attempts, REQUEST).distinct(),
-        REQUEST,
-        attempts="count(*)",
-        ended_well=f"max({struct(*ATTEMPT_ORDER, 'good')}).good",
-        ever_failed="bool_or(NOT good)",
-        retry_micros=micros_between("min(fetched_at)", "max(fetched_at)"),
+    micros = seconds_between(F.min("fetched_at"), F.max("fetched_at")) * 1_000_000
+    requests = (
+        responses.select(*REQUEST, *ATTEMPT_ORDER, outcomes.is_successful_reply().alias("good"))
+        .distinct()
+        .groupBy(REQUEST)
+        .agg(
+            F.count("*").alias("tries"),
+            F.max_by("good", F.struct(*ATTEMPT_ORDER)).alias("ended_well"),
+            F.bool_and("good").alias("never_failed"),
+            micros.cast("bigint").alias("micros"),
+        )
     )
-    return summarize(
-        requests,
-        ["vendor", "data_domain"],
-        requests="count(*)",
-        attempts="sum(attempts)",
-        retried="count_if(attempts > 1)",
-        recovered="count_if(ended_well AND ever_failed)",
-        unrecovered="count_if(NOT ended_well)",
-        max_attempts="max(attempts)",
-        retry_micros="sum(retry_micros)",
+    return requests.groupBy("vendor", "data_domain").agg(
+        F.count("*").alias("requests"),
+        F.sum("tries").alias("attempts"),
+        F.count_if(F.col("tries") > 1).alias("retried"),
+        F.count_if(F.col("ended_well") & ~F.col("never_failed")).alias("recovered"),
+        F.count_if(~F.col("ended_well")).alias("unrecovered"),
+        F.max("tries").alias("max_attempts"),
+        F.sum("micros").alias("retry_micros"),
     )

@@ -1,32 +1,29 @@
 """The daily load: from recorded responses and downloads to the raw layer and the ledger.
 
-A load writes pages and report files byte for byte, their manifests, warnings and the ledger's
-tables in one commit. It replaces whatever the lake holds of the same runs, so after a stop, or when
-late responses have arrived, it is simply run again.
+A load locks its vendors, then writes pages and report files byte for byte, their manifests,
+warnings and the ledger's tables in one commit. It replaces whatever the lake holds of the same
+runs, so after a stop, or when late responses have arrived, it is simply run again.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursekeep.functions.sql import one_of, struct
 from coursekeep.operators import ledger, loading, raw_layer
-from coursekeep.operators.columns import extend, select, summarize
 from coursekeep.operators.joins import lookup
-from coursekeep.operators.load_ledger import ledger_rows
 from coursekeep.operators.loading import Load
 from coursekeep.operators.pages import list_runs
 from coursekeep.schemas import REQUEST, RUN, RUN_ORDER
-from coursekeep.session import materialize
+from coursekeep.session import materialize, run_together
 from coursekeep.sources import load_locks
 from coursekeep.sources.lake import Change, Table
 from coursekeep.sources.workspace import Workspace
-from coursekeep.vendors.envelopes import KINDS, envelopes_of
+from coursekeep.vendors import KINDS, envelopes_of
 
 # Pages that landed although their list of records is missing, or with keys beyond their schema.
 PAGE_WARNINGS = Table("page_warnings")
@@ -49,23 +46,24 @@ def daily_ingestion(
     Ledger rows that are past their retention when a vendor's first run starts are purged.
     """
     tables = Workspace(spark, input_dir, lake_dir)
-    load_id = load_id or uuid.uuid4().hex
     feeds = _chosen(tables.read("feeds").where("configured"), "vendor", vendors)
-    tables.commit_on_newest(lambda: [load_locks.claim(tables, feeds, load_id, datetime.now(UTC))])
-    try:
-        claimed = feeds.join(load_locks.claimed_vendors(tables, load_id), "vendor", "left_semi")
-        load = _evaluate(tables, claimed, KINDS, dates)
-        tables.commit_on_newest(
-            lambda: [
-                *_changes(tables, load, purged=_expired_run_ids(tables, load)),
-                load_locks.release(tables, load_id),
-            ]
-        )
-    except Exception:
-        tables.commit_on_newest(lambda: [load_locks.release(tables, load_id)])
-        raise
+    loaded = _load(tables, feeds, KINDS, dates=dates, load_id=load_id, purge=True)
+
     runs = _chosen(list_runs(tables.read("responses")), "ingestion_date", dates)
-    return _daily_report(feeds, runs, load)
+    day = ["vendor", "ingestion_date"]
+    last_runs = runs.groupBy(day).agg(
+        F.count("*").alias("runs_found"), F.max_by("run_id", F.struct(*RUN_ORDER)).alias("run_id")
+    )
+    # There is one date per day of input, so the calendar bounds this array.
+    all_dates = runs.agg(F.collect_set("ingestion_date")).scalar()
+    unloaded = F.when(F.isnull("run_id"), "not_run").otherwise("locked")
+    return (
+        feeds.select("vendor", F.explode(all_dates).alias("ingestion_date"), "kind")
+        .join(last_runs.join(loaded.select(*RUN, "run_status"), RUN, "left"), day, "left")
+        .fillna({"runs_found": 0})
+        .withColumn("run_status", F.coalesce("run_status", unloaded))
+        .select(*day, "kind", "runs_found", "run_id", "run_status")
+    )
 
 
 def lms_ingestion(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -74,17 +72,16 @@ def lms_ingestion(spark: SparkSession, input_dir: str, lake_dir: str | None = No
     Only pages that keep the strict schema land. A broken catalog fails the run; failed courses,
     even all of them, make it a partial failure. Resold courses are landed but not followed up.
     """
-    catalog, history = _domain("course_catalog"), _domain("learning_history")
-    return select(
-        _load_kind(spark, input_dir, lake_dir, "lms"),
+    catalog, history = F.col("domains.course_catalog"), F.col("domains.learning_history")
+    return _load_kind(spark, input_dir, lake_dir, "lms").select(
         *RUN,
         "ingestion_date",
         "run_status",
-        pages_landed=f"{catalog}.pages_landed + {history}.pages_landed",
-        catalog_records=f"{catalog}.records_count",
-        enrollment_records=f"{history}.records_count",
-        courses_succeeded=f"{history}.units_completed",
-        courses_failed=f"{history}.units_failed",
+        (catalog["pages_landed"] + history["pages_landed"]).alias("pages_landed"),
+        catalog["records_count"].alias("catalog_records"),
+        history["records_count"].alias("enrollment_records"),
+        history["units_completed"].alias("courses_succeeded"),
+        history["units_failed"].alias("courses_failed"),
     )
 
 
@@ -121,17 +118,16 @@ def business_ingestion(
     A report that one run fails to take is owed by the next. Either branch keeps its output when
     the other fails.
     """
-    catalog, history = _domain("course_catalog"), _domain("learning_history")
-    return select(
-        _load_kind(spark, input_dir, lake_dir, "business"),
+    catalog, history = F.col("domains.course_catalog"), F.col("domains.learning_history")
+    return _load_kind(spark, input_dir, lake_dir, "business").select(
         *RUN,
         "ingestion_date",
-        catalog_status=f"{catalog}.status",
-        catalog_records=f"{catalog}.records_count",
-        history_status=f"{history}.status",
-        files_taken=f"{history}.units_completed",
-        files_failed=f"{history}.units_failed",
-        run_status="run_status",
+        catalog["status"].alias("catalog_status"),
+        catalog["records_count"].alias("catalog_records"),
+        history["status"].alias("history_status"),
+        history["units_completed"].alias("files_taken"),
+        history["units_failed"].alias("files_failed"),
+        "run_status",
     )
 
 
@@ -142,130 +138,125 @@ def classroom_ingestion(
 
     An account with invalid filters is not read at all, so that it can't turn into a full load.
     """
-    training = _domain("training_data")
-    return select(
-        _load_kind(spark, input_dir, lake_dir, "classroom"),
+    training = F.col("domains.training_data")
+    return _load_kind(spark, input_dir, lake_dir, "classroom").select(
+        *RUN,
+        "ingestion_date",
+        training["status"].alias("domain_status"),
+        (training["pages_landed"] > 0).alias("landed"),
+        training["class_count"].alias("class_count"),
+        (training["records_count"] - training["class_count"]).alias("student_count"),
+        training["records_count"].alias("records_count"),
+        "run_status",
+    )
+
+
+def _by_domain(runs: DataFrame) -> DataFrame:
+    return runs.select("*", F.explode("domains").alias("data_domain", "outcome")).select(
         *RUN,
+        "data_domain",
         "ingestion_date",
-        domain_status=f"{training}.status",
-        landed=f"{training}.pages_landed > 0",
-        class_count=f"{training}.class_count",
-        student_count=f"{training}.records_count - {training}.class_count",
-        records_count=f"{training}.records_count",
-        run_status="run_status",
+        F.col("outcome.status").alias("domain_status"),
+        "outcome.pages_landed",
+        "outcome.records_count",
+        "run_status",
     )
 
 
 def _load_kind(spark: SparkSession, input_dir: str, lake_dir: str | None, kind: str) -> DataFrame:
-    """Load all runs of one vendor kind; one row per run with run_status and its ``domains``."""
     tables = Workspace(spark, input_dir, lake_dir)
-    load = _evaluate(tables, tables.read("feeds"), [kind], None)
-    tables.commit_on_newest(lambda: _changes(tables, load))
+    return _load(tables, tables.read("feeds"), [kind])
+
+
+def _load(
+    tables: Workspace,
+    feeds: DataFrame,
+    kinds: Sequence[str],
+    *,
+    dates: Sequence[date] | None = None,
+    load_id: str | None = None,
+    purge: bool = False,
+) -> DataFrame:
+    """Load the runs of some feeds; one row per run with its run_status and ``domains``."""
+    responses, envelopes = tables.read("responses"), envelopes_of(*kinds)
+    feeds = _chosen(feeds, "kind", kinds)
+    with load_locks.holding(tables, feeds, load_id or uuid.uuid4().hex) as held:
+        found = _chosen(list_runs(responses), "ingestion_date", dates)
+        runs = lookup(found, held.drop("secrets"), ["vendor"], salt_by=["run_id"])
+        runs = materialize(loading.check_settings(runs))
+        branches = [
+            lambda: loading.walk_runs(runs, envelopes, responses, feeds),
+            lambda: _owed_reports(tables, runs) if "business" in kinds else None,
+        ]
+        load = loading.roll_up(runs, envelopes, *run_together(tables.spark, branches))
+        tables.commit_on_newest(
+            lambda: [
+                *_page_changes(tables, load),
+                *_file_changes(tables, load),
+                *_ledger_changes(tables, load, purge),
+            ]
+        )
     return load.runs
 
 
 def _chosen(rows: DataFrame, column: str, values: Sequence[str | date] | None) -> DataFrame:
-    return rows if values is None else rows.where(one_of(column, values))
+    return rows if values is None else rows.where(F.col(column).isin(list(values)))
 
 
-def _evaluate(
-    tables: Workspace, feeds: DataFrame, kinds: Sequence[str], dates: Sequence[date] | None
-) -> Load:
-    responses, feeds = tables.read("responses"), _chosen(feeds, "kind", kinds)
-    runs = materialize(_chosen(loading.plan_runs(responses, feeds), "ingestion_date", dates))
-    reports = None
-    if "business" in kinds:
-        downloads = tables.read_or_empty("report_downloads")
-        reports = materialize(loading.owed_reports(runs, downloads, _ingested_before(tables, runs)))
-    return loading.evaluate(runs, envelopes_of(*kinds), responses, feeds, reports)
+def _owed_reports(tables: Workspace, runs: DataFrame) -> DataFrame:
+    downloads = tables.read_or_empty("report_downloads")
+    return materialize(loading.owed_reports(runs, downloads, _ingested_before(tables, runs)))
 
 
 def _ingested_before(tables: Workspace, runs: DataFrame) -> DataFrame:
     """The ingested files, without those that an earlier load of these same runs took."""
     ingested = tables.read_or_empty("ingested_files")
-    stored_files = tables.stored(raw_layer.RAW_FILES.name)
-    if stored_files is None:
+    if (stored_files := tables.stored(raw_layer.RAW_FILES.name)) is None:
         return ingested
-    own = select(stored_files.join(runs, list(RUN), "left_semi"), *RUN, source_key="remote_path")
-    return ingested.join(own, own.columns, "left_anti").select(ingested.columns)
+    own = ledger.ingested_file_rows(stored_files.join(runs, RUN, "left_semi"))
+    return ingested.join(own, ingested.columns, "left_anti")
 
 
-def _expired_run_ids(tables: Workspace, load: Load) -> DataFrame:
-    loaded = summarize(load.runs, ["vendor"], load_started_at="min(started_at)")
-    retention = loaded.join(tables.read("feeds").select("vendor", "retention_days"), "vendor")
-    runs = lookup(tables.read_or_empty("runs"), retention, ["vendor"], salt_by=["run_id"])
-    locks = tables.read_or_empty("vendor_locks")
-    return ledger.expired_runs(runs, locks, "load_started_at").select("run_id")
-
-
-def _changes(tables: Workspace, load: Load, purged: DataFrame | None = None) -> list[Change]:
-    """Everything that a load writes, in place of what the lake holds of its runs."""
-    runs = load.runs.select(*RUN)
-    pages = load.requests.where("storable")
-    warnings = select(
-        pages.where("lacks_list OR size(extra_keys) > 0"),
-        *REQUEST,
-        "extra_keys",
-        warning="IF(lacks_list, 'no_record_list', 'extra_keys')",
+def _page_changes(tables: Workspace, load: Load) -> list[Change]:
+    runs, pages = load.runs.select(RUN), load.requests.where("storable")
+    warning = F.when(F.col("lacks_list"), "no_record_list").otherwise("extra_keys")
+    warnings = pages.where("lacks_list OR size(extra_keys) > 0").select(
+        *REQUEST, warning.alias("warning"), "extra_keys"
     )
-    changes = [
-        raw_layer.RAW_PAGES.upsert(raw_layer.raw_pages(pages, load.attempts), runs),
+    return [
+        raw_layer.land_pages(tables, pages, runs),
         raw_layer.PAGE_MANIFESTS.upsert(raw_layer.page_manifest_documents(pages), runs),
         PAGE_WARNINGS.upsert(warnings, runs),
     ]
-    outdated = runs.select("run_id")
-    if purged is not None:
-        outdated = materialize(outdated.unionByName(purged))
-    changes += [
-        tables.upsert_ledger(name, rows, outdated) for name, rows in ledger_rows(load).items()
-    ]
-    if load.reports is not None:
-        files = load.reports.where("sound")
-        stored = raw_layer.raw_files(files, tables.read_or_empty("report_downloads"))
-        manifests = raw_layer.file_manifest_documents(raw_layer.file_lists(files))
-        ingested = _ingested_before(tables, runs).unionByName(ledger.ingested_file_rows(files))
-        changes += [
-            raw_layer.RAW_FILES.upsert(stored, runs),
-            raw_layer.FILE_MANIFESTS.upsert(manifests, runs),
-            Table("ingested_files").replace(ingested),
-        ]
-    return changes
 
 
-def _domain(data_domain: str) -> str:
-    return f"filter(domains, domain -> domain.data_domain = '{data_domain}')[0]"
+def _file_changes(tables: Workspace, load: Load) -> list[Change]:
+    if load.reports is None:
+        return []
+    runs, files = load.runs.select(RUN), load.reports.where("sound")
+    stored = raw_layer.raw_files(files, tables.read_or_empty("report_downloads"))
+    manifests = raw_layer.file_manifest_documents(raw_layer.file_lists(files))
+    ingested = _ingested_before(tables, runs).unionByName(ledger.ingested_file_rows(files))
+    return [
+        raw_layer.RAW_FILES.upsert(stored, runs),
+        raw_layer.FILE_MANIFESTS.upsert(manifests, runs),
+        Table("ingested_files").replace(ingested),
+    ]
 
 
-def _by_domain(runs: DataFrame) -> DataFrame:
-    return select(
-        extend(runs, domain="explode(domains)"),
-        *RUN,
-        data_domain="domain.data_domain",
-        ingestion_date="ingestion_date",
-        domain_status="domain.status",
-        pages_landed="domain.pages_landed",
-        records_count="domain.records_count",
-        run_status="run_status",
-    )
+def _ledger_changes(tables: Workspace, load: Load, purge: bool) -> list[Change]:
+    outdated = load.runs.select("run_id")
+    if purge:
+        outdated = materialize(outdated.unionByName(_expired_run_ids(tables, load)))
+    return [tables.upsert_ledger(name, rows, outdated) for name, rows in load.ledger_rows().items()]
 
 
-def _daily_report(feeds: DataFrame, runs: DataFrame, load: Load) -> DataFrame:
-    # There is one date per day of input, so the calendar bounds this array.
-    days = runs.agg(F.collect_set("ingestion_date")).scalar()
-    due = feeds.select("vendor", F.explode(days).alias("ingestion_date"), "kind")
-    found = summarize(
-        runs,
-        ["vendor", "ingestion_date"],
-        runs_found="count(*)",
-        run_id=f"max({struct(*RUN_ORDER)}).run_id",
-    )
-    ended = found.join(load.runs.select(*RUN, "run_status"), list(RUN), "left")
-    return select(
-        due.join(ended, ["vendor", "ingestion_date"], "left"),
-        "vendor",
-        "ingestion_date",
-        "kind",
-        runs_found="coalesce(runs_found, 0)",
-        run_id="run_id",
-        run_status="coalesce(run_status, IF(run_id IS NULL, 'not_run', 'locked'))",
+def _expired_run_ids(tables: Workspace, load: Load) -> DataFrame:
+    retention = (
+        load.runs.groupBy("vendor")
+        .agg(F.min("started_at").alias("load_started_at"))
+        .join(tables.read("feeds").select("vendor", "retention_days"), "vendor")
     )
+    runs = lookup(tables.read_or_empty("runs"), retention, ["vendor"], salt_by=["run_id"])
+    locks = tables.read_or_empty("vendor_locks")
+    return ledger.expired_runs(runs, locks, F.col("load_started_at")).select("run_id")

@@ -1,7 +1,7 @@
 """Applying the log of ledger writes to the ledger's tables.
 
-A merge commits the merged tables, the ids of the writes that it settled and the rows that it
-refused together. Settled writes are skipped from then on, so a merge can be run again at any time.
+A merge commits the merged tables together with the writes that it settled. Settled writes are
+skipped from then on, so a merge can be run again at any time.
 """
 
 from __future__ import annotations
@@ -9,97 +9,94 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coursekeep.functions.sql import case, literal, one_of
+from coursekeep.functions.common import first_match
 from coursekeep.operators import ledger_writes
-from coursekeep.operators.columns import extend, summarize
-from coursekeep.operators.ledger_writes import NEEDED_COLUMNS, OPERATIONS
+from coursekeep.operators.ledger_writes import NEEDED_COLUMNS, OPERATIONS, is_op, is_write
+from coursekeep.operators.sizes import measured
 from coursekeep.sources.lake import Table
 from coursekeep.sources.workspace import Workspace
 
-SETTLED_WRITES = Table("settled_writes")
-# Whole rows with their refusal: void, unknown_run for a page, or run_exists for a start.
-REFUSED_WRITES = Table("refused_writes")
+# Whole rows by outcome: applied, or else void, unknown_run for a page and run_exists for a start.
+SETTLED_WRITES = Table("settled_writes", partition_by=("outcome",))
+
+_MERGES = {
+    "runs": ledger_writes.merge_runs,
+    "checkpoints": ledger_writes.merge_checkpoints,
+    "run_courses": ledger_writes.merge_run_courses,
+    "run_domains": ledger_writes.merge_run_domains,
+    "ingested_files": ledger_writes.merge_ingested_files,
+}
 
 
 def merge_ledger(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Merge all five tables in one commit; counts the writes by table, operation and outcome."""
     tables = Workspace(spark, input_dir, lake_dir)
-    settled = _merge(tables, list(OPERATIONS))[SETTLED_WRITES.name]
-    table_name = case((one_of("op", ops), literal(name)) for name, ops in OPERATIONS.items())
-    return summarize(
-        extend(settled, table_name=table_name), ["table_name", "op", "outcome"], writes="count(*)"
+    _merge(tables, list(_MERGES))
+    table_name = first_match((is_op(*operations), name) for name, operations in OPERATIONS.items())
+    return (
+        tables.lake.last_written(SETTLED_WRITES.name)
+        .groupBy(table_name.alias("table_name"), "op", "outcome")
+        .agg(F.count("*").alias("writes"))
     )
 
 
 def merge_runs(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Apply starts, finishes and catalog flags to the runs, and return the merged table."""
-    return _merge(Workspace(spark, input_dir, lake_dir), ["runs"])["runs"]
+    return _merged_table(Workspace(spark, input_dir, lake_dir), "runs")
 
 
 def merge_checkpoints(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Upsert the completed and failed pages of known runs, and return the merged table."""
-    return _merge(Workspace(spark, input_dir, lake_dir), ["checkpoints"])["checkpoints"]
+    return _merged_table(Workspace(spark, input_dir, lake_dir), "checkpoints")
 
 
 def merge_run_courses(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Add absent courses to the work lists and mark existing ones; returns the merged table."""
-    return _merge(Workspace(spark, input_dir, lake_dir), ["run_courses"])["run_courses"]
+    return _merged_table(Workspace(spark, input_dir, lake_dir), "run_courses")
 
 
 def merge_run_domains(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Add absent domains and upsert their marks, and return the merged table."""
-    return _merge(Workspace(spark, input_dir, lake_dir), ["run_domains"])["run_domains"]
+    return _merged_table(Workspace(spark, input_dir, lake_dir), "run_domains")
 
 
 def merge_ingested_files(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Upsert the files taken in; returns the merged table with each row's ``change``."""
-    tables = Workspace(spark, input_dir, lake_dir)
-    merged = ledger_writes.merge_ingested_files(
-        tables.read_or_empty("ingested_files"), _unsettled_rows(tables)
-    )
-    _merge(tables, ["ingested_files"])
-    return merged
+    return _merge(Workspace(spark, input_dir, lake_dir), ["ingested_files"])["ingested_files"]
 
 
-def _unsettled_rows(tables: Workspace) -> DataFrame:
-    rows, settled = tables.read("ledger_writes"), tables.stored(SETTLED_WRITES.name)
-    return rows if settled is None else rows.join(settled, "write_id", "left_anti")
+def _merged_table(tables: Workspace, name: str) -> DataFrame:
+    _merge(tables, [name])
+    return tables.read(name)
 
 
 def _merge(tables: Workspace, names: Sequence[str]) -> dict[str, DataFrame]:
-    """Merge some tables, and return what was written by table name."""
-    rows = _unsettled_rows(tables)
-    judged = extend(rows, refusal=f"IF({ledger_writes.is_write()}, NULL, 'void')")
+    """Merge some tables, and return the plan of each."""
+    rows = tables.read("ledger_writes")
+    if (settled := tables.stored(SETTLED_WRITES.name)) is not None:
+        rows = rows.join(settled, "write_id", "left_anti")
     if "runs" in names or "checkpoints" in names:
         judged = ledger_writes.judge_writes(tables.read_or_empty("runs"), rows)
-    merges = {
-        "runs": lambda stored: ledger_writes.merge_runs(stored, rows),
-        "checkpoints": lambda stored: ledger_writes.merge_checkpoints(stored, judged),
-        "run_courses": lambda stored: ledger_writes.merge_run_courses(stored, rows),
-        "run_domains": lambda stored: ledger_writes.merge_run_domains(stored, rows),
-        "ingested_files": lambda stored: ledger_writes.merge_ingested_files(stored, rows),
-    }
-    changes = [
-        Table(name).replace(merges[name](tables.read_or_empty(name)).drop("change"))
-        for name in names
-    ]
+    else:
+        judged = rows.withColumn("refusal", F.when(~is_write(), "void"))
 
     # Rows with an unknown operation belong to no table; whichever merge meets them settles them.
     operations = [operation for name in names for operation in OPERATIONS[name]]
-    handled = judged.where(f"{one_of('op', operations)} OR NOT {one_of('op', NEEDED_COLUMNS)}")
-    settled = handled.selectExpr("write_id", "op", "coalesce(refusal, 'applied') AS outcome")
-    refused = handled.where("refusal IS NOT NULL").select(*rows.columns, "refusal")
-    changes += [
-        SETTLED_WRITES.append(settled.distinct()),
-        REFUSED_WRITES.append(refused.distinct()),
-    ]
-    return dict(zip((change.table.name for change in changes), tables.commit(*changes)))
+    handled = measured(judged.where(is_op(*operations) | ~is_op(*NEEDED_COLUMNS)))
+    outcome = F.coalesce("refusal", F.lit("applied")).alias("outcome")
+    merged = {name: _MERGES[name](tables.read_or_empty(name), handled) for name in names}
+    tables.commit(
+        *(Table(name).replace(table.drop("change")) for name, table in merged.items()),
+        SETTLED_WRITES.append(handled.select(*rows.columns, outcome).distinct()),
+    )
+    return merged

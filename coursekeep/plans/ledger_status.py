@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coursekeep.functions.sql import let, literal, struct, zero_if_null
-from coursekeep.operators import ledger
-from coursekeep.operators.columns import extend, select, summarize, union_all
-from coursekeep.operators.joins import lookup
-from coursekeep.operators.ledger import IS_COMPLETED, IS_FAILURE, IS_TERMINAL, IS_TO_DO
+from coursekeep.functions.common import is_true, quotient, sum_if
+from coursekeep.functions.outcomes import has_status, is_completed, is_failure, is_to_do
+from coursekeep.functions.times import instant
+from coursekeep.operators.joins import lookup, union_all
 from coursekeep.operators.ordering import OrderedGroups, keep_last
 from coursekeep.operators.sizes import measured
 from coursekeep.schemas import RUN_ORDER
 from coursekeep.settings import LEDGER_AS_OF
 from coursekeep.sources.workspace import Workspace
 
+_RECORD_COUNTS = ("catalog_records", "enrollment_records")
 _COURSE_COUNTS = ("courses_succeeded", "courses_failed")
-_RECORD_COUNTS = {
-    "catalog_records": ledger.records_in("course_catalog"),
-    "enrollment_records": ledger.records_in("learning_history"),
-}
 
 
 def latest_run_status(
@@ -29,23 +26,17 @@ def latest_run_status(
 ) -> DataFrame:
     """Each feed's latest run with its record and course counts; nulls if it never ran."""
     tables = Workspace(spark, input_dir, lake_dir)
-    latest = keep_last(tables.read("runs"), ["vendor"], RUN_ORDER)
-    records = summarize(
-        tables.read("checkpoints").where(IS_COMPLETED),
-        ["run_id"],
-        **_RECORD_COUNTS,
-        total_records="sum(records_count)",
+    records = (
+        _completed_checkpoints(tables)
+        .groupBy("run_id")
+        .agg(*_record_counts(), F.sum("records_count").alias("total_records"))
     )
-    courses = ledger.course_outcomes(tables.read("run_courses"))
-    summaries = select(
-        latest.join(records, "run_id", "left").join(courses, "run_id", "left"),
-        "vendor",
-        "run_id",
-        "status",
-        "started_at",
-        "finished_at",
-        "error_message",
-        *zero_if_null(*_RECORD_COUNTS, "total_records", *_COURSE_COUNTS),
+    summaries = (
+        keep_last(tables.read("runs"), ["vendor"], RUN_ORDER)
+        .drop("catalog_completed")
+        .join(records, "run_id", "left")
+        .join(_course_counts(tables), "run_id", "left")
+        .fillna(0)
     )
     return tables.read("feeds").select("vendor").join(summaries, "vendor", "left")
 
@@ -53,98 +44,82 @@ def latest_run_status(
 def run_summaries(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None, *, run_id: str | None = None
 ) -> DataFrame:
-    """Every run, or one, with the records of its completed pages by domain and its course counts."""
+    """Every run, or one, with the records of its completed pages by domain, and its courses."""
     tables = Workspace(spark, input_dir, lake_dir)
-    domains = summarize(
-        tables.read("checkpoints").where(IS_COMPLETED),
-        ["run_id", "data_domain"],
-        records_count="sum(records_count)",
-    )
-    records = summarize(
-        domains,
-        ["run_id"],
-        records_by_domain=f"sort_array(collect_list({struct('data_domain', 'records_count')}))",
-        **_RECORD_COUNTS,
+    by_domain = F.sort_array(F.collect_list(F.struct("data_domain", "records_count")))
+    records = (
+        _domain_records(tables).groupBy("run_id").agg(by_domain.alias("domains"), *_record_counts())
     )
-    courses = ledger.course_outcomes(tables.read("run_courses"))
-    summaries = select(
-        tables.read("runs").join(records, "run_id", "left").join(courses, "run_id", "left"),
-        "run_id",
-        "vendor",
-        "status",
-        "coalesce(records_by_domain, array()) AS records_by_domain",
-        *zero_if_null(*_RECORD_COUNTS, *_COURSE_COUNTS),
+    summaries = (
+        tables.read("runs")
+        .join(records, "run_id", "left")
+        .join(_course_counts(tables), "run_id", "left")
+        .withColumn("records_by_domain", F.coalesce("domains", F.array()))
+        .select("run_id", "vendor", "status", "records_by_domain", *_RECORD_COUNTS, *_COURSE_COUNTS)
+        .fillna(0)
     )
-    return summaries if run_id is None else summaries.where(f"run_id = {literal(run_id)}")
+    return summaries if run_id is None else summaries.where(F.col("run_id") == run_id)
 
 
 def pending_work(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Each run's domains and courses that are worth another try, and whether any failed for good."""
+    """Each run's domains and courses that are worth another try, and if any failed for good."""
     tables = Workspace(spark, input_dir, lake_dir)
 
     def open_items(table: str, item: str) -> DataFrame:
-        to_do = f"sort_array(collect_list(IF({IS_TO_DO}, {item}, NULL))) AS to_do"
-        state = struct(to_do, f"bool_or({IS_TERMINAL}) AS has_terminal")
-        unfinished = tables.read(table).where(f"{IS_TO_DO} OR {IS_TERMINAL}")
-        return summarize(unfinished, ["run_id"], **{table: state})
+        is_terminal = has_status("terminal_failed")
+        state = F.struct(
+            F.sort_array(F.collect_list(F.when(is_to_do(), F.col(item)))).alias("to_do"),
+            F.bool_or(is_terminal).alias("has_terminal"),
+        )
+        unfinished = tables.read(table).where(is_to_do() | is_terminal)
+        return unfinished.groupBy("run_id").agg(state.alias(table))
 
-    runs = (
+    return (
         tables.read("runs")
         .join(open_items("run_domains", "data_domain"), "run_id", "left")
         .join(open_items("run_courses", "course_id"), "run_id", "left")
-    )
-    return select(
-        runs,
-        "run_id",
-        "vendor",
-        domains_to_process="coalesce(run_domains.to_do, array())",
-        courses_to_process="coalesce(run_courses.to_do, array())",
-        has_terminal_domain="run_domains.has_terminal IS TRUE",
-        has_terminal_course="run_courses.has_terminal IS TRUE",
+        .select(
+            "run_id",
+            "vendor",
+            F.coalesce("run_domains.to_do", F.array()).alias("domains_to_process"),
+            F.coalesce("run_courses.to_do", F.array()).alias("courses_to_process"),
+            is_true(F.col("run_domains.has_terminal")).alias("has_terminal_domain"),
+            is_true(F.col("run_courses.has_terminal")).alias("has_terminal_course"),
+        )
     )
 
 
 def resume_offsets(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """For each unfinished chain of a learning-management or skills run, the offset to go on at."""
     tables = Workspace(spark, input_dir, lake_dir)
-    feeds = tables.read("feeds").where("kind IN ('lms', 'skills')")
-    accounts = feeds.select("vendor", "kind", "page_size")
-    runs = lookup(tables.read("runs"), accounts, ["vendor"], salt_by=["run_id"])
-    catalogs = select(
-        tables.read("runs").where("NOT catalog_completed"),
-        "run_id",
-        data_domain="'course_catalog'",
-        course_id="''",
-        kind="'lms'",
-    )
-    courses = select(
-        tables.read("run_courses").where(IS_TO_DO),
-        "run_id",
-        "course_id",
-        data_domain="'learning_history'",
-        kind="'lms'",
-    )
-    domains = select(
-        tables.read("run_domains").where(IS_TO_DO),
-        "run_id",
-        "data_domain",
-        course_id="''",
-        kind="'skills'",
-    )
     chain = ["run_id", "data_domain", "course_id"]
-    chains = lookup(union_all(catalogs, courses, domains), runs, ["run_id", "kind"], salt_by=chain)
-    done = summarize(
-        tables.read("checkpoints").where(IS_COMPLETED),
-        chain,
-        pages_done="count(*)",
-        last_offset="max(page_offset)",
+
+    def open_chains(table: str, condition: Column, **constants: str) -> DataFrame:
+        columns = {name: F.lit(value) for name, value in constants.items()}
+        return tables.read(table).where(condition).withColumns(columns).select(*chain, "kind")
+
+    lacks_catalog = ~F.col("catalog_completed")
+    unfinished = union_all(
+        open_chains("runs", lacks_catalog, kind="lms", data_domain="course_catalog", course_id=""),
+        open_chains("run_courses", is_to_do(), kind="lms", data_domain="learning_history"),
+        open_chains("run_domains", is_to_do(), kind="skills", course_id=""),
+    )
+    accounts = tables.read("feeds").select("vendor", "kind", "page_size")
+    runs = lookup(tables.read("runs"), accounts, ["vendor"], salt_by=["run_id"])
+    done = (
+        _completed_checkpoints(tables)
+        .groupBy(chain)
+        .agg(F.count("*").alias("pages_done"), F.max("page_offset").alias("last_offset"))
     )
-    return select(
-        chains.join(done, chain, "left"),
-        *chain,
-        *zero_if_null("pages_done"),
-        next_offset="""
-            IF(kind = 'lms', coalesce(last_offset + page_size, 0), coalesce(last_offset + 1, 1))""",
+    last = F.col("last_offset")
+    next_record = F.coalesce(last + F.col("page_size"), F.lit(0))
+    next_page = F.coalesce(last + 1, F.lit(1))
+    next_offset = F.when(F.col("kind") == "lms", next_record).otherwise(next_page)
+    return (
+        lookup(unfinished, runs, ["run_id", "kind"], salt_by=chain)
+        .join(done, chain, "left")
+        .select(*chain, "pages_done", next_offset.alias("next_offset"))
+        .fillna(0)
     )
 
 
@@ -152,19 +127,17 @@ def orphan_row_audit(spark: SparkSession, input_dir: str, lake_dir: str | None =
     """Count, by table and missing key, the rows whose run is gone or whose vendor has no feed."""
     tables = Workspace(spark, input_dir, lake_dir)
 
+    def uses(table: str, key: str) -> DataFrame:
+        rows = F.count_distinct("response_id") if table == "responses" else F.count("*")
+        counts = tables.read(table).groupBy(key).agg(rows.alias("row_count"))
+        return counts.withColumn("table_name", F.lit(table))
+
     def orphans(problem: str, parent: str, key: str, *children: str) -> DataFrame:
-        uses = [
-            summarize(
-                select(tables.read(child), "*", table_name=literal(child), missing_key=key),
-                ["table_name", "missing_key"],
-                row_count="count(DISTINCT response_id)" if child == "responses" else "count(*)",
-            )
-            for child in children
-        ]
-        known = select(tables.read(parent), missing_key=key)
-        missing = union_all(*uses).join(known, "missing_key", "left_anti")
-        return select(
-            missing, "table_name", f"'{problem}' AS problem", "missing_key", "row_count"
+        return (
+            union_all(*(uses(child, key) for child in children))
+            .join(tables.read(parent), key, "left_anti")
+            .withColumns({"problem": F.lit(problem), "missing_key": F.col(key)})
+            .select("table_name", "problem", "missing_key", "row_count")
         )
 
     by_run = ("checkpoints", "run_courses", "run_domains", "vendor_locks")
@@ -185,24 +158,30 @@ def vendor_freshness(
 ) -> DataFrame:
     """Each configured vendor's last success, the failed runs since, and whether it is overdue."""
     tables = Workspace(spark, input_dir, lake_dir)
-    runs = extend(tables.read("runs"), place=struct(*RUN_ORDER))
-    successes = summarize(runs.where("status = 'succeeded'"), ["vendor"], success="max(place)")
-    failed_since = "status IN ('failed', 'partial_failure') AND (place > success) IS NOT FALSE"
-    history = summarize(
-        lookup(runs, measured(successes), ["vendor"], salt_by=["run_id"], how="left"),
-        ["vendor", "success"],
-        run_count="count(*)",
-        failures_since=f"count_if({failed_since})",
+    runs, place, success = tables.read("runs"), F.struct(*RUN_ORDER), F.col("success")
+    successes = (
+        runs.where(has_status("succeeded")).groupBy("vendor").agg(F.max(place).alias("success"))
     )
-    deadline = f"timestampadd(HOUR, {-overdue_after_hours}, {literal(now)})"
-    return select(
-        tables.read("feeds").where("configured").join(history, "vendor", "left"),
-        "vendor",
-        *zero_if_null("run_count"),
-        last_success_run_id="success.run_id",
-        last_success_at="success.started_at",
-        failures_since="coalesce(failures_since, 0)",
-        overdue=f"(success.started_at < {deadline}) IS NOT FALSE",
+    failed_since = has_status("failed", "partial_failure") & (success.isNull() | (place > success))
+    history = (
+        lookup(runs, measured(successes), ["vendor"], salt_by=["run_id"], how="left")
+        .groupBy("vendor", "success")
+        .agg(F.count("*").alias("run_count"), F.count_if(failed_since).alias("failures_since"))
+    )
+    is_fresh = success["started_at"] >= instant(now - timedelta(hours=overdue_after_hours))
+    return (
+        tables.read("feeds")
+        .where("configured")
+        .join(history, "vendor", "left")
+        .select(
+            "vendor",
+            "run_count",
+            success["run_id"].alias("last_success_run_id"),
+            success["started_at"].alias("last_success_at"),
+            "failures_since",
+            (~is_true(is_fresh)).alias("overdue"),
+        )
+        .fillna(0)
     )
 
 
@@ -212,31 +191,32 @@ def chronic_course_failures(
     """Courses that failed in several runs, with their longest and current streaks of failures."""
     tables = Workspace(spark, input_dir, lake_dir)
     tries = lookup(
-        tables.read("run_courses").where(f"{IS_COMPLETED} OR {IS_FAILURE}"),
+        tables.read("run_courses").where(is_completed() | is_failure()),
         tables.read("runs").select("vendor", *RUN_ORDER),
         ["run_id"],
         salt_by=["course_id"],
     )
     course = ["vendor", "course_id"]
+    failure = F.when(is_failure(), F.struct(*RUN_ORDER, "error_message"))
     # Each success opens a new streak, which holds the failures that follow it.
-    numbered = OrderedGroups.of(tries, course, RUN_ORDER).running_sum("streak", f"int{IS_COMPLETED}")
-    streaks = summarize(
-        numbered.rows,
-        [*course, "streak"],
-        streak_tries="count(*)",
-        streak_length=f"count_if({IS_FAILURE})",
-        last_failure=f"max(IF({IS_FAILURE}, {struct(*RUN_ORDER, 'error_message')}, NULL))",
-    )
-    courses = summarize(
-        streaks,
-        course,
-        tries="sum(streak_tries)",
-        failures="sum(streak_length)",
-        longest_streak="max(streak_length)",
-        current_streak="max_by(streak_length, streak)",
-        last_error="max(last_failure).error_message",
+    in_streaks = OrderedGroups.of(tries, course, RUN_ORDER).running_sum("streak", is_completed())
+    return (
+        in_streaks.rows.groupBy(*course, "streak")
+        .agg(
+            F.count("*").alias("tries"),
+            F.count_if(is_failure()).alias("length"),
+            F.max(failure).alias("last_failure"),
+        )
+        .groupBy(course)
+        .agg(
+            F.sum("tries").alias("tries"),
+            F.sum("length").alias("failures"),
+            F.max("length").alias("longest_streak"),
+            F.max_by("length", "streak").alias("current_streak"),
+            F.max("last_failure")["error_message"].alias("last_error"),
+        )
+        .where(F.col("failures") >= min_failures)
     )
-    return courses.where(f"failures >= {min_failures}")
 
 
 def record_volume_anomalies(
@@ -252,26 +232,46 @@ def record_volume_anomalies(
     The usual number is the median over the vendor's preceding succeeded runs.
     """
     tables = Workspace(spark, input_dir, lake_dir)
-    totals = summarize(
-        tables.read("checkpoints").where(IS_COMPLETED),
-        ["run_id", "data_domain"],
-        records_count="sum(records_count)",
+    runs = tables.read("runs").where(has_status("succeeded")).select("vendor", *RUN_ORDER)
+    volumes = OrderedGroups.of(
+        _domain_records(tables).join(runs, "run_id"), ["vendor", "data_domain"], RUN_ORDER
+    ).preceding("earlier", "records_count", baseline_runs)
+    ranked, known = F.sort_array("earlier").cast("array<double>"), F.size("earlier")
+    median = (F.get(ranked, quotient(known - 1, 2)) + F.get(ranked, quotient(known, 2))) / 2
+    volume, baseline = F.col("records_count"), F.col("baseline")
+    verdict = (
+        F.when(baseline.isNull(), "unknown")
+        .when(volume < baseline / 2, "drop")
+        .when(volume > baseline * 2, "spike")
+        .otherwise("normal")
+    )
+    return volumes.rows.withColumn("baseline", F.when(known >= min_baseline_runs, median)).select(
+        "run_id", "data_domain", "vendor", volume, baseline, verdict.alias("verdict")
     )
-    runs = tables.read("runs").where("status = 'succeeded'").select("vendor", *RUN_ORDER)
-    volumes = OrderedGroups.of(totals.join(runs, "run_id"), ["vendor", "data_domain"], RUN_ORDER)
-    middle = "(double(ranked[(size(ranked) - 1) DIV 2]) + ranked[size(ranked) DIV 2]) / 2"
-    median = let("ranked", "sort_array(earlier)", middle)
-    compared = select(
-        volumes.preceding("earlier", "records_count", baseline_runs).rows,
-        "run_id",
-        "data_domain",
-        "vendor",
-        "records_count",
-        baseline=f"IF(size(earlier) >= {max(min_baseline_runs, 1)}, {median}, NULL)",
+
+
+def _completed_checkpoints(tables: Workspace) -> DataFrame:
+    return tables.read("checkpoints").where(is_completed())
+
+
+def _domain_records(tables: Workspace) -> DataFrame:
+    total = F.sum("records_count").alias("records_count")
+    return _completed_checkpoints(tables).groupBy("run_id", "data_domain").agg(total)
+
+
+def _record_counts() -> list[Column]:
+    return [
+        sum_if(F.col("data_domain") == data_domain, "records_count").alias(name)
+        for name, data_domain in zip(_RECORD_COUNTS, ("course_catalog", "learning_history"))
+    ]
+
+
+def _course_counts(tables: Workspace) -> DataFrame:
+    return (
+        tables.read("run_courses")
+        .groupBy("run_id")
+        .agg(
+            F.count_if(is_completed()).alias("courses_succeeded"),
+            F.count_if(is_failure()).alias("courses_failed"),
+        )
     )
-    verdict = """CASE
-        WHEN baseline IS NULL THEN 'unknown'
-        WHEN records_count < baseline / 2 THEN 'drop'
-        WHEN records_count > baseline * 2 THEN 'spike'
-        ELSE 'normal' END"""
-    return extend(compared, verdict=verdict)

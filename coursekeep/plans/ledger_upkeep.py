@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coursekeep.functions import outcomes
-from coursekeep.functions.sql import literal, zero_if_null
+from coursekeep.functions.common import sum_if
+from coursekeep.functions.outcomes import has_status, is_completed, is_failure
+from coursekeep.functions.times import instant
 from coursekeep.operators import ledger
-from coursekeep.operators.columns import extend, select, summarize, union_all
-from coursekeep.operators.joins import lookup
-from coursekeep.operators.ledger import IS_COMPLETED, IS_FAILURE, IS_PENDING, IS_TERMINAL
+from coursekeep.operators.joins import lookup, union_all
 from coursekeep.schemas import RUN_TABLES
 from coursekeep.session import materialize
 from coursekeep.settings import LEDGER_AS_OF
@@ -35,27 +36,19 @@ def stale_lock_sweep(
     tables = Workspace(spark, input_dir, lake_dir)
     locks = tables.read("vendor_locks")
     judged = ledger.judge_locks(locks, tables.read("feeds"), now)
-    abandoned = summarize(judged, ["run_id"], abandoned="bool_or(stale)")
-    reclaimed = "abandoned AND status = 'running'"
-    runs = extend(
-        tables.read("runs").join(abandoned, "run_id", "left"),
-        status=f"IF({reclaimed}, 'failed', status)",
-        finished_at=f"IF({reclaimed}, {literal(now)}, finished_at)",
-        error_message=f"IF({reclaimed}, {literal(RECLAIMED_MESSAGE)}, error_message)",
-    )
-    swept, _ = tables.commit(
+    abandoned = judged.groupBy("run_id").agg(F.bool_or("stale").alias("abandoned"))
+    reclaimed = F.col("abandoned") & has_status("running")
+    ending = {"status": "failed", "finished_at": instant(now), "error_message": RECLAIMED_MESSAGE}
+    updates = {name: F.when(reclaimed, new).otherwise(F.col(name)) for name, new in ending.items()}
+    runs = tables.read("runs").join(abandoned, "run_id", "left").withColumns(updates)
+    tables.commit(
         Table("runs").replace(runs.drop("abandoned")),
         Table("vendor_locks").replace(judged.where("NOT stale").select(locks.columns)),
     )
-    return select(
-        judged.join(swept.drop("vendor"), "run_id", "left"),
-        "vendor",
-        "run_id",
-        "last_seen_at",
-        "stale",
-        "status AS run_status",
-        "finished_at",
-        "error_message",
+    return (
+        judged.join(tables.read("runs").select("run_id", *ending), "run_id", "left")
+        .select("vendor", "run_id", "last_seen_at", "stale", *ending)
+        .withColumnRenamed("status", "run_status")
     )
 
 
@@ -75,23 +68,20 @@ def ledger_retention_purge(
     before = {name: tables.read(name) for name in RUN_TABLES}
     retention = tables.read("feeds").select("vendor", "retention_days")
     runs = lookup(before["runs"], retention, ["vendor"], salt_by=["run_id"], how="left")
-    expired = ledger.expired_runs(runs, tables.read("vendor_locks"), literal(now))
+    expired = ledger.expired_runs(runs, tables.read("vendor_locks"), instant(now))
     purged = materialize(expired.select("run_id", "vendor", "finished_at"))
-    tables.commit(
-        *(
-            Table(name).replace(rows.join(purged, "run_id", "left_anti"))
-            for name, rows in before.items()
-        )
+    after = {name: rows.join(purged, "run_id", "left_anti") for name, rows in before.items()}
+    tables.commit(*(Table(name).replace(rows) for name, rows in after.items()))
+
+    def rows_per_run(table: str, name: str) -> DataFrame:
+        return before[table].groupBy("run_id").agg(F.count("*").alias(name))
+
+    return (
+        purged.join(rows_per_run("checkpoints", "checkpoints_deleted"), "run_id", "left")
+        .join(rows_per_run("run_courses", "courses_deleted"), "run_id", "left")
+        .join(rows_per_run("run_domains", "domains_deleted"), "run_id", "left")
+        .fillna(0)
     )
-    counted = {
-        "checkpoints_deleted": "checkpoints",
-        "courses_deleted": "run_courses",
-        "domains_deleted": "run_domains",
-    }
-    for column, name in counted.items():
-        counts = summarize(before[name], ["run_id"], **{column: "count(*)"})
-        purged = purged.join(counts, "run_id", "left")
-    return select(purged, "run_id", "vendor", "finished_at", *zero_if_null(*counted))
 
 
 def lock_heartbeat_migration(
@@ -102,10 +92,10 @@ def lock_heartbeat_migration(
     A table from before heartbeats existed is read with nulls in that column.
     """
     tables = Workspace(spark, input_dir, lake_dir)
-    migrated = extend(
-        tables.read("vendor_locks"),
-        heartbeat_at="coalesce(heartbeat_at, acquired_at)",
-        backfilled="heartbeat_at IS NULL",
+    migrated = (
+        tables.read("vendor_locks")
+        .withColumn("backfilled", F.isnull("heartbeat_at"))
+        .withColumn("heartbeat_at", F.coalesce("heartbeat_at", "acquired_at"))
     )
     tables.commit(Table("vendor_locks").replace(migrated.drop("backfilled")))
     return migrated
@@ -116,30 +106,38 @@ def close_detail_domains(
 ) -> DataFrame:
     """The status that each pending course_detail domain has earned by its catalog and courses."""
     tables = Workspace(spark, input_dir, lake_dir)
-    is_catalog = "data_domain = 'course_catalog'"
-    runs = summarize(
-        tables.read("run_domains").where("data_domain IN ('course_catalog', 'course_detail')"),
-        ["run_id"],
-        is_open=f"bool_or(NOT {is_catalog} AND {IS_PENDING})",
-        catalog_failed=f"bool_or({is_catalog} AND {IS_FAILURE})",
-        catalog_completed=f"bool_or({is_catalog} AND {IS_COMPLETED})",
+    is_catalog = F.col("data_domain") == "course_catalog"
+    open_details = (
+        tables.read("run_domains")
+        .where(is_catalog | ((F.col("data_domain") == "course_detail") & has_status("pending")))
+        .groupBy("run_id")
+        .agg(
+            F.bool_or(~is_catalog).alias("is_open"),
+            F.bool_or(is_catalog & is_failure()).alias("catalog_failed"),
+            F.bool_or(is_catalog & is_completed()).alias("catalog_completed"),
+        )
+        .where("is_open")
     )
-    courses = summarize(
-        tables.read("run_courses"),
-        ["run_id"],
-        courses="count(*)",
-        courses_pending=f"count_if({IS_PENDING})",
-        courses_failed=f"count_if({IS_FAILURE})",
-        courses_terminal=f"count_if({IS_TERMINAL})",
+    courses = (
+        tables.read("run_courses")
+        .groupBy("run_id")
+        .agg(
+            F.count("*").alias("courses"),
+            F.count_if(has_status("pending")).alias("courses_pending"),
+            F.count_if(is_failure()).alias("courses_failed"),
+            F.count_if(has_status("terminal_failed")).alias("courses_terminal"),
+        )
     )
-    return select(
-        runs.where("is_open").join(courses, "run_id", "left"),
-        "run_id",
-        *zero_if_null("courses", "courses_pending", "courses_failed"),
-        new_status=f"""CASE
-            WHEN catalog_failed THEN 'terminal_failed'
-            WHEN NOT catalog_completed OR courses_pending > 0 THEN 'pending'
-            ELSE {outcomes.course_rollup("courses_failed", "courses_terminal")} END""",
+    new_status = (
+        F.when(F.col("catalog_failed"), "terminal_failed")
+        .when(~F.col("catalog_completed") | (F.col("courses_pending") > 0), "pending")
+        .otherwise(outcomes.course_rollup(F.col("courses_failed"), F.col("courses_terminal")))
+    )
+    return (
+        open_details.join(courses, "run_id", "left")
+        .withColumn("new_status", new_status)
+        .select("run_id", "courses", "courses_pending", "courses_failed", "new_status")
+        .fillna(0)
     )
 
 
@@ -151,32 +149,36 @@ def close_interrupted_runs(
     The units are courses for a learning-management run, whose catalog comes first, else domains.
     """
     tables = Workspace(spark, input_dir, lake_dir)
-    running = tables.read("runs").where("status = 'running'")
-    kinds = tables.read("feeds").select("vendor", "kind")
-    runs = lookup(running, kinds, ["vendor"], salt_by=["run_id"])
-    broken_pages = tables.read("checkpoints").where(
-        f"data_domain = 'course_catalog' AND NOT {IS_COMPLETED}"
+    running = tables.read("runs").where(has_status("running")).drop("status")
+    kinds = tables.read("feeds").select("vendor", "kind", (F.col("kind") == "lms").alias("is_lms"))
+    broken_catalogs = (
+        tables.read("checkpoints")
+        .where((F.col("data_domain") == "course_catalog") & ~is_completed())
+        .select("run_id", F.lit(True).alias("catalog_broke"))
+        .distinct()
     )
-    parts = union_all(
-        select(running, "run_id", part="'run'"),
-        select(tables.read("run_courses"), "run_id", "status", part="'course'"),
-        select(tables.read("run_domains"), "run_id", "status", "data_domain", part="'domain'"),
-        select(broken_pages, "run_id", part="'broken_catalog'"),
+    units = union_all(
+        tables.read("run_courses").withColumn("is_lms", F.lit(True)),
+        tables.read("run_domains").withColumn("is_lms", F.lit(False)),
     )
-    counted = summarize(parts, parts.columns, part_count="count(*)")
-    units = extend(
-        counted.join(runs.select("run_id", "kind", "catalog_completed"), "run_id"),
-        status="IF(part = IF(kind = 'lms', 'course', 'domain'), status, NULL)",
+    unit_counts = units.groupBy("run_id", "is_lms", "data_domain", "status").count()
+
+    is_lms, pending = F.col("is_lms"), sum_if(has_status("pending"), "count")
+    lacks_catalog = is_lms & ~F.col("catalog_completed")
+    new_status = (
+        F.when(lacks_catalog & F.col("catalog_broke"), "failed")
+        .when(lacks_catalog | (pending > 0) | (~is_lms & (F.count("status") == 0)), "running")
+        .otherwise(outcomes.run_rollup(failed=is_failure()))
     )
-    closed = summarize(
-        units,
-        ["run_id", "kind", "catalog_completed"],
-        units_pending=f"sum(IF({IS_PENDING}, part_count, 0))",
-        units_failed=f"sum(IF({IS_FAILURE}, part_count, 0))",
-        new_status=f"""CASE
-            WHEN kind = 'lms' AND NOT catalog_completed
-                THEN IF(bool_or(part = 'broken_catalog'), 'failed', 'running')
-            WHEN count_if({IS_PENDING}) > 0 OR kind <> 'lms' AND count(status) = 0 THEN 'running'
-            ELSE {outcomes.run_rollup(IS_FAILURE)} END""",
+    return (
+        lookup(running, kinds, ["vendor"], salt_by=["run_id"])
+        .join(broken_catalogs, "run_id", "left")
+        .join(unit_counts, ["run_id", "is_lms"], "left")
+        .groupBy("run_id", "kind", "is_lms", "catalog_completed", "catalog_broke")
+        .agg(
+            pending.alias("units_pending"),
+            sum_if(is_failure(), "count").alias("units_failed"),
+            new_status.alias("new_status"),
+        )
+        .drop("is_lms", "catalog_completed", "catalog_broke")
     )
-    return closed.drop("catalog_completed")

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coursekeep.functions.sql import struct
+from coursekeep.functions.common import is_true, sum_if
 from coursekeep.functions.text import not_blank
 from coursekeep.operators import walk
-from coursekeep.operators.columns import extend, select, summarize
+from coursekeep.operators.joins import union_all
 from coursekeep.operators.ordering import OrderedGroups
 from coursekeep.operators.pages import read_pages, typed_records, with_runs
-from coursekeep.schemas import ATTEMPT_ORDER, REQUEST, RUN
+from coursekeep.schemas import ATTEMPT_ORDER, CHAIN, REQUEST, RUN, RUN_COURSE
 from coursekeep.sources.workspace import Workspace
-from coursekeep.vendors import envelopes as vendors
+from coursekeep.vendors import ENVELOPES, PAGED_CATALOGS, business, envelopes_of, video
+from coursekeep.vendors.cursors import CursorEnvelope
+from coursekeep.vendors.envelope import by_envelope, integer_parameter
 
 
 def next_page_offsets(
@@ -20,21 +23,13 @@ def next_page_offsets(
 ) -> DataFrame:
     """For each well-formed page that pages by counts and flags, the offset that follows it."""
     tables = Workspace(spark, input_dir, lake_dir)
-    envelopes = vendors.envelopes_of("lms", "skills", "codelab")
-    pages = read_pages(
-        tables.read("responses"),
-        tables.read("feeds"),
-        envelopes,
-        next_offset=walk.next_offset(envelopes),
-    )
-    return select(
-        pages.where("well_formed"),
-        "response_id",
-        "kind",
-        "data_domain",
-        "page_offset",
-        "next_offset",
-        is_last="next_offset IS NULL",
+    responses, feeds = tables.read("responses"), tables.read("feeds")
+    envelopes = envelopes_of("lms", "skills", "codelab")
+    return (
+        read_pages(responses, feeds, envelopes, next_offset=walk.next_offset(envelopes))
+        .where("well_formed")
+        .select("response_id", "kind", "data_domain", "page_offset", "next_offset")
+        .withColumn("is_last", F.isnull("next_offset"))
     )
 
 
@@ -43,14 +38,13 @@ def next_page_cursors(
 ) -> DataFrame:
     """For each page that pages by cursor, whether it is last, malformed, not_advancing or next."""
     tables = Workspace(spark, input_dir, lake_dir)
-    envelopes = [envelope for envelope in vendors.ENVELOPES if "cursor" in envelope.findings]
-    pages = read_pages(
-        tables.read("responses"),
-        tables.read("feeds"),
-        envelopes,
-        current_start=f"IF({vendors.VIDEO_HISTORY.applies}, {vendors.ACTIVITY_START}, page_offset)",
+    envelopes = [envelope for envelope in ENVELOPES if isinstance(envelope, CursorEnvelope)]
+    start = by_envelope(envelopes, lambda envelope: envelope.current_start())
+    return (
+        read_pages(tables.read("responses"), tables.read("feeds"), envelopes, current_start=start)
+        .where("is_object")
+        .select("response_id", "current_start", "cursor.*")
     )
-    return select(pages.where("is_object"), "response_id", "current_start", "cursor.*")
 
 
 def catalog_running_totals(
@@ -61,27 +55,19 @@ def catalog_running_totals(
     A pull stops at an empty page or once it has the declared count; later pages are ``past_end``.
     """
     tables = Workspace(spark, input_dir, lake_dir)
-    pages = read_pages(
-        tables.read("responses"),
-        tables.read("feeds"),
-        [vendors.BUSINESS_CATALOG],
-        declared_count=vendors.BUSINESS_CATALOG.declared_total,
+    responses, feeds = tables.read("responses"), tables.read("feeds")
+    declared = business.CATALOG.declared_total()
+    pages = (
+        read_pages(responses, feeds, [business.CATALOG], declared_count=declared)
+        .where("well_formed")
+        .select(*REQUEST, "response_id", "records_count", "declared_count")
     )
-    stops = "(records_count = 0 OR received >= declared_count) IS TRUE"
-    counts = select(
-        pages.where("well_formed"), *REQUEST, "response_id", "records_count", "declared_count"
-    )
-    totals = walk.received_so_far(counts)
-    return select(
-        totals.running_sum("stops_so_far", f"int({stops})").rows,
-        "response_id",
-        *RUN,
-        "page_offset",
-        "records_count",
-        "received",
-        "declared_count",
-        stops=stops,
-        past_end=f"stops_so_far > int({stops})",
+    stops = is_true((F.col("records_count") == 0) | (F.col("received") >= F.col("declared_count")))
+    totals = walk.received_so_far(pages).running_sum("stops_so_far", stops)
+    return totals.rows.select(
+        *("response_id", *RUN, "page_offset", "records_count", "received", "declared_count"),
+        stops.alias("stops"),
+        (F.col("stops_so_far") > stops.cast("int")).alias("past_end"),
     )
 
 
@@ -93,11 +79,19 @@ def page_chain_audit(spark: SparkSession, input_dir: str, lake_dir: str | None =
     """
     tables = Workspace(spark, input_dir, lake_dir)
     attempts = with_runs(tables.read("responses"), tables.read("feeds"))
-    return walk.chain_verdicts(
-        walk.walk_answers(attempts, vendors.ENVELOPES),
-        good_pages="count_if(reached AND well_formed)",
-        records_count="sum(IF(reached AND well_formed, records_count, 0))",
-        stray_pages="count_if(is_json AND NOT reached)",
+    linked = walk.LinkedAnswers.read(attempts, ENVELOPES)
+    starts = linked.answers.select(*CHAIN, walk.first_offset(ENVELOPES).alias("page_offset"))
+    fetched = linked.answers.select(*CHAIN, F.col("is_json").alias("is_page"))
+    return (
+        union_all(linked.walk(starts), fetched)
+        .groupBy(CHAIN)
+        .agg(
+            F.max("ending").alias("verdict"),
+            F.max("page_offset").alias("end_offset"),
+            F.count_if("well_formed").alias("good_pages"),
+            sum_if(F.col("well_formed"), "records_count").alias("records_count"),
+            (F.count_if("is_page") - F.count_if("is_json")).alias("stray_pages"),
+        )
     )
 
 
@@ -110,32 +104,31 @@ def declared_total_check(
     ``repeats`` show how many.
     """
     tables = Workspace(spark, input_dir, lake_dir)
-    envelopes = vendors.PAGED_CATALOGS
     pages = read_pages(
         tables.read("responses"),
         tables.read("feeds"),
-        envelopes,
-        records=typed_records(envelopes, ["course_id"]),
-        declared_total=vendors.by_envelope(envelopes, lambda envelope: envelope.declared_total),
-    )
-    listed = pages.where("well_formed").selectExpr(
-        *RUN,
-        f"{struct(*ATTEMPT_ORDER, 'declared_total')} AS page",
-        "posexplode_outer(records.course_id) AS (position, course_id)",
+        PAGED_CATALOGS,
+        records=typed_records(PAGED_CATALOGS, ["course_id"]),
+        declared_total=by_envelope(PAGED_CATALOGS, lambda envelope: envelope.declared_total()),
     )
-    courses = summarize(listed, [*RUN, "course_id"], page="max(page)", listings="count(position)")
-    totals = summarize(
-        extend(courses, has_id=not_blank("course_id")),
-        RUN,
-        declared_total="max(page).declared_total",
-        records_count="sum(listings)",
-        without_id="sum(IF(has_id, 0, listings))",
-        distinct_ids="count_if(has_id)",
+    courses = (
+        pages.where("well_formed")
+        .select(
+            *RUN,
+            F.struct(*ATTEMPT_ORDER, "declared_total").alias("page"),
+            F.posexplode_outer("records.course_id").alias("position", "course_id"),
+        )
+        .groupBy(RUN_COURSE)
+        .agg(F.max("page").alias("page"), F.count("position").alias("listings"))
     )
-    return extend(
-        totals,
-        repeats="records_count - without_id - distinct_ids",
-        shortfall="try_subtract(declared_total, distinct_ids)",
+    has_id, declared = not_blank("course_id"), F.max("page")["declared_total"]
+    return courses.groupBy(RUN).agg(
+        declared.alias("declared_total"),
+        F.sum("listings").alias("records_count"),
+        sum_if(~has_id, "listings").alias("without_id"),
+        F.count_if(has_id).alias("distinct_ids"),
+        (sum_if(has_id, "listings") - F.count_if(has_id)).alias("repeats"),
+        F.try_subtract(declared, F.count_if(has_id)).alias("shortfall"),
     )
 
 
@@ -148,30 +141,24 @@ def activity_sequence_audit(
     number may have overwritten a different page.
     """
     tables = Workspace(spark, input_dir, lake_dir)
-    pages = read_pages(
-        tables.read("responses"),
-        tables.read("feeds"),
-        [vendors.VIDEO_HISTORY],
-        window_start=vendors.integer_parameter("startedAt"),
-        start=vendors.integer_parameter("start"),
+    place = F.struct(
+        integer_parameter("startedAt").alias("window"), integer_parameter("start").alias("start")
     )
-    placed = select(
-        pages.where("storable AND window_start IS NOT NULL AND start IS NOT NULL"),
-        *RUN,
-        "page_offset",
-        place=struct("window_start", "start"),
+    pages = (
+        read_pages(tables.read("responses"), tables.read("feeds"), [video.HISTORY], place=place)
+        .where("storable AND place.window IS NOT NULL AND place.start IS NOT NULL")
+        .select(*RUN, "page_offset", "place")
     )
     numbered = (
-        OrderedGroups.of(placed, RUN, ["place", "page_offset"])
-        .preceding("before", "place", 1)
-        .running_sum("number", "int(place IS DISTINCT FROM get(before, 0))")
+        OrderedGroups.of(pages, RUN, ["place", "page_offset"])
+        .lag("before", "place")
+        .running_sum("number", ~F.equal_null("place", "before"))
     )
-    return summarize(
-        numbered.rows,
-        RUN,
-        pages="count(*)",
-        window_count="count_if(place.window_start IS DISTINCT FROM get(before, 0).window_start)",
-        last_number="max(number)",
-        misnumbered="count_if(page_offset <> number)",
-        first_misnumbered="min(IF(page_offset <> number, page_offset, NULL))",
+    misnumbered = F.when(F.col("page_offset") != F.col("number"), F.col("page_offset"))
+    return numbered.rows.groupBy(RUN).agg(
+        F.count("*").alias("pages"),
+        F.count_if(~F.equal_null("place.window", "before.window")).alias("window_count"),
+        F.max("number").alias("last_number"),
+        F.count(misnumbered).alias("misnumbered"),
+        F.min(misnumbered).alias("first_misnumbered"),
     )

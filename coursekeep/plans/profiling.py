@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coursekeep.functions import json_values as js
+from coursekeep.functions.outcomes import size_bytes
 from coursekeep.functions.text import not_blank
-from coursekeep.operators.columns import extend, select, summarize
-from coursekeep.operators.pages import SIZE_BYTES, read_pages, read_records
+from coursekeep.operators.pages import read_pages, read_records
 from coursekeep.sources.workspace import Workspace
-from coursekeep.vendors.envelopes import ENVELOPES, HISTORIES, by_envelope
+from coursekeep.vendors import ENVELOPES, HISTORIES
+from coursekeep.vendors.envelope import by_envelope
 
 # Sketches with 2^14 registers have a standard error of 0.8 percent.
 LEARNER_SKETCH_BITS = 14
@@ -21,29 +23,29 @@ def record_field_profile(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Every top-level field and JSON type in the records of any page: how often, by whom, when."""
+
+    def tagged_fields(record: Column) -> Column:
+        return F.map_entries(F.transform_values(record, lambda _, value: js.type_tag(value)))
+
     tables = Workspace(spark, input_dir, lake_dir)
     records = by_envelope(ENVELOPES, lambda envelope: envelope.record_list("MAP<STRING, VARIANT>"))
-    tagged = f"map_entries(transform_values(record, (name, value) -> {js.type_tag('value')}))"
-    pages = read_pages(
-        tables.read("responses"),
-        tables.read("feeds"),
-        fields=f"flatten(transform(array_compact({records}), record -> {tagged}))",
-    )
+    fields = F.flatten(F.transform(F.array_compact(records), tagged_fields))
     field = ["kind", "data_domain", "field_name"]
-    by_vendor = summarize(
-        pages.selectExpr("*", "inline(fields) AS (field_name, type_tag)"),
-        [*field, "type_tag", "vendor"],
-        records="count(*)",
-        first_seen="min(fetched_at)",
-        last_seen="max(fetched_at)",
+    by_vendor = (
+        read_pages(tables.read("responses"), tables.read("feeds"), fields=fields)
+        .select("*", F.inline("fields").alias("field_name", "type_tag"))
+        .groupBy(*field, "type_tag", "vendor")
+        .agg(
+            F.count("*").alias("records"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+        )
     )
-    return summarize(
-        extend(by_vendor, json_type=js.type_name("type_tag")),
-        [*field, "json_type"],
-        records="sum(records)",
-        vendor_count="count(DISTINCT vendor)",
-        first_seen="min(first_seen)",
-        last_seen="max(last_seen)",
+    return by_vendor.groupBy(*field, js.type_name(F.col("type_tag")).alias("json_type")).agg(
+        F.sum("records").alias("records"),
+        F.count_distinct("vendor").alias("vendor_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
 
 
@@ -52,20 +54,15 @@ def approx_distinct_learners(
 ) -> DataFrame:
     """Records and estimated distinct learners per vendor kind, by UTC month and over ``all``."""
     tables = Workspace(spark, input_dir, lake_dir)
-    records = read_records(
-        tables.read("responses"), tables.read("feeds"), HISTORIES, ["user_id", "occurred_at"]
-    )
-    active = select(
-        records.where(f"{not_blank('user_id')} AND occurred_at IS NOT NULL"),
-        "kind",
-        learner="xxhash64(vendor, user_id)",
-        period="explode(array(left(string(date(occurred_at)), 7), 'all'))",
-    )
-    return summarize(
-        active,
-        ["kind", "period"],
-        records="count(*)",
-        learners=f"hll_sketch_estimate(hll_sketch_agg(learner, {LEARNER_SKETCH_BITS}))",
+    responses, feeds = tables.read("responses"), tables.read("feeds")
+    month = F.col("occurred_at").cast("date").cast("string").substr(1, len("YYYY-MM"))
+    sketch = F.hll_sketch_agg(F.xxhash64("vendor", "user_id"), LEARNER_SKETCH_BITS)
+    return (
+        read_records(responses, feeds, HISTORIES, ["user_id", "occurred_at"])
+        .where(not_blank("user_id") & F.isnotnull("occurred_at"))
+        .withColumn("period", F.explode(F.array(month, F.lit("all"))))
+        .groupBy("kind", "period")
+        .agg(F.count("*").alias("records"), F.hll_sketch_estimate(sketch).alias("learners"))
     )
 
 
@@ -74,14 +71,12 @@ def approx_payload_quantiles(
 ) -> DataFrame:
     """The largest page and estimated median, 95th and 99th percentile size per kind and domain."""
     tables = Workspace(spark, input_dir, lake_dir)
-    pages = read_pages(tables.read("responses"), tables.read("feeds"), size_bytes=SIZE_BYTES)
-    quantiles = f"percentile_approx(size_bytes, array(0.5, 0.95, 0.99), {QUANTILE_ACCURACY})"
-    return summarize(
-        pages,
-        ["kind", "data_domain"],
-        pages="count(*)",
-        max_bytes="max(size_bytes)",
-        p50_bytes=f"{quantiles}[0]",
-        p95_bytes=f"{quantiles}[1]",
-        p99_bytes=f"{quantiles}[2]",
+    pages = read_pages(tables.read("responses"), tables.read("feeds"), size_bytes=size_bytes())
+    quantiles = F.percentile_approx("size_bytes", [0.5, 0.95, 0.99], QUANTILE_ACCURACY)
+    return pages.groupBy("kind", "data_domain").agg(
+        F.count("*").alias("pages"),
+        F.max("size_bytes").alias("max_bytes"),
+        quantiles[0].alias("p50_bytes"),
+        quantiles[1].alias("p95_bytes"),
+        quantiles[2].alias("p99_bytes"),
     )

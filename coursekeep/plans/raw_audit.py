@@ -7,34 +7,48 @@ root. Manifests that were repaired into the lake take the place of the stored on
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coursekeep.functions.layout import MANIFEST_NAME
+from coursekeep.functions import layout
+from coursekeep.functions.outcomes import checksum, is_completed
 from coursekeep.operators import stored_objects
-from coursekeep.operators.columns import extend, select, summarize, union_all
-from coursekeep.operators.ledger import CHECKPOINT_KEY, IS_COMPLETED
-from coursekeep.operators.pages import SHA256
+from coursekeep.operators.joins import union_all
+from coursekeep.schemas import CHECKPOINT_KEY
 from coursekeep.session import materialize
 from coursekeep.sources.folders import read_objects
 from coursekeep.sources.lake import Table
 from coursekeep.sources.workspace import Workspace
 
-PATH_COLUMNS = ("vendor", "data_domain", "ingestion_date", "run_id", "course_id", "page_offset")
-
-SCANNED_OBJECTS = Table("scanned_objects", partition_by=("ingestion_date",), sort_by=("object_path",))
+SCANNED_OBJECTS = Table(
+    "scanned_objects", partition_by=("ingestion_date",), sort_by=("object_path",)
+)
 # It has the columns of stored_objects; each payload is a manifest as JSON.
 REPAIRED_MANIFESTS = Table("repaired_manifests")
 
+_HOLDS_DATA = "object_type IN ('page', 'report')"
+
 
 def scan_raw_layer(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None, *, raw_dir: str | None = None
 ) -> DataFrame:
     """List every file with what its path says, and write the pages and reports into one table."""
     tables = Workspace(spark, input_dir, lake_dir)
-    objects = stored_objects.classify(_objects(tables, raw_dir))
-    listing = ("object_path", "object_type", *PATH_COLUMNS, "size_bytes", "modified_at")
-    payloads = select(objects.where("object_type IN ('page', 'report')"), *listing, "raw_payload")
+    in_layout = F.col("object_type") != "litter"
+    spelled_out = {
+        **layout.folder_columns(F.col("folder")),
+        "page_offset": layout.page_offset(F.col("file_name")),
+    }
+    objects = _objects(tables, raw_dir).select(
+        "object_path",
+        "object_type",
+        *(F.when(in_layout, value).alias(name) for name, value in spelled_out.items()),
+        "size_bytes",
+        "modified_at",
+        "raw_payload",
+    )
+    payloads = objects.where(_HOLDS_DATA)
     tables.commit(SCANNED_OBJECTS.upsert(payloads, payloads.select("object_path")))
-    return select(objects, *listing)
+    return objects.drop("raw_payload")
 
 
 def read_stored_manifests(
@@ -47,22 +61,26 @@ def read_stored_manifests(
 def verify_raw_layer(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None, *, raw_dir: str | None = None
 ) -> DataFrame:
-    """For each file stored or listed: ok, missing_file, unlisted, no_checksum or checksum_mismatch."""
+    """Judge each file that is stored, or listed in a manifest.
+
+    The verdict is ok, missing_file, unlisted, no_checksum or checksum_mismatch.
+    """
     objects = _objects(Workspace(spark, input_dir, lake_dir), raw_dir)
     file = ["folder", "file_name"]
-    payloads = stored_objects.classify(objects).where("object_type IN ('page', 'report')")
-    stored = select(payloads, *file, "size_bytes", stored_sha256=SHA256)
-    entries = stored_objects.manifest_entries(objects).where("file_name IS NOT NULL")
-    return summarize(
-        union_all(stored, select(entries, *file, "entry_type", "sha256")),
-        file,
-        verdict="""CASE
-            WHEN count(size_bytes) = 0 THEN 'missing_file'
-            WHEN count(entry_type) = 0 THEN 'unlisted'
-            WHEN count(sha256) = 0 THEN 'no_checksum'
-            WHEN array_contains(collect_set(sha256), max(stored_sha256)) THEN 'ok'
-            ELSE 'checksum_mismatch' END""",
-        size_bytes="max(size_bytes)",
+    stored = objects.where(_HOLDS_DATA).select(*file, "size_bytes", checksum().alias("actual"))
+    listed = stored_objects.manifest_entries(objects).where("file_name IS NOT NULL")
+    # All entries that name a file come from one manifest, which bounds their set of checksums.
+    verdict = (
+        F.when(F.count("size_bytes") == 0, "missing_file")
+        .when(F.count("entry_type") == 0, "unlisted")
+        .when(F.count("sha256") == 0, "no_checksum")
+        .when(F.array_contains(F.collect_set("sha256"), F.max("actual")), "ok")
+        .otherwise("checksum_mismatch")
+    )
+    return (
+        union_all(stored, listed)
+        .groupBy(file)
+        .agg(verdict.alias("verdict"), F.max("size_bytes").alias("size_bytes"))
     )
 
 
@@ -79,45 +97,47 @@ def repair_page_manifests(
     folders = materialize(stored_objects.folder_repairs(stored_objects.page_repairs(objects)))
     repaired = stored_objects.repaired_manifests(folders, objects)
     tables.commit(REPAIRED_MANIFESTS.upsert(repaired, repaired.select("object_path")))
-    counts = [column for column in folders.columns if column.startswith("entries_")]
-    return select(folders, "folder", *counts, offsets="entries.page_offset")
+    counts = (f"entries_{repair}" for repair in stored_objects.REPAIRS)
+    return folders.select("folder", *counts, F.col("entries.page_offset").alias("offsets"))
 
 
 def reconcile_ledger_with_raw_layer(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None, *, raw_dir: str | None = None
 ) -> DataFrame:
-    """Per stored run and domain, the pages both completed and stored, and those only one of the two.
+    """Per stored run and domain, the pages both completed and stored, and those only one of these.
 
     ``count_differs`` counts matched pages whose manifest gives another number of records.
     """
     tables = Workspace(spark, input_dir, lake_dir)
     objects = _objects(tables, raw_dir)
-    slot = ["folder", "page_offset"]
-    entries = select(stored_objects.page_entries(objects), *slot, listed_count="records_count")
-    stored = extend(
-        stored_objects.page_files(objects).join(entries, slot, "left"),
-        course_id="coalesce(course_id, '')",
-    )
-    completed = tables.read("checkpoints").where(IS_COMPLETED)
-    slots = summarize(
-        union_all(
-            select(stored, *CHECKPOINT_KEY, "listed_count", is_file="true"),
-            select(completed, *CHECKPOINT_KEY, "records_count"),
-        ),
-        CHECKPOINT_KEY,
-        stored="count(is_file) > 0",
-        completed="count(records_count) > 0",
-        differs="min(listed_count) <> min(records_count) OR max(listed_count) <> min(records_count)",
+    files = (
+        stored_objects.page_files(objects)
+        .join(stored_objects.page_entries(objects), ["folder", "page_offset"], "left")
+        .withColumns(layout.folder_columns(F.col("folder")))
+        .select(*CHECKPOINT_KEY, "listed_count", F.lit(True).alias("is_file"))
+        .fillna({"course_id": ""})
     )
-    domains = summarize(
-        slots,
-        ["run_id", "data_domain"],
-        matched="count_if(stored AND completed)",
-        ledger_only="count_if(NOT stored)",
-        stored_only="count_if(NOT completed)",
-        count_differs="count_if(differs)",
+    checkpoints = tables.read("checkpoints").where(is_completed())
+    recorded = F.min("records_count")
+    differs = (F.min("listed_count") != recorded) | (F.max("listed_count") != recorded)
+    stored, completed = F.col("stored"), F.col("completed")
+    return (
+        union_all(files, checkpoints)
+        .groupBy(CHECKPOINT_KEY)
+        .agg(
+            (F.count("is_file") > 0).alias("stored"),
+            recorded.isNotNull().alias("completed"),
+            differs.alias("differs"),
+        )
+        .groupBy("run_id", "data_domain")
+        .agg(
+            F.count_if(stored & completed).alias("matched"),
+            F.count_if(~stored).alias("ledger_only"),
+            F.count_if(~completed).alias("stored_only"),
+            F.count_if("differs").alias("count_differs"),
+        )
+        .where("matched + stored_only > 0")
     )
-    return domains.where("matched + stored_only > 0")
 
 
 def _objects(tables: Workspace, raw_dir: str | None) -> DataFrame:
@@ -126,9 +146,8 @@ def _objects(tables: Workspace, raw_dir: str | None) -> DataFrame:
         objects = materialize(read_objects(tables.spark, raw_dir))
     else:
         objects = tables.read("stored_objects")
-    repaired = tables.stored(REPAIRED_MANIFESTS.name)
-    if repaired is None:
-        return objects
-    is_manifest = f"endswith(object_path, '/{MANIFEST_NAME}')"
-    intact = objects.where(is_manifest).join(repaired, "object_path", "left_anti")
-    return union_all(objects.where(f"NOT {is_manifest}"), intact, repaired)
+    if (repaired := tables.stored(REPAIRED_MANIFESTS.name)) is not None:
+        is_manifest = F.col("object_path").endswith(layout.MANIFEST_NAME)
+        intact = objects.where(is_manifest).join(repaired, "object_path", "left_anti")
+        objects = union_all(objects.where(~is_manifest), intact, repaired)
+    return stored_objects.classify(objects)

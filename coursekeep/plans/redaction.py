@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coursekeep.functions import json_values as js
 from coursekeep.functions.redaction import redacted_parameter_values, redacted_text
-from coursekeep.functions.sql import one_of
-from coursekeep.operators.columns import extend, select
 from coursekeep.operators.joins import lookup
-from coursekeep.operators.sizes import spread
+from coursekeep.operators.sizes import is_small
 from coursekeep.sources.workspace import Workspace
 
 
@@ -23,13 +22,13 @@ def redact_error_text(
     tables = Workspace(spark, input_dir, lake_dir)
     errors = tables.read("responses").where("error_text IS NOT NULL")
     secrets = tables.read("feeds").select("vendor", "secrets")
-    redacted = extend(
-        lookup(errors, secrets, ["vendor"], salt_by=["response_id"], how="left"),
-        redacted_text=redacted_text("error_text", "secrets", strict=strict),
+    text = F.col("error_text")
+    return (
+        lookup(errors, secrets, ["vendor"], salt_by=["response_id"], how="left")
+        .withColumn("redacted_text", redacted_text(text, F.col("secrets"), strict=strict))
+        .select("response_id", "redacted_text", (F.col("redacted_text") != text).alias("changed"))
+        .distinct()
     )
-    return select(
-        redacted, "response_id", "redacted_text", changed="redacted_text <> error_text"
-    ).distinct()
 
 
 def redact_request_parameters(
@@ -37,16 +36,20 @@ def redact_request_parameters(
 ) -> DataFrame:
     """One row per attempt and parameter value at any depth, with sensitive ones blanked out."""
     responses = Workspace(spark, input_dir, lake_dir).read("responses")
-    attempts = spread(responses.select("response_id", "request_parameters"), ["response_id"])
-    values = attempts.distinct().selectExpr(
-        "response_id", f"inline({redacted_parameter_values('request_parameters')})"
-    )
-    is_plain = one_of(js.type_tag("value"), js.STRING_TAGS + js.INTEGER_TAGS + js.BOOLEAN_TAGS)
-    return select(
-        values,
-        "response_id",
-        "key_path",
-        value_text=f"IF({is_plain}, CAST(value AS STRING), NULL)",
-        value_json="to_json(value)",
-        redacted="redacted",
+    attempts = responses.select("response_id", "request_parameters")
+    if is_small(attempts):
+        # These rows are tiny but slow to open up, so Spark would leave them all to one task.
+        attempts = attempts.repartition(spark.sparkContext.defaultParallelism, "response_id")
+    value = F.col("value")
+    is_plain = js.has_type(value, "string", "integer", "boolean")
+    return (
+        attempts.distinct()
+        .select("response_id", F.inline(redacted_parameter_values(F.col("request_parameters"))))
+        .select(
+            "response_id",
+            "key_path",
+            F.when(is_plain, value.cast("string")).alias("value_text"),
+            F.to_json(value).alias("value_json"),
+            "redacted",
+        )
     )

@@ -4,27 +4,33 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from coursekeep.functions import csv_text
-from coursekeep.functions.sql import let, literal
-from coursekeep.functions.times import iso_date, local_hour, micros_between
+from coursekeep.functions.times import iso_date, local_hour, seconds_between
 from coursekeep.operators import calendars, ledger, raw_layer
-from coursekeep.operators.columns import extend, select, summarize
-from coursekeep.operators.downloads import IS_SOUND, REPORT, check_downloads, with_ingestion_date
-from coursekeep.operators.load_ledger import report_checkpoints
+from coursekeep.operators.downloads import check_downloads, verdict, with_ingestion_date
 from coursekeep.operators.ordering import keep_first, keep_last
-from coursekeep.operators.sizes import spread
-from coursekeep.schemas import DOWNLOAD_ORDER
+from coursekeep.schemas import CHECKPOINT_KEY, DOWNLOAD_ORDER, REPORT, RUN_REPORT
 from coursekeep.session import materialize
 from coursekeep.settings import LEDGER_AS_OF, LOADS_AS_OF, TIME_ZONE
 from coursekeep.sources.lake import Table
 from coursekeep.sources.workspace import Workspace
+from coursekeep.vendors import business
 
 INVALID_CALENDARS = Table("invalid_calendars")
 REPORT_ROWS = Table("report_rows")
 MALFORMED_REPORT_RECORDS = Table("malformed_report_records")
 
+# The header names under which each column may come, the preferred one first.
+HEADER_NAMES = {
+    "learner_id": ("employee_id", "user_id"),
+    "course_id": ("course_id",),
+    "status": ("status",),
+    "report_date": ("report_date",),
+}
+
 
 def missing_report_ranges(
     spark: SparkSession,
@@ -34,44 +40,47 @@ def missing_report_ranges(
     now: datetime = LEDGER_AS_OF,
 ) -> DataFrame:
     """The stretches of consecutive report dates that each account has not taken in yet."""
-    missing = _outstanding(Workspace(spark, input_dir, lake_dir), now)
     # Consecutive dates lie equally far from their ranks. The calendar bounds each account's dates.
-    rank = "row_number() OVER (PARTITION BY vendor ORDER BY report_date)"
-    stretches = summarize(
-        extend(missing, stretch=f"unix_date(report_date) - {rank}"),
-        ["vendor", "stretch"],
-        first_date="min(report_date)",
-        last_date="max(report_date)",
-        day_count="count(*)",
-        first_path="min_by(requested_path, report_date)",
+    rank = F.row_number().over(Window.partitionBy("vendor").orderBy("report_date"))
+    return (
+        _outstanding(Workspace(spark, input_dir, lake_dir), now)
+        .withColumn("stretch", F.unix_date("report_date") - rank)
+        .groupBy("vendor", "stretch")
+        .agg(
+            F.min("report_date").alias("first_date"),
+            F.max("report_date").alias("last_date"),
+            F.count("*").alias("day_count"),
+            F.min_by("requested_path", "report_date").alias("first_path"),
+        )
+        .drop("stretch")
     )
-    return stretches.drop("stretch")
 
 
 def report_delivery_lateness(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None, *, now: datetime = LOADS_AS_OF
 ) -> DataFrame:
-    """Whether each outstanding report was on_time for the next morning's cutoff, late or missing."""
+    """Whether each outstanding report was on_time for next morning's cutoff, late or missing."""
     tables = Workspace(spark, input_dir, lake_dir)
-    deliveries = summarize(
-        tables.read("report_downloads").where("error_kind IS NULL"),
-        REPORT,
-        delivered_at="min(modified_at)",
+    deliveries = (
+        tables.read("report_downloads")
+        .where("error_kind IS NULL")
+        .groupBy(REPORT)
+        .agg(F.min("modified_at").alias("delivered_at"))
     )
-    cutoff = local_hour("date_add(report_date, 1)", calendars.CUTOFF_HOUR, TIME_ZONE.get(spark))
-    due = extend(_outstanding(tables, now).join(deliveries, list(REPORT), "left"), cutoff_at=cutoff)
-    delay = f"{micros_between('cutoff_at', 'delivered_at')} DIV 1000000"
-    return select(
-        due,
-        "vendor",
-        "report_date",
-        "cutoff_at",
-        "delivered_at",
-        verdict="""CASE
-            WHEN delivered_at IS NULL THEN 'missing'
-            WHEN delivered_at <= cutoff_at THEN 'on_time'
-            ELSE 'late' END""",
-        seconds_late=f"IF(delivered_at <= cutoff_at, 0, {delay})",
+    cutoff = local_hour(F.date_add("report_date", 1), business.CUTOFF_HOUR, TIME_ZONE.get(spark))
+    delay = seconds_between(cutoff, F.col("delivered_at"))
+    lateness = F.when(delay <= 0, "on_time").when(delay > 0, "late").otherwise("missing")
+    return (
+        _outstanding(tables, now)
+        .join(deliveries, REPORT, "left")
+        .select(
+            "vendor",
+            "report_date",
+            cutoff.alias("cutoff_at"),
+            "delivered_at",
+            lateness.alias("verdict"),
+            F.when(delay <= 0, 0).otherwise(delay.cast("bigint")).alias("seconds_late"),
+        )
     )
 
 
@@ -84,34 +93,32 @@ def report_file_backfill(
     stop loses no file and takes none twice. Each report's ``outcome`` is taken, failed or untried.
     """
     tables = Workspace(spark, input_dir, lake_dir)
-    downloads = tables.read("report_downloads")
-    best = keep_first(
-        check_downloads(with_ingestion_date(downloads)), REPORT, ["NOT sound", *DOWNLOAD_ORDER]
-    )
-    reports = materialize(_outstanding(tables, now).join(best, list(REPORT), "left"))
-
-    taken = reports.where("sound")
-    checkpoints = report_checkpoints(
-        extend(taken, status="'completed'", error_message="CAST(NULL AS STRING)")
+    downloads, sound = tables.read("report_downloads"), F.col("sound")
+    checked = check_downloads(with_ingestion_date(downloads))
+    best = keep_first(checked, REPORT, [sound.desc(), *DOWNLOAD_ORDER])
+    reports = materialize(_outstanding(tables, now).join(best, REPORT, "left"))
+
+    taken = reports.where(sound)
+    completed = {"status": F.lit("completed"), "error_message": F.lit(None).cast("string")}
+    checkpoints = ledger.report_checkpoints(taken.withColumns(completed))
+    invalid = (
+        calendars.business_calendars(tables.read("feeds"), now)
+        .where("calendar_problem IS NOT NULL")
+        .select("vendor", "history_start", "calendar_problem")
     )
-    feeds = calendars.business_calendars(tables.read("feeds"), now)
-    invalid = feeds.where("calendar_problem IS NOT NULL")
     tables.commit(
-        INVALID_CALENDARS.replace(invalid.select("vendor", "history_start", "calendar_problem")),
-        raw_layer.RAW_FILES.upsert(
-            raw_layer.raw_files(taken, downloads), taken.select("run_id", *REPORT)
-        ),
-        tables.upsert_ledger("checkpoints", checkpoints, checkpoints.select(*ledger.CHECKPOINT_KEY)),
+        INVALID_CALENDARS.replace(invalid),
+        raw_layer.RAW_FILES.upsert(raw_layer.raw_files(taken, downloads), taken.select(RUN_REPORT)),
+        tables.upsert_ledger("checkpoints", checkpoints, checkpoints.select(CHECKPOINT_KEY)),
         tables.upsert_ledger("ingested_files", ledger.ingested_file_rows(taken)),
     )
-    return select(
-        reports,
+    return reports.select(
         "vendor",
         "report_date",
-        source_key="requested_path",
-        page_offset=calendars.REPORT_OFFSET,
-        outcome="CASE sound WHEN true THEN 'taken' WHEN false THEN 'failed' ELSE 'untried' END",
-        **{column: f"IF(sound, {column}, NULL)" for column in ("run_id", "file_size", "sha256")},
+        F.col("requested_path").alias("source_key"),
+        business.report_offset(F.col("report_date")).alias("page_offset"),
+        F.when(sound, "taken").when(~sound, "failed").otherwise("untried").alias("outcome"),
+        *(F.when(sound, F.col(name)).alias(name) for name in ("run_id", "file_size", "sha256")),
     )
 
 
@@ -124,10 +131,9 @@ def parse_report_rows(
     malformed: it goes to ``malformed_report_records`` as written. Returns both.
     """
     tables = Workspace(spark, input_dir, lake_dir)
-    sound = tables.read("report_downloads").where(IS_SOUND)
-    files = keep_last(spread(sound, REPORT), REPORT, DOWNLOAD_ORDER)
-    rows = materialize(_report_records(files))
-    reports = sound.select(*REPORT)
+    sound = tables.read("report_downloads").where(verdict() == "landed")
+    rows = materialize(_report_records(keep_last(sound, REPORT, DOWNLOAD_ORDER)))
+    reports = sound.select(REPORT)
     malformed = rows.where("malformed").select(*REPORT, "record_number", "record")
     tables.commit(
         REPORT_ROWS.upsert(rows.where("NOT malformed").drop("malformed", "record"), reports),
@@ -136,36 +142,30 @@ def parse_report_rows(
     return rows.drop("record")
 
 
-# The header names under which each column may come, the preferred one first.
-_HEADER_NAMES = {
-    "learner_id": ("employee_id", "user_id"),
-    "course_id": ("course_id",),
-    "status": ("status",),
-    "report_date": ("report_date",),
-}
-
-
 def _report_records(files: DataFrame) -> DataFrame:
-    names = f"transform({csv_text.fields('get(records, 0)')}, name -> {csv_text.field_value('name')})"
-    split = extend(select(files, *REPORT, records=csv_text.records("raw_payload")), header=names)
-    records = split.selectExpr(*REPORT, "header", "posexplode(records) AS (position, record)")
-    fields = extend(records.where("position > 0"), fields=csv_text.fields("record"))
-    malformed = "size(fields) <> size(header)"
-
-    def value(header_names: tuple[str, ...]) -> str:
-        places = (f"nullif(array_position(header, {literal(name)}), 0)" for name in header_names)
-        field = f"try_element_at(fields, int(coalesce({', '.join(places)})))"
-        return f"IF({malformed}, NULL, {csv_text.field_value(field)})"
-
-    values = {column: value(header_names) for column, header_names in _HEADER_NAMES.items()}
-    values["report_date"] = let("day", values["report_date"], iso_date("day"))
-    return select(
-        fields,
-        *REPORT,
-        record_number="bigint(position)",
-        malformed=malformed,
-        **values,
-        record=f"IF({malformed}, record, NULL)",
+    header = F.transform(csv_text.fields(F.get("records", 0)), csv_text.field_value)
+    malformed = F.size("fields") != F.size("header")
+
+    def value(names: tuple[str, ...]) -> Column:
+        places = (F.nullif(F.array_position("header", name), F.lit(0)) for name in names)
+        field = F.try_element_at("fields", F.coalesce(*places).cast("int"))
+        return F.when(~malformed, field)
+
+    return (
+        files.select(*REPORT, csv_text.records(F.col("raw_payload")).alias("records"))
+        .withColumn("header", header)
+        .select(*REPORT, "header", F.posexplode("records").alias("position", "record"))
+        .where("position > 0")
+        .withColumn("fields", csv_text.fields(F.col("record")))
+        .select(
+            *REPORT,
+            F.col("position").cast("bigint").alias("record_number"),
+            malformed.alias("malformed"),
+            *(value(names).alias(column) for column, names in HEADER_NAMES.items()),
+            F.when(malformed, F.col("record")).alias("record"),
+        )
+        .withColumns({column: csv_text.field_value(F.col(column)) for column in HEADER_NAMES})
+        .withColumn("report_date", iso_date(F.col("report_date")))
     )
 
 

@@ -2,31 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coursekeep.functions import json_values as js
+from coursekeep.functions.outcomes import is_successful_reply, size_bytes
 from coursekeep.functions.redaction import MAX_MESSAGE_LENGTH
-from coursekeep.operators.columns import extend, select, summarize
-from coursekeep.operators.ledger import CHECKPOINT_KEY
-from coursekeep.operators.load_ledger import page_checkpoints
-from coursekeep.operators.ordering import keep_last
-from coursekeep.operators.pages import SIZE_BYTES, read_answers, read_pages, with_feeds
+from coursekeep.operators.ledger import page_checkpoints
+from coursekeep.operators.ordering import keep_last, without_copies
+from coursekeep.operators.pages import read_pages
 from coursekeep.operators.raw_layer import with_payloads
-from coursekeep.operators.sizes import spread
-from coursekeep.schemas import ATTEMPT_ORDER, REQUEST, RUN
+from coursekeep.operators.sizes import leaves_cores_idle
+from coursekeep.schemas import ATTEMPT_ORDER, CHECKPOINT_KEY, REQUEST
 from coursekeep.session import materialize
 from coursekeep.sources.lake import Table
 from coursekeep.sources.workspace import Workspace
-from coursekeep.vendors import feed_rules
-from coursekeep.vendors.envelopes import (
-    EXTRA_KEY_PATHS,
-    LMS_CATALOG,
-    LMS_HISTORY,
-    Envelope,
-    envelopes_of,
-)
+from coursekeep.vendors import classroom, envelopes_of, lms, lms_schema
+from coursekeep.vendors.envelope import Envelope, by_envelope
 
-ACCEPTED_PAGES = Table("accepted_pages", partition_by=("data_domain",), sort_by=RUN)
+ACCEPTED_PAGES = Table(
+    "accepted_pages", partition_by=("data_domain",), sort_by=("vendor", "run_id")
+)
 QUARANTINED_PAGES = Table("quarantined_pages")
 
 
@@ -34,37 +30,36 @@ def payload_parse_check(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Count successful replies by shape: empty, not_utf8, not_json, object, array or scalar."""
-    responses = Workspace(spark, input_dir, lake_dir).read("responses")
-    replies = spread(responses.where("http_status BETWEEN 200 AND 299"), ["response_id"])
-    shapes = select(
-        extend(replies, document=js.parse("raw_payload")),
-        "response_id",
-        "vendor",
-        "data_domain",
-        size_bytes=SIZE_BYTES,
-        shape=f"""CASE
-            WHEN {js.is_object("document")} THEN 'object'
-            WHEN {js.is_list("document")} THEN 'array'
-            WHEN document IS NOT NULL THEN 'scalar'
-            WHEN {SIZE_BYTES} = 0 THEN 'empty'
-            WHEN is_valid_utf8(CAST(raw_payload AS STRING)) THEN 'not_json'
-            ELSE 'not_utf8' END""",
+    replies = Workspace(spark, input_dir, lake_dir).read("responses").where(is_successful_reply())
+    if leaves_cores_idle(replies):
+        replies = without_copies(replies, "response_id")
+    payload, document = F.col("raw_payload"), F.col("document")
+    shape = (
+        F.when(js.is_object(document), "object")
+        .when(js.is_list(document), "array")
+        .when(document.isNotNull(), "scalar")
+        .when(F.col("size_bytes") == 0, "empty")
+        .when(F.is_valid_utf8(payload.cast("string")), "not_json")
+        .otherwise("not_utf8")
     )
-    return summarize(
-        shapes.distinct(),
-        ["vendor", "data_domain", "shape"],
-        attempts="count(*)",
-        total_bytes="sum(size_bytes)",
-        first_response_id="min(response_id)",
+    return (
+        replies.withColumns({"document": js.parse(payload), "size_bytes": size_bytes()})
+        .select("response_id", "vendor", "data_domain", "size_bytes", shape.alias("shape"))
+        .distinct()
+        .groupBy("vendor", "data_domain", "shape")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.sum("size_bytes").alias("total_bytes"),
+            F.min("response_id").alias("first_response_id"),
+        )
     )
 
 
 def page_verdicts(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """For every page, whether it is well-formed, whether it is stored, and its number of records."""
+    """For every page, whether it is well-formed and stored, and its number of records."""
     tables = Workspace(spark, input_dir, lake_dir)
-    pages = read_pages(tables.read("responses"), tables.read("feeds"))
-    return select(
-        pages, "response_id", "kind", "data_domain", "well_formed", "storable", "records_count"
+    return read_pages(tables.read("responses"), tables.read("feeds")).select(
+        "response_id", "kind", "data_domain", "well_formed", "storable", "records_count"
     )
 
 
@@ -72,24 +67,30 @@ def course_contract_errors(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Every violation of the strict schema on learning-management catalog pages."""
-    return _violations(Workspace(spark, input_dir, lake_dir), LMS_CATALOG, "response_id")
+    return _violation_rows(Workspace(spark, input_dir, lake_dir), lms.CATALOG).drop("course_id")
 
 
 def enrollment_contract_errors(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Every violation of the strict schema on enrollment pages, with the course asked for."""
-    tables = Workspace(spark, input_dir, lake_dir)
-    return _violations(tables, LMS_HISTORY, "response_id", "course_id")
+    return _violation_rows(Workspace(spark, input_dir, lake_dir), lms.HISTORY)
+
+
+def _violations() -> Column:
+    return F.split("flaw", lms_schema.SEPARATOR)
 
 
-def _violations(tables: Workspace, envelope: Envelope, *page_columns: str) -> DataFrame:
-    pages = read_pages(tables.read("responses"), tables.read("feeds"), [envelope])
-    return select(
-        select(pages, *page_columns, violation="explode(violations)"),
-        *page_columns,
-        location="substring_index(violation, ':', 1)",
-        error_type="substring_index(violation, ':', -1)",
+def _violation_rows(tables: Workspace, envelope: Envelope) -> DataFrame:
+    return (
+        read_pages(tables.read("responses"), tables.read("feeds"), [envelope])
+        .withColumn("violation", F.explode(_violations()))
+        .select(
+            "response_id",
+            "course_id",
+            F.substring_index("violation", ":", 1).alias("location"),
+            F.substring_index("violation", ":", -1).alias("error_type"),
+        )
     )
 
 
@@ -102,57 +103,57 @@ def lms_page_quarantine(
     no records. Returns the quarantined pages with their violations.
     """
     tables = Workspace(spark, input_dir, lake_dir)
-    envelopes = envelopes_of("lms")
-    attempts = with_feeds(tables.read("responses"), tables.read("feeds"), envelopes)
+    responses = tables.read("responses")
     pages = materialize(
-        select(
-            read_answers(attempts, envelopes).where("is_json"),
-            *REQUEST,
-            *ATTEMPT_ORDER,
-            "records_count",
-            violations="bigint(size(violations))",
-            details="array_join(violations, ', ')",
+        read_pages(responses, tables.read("feeds"), envelopes_of("lms")).select(
+            *REQUEST, *ATTEMPT_ORDER, "records_count", "flaw"
         )
     )
-    accepted = pages.where("violations = 0").drop("violations", "details")
-    quarantined = pages.where("violations > 0")
-    failures = page_checkpoints(
-        extend(
-            quarantined,
-            status="'terminal_failed'",
-            error_message=f"left(details, {MAX_MESSAGE_LENGTH})",
-        )
+    accepted, quarantined = pages.where("flaw IS NULL"), pages.where("flaw IS NOT NULL")
+    failure = {
+        "status": F.lit("terminal_failed"),
+        "error_message": F.col("flaw").substr(1, MAX_MESSAGE_LENGTH),
+    }
+    failures = keep_last(
+        page_checkpoints(quarantined.withColumns(failure)), CHECKPOINT_KEY, ["finished_at", "vendor"]
     )
-    failures = keep_last(failures, CHECKPOINT_KEY, ["finished_at", "vendor"])
+    requests = pages.select(REQUEST)
     tables.commit(
-        ACCEPTED_PAGES.upsert(with_payloads(accepted, attempts, "response_id"), pages.select(*RUN)),
-        QUARANTINED_PAGES.upsert(
-            with_payloads(quarantined, attempts, "response_id"), pages.select(*RUN)
+        ACCEPTED_PAGES.upsert(
+            with_payloads(accepted.drop("flaw"), responses, "response_id"), requests
         ),
-        tables.upsert_ledger("checkpoints", failures, failures.select(*CHECKPOINT_KEY)),
+        QUARANTINED_PAGES.upsert(with_payloads(quarantined, responses, "response_id"), requests),
+        tables.upsert_ledger("checkpoints", failures, failures.select(CHECKPOINT_KEY)),
+    )
+    return quarantined.select(
+        "response_id",
+        F.size(_violations()).cast("bigint").alias("violations"),
+        F.col("flaw").alias("details"),
     )
-    return quarantined.select("response_id", "violations", "details")
 
 
 def schema_drift_paths(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """For each valid learning-management page with keys beyond its schema, the paths of those."""
-    tables = Workspace(spark, input_dir, lake_dir)
-    pages = read_pages(
-        tables.read("responses"), tables.read("feeds"), envelopes_of("lms"), paths=EXTRA_KEY_PATHS
+    tables, envelopes = Workspace(spark, input_dir, lake_dir), envelopes_of("lms")
+    paths = by_envelope(envelopes, lambda envelope: envelope.extra_key_paths)
+    return (
+        read_pages(tables.read("responses"), tables.read("feeds"), envelopes, paths=paths)
+        .where("size(paths) > 0")
+        .select("response_id", "vendor", "data_domain", "paths")
     )
-    return select(pages.where("size(paths) > 0"), "response_id", "vendor", "data_domain", "paths")
 
 
 def class_filter_validation(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Each classroom account's verdict on its filters, and the parameters that a load would send."""
+    """Each classroom account's verdict on its filters, and the parameters a load would send."""
     feeds = Workspace(spark, input_dir, lake_dir).read("feeds").where("kind = 'classroom'")
-    return select(
-        extend(feeds, verdict=feed_rules.class_filter_verdict()),
-        "vendor",
-        "verdict",
-        filters_sent=f"IF(verdict = 'ok', map_keys({feed_rules.given_class_filters()}), array())",
+    sent = (
+        F.when((F.col("verdict") == "ok") & value.isNotNull(), name)
+        for name, value in classroom.TRAINING_DATA.request_parameters().items()
+    )
+    return feeds.withColumn("verdict", classroom.filter_verdict()).select(
+        "vendor", "verdict", F.array_compact(F.array(*sent)).alias("filters_sent")
     )

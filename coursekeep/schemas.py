@@ -43,16 +43,22 @@ SCHEMAS = {
 }
 
 # A run pulls one vendor; a chain is one paged pull within it; a request asks for one page.
-RUN = ("vendor", "run_id")
-CHAIN = (*RUN, "data_domain", "course_id")
-REQUEST = (*CHAIN, "page_offset")
+RUN = ["vendor", "run_id"]
+RUN_DOMAIN = [*RUN, "data_domain"]
+RUN_COURSE = [*RUN, "course_id"]
+CHAIN = [*RUN_DOMAIN, "course_id"]
+REQUEST = [*CHAIN, "page_offset"]
+REPORT = ["vendor", "requested_path"]
+RUN_REPORT = [*RUN, "requested_path"]
+CHECKPOINT_KEY = ["run_id", "data_domain", "course_id", "page_offset"]
+INGESTED_FILE_KEY = ["vendor", "data_domain", "source_key"]
 
 # Total orders from oldest to newest.
-RUN_ORDER = ("started_at", "run_id")
-ATTEMPT_ORDER = ("fetched_at", "response_id")
-RECORD_ORDER = (*ATTEMPT_ORDER, "position")
-DOWNLOAD_ORDER = ("downloaded_at", "download_id")
-WRITE_ORDER = ("written_at", "write_id")
+RUN_ORDER = ["started_at", "run_id"]
+ATTEMPT_ORDER = ["fetched_at", "response_id"]
+RECORD_ORDER = [*ATTEMPT_ORDER, "position"]
+DOWNLOAD_ORDER = ["downloaded_at", "download_id"]
+WRITE_ORDER = ["written_at", "write_id"]
 
 # The ledger tables whose rows live and die with their run.
 RUN_TABLES = ("runs", "checkpoints", "run_courses", "run_domains")

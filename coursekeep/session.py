@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from coursekeep.sources.file_system import FileSystem
+
 Result = TypeVar("Result")
 
 SESSION_OPTIONS = {
@@ -58,11 +60,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a table in the shared folder, and read them from there.
 
-    The table outlives any executor, and gives later steps column pruning and its true size.
+    The table outlives any executor, and gives later steps column pruning and its true size. It is
+    removed when the application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
+    FileSystem(spark, folder).delete_on_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -14,22 +14,25 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coursekeep.operators.joins import join_on
 from coursekeep.session import materialize, run_together
+from coursekeep.sources.file_system import FileSystem
 
 JSON_OPTIONS = {
     "ignoreNullFields": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'",
 }
 
+# The batches of a table, each with the names of its files that later batches have replaced.
+Batches = dict[str, list[str]]
+
 
 class ConcurrentChangeError(RuntimeError):
     """Another job changed a table after this one read it. Running the job again is safe."""
@@ -59,6 +62,8 @@ class Table:
 
 @dataclass(frozen=True)
 class Change:
+    """What a job wants done to one table; see the methods of ``Table``."""
+
     table: Table
     rows: DataFrame
     whole_table: bool = False
@@ -71,7 +76,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self._files = _Files(spark, self.root)
+        self._files = FileSystem(spark, self.root)
         self._version, self._tables = self._newest_version()
 
     @property
@@ -82,16 +87,22 @@ class Lake:
         return name in self._tables
 
     def read(self, name: str) -> DataFrame:
-        return self._read_batches(name, self._tables[name]["batches"])
+        return self._scan(name, self._tables[name]["batches"]).drop("batch", "batch_file")
 
-    def commit(self, *changes: Change) -> list[DataFrame]:
-        """Apply changes to different tables at once, and return each one's rows as stored."""
+    def last_written(self, name: str) -> DataFrame:
+        """The rows that the last change of a table brought."""
+        *_, batch = self._tables[name]["batches"]
+        return self._scan(name, {batch: []}).drop("batch", "batch_file")
+
+    def commit(self, *changes: Change) -> None:
+        """Apply changes to different tables at once."""
         staged = run_together(self.spark, [partial(self._stage, change) for change in changes])
         self._publish({change.table.name: entry for change, entry in zip(changes, staged)})
-        return [
-            self._read_batches(change.table.name, entry["batches"][-1:])
-            for change, entry in zip(changes, staged)
-        ]
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many commits have added to as one batch of well-sized files."""
+        table = Table(**self._tables[name]["layout"])
+        self.commit(table.replace(self.read(name).hint("rebalance", *table.partition_by)))
 
     def unused_folders(self) -> list[str]:
         """Batches that were replaced or never published, those of running jobs included."""
@@ -101,30 +112,39 @@ class Lake:
 
     def _stage(self, change: Change) -> dict:
         """Write the batches of a change and describe the table that they will make."""
-        table = change.table
-        batches = []
+        table, batches = change.table, {}
         if self.has(table.name) and not change.whole_table:
             batches = self._tables[table.name]["batches"]
             if change.outdated_keys is not None:
                 batches = self._without_keys(table, batches, change.outdated_keys)
         return {
-            "format": table.file_format,
+            "layout": asdict(table),
             "schema": change.rows.schema.jsonValue(),
-            "batches": [*batches, self._write_batch(table, change.rows)],
+            "batches": {**batches, self._write_batch(table, change.rows): []},
         }
 
-    def _without_keys(self, table: Table, batches: Sequence[str], keys: DataFrame) -> list[str]:
-        """Copy only the batches that hold any of the keys; finding them reads key columns alone."""
-        keys = materialize(keys.distinct())
-        holding = join_on(self._scan(table.name, batches), keys, keys.columns, "left_semi")
-        touched = {row.batch for row in holding.select("batch").distinct().collect()}
-
-        def copy_rest(batch: str) -> str:
-            stored = self._read_batches(table.name, [batch])
-            return self._write_batch(table, join_on(stored, keys, keys.columns, "left_anti"))
-
-        copies = run_together(self.spark, [partial(copy_rest, batch) for batch in sorted(touched)])
-        return [batch for batch in batches if batch not in touched] + copies
+    def _without_keys(self, table: Table, batches: Batches, keys: DataFrame) -> Batches:
+        """Copy only the files that hold any of the keys; finding them reads key columns alone."""
+        stored, keys = self._scan(table.name, batches), materialize(keys.distinct())
+        files = (
+            join_on(stored, keys.withColumn("outdated", F.lit(True)), keys.columns, "left")
+            .groupBy("batch", "batch_file")
+            .agg(F.bool_or("outdated").alias("touched"))
+            .collect()
+        )
+        kept = {file.batch: list(batches[file.batch]) for file in files if not file.touched}
+        touched = [file for file in files if file.touched]
+        for file in touched:
+            if file.batch in kept:
+                kept[file.batch].append(file.batch_file)
+        if touched:
+            copied = stored.where(F.col("batch_file").isin([file.batch_file for file in touched]))
+            kept[self._write_batch(table, self._rest_of(copied, keys))] = []
+        return kept
+
+    @staticmethod
+    def _rest_of(stored: DataFrame, keys: DataFrame) -> DataFrame:
+        return join_on(stored.drop("batch", "batch_file"), keys, keys.columns, "left_anti")
 
     def _write_batch(self, table: Table, rows: DataFrame) -> str:
         batch = uuid.uuid4().hex
@@ -134,76 +154,34 @@ class Lake:
         writer.partitionBy(*table.partition_by).save(f"{self.root}/{table.name}/batch={batch}")
         return batch
 
-    def _scan(self, name: str, batches: Sequence[str]) -> DataFrame:
+    def _scan(self, name: str, batches: Batches) -> DataFrame:
+        """The rows of some batches, with the ``batch`` and ``batch_file`` that hold each."""
         entry, folder = self._tables[name], f"{self.root}/{name}"
-        return self.spark.read.load(
+        schema = StructType.fromJson(entry["schema"]).add("batch", "string")
+        rows = self.spark.read.load(
             [f"{folder}/batch={batch}" for batch in batches],
-            format=entry["format"],
-            schema=StructType.fromJson(entry["schema"]).add("batch", "string"),
+            format=entry["layout"]["file_format"],
+            schema=schema,
             basePath=folder,
             **JSON_OPTIONS,
-        )
-
-    def _read_batches(self, name: str, batches: Sequence[str]) -> DataFrame:
-        columns = [column["name"] for column in self._tables[name]["schema"]["fields"]]
-        return self._scan(name, batches).selectExpr(*columns)
+        ).selectExpr(*schema.names, "_metadata.file_name AS batch_file")
+        replaced = [file for files in batches.values() for file in files]
+        return rows.where(~F.col("batch_file").isin(replaced)) if replaced else rows
 
     def _newest_version(self) -> tuple[int, dict]:
-        paths = self._files.glob(f"{self.root}/_versions/*.json")
-        if not paths:
-            return 0, {}
-        content = json.loads(self._files.read(max(paths)))
+        path = self._files.last(f"{self.root}/_versions/*.json")
+        content = json.loads(self._files.read(path)) if path else {"version": 0, "tables": {}}
         return content["version"], content["tables"]
 
     def _publish(self, changed: dict[str, dict]) -> None:
         """Create the next version file. Jobs that changed other tables meanwhile don't matter."""
         while True:
-            version, tables = self._version + 1, {**self._tables, **changed}
-            content = json.dumps({"version": version, "tables": tables})
+            version = self._version + 1
+            content = json.dumps({"version": version, "tables": {**self._tables, **changed}})
             if self._files.create(f"{self.root}/_versions/{version:08d}.json", content):
-                self._version, self._tables = version, tables
+                self._version, self._tables = version, json.loads(content)["tables"]
                 return
             version, tables = self._newest_version()
             if clashes := [name for name in changed if tables.get(name) != self._tables.get(name)]:
                 raise ConcurrentChangeError(f"Changed by another job: {', '.join(clashes)}")
             self._version, self._tables = version, tables
-
-
-class _Files:
-    """Small text files on whichever file system the session's Hadoop settings reach."""
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._jvm = spark._jvm
-        self._hadoop = self._jvm.org.apache.hadoop.fs
-        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._system = self._hadoop.Path(root).getFileSystem(self._settings)
-        self._gateway = spark.sparkContext._gateway
-
-    def glob(self, pattern: str) -> list[str]:
-        found = self._system.globStatus(self._hadoop.Path(pattern)) or []
-        return [status.getPath().toString() for status in found]
-
-    def read(self, path: str) -> str:
-        stream = self._system.open(self._hadoop.Path(path))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create(self, path: str, content: str) -> bool:
-        """Make a file appear whole, by a rename that never overwrites; false if it exists."""
-        target = self._hadoop.Path(path)
-        draft = self._hadoop.Path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(content.encode())
-        finally:
-            stream.close()
-        context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
-        try:
-            context.rename(draft, target, self._gateway.new_array(self._hadoop.Options.Rename, 0))
-        except Py4JJavaError:
-            if not self._system.exists(target):
-                raise
-            return False
-        return True

@@ -2,39 +2,69 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from coursekeep.functions.sql import literal
-from coursekeep.functions.times import iso_time_text
-from coursekeep.operators.columns import select
 from coursekeep.operators.ledger import judge_locks
 from coursekeep.sources.lake import Change, Table
 from coursekeep.sources.workspace import Workspace
 
 # It has the columns of vendor_locks, with the id of the load as run_id.
 LOAD_LOCKS = Table("load_locks")
+HEARTBEAT_SECONDS = 300
 
 
-def claim(tables: Workspace, feeds: DataFrame, load_id: str, now: datetime) -> Change:
-    """Lock those of some feeds that no other load holds. A stale lock holds nothing."""
-    stamp = iso_time_text(literal(now))
-    claims = select(feeds, "vendor", run_id=literal(load_id), acquired_at=stamp, heartbeat_at=stamp)
-    locks = tables.stored(LOAD_LOCKS.name)
-    if locks is not None:
-        others = locks.where(f"run_id <> {literal(load_id)}")
-        held = judge_locks(others, tables.read("feeds"), now).where("NOT stale")
+@contextmanager
+def holding(tables: Workspace, feeds: DataFrame, load_id: str) -> Iterator[DataFrame]:
+    """Lock and yield those of some feeds that no other load holds.
+
+    The locks are renewed while the block runs. If the application dies they go stale, and then
+    hold nothing; a load with the same id takes them over at once.
+    """
+    locks = Workspace(tables.spark, tables.input_dir, tables.lake.root)
+    ended = threading.Event()
+
+    def keep_alive() -> None:
+        while not ended.wait(HEARTBEAT_SECONDS):
+            locks.commit_on_newest(lambda: [_renew(locks, load_id)])
+
+    locks.commit_on_newest(lambda: [_claim(locks, feeds, load_id)])
+    claimed = locks.read(LOAD_LOCKS.name).where(F.col("run_id") == load_id)
+    heartbeat = threading.Thread(target=keep_alive, daemon=True)
+    heartbeat.start()
+    try:
+        tables.refresh()
+        yield feeds.join(claimed, "vendor", "left_semi")
+    finally:
+        ended.set()
+        heartbeat.join()
+        locks.commit_on_newest(lambda: [_release(locks, load_id)])
+
+
+def _claim(tables: Workspace, feeds: DataFrame, load_id: str) -> Change:
+    claims = feeds.select("vendor").withColumns(
+        {"run_id": F.lit(load_id), "acquired_at": _now(), "heartbeat_at": _now()}
+    )
+    if (locks := tables.stored(LOAD_LOCKS.name)) is not None:
+        others = locks.where(F.col("run_id") != load_id)
+        held = judge_locks(others, tables.read("feeds"), datetime.now(UTC)).where("NOT stale")
         claims = claims.join(held, "vendor", "left_anti").unionByName(held.select(locks.columns))
     return LOAD_LOCKS.replace(claims)
 
 
-def claimed_vendors(tables: Workspace, load_id: str) -> DataFrame:
-    """The vendors that a load holds."""
-    return tables.lake.read(LOAD_LOCKS.name).where(f"run_id = {literal(load_id)}").select("vendor")
+def _renew(tables: Workspace, load_id: str) -> Change:
+    heartbeat = F.when(F.col("run_id") == load_id, _now()).otherwise(F.col("heartbeat_at"))
+    return LOAD_LOCKS.replace(tables.read(LOAD_LOCKS.name).withColumn("heartbeat_at", heartbeat))
+
+
+def _release(tables: Workspace, load_id: str) -> Change:
+    return LOAD_LOCKS.replace(tables.read(LOAD_LOCKS.name).where(F.col("run_id") != load_id))
 
 
-def release(tables: Workspace, load_id: str) -> Change:
-    """Give up all locks of a load."""
-    locks = tables.lake.read(LOAD_LOCKS.name)
-    return LOAD_LOCKS.replace(locks.where(f"run_id <> {literal(load_id)}"))
+def _now() -> Column:
+    return F.lit(datetime.now(UTC).isoformat())

@@ -64,7 +64,7 @@ class Workspace:
             return self.empty(name)
 
     def empty(self, name: str) -> DataFrame:
-        return self.spark.createDataFrame([], SCHEMAS[name]).limit(0)
+        return self.spark.read.schema(SCHEMAS[name]).parquet()
 
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table of the input folder as a stream of the files that arrive in it."""
@@ -84,9 +84,14 @@ class Workspace:
             current = current.join(keys, keys.columns, "left_anti")
         return Table(name).replace(rows.unionByName(current))
 
-    def commit(self, *changes: Change) -> list[DataFrame]:
-        """Apply changes to the lake together, and return each one's rows as stored."""
-        return self.lake.commit(*changes)
+    def commit(self, *changes: Change) -> None:
+        """Apply changes to the lake together."""
+        self.lake.commit(*changes)
+
+    def publish(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make some rows the whole of a table, and return them as stored."""
+        self.commit(table.replace(rows))
+        return self.lake.read(table.name)
 
     def commit_on_newest(self, changes: Callable[[], Sequence[Change]]) -> None:
         """Commit changes worked out from the newest version, again if another job gets between."""

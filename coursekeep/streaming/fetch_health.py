@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coursekeep.functions.outcomes import SUCCESSFUL_REPLY
-from coursekeep.operators.columns import select, summarize
-from coursekeep.operators.pages import SIZE_BYTES
+from coursekeep.functions.outcomes import is_successful_reply, size_bytes
 from coursekeep.session import materialize
 from coursekeep.sources.lake import Table
 from coursekeep.sources.workspace import Workspace
 from coursekeep.streaming.runner import follow
 
 FETCH_HEALTH = Table("fetch_health")
-WINDOW = ("vendor", "window_start")
+WINDOW = ["vendor", "window_start"]
 
 
 def stream_fetch_health(
@@ -26,26 +25,23 @@ def stream_fetch_health(
 ) -> DataFrame:
     """Count each vendor's distinct attempts, errors and bytes in five-minute windows."""
     tables = Workspace(spark, input_dir, lake_dir)
-    attempts = select(
-        tables.read_stream("responses", files_per_batch),
-        "response_id",
-        "vendor",
-        "http_status",
-        window_start="window(fetched_at, '5 minutes').start",
-        size_bytes=SIZE_BYTES,
-    )
-    windows = summarize(
-        attempts.dropDuplicates(["response_id"]),
-        WINDOW,
-        attempts="count(*)",
-        errors=f"count_if(NOT {SUCCESSFUL_REPLY})",
-        throttled="count_if(http_status = 429)",
-        no_reply="count_if(http_status IS NULL)",
-        payload_bytes="sum(size_bytes)",
+    window_start = F.window("fetched_at", "5 minutes")["start"].alias("window_start")
+    windows = (
+        tables.read_stream("responses", files_per_batch)
+        .select("response_id", "vendor", "http_status", window_start, size_bytes().alias("size"))
+        .dropDuplicates(["response_id"])
+        .groupBy(WINDOW)
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(~is_successful_reply()).alias("errors"),
+            F.count_if(F.col("http_status") == 429).alias("throttled"),
+            F.count_if(F.isnull("http_status")).alias("no_reply"),
+            F.sum("size").alias("payload_bytes"),
+        )
     )
     return follow(tables, windows, _store_windows, FETCH_HEALTH, interval)
 
 
 def _store_windows(tables: Workspace, batch: DataFrame) -> None:
     changed = materialize(batch)
-    tables.commit(FETCH_HEALTH.upsert(changed, changed.select(*WINDOW)))
+    tables.commit(FETCH_HEALTH.upsert(changed, changed.select(WINDOW)))

@@ -3,24 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from coursekeep.functions.outcomes import checksum, size_bytes
 from coursekeep.operators import raw_layer
-from coursekeep.operators.columns import extend, select, summarize, union_all
 from coursekeep.operators.joins import lookup
-from coursekeep.operators.ordering import keep_last
-from coursekeep.operators.pages import SHA256, SIZE_BYTES, inspect
-from coursekeep.operators.sizes import spread
-from coursekeep.schemas import ATTEMPT_ORDER, REQUEST, RUN
+from coursekeep.operators.ordering import keep_last, without_copies
+from coursekeep.operators.pages import inspect
+from coursekeep.operators.sizes import leaves_cores_idle
+from coursekeep.schemas import ATTEMPT_ORDER, REQUEST, RUN_DOMAIN
 from coursekeep.session import materialize
 from coursekeep.sources.lake import Table
 from coursekeep.sources.workspace import Workspace
 from coursekeep.streaming.runner import follow
-from coursekeep.vendors.envelopes import ENVELOPES
-
-DOMAIN = (*RUN, "data_domain")
+from coursekeep.vendors import ENVELOPES
 
 # A late attempt can move a run's ingestion date, so these pages are kept apart from `raw_pages`.
-LIVE_PAGES = Table("live_pages", sort_by=REQUEST)
+LIVE_PAGES = Table("live_pages", sort_by=tuple(REQUEST))
 # Each request's last attempt so far, without its bytes; late attempts compete with these.
 LIVE_ANSWERS = Table("live_answers")
 LIVE_PAGE_TOTALS = Table("live_page_totals")
@@ -47,30 +46,28 @@ def stream_page_landing(
 
 def _land(tables: Workspace, responses: DataFrame) -> None:
     arrived = materialize(_inspected(responses, tables.read("feeds")))
-    domains = arrived.select(*DOMAIN).distinct()
-    candidates = extend(arrived, is_new="true")
-    if (earlier := tables.stored(LIVE_ANSWERS.name)) is not None:
-        same_domains = earlier.join(domains, list(DOMAIN), "left_semi")
-        candidates = union_all(candidates, extend(same_domains, is_new="false"))
-    answers = materialize(keep_last(candidates, REQUEST, [*ATTEMPT_ORDER, "NOT is_new"]))
+    domains = arrived.select(RUN_DOMAIN).distinct()
+    candidates = arrived.withColumn("is_stored", F.lit(False))
+    if (stored := tables.stored(LIVE_ANSWERS.name)) is not None:
+        same_domains = lookup(stored, domains, RUN_DOMAIN, salt_by=["response_id"])
+        candidates = candidates.unionByName(same_domains.withColumn("is_stored", F.lit(True)))
+    answers = materialize(keep_last(candidates, REQUEST, [*ATTEMPT_ORDER, "is_stored"]))
 
-    changed = answers.where("is_new").drop("is_new")
-    landing = select(changed.where("storable"), *REQUEST, *ATTEMPT_ORDER, "records_count")
-    pages = extend(raw_layer.with_payloads(landing, responses, "response_id"), sha256=SHA256)
+    changed = answers.where("NOT is_stored").drop("is_stored")
+    landing = changed.where("storable").select(*REQUEST, *ATTEMPT_ORDER, "records_count")
+    pages = raw_layer.with_payloads(landing, responses, "response_id")
     landed = answers.where("storable")
-    totals = summarize(
-        landed,
-        DOMAIN,
-        pages="count(*)",
-        records_count="sum(records_count)",
-        size_bytes="sum(size_bytes)",
-        updated_at="max(fetched_at)",
+    totals = landed.groupBy(RUN_DOMAIN).agg(
+        F.count("*").alias("pages"),
+        F.sum("records_count").alias("records_count"),
+        F.sum("size_bytes").alias("size_bytes"),
+        F.max("fetched_at").alias("updated_at"),
     )
-    not_landed = candidates.where("is_new OR storable").join(landed, "response_id", "left_anti")
-    rejected = raw_layer.rejections(not_landed).distinct()
+    lost = candidates.where("storable OR NOT is_stored").join(landed, "response_id", "left_anti")
+    rejected = raw_layer.rejections(lost).distinct()
     tables.commit(
-        LIVE_PAGES.upsert(pages, changed.select(*REQUEST)),
-        LIVE_ANSWERS.upsert(changed, changed.select(*REQUEST)),
+        LIVE_PAGES.upsert(pages.withColumn("sha256", checksum()), changed.select(REQUEST)),
+        LIVE_ANSWERS.upsert(changed, changed.select(REQUEST)),
         LIVE_PAGE_TOTALS.upsert(totals, domains),
         REJECTED_ATTEMPTS.upsert(rejected, rejected.select("response_id")),
     )
@@ -79,8 +76,10 @@ def _land(tables: Workspace, responses: DataFrame) -> None:
 def _inspected(responses: DataFrame, feeds: DataFrame) -> DataFrame:
     kinds = feeds.select("vendor", "kind")
     attempts = lookup(responses, kinds, ["vendor"], salt_by=["response_id"], how="left")
-    inspected = inspect(
-        spread(attempts, REQUEST), ENVELOPES, size_bytes=SIZE_BYTES, reason=raw_layer.REJECTION
+    if leaves_cores_idle(attempts):
+        attempts = without_copies(attempts, "response_id")
+    return (
+        inspect(attempts, ENVELOPES, size_bytes=size_bytes(), reason=raw_layer.rejection())
+        .select(*REQUEST, *ATTEMPT_ORDER, "storable", "reason", "records_count", "size_bytes")
+        .distinct()
     )
-    facts = ("storable", "reason", "records_count", "size_bytes")
-    return select(inspected, *REQUEST, *ATTEMPT_ORDER, *facts).distinct()

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coursekeep.functions.times import local_date
 from coursekeep.operators import ledger, raw_layer
 from coursekeep.operators.calendars import ingested_paths
-from coursekeep.operators.columns import extend
-from coursekeep.operators.downloads import REPORT, RUN_REPORT, check_downloads
+from coursekeep.operators.downloads import check_downloads
 from coursekeep.operators.ordering import keep_first
-from coursekeep.schemas import DOWNLOAD_ORDER
+from coursekeep.schemas import DOWNLOAD_ORDER, REPORT, RUN_REPORT
 from coursekeep.session import materialize
 from coursekeep.settings import TIME_ZONE
 from coursekeep.sources.workspace import Workspace
@@ -39,12 +39,15 @@ def stream_report_files(
 def _take_in(tables: Workspace, downloads: DataFrame) -> None:
     checked = check_downloads(downloads)
     known = ingested_paths(tables.read_or_empty("ingested_files"))
-    firsts = keep_first(checked.where("sound"), REPORT, DOWNLOAD_ORDER)
-    today = local_date("downloaded_at", TIME_ZONE.get(tables.spark))
-    taken = materialize(extend(firsts.join(known, list(REPORT), "left_anti"), ingestion_date=today))
+    today = local_date(F.col("downloaded_at"), TIME_ZONE.get(tables.spark))
+    taken = materialize(
+        keep_first(checked.where("sound"), REPORT, DOWNLOAD_ORDER)
+        .join(known, REPORT, "left_anti")
+        .withColumn("ingestion_date", today)
+    )
     rejected = raw_layer.rejected_downloads(checked).distinct()
     tables.commit(
-        raw_layer.RAW_FILES.upsert(raw_layer.raw_files(taken, downloads), taken.select(*RUN_REPORT)),
+        raw_layer.RAW_FILES.upsert(raw_layer.raw_files(taken, downloads), taken.select(RUN_REPORT)),
         tables.upsert_ledger("ingested_files", ledger.ingested_file_rows(taken)),
         raw_layer.REJECTED_DOWNLOADS.upsert(rejected, rejected.select("download_id")),
     )

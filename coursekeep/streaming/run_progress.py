@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coursekeep.functions.sql import one_of, struct
-from coursekeep.operators.columns import extend, summarize
-from coursekeep.operators.ledger_writes import OPERATIONS, is_write
-from coursekeep.operators.ordering import keep_first
+from coursekeep.functions.common import sum_if
+from coursekeep.operators.joins import join_on, lookup
+from coursekeep.operators.ledger_writes import OPERATIONS, is_op, is_write, stamped
 from coursekeep.schemas import WRITE_ORDER
 from coursekeep.session import materialize
 from coursekeep.sources.lake import Table
@@ -15,8 +15,9 @@ from coursekeep.sources.workspace import Workspace
 from coursekeep.streaming.runner import follow
 
 RUN_PROGRESS = Table("run_progress")
-# The log boiled down to the writes that can still matter; late writes compete with these.
-DECISIVE_WRITES = Table("run_progress_writes")
+# A slot is one page of a run, or one of its other operations. Only its last write counts.
+RUN_SLOTS = Table("run_progress_slots", sort_by=("run_id",))
+SLOT = ["run_id", "topic", "data_domain", "course_id", "page_offset"]
 
 
 def stream_run_progress(
@@ -27,47 +28,47 @@ def stream_run_progress(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep each run's vendor, status, pages and records current, in whatever order writes come."""
-    tables = Workspace(spark, input_dir, lake_dir)
-    writes = tables.read_stream("ledger_writes", files_per_batch).where(is_write())
-    writes = writes.drop("source_key", "error_message")
-    return follow(tables, writes, _update_runs, RUN_PROGRESS, interval)
-
+    """Keep each run's vendor, status, pages and records current, in whatever order writes come.
 
-def _update_runs(tables: Workspace, writes: DataFrame) -> None:
-    if (earlier := tables.stored(DECISIVE_WRITES.name)) is not None:
-        touched = writes.select("run_id").distinct()
-        writes = writes.unionByName(earlier.join(touched, "run_id", "left_semi"))
-    decisive = materialize(_decisive(writes))
-    runs = decisive.select("run_id")
-    tables.commit(
-        DECISIVE_WRITES.upsert(decisive, runs), RUN_PROGRESS.upsert(_progress(decisive), runs)
+    The stream's state is kept per slot, not per run, so a large run is spread over all tasks.
+    """
+    tables = Workspace(spark, input_dir, lake_dir)
+    is_page = is_op(*OPERATIONS["checkpoints"])
+    slot = {
+        "topic": F.when(is_page, "page").otherwise(F.col("op")),
+        "data_domain": F.when(is_page, F.col("data_domain")),
+        "course_id": F.when(is_page, F.coalesce("course_id", F.lit(""))),
+        "page_offset": F.when(is_page, F.col("page_offset")),
+    }
+    slots = (
+        tables.read_stream("ledger_writes", files_per_batch)
+        .where(is_write())
+        .withColumns(slot)
+        .groupBy(SLOT)
+        .agg(
+            F.max(F.struct(*WRITE_ORDER, "op", "status", "records_count")).alias("last"),
+            F.min(stamped("start_run", "vendor")).alias("start"),
+        )
+        .select(*SLOT, "last.*", "start")
     )
+    return follow(tables, slots, _update_runs, RUN_PROGRESS, interval)
 
 
-def _decisive(writes: DataFrame) -> DataFrame:
-    """A run's last write of each page and of each other operation, and its first start as well."""
-    is_page = one_of("op", OPERATIONS["checkpoints"])
-    page = struct("data_domain", "coalesce(course_id, '')", "page_offset")
-    slots = extend(
-        writes,
-        slot=f"IF({is_page}, to_json({page}), op)",
-        first_wins="explode(IF(op = 'start_run', array(false, true), array(false)))",
+def _update_runs(tables: Workspace, batch: DataFrame) -> None:
+    slots = changed = materialize(batch)
+    runs = changed.select("run_id").distinct()
+    if (stored := tables.stored(RUN_SLOTS.name)) is not None:
+        same_runs = lookup(stored, runs, ["run_id"], salt_by=SLOT)
+        slots = changed.unionByName(join_on(same_runs, changed, SLOT, "left_anti"))
+    last_status = F.max(F.when(is_op("finish_run"), F.col("status")))
+    progress = slots.groupBy("run_id").agg(
+        F.min("start")["vendor"].alias("vendor"),
+        F.coalesce(last_status, F.lit("running")).alias("status"),
+        F.count_if(is_op("page_completed")).alias("pages_completed"),
+        F.count_if(is_op("page_failed")).alias("pages_failed"),
+        sum_if(is_op("page_completed"), "records_count").alias("records_count"),
+        F.max("written_at").alias("last_written_at"),
     )
-    earliest = f"IF(first_wins, {struct(*WRITE_ORDER)}, NULL)"
-    order = [earliest, *(f"{column} DESC" for column in WRITE_ORDER)]
-    return keep_first(slots, ["run_id", "slot", "first_wins"], order).select(writes.columns)
-
-
-def _progress(decisive: DataFrame) -> DataFrame:
-    start = f"IF(op = 'start_run', {struct(*WRITE_ORDER, 'vendor')}, NULL)"
-    return summarize(
-        decisive,
-        ["run_id"],
-        vendor=f"min({start}).vendor",
-        status="coalesce(max(IF(op = 'finish_run', status, NULL)), 'running')",
-        pages_completed="count_if(op = 'page_completed')",
-        pages_failed="count_if(op = 'page_failed')",
-        records_count="sum(IF(op = 'page_completed', records_count, 0))",
-        last_written_at="max(written_at)",
+    tables.commit(
+        RUN_SLOTS.upsert(changed, changed.select(SLOT)), RUN_PROGRESS.upsert(progress, runs)
     )

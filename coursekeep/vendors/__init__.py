@@ -1 +1,34 @@
-"""What each kind of vendor sends: its pages, records, paging rules and account settings."""
+"""What each kind of vendor sends: its pages, records, paging rules and account settings.
+
+A new kind needs a module with its envelopes, their place in the lists below, and its rule in
+``functions.outcomes.run_rollup``.
+"""
+
+from __future__ import annotations
+
+from coursekeep.vendors import business, classroom, codelab, lms, mooc, skills, video
+from coursekeep.vendors.envelope import Envelope
+
+ENVELOPES = (
+    *(lms.CATALOG, lms.HISTORY),
+    *(skills.TAXONOMY, skills.INVENTORY, skills.ASSESSMENTS),
+    *(codelab.LIVE_CATALOG, codelab.ARCHIVED_CATALOG, codelab.HISTORY),
+    *(mooc.CATALOG, mooc.DETAIL, mooc.HISTORY),
+    *(video.CATALOG, video.DETAIL, video.HISTORY),
+    business.CATALOG,
+    classroom.TRAINING_DATA,
+)
+KINDS = tuple(dict.fromkeys(envelope.kind for envelope in ENVELOPES))
+
+# Catalogs whose courses are followed up one by one; paged catalogs; all catalogs; paged histories.
+FOLLOWED_CATALOGS = (lms.CATALOG, mooc.CATALOG, video.CATALOG)
+PAGED_CATALOGS = (*FOLLOWED_CATALOGS, business.CATALOG)
+CATALOGS = (*PAGED_CATALOGS, codelab.LIVE_CATALOG, codelab.ARCHIVED_CATALOG)
+HISTORIES = (lms.HISTORY, codelab.HISTORY, mooc.HISTORY, video.HISTORY)
+
+
+def envelopes_of(*kinds: str) -> tuple[Envelope, ...]:
+    """The envelopes of some vendor kinds."""
+    if unknown := set(kinds) - set(KINDS):
+        raise ValueError(f"Unknown vendor kinds: {', '.join(sorted(unknown))}")
+    return tuple(envelope for envelope in ENVELOPES if envelope.kind in kinds)

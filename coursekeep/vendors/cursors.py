@@ -1,43 +1,76 @@
-"""The cursors with which online-course and video vendors point to their next page.
-
-A cursor is a struct of ``verdict`` (last, malformed, not_advancing or next) and ``next_start``.
-"""
+"""What online-course and video vendors share: cursor paging, and a detail page per course."""
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from coursekeep.functions import json_values as js
-from coursekeep.functions.sql import let
+from coursekeep.functions.common import using
 from coursekeep.functions.text import digits_to_number, query_values
+from coursekeep.vendors.envelope import Envelope, at
 
-_LAST = "named_struct('verdict', 'last', 'next_start', CAST(NULL AS BIGINT))"
+_NO_OBJECT = "the payload is no object"
 
 
-def paging_next_cursor(document: str, current_start: str) -> str:
-    """The cursor in ``paging.next``: an integer, a string of digits or a URL with a start."""
-    as_text = js.text("pointer")
-    start = f"coalesce({js.integer('pointer')}, {digits_to_number(as_text)}, {_url_start(as_text)})"
-    is_unset = """pointer IS NULL OR to_json(pointer) IN ('null', 'false', '""')"""
-    cursor = f"IF({is_unset}, {_LAST}, {_pointing_to(start, current_start)})"
-    return let("pointer", js.member(document, "paging", "next"), cursor)
+class CursorEnvelope(Envelope):
+    """Pages that name the start of the next one."""
 
+    first_offset = 0
+    list_paths = ("elements",)
 
-def paging_links_cursor(document: str, current_start: str) -> str:
-    """The cursor in the first link of ``paging.links`` whose rel is next; the list is required."""
-    links = js.member(document, "paging", "links", as_type=f"ARRAY<{js.shape(('rel', 'href'))}>")
-    onward = f"filter({links}, link -> {js.text('link.rel')} = 'next')"
-    start = _url_start(js.text("get(onward, 0).href"))
-    cursor = f"IF(size(onward) = 0, {_LAST}, {_pointing_to(start, current_start)})"
-    return let("onward", onward, cursor)
+    def cursor(self) -> Column:
+        """A struct of ``verdict`` (last, malformed, not_advancing or next) and ``next_start``."""
+        raise NotImplementedError
 
+    def current_start(self) -> Column:
+        """The start that the page's own request asked for, which a cursor must exceed."""
+        return F.col("page_offset")
 
-def _url_start(url: str) -> str:
-    """A URL's only start parameter; several, once joined, are no longer all digits."""
-    return digits_to_number(f"array_join({query_values(url, 'start')}, '&')")
+    def findings(self) -> dict[str, Column]:
+        return {"cursor": self.cursor()}
+
+    def flaw(self) -> Column:
+        verdict = F.col("cursor.verdict")
+        return F.when(~F.col("is_object"), _NO_OBJECT).when(
+            ~verdict.isin("last", "next"), F.concat(F.lit("the cursor is "), verdict)
+        )
+
+    def keeps_ill_formed(self) -> Column:
+        return F.col("is_object")
+
+    def next_offset(self) -> Column:
+        return F.col("cursor.next_start")
+
+    def declared_total(self) -> Column:
+        return js.integer(at("paging.total"))
+
+    def judged_cursor(self, is_last: Column, start: Column) -> Column:
+        """The cursor of a page that is the last, or else points to a start if that is readable."""
 
+        def judge(next_start: Column) -> Column:
+            verdict = (
+                F.when(is_last, "last")
+                .when(next_start.isNull(), "malformed")
+                .when(next_start <= self.current_start(), "not_advancing")
+                .otherwise("next")
+            )
+            return F.struct(verdict.alias("verdict"), next_start.alias("next_start"))
 
-def _pointing_to(start: str, current_start: str) -> str:
-    verdict = f"""CASE
-        WHEN target IS NULL THEN 'malformed'
-        WHEN target <= {current_start} THEN 'not_advancing'
-        ELSE 'next' END"""
-    return let("target", start, f"named_struct('verdict', {verdict}, 'next_start', target)")
+        return using(start, judge)
+
+
+class DetailEnvelope(Envelope):
+    """The single page that describes one course."""
+
+    data_domain = "course_detail"
+    list_paths = ("elements",)
+    per_course = True
+
+    def flaw(self) -> Column:
+        return F.when(~F.col("is_object"), _NO_OBJECT)
+
+
+def url_start(url: Column) -> Column:
+    """A URL's only start parameter; several, once joined, are no longer all digits."""
+    return digits_to_number(F.array_join(query_values(url, "start"), "&"))

@@ -2,54 +2,169 @@
 
 Every key is required, in camelCase or snake_case. Types are strict. Extra keys are allowed, and
 reported as drift. Findings name places and types only, because values may be personal data.
+
+Looking at every value of every record is slow, and nearly always finds nothing. So each rule also
+has a ``pattern`` for the usual way in which a valid value is written. JSON text that matches it has
+neither violations nor extra keys, and only other pages are checked value by value.
 """
 
 from __future__ import annotations
 
-import json
 import re
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from coursekeep.functions import json_values as js
-from coursekeep.functions.sql import array_of, case, first_of, let, literal, one_of
-from coursekeep.functions.times import is_iso_time
+from coursekeep.functions.common import using
+from coursekeep.functions.text import matches
+from coursekeep.functions.times import ISO_TIME
+
+# Each violation is written as ``location:error_type`` with this in front.
+SEPARATOR = ", "
+
+# The keys and list positions that lead to a value.
+Path = tuple[Column, ...]
 
 
 @dataclass(frozen=True)
 class Scalar:
-    """A value of some JSON types (of any, if None), and the errors that other values give."""
+    """A value of some JSON types, or of any if none are given, that may have to pass a test."""
 
-    types: tuple[str, ...] | None = None
+    pattern: str
+    types: tuple[str, ...] = ()
     type_error: str | None = None
-    nullable: bool = False
-    at_least: int | None = None
-    is_time: bool = False
-    value_error: str = "value_error"
+    test: Callable[[Column], Column] | None = None
+    test_error: str | None = None
+
+    def or_null(self) -> Scalar:
+        return replace(self, pattern=f"null|{self.pattern}", types=(*self.types, "null"))
+
+    def violations(self, value: Column, path: Path) -> Column:
+        error = F.when(value.isNull(), "missing")
+        if self.types:
+            error = error.when(~js.has_type(value, *self.types), self.type_error)
+        if self.test:
+            error = error.when(~self.test(value), self.test_error)
+        return _violation(path, error)
+
+    def extra_keys(self, value: Column, path: Path) -> list[Column]:
+        return []
 
 
 @dataclass(frozen=True)
 class ListOf:
-    element: Rule
+    """A list whose elements all keep one rule."""
+
+    element: Scalar | ObjectOf
+
+    @property
+    def pattern(self) -> str:
+        return rf"\[\s*+(?:(?>{self.element.pattern})[\s,]*+)*+\]"
+
+    def violations(self, value: Column, path: Path) -> Column:
+        within = F.transform(
+            js.elements(value), lambda item, place: self.element.violations(item, (*path, place))
+        )
+        return F.coalesce(F.array_join(within, ""), _missing_or("list_type", value, path))
 
+    def extra_keys(self, value: Column, path: Path) -> list[Column]:
+        if isinstance(self.element, Scalar):
+            return []
+        within = F.transform(
+            js.elements(value),
+            lambda item, place: F.concat(*self.element.extra_keys(item, (*path, place))),
+        )
+        return [F.flatten(within)]
 
-@dataclass(frozen=True, eq=False)
+
+@dataclass(frozen=True)
 class ObjectOf:
-    keys: Mapping[str, Rule]
+    """An object with some required keys."""
+
+    keys: Mapping[str, Scalar | ListOf | ObjectOf]
+
+    @property
+    def pattern(self) -> str:
+        pairs = (rf'"{key}":\s*+(?>{rule.pattern})[\s,]*+' for key, rule in self.keys.items())
+        return rf"\{{\s*+{''.join(pairs)}\}}"
+
+    def violations(self, value: Column, path: Path) -> Column:
+        def check(picked: Column) -> Column:
+            within = (
+                rule.violations(
+                    F.coalesce(*(picked[name] for name in spellings(key))), (*path, F.lit(key))
+                )
+                for key, rule in self.keys.items()
+            )
+            wrong = _missing_or("model_type", value, path)
+            return F.when(picked.isNull(), wrong).otherwise(F.concat_ws("", *within))
+
+        shape = js.shape(name for key in self.keys for name in spellings(key))
+        return using(js.member(value, as_type=shape), check)
+
+    def extra_keys(self, value: Column, path: Path) -> list[Column]:
+        """Arrays with the locations of the keys that a valid object has beyond the schema."""
+
+        def unused(names: Column) -> Column:
+            in_use = F.zip_with(
+                F.lit(list(self.keys)),
+                F.lit([spellings(key)[-1] for key in self.keys]),
+                lambda camel, snake: F.when(F.array_contains(names, camel), camel).otherwise(snake),
+            )
+            has_more = F.size(names) > len(self.keys)
+            return F.when(has_more, F.array_except(names, in_use)).otherwise(F.array())
+
+        own = using(F.map_keys(js.members(value, js.UNREAD)), unused)
+        found = [F.transform(own, lambda name: F.concat_ws(".", *path, name))]
+        for key, rule in self.keys.items():
+            if not isinstance(rule, Scalar):
+                found += rule.extra_keys(spelled_member(value, key), (*path, F.lit(key)))
+        return found
+
+
+def spellings(key: str) -> tuple[str, ...]:
+    """A camelCase key, followed by its snake_case spelling if that differs."""
+    snake_case = re.sub("[A-Z]", lambda capital: "_" + capital[0].lower(), key)
+    return (key,) if snake_case == key else (key, snake_case)
+
 
+def spelled_member(value: Column, key: str) -> Column:
+    """An object's value under either spelling of a key; camelCase wins."""
+    return F.coalesce(*(js.member(value, name) for name in spellings(key)))
 
-Rule = Scalar | ListOf | ObjectOf
 
-ANYTHING = Scalar()
-TEXT = Scalar(js.STRING_TAGS, "string_type")
-INTEGER = Scalar(js.INTEGER_TAGS, "int_type")
-NUMBER = Scalar(js.INTEGER_TAGS + js.FLOAT_TAGS, "float_type")
-BOOLEAN = Scalar(js.BOOLEAN_TAGS, "bool_type")
-COUNT = replace(INTEGER, at_least=0, value_error="greater_than_equal")
-POSITIVE = replace(INTEGER, at_least=1, value_error="greater_than")
-TIME = replace(TEXT, is_time=True)
-TEXT_OR_NULL = replace(TEXT, nullable=True)
-TIME_OR_NULL = replace(TIME, nullable=True)
+def _violation(path: Path, error: Column) -> Column:
+    return F.concat(F.lit(SEPARATOR), F.concat_ws(".", *path), F.lit(":"), error)
+
+
+def _missing_or(type_error: str, value: Column, path: Path) -> Column:
+    return _violation(path, F.when(value.isNull(), "missing").otherwise(type_error))
+
+
+def _at_least(least: int, pattern: str, error: str) -> Scalar:
+    def test(value: Column) -> Column:
+        return value.try_cast("bigint") >= least
+
+    return replace(INTEGER, pattern=pattern, test=test, test_error=error)
+
+
+def _is_time(value: Column) -> Column:
+    return matches(value.try_cast("string"), ISO_TIME)
+
+
+# The patterns are only tried on valid JSON, so they need not reject broken strings or numbers.
+TEXT = Scalar(r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', ("string",), "string_type")
+INTEGER = Scalar("-?[0-9]{1,18}+(?![0-9])", ("integer",), "int_type")
+NUMBER = Scalar("[-0-9][-+.eE0-9]*+", ("integer", "float"), "float_type")
+BOOLEAN = Scalar("true|false", ("boolean",), "bool_type")
+COUNT = _at_least(0, f"(?!-){INTEGER.pattern}", "greater_than_equal")
+POSITIVE = _at_least(1, f"(?![-0]){INTEGER.pattern}", "greater_than")
+TIME = replace(TEXT, pattern=f'"{ISO_TIME}"', test=_is_time, test_error="value_error")
+_FLAT_CONTAINER = rf'[\[{{](?:[^"\[\]{{}}]++|{TEXT.pattern})*+[\]}}]'
+ANYTHING = Scalar(f"null|{TEXT.pattern}|{NUMBER.pattern}|{BOOLEAN.pattern}|{_FLAT_CONTAINER}")
 
 # The keys of a course and of an enrollment, in the order in which violations are reported.
 COURSE = ObjectOf(
@@ -74,7 +189,7 @@ COURSE = ObjectOf(
         "postEnrollmentCourseIds": ListOf(TEXT),
         "allowCourseEvaluation": BOOLEAN,
         "categoryId": TEXT,
-        "certificateUrl": TEXT_OR_NULL,
+        "certificateUrl": TEXT.or_null(),
         "audience": ANYTHING,
         "goals": ANYTHING,
         "vendor": ANYTHING,
@@ -94,8 +209,8 @@ ENROLLMENT = ObjectOf(
         "progress": NUMBER,
         "score": NUMBER,
         "status": INTEGER,
-        "dateCompleted": TIME_OR_NULL,
-        "dateExpires": TIME_OR_NULL,
+        "dateCompleted": TIME.or_null(),
+        "dateExpires": TIME.or_null(),
         "fullName": TEXT,
         "jobTitle": TEXT,
         "courseVersionId": ANYTHING,
@@ -104,154 +219,14 @@ ENROLLMENT = ObjectOf(
         "timeSpent": TEXT,
         "dateStarted": TIME,
         "enrollmentKeyId": ANYTHING,
-        "certificateId": TEXT_OR_NULL,
+        "certificateId": TEXT.or_null(),
         "credits": ANYTHING,
         "isActive": BOOLEAN,
-        "dateDue": TIME_OR_NULL,
+        "dateDue": TIME.or_null(),
         "dateEdited": TIME,
         "dateAdded": TIME,
     }
 )
-PAGE_COUNTS = {"totalItems": COUNT, "returnedItems": COUNT, "limit": POSITIVE, "offset": COUNT}
-RECORDS = {"courses": COURSE, "enrollments": ENROLLMENT}
-
-
-def spellings(key: str) -> tuple[str, ...]:
-    """A camelCase key, followed by its snake_case spelling if that differs."""
-    snake_case = re.sub("[A-Z]", lambda capital: "_" + capital[0].lower(), key)
-    return (key,) if snake_case == key else (key, snake_case)
-
-
-def key_value(picked: str, key: str) -> str:
-    """A key's value in an object that was picked with both spellings; camelCase wins."""
-    return first_of(f"{picked}.`{name}`" for name in spellings(key))
-
-
-def page_count(document: str, key: str) -> str:
-    """One of a page's counts, in either spelling."""
-    return js.integer(_spelled_member(document, key))
-
-
-def violations(document: str, list_key: str) -> str:
-    """A page's violations as an array of ``location:error_type``, depth first.
-
-    The counts are compared with the list only on a page that is otherwise in order.
-    """
-    length = f"size({js.member(document, list_key, as_type=f'ARRAY<{js.UNREAD}>')})"
-    returned, total = (
-        f"CAST({_spelled_member(document, key)} AS BIGINT)"
-        for key in ("returnedItems", "totalItems")
-    )
-    listed = f"""CASE
-        WHEN size(found) > 0 THEN transform(found, violation -> ltrim('.', violation))
-        WHEN {returned} = {length} AND {returned} <= {total} THEN array()
-        ELSE array(':value_error') END"""
-    # The list is cast straight from the page: picking it first would copy every record once more.
-    counts = _check(ObjectOf(PAGE_COUNTS), document)
-    records = _under(literal(list_key), _check(ListOf(RECORDS[list_key]), document, list_key))
-    found = f"concat({counts}, IF({js.is_object(document)}, {records}, array()))"
-    return let("found", found, listed)
-
-
-def extra_key_paths(document: str, list_key: str) -> str:
-    """The sorted paths of the keys that a valid page has beyond the schema."""
-    page = ObjectOf({**PAGE_COUNTS, list_key: ListOf(RECORDS[list_key])})
-    return f"sort_array(transform({_extra_keys(page, document)}, path -> substr(path, 2)))"
-
-
-def _spelled_member(value: str, key: str) -> str:
-    return first_of(js.member(value, name) for name in spellings(key))
-
-
-def _under(step: str, findings: str) -> str:
-    """Findings are relative to their value; this puts one step of the path in front of them."""
-    return f"transform({findings}, finding -> concat('.', {step}, finding))"
-
-
-def _check(rule: ListOf | ObjectOf, value: str, *keys: str) -> str:
-    """The violations of the list or object that lies under some keys of a value."""
-    if isinstance(rule, ObjectOf):
-        found = let("picked", js.member(value, *keys, as_type=_shape(rule)), _check_picked(rule))
-        type_error = "model_type"
-    else:
-        found, type_error = _check_elements(rule.element, value, *keys), "list_type"
-    wrong = f"IF({js.member(value, *keys)} IS NULL, ':missing', ':{type_error}')"
-    return f"coalesce({found}, array({wrong}))"
-
-
-def _check_elements(element: Rule, value: str, *keys: str) -> str:
-    if isinstance(element, ObjectOf):
-        name, element_type = "picked", _shape(element)
-        check = f"coalesce({_check_picked(element)}, array(':model_type'))"
-    else:
-        name, element_type = "value", "VARIANT"
-        check = let("rule", f"{_rule_table({'': element})}[0]", _check_value({"": element}))
-    items = js.member(value, *keys, as_type=f"ARRAY<{element_type}>")
-    return f"flatten(transform({items}, ({name}, place) -> {_under('place', check)}))"
-
-
-def _shape(rule: ObjectOf) -> str:
-    return js.shape(name for key in rule.keys for name in spellings(key))
-
-
-def _check_picked(rule: ObjectOf) -> str:
-    """The violations of the object ``picked``; null if it is null.
-
-    The rules travel as one constant table, so the expression barely grows with the schema.
-    """
-    values = ", ".join(key_value("picked", key) for key in rule.keys)
-    check = _under("rule.key", _check_value(rule.keys))
-    found = f"zip_with(array({values}), {_rule_table(rule.keys)}, (value, rule) -> {check})"
-    return f"IF(picked IS NULL, NULL, flatten({found}))"
-
-
-def _rule_table(rules: Mapping[str, Rule]) -> str:
-    rows = [
-        {"key": key, **(asdict(rule) if isinstance(rule, Scalar) else {})}
-        for key, rule in rules.items()
-    ]
-    row_type = """STRUCT<key: STRING, types: ARRAY<STRING>, type_error: STRING, nullable: BOOLEAN,
-        at_least: BIGINT, is_time: BOOLEAN, value_error: STRING>"""
-    return f"from_json({literal(json.dumps(rows))}, 'ARRAY<{row_type}>')"
-
-
-def _check_value(rules: Mapping[str, Rule]) -> str:
-    """The violations of ``value`` under its row ``rule`` of a rule table."""
-    keys_by_rule: dict[ListOf | ObjectOf, list[str]] = {}
-    for key, rule in rules.items():
-        if not isinstance(rule, Scalar):
-            keys_by_rule.setdefault(rule, []).append(key)
-    nested = [
-        (one_of("rule.key", keys), _check(rule, "value")) for rule, keys in keys_by_rule.items()
-    ]
-    is_mistyped = f"NOT array_contains(rule.types, {js.type_tag('value')})"
-    is_out_of_range = f"""rule.at_least > try_cast(value AS BIGINT)
-        OR rule.is_time AND NOT {is_iso_time("try_cast(value AS STRING)")}"""
-    scalar = [
-        ("value IS NULL", "array(':missing')"),
-        ("rule.nullable AND is_variant_null(value)", "array()"),
-        (is_mistyped, "array(concat(':', rule.type_error))"),
-        (is_out_of_range, "array(concat(':', rule.value_error))"),
-    ]
-    return case([*nested, *scalar], "array()")
-
-
-def _extra_keys(rule: Rule, value: str) -> str | None:
-    """The extra keys within a valid value; None where the rule describes no object."""
-    if isinstance(rule, Scalar):
-        return None
-    if isinstance(rule, ListOf):
-        within = _extra_keys(rule.element, "item")
-        each = within and f"(item, place) -> {_under('place', within)}"
-        return each and f"flatten(transform({js.elements(value)}, {each}))"
-
-    snake_case = array_of(spellings(key)[-1] for key in rule.keys)
-    in_use = f"""zip_with({array_of(rule.keys)}, {snake_case},
-        (camel, snake) -> IF(array_contains(names, camel), camel, snake))"""
-    extra = f"transform(array_except(names, {in_use}), name -> concat('.', name))"
-    names = f"map_keys({js.members(value, js.UNREAD)})"
-    found = [let("names", names, f"IF(size(names) > {len(rule.keys)}, {extra}, array())")]
-    for key, inner in rule.keys.items():
-        if within := _extra_keys(inner, _spelled_member(value, key)):
-            found.append(_under(literal(key), within))
-    return f"concat({', '.join(found)})"
+_PAGE_COUNTS = {"totalItems": COUNT, "returnedItems": COUNT, "limit": POSITIVE, "offset": COUNT}
+COURSE_PAGE = ObjectOf({**_PAGE_COUNTS, "courses": ListOf(COURSE)})
+ENROLLMENT_PAGE = ObjectOf({**_PAGE_COUNTS, "enrollments": ListOf(ENROLLMENT)})
