@@ -27,7 +27,9 @@ def shortest_distances(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     covered = 1
     while width := _widest_frontier(known.where(distance == covered), graph):
         stride = max(min(covered, covered * PATHS_PER_PAIR // width), 1)
-        heads = known.where(distance == covered).select(*graph, "source", F.col("target").alias("via"))
+        heads = known.where(distance == covered).select(
+            *graph, "source", F.col("target").alias("via")
+        )
         tails = known.where(distance <= stride).select(
             *graph, F.col("source").alias("via"), "target", (distance + covered).alias("distance")
         )

@@ -1,8 +1,8 @@
 """From HTTP attempts to answers, pages and typed records.
 
 A request's *answer* is its last attempt. An answer with a 2xx status and a JSON payload is a
-*page*. Payloads are parsed where they are read and boiled down to the columns that a job asks for
-before answers are chosen, so at scale no payload is shuffled just to be looked at.
+*page*. Each payload is parsed once and boiled down to the columns that a job asks for before
+answers are chosen. So at scale payloads are shuffled only to meet feeds too many to broadcast.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from coursekeep.functions.text import not_blank
 from coursekeep.functions.times import local_date
 from coursekeep.operators.joins import lookup
 from coursekeep.operators.ordering import keep_last
-from coursekeep.operators.sizes import leaves_cores_idle, measured
+from coursekeep.operators.sizes import leaves_cores_idle, measured, spread_if_small
 from coursekeep.schemas import ATTEMPT_ORDER, RECORD_ORDER, REQUEST, RUN
 from coursekeep.settings import RESOLD_PROVIDER, TIME_ZONE
 from coursekeep.vendors import ENVELOPES, FOLLOWED_CATALOGS, lms
@@ -105,7 +105,7 @@ def inspect_answers(
     """One inspected row per request, whether or not an envelope knows its kind and domain."""
     if leaves_cores_idle(attempts):
         # Choosing the answers first deals the payloads of a few files out to all cores.
-        attempts = keep_last(attempts, REQUEST, ATTEMPT_ORDER)
+        attempts = keep_last(spread_if_small(attempts, REQUEST), REQUEST, ATTEMPT_ORDER)
     return keep_last(inspect(attempts, envelopes, **computed), REQUEST, ATTEMPT_ORDER)
 
 

@@ -28,6 +28,12 @@ def leaves_cores_idle(rows: DataFrame) -> bool:
     return input_bytes(rows) < spark.sparkContext.defaultParallelism * SMALL_INPUT_BYTES.get(spark)
 
 
+def spread_if_small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal a small input out to all cores. Spark goes by bytes, which understate JSON's cost."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if is_small(rows) else rows
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """The same rows, stored if need be so that ``is_small`` sees their size, not their input's."""
     return rows if is_small(rows) else materialize(rows)

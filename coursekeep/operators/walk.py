@@ -106,7 +106,9 @@ def walked_requests(
     doors = starts
     if farthest_link >= block_size:
         leaves_block = quotient("next_offset", block_size) > quotient("page_offset", block_size)
-        entered = links.where(leaves_block).select(*chain, F.col("next_offset").alias("page_offset"))
+        entered = links.where(leaves_block).select(
+            *chain, F.col("next_offset").alias("page_offset")
+        )
         passages = _passages(links, starts.unionByName(entered), chain, block_size).select(
             *chain,
             F.element_at("path", 1).alias("page_offset"),

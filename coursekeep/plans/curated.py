@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from coursekeep.functions.text import not_blank
 from coursekeep.operators.closure import shortest_distances
+from coursekeep.operators.joins import lookup
 from coursekeep.operators.ordering import OrderedGroups, keep_last
 from coursekeep.operators.pages import (
     explode_records,
@@ -19,6 +20,7 @@ from coursekeep.operators.pages import (
     with_feeds,
     with_runs,
 )
+from coursekeep.operators.sizes import measured
 from coursekeep.schemas import RECORD_ORDER
 from coursekeep.session import materialize
 from coursekeep.settings import RESOLD_PROVIDER
@@ -113,14 +115,19 @@ def employee_skills(spark: SparkSession, input_dir: str, lake_dir: str | None =
     tables = Workspace(spark, input_dir, lake_dir)
     profiles = _records(tables, skills.INVENTORY, "employee_id", "skills")
     taxonomy = _records(tables, skills.TAXONOMY, "skill_id", "skill_name")
-    names = newest_records(taxonomy, "skill_id").withColumn("in_taxonomy", F.lit(True))
-    return (
+    skill = ["vendor", "skill_id"]
+    names = newest_records(taxonomy, "skill_id").select(
+        *skill, "skill_name", F.lit(True).alias("in_taxonomy")
+    )
+    held = (
         newest_records(profiles, "employee_id")
         .select("vendor", "employee_id", F.inline("skills").alias("skill_id", "proficiency"))
         .where(not_blank("skill_id"))
         .groupBy("vendor", "employee_id", "skill_id")
         .agg(F.max("proficiency").alias("proficiency"))
-        .join(names, ["vendor", "skill_id"], "left")
+    )
+    return (
+        lookup(measured(held), measured(names), skill, salt_by=["employee_id"], how="left")
         .select("vendor", "employee_id", "skill_id", "proficiency", "in_taxonomy", "skill_name")
         .fillna({"in_taxonomy": False})
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coursekeep.functions import json_values as js
 from coursekeep.functions.redaction import redacted_parameter_values, redacted_text
 from coursekeep.operators.joins import lookup
-from coursekeep.operators.sizes import is_small
+from coursekeep.operators.sizes import spread_if_small
 from coursekeep.sources.workspace import Workspace
 
 
@@ -37,13 +37,11 @@ def redact_request_parameters(
     """One row per attempt and parameter value at any depth, with sensitive ones blanked out."""
     responses = Workspace(spark, input_dir, lake_dir).read("responses")
     attempts = responses.select("response_id", "request_parameters")
-    if is_small(attempts):
-        # These rows are tiny but slow to open up, so Spark would leave them all to one task.
-        attempts = attempts.repartition(spark.sparkContext.defaultParallelism, "response_id")
     value = F.col("value")
     is_plain = js.has_type(value, "string", "integer", "boolean")
     return (
-        attempts.distinct()
+        spread_if_small(attempts, ["response_id"])
+        .distinct()
         .select("response_id", F.inline(redacted_parameter_values(F.col("request_parameters"))))
         .select(
             "response_id",

@@ -114,9 +114,8 @@ def lms_page_quarantine(
         "status": F.lit("terminal_failed"),
         "error_message": F.col("flaw").substr(1, MAX_MESSAGE_LENGTH),
     }
-    failures = keep_last(
-        page_checkpoints(quarantined.withColumns(failure)), CHECKPOINT_KEY, ["finished_at", "vendor"]
-    )
+    checkpoints = page_checkpoints(quarantined.withColumns(failure))
+    failures = keep_last(checkpoints, CHECKPOINT_KEY, ["finished_at", "vendor"])
     requests = pages.select(REQUEST)
     tables.commit(
         ACCEPTED_PAGES.upsert(

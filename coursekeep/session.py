@@ -5,8 +5,10 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -22,9 +24,16 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A key that a vendor repeats within one JSON object takes its last value.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # The page rules are large expressions. These two make them quicker to build and to compile.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 CONCURRENT_ACTIONS = 8
+# Nothing reads a folder before its write has returned, so it needs no _SUCCESS file.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+_short_lived_folders: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
 
 
 def build_session(
@@ -61,19 +70,38 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a table in the shared folder, and read them from there.
 
     The table outlives any executor, and gives later steps column pruning and its true size. It is
-    removed when the application ends.
+    removed when the application ends, or with the surrounding ``short_lived_steps``.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
-    FileSystem(spark, folder).delete_on_exit(folder)
+    rows.write.options(**NO_SUCCESS_MARKER).parquet(folder)
+    if (short_lived := _short_lived_folders.get()) is None:
+        FileSystem(spark, folder).delete_on_exit(folder)
+    else:
+        short_lived.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that a block materializes when it ends, so that streams don't pile up."""
+    made: list[str] = []
+    outer = _short_lived_folders.set(made)
+    try:
+        yield
+    finally:
+        _short_lived_folders.reset(outer)
+        for folder in made:
+            FileSystem(spark, folder).delete(folder)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that small ones don't idle the cluster."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in started]
 
 

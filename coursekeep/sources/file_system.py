@@ -51,6 +51,10 @@ class FileSystem:
             return False
         return True
 
+    def delete(self, own_folder: str) -> None:
+        """Remove a folder that this application made."""
+        self._system.delete(self._path(own_folder), True)
+
     def delete_on_exit(self, own_folder: str) -> None:
         """Have a folder that this application made removed when the application ends."""
         self._system.deleteOnExit(self._path(own_folder))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coursekeep.operators.joins import join_on
-from coursekeep.session import materialize, run_together
+from coursekeep.session import NO_SUCCESS_MARKER, materialize, run_together
 from coursekeep.sources.file_system import FileSystem
 
 JSON_OPTIONS = {
@@ -150,7 +150,7 @@ class Lake:
         batch = uuid.uuid4().hex
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        writer = rows.write.format(table.file_format).options(**JSON_OPTIONS)
+        writer = rows.write.format(table.file_format).options(**JSON_OPTIONS, **NO_SUCCESS_MARKER)
         writer.partitionBy(*table.partition_by).save(f"{self.root}/{table.name}/batch={batch}")
         return batch
 

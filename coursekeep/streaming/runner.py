@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from coursekeep.session import short_lived_steps
 from coursekeep.sources.lake import Table
 from coursekeep.sources.workspace import Workspace
 
@@ -25,7 +26,8 @@ def follow(
 
     def apply_on_newest(batch: DataFrame, _batch_id: int) -> None:
         tables.refresh()
-        apply_batch(tables, batch)
+        with short_lived_steps(tables.spark):
+            apply_batch(tables, batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
