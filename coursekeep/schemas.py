@@ -7,6 +7,15 @@ SCHEMAS = {
         retention_days INT, history_start STRING, catalog_code STRING, remote_dir STRING,
         report_prefix STRING, load_mode STRING, filter_status STRING, filter_site STRING,
         filter_from STRING, filter_to STRING, secrets ARRAY<STRING>""",
+    # How an account's web interface is reached: a URL per data domain, headers, and how to get a
+    # token. Texts may hold {0}, {1}, ... for the feed's secrets, {token} and {course_id}.
+    "api_endpoints": """
+        vendor STRING, urls MAP<STRING, STRING>, headers MAP<STRING, STRING>, token_url STRING,
+        token_fields MAP<STRING, STRING>, token_as_json BOOLEAN, token_login STRING,
+        max_concurrency INT""",
+    # Where an account's reports are delivered. The password is a placeholder such as {0}.
+    "file_servers": """
+        vendor STRING, address STRING, password STRING, known_hosts STRING, max_concurrency INT""",
     # One HTTP attempt, with the exact bytes of its reply.
     "responses": """
         response_id BIGINT, vendor STRING, run_id STRING, data_domain STRING, course_id STRING,

@@ -62,15 +62,6 @@ class History(_Paged):
         "seconds_viewed": field("secondsViewed", js.integer),
     }
 
-    def request_parameters(self) -> dict[str, Column]:
-        """Until a pull has numbered its pages, page_offset is the start within ``window``."""
-        return {
-            **super().request_parameters(),
-            "startedAt": times.epoch_millis(F.col("window.window_start")),
-            "timeOffset.unit": F.lit("DAY"),
-            "timeOffset.duration": F.col("window.duration_days"),
-        }
-
     def current_start(self) -> Column:
         return F.coalesce(integer_parameter("start"), F.lit(0))
 
@@ -84,7 +75,21 @@ class History(_Paged):
         return next_page_if((F.col("cursor.verdict") == "next") | (window_end < run_start))
 
 
-CATALOG, DETAIL, HISTORY = Catalog(), Detail(), History()
+class ActivityWindow(_Paged):
+    """The history while it is being pulled: each ``window`` is a chain of its own."""
+
+    data_domain = "learning_history"
+
+    def request_parameters(self) -> dict[str, Column]:
+        return {
+            **super().request_parameters(),
+            "startedAt": times.epoch_millis(F.col("window.window_start")),
+            "timeOffset.unit": F.lit("DAY"),
+            "timeOffset.duration": F.col("window.duration_days"),
+        }
+
+
+CATALOG, DETAIL, HISTORY, ACTIVITY_WINDOW = Catalog(), Detail(), History(), ActivityWindow()
 
 
 def history_start() -> Column:
