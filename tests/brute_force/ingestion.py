@@ -31,7 +31,9 @@ def _course_walks(tables, run, catalog, data_domain):
 
 
 def _run_status(statuses, failed):
-    return "succeeded" if set(statuses) == {"completed"} else "failed" if failed else "partial_failure"
+    return (
+        "succeeded" if set(statuses) == {"completed"} else "failed" if failed else "partial_failure"
+    )
 
 
 def lms_ingestion(tables):

@@ -88,7 +88,9 @@ def violations(document, data_domain):
     if found:
         return found
     returned, total = field(document, "returnedItems"), field(document, "totalItems")
-    return [] if len(document[LIST_KEYS[data_domain]]) == returned <= total else [("", "value_error")]
+    return (
+        [] if len(document[LIST_KEYS[data_domain]]) == returned <= total else [("", "value_error")]
+    )
 
 
 def extra_paths(value, kind, prefix=""):

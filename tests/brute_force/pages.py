@@ -43,7 +43,9 @@ def _shape(payload):
 
 def payload_parse_check(tables):
     replies = [row for row in tables.attempts if 200 <= (row.http_status or 0) <= 299]
-    for key, rows in grouped(replies, lambda r: (r.vendor, r.data_domain, _shape(r.raw_payload))).items():
+    for key, rows in grouped(
+        replies, lambda r: (r.vendor, r.data_domain, _shape(r.raw_payload))
+    ).items():
         yield dict(
             zip(("vendor", "data_domain", "shape"), key),
             attempts=len(rows),
@@ -74,7 +76,9 @@ def lms_page_quarantine(tables):
     for page in tables.pages("lms"):
         if page.violations:
             details = ", ".join(":".join(violation) for violation in page.violations)
-            yield dict(response_id=page.response_id, violations=len(page.violations), details=details)
+            yield dict(
+                response_id=page.response_id, violations=len(page.violations), details=details
+            )
 
 
 def schema_drift_paths(tables):
@@ -108,7 +112,9 @@ def redact_error_text(tables):
             for secret in filter(None, getattr(tables.feed.get(row.vendor), "secrets", ())):
                 text = text.replace(secret, "[REDACTED]")
             text = assignment.sub(r"\1[REDACTED]", text)[:1000]
-            yield dict(response_id=row.response_id, redacted_text=text, changed=text != row.error_text)
+            yield dict(
+                response_id=row.response_id, redacted_text=text, changed=text != row.error_text
+            )
 
 
 def _leaves(parameters, path):
@@ -145,7 +151,9 @@ def next_page_cursors(tables):
     for page in tables.pages("mooc video", "course_catalog learning_history"):
         if type(page.document) is dict:
             verdict, start = page.cursor
-            yield dict(pick(page, "response_id", "current_start"), verdict=verdict, next_start=start)
+            yield dict(
+                pick(page, "response_id", "current_start"), verdict=verdict, next_start=start
+            )
 
 
 def catalog_running_totals(tables):

@@ -25,7 +25,9 @@ def _objects(tables, *types):
             kind = "litter"
         if not types or kind in types:
             columns = dict(zip(PATH_COLUMNS, values), size_bytes=len(row.raw_payload))
-            yield SimpleNamespace(**vars(row), **columns, folder=folder, name=name, object_type=kind)
+            yield SimpleNamespace(
+                **vars(row), **columns, folder=folder, name=name, object_type=kind
+            )
 
 
 def _manifests(tables):
@@ -97,7 +99,9 @@ def repair_page_manifests(tables):
 def reconcile_ledger_with_raw_layer(tables):
     manifests = _manifests(tables)
     checkpoints = grouped(tables.checkpoints, lambda row: (row.run_id, row.data_domain))
-    for key, pages in grouped(_objects(tables, "page"), lambda o: (o.run_id, o.data_domain)).items():
+    for key, pages in grouped(
+        _objects(tables, "page"), lambda o: (o.run_id, o.data_domain)
+    ).items():
         completed = {
             (row.course_id, row.page_offset): row.records_count
             for row in checkpoints.get(key, [])
@@ -108,7 +112,8 @@ def reconcile_ledger_with_raw_layer(tables):
             slot = (page.course_id or "", page.page_offset)
             entry = manifests.get(page.folder, {}).get(("page", page.page_offset))
             stored.add(slot)
-            if slot in completed and get(entry, "records_count", int) not in (None, completed[slot]):
+            listed_count = get(entry, "records_count", int)
+            if slot in completed and listed_count not in (None, completed[slot]):
                 differing.add(slot)
         yield dict(
             run_id=key[0],

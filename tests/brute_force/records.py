@@ -87,7 +87,9 @@ def _titles(pages):
 def catalog_detail_lookup(tables):
     for run, pages in _catalog_pages_by_run(tables, "mooc video"):
         for key, title in _titles(pages).items():
-            lookup, minutes = _detail(tables.chains.get((*run, "course_detail", key), {}).get(1), key)
+            lookup, minutes = _detail(
+                tables.chains.get((*run, "course_detail", key), {}).get(1), key
+            )
             yield dict(
                 pick(pages[0], "vendor", "run_id"),
                 course_id=key,
@@ -118,7 +120,9 @@ def catalog_changes(tables):
         if getattr(tables.feed.get(vendor), "kind", "") not in ("lms", "mooc", "video", "business"):
             continue
         walks = ((run[1], tables.walk(run, "course_catalog")) for run in runs)
-        snapshots = [(name, _titles(walk.pages)) for name, walk in walks if walk.verdict == "complete"]
+        snapshots = [
+            (name, _titles(walk.pages)) for name, walk in walks if walk.verdict == "complete"
+        ]
         for (previous_run_id, old), (run_id, new) in pairwise(snapshots):
             for key in {key for key, _ in old.items() ^ new.items()}:
                 yield dict(
@@ -286,7 +290,9 @@ def activity_request_windows(tables):
         start, windows = history_start(feed), list(enumerate(_windows(feed), 1))
         problem = None
         if feed.kind == "video" and (start is None or start > NOW):
-            problem = "future" if start else "no_zone" if iso_time(feed.history_start) else "unreadable"
+            problem = (
+                "future" if start else "no_zone" if iso_time(feed.history_start) else "unreadable"
+            )
             windows = [(0, (None, None))]
         for number, (begin, days) in windows:
             yield dict(
@@ -303,7 +309,9 @@ def activity_per_window(tables):
     current = newest(tables.records("video", "learning_history"), "id").values()
     by_vendor = grouped(current, lambda pair: pair[0].vendor)
     for feed in tables.feeds:
-        timed = [(from_millis(get(r, "startedAt", int)), r) for _, r in by_vendor.get(feed.vendor, [])]
+        timed = [
+            (from_millis(get(r, "startedAt", int)), r) for _, r in by_vendor.get(feed.vendor, [])
+        ]
         for start, days in _windows(feed):
             inside = [r for time, r in timed if time and start <= time < start + timedelta(days)]
             users = {get_id(record, "userId") for record in inside}
@@ -360,7 +368,8 @@ def enrollment_status_history(tables):
     for page, record in tables.records("lms", "learning_history"):
         if not blank(record["id"]):
             state = record["status"], float(record["progress"])
-            edits.setdefault((page.vendor, record["id"]), {})[_lms_time(record, "dateEdited")] = state
+            edited = _lms_time(record, "dateEdited")
+            edits.setdefault((page.vendor, record["id"]), {})[edited] = state
     for (vendor, key), states in edits.items():
         starts = [next(times) for _, times in groupby(sorted(states), states.get)]
         for number, (start, end) in enumerate(pairwise([*starts, None]), 1):

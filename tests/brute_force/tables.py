@@ -76,7 +76,9 @@ class Answer:
         if self.kind == "skills":
             return first_list(document, "items" if domain == "skill_taxonomy" else "reports")
         if self.kind == "codelab":
-            return first_list(document, *(["events"] if domain == "learning_history" else []), "data")
+            return first_list(
+                document, *(["events"] if domain == "learning_history" else []), "data"
+            )
         if self.kind == "classroom":
             lists = [get(get(document, "data"), key, list) for key in ("classList", "studentList")]
             usable = get(document, "success") is True and None not in lists
@@ -132,7 +134,9 @@ class Answer:
             pages = self.number_of_pages
             return self.data_domain != "learning_history" or pages is not None and pages >= 0
         if self.kind in ("mooc", "video"):
-            has_good_cursor = self.data_domain == "course_detail" or self.cursor[0] in ("last", "next")
+            has_good_cursor = (
+                self.data_domain == "course_detail" or self.cursor[0] in ("last", "next")
+            )
             return type(self.document) is dict and has_good_cursor
         if self.data_domain == "skill_taxonomy" and get(self.document, "hasNextPage", bool) is None:
             return False
@@ -184,9 +188,13 @@ class Answer:
         if self.kind == "codelab":
             return self.data_domain == "learning_history" and offset < self.number_of_pages
         if self.kind == "video":
-            start, days = (get(self.parameters, k, int) for k in ("startedAt", "timeOffset.duration"))
+            start, days = (
+                get(self.parameters, k, int) for k in ("startedAt", "timeOffset.duration")
+            )
             run_start = micros(self.tables.run_starts[self.run] - EPOCH)
-            ends_early = None not in (start, days) and (start + days * 86_400_000) * 1000 < run_start
+            ends_early = (
+                None not in (start, days) and (start + days * 86_400_000) * 1000 < run_start
+            )
             return self.cursor[0] == "next" or ends_early
         if self.data_domain == "skill_taxonomy":
             return flag

@@ -6,10 +6,10 @@ from collections import Counter
 import duckdb
 
 from coursekeep.equivalent_sql import statements
-from coursekeep.schemas import SCHEMAS
 from coursekeep.sources.lake import Lake
 from tests import brute_force
 from tests.brute_force.tables import Tables
+from tests.inputs import SAMPLE_TABLES
 
 
 def rows_of(frame):
@@ -51,7 +51,7 @@ def expected_rows(job_name, tables: Tables):
     if job_name not in statements():
         return list(brute_force.find(job_name)(tables))
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in SAMPLE_TABLES:
             connection.read_parquet(f"{tables.folder}/{name}.parquet").create_view(name)
         result = connection.execute(statements()[job_name])
         columns = [column[0] for column in result.description]

@@ -1,17 +1,20 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from coursekeep.session import build_session
 from coursekeep.settings import HOT_KEY_ROWS, SMALL_INPUT_BYTES
+from coursekeep.sources.lake import Lake
 from tests.brute_force.tables import Tables
 from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     options = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",
@@ -23,12 +26,27 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def as_if_huge(spark):
+    """A session in which small tables take the plans for huge ones: no broadcasts, hot keys."""
+    session = spark.newSession()
+    session.conf.set(SMALL_INPUT_BYTES.key, "0")
+    session.conf.set(HOT_KEY_ROWS.key, "40")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds the sample tables at each size."""
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def tiny_tables(data_dir):
+    return Tables(str(data_dir / "sf0.001"))
+
+
 @pytest.fixture(scope="session")
 def sample_tables(data_dir):
     return Tables(str(data_dir / "sf0.01"))
@@ -40,27 +58,35 @@ def odd_tables(data_dir, tmp_path_factory):
 
 
 @pytest.fixture
-def configure(spark):
-    """Sets Spark options for one test."""
-    changed = []
+def input_dir(tmp_path):
+    return str(tmp_path / "input")
 
-    def set_option(key, value):
-        changed.append(key)
-        spark.conf.set(key, str(value))
 
-    yield set_option
-    for key in changed:
-        spark.conf.unset(key)
+@pytest.fixture
+def lake_dir(tmp_path):
+    return str(tmp_path / "lake")
 
 
 @pytest.fixture
-def as_if_huge(configure):
-    """Makes small tables take the plans meant for huge ones: no broadcasts, and many hot keys."""
-    configure(SMALL_INPUT_BYTES.key, 0)
-    configure(HOT_KEY_ROWS.key, 40)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+def stored(spark, lake_dir):
+    """Reads the newest version of a table of the test's lake."""
+    return lambda name: Lake(spark, lake_dir).read(name)
 
 
 @pytest.fixture
-def lake_dir(tmp_path):
-    return str(tmp_path / "lake")
+def stopped_while_writing(monkeypatch):
+    """A block in which a job dies as soon as it writes to some table of its lake."""
+    write_batch = Lake._write_batch
+
+    @contextmanager
+    def stop_at(name):
+        def write_or_stop(lake, table, rows):
+            if table.name == name:
+                raise InterruptedError("stopped by the test")
+            return write_batch(lake, table, rows)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Lake, "_write_batch", write_or_stop)
+            yield
+
+    return stop_at

@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import re
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -18,7 +19,10 @@ ARROW_TYPES = {
     "BINARY": pa.binary(),
     "TIMESTAMP_NTZ": pa.timestamp("us"),
     "ARRAY<STRING>": pa.list_(pa.string()),
+    "MAP<STRING, STRING>": pa.map_(pa.string(), pa.string()),
 }
+# The sample data has every table but the connection settings.
+SAMPLE_TABLES = [name for name in SCHEMAS if name not in ("api_endpoints", "file_servers")]
 # 05:00 on 12 March in local time.
 RUN_START = datetime(2026, 3, 11, 22)
 
@@ -26,7 +30,7 @@ _ids = itertools.count(1)
 
 
 def arrow_table(name, rows):
-    columns = (column.split() for column in SCHEMAS[name].split(","))
+    columns = re.findall(r"(\w+) (\w+(?:<.*?>)?)", SCHEMAS[name])
     return pa.Table.from_pylist(rows, pa.schema((key, ARROW_TYPES[kind]) for key, kind in columns))
 
 
@@ -90,6 +94,19 @@ def run(run_id, vendor="lms", status="succeeded", days_ago=1, **columns):
     }
 
 
+def checkpoint(run_id, page_offset=0, **columns):
+    return {
+        **dict(run_id=run_id, data_domain="course_catalog", course_id="", page_offset=page_offset),
+        **dict(vendor="lms", status="completed", started_at=RUN_START, records_count=2),
+        **columns,
+    }
+
+
+def lock(vendor, run_id, heartbeat_at):
+    acquired_at = "2026-03-01T00:00:00Z"
+    return dict(vendor=vendor, run_id=run_id, acquired_at=acquired_at, heartbeat_at=heartbeat_at)
+
+
 def write(op, run_id, **columns):
     """A ledger write, later than all that were made before."""
     number = next(_ids)
@@ -114,7 +131,8 @@ def course(course_id, **keys):
 
 
 def enrollment(enrollment_id, **keys):
-    nulls = "dateCompleted dateExpires dateDue courseVersionId enrollmentKeyId certificateId credits"
+    nulls = """dateCompleted dateExpires dateDue courseVersionId enrollmentKeyId certificateId
+        credits"""
     return {
         **dict(id=enrollment_id, courseId="c1", courseName="Course", userId="u1", status=1),
         **dict(fullName="Made Up", jobTitle="Tester", progress=50, score=0.5, timeSpent="00:30:00"),

@@ -10,10 +10,9 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 
-from coursekeep.schemas import SCHEMAS
 from tests.brute_force.lms import snake_case
 from tests.brute_force.values import NOT_JSON, parse_json
-from tests.inputs import write_tables
+from tests.inputs import SAMPLE_TABLES, write_tables
 
 TEXTS = ["", " ", "\u00a0\u3000", "\x1f", "007", "a/b c+d%2F", "ÖRß 🧪", "it's \\ ${x}", "1", "null"]
 TIMES = [
@@ -48,7 +47,8 @@ FEED_SETTINGS = {
     "retention_days": [1, 2**31 - 1],
     "history_start": [
         *("", " 2026-03-08\n", "2026-03-12", "2026-03-14", "2026-02-30", "1771027200123", "9" * 30),
-        *("2026-03-13T22:00:00Z", "2026-02-27T22:00:00Z", "2026-02-01T00:00", "1969-12-31T23:59:59.9995Z"),
+        *("2026-03-13T22:00:00Z", "2026-02-27T22:00:00Z", "2026-02-01T00:00"),
+        "1969-12-31T23:59:59.9995Z",
     ],
     "remote_dir": ["", "/"],
     "load_mode": ["full", "filtered", "filtered"],
@@ -60,7 +60,8 @@ FEED_SETTINGS = {
 }
 REPORTS = [
     b"\n\r\n",
-    b'\xef\xbb\xbf"status",user_id,employee_id,status\r\n\r\n"a,""b""\r\nc",u,"",x\r\n,,,\n""\n a ,,e,',
+    b'\xef\xbb\xbf"status",user_id,employee_id,status\r\n\r\n'
+    b'"a,""b""\r\nc",u,"",x\r\n,,,\n""\n a ,,e,',
     b"course_id,report_date\nc,2026-02-30\nc,2026-03-01\n\nc, 2026-03-01\nc\n,,\n",
     b'user_id\n""\n \n"' + b'long ""field"" ' * 5000 + b'"',
 ]
@@ -175,7 +176,8 @@ def _damage_fetches(tables, damage, chance):
 def _damage_objects(tables, damage, chance):
     renames = [
         *(("offset=", "offset=0"), ("-03-", "-13-"), ("course_id=", "course_id=+%C3%A9 ")),
-        *((".json", ".csv"), (".json", ".json\n"), ("/run_id=", "/extra/run_id="), ("2026-", "2025-")),
+        *((".json", ".csv"), (".json", ".json\n"), ("/run_id=", "/extra/run_id=")),
+        ("2026-", "2025-"),
     ]
     objects = {}
     for row in tables["stored_objects"]:
@@ -211,10 +213,12 @@ def _damage_ledger(tables, damage, chance):
 
 def write_odd_tables(source, target, seed=1, chances=(0.05, 0.15, 0.3, 0.5)):
     """Write one copy of the source tables per chance of damage, all into one input folder."""
-    originals = {name: pq.read_table(f"{source}/{name}.parquet").to_pylist() for name in SCHEMAS}
+    originals = {
+        name: pq.read_table(f"{source}/{name}.parquet").to_pylist() for name in SAMPLE_TABLES
+    }
     for name in ("responses", "report_downloads", "ledger_writes"):
         originals[name] = list({next(iter(row.values())): row for row in originals[name]}.values())
-    damage, combined = Damage(seed), {name: [] for name in SCHEMAS}
+    damage, combined = Damage(seed), {name: [] for name in SAMPLE_TABLES}
     for number, chance in enumerate(chances):
         tables = _copy_of(originals, number)
         for feed in tables["feeds"]:

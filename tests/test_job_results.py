@@ -1,24 +1,39 @@
 """Every job with an exact result against its SQL statement or its plain Python version."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from coursekeep.jobs import all_jobs
 from tests.comparing import assert_same_rows, expected_rows, has_expected_rows, rows_of
 
 JOBS = {name: job for name, job in all_jobs().items() if has_expected_rows(name)}
+JOBS_AT_ONCE = 4
 
 
-def check(spark, name, tables):
-    expected = expected_rows(name, tables)
-    assert expected, "the input must give the job something to return"
-    assert_same_rows(rows_of(JOBS[name](spark, tables.folder)), expected)
+@pytest.fixture(scope="module")
+def cases(spark, sample_tables, as_if_huge, odd_tables):
+    return {"sample": (spark, sample_tables), "odd_and_as_if_huge": (as_if_huge, odd_tables)}
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_on_sample_tables(spark, sample_tables, name):
-    check(spark, name, sample_tables)
+@pytest.fixture(scope="module")
+def results(request, cases):
+    """Runs the selected tests' jobs ahead of them, since one small job leaves most cores idle."""
+
+    def run(case, name):
+        session, tables = cases[case]
+        return rows_of(JOBS[name](session, tables.folder))
+
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield {(test["case"], test["name"]): pool.submit(run, **test) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_on_odd_tables_with_the_plans_for_huge_ones(spark, odd_tables, as_if_huge, name):
-    check(spark, name, odd_tables)
+@pytest.mark.parametrize("case", ["sample", "odd_and_as_if_huge"])
+def test_job_returns_the_expected_rows(cases, results, case, name):
+    _, tables = cases[case]
+    expected = expected_rows(name, tables)
+    assert expected, "the input must give the job something to return"
+    assert_same_rows(results[case, name].result(), expected)
