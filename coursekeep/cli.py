@@ -56,9 +56,8 @@ def _options_of(job: Callable) -> list[inspect.Parameter]:
 
 def _add_job_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
     """Each keyword-only parameter of a job becomes an option."""
-    needs_lake = inspect.signature(job).parameters["lake_dir"].default is not None
     command.add_argument("input_dir", help="the folder that holds TABLE.parquet for each table")
-    command.add_argument("--lake", required=needs_lake, help="the folder that jobs keep current")
+    command.add_argument("--lake", required=True, help="the folder that jobs keep current")
     command.add_argument("--out", help="a new folder for the result as Parquet")
     for option in _options_of(job):
         flag, kind = "--" + option.name.replace("_", "-"), option.annotation

@@ -6,7 +6,7 @@ unless a value has exactly the JSON type asked for. An absent key is SQL null; J
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,7 +56,12 @@ def member(value: Column, *keys: str, as_type: str = "VARIANT") -> Column:
 
 def shape(keys: Iterable[str]) -> str:
     """The type that picks some keys from an object in one pass; other values cast to null."""
-    return "STRUCT<" + ", ".join(f"`{key}`: VARIANT" for key in dict.fromkeys(keys)) + ">"
+    return typed_shape(dict.fromkeys(keys, "VARIANT"))
+
+
+def typed_shape(types: Mapping[str, str]) -> str:
+    """A ``shape`` that also casts each key's value to a SQL type."""
+    return "STRUCT<" + ", ".join(f"`{key}`: {sql_type}" for key, sql_type in types.items()) + ">"
 
 
 def elements(value: Column, element_type: str = "VARIANT") -> Column:
@@ -100,10 +105,6 @@ def integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def number(value: Column) -> Column:
-    return F.when(has_type(value, "integer", "float"), value.try_cast("double"))
-
-
 def boolean(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
 
@@ -113,11 +114,6 @@ def identifier(value: Column) -> Column:
     return F.when(F.schema_of_variant(value).isin("STRING", "BIGINT"), value.try_cast("string"))
 
 
-def texts(value: Column) -> Column:
-    """A list of strings."""
-    return F.transform(elements(value), text)
-
-
 def iso_time(value: Column) -> Column:
     """The instant in a string that holds an ISO time."""
     return times.iso_time(text(value))

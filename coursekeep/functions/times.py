@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from coursekeep.functions.common import using
-from coursekeep.functions.text import matches, replaced
+from coursekeep.functions.text import replaced
 
 SECONDS_PER_DAY = 86_400
 EPOCH = datetime(1970, 1, 1)
@@ -42,15 +42,21 @@ def instant(moment: datetime) -> Column:
 
 
 def iso_time(text: Column, *, zone_required: bool = False) -> Column:
-    """The instant that an ISO time names, or null. A time without a zone is UTC."""
+    """The instant that an ISO time names; null for any other text."""
+    pattern = ZONED_ISO_TIME if zone_required else ISO_TIME
+    return valid_iso_time(F.regexp_extract(text, rf"\A{pattern}\z", 0))
+
+
+def valid_iso_time(text: Column) -> Column:
+    """The instant in a text that is known to be an ISO time or empty. No zone means UTC."""
 
     def read(iso: Column) -> Column:
-        has_offset = (F.length(iso) > len("YYYY-MM-DDTHH:MM")) & iso.substr(-6, 1).isin("+", "-")
-        offset = iso.substr(-6, 6).try_cast("interval hour to minute")
+        zone = iso.substr(-6, 6)
+        has_offset = zone.startswith("+") | zone.like("-__:__")
+        offset = zone.try_cast("interval hour to minute")
         wall_clock = F.left(iso, F.length(iso) - 6).try_cast("timestamp_ntz")
         in_utc = replaced(iso, {"Z": ""}).try_cast("timestamp_ntz")
-        readable = matches(iso, ZONED_ISO_TIME if zone_required else ISO_TIME)
-        return F.when(readable, F.when(has_offset, wall_clock - offset).otherwise(in_utc))
+        return F.when(has_offset, wall_clock - offset).when(iso != "", in_utc)
 
     return using(text, read)
 

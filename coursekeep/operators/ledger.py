@@ -44,7 +44,11 @@ def judge_locks(locks: DataFrame, feeds: DataFrame, now: datetime) -> DataFrame:
 def page_checkpoints(requests: DataFrame) -> DataFrame:
     """Checkpoints for requests with a status and an error_message; a failure has 0 records."""
     return requests.select(
-        *(*RUN, "data_domain", "page_offset", "status", "error_message"),
+        *RUN,
+        "data_domain",
+        "page_offset",
+        "status",
+        "error_message",
         F.coalesce("course_id", F.lit("")).alias("course_id"),
         F.col("fetched_at").alias("started_at"),
         F.col("fetched_at").alias("finished_at"),

@@ -20,7 +20,7 @@ from coursekeep.functions.text import not_blank
 from coursekeep.functions.times import local_date
 from coursekeep.operators.joins import lookup
 from coursekeep.operators.ordering import keep_last
-from coursekeep.operators.sizes import leaves_cores_idle, measured, spread_if_small
+from coursekeep.operators.sizes import measured, spread
 from coursekeep.schemas import ATTEMPT_ORDER, RECORD_ORDER, REQUEST, RUN
 from coursekeep.settings import RESOLD_PROVIDER, TIME_ZONE
 from coursekeep.vendors import ENVELOPES, FOLLOWED_CATALOGS, lms
@@ -28,15 +28,23 @@ from coursekeep.vendors.envelope import Envelope, applies_any, by_envelope
 
 
 def list_runs(responses: DataFrame) -> DataFrame:
-    """One row per run: ``started_at``, ``last_fetched_at`` and the local ``ingestion_date``."""
+    """One row per run: when it started and last fetched, its ingestion date, its range of ids."""
     started_at = F.min("fetched_at")
     return responses.groupBy(RUN).agg(
         started_at.alias("started_at"),
         F.max("fetched_at").alias("last_fetched_at"),
         local_date(started_at, TIME_ZONE.get(responses.sparkSession)).alias("ingestion_date"),
+        F.min("response_id").alias("least_id"),
+        F.max("response_id").alias("greatest_id"),
     )
 
 
+def within_ids_of(runs: DataFrame) -> Column:
+    """A filter that all attempts of some runs pass, and with which a scan skips other days."""
+    least, greatest = runs.agg(F.min("least_id"), F.max("greatest_id")).first()
+    return F.col("response_id").between(least, greatest)
+
+
 def with_runs(responses: DataFrame, feeds: DataFrame) -> DataFrame:
     """Add started_at and ingestion_date, and kind and page_size where the vendor has a feed."""
     accounts = feeds.select("vendor", "kind", "page_size")
@@ -103,10 +111,8 @@ def inspect_answers(
     attempts: DataFrame, envelopes: Sequence[Envelope], /, **computed: Column
 ) -> DataFrame:
     """One inspected row per request, whether or not an envelope knows its kind and domain."""
-    if leaves_cores_idle(attempts):
-        # Choosing the answers first deals the payloads of a few files out to all cores.
-        attempts = keep_last(spread_if_small(attempts, REQUEST), REQUEST, ATTEMPT_ORDER)
-    return keep_last(inspect(attempts, envelopes, **computed), REQUEST, ATTEMPT_ORDER)
+    inspected = inspect(spread(attempts, REQUEST), envelopes, **computed)
+    return keep_last(inspected, REQUEST, ATTEMPT_ORDER)
 
 
 def read_answers(

@@ -21,7 +21,7 @@ from coursekeep.operators.loading import course_starts, domain_starts
 from coursekeep.operators.ordering import OrderedGroups
 from coursekeep.operators.pages import followed_course_ids, inspect
 from coursekeep.operators.walk import next_offset
-from coursekeep.schemas import CHAIN, REQUEST, RUN
+from coursekeep.schemas import CHAIN, RUN
 from coursekeep.session import materialize
 from coursekeep.settings import RESOLD_PROVIDER
 from coursekeep.vendors import ENVELOPES, video
@@ -36,7 +36,7 @@ MAX_STRETCH = 100_000
 Send = Callable[[DataFrame], DataFrame]
 
 _PULLED = tuple(video.ACTIVITY_WINDOW if each is video.HISTORY else each for each in ENVELOPES)
-_REPLY = ["attempt", "is_answer", "tried_at", "http_status", "error_kind", "error_text"]
+_STRETCH = ["wave", "pull"]
 
 
 def pull_runs(runs: DataFrame, send: Send) -> DataFrame:
@@ -83,17 +83,21 @@ def _follow(
         F.array("page_offset").alias("offsets"),
         F.lit(0).cast("bigint").alias("received"),
     )
-    waves = []
+    waves, ends = [], []
     while envelopes:
-        attempts = materialize(_inspected(send(_requests(stretches, runs, envelopes)), envelopes))
-        ends = materialize(_ends(attempts))
-        reached = ends.select("pull", F.col("page_offset").alias("end_offset"), "is_complete")
-        waves.append(lookup(attempts, reached, ["pull"], salt_by=["page_offset"]))
-        stretches = _next_stretches(ends)
+        attempts = _inspected(send(_requests(stretches, runs, envelopes)), envelopes)
+        waves.append(materialize(attempts.withColumn("wave", F.lit(len(waves)))))
+        ends.append(materialize(_ends(waves[-1])))
+        stretches = _next_stretches(ends[-1])
         envelopes = _still_open(stretches, envelopes)
-    completes = F.col("is_complete") & F.col("is_answer") & F.expr("page_offset = end_offset")
-    walked = union_all(*waves).where("page_offset <= end_offset")
-    return walked.withColumn("ending", F.when(completes, "complete"))
+
+    reached = union_all(*ends).selectExpr(*_STRETCH, "page_offset AS end_offset", "is_complete")
+    completes = F.expr("is_complete AND is_answer AND page_offset = end_offset")
+    return (
+        lookup(union_all(*waves), reached, _STRETCH, salt_by=["page_offset"])
+        .where("page_offset <= end_offset")
+        .withColumn("ending", F.when(completes, "complete"))
+    )
 
 
 def _still_open(stretches: DataFrame, envelopes: Sequence[Envelope]) -> list[Envelope]:
@@ -131,10 +135,10 @@ def _inspected(attempts: DataFrame, envelopes: Sequence[Envelope]) -> DataFrame:
         "ends_at_total": applies_any(each for each in envelopes if each.ends_at_total),
         "course_ids": followed_course_ids(attempts.sparkSession, envelopes),
     }
-    return inspect(attempts, envelopes, payload=F.col("raw_payload"), **computed).select(
-        *(*REQUEST, "kind", "page_size", "started_at", "request_parameters", *_REPLY),
-        *("pull", "place", "guessed_next", "received", "well_formed", "records_count", *computed),
-        F.col("payload").alias("raw_payload"),
+    return (
+        inspect(attempts, envelopes, payload=F.col("raw_payload"), **computed)
+        .withColumnRenamed("payload", "raw_payload")
+        .select(*attempts.columns, "well_formed", "records_count", *computed)
     )
 
 
@@ -145,12 +149,12 @@ def _ends(attempts: DataFrame) -> DataFrame:
     has_all = is_true(F.col("ends_at_total") & (F.col("received") > F.col("last_offset")))
     return (
         attempts.where("is_answer")
-        .groupBy("pull", "page_size", "ends_at_total")
+        .groupBy(*_STRETCH, "page_size", "ends_at_total")
         .agg(
             F.min(F.when(stops, answer)).alias("answer"),
             (F.max("received") + F.sum("records_count")).alias("received"),
         )
-        .select("pull", "page_size", "ends_at_total", "received", "answer.*")
+        .select(*_STRETCH, "page_size", "ends_at_total", "received", "answer.*")
         .withColumn("next_offset", F.when(~has_all, F.col("next_offset")))
         .withColumn("is_complete", F.col("well_formed") & F.isnull("next_offset"))
     )

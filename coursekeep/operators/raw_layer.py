@@ -16,7 +16,7 @@ from coursekeep.functions import layout
 from coursekeep.functions.common import quotient
 from coursekeep.functions.outcomes import checksum, failure_cause, is_successful_reply, size_bytes
 from coursekeep.functions.redaction import redacted_parameters
-from coursekeep.operators.joins import join_on
+from coursekeep.operators.joins import join_on, union_all
 from coursekeep.operators.ordering import without_copies
 from coursekeep.operators.sizes import is_small
 from coursekeep.schemas import ATTEMPT_ORDER, CHAIN, DOWNLOAD_ORDER, REQUEST, RUN, RUN_REPORT
@@ -78,7 +78,10 @@ def with_payloads(rows: DataFrame, source: DataFrame, id_column: str) -> DataFra
 def raw_pages(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """Rows for ``RAW_PAGES``: some pages, joined again with the bytes of their attempts."""
     return with_payloads(pages, responses.where(is_successful_reply()), "response_id").select(
-        *(*REQUEST, "ingestion_date", *ATTEMPT_ORDER, "records_count"),
+        *REQUEST,
+        "ingestion_date",
+        *ATTEMPT_ORDER,
+        "records_count",
         layout.object_path(layout.page_file_name(F.col("page_offset"))).alias("object_path"),
         size_bytes().alias("size_bytes"),
         checksum().alias("sha256"),
@@ -86,12 +89,14 @@ def raw_pages(pages: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def land_pages(tables: Workspace, pages: DataFrame, scope: DataFrame) -> Change:
+def land_pages(
+    tables: Workspace, pages: DataFrame, responses: DataFrame, scope: DataFrame
+) -> Change:
     """Make some pages the only ones that the lake holds of some runs or requests, the ``scope``.
 
     Only differences are written, so landing the same pages again moves none of their bytes.
     """
-    responses, stored = tables.read("responses"), tables.stored(RAW_PAGES.name)
+    stored = tables.stored(RAW_PAGES.name)
     if stored is None:
         return RAW_PAGES.append(raw_pages(pages, responses))
     identity = [*REQUEST, *ATTEMPT_ORDER, "ingestion_date"]
@@ -105,7 +110,11 @@ def raw_files(files: DataFrame, downloads: DataFrame) -> DataFrame:
     """Rows for ``RAW_FILES``: some checked downloads, joined again with their bytes."""
     with_bytes = with_payloads(files, downloads.where("error_kind IS NULL"), "download_id")
     return _in_report_folder(with_bytes).select(
-        *(*RUN, "ingestion_date", "download_id", "requested_path", *FILE_COLUMNS),
+        *RUN,
+        "ingestion_date",
+        "download_id",
+        "requested_path",
+        *FILE_COLUMNS,
         layout.object_path(F.col("file_name")).alias("object_path"),
         "raw_payload",
     )
@@ -178,6 +187,17 @@ def manifest_objects(documents: DataFrame) -> DataFrame:
     )
 
 
+def stored_as_objects(tables: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The lake's pages and report files, and its manifests, as if they were files in folders."""
+
+    def present(*wanted: Table) -> list[DataFrame]:
+        return [tables.read(table.name) for table in wanted if tables.lake.has(table.name)]
+
+    none = tables.empty("stored_objects")
+    manifests = union_all(none, *map(manifest_objects, present(PAGE_MANIFESTS, FILE_MANIFESTS)))
+    return union_all(none, *present(RAW_PAGES, RAW_FILES)), materialize(manifests)
+
+
 def rejections(attempts: DataFrame) -> DataFrame:
     """Attempts that don't land, with their ``reason``; a storable one lost to a later attempt."""
     return attempts.select(*REQUEST, *ATTEMPT_ORDER, "reason").fillna({"reason": "superseded"})

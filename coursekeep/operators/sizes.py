@@ -22,16 +22,17 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= SMALL_INPUT_BYTES.get(rows.sparkSession)
 
 
-def leaves_cores_idle(rows: DataFrame) -> bool:
-    """Whether a plan reads too little for its scan to be split among all cores."""
-    spark = rows.sparkSession
-    return input_bytes(rows) < spark.sparkContext.defaultParallelism * SMALL_INPUT_BYTES.get(spark)
-
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows that are costly to parse out to all cores, if their files are too few for that.
 
-def spread_if_small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal a small input out to all cores. Spark goes by bytes, which understate JSON's cost."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if is_small(rows) else rows
+    A small input is dealt out by the keys of the next grouping, which then needs no shuffle.
+    """
+    spark = rows.sparkSession
+    cores, small = spark.sparkContext.defaultParallelism, SMALL_INPUT_BYTES.get(spark)
+    size = input_bytes(rows)
+    if size <= small:
+        return rows.repartition(cores, *keys)
+    return rows.repartition(cores) if size < cores * small else rows
 
 
 def measured(rows: DataFrame) -> DataFrame:

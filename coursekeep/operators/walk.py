@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursekeep.functions.common import is_true, quotient
+from coursekeep.functions.common import is_true, quotient, using
 from coursekeep.operators.joins import join_on, union_all
 from coursekeep.operators.ordering import OrderedGroups
 from coursekeep.operators.pages import read_answers
@@ -24,6 +24,9 @@ from coursekeep.vendors.envelope import Envelope, applies_any, by_envelope
 
 OFFSETS_PER_BLOCK = 4096
 
+_ANSWER = [*REQUEST, *ATTEMPT_ORDER, "kind", "started_at", "ingestion_date"]
+_FINDINGS = ["is_json", "well_formed", "storable", "records_count"]
+
 
 def first_offset(envelopes: Sequence[Envelope]) -> Column:
     """The offset at which a row's chain starts."""
@@ -60,12 +63,8 @@ class LinkedAnswers:
             "next_offset": next_offset(envelopes),
             "total": by_envelope(counted, lambda each: each.declared_total()).cast("bigint"),
         }
-        answers = materialize(
-            read_answers(attempts, envelopes, **computed).select(
-                *(*REQUEST, *ATTEMPT_ORDER, "kind", "started_at", "ingestion_date"),
-                *("is_json", "well_formed", "storable", "records_count", *computed),
-            )
-        )
+        inspected = read_answers(attempts, envelopes, **computed)
+        answers = materialize(inspected.select(*_ANSWER, *_FINDINGS, *computed))
         (farthest,) = answers.where("next_offset IS NOT NULL").agg(F.max("page_offset")).first()
         if counted:
             has_all = is_true(F.col("received") >= F.col("total"))
@@ -133,12 +132,27 @@ def _passages(links: DataFrame, doors: DataFrame, chain: list[str], block_size:
         doors.select(*chain, block, F.col("page_offset").alias("door")),
     )
     blocks = marks.groupBy(*chain, "block").agg(
-        F.sort_array(F.collect_list("link")).alias("links"), F.collect_set("door").alias("doors")
+        using(F.sort_array(F.collect_list("link")), _stretches).alias("stretches"),
+        F.collect_set("door").alias("doors"),
     )
 
-    def follow(path: Column, link: Column) -> Column:
-        goes_on = link["page_offset"] == F.element_at(path, -1)
-        return F.when(goes_on, F.array_append(path, link["next_offset"])).otherwise(path)
+    def follow(path: Column, stretch: Column) -> Column:
+        joined_at = F.array_position(stretch["page_offset"], F.element_at(path, -1)).cast("int")
+        rest = F.slice(stretch["next_offset"], joined_at, F.size(stretch))
+        return F.when(joined_at > 0, F.concat(path, rest)).otherwise(path)
 
-    paths = F.transform("doors", lambda door: F.aggregate("links", F.array(door), follow))
+    paths = F.transform("doors", lambda door: F.aggregate("stretches", F.array(door), follow))
     return blocks.select(*chain, "block", F.explode(paths).alias("path"))
+
+
+def _stretches(links: Column) -> Column:
+    """Sorted links, cut wherever one doesn't lead to the next. Most blocks are a single stretch."""
+
+    def ends_stretch(count: Column) -> Column:
+        return ~F.equal_null(links[count - 1]["next_offset"], F.get(links, count)["page_offset"])
+
+    def cut(ends: Column) -> Column:
+        begins = F.slice(F.array_prepend(ends, 0), 1, F.size(ends))
+        return F.zip_with(begins, ends, lambda begin, end: F.slice(links, begin + 1, end - begin))
+
+    return using(F.filter(F.transform(links, lambda _, index: index + 1), ends_stretch), cut)

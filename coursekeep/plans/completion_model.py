@@ -74,12 +74,20 @@ def score_enrollments(spark: SparkSession, input_dir: str, lake_dir: str) -> Dat
 
 def _enrollments(tables: Workspace) -> DataFrame:
     fields = (
-        *("record_id", "course_id", "job_title", "accepted_terms"),
-        *("date_due", "date_added", "date_completed"),
+        "record_id",
+        "course_id",
+        "job_title",
+        "accepted_terms",
+        "date_due",
+        "date_added",
+        "date_completed",
     )
     records = read_records(tables.read("responses"), tables.read("feeds"), [lms.HISTORY], fields)
     return newest_records(records, "record_id").select(
-        *("vendor", "job_title", "accepted_terms", "date_added"),
+        "vendor",
+        "job_title",
+        "accepted_terms",
+        "date_added",
         F.col("record_id").alias("enrollment_id"),
         F.concat_ws("/", "vendor", "course_id").alias("course"),
         F.isnotnull("date_due").alias("has_due_date"),

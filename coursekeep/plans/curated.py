@@ -13,15 +13,16 @@ from coursekeep.operators.joins import lookup
 from coursekeep.operators.ordering import OrderedGroups, keep_last
 from coursekeep.operators.pages import (
     explode_records,
+    list_runs,
     newest_records,
     read_answers,
     read_records,
     typed_records,
-    with_feeds,
     with_runs,
+    within_ids_of,
 )
 from coursekeep.operators.sizes import measured
-from coursekeep.schemas import RECORD_ORDER
+from coursekeep.schemas import RECORD_ORDER, RUN
 from coursekeep.session import materialize
 from coursekeep.settings import RESOLD_PROVIDER
 from coursekeep.sources.lake import Table
@@ -39,8 +40,14 @@ def curated_courses(spark: SparkSession, input_dir: str, lake_dir: str | None =
     """Write and return each learning-management course as last edited, unless it is resold."""
     tables = Workspace(spark, input_dir, lake_dir)
     details = [
-        *("course_type", "category_id", "active_status", "provider", "tag_ids"),
-        *("expire_duration", "date_added", "date_edited"),
+        "course_type",
+        "category_id",
+        "active_status",
+        "provider",
+        "tag_ids",
+        "expire_duration",
+        "date_added",
+        "date_edited",
     ]
     listings = _records(tables, lms.CATALOG, "course_id", "title", *details)
     courses = (
@@ -64,17 +71,25 @@ def curated_enrollments(
     rows, so dates may be merged in any order and any number of times.
     """
     tables = Workspace(spark, input_dir, lake_dir)
-    responses, feeds, envelopes = tables.read("responses"), tables.read("feeds"), [lms.HISTORY]
-    if ingestion_date is None:
-        attempts = with_feeds(responses, feeds, envelopes)
-    else:
-        attempts = with_runs(responses, feeds).where(F.col("ingestion_date") == ingestion_date)
+    responses = tables.read("responses")
+    if ingestion_date is not None:
+        runs = materialize(list_runs(responses).where(F.col("ingestion_date") == ingestion_date))
+        responses = lookup(responses.where(within_ids_of(runs)), runs, RUN, salt_by=["response_id"])
     fields = [
-        *("record_id", "course_id", "user_id", "status", "progress", "score", "time_spent"),
-        *("is_active", "occurred_at", "date_completed", "date_edited"),
+        "record_id",
+        "course_id",
+        "user_id",
+        "status",
+        "progress",
+        "score",
+        "time_spent",
+        "is_active",
+        "occurred_at",
+        "date_completed",
+        "date_edited",
     ]
     versions = (
-        explode_records(read_answers(attempts, envelopes, records=typed_records(envelopes, fields)))
+        read_records(responses, tables.read("feeds"), [lms.HISTORY], fields)
         .where(not_blank("record_id"))
         .select("vendor", *fields, *RECORD_ORDER)
         .withColumnsRenamed({"record_id": "enrollment_id", "occurred_at": "date_started"})

@@ -155,9 +155,12 @@ def _new_runs(tables: Workspace, settings: DataFrame, now: datetime) -> DataFram
 
 
 def _clock(now: datetime) -> Column:
-    """The time of an attempt, on a clock that shows ``now`` at this moment."""
+    """The time of an attempt, on a clock that shows ``now`` at this moment.
+
+    A request's attempts never tie, even on an executor whose own clock is behind.
+    """
     elapsed = F.greatest(F.col("tried_at") - time.time_ns() // 1000, F.lit(0))
-    return F.timestamp_add("MICROSECOND", elapsed, instant(now))
+    return F.timestamp_add("MICROSECOND", elapsed + F.col("attempt"), instant(now))
 
 
 def _record(

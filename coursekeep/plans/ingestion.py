@@ -1,8 +1,9 @@
 """The daily load: from recorded responses and downloads to the raw layer and the ledger.
 
-A load locks its vendors, then writes pages and report files byte for byte, their manifests,
-warnings and the ledger's tables in one commit. It replaces whatever the lake holds of the same
-runs, so after a stop, or when late responses have arrived, it is simply run again.
+A load locks its vendors, skipping those that another load holds. It then writes pages and report
+files byte for byte, their manifests, warnings and the ledger's tables in one commit. That replaces
+whatever the lake holds of the same runs, so after a stop, or when late responses have arrived, the
+load is simply run again.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 from coursekeep.operators import ledger, loading, raw_layer
 from coursekeep.operators.joins import lookup
 from coursekeep.operators.loading import Load
-from coursekeep.operators.pages import list_runs
+from coursekeep.operators.pages import list_runs, within_ids_of
 from coursekeep.schemas import REQUEST, RUN, RUN_ORDER
 from coursekeep.session import materialize, run_together
+from coursekeep.settings import LOAD_ID
 from coursekeep.sources import load_locks
 from coursekeep.sources.lake import Change, Table
 from coursekeep.sources.workspace import Workspace
@@ -36,18 +38,16 @@ def daily_ingestion(
     *,
     vendors: Sequence[str] | None = None,
     dates: Sequence[date] | None = None,
-    load_id: str | None = None,
 ) -> DataFrame:
     """Load every configured vendor, and report one row per vendor and ingestion date.
 
     ``run_status`` is that of the day's last run, or not_run. Vendors with incomplete credentials
-    are left out. Those that another load holds are skipped and reported as locked; pass the same
-    ``load_id`` when retrying a load that was killed, and it takes its own locks over at once.
-    Ledger rows that are past their retention when a vendor's first run starts are purged.
+    are left out, and those that another load holds are reported as locked. Ledger rows that are
+    past their retention when a vendor's first run starts are purged.
     """
     tables = Workspace(spark, input_dir, lake_dir)
     feeds = _chosen(tables.read("feeds").where("configured"), "vendor", vendors)
-    loaded = _load(tables, feeds, KINDS, dates=dates, load_id=load_id, purge=True)
+    loaded = _load(tables, feeds, KINDS, dates=dates, purge=True)
 
     runs = _chosen(list_runs(tables.read("responses")), "ingestion_date", dates)
     day = ["vendor", "ingestion_date"]
@@ -174,16 +174,18 @@ def _load(
     kinds: Sequence[str],
     *,
     dates: Sequence[date] | None = None,
-    load_id: str | None = None,
     purge: bool = False,
 ) -> DataFrame:
     """Load the runs of some feeds; one row per run with its run_status and ``domains``."""
     responses, envelopes = tables.read("responses"), envelopes_of(*kinds)
     feeds = _chosen(feeds, "kind", kinds)
-    with load_locks.holding(tables, feeds, load_id or uuid.uuid4().hex) as held:
+    load_id = LOAD_ID.get(tables.spark) or uuid.uuid4().hex
+    with load_locks.holding(tables, feeds, load_id) as held:
         found = _chosen(list_runs(responses), "ingestion_date", dates)
         runs = lookup(found, held.drop("secrets"), ["vendor"], salt_by=["run_id"])
         runs = materialize(loading.check_settings(runs))
+        if dates is not None:
+            responses = responses.where(within_ids_of(runs))
         branches = [
             lambda: loading.walk_runs(runs, envelopes, responses, feeds),
             lambda: _owed_reports(tables, runs) if "business" in kinds else None,
@@ -191,7 +193,7 @@ def _load(
         load = loading.roll_up(runs, envelopes, *run_together(tables.spark, branches))
         tables.commit_on_newest(
             lambda: [
-                *_page_changes(tables, load),
+                *_page_changes(tables, load, responses),
                 *_file_changes(tables, load),
                 *_ledger_changes(tables, load, purge),
             ]
@@ -217,14 +219,14 @@ def _ingested_before(tables: Workspace, runs: DataFrame) -> DataFrame:
     return ingested.join(own, ingested.columns, "left_anti")
 
 
-def _page_changes(tables: Workspace, load: Load) -> list[Change]:
+def _page_changes(tables: Workspace, load: Load, responses: DataFrame) -> list[Change]:
     runs, pages = load.runs.select(RUN), load.requests.where("storable")
     warning = F.when(F.col("lacks_list"), "no_record_list").otherwise("extra_keys")
     warnings = pages.where("lacks_list OR size(extra_keys) > 0").select(
         *REQUEST, warning.alias("warning"), "extra_keys"
     )
     return [
-        raw_layer.land_pages(tables, pages, runs),
+        raw_layer.land_pages(tables, pages, responses, runs),
         raw_layer.PAGE_MANIFESTS.upsert(raw_layer.page_manifest_documents(pages), runs),
         PAGE_WARNINGS.upsert(warnings, runs),
     ]

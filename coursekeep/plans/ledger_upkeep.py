@@ -39,8 +39,7 @@ def stale_lock_sweep(
     abandoned = judged.groupBy("run_id").agg(F.bool_or("stale").alias("abandoned"))
     reclaimed = F.col("abandoned") & has_status("running")
     ending = {"status": "failed", "finished_at": instant(now), "error_message": RECLAIMED_MESSAGE}
-    updates = {name: F.when(reclaimed, new).otherwise(F.col(name)) for name, new in ending.items()}
-    runs = tables.read("runs").join(abandoned, "run_id", "left").withColumns(updates)
+    runs = _updated_where(tables.read("runs").join(abandoned, "run_id", "left"), reclaimed, ending)
     tables.commit(
         Table("runs").replace(runs.drop("abandoned")),
         Table("vendor_locks").replace(judged.where("NOT stale").select(locks.columns)),
@@ -102,10 +101,23 @@ def lock_heartbeat_migration(
 
 
 def close_detail_domains(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, *, apply: bool = False
 ) -> DataFrame:
-    """The status that each pending course_detail domain has earned by its catalog and courses."""
+    """The status that each pending course_detail domain has earned by its catalog and courses.
+
+    With ``apply`` the new statuses are also written to the ledger.
+    """
     tables = Workspace(spark, input_dir, lake_dir)
+    earned = _earned_detail_statuses(tables)
+    if apply:
+        details = earned.selectExpr("run_id", "'course_detail' AS data_domain", "new_status")
+        domains = tables.read("run_domains").join(details, ["run_id", "data_domain"], "left")
+        closed = domains.withColumn("status", F.coalesce("new_status", "status"))
+        tables.commit(Table("run_domains").replace(closed.drop("new_status")))
+    return earned
+
+
+def _earned_detail_statuses(tables: Workspace) -> DataFrame:
     is_catalog = F.col("data_domain") == "course_catalog"
     open_details = (
         tables.read("run_domains")
@@ -142,13 +154,30 @@ def close_detail_domains(
 
 
 def close_interrupted_runs(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str | None = None,
+    *,
+    apply: bool = False,
+    now: datetime = LEDGER_AS_OF,
 ) -> DataFrame:
     """The status that each running run has earned by its units; still running if any is open.
 
     The units are courses for a learning-management run, whose catalog comes first, else domains.
+    With ``apply`` the runs that have ended are written to the ledger as finished now.
     """
     tables = Workspace(spark, input_dir, lake_dir)
+    earned = _earned_run_statuses(tables)
+    if apply:
+        ended = earned.where("new_status <> 'running'").select("run_id", "new_status")
+        ending = {"status": F.col("new_status"), "finished_at": instant(now)}
+        runs = tables.read("runs").join(ended, "run_id", "left")
+        closed = _updated_where(runs, F.isnotnull("new_status"), ending)
+        tables.commit(Table("runs").replace(closed.drop("new_status")))
+    return earned
+
+
+def _earned_run_statuses(tables: Workspace) -> DataFrame:
     running = tables.read("runs").where(has_status("running")).drop("status")
     kinds = tables.read("feeds").select("vendor", "kind", (F.col("kind") == "lms").alias("is_lms"))
     broken_catalogs = (
@@ -182,3 +211,9 @@ def close_interrupted_runs(
         )
         .drop("is_lms", "catalog_completed", "catalog_broke")
     )
+
+
+def _updated_where(rows: DataFrame, condition: Column, new: dict[str, Column | str]) -> DataFrame:
+    return rows.withColumns(
+        {name: F.when(condition, value).otherwise(F.col(name)) for name, value in new.items()}
+    )

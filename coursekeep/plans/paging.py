@@ -65,7 +65,12 @@ def catalog_running_totals(
     stops = is_true((F.col("records_count") == 0) | (F.col("received") >= F.col("declared_count")))
     totals = walk.received_so_far(pages).running_sum("stops_so_far", stops)
     return totals.rows.select(
-        *("response_id", *RUN, "page_offset", "records_count", "received", "declared_count"),
+        "response_id",
+        *RUN,
+        "page_offset",
+        "records_count",
+        "received",
+        "declared_count",
         stops.alias("stops"),
         (F.col("stops_so_far") > stops.cast("int")).alias("past_end"),
     )

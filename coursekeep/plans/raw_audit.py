@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coursekeep.functions import layout
 from coursekeep.functions.outcomes import checksum, is_completed
-from coursekeep.operators import stored_objects
+from coursekeep.operators import raw_layer, stored_objects
 from coursekeep.operators.joins import union_all
 from coursekeep.schemas import CHECKPOINT_KEY
 from coursekeep.session import materialize
@@ -66,9 +66,20 @@ def verify_raw_layer(
     The verdict is ok, missing_file, unlisted, no_checksum or checksum_mismatch.
     """
     objects = _objects(Workspace(spark, input_dir, lake_dir), raw_dir)
+    return _verdicts(objects.where(_HOLDS_DATA), stored_objects.manifest_entries(objects))
+
+
+def verify_lake(spark: SparkSession, input_dir: str, lake_dir: str) -> DataFrame:
+    """The verdicts of ``verify_raw_layer`` for the pages, files and manifests that loads wrote."""
+    tables = Workspace(spark, input_dir, lake_dir)
+    data_files, manifests = map(stored_objects.classify, raw_layer.stored_as_objects(tables))
+    return _verdicts(data_files, stored_objects.manifest_entries(manifests))
+
+
+def _verdicts(data_files: DataFrame, entries: DataFrame) -> DataFrame:
     file = ["folder", "file_name"]
-    stored = objects.where(_HOLDS_DATA).select(*file, "size_bytes", checksum().alias("actual"))
-    listed = stored_objects.manifest_entries(objects).where("file_name IS NOT NULL")
+    stored = data_files.select(*file, "size_bytes", checksum().alias("actual"))
+    listed = entries.where("file_name IS NOT NULL")
     # All entries that name a file come from one manifest, which bounds their set of checksums.
     verdict = (
         F.when(F.count("size_bytes") == 0, "missing_file")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coursekeep.functions import json_values as js
 from coursekeep.functions.redaction import redacted_parameter_values, redacted_text
 from coursekeep.operators.joins import lookup
-from coursekeep.operators.sizes import spread_if_small
+from coursekeep.operators.sizes import spread
 from coursekeep.sources.workspace import Workspace
 
 
@@ -40,7 +40,7 @@ def redact_request_parameters(
     value = F.col("value")
     is_plain = js.has_type(value, "string", "integer", "boolean")
     return (
-        spread_if_small(attempts, ["response_id"])
+        spread(attempts, ["response_id"])
         .distinct()
         .select("response_id", F.inline(redacted_parameter_values(F.col("request_parameters"))))
         .select(

@@ -9,10 +9,10 @@ from coursekeep.functions import json_values as js
 from coursekeep.functions.outcomes import is_successful_reply, size_bytes
 from coursekeep.functions.redaction import MAX_MESSAGE_LENGTH
 from coursekeep.operators.ledger import page_checkpoints
-from coursekeep.operators.ordering import keep_last, without_copies
+from coursekeep.operators.ordering import keep_last
 from coursekeep.operators.pages import read_pages
 from coursekeep.operators.raw_layer import with_payloads
-from coursekeep.operators.sizes import leaves_cores_idle
+from coursekeep.operators.sizes import spread
 from coursekeep.schemas import ATTEMPT_ORDER, CHECKPOINT_KEY, REQUEST
 from coursekeep.session import materialize
 from coursekeep.sources.lake import Table
@@ -30,9 +30,8 @@ def payload_parse_check(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Count successful replies by shape: empty, not_utf8, not_json, object, array or scalar."""
-    replies = Workspace(spark, input_dir, lake_dir).read("responses").where(is_successful_reply())
-    if leaves_cores_idle(replies):
-        replies = without_copies(replies, "response_id")
+    responses = Workspace(spark, input_dir, lake_dir).read("responses")
+    replies = spread(responses.where(is_successful_reply()), ["response_id"])
     payload, document = F.col("raw_payload"), F.col("document")
     shape = (
         F.when(js.is_object(document), "object")

@@ -31,6 +31,10 @@ RESOLD_PROVIDER = Setting("spark.coursekeep.resoldProvider", "Reelwise Learning"
 # The newest report that a load expects is dated this many days before the load.
 REPORT_LAG_DAYS = Setting("spark.coursekeep.reportLagDays", 1)
 
+# The name under which a load holds its locks; a random one if empty. Give the retries of a load the
+# same name, and they take over the locks of a try that was killed instead of waiting for them.
+LOAD_ID = Setting("spark.coursekeep.loadId", "")
+
 # Data read from files of at most this size may be broadcast, or sorted by a single task.
 SMALL_INPUT_BYTES = Setting("spark.coursekeep.smallInputBytes", 16 * 1024 * 1024)
 

@@ -124,7 +124,10 @@ class Lake:
         }
 
     def _without_keys(self, table: Table, batches: Batches, keys: DataFrame) -> Batches:
-        """Copy only the files that hold any of the keys; finding them reads key columns alone."""
+        """Copy only the files that hold any of the keys; finding them reads key columns alone.
+
+        One row per file is collected, which is no more than the listing that any scan keeps.
+        """
         stored, keys = self._scan(table.name, batches), materialize(keys.distinct())
         files = (
             join_on(stored, keys.withColumn("outdated", F.lit(True)), keys.columns, "left")

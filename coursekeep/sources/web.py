@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame
 from coursekeep.session import ship_with_tasks
 from coursekeep.sources.remote import MAX_RETRIES, TIMEOUT_SECONDS, Session, call
 
+# A task serves other accounts too, so a server that asks for a longer wait is left to the next run.
+MAX_RETRY_AFTER_SECONDS = 900
+
 _REPLY = "http_status INT, error_kind STRING, error_text STRING, raw_payload BINARY"
 
 
@@ -32,6 +35,8 @@ class Reply:
 
     @property
     def is_transient(self) -> bool:
+        if (self.retry_after or 0) > MAX_RETRY_AFTER_SECONDS:
+            return False
         status = self.http_status or 0
         return status == 429 or status >= 500 or self.error_kind in ("timeout", "network")
 

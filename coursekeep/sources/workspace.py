@@ -13,6 +13,8 @@ from coursekeep.session import new_folder
 from coursekeep.sources.lake import Change, ConcurrentChangeError, Lake, Table
 
 COMMIT_ATTEMPTS = 5
+# A stream works through a backlog in batches of this size, so that a restart loses little.
+BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
 
 class Workspace:
@@ -68,9 +70,13 @@ class Workspace:
 
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table of the input folder as a stream of the files that arrive in it."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default Spark would ignore a file that arrives with a time stamp over a week old.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            cores = self.spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
         # As a pattern the path may name a single file as well as a folder.
         return reader.parquet(f"{self.input_dir}/{{{name}.parquet}}")
 

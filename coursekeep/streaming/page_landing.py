@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from coursekeep.functions.outcomes import checksum, size_bytes
 from coursekeep.operators import raw_layer
 from coursekeep.operators.joins import lookup
-from coursekeep.operators.ordering import keep_last, without_copies
+from coursekeep.operators.ordering import keep_last
 from coursekeep.operators.pages import inspect
-from coursekeep.operators.sizes import leaves_cores_idle
+from coursekeep.operators.sizes import spread
 from coursekeep.schemas import ATTEMPT_ORDER, REQUEST, RUN_DOMAIN
 from coursekeep.session import materialize
 from coursekeep.sources.lake import Table
@@ -76,10 +76,9 @@ def _land(tables: Workspace, responses: DataFrame) -> None:
 def _inspected(responses: DataFrame, feeds: DataFrame) -> DataFrame:
     kinds = feeds.select("vendor", "kind")
     attempts = lookup(responses, kinds, ["vendor"], salt_by=["response_id"], how="left")
-    if leaves_cores_idle(attempts):
-        attempts = without_copies(attempts, "response_id")
     return (
-        inspect(attempts, ENVELOPES, size_bytes=size_bytes(), reason=raw_layer.rejection())
+        spread(attempts, ["response_id"])
+        .transform(inspect, ENVELOPES, size_bytes=size_bytes(), reason=raw_layer.rejection())
         .select(*REQUEST, *ATTEMPT_ORDER, "storable", "reason", "records_count", "size_bytes")
         .distinct()
     )

@@ -9,15 +9,8 @@ from __future__ import annotations
 from coursekeep.vendors import business, classroom, codelab, lms, mooc, skills, video
 from coursekeep.vendors.envelope import Envelope
 
-ENVELOPES = (
-    *(lms.CATALOG, lms.HISTORY),
-    *(skills.TAXONOMY, skills.INVENTORY, skills.ASSESSMENTS),
-    *(codelab.LIVE_CATALOG, codelab.ARCHIVED_CATALOG, codelab.HISTORY),
-    *(mooc.CATALOG, mooc.DETAIL, mooc.HISTORY),
-    *(video.CATALOG, video.DETAIL, video.HISTORY),
-    business.CATALOG,
-    classroom.TRAINING_DATA,
-)
+_MODULES = (lms, skills, codelab, mooc, video, business, classroom)
+ENVELOPES = tuple(envelope for module in _MODULES for envelope in module.ENVELOPES)
 KINDS = tuple(dict.fromkeys(envelope.kind for envelope in ENVELOPES))
 
 # Catalogs whose courses are followed up one by one; paged catalogs; all catalogs; paged histories.

@@ -44,6 +44,7 @@ class Catalog(Envelope):
 
 
 CATALOG = Catalog()
+ENVELOPES = (CATALOG,)
 
 
 def first_report_date(last_date: Column) -> Column:

@@ -67,6 +67,7 @@ class TrainingData(Envelope):
 
 
 TRAINING_DATA = TrainingData()
+ENVELOPES = (TRAINING_DATA,)
 
 
 def filter_verdict() -> Column:

@@ -51,3 +51,4 @@ class History(Envelope):
 LIVE_CATALOG = Catalog("course_catalog_live")
 ARCHIVED_CATALOG = Catalog("course_catalog_archived")
 HISTORY = History()
+ENVELOPES = (LIVE_CATALOG, ARCHIVED_CATALOG, HISTORY)

@@ -11,17 +11,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from coursekeep.functions import json_values as js
-from coursekeep.functions.common import first_match, using
+from coursekeep.functions.common import first_match
 
 Reader = Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
 class Field:
-    """A typed column of a record. ``read`` gets the VARIANT under each of the JSON ``keys``."""
+    """A typed column of a record. ``read`` gets the value under each of the JSON ``keys``."""
 
     keys: tuple[str, ...]
     read: Callable[..., Column]
+    value_type: str = "VARIANT"
 
 
 def field(key: str, read: Reader = js.text) -> Field:
@@ -32,19 +33,13 @@ def id_field(key: str) -> Field:
     return field(key, js.identifier)
 
 
-def object_of(**readers: Reader) -> Reader:
-    """Reads an object as a struct."""
-    shape = js.shape(readers)
-    return lambda value: using(js.member(value, as_type=shape), _struct_of(readers))
-
-
 def objects_of(**readers: Reader) -> Reader:
     """Reads a list of objects as an array of structs."""
-    return lambda value: F.transform(js.elements(value, js.shape(readers)), _struct_of(readers))
 
+    def typed(picked: Column) -> Column:
+        return F.struct(*(read(picked[key]).alias(key) for key, read in readers.items()))
 
-def _struct_of(readers: Mapping[str, Reader]) -> Reader:
-    return lambda picked: F.struct(*(read(picked[key]).alias(key) for key, read in readers.items()))
+    return lambda value: F.transform(js.elements(value, js.shape(readers)), typed)
 
 
 class Envelope:
@@ -121,8 +116,8 @@ class Envelope:
             )
             return F.struct(*columns)
 
-        shape = js.shape(key for each in chosen.values() for key in each.keys)
-        return F.transform(self.record_list(shape), typed)
+        types = {key: each.value_type for each in chosen.values() for key in each.keys}
+        return F.transform(self.record_list(js.typed_shape(types)), typed)
 
 
 def applies_any(envelopes: Iterable[Envelope]) -> Column:

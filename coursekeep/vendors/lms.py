@@ -10,20 +10,23 @@ from pyspark.sql import functions as F
 from coursekeep.functions import json_values as js
 from coursekeep.functions.common import is_true, using
 from coursekeep.functions.text import equals_ignoring_case, matches, trimmed
+from coursekeep.functions.times import valid_iso_time
 from coursekeep.vendors import lms_schema
-from coursekeep.vendors.envelope import (
-    Envelope,
-    Field,
-    Reader,
-    at,
-    is_full_page,
-    next_records_if,
-    object_of,
-)
+from coursekeep.vendors.envelope import Envelope, Field, at, field, is_full_page, next_records_if
 
 
-def _field(key: str, read: Reader = js.text) -> Field:
-    return Field(lms_schema.spellings(key), lambda *spelled: read(F.coalesce(*spelled)))
+def _checked(key: str, sql_type: str = "STRING") -> Field:
+    """A field whose type the schema has checked, so that a plain cast reads it."""
+    return Field(lms_schema.spellings(key), F.coalesce, sql_type)
+
+
+def _checked_time(key: str) -> Field:
+    """A time may be JSON null in camelCase, which still wins over its snake_case twin."""
+
+    def read(*spelled: Column) -> Column:
+        return valid_iso_time(F.coalesce(*spelled).cast("string"))
+
+    return Field(lms_schema.spellings(key), read)
 
 
 def _course_id(own: Column, fallback: Column) -> Column:
@@ -87,19 +90,18 @@ class Catalog(StrictEnvelope):
     list_paths = ("courses",)
     fields = {
         "course_id": Field(("id", "courseId"), _course_id),
-        "title": _field("name"),
-        "provider": _field("vendor"),
-        "course_type": _field("courseType"),
-        "category_id": _field("categoryId"),
-        "active_status": _field("activeStatus", js.integer),
-        "tag_ids": _field("tagIds", js.texts),
-        "prerequisite_ids": _field("prerequisiteCourseIds", js.texts),
-        "expire_duration": _field(
-            "expireDuration",
-            object_of(years=js.integer, months=js.integer, days=js.integer, hours=js.integer),
+        "title": _checked("name"),
+        "provider": field("vendor"),
+        "course_type": _checked("courseType"),
+        "category_id": _checked("categoryId"),
+        "active_status": _checked("activeStatus", "BIGINT"),
+        "tag_ids": _checked("tagIds", "ARRAY<STRING>"),
+        "prerequisite_ids": _checked("prerequisiteCourseIds", "ARRAY<STRING>"),
+        "expire_duration": _checked(
+            "expireDuration", "STRUCT<years: BIGINT, months: BIGINT, days: BIGINT, hours: BIGINT>"
         ),
-        "date_added": _field("dateAdded", js.iso_time),
-        "date_edited": _field("dateEdited", js.iso_time),
+        "date_added": _checked_time("dateAdded"),
+        "date_edited": _checked_time("dateEdited"),
     }
 
     def request_parameters(self) -> dict[str, Column]:
@@ -113,25 +115,26 @@ class History(StrictEnvelope):
     list_paths = ("enrollments",)
     per_course = True
     fields = {
-        "record_id": _field("id"),
-        "user_id": _field("userId"),
-        "course_id": _field("courseId"),
-        "occurred_at": _field("dateStarted", js.iso_time),
-        "status": _field("status", js.integer),
-        "progress": _field("progress", js.number),
-        "score": _field("score", js.number),
-        "time_spent": _field("timeSpent"),
-        "is_active": _field("isActive", js.boolean),
-        "job_title": _field("jobTitle"),
-        "accepted_terms": _field("acceptedTermsAndConditions", js.boolean),
-        "date_added": _field("dateAdded", js.iso_time),
-        "date_due": _field("dateDue", js.iso_time),
-        "date_completed": _field("dateCompleted", js.iso_time),
-        "date_edited": _field("dateEdited", js.iso_time),
+        "record_id": _checked("id"),
+        "user_id": _checked("userId"),
+        "course_id": _checked("courseId"),
+        "occurred_at": _checked_time("dateStarted"),
+        "status": _checked("status", "BIGINT"),
+        "progress": _checked("progress", "DOUBLE"),
+        "score": _checked("score", "DOUBLE"),
+        "time_spent": _checked("timeSpent"),
+        "is_active": _checked("isActive", "BOOLEAN"),
+        "job_title": _checked("jobTitle"),
+        "accepted_terms": _checked("acceptedTermsAndConditions", "BOOLEAN"),
+        "date_added": _checked_time("dateAdded"),
+        "date_due": _checked_time("dateDue"),
+        "date_completed": _checked_time("dateCompleted"),
+        "date_edited": _checked_time("dateEdited"),
     }
 
 
 CATALOG, HISTORY = Catalog(), History()
+ENVELOPES = (CATALOG, HISTORY)
 
 
 def is_resold(provider: Column, resold_provider: str) -> Column:

@@ -60,3 +60,4 @@ class History(_Paged):
 
 
 CATALOG, DETAIL, HISTORY = Catalog(), Detail(), History()
+ENVELOPES = (CATALOG, DETAIL, HISTORY)

@@ -107,3 +107,4 @@ class Assessments(Envelope):
 
 
 TAXONOMY, INVENTORY, ASSESSMENTS = Taxonomy(), Inventory(), Assessments()
+ENVELOPES = (TAXONOMY, INVENTORY, ASSESSMENTS)

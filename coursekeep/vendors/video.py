@@ -90,6 +90,7 @@ class ActivityWindow(_Paged):
 
 
 CATALOG, DETAIL, HISTORY, ACTIVITY_WINDOW = Catalog(), Detail(), History(), ActivityWindow()
+ENVELOPES = (CATALOG, DETAIL, HISTORY)
 
 
 def history_start() -> Column:
