@@ -46,7 +46,9 @@ def add_file(folder, name, rows):
     """Let one more file arrive in a table that is a folder of files."""
     table_folder = Path(folder) / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table_folder / f"part-{next(_ids)}.parquet")
+    file = table_folder / f"part-{next(_ids)}.parquet"
+    pq.write_table(arrow_table(name, rows), file)
+    return file
 
 
 def feed(kind, vendor=None, **settings):

@@ -16,15 +16,15 @@ def main(spark, monkeypatch):
 
 
 def test_a_jobs_parameters_become_typed_options():
-    given = "daily_ingestion in --vendors a b --dates 2026-03-12".split()
+    given = "daily_ingestion in --lake out --vendors a b --dates 2026-03-12".split()
     arguments = cli.build_parser().parse_args(given)
     assert (arguments.vendors, arguments.dates) == (["a", "b"], [date(2026, 3, 12)])
-    assert arguments.load_id is None
+    assert cli.build_parser().parse_args(given[:4]).dates is None
 
 
 def test_now_is_the_real_time_unless_given():
     before = datetime.now(UTC)
-    assert cli.build_parser().parse_args(["vendor_api_fetch", "in"]).now >= before
+    assert cli.build_parser().parse_args(["vendor_api_fetch", "in", "--lake", "out"]).now >= before
 
 
 def test_a_job_writes_its_result_and_keeps_the_lake(

@@ -65,6 +65,24 @@ def test_status_views_read_what_earlier_jobs_committed(spark, ledger_dir, lake_d
     assert values(summary, "status", "catalog_records", "courses_failed") == [("failed", 2, 1)]
 
 
+@pytest.mark.parametrize(
+    ("close", "table", "still_open"),
+    [
+        (ledger_upkeep.close_detail_domains, "run_domains", "pending"),
+        (ledger_upkeep.close_interrupted_runs, "runs", "running"),
+    ],
+)
+def test_applied_statuses_leave_only_open_work(
+    spark, odd_tables, lake_dir, stored, close, table, still_open
+):
+    earned = values(close(spark, odd_tables.folder, lake_dir, apply=True), "new_status")
+    left = values(close(spark, odd_tables.folder, lake_dir), "new_status")
+    before = spark.read.parquet(f"{odd_tables.folder}/{table}.parquet")
+
+    assert left == [still_open] * earned.count(still_open) != earned
+    assert stored(table).exceptAll(before).count() == len(earned) - len(left)
+
+
 def test_a_lock_table_without_heartbeats_is_migrated_once(spark, tmp_path, lake_dir, stored):
     old_table = arrow_table("vendor_locks", [lock("lms", "r", None)]).drop_columns("heartbeat_at")
     pq.write_table(old_table, tmp_path / "vendor_locks.parquet")

@@ -4,9 +4,12 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from coursekeep.operators.raw_layer import RAW_PAGES
 from coursekeep.plans import activity, landing, raw_audit, reports, validation
 from coursekeep.sources.folders import write_objects
+from coursekeep.sources.lake import Lake
 from tests.comparing import assert_same_rows, expected_rows, rows_of, values
 from tests.inputs import course, download, feed, lms_page, response, write_tables
 
@@ -41,6 +44,21 @@ def test_landing_a_request_again_replaces_only_that_page(spark, input_dir, lake_
     assert landed == [(0, b'{"new": 1}'), (2, b"{}\n")]
 
 
+def test_pages_altered_or_lost_in_the_lake_are_found(spark, input_dir, lake_dir, stored):
+    pages = [response("mooc", "course_catalog", offset, {}) for offset in (0, 2, 4)]
+    write_tables(input_dir, feeds=[feed("mooc")], responses=pages)
+    landing.land_raw_pages(spark, input_dir, lake_dir)
+    landing.page_manifests(spark, input_dir, lake_dir)
+    altered = F.expr("if(page_offset = 2, binary('[]'), raw_payload)")
+    damaged = stored("raw_pages").where("page_offset < 4").withColumn("raw_payload", altered)
+    Lake(spark, lake_dir).commit(RAW_PAGES.replace(damaged))
+
+    verdicts = raw_audit.verify_lake(spark, input_dir, lake_dir)
+    assert values(verdicts, "verdict") == ["checksum_mismatch", "missing_file", "ok"]
+    with pytest.raises(Exception, match="Checksum mismatch in .*offset=000002"):
+        landing.land_raw_pages(spark, input_dir, lake_dir).collect()
+
+
 def test_written_manifests_are_plain_json_with_their_own_letters(spark, input_dir, lake_dir):
     parameters = {"q": "Ørsted 学", "token": "made-up"}
     page = response("mooc", "course_catalog", 0, {"elements": [1]}, parameters=parameters)

@@ -1,5 +1,6 @@
 """Streams get their rows in random order and several batches, and are stopped along the way."""
 
+import os
 import random
 from operator import itemgetter
 from pathlib import Path
@@ -47,7 +48,7 @@ def test_any_order_and_a_restart_give_the_same_result(
 
     add_file(input_dir, SOURCES[name], rows[0::3])
     follow()
-    add_file(input_dir, SOURCES[name], rows[1::3])
+    os.utime(add_file(input_dir, SOURCES[name], rows[1::3]), times=(0, 0))
     add_file(input_dir, SOURCES[name], rows[2::3] + rows[:50])
     stop_after_commit(monkeypatch, follow)
     found, expected = rows_of(follow()), expected_rows(name, odd_tables)
