@@ -111,8 +111,7 @@ def inspect_answers(
     attempts: DataFrame, envelopes: Sequence[Envelope], /, **computed: Column
 ) -> DataFrame:
     """One inspected row per request, whether or not an envelope knows its kind and domain."""
-    inspected = inspect(spread(attempts, REQUEST), envelopes, **computed)
-    return keep_last(inspected, REQUEST, ATTEMPT_ORDER)
+    return keep_last(inspect(spread(attempts), envelopes, **computed), REQUEST, ATTEMPT_ORDER)
 
 
 def read_answers(

@@ -22,17 +22,12 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= SMALL_INPUT_BYTES.get(rows.sparkSession)
 
 
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal rows that are costly to parse out to all cores, if their files are too few for that.
-
-    A small input is dealt out by the keys of the next grouping, which then needs no shuffle.
-    """
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows that are costly to parse out evenly, if their files are too few for all cores."""
     spark = rows.sparkSession
-    cores, small = spark.sparkContext.defaultParallelism, SMALL_INPUT_BYTES.get(spark)
-    size = input_bytes(rows)
-    if size <= small:
-        return rows.repartition(cores, *keys)
-    return rows.repartition(cores) if size < cores * small else rows
+    cores = spark.sparkContext.defaultParallelism
+    leaves_cores_idle = input_bytes(rows) < cores * SMALL_INPUT_BYTES.get(spark)
+    return rows.repartition(cores) if leaves_cores_idle else rows
 
 
 def measured(rows: DataFrame) -> DataFrame:

@@ -40,8 +40,7 @@ def redact_request_parameters(
     value = F.col("value")
     is_plain = js.has_type(value, "string", "integer", "boolean")
     return (
-        spread(attempts, ["response_id"])
-        .distinct()
+        spread(attempts.distinct())
         .select("response_id", F.inline(redacted_parameter_values(F.col("request_parameters"))))
         .select(
             "response_id",

@@ -12,6 +12,7 @@ from coursekeep.functions.times import iso_date, local_hour, seconds_between
 from coursekeep.operators import calendars, ledger, raw_layer
 from coursekeep.operators.downloads import check_downloads, verdict, with_ingestion_date
 from coursekeep.operators.ordering import keep_first, keep_last
+from coursekeep.operators.sizes import spread
 from coursekeep.schemas import CHECKPOINT_KEY, DOWNLOAD_ORDER, REPORT, RUN_REPORT
 from coursekeep.session import materialize
 from coursekeep.settings import LEDGER_AS_OF, LOADS_AS_OF, TIME_ZONE
@@ -132,7 +133,7 @@ def parse_report_rows(
     """
     tables = Workspace(spark, input_dir, lake_dir)
     sound = tables.read("report_downloads").where(verdict() == "landed")
-    rows = materialize(_report_records(keep_last(sound, REPORT, DOWNLOAD_ORDER)))
+    rows = materialize(_report_records(spread(keep_last(sound, REPORT, DOWNLOAD_ORDER))))
     reports = sound.select(REPORT)
     malformed = rows.where("malformed").select(*REPORT, "record_number", "record")
     tables.commit(

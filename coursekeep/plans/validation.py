@@ -31,7 +31,7 @@ def payload_parse_check(
 ) -> DataFrame:
     """Count successful replies by shape: empty, not_utf8, not_json, object, array or scalar."""
     responses = Workspace(spark, input_dir, lake_dir).read("responses")
-    replies = spread(responses.where(is_successful_reply()), ["response_id"])
+    replies = spread(responses.where(is_successful_reply()))
     payload, document = F.col("raw_payload"), F.col("document")
     shape = (
         F.when(js.is_object(document), "object")

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursekeep.functions.common import is_true, quotient
 from coursekeep.functions.outcomes import is_successful_reply, size_bytes
-from coursekeep.session import materialize
 from coursekeep.sources.lake import Table
 from coursekeep.sources.workspace import Workspace
-from coursekeep.streaming.runner import follow
+from coursekeep.streaming.runner import Rollup, follow
 
 FETCH_HEALTH = Table("fetch_health")
 WINDOW = ["vendor", "window_start"]
+# Attempts are remembered in sets of at most this many neighbouring ids. Unlike a stream's
+# dropDuplicates, sets merge copies before the shuffle.
+IDS_PER_SET = 256
 
 
 def stream_fetch_health(
@@ -25,23 +28,26 @@ def stream_fetch_health(
 ) -> DataFrame:
     """Count each vendor's distinct attempts, errors and bytes in five-minute windows."""
     tables = Workspace(spark, input_dir, lake_dir)
-    window_start = F.window("fetched_at", "5 minutes")["start"].alias("window_start")
-    windows = (
+    measures = {
+        "attempts": F.lit(1),
+        "errors": ~is_successful_reply(),
+        "throttled": is_true(F.col("http_status") == 429),
+        "no_reply": F.isnull("http_status"),
+        "payload_bytes": size_bytes(),
+    }
+    amounts = (amount.cast("bigint").alias(name) for name, amount in measures.items())
+    id_sets = (
         tables.read_stream("responses", files_per_batch)
-        .select("response_id", "vendor", "http_status", window_start, size_bytes().alias("size"))
-        .dropDuplicates(["response_id"])
-        .groupBy(WINDOW)
-        .agg(
-            F.count("*").alias("attempts"),
-            F.count_if(~is_successful_reply()).alias("errors"),
-            F.count_if(F.col("http_status") == 429).alias("throttled"),
-            F.count_if(F.isnull("http_status")).alias("no_reply"),
-            F.sum("size").alias("payload_bytes"),
-        )
+        .withColumn("window_start", F.window("fetched_at", "5 minutes")["start"])
+        .groupBy(*WINDOW, quotient("response_id", IDS_PER_SET).alias("id_set"))
+        .agg(F.collect_set(F.struct("response_id", *amounts)).alias("seen"))
+        .withColumns({name: _array_sum(F.col("seen")[name]) for name in measures})
+        .drop("seen")
     )
-    return follow(tables, windows, _store_windows, FETCH_HEALTH, interval)
+    sums = [F.sum(name).alias(name) for name in measures]
+    health = Rollup(FETCH_HEALTH, WINDOW, ["id_set"], sums)
+    return follow(tables, id_sets, health.apply, FETCH_HEALTH, interval)
 
 
-def _store_windows(tables: Workspace, batch: DataFrame) -> None:
-    changed = materialize(batch)
-    tables.commit(FETCH_HEALTH.upsert(changed, changed.select(WINDOW)))
+def _array_sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)

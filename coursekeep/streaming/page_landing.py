@@ -77,8 +77,7 @@ def _inspected(responses: DataFrame, feeds: DataFrame) -> DataFrame:
     kinds = feeds.select("vendor", "kind")
     attempts = lookup(responses, kinds, ["vendor"], salt_by=["response_id"], how="left")
     return (
-        spread(attempts, ["response_id"])
-        .transform(inspect, ENVELOPES, size_bytes=size_bytes(), reason=raw_layer.rejection())
+        inspect(spread(attempts), ENVELOPES, size_bytes=size_bytes(), reason=raw_layer.rejection())
         .select(*REQUEST, *ATTEMPT_ORDER, "storable", "reason", "records_count", "size_bytes")
         .distinct()
     )

@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursekeep.functions.common import sum_if
-from coursekeep.operators.joins import join_on, lookup
 from coursekeep.operators.ledger_writes import OPERATIONS, is_op, is_write, stamped
 from coursekeep.schemas import WRITE_ORDER
-from coursekeep.session import materialize
 from coursekeep.sources.lake import Table
 from coursekeep.sources.workspace import Workspace
-from coursekeep.streaming.runner import follow
+from coursekeep.streaming.runner import Rollup, follow
 
 RUN_PROGRESS = Table("run_progress")
-# A slot is one page of a run, or one of its other operations. Only its last write counts.
-RUN_SLOTS = Table("run_progress_slots", sort_by=("run_id",))
-SLOT = ["run_id", "topic", "data_domain", "course_id", "page_offset"]
 
 
 def stream_run_progress(
@@ -30,7 +25,7 @@ def stream_run_progress(
 ) -> DataFrame:
     """Keep each run's vendor, status, pages and records current, in whatever order writes come.
 
-    The stream's state is kept per slot, not per run, so a large run is spread over all tasks.
+    A slot is one page of a run, or one of its other operations. Only its last write counts.
     """
     tables = Workspace(spark, input_dir, lake_dir)
     is_page = is_op(*OPERATIONS["checkpoints"])
@@ -44,31 +39,24 @@ def stream_run_progress(
         tables.read_stream("ledger_writes", files_per_batch)
         .where(is_write())
         .withColumns(slot)
-        .groupBy(SLOT)
+        .groupBy("run_id", *slot)
         .agg(
             F.max(F.struct(*WRITE_ORDER, "op", "status", "records_count")).alias("last"),
             F.min(stamped("start_run", "vendor")).alias("start"),
         )
-        .select(*SLOT, "last.*", "start")
+        .select("run_id", *slot, "last.*", "start")
     )
-    return follow(tables, slots, _update_runs, RUN_PROGRESS, interval)
+    progress = Rollup(RUN_PROGRESS, ["run_id"], list(slot), _progress_columns())
+    return follow(tables, slots, progress.apply, RUN_PROGRESS, interval)
 
 
-def _update_runs(tables: Workspace, batch: DataFrame) -> None:
-    slots = changed = materialize(batch)
-    runs = changed.select("run_id").distinct()
-    if (stored := tables.stored(RUN_SLOTS.name)) is not None:
-        same_runs = lookup(stored, runs, ["run_id"], salt_by=SLOT)
-        slots = changed.unionByName(join_on(same_runs, changed, SLOT, "left_anti"))
+def _progress_columns() -> list[Column]:
     last_status = F.max(F.when(is_op("finish_run"), F.col("status")))
-    progress = slots.groupBy("run_id").agg(
+    return [
         F.min("start")["vendor"].alias("vendor"),
         F.coalesce(last_status, F.lit("running")).alias("status"),
         F.count_if(is_op("page_completed")).alias("pages_completed"),
         F.count_if(is_op("page_failed")).alias("pages_failed"),
         sum_if(is_op("page_completed"), "records_count").alias("records_count"),
         F.max("written_at").alias("last_written_at"),
-    )
-    tables.commit(
-        RUN_SLOTS.upsert(changed, changed.select(SLOT)), RUN_PROGRESS.upsert(progress, runs)
-    )
+    ]

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from coursekeep.session import short_lived_steps
+from coursekeep.operators.joins import join_on, lookup
+from coursekeep.session import materialize, short_lived_steps
 from coursekeep.sources.lake import Table
 from coursekeep.sources.workspace import Workspace
 
@@ -44,3 +46,30 @@ def follow(
     if not tables.lake.has(result.name):
         apply_batch(tables, tables.spark.createDataFrame([], stream.schema).limit(0))
     return tables.lake.read(result.name)
+
+
+@dataclass(frozen=True)
+class Rollup:
+    """Totals per group, over a streaming aggregate that has many small parts per group.
+
+    State per part spreads a hot group over all tasks. Spark can't aggregate a stream twice without
+    a watermark, so the parts are kept in the lake, and each batch adds up the groups it touched.
+    """
+
+    totals: Table
+    group_key: list[str]
+    part_key: list[str]
+    aggregates: list[Column]
+
+    def apply(self, tables: Workspace, batch: DataFrame) -> None:
+        parts_table = Table(f"{self.totals.name}_parts", sort_by=tuple(self.group_key))
+        key = self.group_key + self.part_key
+        parts = changed = materialize(batch)
+        groups = changed.select(self.group_key).distinct()
+        if (stored := tables.stored(parts_table.name)) is not None:
+            same_groups = lookup(stored, groups, self.group_key, salt_by=self.part_key)
+            parts = changed.unionByName(join_on(same_groups, changed, key, "left_anti"))
+        tables.commit(
+            parts_table.upsert(changed, changed.select(key)),
+            self.totals.upsert(parts.groupBy(self.group_key).agg(*self.aggregates), groups),
+        )
