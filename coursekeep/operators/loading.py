@@ -27,7 +27,7 @@ from coursekeep.operators.pages import followed_course_ids
 from coursekeep.operators.walk import LinkedAnswers, first_offset
 from coursekeep.schemas import REPORT, REQUEST, RUN, RUN_DOMAIN, RUN_ORDER, RUN_REPORT
 from coursekeep.session import materialize
-from coursekeep.vendors import classroom, lms
+from coursekeep.vendors import classroom, lms, video
 from coursekeep.vendors.business import REPORT_DOMAIN
 from coursekeep.vendors.envelope import Envelope, applies_any, by_envelope
 
@@ -67,21 +67,15 @@ class Load:
 
 
 def check_settings(runs: DataFrame) -> DataFrame:
-    """Add any ``settings_problem`` to runs that carry the settings of their feeds."""
+    """Add the report calendar and any ``settings_problem`` to runs with their feeds' settings."""
     kind, started_at = F.col("kind"), F.col("started_at")
-    filters = F.col("filter_verdict")
-    start_problem = F.when(kind == "video", F.col("span_problem")).when(
-        kind == "business", F.col("calendar_problem")
-    )
-    problem = F.when(
-        (kind == "classroom") & (filters != "ok"), F.concat(F.lit("class filters: "), filters)
-    ).otherwise(F.concat(F.lit("history start: "), start_problem))
-    return (
-        runs.transform(calendars.with_report_calendar, started_at)
-        .transform(calendars.with_activity_span, started_at)
-        .withColumn("filter_verdict", classroom.filter_verdict())
-        .withColumn("settings_problem", problem)
+    video_problem = video.history_start_problem(video.history_start(), started_at)
+    problem = (
+        F.when(kind == "classroom", F.concat(F.lit("class filters: "), classroom.filter_problem()))
+        .when(kind == "video", F.concat(F.lit("history start: "), video_problem))
+        .when(kind == "business", F.concat(F.lit("history start: "), "calendar_problem"))
     )
+    return calendars.with_report_calendar(runs, started_at).withColumn("settings_problem", problem)
 
 
 def _is_unread() -> Column:

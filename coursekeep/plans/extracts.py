@@ -35,13 +35,13 @@ def filtered_training_data(
     """
     tables = Workspace(spark, input_dir, lake_dir)
     classrooms = tables.read("feeds").where("kind = 'classroom'")
-    feeds = classrooms.withColumn("verdict", classroom.filter_verdict())
-    invalid = feeds.where("verdict <> 'ok'").select("vendor", "verdict")
+    feeds = classrooms.withColumn("problem", classroom.filter_problem())
+    invalid = feeds.where("problem IS NOT NULL").select("vendor", "problem")
     tables.commit(INVALID_CLASS_FILTERS.replace(invalid))
 
     records = read_records(
         tables.read("responses"),
-        feeds.where("verdict = 'ok'"),
+        feeds.where("problem IS NULL"),
         [classroom.TRAINING_DATA],
         list(classroom.TRAINING_DATA.fields),
         ["load_mode", *classroom.FILTERS.values()],

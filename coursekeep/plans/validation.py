@@ -152,6 +152,6 @@ def class_filter_validation(
         F.when((F.col("verdict") == "ok") & value.isNotNull(), name)
         for name, value in classroom.TRAINING_DATA.request_parameters().items()
     )
-    return feeds.withColumn("verdict", classroom.filter_verdict()).select(
+    return feeds.withColumn("verdict", F.coalesce(classroom.filter_problem(), F.lit("ok"))).select(
         "vendor", "verdict", F.array_compact(F.array(*sent)).alias("filters_sent")
     )

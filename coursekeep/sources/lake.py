@@ -29,6 +29,8 @@ JSON_OPTIONS = {
     "ignoreNullFields": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'",
 }
+# Raw pages take half the room with zstd that they take with the default codec.
+WRITE_OPTIONS = {"json": JSON_OPTIONS, "parquet": {"compression": "zstd"}}
 
 # The batches of a table, each with the names of its files that later batches have replaced.
 Batches = dict[str, list[str]]
@@ -153,7 +155,8 @@ class Lake:
         batch = uuid.uuid4().hex
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        writer = rows.write.format(table.file_format).options(**JSON_OPTIONS, **NO_SUCCESS_MARKER)
+        options = {**WRITE_OPTIONS[table.file_format], **NO_SUCCESS_MARKER}
+        writer = rows.write.format(table.file_format).options(**options)
         writer.partitionBy(*table.partition_by).save(f"{self.root}/{table.name}/batch={batch}")
         return batch
 

@@ -70,8 +70,8 @@ TRAINING_DATA = TrainingData()
 ENVELOPES = (TRAINING_DATA,)
 
 
-def filter_verdict() -> Column:
-    """ok, or the first thing wrong with a feed's filters. Full loads have no filters."""
+def filter_problem() -> Column:
+    """The first thing wrong with a feed's filters, or null. Full loads have no filters."""
 
     def is_bad_date(setting: str) -> Column:
         return _is_given(setting) & compact_date(F.col(setting)).isNull()
@@ -80,13 +80,12 @@ def filter_verdict() -> Column:
     has_blank_site = F.array_contains(comma_list("filter_site"), "")
     is_reversed = F.col("filter_from") > F.col("filter_to")
     return (
-        F.when(F.col("load_mode") != "filtered", "ok")
+        F.when(F.col("load_mode") != "filtered", None)
         .when(~not_blank(F.concat(*FILTERS.values())), "no_filter")
         .when(_is_given("filter_status") & (F.size(unknown_statuses) > 0), "bad_status")
         .when(_is_given("filter_site") & has_blank_site, "blank_site")
         .when(is_bad_date("filter_from") | is_bad_date("filter_to"), "bad_date")
         .when(_is_given("filter_to") & is_reversed, "reversed_dates")
-        .otherwise("ok")
     )
 
 

@@ -74,7 +74,7 @@ def test_only_given_parameters_filter(spark, records_dir, extract, parameters, e
 
 def test_accounts_with_invalid_class_filters_are_reported(spark, records_dir, lake_dir, stored):
     extracts.filtered_training_data(spark, records_dir, lake_dir)
-    reported = values(stored("invalid_class_filters"), "vendor", "verdict")
+    reported = values(stored("invalid_class_filters"), "vendor", "problem")
     assert reported == [("classroom", "bad_date")]
 
 
