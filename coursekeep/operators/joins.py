@@ -39,15 +39,20 @@ def lookup(
     Otherwise each hot key is split by a hash of ``salt_by`` into as many shares as it needs, and
     only the hot keys' dimension rows are copied. Finding hot keys reads the keys of ``rows`` again.
     """
-    if is_small(dimension):
-        return rows.join(F.broadcast(dimension), keys, how)
+    if is_small(dimension) or (hot := hot_keys(rows, keys)).isEmpty():
+        return rows.join(_hinted(dimension), keys, how)
 
-    hot = hot_keys(rows, keys)
-    if hot.isEmpty():
-        return rows.join(dimension, keys, how)
-    shares = F.coalesce("shares", F.lit(1))
+    hot, shares = _hinted(hot), F.coalesce("shares", F.lit(1))
     salted = rows.join(hot, keys, "left").withColumn("salt", F.pmod(F.xxhash64(*salt_by), shares))
     copies = dimension.join(hot, keys, "left").withColumn(
         "salt", F.explode(F.sequence(F.lit(0), shares - 1))
     )
-    return salted.drop("shares").join(copies.drop("shares"), [*keys, "salt"], how).drop("salt")
+    return salted.join(_hinted(copies), [*keys, "salt"], how).drop("salt", "shares")
+
+
+def _hinted(table: DataFrame) -> DataFrame:
+    """Ask for the cheapest join that a table's size allows; a hash join sorts no payloads."""
+    if is_small(table):
+        return F.broadcast(table)
+    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return table.hint("shuffle_hash") if is_small(table, tasks) else table

@@ -17,17 +17,15 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether a plan reads so little that one task could hold all of it. Runs no job."""
-    return input_bytes(rows) <= SMALL_INPUT_BYTES.get(rows.sparkSession)
+def is_small(rows: DataFrame, tasks: int = 1) -> bool:
+    """Whether a plan reads so little that some tasks could hold all of it. Runs no job."""
+    return input_bytes(rows) <= tasks * SMALL_INPUT_BYTES.get(rows.sparkSession)
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows that are costly to parse out evenly, if their files are too few for all cores."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    leaves_cores_idle = input_bytes(rows) < cores * SMALL_INPUT_BYTES.get(spark)
-    return rows.repartition(cores) if leaves_cores_idle else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if is_small(rows, cores) else rows
 
 
 def measured(rows: DataFrame) -> DataFrame:

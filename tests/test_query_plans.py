@@ -63,3 +63,9 @@ def test_the_domain_filter_reaches_the_scan(spark, sample_tables, plan_of):
 @pytest.mark.parametrize("name", ["page_verdicts", "resume_offsets", "vendor_freshness"])
 def test_large_feeds_and_runs_are_not_broadcast(as_if_huge, sample_tables, plan_of, name):
     assert "Broadcast" not in plan_of(JOBS[name](as_if_huge, sample_tables.folder))
+
+
+def test_feeds_too_large_to_broadcast_are_joined_without_a_sort(spark, sample_tables, plan_of):
+    session = spark.newSession()
+    session.conf.set(SMALL_INPUT_BYTES.key, "2000")
+    assert "ShuffledHashJoin" in plan_of(JOBS["page_verdicts"](session, sample_tables.folder))
