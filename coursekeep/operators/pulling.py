@@ -37,6 +37,7 @@ Send = Callable[[DataFrame], DataFrame]
 
 _PULLED = tuple(video.ACTIVITY_WINDOW if each is video.HISTORY else each for each in ENVELOPES)
 _STRETCH = ["wave", "pull"]
+_GREATEST_OFFSET = 2**63 - 1
 
 
 def pull_runs(runs: DataFrame, send: Send) -> DataFrame:
@@ -80,7 +81,9 @@ def _follow(
     """The attempts along some pulls, which are chains or windows of chains, from their starts."""
     stretches = starts.select(
         F.struct(*CHAIN, "kind", "window").alias("pull"),
-        F.array("page_offset").alias("offsets"),
+        F.col("page_offset").alias("first_offset"),
+        F.lit(1).alias("step"),
+        F.lit(1).alias("length"),
         F.lit(0).cast("bigint").alias("received"),
     )
     waves, ends = [], []
@@ -106,19 +109,22 @@ def _still_open(stretches: DataFrame, envelopes: Sequence[Envelope]) -> list[Env
 
 
 def _requests(stretches: DataFrame, runs: DataFrame, envelopes: Sequence[Envelope]) -> DataFrame:
+    """One request for each ``place`` in a stretch, with the query that its envelope sends."""
+
     def parameters(envelope: Envelope) -> Column:
         named = (value.alias(name) for name, value in envelope.request_parameters().items())
         return F.to_json(F.struct(*named), {"ignoreNullFields": "true"})
 
-    planned = F.transform(
-        "offsets",
-        lambda offset, place: F.struct(
-            offset.alias("page_offset"),
-            (place + 1).alias("place"),
-            F.get("offsets", place + 1).alias("guessed_next"),
-        ),
+    place, length, step = F.col("place"), F.col("length"), F.col("step")
+    offset = F.col("first_offset") + (place - 1) * step
+    requests = stretches.withColumn("place", F.explode(F.sequence(F.lit(1), length))).select(
+        "pull",
+        "pull.*",
+        "received",
+        "place",
+        offset.alias("page_offset"),
+        F.when(place < length, offset + step).alias("guessed_next"),
     )
-    requests = stretches.select("pull", "pull.*", "received", F.inline(planned))
     return lookup(requests, runs, [*RUN, "kind"], salt_by=["course_id", "page_offset"]).select(
         *requests.drop("window").columns,
         "page_size",
@@ -161,15 +167,16 @@ def _ends(attempts: DataFrame) -> DataFrame:
 
 
 def _next_stretches(ends: DataFrame) -> DataFrame:
+    """Where each open pull goes on, guessing that its pages keep the distance of the last two."""
     first, last = F.col("next_offset"), F.col("last_offset")
     step = first - F.col("page_offset")
-    pages_left = F.when(last >= first, quotient(last - first, step) + 1)
-    is_predictable = pages_left.isNotNull() & ((step == 1) | (step == F.col("page_size")))
+    room = F.greatest(F.coalesce(last, F.lit(_GREATEST_OFFSET)), first) - first
+    is_predictable = last.isNotNull() & ((step == 1) | (step == F.col("page_size")))
     grown = F.col("place") * F.when(is_predictable, GROWTH_WITH_TOTAL).otherwise(GROWTH)
-    count = F.when(last < first, 1).otherwise(F.least(grown, pages_left, F.lit(MAX_STRETCH)))
-    offsets = F.transform(
-        F.sequence(F.lit(0), count - 1), lambda ahead: F.try_add(first, F.try_multiply(step, ahead))
-    )
     return ends.where(first.isNotNull()).select(
-        "pull", F.array_compact(offsets).alias("offsets"), "received"
+        "pull",
+        first.alias("first_offset"),
+        step.alias("step"),
+        F.least(grown, quotient(room, step) + 1, F.lit(MAX_STRETCH)).alias("length"),
+        "received",
     )

@@ -11,6 +11,7 @@ from coursekeep.functions.common import using
 from coursekeep.functions.outcomes import checksum, size_bytes
 from coursekeep.functions.times import iso_time_text
 from coursekeep.operators.ordering import keep_last
+from coursekeep.operators.sizes import measured
 from coursekeep.vendors import ENVELOPES
 
 REPAIRS = ("kept", "added", "replaced", "dropped")
@@ -31,6 +32,20 @@ def classify(objects: DataFrame) -> DataFrame:
     )
 
 
+def digests(classified: DataFrame, *, count_records: bool = False) -> DataFrame:
+    """Read all bytes once, for ``sha256`` and maybe ``records_count``. Manifests keep theirs."""
+    objects = classified.withColumn("sha256", checksum())
+    if count_records:
+        objects = (
+            objects.withColumn("document", js.parse(F.col("raw_payload")))
+            .withColumn("data_domain", layout.folder_columns(F.col("folder"))["data_domain"])
+            .withColumn("records_count", _stored_records_count())
+            .drop("document", "data_domain")
+        )
+    manifest = F.when(F.col("object_type") == "manifest", F.col("raw_payload"))
+    return measured(objects.withColumn("raw_payload", manifest))
+
+
 def page_files(classified: DataFrame) -> DataFrame:
     """The page files with their ``page_offset``."""
     return (
@@ -102,20 +117,14 @@ def page_entries(classified: DataFrame) -> DataFrame:
     )
 
 
-def page_repairs(classified: DataFrame) -> DataFrame:
+def page_repairs(counted: DataFrame) -> DataFrame:
     """One row per folder and offset that has a page file or entry, and the entry it should have.
 
-    ``repair`` is one of ``REPAIRS``. A new entry gets the file's time as its fetch time and no
-    request parameters, which only the lost entry knew.
+    It takes ``digests`` with record counts. ``repair`` is one of ``REPAIRS``. A new entry gets the
+    file's time as its fetch time and no request parameters, which only the lost entry knew.
     """
     slot = ["folder", "page_offset"]
-    files = (
-        page_files(classified)
-        .withColumn("document", js.parse(F.col("raw_payload")))
-        .withColumn("data_domain", layout.folder_columns(F.col("folder"))["data_domain"])
-        .withColumns({"sha256": checksum(), "records_count": _stored_records_count()})
-        .select(*slot, "file_name", "modified_at", "sha256", "records_count")
-    )
+    files = page_files(counted).select(*slot, "file_name", "modified_at", "sha256", "records_count")
     intact = F.col("listed_sha256") == F.col("sha256")
     repair = (
         F.when(F.isnull("file_name"), "dropped")
@@ -133,7 +142,7 @@ def page_repairs(classified: DataFrame) -> DataFrame:
     )
     return (
         keep_last(files, slot, ["file_name"])
-        .join(page_entries(classified), slot, "full")
+        .join(page_entries(counted), slot, "full")
         .select(
             *slot,
             "modified_at",

@@ -26,6 +26,7 @@ from coursekeep.sources import load_locks
 from coursekeep.sources.lake import Change, Table
 from coursekeep.sources.workspace import Workspace
 from coursekeep.vendors import KINDS, envelopes_of
+from coursekeep.vendors.envelope import in_domains_of
 
 # Pages that landed although their list of records is missing, or with keys beyond their schema.
 PAGE_WARNINGS = Table("page_warnings")
@@ -184,6 +185,7 @@ def _load(
         found = _chosen(list_runs(responses), "ingestion_date", dates)
         runs = lookup(found, held.drop("secrets"), ["vendor"], salt_by=["run_id"])
         runs = materialize(loading.check_settings(runs))
+        responses = responses.where(in_domains_of(envelopes))
         if dates is not None:
             responses = responses.where(within_ids_of(runs))
         branches = [

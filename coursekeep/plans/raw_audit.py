@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursekeep.functions import layout
-from coursekeep.functions.outcomes import checksum, is_completed
+from coursekeep.functions.outcomes import is_completed
 from coursekeep.operators import raw_layer, stored_objects
 from coursekeep.operators.joins import union_all
 from coursekeep.schemas import CHECKPOINT_KEY
@@ -65,7 +65,7 @@ def verify_raw_layer(
 
     The verdict is ok, missing_file, unlisted, no_checksum or checksum_mismatch.
     """
-    objects = _objects(Workspace(spark, input_dir, lake_dir), raw_dir)
+    objects = stored_objects.digests(_objects(Workspace(spark, input_dir, lake_dir), raw_dir))
     return _verdicts(objects.where(_HOLDS_DATA), stored_objects.manifest_entries(objects))
 
 
@@ -73,12 +73,12 @@ def verify_lake(spark: SparkSession, input_dir: str, lake_dir: str) -> DataFrame
     """The verdicts of ``verify_raw_layer`` for the pages, files and manifests that loads wrote."""
     tables = Workspace(spark, input_dir, lake_dir)
     data_files, manifests = map(stored_objects.classify, raw_layer.stored_as_objects(tables))
-    return _verdicts(data_files, stored_objects.manifest_entries(manifests))
+    return _verdicts(stored_objects.digests(data_files), stored_objects.manifest_entries(manifests))
 
 
 def _verdicts(data_files: DataFrame, entries: DataFrame) -> DataFrame:
     file = ["folder", "file_name"]
-    stored = data_files.select(*file, "size_bytes", checksum().alias("actual"))
+    stored = data_files.select(*file, "size_bytes", F.col("sha256").alias("actual"))
     listed = entries.where("file_name IS NOT NULL")
     # All entries that name a file come from one manifest, which bounds their set of checksums.
     verdict = (
@@ -104,7 +104,7 @@ def repair_page_manifests(
     folders with their counts of entries and their offsets.
     """
     tables = Workspace(spark, input_dir, lake_dir)
-    objects = _objects(tables, raw_dir)
+    objects = stored_objects.digests(_objects(tables, raw_dir), count_records=True)
     folders = materialize(stored_objects.folder_repairs(stored_objects.page_repairs(objects)))
     repaired = stored_objects.repaired_manifests(folders, objects)
     tables.commit(REPAIRED_MANIFESTS.upsert(repaired, repaired.select("object_path")))

@@ -18,7 +18,7 @@ from coursekeep.session import materialize
 from coursekeep.sources.lake import Table
 from coursekeep.sources.workspace import Workspace
 from coursekeep.vendors import classroom, envelopes_of, lms, lms_schema
-from coursekeep.vendors.envelope import Envelope, by_envelope
+from coursekeep.vendors.envelope import Envelope, by_envelope, in_domains_of
 
 ACCEPTED_PAGES = Table(
     "accepted_pages", partition_by=("data_domain",), sort_by=("vendor", "run_id")
@@ -102,13 +102,17 @@ def lms_page_quarantine(
     no records. Returns the quarantined pages with their violations.
     """
     tables = Workspace(spark, input_dir, lake_dir)
-    responses = tables.read("responses")
+    envelopes = envelopes_of("lms")
+    responses = tables.read("responses").where(in_domains_of(envelopes))
+    # The few bad pages carry their bytes along; only the good ones are joined to theirs again.
+    bad_payload = F.when(F.isnotnull("flaw"), F.col("raw_payload"))
     pages = materialize(
-        read_pages(responses, tables.read("feeds"), envelopes_of("lms")).select(
-            *REQUEST, *ATTEMPT_ORDER, "records_count", "flaw"
+        read_pages(responses, tables.read("feeds"), envelopes, bad_payload=bad_payload).select(
+            *REQUEST, *ATTEMPT_ORDER, "records_count", "flaw", "bad_payload"
         )
     )
-    accepted, quarantined = pages.where("flaw IS NULL"), pages.where("flaw IS NOT NULL")
+    accepted = pages.where("flaw IS NULL").drop("flaw", "bad_payload")
+    quarantined = pages.where("flaw IS NOT NULL").withColumnRenamed("bad_payload", "raw_payload")
     failure = {
         "status": F.lit("terminal_failed"),
         "error_message": F.col("flaw").substr(1, MAX_MESSAGE_LENGTH),
@@ -117,10 +121,8 @@ def lms_page_quarantine(
     failures = keep_last(checkpoints, CHECKPOINT_KEY, ["finished_at", "vendor"])
     requests = pages.select(REQUEST)
     tables.commit(
-        ACCEPTED_PAGES.upsert(
-            with_payloads(accepted.drop("flaw"), responses, "response_id"), requests
-        ),
-        QUARANTINED_PAGES.upsert(with_payloads(quarantined, responses, "response_id"), requests),
+        ACCEPTED_PAGES.upsert(with_payloads(accepted, responses, "response_id"), requests),
+        QUARANTINED_PAGES.upsert(quarantined, requests),
         tables.upsert_ledger("checkpoints", failures, failures.select(CHECKPOINT_KEY)),
     )
     return quarantined.select(

@@ -10,6 +10,7 @@ from coursekeep.operators import ledger, raw_layer
 from coursekeep.operators.calendars import ingested_paths
 from coursekeep.operators.downloads import check_downloads
 from coursekeep.operators.ordering import keep_first
+from coursekeep.operators.sizes import measured
 from coursekeep.schemas import DOWNLOAD_ORDER, REPORT, RUN_REPORT
 from coursekeep.session import materialize
 from coursekeep.settings import TIME_ZONE
@@ -37,7 +38,7 @@ def stream_report_files(
 
 
 def _take_in(tables: Workspace, downloads: DataFrame) -> None:
-    checked = check_downloads(downloads)
+    checked = measured(check_downloads(downloads))
     known = ingested_paths(tables.read_or_empty("ingested_files"))
     today = local_date(F.col("downloaded_at"), TIME_ZONE.get(tables.spark))
     taken = materialize(

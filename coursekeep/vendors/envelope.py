@@ -125,6 +125,11 @@ def applies_any(envelopes: Iterable[Envelope]) -> Column:
     return reduce(or_, (envelope.applies for envelope in envelopes), F.lit(False))
 
 
+def in_domains_of(envelopes: Iterable[Envelope]) -> Column:
+    """The part of ``applies_any`` that a scan can check before the vendors' kinds are known."""
+    return F.col("data_domain").isin(sorted({envelope.data_domain for envelope in envelopes}))
+
+
 def by_envelope(
     envelopes: Iterable[Envelope], rule: Callable[[Envelope], Column | int | None]
 ) -> Column:
