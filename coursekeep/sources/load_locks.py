@@ -47,8 +47,9 @@ def holding(tables: Workspace, feeds: DataFrame, load_id: str) -> Iterator[DataF
 
 
 def _claim(tables: Workspace, feeds: DataFrame, load_id: str) -> Change:
+    now = _now()
     claims = feeds.select("vendor").withColumns(
-        {"run_id": F.lit(load_id), "acquired_at": _now(), "heartbeat_at": _now()}
+        {"run_id": F.lit(load_id), "acquired_at": now, "heartbeat_at": now}
     )
     if (locks := tables.stored(LOAD_LOCKS.name)) is not None:
         others = locks.where(F.col("run_id") != load_id)

@@ -1,6 +1,7 @@
 """Comparing results without regard to the order of their rows."""
 
 import json
+import time
 from collections import Counter
 
 import duckdb
@@ -62,3 +63,10 @@ def lake_contents(spark, lake_dir):
     """Every table of a lake as a sorted list of JSON texts."""
     lake = Lake(spark, str(lake_dir))
     return {name: values(lake.read(name), "to_json(struct(*))") for name in lake.table_names}
+
+
+def wait_until(condition, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline, "the condition never held"
+        time.sleep(0.2)

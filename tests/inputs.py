@@ -46,9 +46,10 @@ def add_file(folder, name, rows):
     """Let one more file arrive in a table that is a folder of files."""
     table_folder = Path(folder) / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
-    file = table_folder / f"part-{next(_ids)}.parquet"
-    pq.write_table(arrow_table(name, rows), file)
-    return file
+    # A running stream must never see half a file.
+    hidden = table_folder / "_arriving"
+    pq.write_table(arrow_table(name, rows), hidden)
+    return hidden.rename(table_folder / f"part-{next(_ids)}.parquet")
 
 
 def feed(kind, vendor=None, **settings):

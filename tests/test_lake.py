@@ -8,6 +8,7 @@ import pytest
 
 from coursekeep.session import materialize, run_together, shared_folder, short_lived_steps
 from coursekeep.sources.lake import ConcurrentChangeError, Lake, Table
+from coursekeep.sources.workspace import Workspace
 from tests.comparing import values
 
 LEFT, RIGHT = Table("left"), Table("right")
@@ -37,6 +38,18 @@ def test_jobs_clash_only_if_they_change_the_same_table(spark, lake_dir, stored):
     assert (values(stored("left"), "id"), values(stored("right"), "id")) == ([1], [2])
 
 
+def test_a_change_is_worked_out_again_after_a_clash(spark, input_dir, lake_dir, stored):
+    tables, rivals = Workspace(spark, input_dir, lake_dir), [Lake(spark, lake_dir)]
+
+    def changes():
+        if rivals:
+            rivals.pop().commit(LEFT.append(numbers(spark, 1)))
+        return [LEFT.append(numbers(spark, 2))]
+
+    tables.commit_on_newest(changes)
+    assert values(stored("left"), "id") == [1, 2]
+
+
 def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, lake_dir, stored):
     table, lake = Table("parts", partition_by=("part",)), Lake(spark, lake_dir)
     rows = spark.range(40, numPartitions=4).selectExpr(

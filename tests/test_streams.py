@@ -2,6 +2,7 @@
 
 import os
 import random
+from concurrent.futures import ThreadPoolExecutor
 from operator import itemgetter
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import pytest
 
 from coursekeep.jobs import all_jobs
 from coursekeep.sources.lake import Lake
-from tests.comparing import assert_same_rows, expected_rows, rows_of, values
+from tests.comparing import assert_same_rows, expected_rows, rows_of, values, wait_until
 from tests.inputs import add_file, download, feed, response, write_tables
 
 JOBS = all_jobs()
@@ -88,3 +89,24 @@ def test_an_unsound_download_does_not_block_a_sound_one(spark, input_dir, lake_d
     assert values(stored("raw_files"), "raw_payload") == [b"first"]
     assert values(stored("ingested_files"), "source_key") == ["/a.csv"]
     assert values(stored("rejected_downloads"), "verdict") == ["empty_payload"]
+
+
+def test_with_an_interval_the_table_follows_new_files(spark, input_dir, lake_dir, stored):
+    def attempts_counted():
+        has_table = Lake(spark, lake_dir).has("fetch_health")
+        return has_table and sum(values(stored("fetch_health"), "attempts"))
+
+    add_file(input_dir, "responses", [response("v", "d", 0)])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(
+            JOBS["stream_fetch_health"], spark, input_dir, lake_dir, interval="1 second"
+        )
+        try:
+            wait_until(lambda: attempts_counted() == 1)
+            add_file(input_dir, "responses", [response("v", "d", 1)])
+            wait_until(lambda: attempts_counted() == 2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert sum(values(job.result(), "attempts")) == 2
