@@ -22,7 +22,7 @@ from coursekeep.operators.ordering import OrderedGroups
 from coursekeep.operators.pages import followed_course_ids, inspect
 from coursekeep.operators.walk import next_offset
 from coursekeep.schemas import CHAIN, RUN
-from coursekeep.session import materialize
+from coursekeep.session import materialize, run_together
 from coursekeep.settings import RESOLD_PROVIDER
 from coursekeep.vendors import ENVELOPES, video
 from coursekeep.vendors.envelope import Envelope, applies_any, by_envelope
@@ -41,20 +41,31 @@ _GREATEST_OFFSET = 2**63 - 1
 
 
 def pull_runs(runs: DataFrame, send: Send) -> DataFrame:
-    """Every attempt of some checked runs: their domains, then the courses of complete catalogs."""
+    """Every attempt of some checked runs: their domains, then the courses of complete catalogs.
+
+    Vendor kinds without courses to follow up have waves of their own, so they hold nothing up.
+    """
     runs = runs.withColumn("resold_provider", F.lit(RESOLD_PROVIDER.get(runs.sparkSession)))
-    whole = [envelope for envelope in _PULLED if not envelope.per_course]
     per_course = [envelope for envelope in _PULLED if envelope.per_course]
-    windows = _activity_windows(runs)
+    whole = [envelope for envelope in _PULLED if not envelope.per_course]
+    followed_up = {envelope.kind for envelope in per_course}
 
     def follow(starts: DataFrame, envelopes: Sequence[Envelope]) -> DataFrame:
-        starts = starts.join(windows, ["vendor", "data_domain"], "left")
+        starts = starts.join(_activity_windows(runs), ["vendor", "data_domain"], "left")
         return _follow(starts, runs, envelopes, send)
 
-    domains = follow(domain_starts(runs, whole), whole)
-    courses = follow(course_starts(domains, per_course).distinct(), per_course)
-    in_windows = video.ACTIVITY_WINDOW.applies
-    return union_all(domains.where(~in_windows), _numbered(domains.where(in_windows)), courses)
+    def without_courses() -> DataFrame:
+        envelopes = [envelope for envelope in whole if envelope.kind not in followed_up]
+        return follow(domain_starts(runs, envelopes), envelopes)
+
+    def with_courses() -> DataFrame:
+        envelopes = [envelope for envelope in whole if envelope.kind in followed_up]
+        domains = follow(domain_starts(runs, envelopes), envelopes)
+        courses = follow(course_starts(domains, per_course).distinct(), per_course)
+        in_windows = video.ACTIVITY_WINDOW.applies
+        return union_all(domains.where(~in_windows), _numbered(domains.where(in_windows)), courses)
+
+    return union_all(*run_together(runs.sparkSession, [with_courses, without_courses]))
 
 
 def _activity_windows(runs: DataFrame) -> DataFrame:
