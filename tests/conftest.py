@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         # No result may depend on the session's zone, so tests use one with daylight saving time.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
