@@ -40,17 +40,17 @@ def lookup(
     only the hot keys' dimension rows are copied. Finding hot keys reads the keys of ``rows`` again.
     """
     if is_small(dimension) or (hot := hot_keys(rows, keys)).isEmpty():
-        return rows.join(_hinted(dimension), keys, how)
+        return rows.join(hinted(dimension), keys, how)
 
-    hot, shares = _hinted(hot), F.coalesce("shares", F.lit(1))
+    hot, shares = hinted(hot), F.coalesce("shares", F.lit(1))
     salted = rows.join(hot, keys, "left").withColumn("salt", F.pmod(F.xxhash64(*salt_by), shares))
     copies = dimension.join(hot, keys, "left").withColumn(
         "salt", F.explode(F.sequence(F.lit(0), shares - 1))
     )
-    return salted.join(_hinted(copies), [*keys, "salt"], how).drop("salt", "shares")
+    return salted.join(hinted(copies), [*keys, "salt"], how).drop("salt", "shares")
 
 
-def _hinted(table: DataFrame) -> DataFrame:
+def hinted(table: DataFrame) -> DataFrame:
     """Ask for the cheapest join that a table's size allows; a hash join sorts no payloads."""
     if is_small(table):
         return F.broadcast(table)

@@ -18,6 +18,10 @@ class FileSystem:
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(root).getFileSystem(self._settings)
 
+    def uri(self, path: str) -> str:
+        """A path with its scheme and host; without them it means the default file system."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def glob(self, pattern: str) -> list[str]:
         found = self._system.globStatus(self._path(pattern)) or []
         return [status.getPath().toString() for status in found]
@@ -58,3 +62,8 @@ class FileSystem:
     def delete_on_exit(self, own_folder: str) -> None:
         """Have a folder that this application made removed when the application ends."""
         self._system.deleteOnExit(self._path(own_folder))
+
+
+def uri_for_tasks(spark: SparkSession, path: str) -> str:
+    """The URI by which Arrow's file systems reach the place that Spark means by a path."""
+    return FileSystem(spark, str(path)).uri(str(path)).replace("s3a://", "s3://", 1)
