@@ -12,7 +12,7 @@ from coursekeep.operators.joins import lookup
 from coursekeep.session import materialize
 
 # An index list with more entries than this is split over several tasks.
-ENTRIES_PER_SHARE = 1024
+ENTRIES_PER_BLOCK = 1024
 
 
 def check_threshold(threshold: float) -> None:
@@ -68,7 +68,7 @@ def candidates_across_groups(sets: DataFrame, threshold: float) -> DataFrame:
         .agg(
             F.max_by("group", F.struct("count", "group")).alias("main_group"),
             F.count("*").alias("groups"),
-            F.ceil(F.sum("count") / ENTRIES_PER_SHARE).alias("shares"),
+            F.ceil(F.sum("count") / ENTRIES_PER_BLOCK).alias("blocks"),
         )
     )
     listed = lookup(entries, materialize(lists.where("groups > 1")), ["item"], salt_by=["doc_id"])
@@ -79,19 +79,19 @@ def candidates_across_groups(sets: DataFrame, threshold: float) -> DataFrame:
     indexed = listed.select(
         "item",
         partition.alias("partition"),
-        F.pmod(F.xxhash64("doc_id"), "shares").alias("share"),
+        F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"),
         entry.alias("right"),
     )
     probes = (
         listed.where("group != main_group")
         .withColumn("partition", F.explode(F.sequence(partition - 1, partition + 1)))
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .select("item", "partition", "share", entry.alias("left"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("item", "partition", "block", entry.alias("left"))
     )
     most_shared = F.least("left.remaining", "right.remaining")
     least_union = F.col("left.size") + F.col("right.size") - most_shared
     return (
-        probes.join(indexed, ["item", "partition", "share"])
+        probes.join(indexed, ["item", "partition", "block"])
         .where(F.col("right.is_main") | (F.col("left.group") < F.col("right.group")))
         .where(most_shared / least_union >= threshold)
         .select("left.doc_id", "right.doc_id", "left.group", "right.group")
