@@ -56,11 +56,11 @@ class LanguageModel:
         return np.clip(total / (count + HALF_EVIDENCE), -1, 1)
 
     def decode(self, margins: np.ndarray, min_lead: float) -> tuple[str, float, bool]:
-        """The nearest language, its probability, and whether it leads by less than ``min_lead``."""
+        """The nearest language, its probability, and whether another codeword is about as near."""
         distances = (self.bit_weights * np.exp(-self.codewords * margins)).sum(axis=1)
         odds = np.exp(-distances / DISTANCE_SCALE)
-        *_, second, first = 0.0, *np.sort(odds / odds.sum()).tolist()
-        return self.languages[distances.argmin()], first, first - second < min_lead
+        close = np.count_nonzero(distances <= distances.min() * (1 + min_lead))
+        return self.languages[distances.argmin()], float(odds.max() / odds.sum()), bool(close > 1)
 
     def predict(self, text: str, min_lead: float) -> tuple[str, float, bool]:
         if not self.languages or not any(map(str.isalpha, text)):
@@ -99,7 +99,7 @@ def identify_languages(
     """For each row: doc_id, lang_pred, its score from 0 to 1, and whether it is ambiguous.
 
     A prediction depends on the text alone, which is read whole however long. It is ambiguous if
-    its score leads the next language's by less than ``min_lead``; a tie goes to the first name.
+    a second codeword is at most the share ``min_lead`` further away; a tie goes to the first name.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
     learned no language. Repeated rows and rows without doc_id are returned like any other. Other
