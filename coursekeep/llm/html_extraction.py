@@ -54,6 +54,8 @@ SIBLING_SHARE = 0.2
 MENU_LINK_DENSITY = 0.75
 
 _HINT_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -139,8 +141,10 @@ class _Page(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._texts: list[str] = []
         self._link_chars = 0
-        self.feed(html)
-        self.close()
+        self.feed(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
+        # What is left unread is text, unless the page is cut off within a tag or a comment.
+        if not _MARKUP_START.match(self.rawdata):
+            self.close()
         self._end_block()
         _measure(self.nodes, self.blocks)
 
@@ -176,6 +180,10 @@ class _Page(HTMLParser):
             if self._open_tags["a"]:
                 self._link_chars += len(" ".join(data.split()))
 
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """Browsers take ``<![...>`` as a comment, whereas the standard parser may raise."""
+        return self.parse_bogus_comment(start, report)
+
     def _close_implied(self, tag: str) -> None:
         if tag == "a" and self._open[-1][0] == "a":
             self.handle_endtag("a")
