@@ -29,7 +29,24 @@ TYPE_TAGS = {
     "object": ("OBJE",),
 }
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The parser takes values up to this depth, numbers up to this length, keys of up to 50,000
+# characters, and as many bytes as a VARIANT holds. Spark reads nested values by recursion.
+MAX_DEPTH = 1500
+MAX_NUMBER_LENGTH = 100_000
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": str(MAX_DEPTH + 1),
+    "maxNumLen": str(MAX_NUMBER_LENGTH),
+    "maxStringLen": str(2**31 - 1),
+}
+# The grammar of RFC 8259. In containers, \x01 stands for a string and \x02 for any other value.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_SCALAR = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|true|false|null"
+_FLAT_CONTAINER = (
+    r"\[(?:[\x01\x02](?:,[\x01\x02])*+)?+\]|\{(?:\x01:[\x01\x02](?:,\x01:[\x01\x02])*+)?+\}"
+)
 
 
 def parse(content: Column) -> Column:
@@ -37,6 +54,7 @@ def parse(content: Column) -> Column:
 
     Spark stops reading after the first value and ignores what follows. So the content is read as
     the first element of a list whose second element, the content's checksum, must come out intact.
+    JSON beyond the parser's limits is null too; ``is_beyond_limits`` tells it from bad JSON.
     """
     source = content.cast("string")
     seal = F.crc32(content.cast("binary")).cast("string")
@@ -49,6 +67,36 @@ def parse(content: Column) -> Column:
     return F.when(F.is_valid_utf8(source), using(pair, first_if_intact))
 
 
+def is_beyond_limits(unparsed: Column) -> Column:
+    """Whether content that ``parse`` made nothing of is valid JSON all the same.
+
+    Strings and scalars are replaced by marks, and then, again and again, the containers that hold
+    only marks; valid JSON ends up as a single mark. Of containers that have more than ``MAX_DEPTH``
+    levels within them, only the brackets are counted.
+    """
+    source = unparsed.cast("string")
+
+    def collapse(state: Column, _: Column) -> Column:
+        flatter = F.regexp_replace(state["outline"], _FLAT_CONTAINER, "\x02")
+        went_on = F.struct(flatter.alias("outline"), F.octet_length(state["outline"]).alias("was"))
+        return F.when(F.octet_length(state["outline"]) != state["was"], went_on).otherwise(state)
+
+    def is_one_value(state: Column) -> Column:
+        outline = state["outline"]
+        opened, closed = (F.regexp_count(outline, F.lit(side)) for side in (r"[\[{]", r"[\]}]"))
+        is_nested = outline.rlike(r"\A[\[{][\[\]{},:\x01\x02]*+(?<=[\]}])\z") & (opened == closed)
+        is_deeper = F.octet_length(outline) != state["was"]
+        return outline.isin("\x01", "\x02") | (is_deeper & is_nested)
+
+    marked = F.regexp_replace(F.regexp_replace(source, _STRING, "\x01"), _SCALAR, "\x02")
+    outline = F.regexp_replace(marked, r"[ \t\r\n]++", "")
+    start = F.struct(outline.alias("outline"), F.lit(-1).alias("was"))
+    passes = F.sequence(F.lit(0), F.least(F.octet_length(source), F.lit(MAX_DEPTH)))
+    is_valid = F.aggregate(passes, start, collapse, is_one_value)
+    may_be = (F.octet_length(source) > 2 * MAX_DEPTH) & F.is_valid_utf8(source)
+    return F.when(may_be & ~source.rlike(r"[\x01\x02]"), is_valid).otherwise(False)
+
+
 def member(value: Column, *keys: str, as_type: str = "VARIANT") -> Column:
     """The value under some nested keys; null if one of them is absent."""
     return F.try_variant_get(value, "$" + "".join(f'["{key}"]' for key in keys), as_type)
