@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursekeep.operators.joins import lookup, union_all
 from coursekeep.session import materialize
 
 # A step goes as far as it can while it builds no more than about this many paths per known pair.
@@ -20,23 +21,22 @@ def shortest_distances(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     distance covered so far passes a node at exactly that distance, so only such pairs are extended.
     In thin graphs they are extended by all known pairs, which doubles the distance, and a chain of
     n links takes log n steps. In bushy ones that would find each pair over and over, so the stride
-    shrinks, down to single links.
+    shrinks, down to single links. Each step stores only the pairs that it adds.
     """
     pair, distance = [*graph, "source", "target"], F.col("distance")
-    known = links.select(pair).distinct().withColumn("distance", F.lit(1).cast("bigint"))
-    covered = 1
-    while width := _widest_frontier(known.where(distance == covered), graph):
-        stride = max(min(covered, covered * PATHS_PER_PAIR // width), 1)
-        heads = known.where(distance == covered).select(
-            *graph, "source", F.col("target").alias("via")
-        )
+    direct = links.select(pair).distinct().withColumn("distance", F.lit(1).cast("bigint"))
+    steps, covered = [materialize(direct)], 1
+    while width := _widest_frontier(frontier := steps[-1].where(distance == covered), graph):
+        known, stride = union_all(*steps), max(min(covered, covered * PATHS_PER_PAIR // width), 1)
+        heads = frontier.select(*graph, "source", F.col("target").alias("via"))
         tails = known.where(distance <= stride).select(
             *graph, F.col("source").alias("via"), "target", (distance + covered).alias("distance")
         )
-        paths = known.unionByName(heads.join(tails, [*graph, "via"]).drop("via"))
-        known = materialize(paths.groupBy(pair).agg(F.min(distance).alias("distance")))
+        paths = lookup(heads, tails, [*graph, "via"], salt_by=["source"])
+        shortest = paths.groupBy(pair).agg(F.min(distance).alias("distance"))
+        steps.append(materialize(shortest.join(known, pair, "left_anti")))
         covered += stride
-    return known
+    return union_all(*steps)
 
 
 def _widest_frontier(frontier: DataFrame, graph: Sequence[str]) -> int:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursekeep.functions.outcomes import size_bytes
 from coursekeep.session import materialize
 from coursekeep.settings import HOT_KEY_ROWS, SMALL_INPUT_BYTES
 
@@ -34,7 +35,11 @@ def measured(rows: DataFrame) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with too many rows for one task, each with the number of ``shares`` it needs."""
+    """The keys with too much for one task, each with the number of ``shares`` that it needs.
+
+    A row counts once, and once more for each kibibyte of any ``raw_payload``.
+    """
     limit = HOT_KEY_ROWS.get(rows.sparkSession)
-    hot = rows.groupBy(*keys).count().where(F.col("count") > limit)
-    return materialize(hot.select(*keys, F.ceil(F.col("count") / limit).alias("shares")))
+    weight = 1 + size_bytes() / 1024 if "raw_payload" in rows.columns else F.lit(1)
+    needs = rows.groupBy(*keys).agg(F.ceil(F.sum(weight) / limit).alias("shares"))
+    return materialize(needs.where("shares > 1"))

@@ -10,6 +10,7 @@ from coursekeep.functions import layout
 from coursekeep.functions.common import using
 from coursekeep.functions.outcomes import checksum, size_bytes
 from coursekeep.functions.times import iso_time_text
+from coursekeep.operators.joins import lookup
 from coursekeep.operators.ordering import keep_last
 from coursekeep.operators.sizes import measured
 from coursekeep.vendors import ENVELOPES
@@ -165,17 +166,18 @@ def _stored_records_count() -> Column:
 
 def folder_repairs(repairs: DataFrame) -> DataFrame:
     """One row per folder that needs any repair, with its counts and its repaired entries."""
-    repair = F.col("repair")
+    repair, repairs = F.col("repair"), measured(repairs)
+    damaged = measured(repairs.where(repair != "kept").select("folder").distinct())
     entry = F.when(repair != "dropped", F.struct("page_offset", "entry_json"))
     return (
-        repairs.groupBy("folder")
+        lookup(repairs, damaged, ["folder"], salt_by=["page_offset"])
+        .groupBy("folder")
         .agg(
             *(F.count_if(repair == name).alias(f"entries_{name}") for name in REPAIRS),
             F.sort_array(F.collect_list(entry)).alias("entries"),
             F.coalesce(F.try_sum("count"), F.lit(0)).alias("records_count"),
             F.max("modified_at").alias("updated_at"),
         )
-        .where("entries_added + entries_replaced + entries_dropped > 0")
     )
 
 
