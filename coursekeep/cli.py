@@ -41,7 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     for name, job in sorted(all_jobs().items()):
         _add_job_arguments(add_command(name, partial(_run_job, job), job.__doc__), job)
-    for name, run in {"show": _show, "compact": _compact, "unused": _unused}.items():
+    for name, run in {"show": _show, "folders": _folders, "unused": _unused}.items():
         command = add_command(name, run, run.__doc__)
         command.add_argument("lake")
         if run is not _unused:
@@ -69,7 +69,8 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(flag, nargs="+", type=_READERS[get_args(kind)[0]])
         else:
             default = datetime.now(UTC) if option.name == "now" else option.default
-            command.add_argument(flag, type=_READERS[kind], default=default)
+            required = default is option.empty
+            command.add_argument(flag, type=_READERS[kind], default=default, required=required)
 
 
 def _run_job(job: Callable[..., DataFrame], spark: SparkSession, given: argparse.Namespace) -> None:
@@ -89,11 +90,12 @@ def _show(spark: SparkSession, given: argparse.Namespace) -> None:
         lake.read(name).drop("raw_payload").show(given.rows, truncate=80)
 
 
-def _compact(spark: SparkSession, given: argparse.Namespace) -> None:
-    """Rewrite a lake's tables as few, well-sized files."""
+def _folders(spark: SparkSession, given: argparse.Namespace) -> None:
+    """List the folders that make up a lake's tables, from which any engine can read them."""
     lake = Lake(spark, given.lake)
     for name in given.tables or lake.table_names:
-        lake.compact(name)
+        for folder in lake.folders(name):
+            print(folder)
 
 
 def _unused(spark: SparkSession, given: argparse.Namespace) -> None:

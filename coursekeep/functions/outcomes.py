@@ -41,9 +41,10 @@ def is_retryable() -> Column:
 
 
 def failure_cause() -> Column:
-    """no_reply, not_json or http_error, for an attempt that brought no page."""
+    """no_reply, over_limit, not_json or http_error, for an inspected attempt without a page."""
     return (
         F.when(F.col("http_status").isNull(), "no_reply")
+        .when(F.col("over_limit"), "over_limit")
         .when(is_successful_reply(), "not_json")
         .otherwise("http_error")
     )

@@ -81,6 +81,11 @@ def iso_time_text(moment: Column) -> Column:
     return F.concat(replaced(moment.cast("string"), {" ": "T"}), F.lit("+00:00"))
 
 
+def zulu_time_text(moment: Column) -> Column:
+    """An instant as an ISO time that ends in Z."""
+    return replaced(iso_time_text(moment), {"+00:00": "Z"})
+
+
 def from_epoch_millis(millis: Column) -> Column:
     """The instant of some epoch milliseconds; null outside the years 1 to 9999."""
 

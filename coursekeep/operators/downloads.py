@@ -48,13 +48,13 @@ def check_downloads(downloads: DataFrame) -> DataFrame:
     return downloads.withColumn("verdict", verdict()).withColumns(checks).drop("raw_payload")
 
 
-def final_downloads(downloads: DataFrame) -> DataFrame:
-    """The checked last download of each run and path."""
-    return keep_last(check_downloads(downloads), RUN_REPORT, DOWNLOAD_ORDER)
+def final_downloads(checked: DataFrame) -> DataFrame:
+    """The last download of each run and path."""
+    return keep_last(checked, RUN_REPORT, DOWNLOAD_ORDER)
 
 
-def with_ingestion_date(downloads: DataFrame) -> DataFrame:
-    """Add the local date on which each download's run made its first download."""
+def dated_downloads(downloads: DataFrame) -> DataFrame:
+    """Checked downloads with the local date on which their run made its first download."""
     day = local_date(F.min("downloaded_at"), TIME_ZONE.get(downloads.sparkSession))
     runs = downloads.groupBy(RUN).agg(day.alias("ingestion_date"))
-    return lookup(downloads, measured(runs), RUN, salt_by=["download_id"])
+    return lookup(check_downloads(downloads), measured(runs), RUN, salt_by=["download_id"])

@@ -17,6 +17,8 @@ from coursekeep.vendors.business import REPORT_DOMAIN, report_offset
 DEFAULT_RETENTION_DAYS = 30
 DEFAULT_LOCK_TTL_SECONDS = 3600
 
+RECLAIMED_MESSAGE = "Stale vendor lock was reclaimed"
+
 
 def expired_runs(runs: DataFrame, locks: DataFrame, now: Column) -> DataFrame:
     """Those of some runs with ``retention_days`` that ended longer ago and that no lock names."""
@@ -41,6 +43,22 @@ def judge_locks(locks: DataFrame, feeds: DataFrame, now: datetime) -> DataFrame:
     )
 
 
+def fail_abandoned(runs: DataFrame, stale_locks: DataFrame, now: datetime) -> DataFrame:
+    """All runs, of which those that a stale lock names have failed now if they were running."""
+    abandoned = stale_locks.select("run_id", F.lit(True).alias("abandoned")).distinct()
+    reclaimed = F.col("abandoned") & has_status("running")
+    ending = {"status": "failed", "finished_at": instant(now), "error_message": RECLAIMED_MESSAGE}
+    marked = runs.join(abandoned, "run_id", "left")
+    return updated_where(marked, reclaimed, ending).drop("abandoned")
+
+
+def updated_where(rows: DataFrame, condition: Column, new: dict[str, Column | str]) -> DataFrame:
+    """All rows, with new values in those that meet a condition."""
+    return rows.withColumns(
+        {name: F.when(condition, value).otherwise(F.col(name)) for name, value in new.items()}
+    )
+
+
 def page_checkpoints(requests: DataFrame) -> DataFrame:
     """Checkpoints for requests with a status and an error_message; a failure has 0 records."""
     return requests.select(

@@ -2,6 +2,9 @@
 
 No key's writes are ever replayed in sequence. The outcome depends only on a key's first and last
 writes of each sort, which are aggregates that combine before the shuffle and ignore copies.
+
+Writes may be applied again, along with older ones that came late. A stored row that is ``from_log``
+was itself made by a write, so it counts as absent until the first write that makes it.
 """
 
 from __future__ import annotations
@@ -37,6 +40,12 @@ OPERATIONS = {
     "run_domains": ("add_domain", "mark_domain"),
     "ingested_files": ("file_done",),
 }
+# The keys of the tables in which a write's effect depends on whether its row exists yet.
+INSERTED_KEYS = {
+    "runs": ["run_id"],
+    "checkpoints": CHECKPOINT_KEY,
+    "run_courses": ["run_id", "course_id"],
+}
 
 
 def is_op(*operations: str) -> Column:
@@ -69,8 +78,8 @@ def judge_writes(runs: DataFrame, writes: DataFrame) -> DataFrame:
     )
     known = runs.join(starts, "run_id", "full").select(
         "run_id",
-        F.coalesce("vendor", "start.vendor").alias("run_vendor"),
-        F.when(F.isnull("vendor"), F.col("start.place")).alias("opened"),
+        _first_set("vendor", "start.vendor").alias("run_vendor"),
+        F.when(F.isnull("vendor") | F.col("from_log"), F.col("start.place")).alias("opened"),
     )
     place, opened = F.struct(*WRITE_ORDER), F.col("opened")
     lacks_run = F.isnull("run_vendor") | (opened > place)
@@ -95,9 +104,10 @@ def merge_runs(runs: DataFrame, writes: DataFrame) -> DataFrame:
         )
     )
     stored = F.isnotnull("started_at")
+    was_given = stored & ~(F.col("from_log") & F.isnotnull("start"))
 
     def takes_effect(write: str) -> Column:
-        return F.isnotnull(write) & (stored | (F.col(write)["place"] > F.col("start.place")))
+        return F.isnotnull(write) & (was_given | (F.col(write)["place"] > F.col("start.place")))
 
     finish = F.when(takes_effect("finish"), F.col("finish"))
     return (
@@ -105,9 +115,9 @@ def merge_runs(runs: DataFrame, writes: DataFrame) -> DataFrame:
         .where(stored | F.isnotnull("start"))
         .select(
             "run_id",
-            F.coalesce("vendor", "start.vendor").alias("vendor"),
+            _first_set("vendor", "start.vendor").alias("vendor"),
             F.coalesce(finish["status"], "status", F.lit("running")).alias("status"),
-            F.coalesce("started_at", "start.place.written_at").alias("started_at"),
+            _first_set("started_at", "start.place.written_at").alias("started_at"),
             F.coalesce(finish["place"]["written_at"], "finished_at").alias("finished_at"),
             _error_message_after(finish),
             is_true(F.col("catalog_completed") | takes_effect("flag")).alias("catalog_completed"),
@@ -134,9 +144,9 @@ def merge_checkpoints(checkpoints: DataFrame, judged_writes: DataFrame) -> DataF
     )
     return checkpoints.join(changes, CHECKPOINT_KEY, "full").select(
         *CHECKPOINT_KEY,
-        F.coalesce("vendor", "last.run_vendor").alias("vendor"),
+        _first_set("vendor", "last.run_vendor").alias("vendor"),
         F.coalesce("last.status", "status").alias("status"),
-        F.coalesce("started_at", "first_written_at").alias("started_at"),
+        _first_set("started_at", "first_written_at").alias("started_at"),
         F.coalesce("last.written_at", "finished_at").alias("finished_at"),
         F.coalesce("last.records_count", "records_count").alias("records_count"),
         _error_message_after(F.col("last")),
@@ -145,7 +155,8 @@ def merge_checkpoints(checkpoints: DataFrame, judged_writes: DataFrame) -> DataF
 
 def merge_run_courses(run_courses: DataFrame, writes: DataFrame) -> DataFrame:
     """Courses are added as pending if absent; a mark changes only a course that exists by then."""
-    exists_by_then = F.isnotnull("status") | (F.col("added.place") < F.col("mark.place"))
+    was_given = F.isnotnull("status") & ~(F.col("from_log") & F.isnotnull("added"))
+    exists_by_then = was_given | (F.col("added.place") < F.col("mark.place"))
     return _merge_work_list("run_courses", run_courses, writes, "course_id", exists_by_then)
 
 
@@ -174,6 +185,11 @@ def _writes_to(table: str, writes: DataFrame) -> DataFrame:
     return writes.where(is_write(*OPERATIONS[table]))
 
 
+def _first_set(stored: str, written: str) -> Column:
+    """A value that a row keeps from its insertion: the stored one, unless a write inserted it."""
+    return F.coalesce(F.when(~F.col("from_log"), F.col(stored)), written, stored)
+
+
 def _error_message_after(write: Column) -> Column:
     """A write sets the message even to null; without a write the stored one stays."""
     kept = F.when(write.isNull(), F.col("error_message"))

@@ -20,10 +20,10 @@ from coursekeep.functions import outcomes
 from coursekeep.functions.common import first_match, is_true, sum_if
 from coursekeep.functions.redaction import MAX_MESSAGE_LENGTH, redacted_text
 from coursekeep.operators import calendars, ledger, raw_layer
-from coursekeep.operators.downloads import final_downloads
+from coursekeep.operators.downloads import check_downloads, final_downloads
 from coursekeep.operators.joins import lookup, union_all
 from coursekeep.operators.ordering import OrderedGroups
-from coursekeep.operators.pages import followed_course_ids
+from coursekeep.operators.pages import Attempts, followed_course_ids, with_secrets
 from coursekeep.operators.walk import LinkedAnswers, first_offset
 from coursekeep.schemas import REPORT, REQUEST, RUN, RUN_DOMAIN, RUN_ORDER, RUN_REPORT
 from coursekeep.session import materialize
@@ -51,20 +51,25 @@ class Load:
         checkpoints = ledger.page_checkpoints(self.requests)
         if self.reports is not None:
             checkpoints = checkpoints.unionByName(ledger.report_checkpoints(self.reports))
-        # A learning-management run is tracked by its catalog flag and its courses, not by domains.
-        is_lms = F.col("kind") == "lms"
-        domains = self.runs.where(~is_lms).select(
-            "run_id", F.explode("domains").alias("data_domain", "outcome")
-        )
+        has_flag = (F.col("kind") == "lms") & F.col("has_catalog")
         return {
             "runs": self.runs.withColumns(
-                {"status": F.col("run_status"), "catalog_completed": is_lms & F.col("has_catalog")}
+                {"status": F.col("run_status"), "catalog_completed": has_flag}
             ),
             "checkpoints": checkpoints,
             "run_courses": self.requests.where("course_id IS NOT NULL AND ending IS NOT NULL"),
-            "run_domains": domains.select("run_id", "data_domain", "outcome.*"),
+            "run_domains": self.domains(),
         }
 
+    def domains(self) -> DataFrame:
+        """Each run's domains; learning-management runs have a catalog flag and courses instead."""
+        run = [*RUN, "started_at", "finished_at"]
+        return (
+            self.runs.where("kind <> 'lms'")
+            .select(*run, F.explode("domains").alias("data_domain", "outcome"))
+            .select(*run, "data_domain", "outcome.*")
+        )
+
 
 def check_settings(runs: DataFrame) -> DataFrame:
     """Add the report calendar and any ``settings_problem`` to runs with their feeds' settings."""
@@ -78,7 +83,7 @@ def check_settings(runs: DataFrame) -> DataFrame:
     return calendars.with_report_calendar(runs, started_at).withColumn("settings_problem", problem)
 
 
-def _is_unread() -> Column:
+def is_unread() -> Column:
     """Bad settings concern a classroom's only domain, and the history of other accounts."""
     concerned = F.col("data_domain").isin("training_data", "learning_history")
     return F.isnotnull("settings_problem") & concerned
@@ -92,15 +97,13 @@ def _domains_of_kind(domains: Iterable[tuple[str, str]]) -> Column:
     return first_match((F.col("kind") == kind, F.lit(names)) for kind, names in by_kind.items())
 
 
-def domain_starts(runs: DataFrame, envelopes: Sequence[Envelope]) -> DataFrame:
-    """The first request of each domain that some checked runs pull as a whole."""
+def whole_domains(runs: DataFrame, envelopes: Sequence[Envelope]) -> DataFrame:
+    """Each run with the first request of each domain that its kind pulls as a whole."""
     domains = ((each.kind, each.data_domain) for each in envelopes if not each.per_course)
     return (
         runs.withColumn("data_domain", F.explode(_domains_of_kind(domains)))
-        .where(~_is_unread())
         .withColumn("course_id", F.lit(None).cast("string"))
         .withColumn("page_offset", first_offset(envelopes))
-        .select(_START)
     )
 
 
@@ -122,17 +125,26 @@ def walk_runs(
     runs: DataFrame, envelopes: Sequence[Envelope], responses: DataFrame, feeds: DataFrame
 ) -> DataFrame:
     """The requests of some checked runs. One without any response is worth another try."""
-    # Secrets join the runs only here, so that no intermediate table holds them.
-    accounts = lookup(runs, feeds.select("vendor", "secrets"), ["vendor"], salt_by=["run_id"])
-    attempts = lookup(responses, accounts, RUN, salt_by=["response_id"]).where(~_is_unread())
+
+    def redact(attempts: DataFrame) -> DataFrame:
+        safe = {
+            "error_message": redacted_text(F.col("error_message"), F.col("secrets"), strict=True),
+            "request_parameters": raw_layer.safe_parameters(),
+        }
+        return with_secrets(attempts, feeds).withColumns(safe)
+
+    # An account whose only domain stays unread has none of its responses looked at.
+    read = runs.where("kind <> 'classroom' OR settings_problem IS NULL")
+    accounts = read.select(*RUN, "kind", "page_size", "started_at", "ingestion_date")
     linked = LinkedAnswers.read(
-        attempts,
+        Attempts(responses, accounts, RUN),
         envelopes,
+        redact,
         course_ids=followed_course_ids(runs.sparkSession, envelopes),
         **_page_facts(envelopes),
     )
-    domains = linked.where("course_id IS NULL").walk(domain_starts(runs, envelopes))
-    requests = materialize(domains)
+    starts = whole_domains(runs, envelopes).where(~is_unread()).select(_START)
+    requests = materialize(linked.where("course_id IS NULL").walk(starts))
     if any(envelope.per_course for envelope in envelopes):
         courses = linked.where("course_id IS NOT NULL").walk(course_starts(requests, envelopes))
         requests = requests.unionByName(materialize(courses))
@@ -157,13 +169,12 @@ def _page_facts(envelopes: Sequence[Envelope]) -> dict[str, Column]:
     strict = (envelope for envelope in envelopes if isinstance(envelope, lms.StrictEnvelope))
     return {
         "status": outcomes.unit_status(well_formed, outcomes.is_retryable()),
-        "error_message": F.when(
-            ~well_formed, redacted_text(message, F.col("secrets"), strict=True)
-        ),
+        "error_message": F.when(~well_formed, message),
         "extra_keys": by_envelope(strict, lambda each: each.extra_key_paths).cast("array<string>"),
         "lacks_list": well_formed & ~F.col("has_list"),
         "class_count": classroom.TRAINING_DATA.class_count(),
-        **raw_layer.manifest_facts(),
+        "sha256": outcomes.checksum(),
+        "request_parameters": F.col("request_parameters"),
     }
 
 
@@ -172,7 +183,7 @@ def owed_reports(runs: DataFrame, downloads: DataFrame, ingested_files: DataFram
     due = calendars.outstanding_reports(
         runs.where("kind = 'business'"), ingested_files, *RUN_ORDER, "ingestion_date"
     )
-    tried = due.join(final_downloads(downloads), RUN_REPORT, "left")
+    tried = due.join(final_downloads(check_downloads(downloads)), RUN_REPORT, "left")
     taken = is_true(F.col("sound"))
     counted = OrderedGroups.of(tried, REPORT, RUN_ORDER).running_sum("times_taken", taken).rows
     failure = F.coalesce("error_kind", "verdict", F.lit("not_downloaded"))
@@ -229,7 +240,7 @@ def _domain_totals(requests: DataFrame, reports: DataFrame | None) -> DataFrame:
 
 
 def _domain_outcome(envelopes: Sequence[Envelope]) -> dict[str, Column]:
-    failed, terminal, unread = F.col("units_failed"), F.col("units_terminal"), _is_unread()
+    failed, terminal, unread = F.col("units_failed"), F.col("units_terminal"), is_unread()
     per_course = applies_any(envelope for envelope in envelopes if envelope.per_course)
     lacks_catalog = per_course & ~F.col("has_catalog")
     of_reports = (F.col("kind") == "business") & (F.col("data_domain") == REPORT_DOMAIN)

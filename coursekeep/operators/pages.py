@@ -2,29 +2,30 @@
 
 A request's *answer* is its last attempt. An answer with a 2xx status and a JSON payload is a
 *page*. Each payload is parsed once and boiled down to the columns that a job asks for before
-answers are chosen. So at scale payloads are shuffled only to meet feeds too many to broadcast.
+answers are chosen, and before it meets a table too large to broadcast. So no payload is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursekeep.functions import json_values as js
-from coursekeep.functions.common import is_true
+from coursekeep.functions.common import first_match, is_true
 from coursekeep.functions.outcomes import is_successful_reply
 from coursekeep.functions.text import not_blank
 from coursekeep.functions.times import local_date
 from coursekeep.operators.joins import lookup
 from coursekeep.operators.ordering import keep_last
-from coursekeep.operators.sizes import measured, spread
+from coursekeep.operators.sizes import is_small, measured, spread
 from coursekeep.schemas import ATTEMPT_ORDER, RECORD_ORDER, REQUEST, RUN
 from coursekeep.settings import RESOLD_PROVIDER, TIME_ZONE
 from coursekeep.vendors import ENVELOPES, FOLLOWED_CATALOGS, lms
-from coursekeep.vendors.envelope import Envelope, applies_any, by_envelope
+from coursekeep.vendors.envelope import Envelope, applies_any, by_envelope, in_domains_of
 
 
 def list_runs(responses: DataFrame) -> DataFrame:
@@ -45,12 +46,45 @@ def within_ids_of(runs: DataFrame) -> Column:
     return F.col("response_id").between(least, greatest)
 
 
-def with_runs(responses: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Add started_at and ingestion_date, and kind and page_size where the vendor has a feed."""
-    accounts = feeds.select("vendor", "kind", "page_size")
+@dataclass(frozen=True)
+class Attempts:
+    """Responses, and the ``accounts`` that give them a ``kind`` and settings, joined on ``keys``.
+
+    ``how`` is the kind of join, and so tells what becomes of responses without an account.
+    """
+
+    responses: DataFrame
+    accounts: DataFrame
+    keys: list[str]
+    how: str = "inner"
+
+    def where(self, condition: Column | str) -> Attempts:
+        return replace(self, responses=self.responses.where(condition))
+
+    def inspect(self, envelopes: Sequence[Envelope], /, **computed: Column) -> DataFrame:
+        """The ``inspect``-ed attempts. Of their accounts, ``computed`` may use only the kind.
+
+        Accounts that can't be broadcast are joined last. A domain leaves few kinds in question, so
+        each payload is boiled down for each of them, and the join picks the right narrow row.
+        """
+        accounts, responses = measured(self.accounts), spread(self.responses)
+        if is_small(accounts):
+            joined = responses.join(F.broadcast(accounts), self.keys, self.how)
+            return inspect(joined, envelopes, **computed)
+
+        supposed = _parsed(responses).withColumn("kind", F.explode(_possible_kinds(envelopes)))
+        facts = _judged(supposed, envelopes, computed).withColumnRenamed("kind", "supposed_kind")
+        is_right = F.equal_null("supposed_kind", F.when(applies_any(envelopes), F.col("kind")))
+        joined = lookup(facts, accounts, self.keys, salt_by=["response_id"], how=self.how)
+        return joined.where(is_right).drop("supposed_kind")
+
+
+def with_runs(responses: DataFrame, feeds: DataFrame) -> Attempts:
+    """All attempts with started_at and ingestion_date, and any feed's kind and page_size."""
+    accounts = measured(feeds.select("vendor", "kind", "page_size"))
     starts = measured(list_runs(responses))
     runs = lookup(starts, accounts, ["vendor"], salt_by=["run_id"], how="left")
-    return lookup(responses, runs, RUN, salt_by=["response_id"])
+    return Attempts(responses, runs, RUN)
 
 
 def with_feeds(
@@ -58,23 +92,62 @@ def with_feeds(
     feeds: DataFrame,
     envelopes: Sequence[Envelope] = ENVELOPES,
     settings: Sequence[str] = (),
-) -> DataFrame:
+) -> Attempts:
     """The attempts of the envelopes' vendor kinds, with kind, page_size and other feed settings."""
     accounts = feeds.where(F.col("kind").isin(sorted({envelope.kind for envelope in envelopes})))
     accounts = accounts.select("vendor", "kind", "page_size", *settings)
-    return lookup(responses, accounts, ["vendor"], salt_by=["response_id"])
+    return Attempts(responses, accounts, ["vendor"])
+
+
+def with_secrets(rows: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Add the ``secrets`` of each attempt's feed. Use and drop them before anything is stored."""
+    secrets = feeds.select("vendor", "secrets")
+    return lookup(rows, secrets, ["vendor"], salt_by=["response_id"], how="left")
 
 
 def inspect(attempts: DataFrame, envelopes: Sequence[Envelope], /, **computed: Column) -> DataFrame:
     """Replace each attempt's payload by what its envelope finds in it.
 
-    Adds ``is_json``, ``is_object``, ``has_list``, ``records_count``, the envelopes' findings,
-    ``flaw``, ``well_formed`` and ``storable``. The ``computed`` columns may use all of these, and
+    Adds ``is_json``, ``over_limit``, ``is_object``, ``has_list``, ``records_count``, the envelopes'
+    findings, ``flaw``, ``well_formed`` and ``storable``. The ``computed`` columns may use these,
     ``raw_payload``, ``document`` and ``parameters``. Catalyst drops whatever a job doesn't use.
     """
+    return _judged(_parsed(attempts), envelopes, computed)
+
+
+def _parsed(attempts: DataFrame) -> DataFrame:
+    return attempts.withColumns(_parsing_step())
+
+
+def _judged(
+    parsed: DataFrame, envelopes: Sequence[Envelope], computed: dict[str, Column]
+) -> DataFrame:
     for columns in (*_inspection_steps(tuple(envelopes)), computed):
-        attempts = attempts.withColumns(columns)
-    return attempts.drop("raw_payload", "document", "parameters", "list_size")
+        parsed = parsed.withColumns(columns)
+    return parsed.drop("raw_payload", "document", "parameters", "list_size")
+
+
+def _possible_kinds(envelopes: Sequence[Envelope]) -> Column:
+    """The kinds that have an envelope for a row's domain, and null for any other kind."""
+    domains = sorted({envelope.data_domain for envelope in envelopes})
+    kinds = first_match(
+        (F.col("data_domain") == name, F.lit([e.kind for e in envelopes if e.data_domain == name]))
+        for name in domains
+    )
+    return F.array_append(F.coalesce(kinds, F.array()), F.lit(None).cast("string"))
+
+
+@cache
+def _parsing_step() -> dict[str, Column]:
+    return {
+        "document": F.when(is_successful_reply(), js.parse(F.col("raw_payload"))),
+        "parameters": js.parse(F.col("request_parameters")),
+    }
+
+
+@cache
+def _is_beyond_limits() -> Column:
+    return js.is_beyond_limits(F.col("raw_payload"))
 
 
 @cache
@@ -91,12 +164,9 @@ def _inspection_steps(envelopes: tuple[Envelope, ...]) -> list[dict[str, Column]
     kept_anyway = is_true(is_json & by_envelope(envelopes, lambda each: each.keeps_ill_formed()))
     record_list = by_envelope(envelopes, lambda each: F.array_size(each.record_list(js.UNREAD)))
     return [
-        {
-            "document": F.when(is_successful_reply(), js.parse(F.col("raw_payload"))),
-            "parameters": js.parse(F.col("request_parameters")),
-        },
         {
             "is_json": is_json,
+            "over_limit": ~is_json & is_successful_reply() & _is_beyond_limits(),
             "is_object": js.is_object(document),
             "list_size": record_list.cast("bigint"),
             **{name: finding(name) for name in finding_names},
@@ -107,18 +177,24 @@ def _inspection_steps(envelopes: tuple[Envelope, ...]) -> list[dict[str, Column]
     ]
 
 
-def inspect_answers(
-    attempts: DataFrame, envelopes: Sequence[Envelope], /, **computed: Column
+def last_attempts(attempts: DataFrame) -> DataFrame:
+    """Each request's answer."""
+    return keep_last(attempts, REQUEST, ATTEMPT_ORDER)
+
+
+def read_attempts(
+    attempts: Attempts, envelopes: Sequence[Envelope], /, **computed: Column
 ) -> DataFrame:
-    """One inspected row per request, whether or not an envelope knows its kind and domain."""
-    return keep_last(inspect(spread(attempts), envelopes, **computed), REQUEST, ATTEMPT_ORDER)
+    """One inspected row per attempt of some envelopes."""
+    inspected = attempts.where(in_domains_of(envelopes)).inspect(envelopes, **computed)
+    return inspected.where(applies_any(envelopes))
 
 
 def read_answers(
-    attempts: DataFrame, envelopes: Sequence[Envelope], /, **computed: Column
+    attempts: Attempts, envelopes: Sequence[Envelope], /, **computed: Column
 ) -> DataFrame:
-    """One inspected row per request of some envelopes, from attempts that carry their feed."""
-    return inspect_answers(attempts.where(applies_any(envelopes)), envelopes, **computed)
+    """One inspected row per request of some envelopes."""
+    return last_attempts(read_attempts(attempts, envelopes, **computed))
 
 
 def read_pages(
@@ -174,7 +250,7 @@ def newest_records(records: DataFrame, id_column: str, *version: str) -> DataFra
 
 
 def followed_course_ids(spark: SparkSession, envelopes: Sequence[Envelope]) -> Column:
-    """The ids of the courses on a well-formed catalog page that its run goes on to ask about."""
+    """The ids of the courses on a storable catalog page that its run means to ask about."""
 
     def of_catalog(catalog: Envelope) -> Column:
         if catalog is lms.CATALOG:
@@ -187,4 +263,4 @@ def followed_course_ids(spark: SparkSession, envelopes: Sequence[Envelope]) -> C
         return F.filter(courses["course_id"], not_blank)
 
     ids = by_envelope((each for each in envelopes if each in FOLLOWED_CATALOGS), of_catalog)
-    return F.when(F.col("well_formed"), ids).cast("array<string>")
+    return F.when(F.col("storable"), ids).cast("array<string>")

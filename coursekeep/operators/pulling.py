@@ -1,14 +1,16 @@
 """Pulling chains of pages from the vendors, in waves of requests.
 
-A client that follows one link at a time is as slow as its longest chain. Here each wave asks every
-open chain for a stretch of the offsets that are likely to come next. The envelopes then tell how
-far that guess was right; the rest is dropped, and the next wave goes on from there. So the result
-is what a page-by-page client would have recorded, and n evenly spaced pages take log n waves.
+Each wave hands every open chain to one task, as a stretch of the offsets that are likely to come
+next. The task sends them one after the other, and stops at the first reply that fails or shows no
+sign of leading to the next. The envelopes then tell where each chain really stands, and the next
+wave goes on from there; n evenly spaced pages take log n waves. Only a page that looks fine but
+breaks its envelope's rules lets the rest of its stretch through, and that is recorded too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import compress
 
 from pyspark.sql import Column, DataFrame
@@ -17,65 +19,187 @@ from pyspark.sql import functions as F
 from coursekeep.functions.common import is_true, quotient
 from coursekeep.operators import calendars
 from coursekeep.operators.joins import lookup, union_all
-from coursekeep.operators.loading import course_starts, domain_starts
+from coursekeep.operators.loading import course_starts, is_unread, whole_domains
 from coursekeep.operators.ordering import OrderedGroups
 from coursekeep.operators.pages import followed_course_ids, inspect
 from coursekeep.operators.walk import next_offset
 from coursekeep.schemas import CHAIN, RUN
 from coursekeep.session import materialize, run_together
 from coursekeep.settings import RESOLD_PROVIDER
-from coursekeep.vendors import ENVELOPES, video
+from coursekeep.vendors import ENVELOPES, FOLLOWED_CATALOGS, video
 from coursekeep.vendors.envelope import Envelope, applies_any, by_envelope
 
-# A stretch is this many times the pages that the last wave got right. It grows fast only where the
-# vendor has said how far the chain goes, since other chains are asked for pages past their end.
-GROWTH, GROWTH_WITH_TOTAL = 2, 256
-MAX_STRETCH = 100_000
+# A stretch is this many times the pages that its chain got in the last wave.
+GROWTH = 4
+# A wave is recorded when it ends, so it sends no chain more requests than this; the rest follow.
+MAX_STRETCH = 1024
 
 # Turns requests into their attempts, as ``web.send_requests`` does.
 Send = Callable[[DataFrame], DataFrame]
+# The filters of a fetch by name, for each vendor kind and data domain that has any.
+Filters = Mapping[tuple[str, str], Mapping[str, str]]
 
 _PULLED = tuple(video.ACTIVITY_WINDOW if each is video.HISTORY else each for each in ENVELOPES)
 _STRETCH = ["wave", "pull"]
 _GREATEST_OFFSET = 2**63 - 1
+_ALWAYS, _NEVER = "", "(?!)"
 
 
-def pull_runs(runs: DataFrame, send: Send) -> DataFrame:
-    """Every attempt of some checked runs: their domains, then the courses of complete catalogs.
+def parse_filters(given: Sequence[str]) -> Filters:
+    """Filters from texts of the form KIND.DOMAIN.NAME=VALUE, if their domains take them."""
+    envelopes = {(each.kind, each.data_domain): each for each in ENVELOPES}
+    filters: dict[tuple[str, str], dict[str, str]] = {}
+    for text in given:
+        path, equals, value = text.partition("=")
+        *place, name = path.split(".", 2)
+        envelope = envelopes.get(tuple(place))
+        if not (equals and envelope and envelope.takes_filter(name)):
+            raise ValueError(f"Not KIND.DOMAIN.NAME=VALUE with a filter of that domain: {path}")
+        filters.setdefault((envelope.kind, envelope.data_domain), {})[name] = value
+    return filters
 
-    Vendor kinds without courses to follow up have waves of their own, so they hold nothing up.
+
+def opening_requests(runs: DataFrame, filters: Filters) -> DataFrame:
+    """For each checked run and whole domain: its first request's ``parameters``, or a ``problem``.
+
+    A video history that starts just now has nothing to ask for, and no row.
     """
-    runs = runs.withColumn("resold_provider", F.lit(RESOLD_PROVIDER.get(runs.sparkSession)))
-    per_course = [envelope for envelope in _PULLED if envelope.per_course]
-    whole = [envelope for envelope in _PULLED if not envelope.per_course]
-    followed_up = {envelope.kind for envelope in per_course}
 
-    def follow(starts: DataFrame, envelopes: Sequence[Envelope]) -> DataFrame:
-        starts = starts.join(_activity_windows(runs), ["vendor", "data_domain"], "left")
-        return _follow(starts, runs, envelopes, send)
+    def parameters(envelope: Envelope) -> Column:
+        query = _query(envelope, filters).items()
+        pairs = (F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in query)
+        return F.sort_array(F.array_compact(F.array(*pairs))).cast("array<string>")
+
+    problem = (
+        F.when(~F.col("configured"), "not_configured")
+        .when(is_unread() & (F.col("kind") == "classroom"), "invalid_filters")
+        .when(is_unread(), "bad_history_start")
+    )
+    days = F.least("span_days", F.lit(video.WINDOW_DAYS)).alias("duration_days")
+    has_no_history = F.isnull("span_problem") & (F.col("span_days") == 0)
+    spans = calendars.with_activity_span(_with_provider(runs), F.col("started_at"))
+    return (
+        whole_domains(spans, _PULLED)
+        .where(~(video.ACTIVITY_WINDOW.applies & has_no_history))
+        .withColumn("window", F.struct(F.col("span_start").alias("window_start"), days))
+        .select(
+            *CHAIN,
+            "kind",
+            "page_offset",
+            problem.alias("problem"),
+            F.when(problem.isNull(), by_envelope(_PULLED, parameters)).alias("parameters"),
+        )
+    )
+
+
+@dataclass(frozen=True)
+class Pull:
+    """Pulling some checked runs. ``record`` gets every attempt that ``send`` makes, just once."""
+
+    runs: DataFrame
+    filters: Filters
+    send: Send
+    record: Callable[[DataFrame], None]
+
+    def attempts(self, openings: DataFrame) -> DataFrame:
+        """Follow some opening requests, and then the courses of complete catalogs.
+
+        Domains that need no follow-up have waves of their own, so they hold nothing up. Activity
+        pages are numbered across their windows, so they are recorded only once all have come.
+        """
+        per_course = [each for each in _PULLED if each.per_course]
+        others = [each for each in ENVELOPES if each in _PULLED and not each.per_course]
+
+        def with_courses() -> DataFrame:
+            catalogs = self._follow(openings, FOLLOWED_CATALOGS, self.record)
+            starts = course_starts(catalogs.where("is_walked"), per_course).distinct()
+            return union_all(catalogs, self._follow(starts, per_course, self.record))
+
+        def without_courses() -> DataFrame:
+            envelopes = [each for each in others if each not in FOLLOWED_CATALOGS]
+            return self._follow(openings, envelopes, self.record)
+
+        def in_windows() -> DataFrame:
+            starts = openings.join(_activity_windows(self.runs), "vendor")
+            pages = self._follow(starts, [video.ACTIVITY_WINDOW], lambda _wave: None)
+            self.record(numbered := materialize(_numbered(pages)))
+            return numbered
+
+        branches = [with_courses, without_courses, in_windows]
+        return union_all(*run_together(self.runs.sparkSession, branches))
+
+    def _follow(
+        self, starts: DataFrame, envelopes: Sequence[Envelope], record: Callable[[DataFrame], None]
+    ) -> DataFrame:
+        """The attempts along some pulls, which are chains or windows of them, from their starts."""
+        window = ["window"] if "window" in starts.columns else []
+        stretches = starts.where(applies_any(envelopes)).select(
+            F.struct(*CHAIN, "kind", *window).alias("pull"),
+            F.col("page_offset").alias("first_offset"),
+            F.lit(1).alias("step"),
+            F.lit(1).alias("length"),
+            F.lit(False).alias("is_declared"),
+            F.lit(0).cast("bigint").alias("received"),
+        )
+        waves, ends = [], []
+        while envelopes:
+            attempts = _inspected(self.send(self._requests(stretches, envelopes)), envelopes)
+            waves.append(materialize(attempts.withColumn("wave", F.lit(len(waves)))))
+            steps = [lambda: materialize(_ends(waves[-1])), lambda: record(waves[-1])]
+            ends.append(run_together(self.runs.sparkSession, steps)[0])
+            stretches = _next_stretches(ends[-1])
+            envelopes = _still_open(stretches, envelopes)
+
+        reached = union_all(*ends).selectExpr(*_STRETCH, "page_offset AS end_offset", "is_complete")
+        completes = F.expr("is_complete AND is_answer AND page_offset = end_offset")
+        return (
+            lookup(union_all(*waves), reached, _STRETCH, salt_by=["page_offset"])
+            .withColumn("is_walked", F.col("page_offset") <= F.col("end_offset"))
+            .withColumn("ending", F.when(completes, "complete"))
+        )
+
+    def _requests(self, stretches: DataFrame, envelopes: Sequence[Envelope]) -> DataFrame:
+        """One request for each ``place`` in a stretch, with the query that its envelope sends."""
+
+        def parameters(envelope: Envelope) -> Column:
+            named = (value.alias(name) for name, value in _query(envelope, self.filters).items())
+            return F.to_json(F.struct(*named), {"ignoreNullFields": "true"})
+
+        place, length, step = F.col("place"), F.col("length"), F.col("step")
+        offset = F.col("first_offset") + (place - 1) * step
+        sign = by_envelope(envelopes, lambda each: each.sign_of_more(offset, F.col("is_declared")))
+        only_after = F.when(place == 1, _ALWAYS).otherwise(F.coalesce(sign, F.lit(_NEVER)))
+        requests = (
+            stretches.select("*", "pull.*", F.explode(F.sequence(F.lit(1), length)).alias("place"))
+            .withColumns({"page_offset": offset, "only_after": only_after})
+            .withColumn("guessed_next", F.when(place < length, offset + step))
+        )
+        runs = _with_provider(self.runs)
+        return lookup(requests, runs, [*RUN, "kind"], salt_by=["course_id", "page_offset"]).select(
+            *("pull", *CHAIN, "kind", "page_size", "started_at", "received"),
+            *("place", "page_offset", "guessed_next", "only_after"),
+            by_envelope(envelopes, parameters).alias("request_parameters"),
+        )
+
 
-    def without_courses() -> DataFrame:
-        envelopes = [envelope for envelope in whole if envelope.kind not in followed_up]
-        return follow(domain_starts(runs, envelopes), envelopes)
+def _query(envelope: Envelope, filters: Filters) -> dict[str, Column]:
+    given = filters.get((envelope.kind, envelope.data_domain), {})
+    return envelope.request_parameters() | {name: F.lit(value) for name, value in given.items()}
 
-    def with_courses() -> DataFrame:
-        envelopes = [envelope for envelope in whole if envelope.kind in followed_up]
-        domains = follow(domain_starts(runs, envelopes), envelopes)
-        courses = follow(course_starts(domains, per_course).distinct(), per_course)
-        in_windows = video.ACTIVITY_WINDOW.applies
-        return union_all(domains.where(~in_windows), _numbered(domains.where(in_windows)), courses)
 
-    return union_all(*run_together(runs.sparkSession, [with_courses, without_courses]))
+def _with_provider(runs: DataFrame) -> DataFrame:
+    return runs.withColumn("resold_provider", F.lit(RESOLD_PROVIDER.get(runs.sparkSession)))
 
 
 def _activity_windows(runs: DataFrame) -> DataFrame:
-    """The windows reach an hour ahead, so that they cover the moment of the run's first reply."""
-    until = F.timestamp_add("HOUR", F.lit(1), "started_at")
-    spans = calendars.with_activity_span(runs.where("kind = 'video'"), until)
-    return calendars.activity_windows(spans).select(
-        "vendor",
-        F.lit(video.ACTIVITY_WINDOW.data_domain).alias("data_domain"),
-        F.struct("window_start", "duration_days").alias("window"),
+    """The windows until now, and a further day where they might end before the first reply."""
+    spans = calendars.with_activity_span(runs.where("kind = 'video'"), F.col("started_at"))
+    end = F.timestamp_add("DAY", F.col("span_days"), "span_start")
+    further = spans.where(end < F.timestamp_add("HOUR", F.lit(1), "started_at")).select(
+        "vendor", end.alias("window_start"), F.lit(1).alias("duration_days")
+    )
+    return union_all(calendars.activity_windows(spans), further).select(
+        "vendor", F.struct("window_start", "duration_days").alias("window")
     )
 
 
@@ -86,64 +210,11 @@ def _numbered(activity: DataFrame) -> DataFrame:
     return numbered.withColumn("page_offset", F.col("number")).drop("number")
 
 
-def _follow(
-    starts: DataFrame, runs: DataFrame, envelopes: Sequence[Envelope], send: Send
-) -> DataFrame:
-    """The attempts along some pulls, which are chains or windows of chains, from their starts."""
-    stretches = starts.select(
-        F.struct(*CHAIN, "kind", "window").alias("pull"),
-        F.col("page_offset").alias("first_offset"),
-        F.lit(1).alias("step"),
-        F.lit(1).alias("length"),
-        F.lit(0).cast("bigint").alias("received"),
-    )
-    waves, ends = [], []
-    while envelopes:
-        attempts = _inspected(send(_requests(stretches, runs, envelopes)), envelopes)
-        waves.append(materialize(attempts.withColumn("wave", F.lit(len(waves)))))
-        ends.append(materialize(_ends(waves[-1])))
-        stretches = _next_stretches(ends[-1])
-        envelopes = _still_open(stretches, envelopes)
-
-    reached = union_all(*ends).selectExpr(*_STRETCH, "page_offset AS end_offset", "is_complete")
-    completes = F.expr("is_complete AND is_answer AND page_offset = end_offset")
-    return (
-        lookup(union_all(*waves), reached, _STRETCH, salt_by=["page_offset"])
-        .where("page_offset <= end_offset")
-        .withColumn("ending", F.when(completes, "complete"))
-    )
-
-
 def _still_open(stretches: DataFrame, envelopes: Sequence[Envelope]) -> list[Envelope]:
     in_use = stretches.select("pull.*").agg(*(F.bool_or(each.applies) for each in envelopes))
     return list(compress(envelopes, in_use.first()))
 
 
-def _requests(stretches: DataFrame, runs: DataFrame, envelopes: Sequence[Envelope]) -> DataFrame:
-    """One request for each ``place`` in a stretch, with the query that its envelope sends."""
-
-    def parameters(envelope: Envelope) -> Column:
-        named = (value.alias(name) for name, value in envelope.request_parameters().items())
-        return F.to_json(F.struct(*named), {"ignoreNullFields": "true"})
-
-    place, length, step = F.col("place"), F.col("length"), F.col("step")
-    offset = F.col("first_offset") + (place - 1) * step
-    requests = stretches.withColumn("place", F.explode(F.sequence(F.lit(1), length))).select(
-        "pull",
-        "pull.*",
-        "received",
-        "place",
-        offset.alias("page_offset"),
-        F.when(place < length, offset + step).alias("guessed_next"),
-    )
-    return lookup(requests, runs, [*RUN, "kind"], salt_by=["course_id", "page_offset"]).select(
-        *requests.drop("window").columns,
-        "page_size",
-        "started_at",
-        by_envelope(envelopes, parameters).alias("request_parameters"),
-    )
-
-
 def _inspected(attempts: DataFrame, envelopes: Sequence[Envelope]) -> DataFrame:
     last_offset = by_envelope(envelopes, lambda each: each.declared_last_offset())
     computed = {
@@ -160,7 +231,7 @@ def _inspected(attempts: DataFrame, envelopes: Sequence[Envelope]) -> DataFrame:
 
 
 def _ends(attempts: DataFrame) -> DataFrame:
-    """Each pull's first answer in a wave that does not lead on to the wave's next request."""
+    """Each pull's first answer in a wave that doesn't lead to the next request, else its last."""
     stops = ~is_true(F.col("next_offset") == F.col("guessed_next"))
     answer = F.struct("page_offset", "place", "well_formed", "next_offset", "last_offset")
     has_all = is_true(F.col("ends_at_total") & (F.col("received") > F.col("last_offset")))
@@ -168,7 +239,7 @@ def _ends(attempts: DataFrame) -> DataFrame:
         attempts.where("is_answer")
         .groupBy(*_STRETCH, "page_size", "ends_at_total")
         .agg(
-            F.min(F.when(stops, answer)).alias("answer"),
+            F.coalesce(F.min(F.when(stops, answer)), F.max(answer)).alias("answer"),
             (F.max("received") + F.sum("records_count")).alias("received"),
         )
         .select(*_STRETCH, "page_size", "ends_at_total", "received", "answer.*")
@@ -182,12 +253,12 @@ def _next_stretches(ends: DataFrame) -> DataFrame:
     first, last = F.col("next_offset"), F.col("last_offset")
     step = first - F.col("page_offset")
     room = F.greatest(F.coalesce(last, F.lit(_GREATEST_OFFSET)), first) - first
-    is_predictable = last.isNotNull() & ((step == 1) | (step == F.col("page_size")))
-    grown = F.col("place") * F.when(is_predictable, GROWTH_WITH_TOTAL).otherwise(GROWTH)
+    length = F.least(F.col("place") * GROWTH, quotient(room, step) + 1, F.lit(MAX_STRETCH))
     return ends.where(first.isNotNull()).select(
         "pull",
         first.alias("first_offset"),
         step.alias("step"),
-        F.least(grown, quotient(room, step) + 1, F.lit(MAX_STRETCH)).alias("length"),
+        length.alias("length"),
+        last.isNotNull().alias("is_declared"),
         "received",
     )

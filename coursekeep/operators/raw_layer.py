@@ -1,90 +1,98 @@
 """The raw layer of the lake: pages and report files byte for byte, and their manifests.
 
 Pages and files are rows of Parquet tables, not one small file each. The tables are partitioned by
-ingestion date and domain and sorted by vendor, run, course and offset; ``object_path`` is the name
-that a row has in a folder of files.
+ingestion date and domain, and each file holds one stretch of the order by vendor, run, course and
+offset. ``object_path`` is the name that a row has in a folder of files.
 """
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Sequence
+from functools import cache, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursekeep.functions import layout
-from coursekeep.functions.common import quotient
+from coursekeep.functions.common import using
 from coursekeep.functions.outcomes import checksum, failure_cause, is_successful_reply, size_bytes
-from coursekeep.functions.redaction import redacted_parameters
+from coursekeep.functions.redaction import json_without_secrets, redacted_parameters
 from coursekeep.operators.joins import join_on, union_all
-from coursekeep.operators.ordering import without_copies
-from coursekeep.operators.sizes import is_small
+from coursekeep.operators.run_dates import RunDates
 from coursekeep.schemas import ATTEMPT_ORDER, CHAIN, DOWNLOAD_ORDER, REQUEST, RUN, RUN_REPORT
-from coursekeep.session import materialize
+from coursekeep.session import materialize, run_together
 from coursekeep.sources.lake import JSON_OPTIONS, Change, Table
 from coursekeep.sources.workspace import Workspace
 from coursekeep.vendors import ENVELOPES
 from coursekeep.vendors.business import REPORT_DOMAIN
 from coursekeep.vendors.envelope import applies_any
 
+BY_DATE = ("ingestion_date",)
 RAW_PAGES = Table(
-    "raw_pages",
-    partition_by=("ingestion_date", "data_domain"),
-    sort_by=("vendor", "run_id", "course_id", "page_offset"),
+    "raw_pages", (*BY_DATE, "data_domain"), sort_by=(*RUN, "course_id", "page_offset")
 )
-RAW_FILES = Table(
-    "raw_files", partition_by=("ingestion_date",), sort_by=("vendor", "run_id", "remote_path")
-)
-PAGE_MANIFESTS = Table("page_manifests", file_format="json")
-FILE_MANIFESTS = Table("file_manifests", file_format="json")
-REJECTED_ANSWERS = Table("rejected_answers")
-REJECTED_DOWNLOADS = Table("rejected_downloads")
-
-# A chain's manifest is split by offset into parts, so that no row grows with the chain.
-OFFSETS_PER_MANIFEST_PART = 100_000
+RAW_FILES = Table("raw_files", BY_DATE, sort_by=(*RUN, "remote_path"))
+# The folders have a name of their own for the date, so that it stays within the documents too.
+PAGE_MANIFESTS = Table("page_manifests", ("ingestion_date AS day",), file_format="json")
+FILE_MANIFESTS = Table("file_manifests", ("ingestion_date AS day",), file_format="json")
+REJECTED_ANSWERS = Table("rejected_answers", BY_DATE)
+REJECTED_DOWNLOADS = Table("rejected_downloads", BY_DATE)
+LANDED_RUNS = RunDates("landed_runs", RUN)
+
+ATTEMPT = ("data_domain", *RUN, "course_id", "page_offset", "response_id")
+DOWNLOAD = (*RUN_REPORT, "download_id")
 FILE_COLUMNS = ("remote_path", "file_name", "file_size", "modified_at", "downloaded_at", "sha256")
 
 
 @cache
-def manifest_facts() -> dict[str, Column]:
-    """What a manifest needs to know about a page's attempt; pass these to ``pages.inspect``."""
-    parameters = redacted_parameters(F.col("request_parameters"))
-    return {"sha256": checksum(), "request_parameters": parameters}
+def safe_parameters() -> Column:
+    """An attempt's request parameters without sensitive values and without its ``secrets``."""
+    return using(
+        redacted_parameters(F.col("request_parameters")),
+        lambda parameters: json_without_secrets(parameters, F.col("secrets")),
+    )
 
 
 def rejection() -> Column:
-    """Why an inspected attempt is not storable; null if it is."""
+    """Why an inspected attempt with its ``size_bytes`` is not storable; null if it is."""
     return (
         F.when(F.col("storable"), None)
         .when(F.isnull("kind"), "unknown_vendor")
         .when(~applies_any(ENVELOPES), "unknown_domain")
         .when(F.col("is_json"), "ill_formed")
-        .when(is_successful_reply() & (size_bytes() == 0), "empty_payload")
+        .when(is_successful_reply() & (F.col("size_bytes") == 0), "empty_payload")
         .otherwise(failure_cause())
     )
 
 
-def with_payloads(rows: DataFrame, source: DataFrame, id_column: str) -> DataFrame:
-    """Add ``raw_payload`` from a source whose rows with equal ids are copies.
+def with_payloads(rows: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``raw_payload`` from a source whose rows with equal keys are copies.
 
-    Either way the bytes are shuffled once: to drop the copies, and in the large case also to join.
+    Rows and payloads are range-partitioned together. So the one shuffle of the bytes joins them,
+    drops the copies, and leaves each task with a stretch of the key order to write.
     """
-    payloads = source.select(id_column, "raw_payload")
-    if is_small(rows):
-        return without_copies(F.broadcast(rows).join(payloads, id_column), id_column)
-    return rows.join(without_copies(payloads, id_column).hint("merge"), id_column)
+    others = [column for column in rows.columns if column not in key]
+    wanted = rows.select(*key, F.struct(*others).alias("row"))
+    both = union_all(wanted, source.select(*key, "raw_payload")).repartitionByRange(*key)
+    row_first = Window.partitionBy(*key).orderBy(F.isnull("row"))
+    return (
+        both.withColumn("raw_payload", F.lead("raw_payload").over(row_first))
+        .where("row IS NOT NULL")
+        .select(*key, "row.*", "raw_payload")
+    )
 
 
 def raw_pages(pages: DataFrame, responses: DataFrame) -> DataFrame:
-    """Rows for ``RAW_PAGES``: some pages, joined again with the bytes of their attempts."""
-    return with_payloads(pages, responses.where(is_successful_reply()), "response_id").select(
+    """Rows for ``RAW_PAGES``: some pages with their sha256, joined again with their bytes."""
+    pages = pages.select(*REQUEST, *BY_DATE, *ATTEMPT_ORDER, "records_count", "sha256")
+    return with_payloads(pages, responses.where(is_successful_reply()), ATTEMPT).select(
         *REQUEST,
         "ingestion_date",
         *ATTEMPT_ORDER,
         "records_count",
         layout.object_path(layout.page_file_name(F.col("page_offset"))).alias("object_path"),
         size_bytes().alias("size_bytes"),
-        checksum().alias("sha256"),
+        "sha256",
         "raw_payload",
     )
 
@@ -92,23 +100,48 @@ def raw_pages(pages: DataFrame, responses: DataFrame) -> DataFrame:
 def land_pages(
     tables: Workspace, pages: DataFrame, responses: DataFrame, scope: DataFrame
 ) -> Change:
-    """Make some pages the only ones that the lake holds of some runs or requests, the ``scope``.
+    """Make some pages the only ones that the lake holds of some dated runs or requests."""
+    new, outdated = _differences(tables, RAW_PAGES, [*REQUEST, *ATTEMPT_ORDER], pages, scope)
+    if outdated is not None:
+        responses = responses.where(_within_ids(new, "response_id"))
+    return Change(RAW_PAGES, raw_pages(new, responses), outdated_keys=outdated)
+
+
+def land_files(
+    tables: Workspace, files: DataFrame, downloads: DataFrame, scope: DataFrame
+) -> Change:
+    """Make some report files the only ones that the lake holds of some dated runs or paths."""
+    new, outdated = _differences(tables, RAW_FILES, [*RUN_REPORT, *DOWNLOAD_ORDER], files, scope)
+    if outdated is not None:
+        downloads = downloads.where(_within_ids(new, "download_id"))
+    return Change(RAW_FILES, raw_files(new, downloads), outdated_keys=outdated)
 
-    Only differences are written, so landing the same pages again moves none of their bytes.
+
+def _differences(
+    tables: Workspace, table: Table, attempt: list[str], wanted: DataFrame, scope: DataFrame
+) -> tuple[DataFrame, DataFrame | None]:
+    """The wanted rows that a table lacks, and its other rows within a scope; None if it is new.
+
+    Only the scope's dates are read. New rows are then added, and a partition is written anew only
+    if one of its rows must go; so landing the same rows again moves none of their bytes.
     """
-    stored = tables.stored(RAW_PAGES.name)
+    stored = tables.stored_partitions(table.name, scope.select(*BY_DATE))
     if stored is None:
-        return RAW_PAGES.append(raw_pages(pages, responses))
-    identity = [*REQUEST, *ATTEMPT_ORDER, "ingestion_date"]
-    landed = materialize(join_on(stored.select(identity), scope, scope.columns, "left_semi"))
-    new = materialize(join_on(pages, landed, identity, "left_anti"))
-    outdated = join_on(landed, pages, identity, "left_anti")
-    return RAW_PAGES.upsert(raw_pages(new, responses), outdated)
+        return wanted, None
+    identity = [*attempt, *BY_DATE]
+    landed = join_on(stored.select(identity), scope, scope.columns, "left_semi")
+    sides = (wanted, landed), (landed, wanted)
+    steps = (partial(materialize, join_on(*side, identity, "left_anti")) for side in sides)
+    return tuple(run_together(tables.spark, steps))
+
+
+def _within_ids(rows: DataFrame, id_column: str) -> Column:
+    return F.col(id_column).between(*rows.agg(F.min(id_column), F.max(id_column)).first())
 
 
 def raw_files(files: DataFrame, downloads: DataFrame) -> DataFrame:
     """Rows for ``RAW_FILES``: some checked downloads, joined again with their bytes."""
-    with_bytes = with_payloads(files, downloads.where("error_kind IS NULL"), "download_id")
+    with_bytes = with_payloads(files, downloads.where("error_kind IS NULL"), DOWNLOAD)
     return _in_report_folder(with_bytes).select(
         *RUN,
         "ingestion_date",
@@ -125,8 +158,8 @@ def _in_report_folder(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"data_domain": F.lit(REPORT_DOMAIN), "course_id": no_course})
 
 
-def page_manifest_documents(pages: DataFrame, *, in_parts: bool = True) -> DataFrame:
-    """Rows for ``PAGE_MANIFESTS``, from pages with their ``manifest_facts``."""
+def page_manifest_documents(pages: DataFrame) -> DataFrame:
+    """One row of ``PAGE_MANIFESTS`` per chain, from pages with sha256 and ``safe_parameters``."""
 
     def entry(page: Column) -> Column:
         return F.struct(
@@ -139,8 +172,7 @@ def page_manifest_documents(pages: DataFrame, *, in_parts: bool = True) -> DataF
         )
 
     facts = F.struct("page_offset", "records_count", "request_parameters", "fetched_at", "sha256")
-    parts = [quotient("page_offset", OFFSETS_PER_MANIFEST_PART).alias("part")] if in_parts else []
-    return pages.groupBy(*CHAIN, "ingestion_date", *parts).agg(
+    return pages.groupBy(*CHAIN, "ingestion_date").agg(
         F.transform(F.sort_array(F.collect_list(facts)), entry).alias("pages"),
         F.sum("records_count").alias("records_count"),
         F.max("fetched_at").alias("updated_at"),
@@ -199,10 +231,21 @@ def stored_as_objects(tables: Workspace) -> tuple[DataFrame, DataFrame]:
 
 
 def rejections(attempts: DataFrame) -> DataFrame:
-    """Attempts that don't land, with their ``reason``; a storable one lost to a later attempt."""
-    return attempts.select(*REQUEST, *ATTEMPT_ORDER, "reason").fillna({"reason": "superseded"})
+    """Attempts that don't land, with their ``reason``; a storable one lost to a later attempt.
+
+    Valid JSON that is beyond the parser's limits keeps its bytes here, as ``unread_payload``.
+    """
+    rejected = attempts.select(*REQUEST, *ATTEMPT_ORDER, *BY_DATE, "reason", "unread_payload")
+    return rejected.fillna({"reason": "superseded"})
+
+
+def landing_facts() -> dict[str, Column]:
+    """What landing or rejecting a page needs of its payload; pass these to ``pages.inspect``."""
+    unread = F.when(F.col("over_limit"), F.col("raw_payload"))
+    return {"sha256": checksum(), "size_bytes": size_bytes(), "unread_payload": unread}
 
 
 def rejected_downloads(checked: DataFrame) -> DataFrame:
-    """Rows for ``REJECTED_DOWNLOADS``: the verdicts on checked downloads that are not sound."""
-    return checked.where("NOT sound").select(*RUN_REPORT, *DOWNLOAD_ORDER, "error_kind", "verdict")
+    """Rows for ``REJECTED_DOWNLOADS``: the verdicts on dated downloads that are not sound."""
+    rejected = checked.where("NOT sound")
+    return rejected.select(*RUN_REPORT, *DOWNLOAD_ORDER, *BY_DATE, "error_kind", "verdict")

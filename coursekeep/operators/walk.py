@@ -8,7 +8,7 @@ holds a whole chain, and chains that fit into their first block need no shortcut
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from coursekeep.functions.common import is_true, quotient, using
 from coursekeep.operators.joins import join_on, union_all
 from coursekeep.operators.ordering import OrderedGroups
-from coursekeep.operators.pages import read_answers
+from coursekeep.operators.pages import Attempts, last_attempts, read_attempts
 from coursekeep.schemas import ATTEMPT_ORDER, CHAIN, REQUEST
 from coursekeep.session import materialize
 from coursekeep.vendors.envelope import Envelope, applies_any, by_envelope
@@ -55,16 +55,22 @@ class LinkedAnswers:
 
     @classmethod
     def read(
-        cls, attempts: DataFrame, envelopes: Sequence[Envelope], /, **computed: Column
+        cls,
+        attempts: Attempts,
+        envelopes: Sequence[Envelope],
+        redact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        /,
+        **computed: Column,
     ) -> LinkedAnswers:
-        """Parse each payload once. The attempts carry the columns that ``pages.with_runs`` adds."""
+        """Parse each payload once. The accounts have the columns that ``pages.with_runs`` gives.
+
+        ``redact`` may change the computed columns before they are stored.
+        """
         counted = [envelope for envelope in envelopes if envelope.ends_at_total]
-        computed |= {
-            "next_offset": next_offset(envelopes),
-            "total": by_envelope(counted, lambda each: each.declared_total()).cast("bigint"),
-        }
-        inspected = read_answers(attempts, envelopes, **computed)
-        answers = materialize(inspected.select(*_ANSWER, *_FINDINGS, *computed))
+        computed["total"] = by_envelope(counted, lambda each: each.declared_total()).cast("bigint")
+        inspected = last_attempts(redact(read_attempts(attempts, envelopes, **computed)))
+        link = next_offset(envelopes).alias("next_offset")
+        answers = materialize(inspected.select(*_ANSWER, *_FINDINGS, *computed, link))
         (farthest,) = answers.where("next_offset IS NOT NULL").agg(F.max("page_offset")).first()
         if counted:
             has_all = is_true(F.col("received") >= F.col("total"))

@@ -14,7 +14,6 @@ from coursekeep.operators import calendars
 from coursekeep.operators.joins import union_all
 from coursekeep.operators.ordering import OrderedGroups
 from coursekeep.operators.pages import newest_records, read_records
-from coursekeep.settings import LOADS_AS_OF
 from coursekeep.sources.lake import Table
 from coursekeep.sources.workspace import Workspace
 from coursekeep.vendors import codelab, video
@@ -24,7 +23,7 @@ EVENT_PAGES = Table("event_pages", file_format="json")
 
 
 def activity_request_windows(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, *, now: datetime = LOADS_AS_OF
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, *, now: datetime
 ) -> DataFrame:
     """The windows in which each video account's history is requested, from its start until now.
 
@@ -45,7 +44,7 @@ def activity_request_windows(
 
 
 def activity_per_window(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, *, now: datetime = LOADS_AS_OF
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, *, now: datetime
 ) -> DataFrame:
     """Distinct activities, learners and seconds viewed in each window, empty windows included."""
     tables = Workspace(spark, input_dir, lake_dir)

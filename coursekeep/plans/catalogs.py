@@ -62,7 +62,7 @@ def _followed_listings(tables: Workspace, *envelopes: Envelope) -> DataFrame:
     ids = followed_course_ids(tables.spark, envelopes)
     pages = read_pages(tables.read("responses"), tables.read("feeds"), envelopes, course_ids=ids)
     listing = F.posexplode("course_ids").alias("position", "course_id")
-    return pages.select(*RUN, "page_offset", "response_id", listing)
+    return pages.where("well_formed").select(*RUN, "page_offset", "response_id", listing)
 
 
 def catalog_selection_counts(

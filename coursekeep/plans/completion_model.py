@@ -23,19 +23,18 @@ from coursekeep.vendors import lms
 COMPLETION_MODEL = Table("completion_model")
 
 FEATURES = ["vendor", "course", "job_title", "accepted_terms", "has_due_date"]
-HASHED_FEATURES = 2**16
+# Feature values are hashed into this many buckets for each of them, so few share a weight.
+BUCKETS_PER_VALUE = 16
 # Every weight is pulled towards zero as if by a normal prior with this precision, so a course or
 # job title with few enrollments stays close to the overall rate.
 PRIOR_PRECISION = 10.0
-MAX_ITERATIONS = 20
+# The fit ends once a pass gains less than this share of the loss, and fails if none does.
+TOLERANCE = 1e-5
+MAX_ITERATIONS = 1000
 
 
 def enrollment_completion_model(
-    spark: SparkSession,
-    input_dir: str,
-    lake_dir: str | None = None,
-    *,
-    train_before: datetime = datetime(2026, 1, 1),
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, *, train_before: datetime
 ) -> DataFrame:
     """Fit a logistic regression on enrollments added before a time, and score the later ones.
 
@@ -57,6 +56,7 @@ def enrollment_completion_model(
     quality = _quality(scored).withColumns(
         {
             "training_records": F.lit(training_count).cast("bigint"),
+            "features": F.lit(model and model.numFeatures).cast("bigint"),
             "model_path": F.lit(model_path).cast("string"),
         }
     )
@@ -99,8 +99,8 @@ def _label() -> Column:
     return F.col("completed").cast("double").alias("label")
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES)
+def _with_features(rows: DataFrame, buckets: int) -> DataFrame:
+    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=buckets)
     return hasher.transform(rows)
 
 
@@ -113,14 +113,19 @@ def _fit(training: DataFrame, count: int) -> LogisticRegressionModel:
         regParam=PRIOR_PRECISION / count,
         standardization=False,
         maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
     )
-    return regression.fit(_with_features(weighted))
+    values = sum(training.agg(*map(F.approx_count_distinct, FEATURES)).first())
+    model = regression.fit(_with_features(weighted, 1 << (BUCKETS_PER_VALUE * values).bit_length()))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"The model has not converged after {MAX_ITERATIONS} passes")
+    return model
 
 
 def _score(enrollments: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
     probability = F.lit(0.5)
     if model is not None:
-        enrollments = model.transform(_with_features(enrollments))
+        enrollments = model.transform(_with_features(enrollments, model.numFeatures))
         probability = vector_to_array("probability")[1]
     return enrollments.select(
         "vendor", "enrollment_id", "completed", probability.alias("probability")

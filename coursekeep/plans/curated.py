@@ -12,12 +12,13 @@ from coursekeep.operators.closure import shortest_distances
 from coursekeep.operators.joins import lookup
 from coursekeep.operators.ordering import OrderedGroups, keep_last
 from coursekeep.operators.pages import (
+    Attempts,
     explode_records,
-    list_runs,
     newest_records,
     read_answers,
     read_records,
     typed_records,
+    with_feeds,
     with_runs,
     within_ids_of,
 )
@@ -31,7 +32,11 @@ from coursekeep.vendors import CATALOGS, HISTORIES, codelab, lms, skills
 from coursekeep.vendors.envelope import Envelope
 
 COURSES = Table("curated_courses", sort_by=("vendor", "course_id"))
-ENROLLMENTS = Table("curated_enrollments", sort_by=("vendor", "enrollment_id"))
+# Merges read and write only the buckets of the vendors that they concern.
+_BUCKET = "pmod(xxhash64(vendor), 16)"
+ENROLLMENTS = Table(
+    "curated_enrollments", (f"{_BUCKET} AS bucket",), sort_by=("vendor", "enrollment_id")
+)
 UNIFIED_COURSES = Table("unified_course_catalog", sort_by=("vendor", "course_id"))
 UNIFIED_HISTORY = Table("unified_learning_history", sort_by=("vendor", "user_id"))
 
@@ -71,10 +76,12 @@ def curated_enrollments(
     rows, so dates may be merged in any order and any number of times.
     """
     tables = Workspace(spark, input_dir, lake_dir)
-    responses = tables.read("responses")
+    responses, feeds = tables.read("responses"), tables.read("feeds")
+    attempts = with_feeds(responses, feeds, [lms.HISTORY])
     if ingestion_date is not None:
-        runs = materialize(list_runs(responses).where(F.col("ingestion_date") == ingestion_date))
-        responses = lookup(responses.where(within_ids_of(runs)), runs, RUN, salt_by=["response_id"])
+        runs = with_runs(responses, feeds).accounts
+        runs = materialize(runs.where(F.col("ingestion_date") == ingestion_date))
+        attempts = Attempts(responses.where(within_ids_of(runs)), runs, RUN)
     fields = [
         "record_id",
         "course_id",
@@ -88,16 +95,24 @@ def curated_enrollments(
         "date_completed",
         "date_edited",
     ]
+    pages = read_answers(attempts, [lms.HISTORY], records=typed_records([lms.HISTORY], fields))
     versions = (
-        read_records(responses, tables.read("feeds"), [lms.HISTORY], fields)
+        explode_records(pages)
         .where(not_blank("record_id"))
         .select("vendor", *fields, *RECORD_ORDER)
         .withColumnsRenamed({"record_id": "enrollment_id", "occurred_at": "date_started"})
     )
-    if (stored := tables.stored(ENROLLMENTS.name)) is not None:
-        versions = versions.unionByName(stored)
-    current = keep_last(versions, ["vendor", "enrollment_id"], ["date_edited", *RECORD_ORDER])
-    return tables.publish(ENROLLMENTS, current).drop(*RECORD_ORDER)
+    key, order = ["vendor", "enrollment_id"], ["date_edited", *RECORD_ORDER]
+    changed = keep_last(versions, key, order)
+    if tables.lake.has(ENROLLMENTS.name):
+        changed = materialize(changed)
+        stored = tables.lake.read_partitions(ENROLLMENTS.name, changed.selectExpr(_BUCKET))
+        compared = changed.join(stored.select(*key, F.struct(*order).alias("held")), key, "left")
+        is_newer = F.isnull("held") | (F.struct(*order) > F.col("held"))
+        changed = materialize(compared.where(is_newer).drop("held"))
+    by_bucket = changed.withColumn("bucket", F.expr(_BUCKET)).hint("rebalance", "bucket")
+    tables.commit(ENROLLMENTS.upsert(by_bucket.drop("bucket"), changed.select(key)))
+    return tables.lake.read(ENROLLMENTS.name).drop(*RECORD_ORDER)
 
 
 def enrollment_status_history(
@@ -208,9 +223,9 @@ def prerequisite_closure(
         "vendor", course_id.alias("source"), F.explode("prerequisite_ids").alias("target")
     )
     listed = courses.select("vendor", course_id.alias("target"), F.lit(True).alias("in_catalog"))
+    pairs = shortest_distances(links.where(not_blank("target")), ["vendor"])
     return (
-        shortest_distances(links.where(not_blank("target")), ["vendor"])
-        .join(listed, ["vendor", "target"], "left")
+        lookup(pairs, listed, ["vendor", "target"], salt_by=["source"], how="left")
         .select("vendor", "source", "target", "distance", "in_catalog")
         .withColumnsRenamed({"source": "course_id", "target": "prerequisite_id"})
         .fillna({"in_catalog": False})

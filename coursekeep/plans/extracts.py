@@ -1,8 +1,7 @@
 """Filtered extracts of current records.
 
 Vendors don't always honour the filters of a request, so they are applied here to the newest copy
-of each record. The ``extract_*`` jobs filter only by what they are given; the jobs beside them are
-the standing extracts, with their usual parameters.
+of each record. Each job filters only by what it is given.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ from coursekeep.functions.text import contains_ignoring_case
 from coursekeep.functions.times import instant
 from coursekeep.operators.pages import newest_records, read_records
 from coursekeep.schemas import REQUEST
-from coursekeep.settings import LOADS_AS_OF
 from coursekeep.sources.lake import Table
 from coursekeep.sources.workspace import Workspace
 from coursekeep.vendors import business, classroom, codelab, skills
@@ -64,7 +62,7 @@ def filtered_training_data(
     )
 
 
-def extract_employee_profiles(
+def employee_profile_search(
     spark: SparkSession,
     input_dir: str,
     lake_dir: str | None = None,
@@ -82,24 +80,15 @@ def extract_employee_profiles(
     )
 
 
-def employee_profile_search(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None
-) -> DataFrame:
-    """The standing profile search: names with "ör", modified in 2026 or later."""
-    return extract_employee_profiles(
-        spark, input_dir, lake_dir, search_text="ÖR", modified_since=datetime(2026, 1, 1)
-    )
-
-
-def extract_assessments(
+def assessments_in_range(
     spark: SparkSession,
     input_dir: str,
     lake_dir: str | None = None,
     *,
+    now: datetime,
     start: datetime = skills.ASSESSMENTS_SINCE,
     end: datetime | None = None,
     include_sections: bool = False,
-    now: datetime = LOADS_AS_OF,
 ) -> DataFrame:
     """Current assessment reports completed from ``start`` through ``end``, by default now."""
     reports = _current(spark, input_dir, lake_dir, skills.ASSESSMENTS, "report_id")
@@ -109,14 +98,7 @@ def extract_assessments(
     )
 
 
-def assessments_in_range(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, *, now: datetime = LOADS_AS_OF
-) -> DataFrame:
-    """The standing assessment extract: the whole history until now, with section scores."""
-    return extract_assessments(spark, input_dir, lake_dir, include_sections=True, now=now)
-
-
-def extract_learning_events(
+def filter_learning_events(
     spark: SparkSession,
     input_dir: str,
     lake_dir: str | None = None,
@@ -139,22 +121,7 @@ def extract_learning_events(
     )
 
 
-def filter_learning_events(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None
-) -> DataFrame:
-    """The standing event extract: courses completed in January and February 2026."""
-    return extract_learning_events(
-        spark,
-        input_dir,
-        lake_dir,
-        content_type="course",
-        event_type="completed",
-        start=datetime(2026, 1, 1),
-        end=datetime(2026, 3, 1),
-    )
-
-
-def extract_business_catalog(
+def catalog_delta(
     spark: SparkSession,
     input_dir: str,
     lake_dir: str | None = None,
@@ -177,11 +144,6 @@ def extract_business_catalog(
     return courses.select("vendor", "course_id", "catalog_code", "title", "updated_on")
 
 
-def catalog_delta(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """The standing catalog delta: business courses updated in February 2026 or later."""
-    return extract_business_catalog(spark, input_dir, lake_dir, start_date=date(2026, 2, 1))
-
-
 def _current(
     spark: SparkSession, input_dir: str, lake_dir: str | None, envelope: Envelope, id_column: str
 ) -> DataFrame:

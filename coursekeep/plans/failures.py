@@ -9,8 +9,9 @@ from coursekeep.functions import outcomes
 from coursekeep.functions.times import seconds_between
 from coursekeep.operators.downloads import check_downloads
 from coursekeep.operators.joins import lookup
-from coursekeep.operators.pages import inspect_answers
-from coursekeep.operators.sizes import measured
+from coursekeep.operators.ordering import keep_last
+from coursekeep.operators.pages import inspect
+from coursekeep.operators.sizes import measured, spread
 from coursekeep.schemas import ATTEMPT_ORDER, DOWNLOAD_ORDER, REQUEST, RUN, RUN_REPORT
 from coursekeep.sources.workspace import Workspace
 
@@ -25,11 +26,11 @@ def fetch_failure_classes(
     """
     tables = Workspace(spark, input_dir, lake_dir)
     failures = measured(
-        inspect_answers(tables.read("responses"), ())
+        keep_last(inspect(spread(tables.read("responses")), ()), REQUEST, ATTEMPT_ORDER)
         .where("NOT is_json")
-        .select("response_id", "vendor", "http_status", "error_kind")
+        .select("response_id", "vendor", "http_status", "error_kind", "over_limit")
     )
-    kinds = tables.read("feeds").select("vendor", "kind")
+    kinds = measured(tables.read("feeds").select("vendor", "kind"))
     return lookup(failures, kinds, ["vendor"], salt_by=["response_id"], how="left").select(
         "response_id",
         "vendor",

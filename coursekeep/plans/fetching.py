@@ -1,7 +1,8 @@
 """Fetching from the vendors: pages from their web interfaces, reports from their file servers.
 
-Both jobs only record what came back, in the lake's ``responses`` and ``report_downloads``; the
-ingestion jobs then judge and land it. Fetches with the same ``now`` belong to the same runs.
+A fetch only records every attempt, wave by wave, in the log ``responses`` or ``report_downloads``.
+The ingestion jobs then judge and land what came, also that of a fetch that stopped half way.
+Fetches with the same ``now`` belong to the same runs, in which the later attempts count.
 """
 
 from __future__ import annotations
@@ -9,22 +10,25 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursekeep.functions.outcomes import is_successful_reply, size_bytes
+from coursekeep.functions.text import percent_encoded
 from coursekeep.functions.times import instant, local_date, local_hour, seconds_between
 from coursekeep.operators import calendars, loading
 from coursekeep.operators.downloads import verdict
 from coursekeep.operators.joins import lookup, union_all
-from coursekeep.operators.pulling import Send, pull_runs
+from coursekeep.operators.pulling import Pull, Send, opening_requests, parse_filters
 from coursekeep.schemas import RUN, RUN_DOMAIN, RUN_REPORT
 from coursekeep.session import materialize
 from coursekeep.settings import TIME_ZONE
+from coursekeep.sources.attempt_logs import AttemptLog
 from coursekeep.sources.file_servers import download_files
-from coursekeep.sources.lake import Change, Table
-from coursekeep.sources.web import send_requests
+from coursekeep.sources.file_system import uri_for_tasks
+from coursekeep.sources.web import MAX_RETRY_AFTER_SECONDS, send_requests
 from coursekeep.sources.workspace import Workspace
 from coursekeep.vendors import business
 
@@ -32,6 +36,24 @@ POLL_SECONDS = 300
 MAX_WAIT_SECONDS = 7200
 
 
+def plan_fetch_requests(
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str | None = None,
+    *,
+    now: datetime,
+    filters: Sequence[str] | None = None,
+) -> DataFrame:
+    """The parameters with which a fetch would open each account's domains, or why it would not.
+
+    ``problem`` is not_configured, invalid_filters or bad_history_start. A filter has the form
+    KIND.DOMAIN.NAME=VALUE, such as codelab.learning_history.eventType=completed.
+    """
+    runs = _new_runs(Workspace(spark, input_dir, lake_dir).read("feeds"), now)
+    openings = opening_requests(loading.check_settings(runs), parse_filters(filters or ()))
+    return openings.select("vendor", "data_domain", "problem", "parameters")
+
+
 def vendor_api_fetch(
     spark: SparkSession,
     input_dir: str,
@@ -39,10 +61,12 @@ def vendor_api_fetch(
     *,
     now: datetime,
     vendors: Sequence[str] | None = None,
+    filters: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Pull all pages of every configured account in ``api_endpoints``; see ``fetch_pages``."""
+    """Pull all pages of every account from its ``api_endpoints``; see ``fetch_pages``."""
     tables = Workspace(spark, input_dir, lake_dir)
-    return fetch_pages(tables, _of_vendors(tables.read("api_endpoints"), vendors), now)
+    feeds = _of_vendors(tables.read("feeds"), vendors)
+    return fetch_pages(tables, feeds, tables.read("api_endpoints"), now, filters=filters or ())
 
 
 def remote_report_fetch(
@@ -54,124 +78,149 @@ def remote_report_fetch(
     vendors: Sequence[str] | None = None,
     max_wait_seconds: int = MAX_WAIT_SECONDS,
 ) -> DataFrame:
-    """Download the reports owed by the accounts in ``file_servers``; see ``fetch_reports``."""
+    """Download the reports that accounts owe from their ``file_servers``; see ``fetch_reports``."""
     tables = Workspace(spark, input_dir, lake_dir)
-    servers = _of_vendors(tables.read("file_servers"), vendors)
-    return fetch_reports(tables, servers, now, max_wait_seconds=max_wait_seconds)
+    feeds, servers = _of_vendors(tables.read("feeds"), vendors), tables.read("file_servers")
+    return fetch_reports(tables, feeds, servers, now, max_wait_seconds=max_wait_seconds)
 
 
 def fetch_pages(
-    tables: Workspace, endpoints: DataFrame, now: datetime, *, send: Send = send_requests
+    tables: Workspace,
+    feeds: DataFrame,
+    endpoints: DataFrame,
+    now: datetime,
+    *,
+    filters: Sequence[str] = (),
+    send: Send = send_requests,
 ) -> DataFrame:
-    """Start a run for each account, pull its domains and courses, and record every attempt.
+    """Start a run for each feed, pull its domains and courses, and record every attempt.
 
-    A domain that depends on invalid settings is not requested. Returns the requests, attempts,
-    failed requests and bytes of each run and domain.
+    It opens as ``plan_fetch_requests`` says, and sends the filters with every page. Returns the
+    requests, attempts, failed requests and bytes of each run and domain. One that could not be
+    asked for has the plan's ``problem``, or no_endpoint.
     """
-    clock = _clock(now)
-    accounts = _accounts(tables, endpoints)
+    runs = materialize(loading.check_settings(_new_runs(feeds, now, endpoints)))
+    chosen = parse_filters(filters)
+    unreachable = runs.select("vendor", F.when(~F.col("is_reachable"), "no_endpoint").alias("lack"))
+    openings = opening_requests(runs, chosen).join(unreachable, "vendor")
+    openings = materialize(openings.withColumn("problem", F.coalesce("problem", "lack")))
+
+    log = AttemptLog(tables, "responses", "fetched_at", runs, now)
+    accounts, deferrals = _accounts(feeds, endpoints), []
 
     def send_as_account(requests: DataFrame) -> DataFrame:
-        return send(lookup(requests, accounts, ["vendor"], salt_by=["course_id", "page_offset"]))
-
-    runs = materialize(loading.check_settings(_new_runs(tables, endpoints, now)))
-    attempts = pull_runs(runs, send_as_account).withColumn("fetched_at", clock)
-    _record(tables, "responses", "response_id", attempts, runs)
-    return attempts.groupBy(RUN_DOMAIN).agg(
-        F.count_if("is_answer").alias("requests"),
-        F.count("*").alias("attempts"),
-        F.count_if(F.col("is_answer") & ~is_successful_reply()).alias("failed_requests"),
-        F.sum(size_bytes()).alias("payload_bytes"),
+        due = reduce(lambda rows, late: rows.join(late, "vendor", "left_anti"), deferrals, requests)
+        return send(lookup(due, accounts, ["vendor"], salt_by=["course_id", "page_offset"]))
+
+    def record(attempts: DataFrame) -> None:
+        log.record(attempts)
+        deferred = attempts.where(F.col("retry_after") > MAX_RETRY_AFTER_SECONDS).select("vendor")
+        if not deferred.isEmpty():
+            deferrals.append(deferred)
+
+    pull = Pull(runs, chosen, send_as_account, record)
+    attempts = pull.attempts(openings.where("problem IS NULL"))
+    refused = openings.where("problem IS NOT NULL").select(*RUN_DOMAIN, "problem")
+    return (
+        union_all(attempts, refused)
+        .groupBy(RUN_DOMAIN)
+        .agg(
+            F.count_if("is_answer").alias("requests"),
+            F.count("attempt").alias("attempts"),
+            F.count_if(F.col("is_answer") & ~is_successful_reply()).alias("failed_requests"),
+            F.sum(size_bytes()).alias("payload_bytes"),
+            F.max("problem").alias("problem"),
+        )
     )
 
 
 def fetch_reports(
     tables: Workspace,
+    feeds: DataFrame,
     servers: DataFrame,
     now: datetime,
     *,
     max_wait_seconds: int = MAX_WAIT_SECONDS,
+    poll_seconds: int = POLL_SECONDS,
     download: Send = download_files,
     sleep: Callable[[float], None] = time.sleep,
 ) -> DataFrame:
     """Try each report that is not taken in yet, and record every attempt.
 
-    Older reports are tried once. A missing newest one is asked for again every few minutes, until
-    the morning's cutoff or for ``max_wait_seconds``; no executor is held in between. Returns each
-    report's number of attempts and how the last one ended.
+    Older reports are tried once. A missing newest one is asked for again every ``poll_seconds``,
+    until the morning's cutoff or for ``max_wait_seconds``; no executor is held in between. Returns
+    each report's number of attempts and how the last one ended. An account that could not be asked
+    has one row with the outcome not_configured, no_server or bad_history_start.
     """
-    clock, zone = _clock(now), TIME_ZONE.get(tables.spark)
-    accounts = _accounts(tables, servers)
-    runs = calendars.business_calendars(_new_runs(tables, servers, now), now)
+    zone, accounts = TIME_ZONE.get(tables.spark), _accounts(feeds, _with_full_addresses(servers))
+    problem = (
+        F.when(~F.col("configured"), "not_configured")
+        .when(~F.col("is_reachable"), "no_server")
+        .when(F.isnotnull("calendar_problem"), "bad_history_start")
+    )
+    runs = calendars.business_calendars(_new_runs(feeds, now, servers), now)
     wanted = calendars.outstanding_reports(
-        runs, tables.read_or_empty("ingested_files"), "run_id", "last_report_date"
+        runs.where(problem.isNull()),
+        tables.read_or_empty("ingested_files"),
+        "run_id",
+        "last_report_date",
     )
     cutoff = local_hour(local_date(instant(now), zone), business.CUTOFF_HOUR, zone)
     patience = F.least(seconds_between(instant(now), cutoff), F.lit(max_wait_seconds))
     is_awaited = F.expr("error_kind = 'not_found' AND report_date = last_report_date")
 
+    log = AttemptLog(tables, "report_downloads", "downloaded_at", runs, now)
     polls, began, waited = [], time.monotonic(), 0.0
     while True:
         requests = lookup(wanted, accounts, ["vendor"], salt_by=["requested_path"])
-        polls.append(materialize(download(requests)))
+        polls.append(materialize(download(requests.withColumn("poll", F.lit(len(polls))))))
+        log.record(polls[-1])
         wanted = polls[-1].where(is_awaited).select(wanted.columns)
         waited = max(waited, time.monotonic() - began)
         (time_left,) = wanted.agg(F.max(patience - waited)).first()
         if time_left is None or time_left <= 0:
             break
-        sleep(min(POLL_SECONDS, time_left))
-        waited += POLL_SECONDS
+        sleep(min(poll_seconds, time_left))
+        waited += poll_seconds
 
-    attempts = union_all(*polls).withColumn("downloaded_at", clock)
-    _record(tables, "report_downloads", "download_id", attempts, runs)
     outcome = F.coalesce("error_kind", F.when(verdict() == "landed", "sound").otherwise(verdict()))
-    return attempts.groupBy(*RUN_REPORT, "report_date").agg(
-        F.count("*").alias("attempts"),
-        F.max_by(outcome, F.struct("downloaded_at", "attempt")).alias("outcome"),
-        F.max(size_bytes()).alias("size_bytes"),
+    tried = (
+        union_all(*polls)
+        .groupBy(*RUN_REPORT, "report_date")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.max_by(outcome, F.struct("poll", "attempt")).alias("outcome"),
+            F.max(size_bytes()).alias("size_bytes"),
+        )
     )
+    refused = runs.select(*RUN, problem.alias("outcome")).where("outcome IS NOT NULL")
+    return union_all(tried, refused).fillna(0)
 
 
-def _of_vendors(settings: DataFrame, vendors: Sequence[str] | None) -> DataFrame:
-    return settings if vendors is None else settings.where(F.col("vendor").isin(list(vendors)))
+def _of_vendors(feeds: DataFrame, vendors: Sequence[str] | None) -> DataFrame:
+    return feeds if vendors is None else feeds.where(F.col("vendor").isin(list(vendors)))
 
 
-def _accounts(tables: Workspace, settings: DataFrame) -> DataFrame:
+def _accounts(feeds: DataFrame, settings: DataFrame) -> DataFrame:
     """Each vendor's connection settings and secrets as the struct ``account``."""
-    secrets = tables.read("feeds").select("vendor", "secrets")
+    secrets = feeds.select("vendor", "secrets")
     return settings.join(secrets, "vendor").select("vendor", F.struct("*").alias("account"))
 
 
-def _new_runs(tables: Workspace, settings: DataFrame, now: datetime) -> DataFrame:
-    """A run that starts now, with its feed's settings, for each vendor that can be reached."""
-    stamp = F.regexp_replace(instant(now).cast("string"), "[^0-9]", "")
-    return (
-        tables.read("feeds")
-        .where("configured")
-        .drop("secrets")
-        .join(settings, "vendor", "left_semi")
-        .withColumns({"run_id": F.concat_ws("-", "vendor", stamp), "started_at": instant(now)})
-    )
-
+def _with_full_addresses(servers: DataFrame) -> DataFrame:
+    """A plain path means Spark's default file system, not the own disk of each executor."""
+    address, root = F.col("address"), uri_for_tasks(servers.sparkSession, "/").removesuffix("/")
+    uri = F.concat(F.lit(root), F.replace(percent_encoded(address), F.lit("%2F"), F.lit("/")))
+    return servers.withColumn("address", F.when(address.startswith("/"), uri).otherwise(address))
 
-def _clock(now: datetime) -> Column:
-    """The time of an attempt, on a clock that shows ``now`` at this moment.
 
-    A request's attempts never tie, even on an executor whose own clock is behind.
-    """
-    elapsed = F.greatest(F.col("tried_at") - time.time_ns() // 1000, F.lit(0))
-    return F.timestamp_add("MICROSECOND", elapsed + F.col("attempt"), instant(now))
-
-
-def _record(
-    tables: Workspace, name: str, id_column: str, attempts: DataFrame, runs: DataFrame
-) -> None:
-    """Store some runs' attempts under new ids, in place of an earlier fetch of the same runs."""
-
-    def change() -> list[Change]:
-        stored = tables.stored(name)
-        last_id = None if stored is None else stored.agg(F.max(id_column)).first()[0]
-        rows = attempts.withColumn(id_column, F.monotonically_increasing_id() + (last_id or 0) + 1)
-        return [Table(name).upsert(rows.select(tables.empty(name).columns), runs.select(RUN))]
-
-    tables.commit_on_newest(change)
+def _new_runs(feeds: DataFrame, now: datetime, settings: DataFrame | None = None) -> DataFrame:
+    """A run that starts now for each feed; it ``is_reachable`` if it has connection settings."""
+    stamp = F.regexp_replace(instant(now).cast("string"), "[^0-9]", "")
+    runs = feeds.drop("secrets").withColumns(
+        {"run_id": F.concat_ws("-", "vendor", stamp), "started_at": instant(now)}
+    )
+    if settings is None:
+        return runs
+    reachable = settings.select("vendor", F.lit(True).alias("is_reachable"))
+    return runs.join(reachable, "vendor", "left").fillna({"is_reachable": False})

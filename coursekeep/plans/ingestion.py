@@ -1,35 +1,41 @@
 """The daily load: from recorded responses and downloads to the raw layer and the ledger.
 
-A load locks its vendors, skipping those that another load holds. It then writes pages and report
-files byte for byte, their manifests, warnings and the ledger's tables in one commit. That replaces
-whatever the lake holds of the same runs, so after a stop, or when late responses have arrived, the
-load is simply run again.
+A load first locks its vendors in ``vendor_locks``, leaving out those that another load holds. It
+then writes pages and report files byte for byte, their manifests, warnings and the ledger's tables
+in one commit, which also releases the locks and fails if one was lost. That replaces whatever the
+lake holds of the same runs, so after a stop, or when late responses have arrived, the load is
+simply run again. ``now`` tells which locks are stale and which runs have expired.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursekeep.operators import ledger, loading, raw_layer
-from coursekeep.operators.joins import lookup
+from coursekeep.functions.times import instant
+from coursekeep.operators import ledger, load_steps, loading, raw_layer
+from coursekeep.operators.joins import join_on, lookup, union_all
 from coursekeep.operators.loading import Load
+from coursekeep.operators.ordering import OrderedGroups
 from coursekeep.operators.pages import list_runs, within_ids_of
-from coursekeep.schemas import REQUEST, RUN, RUN_ORDER
+from coursekeep.operators.raw_layer import BY_DATE, LANDED_RUNS
+from coursekeep.operators.vendor_locks import Holder, fail_if_any
+from coursekeep.schemas import REQUEST, RUN, RUN_ORDER, RUN_TABLES
 from coursekeep.session import materialize, run_together
-from coursekeep.settings import LOAD_ID
-from coursekeep.sources import load_locks
 from coursekeep.sources.lake import Change, Table
 from coursekeep.sources.workspace import Workspace
 from coursekeep.vendors import KINDS, envelopes_of
 from coursekeep.vendors.envelope import in_domains_of
 
 # Pages that landed although their list of records is missing, or with keys beyond their schema.
-PAGE_WARNINGS = Table("page_warnings")
+PAGE_WARNINGS = Table("page_warnings", BY_DATE)
+# The stale locks that loads have taken over, each with the time it was ``reclaimed_at``.
+RECLAIMED_LOCKS = Table("reclaimed_locks")
+
+_STEP = [*RUN, "op", "data_domain", "course_id", "page_offset", "source_key"]
 
 
 def daily_ingestion(
@@ -37,20 +43,24 @@ def daily_ingestion(
     input_dir: str,
     lake_dir: str | None = None,
     *,
+    now: datetime,
     vendors: Sequence[str] | None = None,
     dates: Sequence[date] | None = None,
 ) -> DataFrame:
     """Load every configured vendor, and report one row per vendor and ingestion date.
 
     ``run_status`` is that of the day's last run, or not_run. Vendors with incomplete credentials
-    are left out, and those that another load holds are reported as locked. Ledger rows that are
-    past their retention when a vendor's first run starts are purged.
+    are left out, and those that another load holds are reported as locked. Before anything is
+    loaded, the expired runs of all chosen vendors are purged from the ledger.
     """
     tables = Workspace(spark, input_dir, lake_dir)
     feeds = _chosen(tables.read("feeds").where("configured"), "vendor", vendors)
-    loaded = _load(tables, feeds, KINDS, dates=dates, purge=True)
+    responses = tables.read("responses")
+    runs = _checked_runs(responses, feeds, dates)
+    if dates is not None:
+        responses = responses.where(within_ids_of(runs))
+    loaded, _ = _load(tables, responses, runs, KINDS, now, purged_feeds=feeds)
 
-    runs = _chosen(list_runs(tables.read("responses")), "ingestion_date", dates)
     day = ["vendor", "ingestion_date"]
     last_runs = runs.groupBy(day).agg(
         F.count("*").alias("runs_found"), F.max_by("run_id", F.struct(*RUN_ORDER)).alias("run_id")
@@ -67,14 +77,39 @@ def daily_ingestion(
     )
 
 
-def lms_ingestion(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+def emit_ledger_writes(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Load all runs step by step, and append each step to the log ``ledger_writes``.
+
+    The ledger's tables are left to the merge jobs. Runs start first, pages and files are recorded
+    once they are stored, and runs finish last. So a stop keeps what was done and leaves its runs
+    running, and a rerun adds only what is missing. Returns all writes of these runs.
+    """
+    tables = Workspace(spark, input_dir, lake_dir)
+    responses = tables.read("responses")
+    runs = _checked_runs(responses, tables.read("feeds")).where("kind IS NOT NULL")
+    load = _work_out(tables, responses, runs, KINDS)
+    scope = materialize(LANDED_RUNS.under_every_date(tables, runs, RUN))
+
+    steps = [_log(tables, load_steps.opening_writes(load))]
+    tables.commit_on_newest(lambda: _page_changes(tables, load, responses, scope))
+    steps.append(_log(tables, load_steps.page_writes(load)))
+    tables.commit_on_newest(lambda: _file_changes(tables, load, scope))
+    last = union_all(load_steps.file_writes(load, runs), load_steps.closing_writes(load))
+    return union_all(*steps, _log(tables, last)).select(*_STEP, "status", "records_count")
+
+
+def lms_ingestion(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, *, now: datetime
+) -> DataFrame:
     """Load learning-management accounts: the catalog, then the enrollments of each course.
 
     Only pages that keep the strict schema land. A broken catalog fails the run; failed courses,
     even all of them, make it a partial failure. Resold courses are landed but not followed up.
     """
     catalog, history = F.col("domains.course_catalog"), F.col("domains.learning_history")
-    return _load_kind(spark, input_dir, lake_dir, "lms").select(
+    return _load_kind(spark, input_dir, lake_dir, "lms", now).select(
         *RUN,
         "ingestion_date",
         "run_status",
@@ -86,33 +121,39 @@ def lms_ingestion(spark: SparkSession, input_dir: str, lake_dir: str | None = No
     )
 
 
-def skills_ingestion(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+def skills_ingestion(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, *, now: datetime
+) -> DataFrame:
     """Load skills accounts: taxonomy, employee profiles and assessments, each on its own."""
-    return _by_domain(_load_kind(spark, input_dir, lake_dir, "skills"))
+    return _by_domain(_load_kind(spark, input_dir, lake_dir, "skills", now))
 
 
 def codelab_ingestion(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, *, now: datetime
 ) -> DataFrame:
     """Load coding-course accounts: the live and archived catalogs and the learning events."""
-    return _by_domain(_load_kind(spark, input_dir, lake_dir, "codelab"))
+    return _by_domain(_load_kind(spark, input_dir, lake_dir, "codelab", now))
 
 
-def mooc_ingestion(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+def mooc_ingestion(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, *, now: datetime
+) -> DataFrame:
     """Load online-course accounts: the catalog, a detail page per course, and the enrollments."""
-    return _by_domain(_load_kind(spark, input_dir, lake_dir, "mooc"))
+    return _by_domain(_load_kind(spark, input_dir, lake_dir, "mooc", now))
 
 
-def video_ingestion(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+def video_ingestion(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, *, now: datetime
+) -> DataFrame:
     """Load video-course accounts: the catalog, a detail page per course, and windowed activity.
 
     Activity stays unread and pending if the account's history start is unreadable or in the future.
     """
-    return _by_domain(_load_kind(spark, input_dir, lake_dir, "video"))
+    return _by_domain(_load_kind(spark, input_dir, lake_dir, "video", now))
 
 
 def business_ingestion(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, *, now: datetime
 ) -> DataFrame:
     """Load business-course accounts: the catalog, and every dated report not yet taken in.
 
@@ -120,7 +161,7 @@ def business_ingestion(
     the other fails.
     """
     catalog, history = F.col("domains.course_catalog"), F.col("domains.learning_history")
-    return _load_kind(spark, input_dir, lake_dir, "business").select(
+    return _load_kind(spark, input_dir, lake_dir, "business", now).select(
         *RUN,
         "ingestion_date",
         catalog["status"].alias("catalog_status"),
@@ -133,14 +174,14 @@ def business_ingestion(
 
 
 def classroom_ingestion(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, *, now: datetime
 ) -> DataFrame:
     """Load classroom accounts: one response of classes and students, kept even if ill-formed.
 
     An account with invalid filters is not read at all, so that it can't turn into a full load.
     """
     training = F.col("domains.training_data")
-    return _load_kind(spark, input_dir, lake_dir, "classroom").select(
+    return _load_kind(spark, input_dir, lake_dir, "classroom", now).select(
         *RUN,
         "ingestion_date",
         training["status"].alias("domain_status"),
@@ -164,43 +205,109 @@ def _by_domain(runs: DataFrame) -> DataFrame:
     )
 
 
-def _load_kind(spark: SparkSession, input_dir: str, lake_dir: str | None, kind: str) -> DataFrame:
+def _load_kind(
+    spark: SparkSession, input_dir: str, lake_dir: str | None, kind: str, now: datetime
+) -> DataFrame:
+    """Load all vendors of a kind that are free, and then fail if another load held any."""
     tables = Workspace(spark, input_dir, lake_dir)
-    return _load(tables, tables.read("feeds"), [kind])
+    responses = tables.read("responses")
+    runs = _checked_runs(responses, _chosen(tables.read("feeds"), "kind", [kind]))
+    responses = responses.where(in_domains_of(envelopes_of(kind)))
+    loaded, held = _load(tables, responses, runs, [kind], now)
+    if held is not None:
+        fail_if_any(held, "All others are loaded, but another load holds")
+    return loaded
+
+
+def _checked_runs(
+    responses: DataFrame, feeds: DataFrame, dates: Sequence[date] | None = None
+) -> DataFrame:
+    """All runs of some dates; those of the feeds have their kind and checked settings."""
+    found = _chosen(list_runs(responses), "ingestion_date", dates)
+    runs = lookup(found, feeds.drop("secrets"), ["vendor"], salt_by=["run_id"], how="left")
+    return materialize(loading.check_settings(runs))
 
 
 def _load(
     tables: Workspace,
-    feeds: DataFrame,
+    responses: DataFrame,
+    runs: DataFrame,
     kinds: Sequence[str],
+    now: datetime,
     *,
-    dates: Sequence[date] | None = None,
-    purge: bool = False,
-) -> DataFrame:
-    """Load the runs of some feeds; one row per run with its run_status and ``domains``."""
-    responses, envelopes = tables.read("responses"), envelopes_of(*kinds)
-    feeds = _chosen(feeds, "kind", kinds)
-    load_id = LOAD_ID.get(tables.spark) or uuid.uuid4().hex
-    with load_locks.holding(tables, feeds, load_id) as held:
-        found = _chosen(list_runs(responses), "ingestion_date", dates)
-        runs = lookup(found, held.drop("secrets"), ["vendor"], salt_by=["run_id"])
-        runs = materialize(loading.check_settings(runs))
-        responses = responses.where(in_domains_of(envelopes))
-        if dates is not None:
-            responses = responses.where(within_ids_of(runs))
-        branches = [
-            lambda: loading.walk_runs(runs, envelopes, responses, feeds),
-            lambda: _owed_reports(tables, runs) if "business" in kinds else None,
+    purged_feeds: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame | None]:
+    """The loaded runs with their run_status and ``domains``, and any that another load holds."""
+    runs, holder = runs.where("kind IS NOT NULL"), Holder.of(tables.spark, now)
+    tables.commit_on_newest(lambda: _opening_changes(tables, holder, runs, purged_feeds))
+    claimed = holder.own(tables)
+
+    def closing_changes(load: Load) -> list[Change]:
+        holder.confirm(tables, claimed)
+        scope = LANDED_RUNS.under_every_date(tables, load.runs, RUN)
+        return [
+            *_page_changes(tables, load, responses, scope),
+            *_file_changes(tables, load, scope),
+            *_ledger_changes(tables, load),
+            holder.release(tables),
         ]
-        load = loading.roll_up(runs, envelopes, *run_together(tables.spark, branches))
-        tables.commit_on_newest(
-            lambda: [
-                *_page_changes(tables, load, responses),
-                *_file_changes(tables, load),
-                *_ledger_changes(tables, load, purge),
-            ]
+
+    try:
+        held = runs.join(claimed, "vendor", "left_anti")
+        if held.isEmpty():
+            held = None
+        else:
+            runs = materialize(runs.join(claimed, "vendor", "left_semi"))
+        load = _work_out(tables, responses, runs, kinds)
+        holder.renew_if_due(tables, claimed)
+        tables.commit_on_newest(lambda: closing_changes(load))
+    except BaseException:
+        tables.commit_on_newest(lambda: [holder.release(tables)])
+        raise
+    return load.runs, held
+
+
+def _work_out(
+    tables: Workspace, responses: DataFrame, runs: DataFrame, kinds: Sequence[str]
+) -> Load:
+    envelopes = envelopes_of(*kinds)
+    branches = [
+        lambda: loading.walk_runs(runs, envelopes, responses, tables.read("feeds")),
+        lambda: _owed_reports(tables, runs) if "business" in kinds else None,
+    ]
+    return loading.roll_up(runs, envelopes, *run_together(tables.spark, branches))
+
+
+def _opening_changes(
+    tables: Workspace, holder: Holder, runs: DataFrame, purged_feeds: DataFrame | None
+) -> list[Change]:
+    """Purge, take over the stale locks on the runs' vendors, and lock those that are free."""
+    stale, ledger_after = holder.reclaimable(tables, runs), {}
+    changes = [holder.claim(tables, runs, stale)]
+    if purged_feeds is not None:
+        expired = _expired_runs(tables, purged_feeds, holder.now)
+        ledger_after = {
+            name: tables.read_or_empty(name).join(expired, "run_id", "left_anti")
+            for name in RUN_TABLES
+        }
+    if ledger_after or not stale.isEmpty():
+        recorded = ledger_after.get("runs", tables.read_or_empty("runs"))
+        ledger_after["runs"] = ledger.fail_abandoned(recorded, stale, holder.now)
+        reclaimed = stale.where(F.col("run_id") != holder.name)
+        changes.append(
+            RECLAIMED_LOCKS.append(reclaimed.withColumn("reclaimed_at", instant(holder.now)))
         )
-    return load.runs
+    return changes + [Table(name).replace(rows) for name, rows in ledger_after.items()]
+
+
+def _expired_runs(tables: Workspace, feeds: DataFrame, now: datetime) -> DataFrame:
+    """Some feeds' expired runs. A lock that a try of this same load reclaimed still protects."""
+    locks = tables.read_or_empty("vendor_locks")
+    if (reclaimed := tables.stored(RECLAIMED_LOCKS.name)) is not None:
+        locks = union_all(locks, reclaimed.where(F.col("reclaimed_at") >= instant(now)))
+    retention = feeds.select("vendor", "retention_days")
+    runs = lookup(tables.read_or_empty("runs"), retention, ["vendor"], salt_by=["run_id"])
+    return materialize(ledger.expired_runs(runs, locks, instant(now)).select("run_id"))
 
 
 def _chosen(rows: DataFrame, column: str, values: Sequence[str | date] | None) -> DataFrame:
@@ -221,46 +328,52 @@ def _ingested_before(tables: Workspace, runs: DataFrame) -> DataFrame:
     return ingested.join(own, ingested.columns, "left_anti")
 
 
-def _page_changes(tables: Workspace, load: Load, responses: DataFrame) -> list[Change]:
-    runs, pages = load.runs.select(RUN), load.requests.where("storable")
+def _page_changes(
+    tables: Workspace, load: Load, responses: DataFrame, scope: DataFrame
+) -> list[Change]:
+    pages = load.requests.where("storable")
     warning = F.when(F.col("lacks_list"), "no_record_list").otherwise("extra_keys")
     warnings = pages.where("lacks_list OR size(extra_keys) > 0").select(
-        *REQUEST, warning.alias("warning"), "extra_keys"
+        *REQUEST, *BY_DATE, warning.alias("warning"), "extra_keys"
     )
     return [
-        raw_layer.land_pages(tables, pages, responses, runs),
-        raw_layer.PAGE_MANIFESTS.upsert(raw_layer.page_manifest_documents(pages), runs),
-        PAGE_WARNINGS.upsert(warnings, runs),
+        raw_layer.land_pages(tables, pages, responses, scope),
+        raw_layer.PAGE_MANIFESTS.upsert(raw_layer.page_manifest_documents(pages), scope),
+        PAGE_WARNINGS.upsert(warnings, scope),
+        LANDED_RUNS.note(tables, load.runs),
     ]
 
 
-def _file_changes(tables: Workspace, load: Load) -> list[Change]:
+def _file_changes(tables: Workspace, load: Load, scope: DataFrame) -> list[Change]:
     if load.reports is None:
         return []
-    runs, files = load.runs.select(RUN), load.reports.where("sound")
-    stored = raw_layer.raw_files(files, tables.read_or_empty("report_downloads"))
+    files = load.reports.where("sound")
     manifests = raw_layer.file_manifest_documents(raw_layer.file_lists(files))
-    ingested = _ingested_before(tables, runs).unionByName(ledger.ingested_file_rows(files))
     return [
-        raw_layer.RAW_FILES.upsert(stored, runs),
-        raw_layer.FILE_MANIFESTS.upsert(manifests, runs),
-        Table("ingested_files").replace(ingested),
+        raw_layer.land_files(tables, files, tables.read_or_empty("report_downloads"), scope),
+        raw_layer.FILE_MANIFESTS.upsert(manifests, scope),
     ]
 
 
-def _ledger_changes(tables: Workspace, load: Load, purge: bool) -> list[Change]:
-    outdated = load.runs.select("run_id")
-    if purge:
-        outdated = materialize(outdated.unionByName(_expired_run_ids(tables, load)))
-    return [tables.upsert_ledger(name, rows, outdated) for name, rows in load.ledger_rows().items()]
+def _ledger_changes(tables: Workspace, load: Load) -> list[Change]:
+    run_ids = load.runs.select("run_id")
+    changes = [tables.upsert_ledger(*table, run_ids) for table in load.ledger_rows().items()]
+    if load.reports is not None:
+        taken = ledger.ingested_file_rows(load.reports.where("sound"))
+        ingested = _ingested_before(tables, load.runs).unionByName(taken)
+        changes.append(Table("ingested_files").replace(ingested))
+    return changes
 
 
-def _expired_run_ids(tables: Workspace, load: Load) -> DataFrame:
-    retention = (
-        load.runs.groupBy("vendor")
-        .agg(F.min("started_at").alias("load_started_at"))
-        .join(tables.read("feeds").select("vendor", "retention_days"), "vendor")
+def _log(tables: Workspace, writes: DataFrame) -> DataFrame:
+    """Append those of some writes that the log lacks, numbered in the order of a run's steps."""
+    log = tables.read_or_empty("ledger_writes")
+    writes = materialize(union_all(tables.empty("ledger_writes"), writes).drop("write_id"))
+    step = F.array_position(F.lit(list(load_steps.STEP_ORDER)), F.col("op"))
+    new = join_on(writes, log, writes.columns, "left_anti").withColumns(
+        {"step": step, "last_id": F.lit(tables.last_log_id("ledger_writes"))}
     )
-    runs = lookup(tables.read_or_empty("runs"), retention, ["vendor"], salt_by=["run_id"])
-    locks = tables.read_or_empty("vendor_locks")
-    return ledger.expired_runs(runs, locks, F.col("load_started_at")).select("run_id")
+    numbered = OrderedGroups.of(new, ["last_id"], ["step", *_STEP]).numbered("number").rows
+    with_ids = numbered.withColumn("write_id", F.col("last_id") + F.col("number"))
+    tables.append_to_log("ledger_writes", with_ids)
+    return writes

@@ -1,25 +1,32 @@
 """Applying the log of ledger writes to the ledger's tables.
 
 A merge commits the merged tables together with the writes that it settled. Settled writes are
-skipped from then on, so a merge can be run again at any time.
+judged again only when their run gets new ones. So a merge can be run again at any time, and the
+tables don't depend on the order or the portions in which writes arrive.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursekeep.functions.common import first_match
 from coursekeep.operators import ledger_writes
-from coursekeep.operators.ledger_writes import NEEDED_COLUMNS, OPERATIONS, is_op, is_write
+from coursekeep.operators.joins import lookup, union_all
+from coursekeep.operators.ledger_writes import INSERTED_KEYS, OPERATIONS, is_op, is_write
 from coursekeep.operators.sizes import measured
-from coursekeep.sources.lake import Table
+from coursekeep.schemas import WRITE_ORDER
+from coursekeep.session import materialize
+from coursekeep.sources.lake import Change, Table
 from coursekeep.sources.workspace import Workspace
 
-# Whole rows by outcome: applied, or else void, unknown_run for a page and run_exists for a start.
-SETTLED_WRITES = Table("settled_writes", partition_by=("outcome",))
+# Whole rows, once for each table_name that they concern, with their outcome: applied, or else
+# void, unknown_run for a page and run_exists for a start.
+SETTLED_WRITES = Table("settled_writes", ("table_name", "to_date(written_at) AS day"))
+# The table_name of rows with an unknown operation, which any merge settles.
+NO_TABLE = "none"
 
 _MERGES = {
     "runs": ledger_writes.merge_runs,
@@ -32,12 +39,10 @@ _MERGES = {
 
 def merge_ledger(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Merge all five tables in one commit; counts the writes by table, operation and outcome."""
-    tables = Workspace(spark, input_dir, lake_dir)
-    _merge(tables, list(_MERGES))
-    table_name = first_match((is_op(*operations), name) for name, operations in OPERATIONS.items())
+    _, settled = _merge(Workspace(spark, input_dir, lake_dir), list(_MERGES))
     return (
-        tables.lake.last_written(SETTLED_WRITES.name)
-        .groupBy(table_name.alias("table_name"), "op", "outcome")
+        settled.where(F.col("table_name") == F.coalesce(_changed_table(), F.lit(NO_TABLE)))
+        .groupBy(_changed_table().alias("table_name"), "op", "outcome")
         .agg(F.count("*").alias("writes"))
     )
 
@@ -72,7 +77,8 @@ def merge_ingested_files(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Upsert the files taken in; returns the merged table with each row's ``change``."""
-    return _merge(Workspace(spark, input_dir, lake_dir), ["ingested_files"])["ingested_files"]
+    merged, _ = _merge(Workspace(spark, input_dir, lake_dir), ["ingested_files"])
+    return merged["ingested_files"]
 
 
 def _merged_table(tables: Workspace, name: str) -> DataFrame:
@@ -80,23 +86,61 @@ def _merged_table(tables: Workspace, name: str) -> DataFrame:
     return tables.read(name)
 
 
-def _merge(tables: Workspace, names: Sequence[str]) -> dict[str, DataFrame]:
-    """Merge some tables, and return the plan of each."""
-    rows = tables.read("ledger_writes")
-    if (settled := tables.stored(SETTLED_WRITES.name)) is not None:
-        rows = rows.join(settled, "write_id", "left_anti")
+def _merge(tables: Workspace, names: Sequence[str]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Merge some tables; returns the plan of each, and the writes that got a new outcome."""
+    rows = _due_writes(tables, names)
     if "runs" in names or "checkpoints" in names:
-        judged = ledger_writes.judge_writes(tables.read_or_empty("runs"), rows)
+        judged = ledger_writes.judge_writes(_before_merge(tables, "runs"), rows)
     else:
         judged = rows.withColumn("refusal", F.when(~is_write(), "void"))
+    judged = measured(judged.withColumn("outcome", F.coalesce("refusal", F.lit("applied"))))
 
-    # Rows with an unknown operation belong to no table; whichever merge meets them settles them.
-    operations = [operation for name in names for operation in OPERATIONS[name]]
-    handled = measured(judged.where(is_op(*operations) | ~is_op(*NEEDED_COLUMNS)))
-    outcome = F.coalesce("refusal", F.lit("applied")).alias("outcome")
-    merged = {name: _MERGES[name](tables.read_or_empty(name), handled) for name in names}
+    writes = {name: judged.where(F.col("table_name") == name) for name in names}
+    merged = {name: _MERGES[name](_before_merge(tables, name), writes[name]) for name in names}
+    is_news = ~F.equal_null("outcome", "settled_as")
+    settled = judged.where(is_news).select(*rows.columns, "outcome").distinct()
+    overturned = settled.where("settled_as IS NOT NULL").select("table_name", *WRITE_ORDER)
     tables.commit(
         *(Table(name).replace(table.drop("change")) for name, table in merged.items()),
-        SETTLED_WRITES.append(handled.select(*rows.columns, outcome).distinct()),
+        *(_note_new_keys(tables, name, writes[name]) for name in names if name in INSERTED_KEYS),
+        SETTLED_WRITES.upsert(settled.drop("settled_as"), overturned),
     )
-    return merged
+    return merged, settled
+
+
+def _changed_table() -> Column:
+    return first_match((is_op(*operations), name) for name, operations in OPERATIONS.items())
+
+
+def _due_writes(tables: Workspace, names: Sequence[str]) -> DataFrame:
+    """The new writes that concern some tables, and the same runs' with what they ``settled_as``."""
+    # A start also concerns the checkpoints, as it decides which of its run's pages count.
+    concerned = F.when(is_op("start_run"), F.lit(["runs", "checkpoints"])).otherwise(
+        F.array(F.coalesce(_changed_table(), F.lit(NO_TABLE)))
+    )
+    rows = tables.read("ledger_writes").withColumn("table_name", F.explode(concerned))
+    rows = rows.where(F.col("table_name").isin(*names, NO_TABLE))
+    if (settled := tables.stored(SETTLED_WRITES.name)) is None:
+        return rows.withColumn("settled_as", F.lit(None).cast("string"))
+
+    new = materialize(rows.join(settled, ["table_name", "write_id"], "left_anti"))
+    # A file's new write replaces the stored row whatever its time, so none needs another look.
+    runs = new.where("table_name <> 'ingested_files'").select("table_name", "run_id").distinct()
+    earlier = lookup(settled, measured(runs), runs.columns, salt_by=["write_id"])
+    return union_all(new, earlier.withColumnRenamed("outcome", "settled_as"))
+
+
+def _before_merge(tables: Workspace, name: str) -> DataFrame:
+    """A table, with the rows that earlier merges have inserted marked as ``from_log``."""
+    rows, inserted = tables.read_or_empty(name), tables.stored(f"{name}_from_log")
+    if inserted is None:
+        return rows.withColumn("from_log", F.lit(False))
+    marks = inserted.distinct().withColumn("from_log", F.lit(True))
+    return rows.join(marks, inserted.columns, "left").fillna({"from_log": False})
+
+
+def _note_new_keys(tables: Workspace, name: str, writes: DataFrame) -> Change:
+    own = writes.where(is_write(*OPERATIONS[name])).fillna({"course_id": ""})
+    keys = own.select(INSERTED_KEYS[name]).distinct()
+    absent = keys.join(tables.read_or_empty(name), keys.columns, "left_anti")
+    return Table(f"{name}_from_log").append(absent)

@@ -14,7 +14,6 @@ from coursekeep.operators.joins import lookup, union_all
 from coursekeep.operators.ordering import OrderedGroups, keep_last
 from coursekeep.operators.sizes import measured
 from coursekeep.schemas import RUN_ORDER
-from coursekeep.settings import LEDGER_AS_OF
 from coursekeep.sources.workspace import Workspace
 
 _RECORD_COUNTS = ("catalog_records", "enrollment_records")
@@ -105,7 +104,7 @@ def resume_offsets(spark: SparkSession, input_dir: str, lake_dir: str | None = N
         open_chains("run_domains", is_to_do(), kind="skills", course_id=""),
     )
     accounts = tables.read("feeds").select("vendor", "kind", "page_size")
-    runs = lookup(tables.read("runs"), accounts, ["vendor"], salt_by=["run_id"])
+    runs = lookup(tables.read("runs"), measured(accounts), ["vendor"], salt_by=["run_id"])
     done = (
         _completed_checkpoints(tables)
         .groupBy(chain)
@@ -153,7 +152,7 @@ def vendor_freshness(
     input_dir: str,
     lake_dir: str | None = None,
     *,
-    now: datetime = LEDGER_AS_OF,
+    now: datetime,
     overdue_after_hours: int = 24,
 ) -> DataFrame:
     """Each configured vendor's last success, the failed runs since, and whether it is overdue."""

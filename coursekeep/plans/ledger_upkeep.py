@@ -13,21 +13,15 @@ from coursekeep.functions.outcomes import has_status, is_completed, is_failure
 from coursekeep.functions.times import instant
 from coursekeep.operators import ledger
 from coursekeep.operators.joins import lookup, union_all
+from coursekeep.operators.sizes import measured
 from coursekeep.schemas import RUN_TABLES
 from coursekeep.session import materialize
-from coursekeep.settings import LEDGER_AS_OF
 from coursekeep.sources.lake import Table
 from coursekeep.sources.workspace import Workspace
 
-RECLAIMED_MESSAGE = "Stale vendor lock was reclaimed"
-
 
 def stale_lock_sweep(
-    spark: SparkSession,
-    input_dir: str,
-    lake_dir: str | None = None,
-    *,
-    now: datetime = LEDGER_AS_OF,
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, *, now: datetime
 ) -> DataFrame:
     """Remove locks whose holder has gone silent, and fail the runs that they left running.
 
@@ -36,12 +30,10 @@ def stale_lock_sweep(
     tables = Workspace(spark, input_dir, lake_dir)
     locks = tables.read("vendor_locks")
     judged = ledger.judge_locks(locks, tables.read("feeds"), now)
-    abandoned = judged.groupBy("run_id").agg(F.bool_or("stale").alias("abandoned"))
-    reclaimed = F.col("abandoned") & has_status("running")
-    ending = {"status": "failed", "finished_at": instant(now), "error_message": RECLAIMED_MESSAGE}
-    runs = _updated_where(tables.read("runs").join(abandoned, "run_id", "left"), reclaimed, ending)
+    runs = ledger.fail_abandoned(tables.read("runs"), judged.where("stale"), now)
+    ending = ("status", "finished_at", "error_message")
     tables.commit(
-        Table("runs").replace(runs.drop("abandoned")),
+        Table("runs").replace(runs),
         Table("vendor_locks").replace(judged.where("NOT stale").select(locks.columns)),
     )
     return (
@@ -52,11 +44,7 @@ def stale_lock_sweep(
 
 
 def ledger_retention_purge(
-    spark: SparkSession,
-    input_dir: str,
-    lake_dir: str | None = None,
-    *,
-    now: datetime = LEDGER_AS_OF,
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, *, now: datetime
 ) -> DataFrame:
     """Remove ended runs past their vendor's retention with their pages, courses and domains.
 
@@ -65,7 +53,7 @@ def ledger_retention_purge(
     """
     tables = Workspace(spark, input_dir, lake_dir)
     before = {name: tables.read(name) for name in RUN_TABLES}
-    retention = tables.read("feeds").select("vendor", "retention_days")
+    retention = measured(tables.read("feeds").select("vendor", "retention_days"))
     runs = lookup(before["runs"], retention, ["vendor"], salt_by=["run_id"], how="left")
     expired = ledger.expired_runs(runs, tables.read("vendor_locks"), instant(now))
     purged = materialize(expired.select("run_id", "vendor", "finished_at"))
@@ -158,8 +146,8 @@ def close_interrupted_runs(
     input_dir: str,
     lake_dir: str | None = None,
     *,
+    now: datetime,
     apply: bool = False,
-    now: datetime = LEDGER_AS_OF,
 ) -> DataFrame:
     """The status that each running run has earned by its units; still running if any is open.
 
@@ -172,7 +160,7 @@ def close_interrupted_runs(
         ended = earned.where("new_status <> 'running'").select("run_id", "new_status")
         ending = {"status": F.col("new_status"), "finished_at": instant(now)}
         runs = tables.read("runs").join(ended, "run_id", "left")
-        closed = _updated_where(runs, F.isnotnull("new_status"), ending)
+        closed = ledger.updated_where(runs, F.isnotnull("new_status"), ending)
         tables.commit(Table("runs").replace(closed.drop("new_status")))
     return earned
 
@@ -200,7 +188,7 @@ def _earned_run_statuses(tables: Workspace) -> DataFrame:
         .otherwise(outcomes.run_rollup(failed=is_failure()))
     )
     return (
-        lookup(running, kinds, ["vendor"], salt_by=["run_id"])
+        lookup(running, measured(kinds), ["vendor"], salt_by=["run_id"])
         .join(broken_catalogs, "run_id", "left")
         .join(unit_counts, ["run_id", "is_lms"], "left")
         .groupBy("run_id", "kind", "is_lms", "catalog_completed", "catalog_broke")
@@ -211,9 +199,3 @@ def _earned_run_statuses(tables: Workspace) -> DataFrame:
         )
         .drop("is_lms", "catalog_completed", "catalog_broke")
     )
-
-
-def _updated_where(rows: DataFrame, condition: Column, new: dict[str, Column | str]) -> DataFrame:
-    return rows.withColumns(
-        {name: F.when(condition, value).otherwise(F.col(name)) for name, value in new.items()}
-    )

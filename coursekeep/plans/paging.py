@@ -26,8 +26,9 @@ def next_page_offsets(
     responses, feeds = tables.read("responses"), tables.read("feeds")
     envelopes = envelopes_of("lms", "skills", "codelab")
     return (
-        read_pages(responses, feeds, envelopes, next_offset=walk.next_offset(envelopes))
+        read_pages(responses, feeds, envelopes)
         .where("well_formed")
+        .withColumn("next_offset", walk.next_offset(envelopes))
         .select("response_id", "kind", "data_domain", "page_offset", "next_offset")
         .withColumn("is_last", F.isnull("next_offset"))
     )

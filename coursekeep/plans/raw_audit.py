@@ -1,4 +1,4 @@
-"""Auditing, repairing and compacting a raw layer of one file per page, report and manifest.
+"""Auditing, repairing and replaying a raw layer of one file per page, report and manifest.
 
 Each job reads the table ``stored_objects``, or the files themselves if ``raw_dir`` names their
 root. Manifests that were repaired into the lake take the place of the stored ones.
@@ -6,24 +6,30 @@ root. Manifests that were repaired into the lake take the place of the stored on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursekeep.functions import layout
 from coursekeep.functions.outcomes import is_completed
+from coursekeep.functions.text import not_blank
 from coursekeep.operators import raw_layer, stored_objects
-from coursekeep.operators.joins import union_all
-from coursekeep.schemas import CHECKPOINT_KEY
+from coursekeep.operators.joins import hinted, union_all
+from coursekeep.operators.pages import Attempts
+from coursekeep.schemas import CHECKPOINT_KEY, RUN
 from coursekeep.session import materialize
 from coursekeep.sources.folders import read_objects
 from coursekeep.sources.lake import Table
 from coursekeep.sources.workspace import Workspace
+from coursekeep.vendors import ENVELOPES
+from coursekeep.vendors.envelope import Envelope, applies_any, by_envelope
 
 SCANNED_OBJECTS = Table(
     "scanned_objects", partition_by=("ingestion_date",), sort_by=("object_path",)
 )
 # It has the columns of stored_objects; each payload is a manifest as JSON.
 REPAIRED_MANIFESTS = Table("repaired_manifests")
+REPLAYED_RECORDS = Table("replayed_records", raw_layer.BY_DATE)
+UNREPLAYED_PAGES = Table("unreplayed_pages", raw_layer.BY_DATE)
 
 _HOLDS_DATA = "object_type IN ('page', 'report')"
 
@@ -47,7 +53,8 @@ def scan_raw_layer(
         "raw_payload",
     )
     payloads = objects.where(_HOLDS_DATA)
-    tables.commit(SCANNED_OBJECTS.upsert(payloads, payloads.select("object_path")))
+    paths = payloads.select("object_path", "ingestion_date")
+    tables.commit(SCANNED_OBJECTS.upsert(payloads, paths))
     return objects.drop("raw_payload")
 
 
@@ -151,6 +158,82 @@ def reconcile_ledger_with_raw_layer(
     )
 
 
+def replay_raw_layer(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, *, raw_dir: str | None = None
+) -> DataFrame:
+    """Rebuild one row per record from the stored pages, whole and with its origin.
+
+    The records go to ``replayed_records``, in place of earlier ones of the same runs. A page that
+    is of an unknown_source, altered, not_json or ill_formed, or has no_records, gives one row at
+    position -1 with that verdict instead, which goes to ``unreplayed_pages``. Returns both.
+    """
+    tables = Workspace(spark, input_dir, lake_dir)
+    objects = _objects(tables, raw_dir)
+    origin = {
+        **layout.folder_columns(F.col("folder")),
+        "page_offset": layout.page_offset(F.col("file_name")),
+    }
+    as_replies = objects.where("object_type = 'page'").withColumns(
+        {
+            **origin,
+            "response_id": F.col("object_path"),
+            "http_status": F.lit(200),
+            "request_parameters": F.lit("{}"),
+        }
+    )
+    kinds = tables.read("feeds").select("vendor", "kind")
+    pages = Attempts(as_replies, kinds, ["vendor"], how="left").inspect(
+        ENVELOPES,
+        content_flaw=by_envelope(ENVELOPES, lambda each: each.content_flaw()),
+        records=by_envelope(ENVELOPES, _whole_records),
+    )
+    verdict = (
+        F.when(~F.coalesce(applies_any(ENVELOPES), F.lit(False)), "unknown_source")
+        .when(F.col("is_altered"), "altered")
+        .when(F.col("over_limit"), "over_limit")
+        .when(~F.col("is_json"), "not_json")
+        .when(F.isnotnull("content_flaw"), "ill_formed")
+        .when(F.col("records_count") == 0, "no_records")
+        .otherwise("ok")
+    )
+    records = F.posexplode_outer(F.when(F.col("verdict") == "ok", F.col("records")))
+    rows = materialize(
+        pages.join(hinted(_altered_files(objects)), ["folder", "file_name"], "left")
+        .select("object_path", *origin, verdict.alias("verdict"), "records")
+        .select("*", records.alias("position", "record"))
+        .select(
+            "object_path",
+            F.coalesce("position", F.lit(-1)).cast("bigint").alias("position"),
+            *origin,
+            "verdict",
+            F.when(not_blank("record.id"), F.col("record.id")).alias("record_id"),
+            F.col("record.json").alias("record_json"),
+        )
+    )
+    runs, replayed = rows.select(*RUN, "ingestion_date").distinct(), F.col("verdict") == "ok"
+    set_aside = rows.where(~replayed).select("object_path", *origin, "verdict")
+    tables.commit(
+        REPLAYED_RECORDS.upsert(rows.where(replayed).drop("verdict"), runs),
+        UNREPLAYED_PAGES.upsert(set_aside, runs),
+    )
+    return rows
+
+
+def _whole_records(envelope: Envelope) -> Column:
+    def whole(record: Column, position: Column) -> Column:
+        text = F.coalesce(F.to_json(record), F.lit("null"))
+        return F.struct(envelope.record_id(record, position).alias("id"), text.alias("json"))
+
+    return F.transform(envelope.record_list("VARIANT"), whole)
+
+
+def _altered_files(objects: DataFrame) -> DataFrame:
+    digests = stored_objects.digests(objects)
+    verdicts = _verdicts(digests.where(_HOLDS_DATA), stored_objects.manifest_entries(digests))
+    altered = verdicts.where("verdict = 'checksum_mismatch'")
+    return materialize(altered.select("folder", "file_name", F.lit(True).alias("is_altered")))
+
+
 def _objects(tables: Workspace, raw_dir: str | None) -> DataFrame:
     if raw_dir:
         # Small files are slow to open, so they are read only once.

@@ -10,19 +10,21 @@ from pyspark.sql import functions as F
 from coursekeep.functions import csv_text
 from coursekeep.functions.times import iso_date, local_hour, seconds_between
 from coursekeep.operators import calendars, ledger, raw_layer
-from coursekeep.operators.downloads import check_downloads, verdict, with_ingestion_date
+from coursekeep.operators.downloads import dated_downloads, verdict
 from coursekeep.operators.ordering import keep_first, keep_last
 from coursekeep.operators.sizes import spread
 from coursekeep.schemas import CHECKPOINT_KEY, DOWNLOAD_ORDER, REPORT, RUN_REPORT
 from coursekeep.session import materialize
-from coursekeep.settings import LEDGER_AS_OF, LOADS_AS_OF, TIME_ZONE
+from coursekeep.settings import TIME_ZONE
 from coursekeep.sources.lake import Table
 from coursekeep.sources.workspace import Workspace
 from coursekeep.vendors import business
 
 INVALID_CALENDARS = Table("invalid_calendars")
-REPORT_ROWS = Table("report_rows")
-MALFORMED_REPORT_RECORDS = Table("malformed_report_records")
+# A report's path ends in its date.
+_BY_MONTH = ("regexp_extract(requested_path, '([0-9]{6})[0-9]{2}[.]csv$') AS month",)
+REPORT_ROWS = Table("report_rows", _BY_MONTH)
+MALFORMED_REPORT_RECORDS = Table("malformed_report_records", _BY_MONTH)
 
 # The header names under which each column may come, the preferred one first.
 HEADER_NAMES = {
@@ -34,11 +36,7 @@ HEADER_NAMES = {
 
 
 def missing_report_ranges(
-    spark: SparkSession,
-    input_dir: str,
-    lake_dir: str | None = None,
-    *,
-    now: datetime = LEDGER_AS_OF,
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, *, now: datetime
 ) -> DataFrame:
     """The stretches of consecutive report dates that each account has not taken in yet."""
     # Consecutive dates lie equally far from their ranks. The calendar bounds each account's dates.
@@ -58,7 +56,7 @@ def missing_report_ranges(
 
 
 def report_delivery_lateness(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, *, now: datetime = LOADS_AS_OF
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, *, now: datetime
 ) -> DataFrame:
     """Whether each outstanding report was on_time for next morning's cutoff, late or missing."""
     tables = Workspace(spark, input_dir, lake_dir)
@@ -86,7 +84,7 @@ def report_delivery_lateness(
 
 
 def report_file_backfill(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, *, now: datetime = LOADS_AS_OF
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, *, now: datetime
 ) -> DataFrame:
     """Take in the first sound download of every outstanding report; the rest waits for next time.
 
@@ -95,8 +93,7 @@ def report_file_backfill(
     """
     tables = Workspace(spark, input_dir, lake_dir)
     downloads, sound = tables.read("report_downloads"), F.col("sound")
-    checked = check_downloads(with_ingestion_date(downloads))
-    best = keep_first(checked, REPORT, [sound.desc(), *DOWNLOAD_ORDER])
+    best = keep_first(dated_downloads(downloads), REPORT, [sound.desc(), *DOWNLOAD_ORDER])
     reports = materialize(_outstanding(tables, now).join(best, REPORT, "left"))
 
     taken = reports.where(sound)
@@ -107,9 +104,11 @@ def report_file_backfill(
         .where("calendar_problem IS NOT NULL")
         .select("vendor", "history_start", "calendar_problem")
     )
+    paths = raw_layer.LANDED_RUNS.under_every_date(tables, taken, RUN_REPORT)
     tables.commit(
         INVALID_CALENDARS.replace(invalid),
-        raw_layer.RAW_FILES.upsert(raw_layer.raw_files(taken, downloads), taken.select(RUN_REPORT)),
+        raw_layer.land_files(tables, taken, downloads, paths),
+        raw_layer.LANDED_RUNS.note(tables, taken),
         tables.upsert_ledger("checkpoints", checkpoints, checkpoints.select(CHECKPOINT_KEY)),
         tables.upsert_ledger("ingested_files", ledger.ingested_file_rows(taken)),
     )

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from coursekeep.functions import json_values as js
 from coursekeep.functions.outcomes import is_successful_reply, size_bytes
 from coursekeep.functions.redaction import MAX_MESSAGE_LENGTH
+from coursekeep.operators.joins import hinted
 from coursekeep.operators.ledger import page_checkpoints
 from coursekeep.operators.ordering import keep_last
-from coursekeep.operators.pages import read_pages
-from coursekeep.operators.raw_layer import with_payloads
-from coursekeep.operators.sizes import spread
+from coursekeep.operators.pages import read_answers, read_pages, with_runs
+from coursekeep.operators.raw_layer import ATTEMPT, BY_DATE, LANDED_RUNS, with_payloads
+from coursekeep.operators.sizes import measured, spread
 from coursekeep.schemas import ATTEMPT_ORDER, CHECKPOINT_KEY, REQUEST
 from coursekeep.session import materialize
 from coursekeep.sources.lake import Table
@@ -20,24 +21,28 @@ from coursekeep.sources.workspace import Workspace
 from coursekeep.vendors import classroom, envelopes_of, lms, lms_schema
 from coursekeep.vendors.envelope import Envelope, by_envelope, in_domains_of
 
-ACCEPTED_PAGES = Table(
-    "accepted_pages", partition_by=("data_domain",), sort_by=("vendor", "run_id")
-)
-QUARANTINED_PAGES = Table("quarantined_pages")
+ACCEPTED_PAGES = Table("accepted_pages", (*BY_DATE, "data_domain"), sort_by=("vendor", "run_id"))
+QUARANTINED_PAGES = Table("quarantined_pages", BY_DATE)
 
 
 def payload_parse_check(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Count successful replies by shape: empty, not_utf8, not_json, object, array or scalar."""
+    """Count successful replies by shape: empty, not_utf8, not_json, object, array or scalar.
+
+    JSON that is too large or too deep for the parser still has the shape that it starts with.
+    """
     responses = Workspace(spark, input_dir, lake_dir).read("responses")
     replies = spread(responses.where(is_successful_reply()))
     payload, document = F.col("raw_payload"), F.col("document")
+    opening = F.regexp_extract(payload.cast("string"), r"\S", 0)
+    outline = F.when(opening == "{", "object").when(opening == "[", "array").otherwise("scalar")
     shape = (
         F.when(js.is_object(document), "object")
         .when(js.is_list(document), "array")
         .when(document.isNotNull(), "scalar")
         .when(F.col("size_bytes") == 0, "empty")
+        .when(js.is_beyond_limits(payload), outline)
         .when(F.is_valid_utf8(payload.cast("string")), "not_json")
         .otherwise("not_utf8")
     )
@@ -103,26 +108,27 @@ def lms_page_quarantine(
     """
     tables = Workspace(spark, input_dir, lake_dir)
     envelopes = envelopes_of("lms")
-    responses = tables.read("responses").where(in_domains_of(envelopes))
-    # The few bad pages carry their bytes along; only the good ones are joined to theirs again.
-    bad_payload = F.when(F.isnotnull("flaw"), F.col("raw_payload"))
+    responses = tables.read("responses")
     pages = materialize(
-        read_pages(responses, tables.read("feeds"), envelopes, bad_payload=bad_payload).select(
-            *REQUEST, *ATTEMPT_ORDER, "records_count", "flaw", "bad_payload"
-        )
+        read_answers(with_runs(responses, tables.read("feeds")), envelopes)
+        .where("is_json")
+        .select(*REQUEST, *ATTEMPT_ORDER, *BY_DATE, "records_count", "flaw")
     )
-    accepted = pages.where("flaw IS NULL").drop("flaw", "bad_payload")
-    quarantined = pages.where("flaw IS NOT NULL").withColumnRenamed("bad_payload", "raw_payload")
+    replies = responses.where(in_domains_of(envelopes) & is_successful_reply())
+    accepted, quarantined = pages.where("flaw IS NULL"), pages.where("flaw IS NOT NULL")
+    bad_ids = measured(quarantined.select("response_id"))
+    bad_replies = replies.join(hinted(bad_ids), "response_id", "left_semi")
     failure = {
         "status": F.lit("terminal_failed"),
         "error_message": F.col("flaw").substr(1, MAX_MESSAGE_LENGTH),
     }
     checkpoints = page_checkpoints(quarantined.withColumns(failure))
     failures = keep_last(checkpoints, CHECKPOINT_KEY, ["finished_at", "vendor"])
-    requests = pages.select(REQUEST)
+    requests = LANDED_RUNS.under_every_date(tables, pages, REQUEST)
     tables.commit(
-        ACCEPTED_PAGES.upsert(with_payloads(accepted, responses, "response_id"), requests),
-        QUARANTINED_PAGES.upsert(quarantined, requests),
+        ACCEPTED_PAGES.upsert(with_payloads(accepted.drop("flaw"), replies, ATTEMPT), requests),
+        QUARANTINED_PAGES.upsert(with_payloads(quarantined, bad_replies, ATTEMPT), requests),
+        LANDED_RUNS.note(tables, pages),
         tables.upsert_ledger("checkpoints", failures, failures.select(CHECKPOINT_KEY)),
     )
     return quarantined.select(

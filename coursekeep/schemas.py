@@ -51,6 +51,13 @@ SCHEMAS = {
         records_count BIGINT, source_key STRING, error_message STRING""",
 }
 
+# The tables that only ever grow, and the column that tells their rows apart.
+LOG_IDS = {
+    "responses": "response_id",
+    "report_downloads": "download_id",
+    "ledger_writes": "write_id",
+}
+
 # A run pulls one vendor; a chain is one paged pull within it; a request asks for one page.
 RUN = ["vendor", "run_id"]
 RUN_DOMAIN = [*RUN, "data_domain"]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
 from typing import Generic, TypeVar
 
 from pyspark.sql import SparkSession
@@ -40,8 +39,3 @@ SMALL_INPUT_BYTES = Setting("spark.coursekeep.smallInputBytes", 16 * 1024 * 1024
 
 # A key with more rows than this is hot, and is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.coursekeep.hotKeyRows", 250_000)
-
-# Jobs never read the clock: they take `now` in UTC, so that a rerun gives the same rows. These
-# are the defaults for jobs on the ledger and on loaded data; the command line passes the real time.
-LEDGER_AS_OF = datetime(2026, 3, 9, 23, 30)
-LOADS_AS_OF = datetime(2026, 3, 13, 22, 0)

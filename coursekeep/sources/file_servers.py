@@ -1,7 +1,7 @@
 """Downloading reports from the servers that ``file_servers`` names.
 
 An address is ``sftp://user@host[:port]``, which needs paramiko on the executors, or a folder or
-bucket into which the vendor delivers, as a path or URI that Arrow's file systems can open.
+bucket into which the vendor delivers, as a URI that Arrow's file systems can open.
 """
 
 from __future__ import annotations
@@ -101,7 +101,7 @@ def download_files(
 ) -> DataFrame:
     """Every attempt at each request's ``requested_path``; see ``remote.call``."""
     ship_with_tasks(__name__)
-    return call(requests, ["requested_path"], open_session, _REPLY)
+    return call(requests, "requested_path", "requested_path", open_session, _REPLY)
 
 
 @contextmanager

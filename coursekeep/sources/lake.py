@@ -1,28 +1,29 @@
-"""The output folder of all jobs: plain Spark output plus a small file that says what is current.
+"""The output folder of all jobs: Spark's partitioned output, and a pointer to what is current.
 
 ::
 
-    LAKE/<table>/batch=<id>/...     written once by Spark, never changed
-    LAKE/_versions/00000007.json    the batches that make up each table
+    LAKE/<table>/batch=<id>/<partition>/...    written once by Spark, never changed
+    LAKE/_current/00000007.json                the folders that make up each table
 
-A job writes new batches and then publishes one version file. So its tables change together or not
-at all, and a job that stops half way leaves nothing that a reader sees. Nothing is ever deleted;
-``Lake.unused_folders`` names what a storage lifecycle rule may remove.
+A job writes new folders and then the next pointer. So its tables change together or not at all,
+and a job that stops half way leaves nothing that a reader sees. Any engine can read a table from
+its ``Lake.folders``. Nothing is ever deleted; ``Lake.unused_folders`` names what may be removed.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coursekeep.operators.joins import join_on
-from coursekeep.session import NO_SUCCESS_MARKER, materialize, run_together
+from coursekeep.session import NO_SUCCESS_MARKER, run_together
 from coursekeep.sources.file_system import FileSystem
 
 JSON_OPTIONS = {
@@ -31,9 +32,8 @@ JSON_OPTIONS = {
 }
 # Raw pages take half the room with zstd that they take with the default codec.
 WRITE_OPTIONS = {"json": JSON_OPTIONS, "parquet": {"compression": "zstd"}}
-
-# The batches of a table, each with the names of its files that later batches have replaced.
-Batches = dict[str, list[str]]
+# What Spark calls the partition of null and empty values.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ConcurrentChangeError(RuntimeError):
@@ -42,7 +42,10 @@ class ConcurrentChangeError(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """How a table is laid out: folders by ``partition_by``, rows in each file by ``sort_by``."""
+    """How a table is laid out: folders by ``partition_by``, rows in each file by ``sort_by``.
+
+    A partition level is a column, or "EXPRESSION AS name" for a value that only names folders.
+    """
 
     name: str
     partition_by: tuple[str, ...] = ()
@@ -58,7 +61,10 @@ class Table:
         return Change(self, rows, whole_table=True)
 
     def upsert(self, rows: DataFrame, keys: DataFrame) -> Change:
-        """Add rows in place of the stored ones that equal a row of ``keys`` in its columns."""
+        """Add rows in place of the stored ones that equal a row of ``keys`` in its columns.
+
+        The keys must tell their partitions. Those are written anew, and no others are read.
+        """
         return Change(self, rows, outdated_keys=keys)
 
 
@@ -73,13 +79,13 @@ class Change:
 
 
 class Lake:
-    """The tables of an output folder, as of the version that was current when it was opened."""
+    """The tables of an output folder, as of the pointer that was current when it was opened."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, self.root)
-        self._version, self._tables = self._newest_version()
+        self._number, self._tables = self._newest_pointer()
 
     @property
     def table_names(self) -> list[str]:
@@ -88,106 +94,100 @@ class Lake:
     def has(self, name: str) -> bool:
         return name in self._tables
 
+    def folders(self, name: str) -> list[str]:
+        """The folders whose files, all of them, are a table."""
+        return [f"{self.root}/{name}/{folder}" for folder in self._tables[name]["folders"]]
+
     def read(self, name: str) -> DataFrame:
-        return self._scan(name, self._tables[name]["batches"]).drop("batch", "batch_file")
+        return self._scan(name, self._tables[name]["folders"])
 
-    def last_written(self, name: str) -> DataFrame:
-        """The rows that the last change of a table brought."""
-        *_, batch = self._tables[name]["batches"]
-        return self._scan(name, {batch: []}).drop("batch", "batch_file")
+    def read_partitions(self, name: str, partitions: DataFrame) -> DataFrame:
+        """The rows under some values of a table's first partition levels; no others are listed."""
+        return self._scan(name, self._folders_under(name, partitions))
 
     def commit(self, *changes: Change) -> None:
         """Apply changes to different tables at once."""
         staged = run_together(self.spark, [partial(self._stage, change) for change in changes])
         self._publish({change.table.name: entry for change, entry in zip(changes, staged)})
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many commits have added to as one batch of well-sized files."""
-        table = Table(**self._tables[name]["layout"])
-        self.commit(table.replace(self.read(name).hint("rebalance", *table.partition_by)))
-
     def unused_folders(self) -> list[str]:
-        """Batches that were replaced or never published, those of running jobs included."""
-        used = {batch for entry in self._tables.values() for batch in entry["batches"]}
-        folders = self._files.glob(f"{self.root}/*/batch=*")
-        return [folder for folder in folders if folder.rpartition("=")[2] not in used]
+        """Folders that were replaced or never published, those of running jobs included."""
+        return [
+            f"{self.root}/{name}/{folder}"
+            for name, entry in self._tables.items()
+            for folder in sorted({*self._list(name, "*", entry["levels"])} - {*entry["folders"]})
+        ]
 
     def _stage(self, change: Change) -> dict:
-        """Write the batches of a change and describe the table that they will make."""
-        table, batches = change.table, {}
+        """Write the folders of a change and describe the table that they will make."""
+        table, rows, kept = change.table, change.rows, []
         if self.has(table.name) and not change.whole_table:
-            batches = self._tables[table.name]["batches"]
-            if change.outdated_keys is not None:
-                batches = self._without_keys(table, batches, change.outdated_keys)
+            kept, keys = self._tables[table.name]["folders"], change.outdated_keys
+            if keys is not None:
+                touched = self._folders_under(table.name, keys.selectExpr(*table.partition_by))
+                kept = {*kept} - {*touched}
+                rest = join_on(self._scan(table.name, touched), keys, keys.columns, "left_anti")
+                rows = rows.unionByName(rest) if touched else rows
         return {
-            "layout": asdict(table),
+            "format": table.file_format,
             "schema": change.rows.schema.jsonValue(),
-            "batches": {**batches, self._write_batch(table, change.rows): []},
+            "levels": len(table.partition_by),
+            "folders": sorted([*kept, *self._write_batch(table, rows)]),
         }
 
-    def _without_keys(self, table: Table, batches: Batches, keys: DataFrame) -> Batches:
-        """Copy only the files that hold any of the keys; finding them reads key columns alone.
-
-        One row per file is collected, which is no more than the listing that any scan keeps.
-        """
-        stored, keys = self._scan(table.name, batches), materialize(keys.distinct())
-        files = (
-            join_on(stored, keys.withColumn("outdated", F.lit(True)), keys.columns, "left")
-            .groupBy("batch", "batch_file")
-            .agg(F.bool_or("outdated").alias("touched"))
-            .collect()
-        )
-        kept = {file.batch: list(batches[file.batch]) for file in files if not file.touched}
-        touched = [file for file in files if file.touched]
-        for file in touched:
-            if file.batch in kept:
-                kept[file.batch].append(file.batch_file)
-        if touched:
-            copied = stored.where(F.col("batch_file").isin([file.batch_file for file in touched]))
-            kept[self._write_batch(table, self._rest_of(copied, keys))] = []
-        return kept
-
-    @staticmethod
-    def _rest_of(stored: DataFrame, keys: DataFrame) -> DataFrame:
-        return join_on(stored.drop("batch", "batch_file"), keys, keys.columns, "left_anti")
-
-    def _write_batch(self, table: Table, rows: DataFrame) -> str:
-        batch = uuid.uuid4().hex
+    def _write_batch(self, table: Table, rows: DataFrame) -> list[str]:
+        """Write rows to new folders, and return those."""
+        levels = {level.split(" AS ")[-1]: F.expr(level) for level in table.partition_by}
+        batch, rows = uuid.uuid4().hex, rows.withColumns(levels)
         if table.sort_by:
-            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
+            rows = rows.sortWithinPartitions(*levels, *table.sort_by)
         options = {**WRITE_OPTIONS[table.file_format], **NO_SUCCESS_MARKER}
         writer = rows.write.format(table.file_format).options(**options)
-        writer.partitionBy(*table.partition_by).save(f"{self.root}/{table.name}/batch={batch}")
-        return batch
-
-    def _scan(self, name: str, batches: Batches) -> DataFrame:
-        """The rows of some batches, with the ``batch`` and ``batch_file`` that hold each."""
-        entry, folder = self._tables[name], f"{self.root}/{name}"
-        schema = StructType.fromJson(entry["schema"]).add("batch", "string")
-        rows = self.spark.read.load(
-            [f"{folder}/batch={batch}" for batch in batches],
-            format=entry["layout"]["file_format"],
-            schema=schema,
-            basePath=folder,
+        writer.partitionBy(*levels).save(f"{self.root}/{table.name}/batch={batch}")
+        return self._list(table.name, batch, len(levels))
+
+    def _list(self, name: str, batch: str, levels: int) -> list[str]:
+        found = self._files.glob(f"{self.root}/{name}/batch={batch}" + "/*=*" * levels)
+        return ["/".join(folder.split("/")[-1 - levels :]) for folder in found]
+
+    def _folders_under(self, name: str, partitions: DataFrame) -> list[str]:
+        """A table's folders whose first levels have the values of some row."""
+
+        def values_of(folder: str) -> tuple[str, ...]:
+            levels = folder.split("/")[1 : 1 + len(partitions.columns)]
+            return tuple(unquote(level.partition("=")[2]) for level in levels)
+
+        wanted = {
+            tuple(_NO_VALUE if value in (None, "") else str(value) for value in partition)
+            for partition in partitions.distinct().collect()
+        }
+        return [folder for folder in self._tables[name]["folders"] if values_of(folder) in wanted]
+
+    def _scan(self, name: str, folders: list[str]) -> DataFrame:
+        entry, base = self._tables[name], f"{self.root}/{name}"
+        schema = StructType.fromJson(entry["schema"])
+        return self.spark.read.load(
+            [f"{base}/{folder}" for folder in folders],
+            format=entry["format"],
+            schema=StructType([*schema]).add("batch", "string"),
+            basePath=base,
             **JSON_OPTIONS,
-        ).selectExpr(*schema.names, "_metadata.file_name AS batch_file")
-        replaced = [file for files in batches.values() for file in files]
-        return rows.where(~F.col("batch_file").isin(replaced)) if replaced else rows
+        ).select(schema.names)
 
-    def _newest_version(self) -> tuple[int, dict]:
-        path = self._files.last(f"{self.root}/_versions/*.json")
-        content = json.loads(self._files.read(path)) if path else {"version": 0, "tables": {}}
-        return content["version"], content["tables"]
+    def _newest_pointer(self) -> tuple[int, dict]:
+        path = self._files.last(f"{self.root}/_current/*.json")
+        content = json.loads(self._files.read(path)) if path else {"number": 0, "tables": {}}
+        return content["number"], content["tables"]
 
     def _publish(self, changed: dict[str, dict]) -> None:
-        """Create the next version file. Jobs that changed other tables meanwhile don't matter."""
+        """Create the next pointer. Jobs that changed other tables meanwhile don't matter."""
         while True:
-            version = self._version + 1
-            content = json.dumps({"version": version, "tables": {**self._tables, **changed}})
-            if self._files.create(f"{self.root}/_versions/{version:08d}.json", content):
-                self._version, self._tables = version, json.loads(content)["tables"]
+            number = self._number + 1
+            content = json.dumps({"number": number, "tables": {**self._tables, **changed}})
+            if self._files.create(f"{self.root}/_current/{number:08d}.json", content):
+                self._number, self._tables = number, json.loads(content)["tables"]
                 return
-            version, tables = self._newest_version()
+            number, tables = self._newest_pointer()
             if clashes := [name for name in changed if tables.get(name) != self._tables.get(name)]:
                 raise ConcurrentChangeError(f"Changed by another job: {', '.join(clashes)}")
-            self._version, self._tables = version, tables
+            self._number, self._tables = number, tables

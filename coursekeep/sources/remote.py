@@ -8,7 +8,7 @@ from __future__ import annotations
 import random
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import closing
 from functools import partial
 from itertools import groupby
@@ -57,14 +57,16 @@ class Session(ABC):
 
 def call(
     requests: DataFrame,
-    lane_by: Sequence[str],
+    lane_by: str,
+    order_by: str,
     open_session: Callable[[dict], Session],
     reply_schema: str,
 ) -> DataFrame:
     """One row per attempt: its request, its reply, ``attempt``, ``is_answer`` and ``tried_at``.
 
     Requests carry their vendor's settings and secrets in the struct ``account``, which is dropped.
-    A hash of ``lane_by`` deals each account's requests out to at most max_concurrency tasks.
+    A hash of ``lane_by`` deals each account's requests out to at most max_concurrency tasks, which
+    send those that share it by ``order_by``. A request that a session holds back has no attempt.
     ``tried_at`` is the executor's clock in epoch microseconds.
     """
     ship_with_tasks(__name__)
@@ -73,8 +75,8 @@ def call(
     lanes = F.greatest(F.coalesce("account.max_concurrency", F.lit(DEFAULT_CONCURRENCY)), F.lit(1))
     tasks = requests.sparkSession.sparkContext.defaultParallelism
     return (
-        requests.repartition(tasks, "vendor", F.pmod(F.xxhash64(*lane_by), lanes))
-        .sortWithinPartitions("vendor")
+        requests.repartition(tasks, "vendor", F.pmod(F.xxhash64(lane_by), lanes))
+        .sortWithinPartitions("vendor", lane_by, order_by)
         .mapInArrow(partial(_in_batches, open_session, to_arrow_schema(schema)), schema)
     )
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import json
+import re
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
@@ -17,10 +18,12 @@ from pyspark.sql import DataFrame
 from coursekeep.session import ship_with_tasks
 from coursekeep.sources.remote import MAX_RETRIES, TIMEOUT_SECONDS, Session, call
 
-# A task serves other accounts too, so a server that asks for a longer wait is left to the next run.
+# A task serves other accounts too. So an account whose server asks for a longer wait than this gets
+# no more requests, and what it still owes is left to the next run.
 MAX_RETRY_AFTER_SECONDS = 900
 
-_REPLY = "http_status INT, error_kind STRING, error_text STRING, raw_payload BINARY"
+_REPLY = """http_status INT, error_kind STRING, error_text STRING, raw_payload BINARY,
+    retry_after DOUBLE"""
 
 
 @dataclass(frozen=True)
@@ -33,16 +36,23 @@ class Reply:
     error_text: str | None = None
     retry_after: float | None = None
 
+    @property
+    def defers_account(self) -> bool:
+        return (self.retry_after or 0) > MAX_RETRY_AFTER_SECONDS
+
     @property
     def is_transient(self) -> bool:
-        if (self.retry_after or 0) > MAX_RETRY_AFTER_SECONDS:
+        if self.defers_account:
             return False
         status = self.http_status or 0
         return status == 429 or status >= 500 or self.error_kind in ("timeout", "network")
 
 
 class WebSession(Session):
-    """Requests that share a token. Each is retried, and after a 401 gets one new token."""
+    """Requests that share a token. Each is retried, and after a 401 gets one new token.
+
+    A request with an ``only_after`` pattern is held back unless the reply before it matches that.
+    """
 
     def __init__(self, account: dict) -> None:
         super().__init__(account)
@@ -50,11 +60,17 @@ class WebSession(Session):
         # Once credentials are refused they are not sent again, or the account might get locked.
         self._refusal: Reply | None = None
         self._opener: OpenerDirector | None = None
+        self._last_payload: bytes | None = None
+        self._is_deferred = False
 
     def attempts(self, request: dict) -> Iterator[dict]:
+        before, self._last_payload = self._last_payload or b"", None
+        if self._is_deferred or not re.search(request.get("only_after", "").encode(), before):
+            return
         retries, may_renew = 0, True
         while True:
             reply = self._attempt(request)
+            self._last_payload, self._is_deferred = reply.raw_payload, reply.defers_account
             yield asdict(reply)
             if reply.http_status == 401 and self._token and may_renew:
                 self._token, may_renew = None, False
@@ -137,10 +153,9 @@ class WebSession(Session):
 def send_requests(
     requests: DataFrame, open_session: Callable[[dict], WebSession] = WebSession
 ) -> DataFrame:
-    """Every attempt at some page requests; see ``remote.call``."""
+    """Every attempt at some requests, those of a ``pull`` by ``place``; see ``remote.call``."""
     ship_with_tasks(__name__)
-    lane_by = ["data_domain", "course_id", "request_parameters"]
-    return call(requests, lane_by, open_session, _REPLY)
+    return call(requests, "pull", "place", open_session, _REPLY)
 
 
 def token_in(payload: bytes) -> str | None:

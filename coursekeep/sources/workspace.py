@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coursekeep.schemas import SCHEMAS
+from coursekeep.schemas import LOG_IDS, SCHEMAS
 from coursekeep.session import new_folder
-from coursekeep.sources.lake import Change, ConcurrentChangeError, Lake, Table
+from coursekeep.sources.file_system import FileSystem
+from coursekeep.sources.lake import WRITE_OPTIONS, Change, ConcurrentChangeError, Lake, Table
 
 COMMIT_ATTEMPTS = 5
 # A stream works through a backlog in batches of this size, so that a restart loses little.
@@ -22,6 +25,7 @@ class Workspace:
 
     A table is read from the lake once the lake holds it, and from the input folder until then. So
     an existing ledger seeds the lake on first use, and each job sees what earlier jobs committed.
+    A log is only ever added to: it is the input folder's rows and those in ``LAKE/<log>.parquet``.
     Without ``lake_dir`` a job writes to a new lake in the session's shared folder.
     """
 
@@ -40,19 +44,32 @@ class Workspace:
         self.lake = Lake(self.spark, self.lake.root)
 
     def read(self, name: str) -> DataFrame:
-        """The current state of a table."""
-        stored = self.stored(name)
-        return self.read_input(name) if stored is None else stored
+        """The current state of a table or log."""
+        current = self._current(name)
+        return self.read_input(name) if current is None else current
 
     def read_or_empty(self, name: str) -> DataFrame:
-        """The current state of a ledger table that may not exist yet."""
-        stored = self.stored(name)
-        return self.read_input_or_empty(name) if stored is None else stored
+        """The current state of a table or log that may not exist yet."""
+        current = self._current(name)
+        return self.read_input_or_empty(name) if current is None else current
+
+    def _current(self, name: str) -> DataFrame | None:
+        if name not in LOG_IDS or not self._lake_dir:
+            return self.stored(name)
+        folder = self.log_folder(name)
+        if not FileSystem(self.spark, folder).glob(folder):
+            return None
+        added = self.spark.read.schema(SCHEMAS[name]).parquet(folder, recursiveFileLookup=True)
+        return self.read_input_or_empty(name).unionByName(added)
 
     def stored(self, name: str) -> DataFrame | None:
         """A table of the lake, if the lake holds it."""
         return self.lake.read(name) if self._lake_dir and self.lake.has(name) else None
 
+    def stored_partitions(self, name: str, partitions: DataFrame) -> DataFrame | None:
+        """Some partitions of a table, if the lake holds the table; see ``Lake.read_partitions``."""
+        return self.lake.read_partitions(name, partitions) if self.lake.has(name) else None
+
     def read_input(self, name: str) -> DataFrame:
         """A table of the input folder, read with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.input_dir}/{name}.parquet")
@@ -69,7 +86,7 @@ class Workspace:
         return self.spark.read.schema(SCHEMAS[name]).parquet()
 
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table of the input folder as a stream of the files that arrive in it."""
+        """A log as a stream of the files that arrive in the input folder and in the lake."""
         # By default Spark would ignore a file that arrives with a time stamp over a week old.
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
@@ -77,8 +94,21 @@ class Workspace:
         else:
             cores = self.spark.sparkContext.defaultParallelism
             reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
-        # As a pattern the path may name a single file as well as a folder.
-        return reader.parquet(f"{self.input_dir}/{{{name}.parquet}}")
+        # As a pattern the path may name a single file, a folder, or nothing yet.
+        given = reader.parquet(f"{self.input_dir}/{{{name}.parquet}}")
+        return given.unionByName(reader.parquet(f"{self.log_folder(name)}/*"))
+
+    def log_folder(self, name: str) -> str:
+        return f"{self.lake.root}/{name}.parquet"
+
+    def last_log_id(self, name: str) -> int:
+        """The greatest id in a log, or 0."""
+        return self.read_or_empty(name).agg(F.max(LOG_IDS[name])).first()[0] or 0
+
+    def append_to_log(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a log, in a folder of their own so that writers never meet."""
+        writer = rows.to(self.empty(name).schema).write.options(**WRITE_OPTIONS["parquet"])
+        writer.parquet(f"{self.log_folder(name)}/{uuid.uuid4().hex}")
 
     def upsert_ledger(self, name: str, rows: DataFrame, keys: DataFrame | None = None) -> Change:
         """A change that adds rows to a ledger table, in place of those with some keys if given."""

@@ -1,5 +1,7 @@
-"""Jobs that follow an input table as its files arrive and keep tables of the lake current.
+"""Jobs that follow a log as its files arrive and keep tables of the lake current.
 
 No job has a watermark, so nothing is dropped for being late. Every micro-batch is one commit, and
-applying a batch twice changes nothing, so a restart neither loses nor repeats anything.
+applying a batch twice changes nothing, so a restart neither loses nor repeats anything. What a
+job must remember lies in dated partitions of the lake, of which a batch opens only those that its
+rows belong to; Spark's state store, which could never forget anything, holds nothing.
 """

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursekeep.functions.common import is_true, quotient
+from coursekeep.functions.common import is_true
 from coursekeep.functions.outcomes import is_successful_reply, size_bytes
 from coursekeep.sources.lake import Table
 from coursekeep.sources.workspace import Workspace
 from coursekeep.streaming.runner import Rollup, follow
 
-FETCH_HEALTH = Table("fetch_health")
+FETCH_HEALTH = Table("fetch_health", ("to_date(window_start) AS day", "hour(window_start) AS hour"))
 WINDOW = ["vendor", "window_start"]
-# Attempts are remembered in sets of at most this many neighbouring ids. Unlike a stream's
-# dropDuplicates, sets merge copies before the shuffle.
-IDS_PER_SET = 256
 
 
 def stream_fetch_health(
@@ -36,18 +33,13 @@ def stream_fetch_health(
         "payload_bytes": size_bytes(),
     }
     amounts = (amount.cast("bigint").alias(name) for name, amount in measures.items())
-    id_sets = (
-        tables.read_stream("responses", files_per_batch)
-        .withColumn("window_start", F.window("fetched_at", "5 minutes")["start"])
-        .groupBy(*WINDOW, quotient("response_id", IDS_PER_SET).alias("id_set"))
-        .agg(F.collect_set(F.struct("response_id", *amounts)).alias("seen"))
-        .withColumns({name: _array_sum(F.col("seen")[name]) for name in measures})
-        .drop("seen")
-    )
-    sums = [F.sum(name).alias(name) for name in measures]
-    health = Rollup(FETCH_HEALTH, WINDOW, ["id_set"], sums)
-    return follow(tables, id_sets, health.apply, FETCH_HEALTH, interval)
-
-
-def _array_sum(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)
+    window_start = F.window("fetched_at", "5 minutes")["start"].alias("window_start")
+    responses = tables.read_stream("responses", files_per_batch)
+    attempts = responses.select("vendor", window_start, "response_id", *amounts)
+    once, sums = ([total(name).alias(name) for name in measures] for total in (F.max, F.sum))
+    health = Rollup(FETCH_HEALTH, WINDOW, ["response_id"], once, sums)
+
+    def count(tables: Workspace, batch: DataFrame, _number: int) -> None:
+        tables.commit(*health.changes(tables, batch))
+
+    return follow(tables, attempts, count, FETCH_HEALTH, interval)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursekeep.functions.outcomes import checksum, size_bytes
 from coursekeep.operators import raw_layer
-from coursekeep.operators.joins import lookup
+from coursekeep.operators.joins import join_on, lookup, union_all
 from coursekeep.operators.ordering import keep_last
-from coursekeep.operators.pages import inspect
-from coursekeep.operators.sizes import spread
-from coursekeep.schemas import ATTEMPT_ORDER, REQUEST, RUN_DOMAIN
+from coursekeep.operators.pages import Attempts
+from coursekeep.operators.raw_layer import BY_DATE
+from coursekeep.operators.run_dates import RunDates
+from coursekeep.schemas import ATTEMPT_ORDER, REQUEST, RUN, RUN_DOMAIN
 from coursekeep.session import materialize
 from coursekeep.sources.lake import Table
 from coursekeep.sources.workspace import Workspace
@@ -19,11 +19,13 @@ from coursekeep.streaming.runner import follow
 from coursekeep.vendors import ENVELOPES
 
 # A late attempt can move a run's ingestion date, so these pages are kept apart from `raw_pages`.
-LIVE_PAGES = Table("live_pages", sort_by=tuple(REQUEST))
+# They lie by the number of the batch of their arrival, which only a replaced page writes anew.
+LIVE_PAGES = Table("live_pages", ("arrival",), sort_by=tuple(REQUEST))
 # Each request's last attempt so far, without its bytes; late attempts compete with these.
-LIVE_ANSWERS = Table("live_answers")
-LIVE_PAGE_TOTALS = Table("live_page_totals")
-REJECTED_ATTEMPTS = Table("rejected_attempts")
+LIVE_ANSWERS = Table("live_answers", BY_DATE)
+LIVE_PAGE_TOTALS = Table("live_page_totals", BY_DATE)
+REJECTED_ATTEMPTS = Table("rejected_attempts", BY_DATE)
+LIVE_RUNS = RunDates("live_runs", RUN)
 
 
 def stream_page_landing(
@@ -41,23 +43,29 @@ def stream_page_landing(
     """
     tables = Workspace(spark, input_dir, lake_dir)
     responses = tables.read_stream("responses", files_per_batch)
-    return follow(tables, responses, _land, LIVE_PAGE_TOTALS, interval)
+    return follow(tables, responses, _land, LIVE_PAGE_TOTALS, interval).drop(*BY_DATE)
 
 
-def _land(tables: Workspace, responses: DataFrame) -> None:
-    arrived = materialize(_inspected(responses, tables.read("feeds")))
-    domains = arrived.select(RUN_DOMAIN).distinct()
+def _land(tables: Workspace, responses: DataFrame, number: int) -> None:
+    inspected = materialize(_inspected(responses, tables.read("feeds")))
+    arrived = LIVE_RUNS.dated(tables, inspected, "fetched_at").withColumn("arrival", F.lit(number))
+    domain = [*RUN_DOMAIN, *BY_DATE]
+    domains = materialize(arrived.select(domain).distinct())
     candidates = arrived.withColumn("is_stored", F.lit(False))
-    if (stored := tables.stored(LIVE_ANSWERS.name)) is not None:
-        same_domains = lookup(stored, domains, RUN_DOMAIN, salt_by=["response_id"])
-        candidates = candidates.unionByName(same_domains.withColumn("is_stored", F.lit(True)))
+    stored = tables.stored_partitions(LIVE_ANSWERS.name, domains.select(*BY_DATE))
+    if stored is not None:
+        same_domains = lookup(stored, domains, domain, salt_by=["response_id"])
+        candidates = union_all(candidates, same_domains.withColumn("is_stored", F.lit(True)))
     answers = materialize(keep_last(candidates, REQUEST, [*ATTEMPT_ORDER, "is_stored"]))
 
-    changed = answers.where("NOT is_stored").drop("is_stored")
-    landing = changed.where("storable").select(*REQUEST, *ATTEMPT_ORDER, "records_count")
-    pages = raw_layer.with_payloads(landing, responses, "response_id")
+    changed = answers.where("NOT is_stored").drop("is_stored", "unread_payload")
+    landing = changed.where("storable").select(
+        *REQUEST, *ATTEMPT_ORDER, "arrival", "records_count", "sha256"
+    )
+    pages = raw_layer.with_payloads(landing, responses, raw_layer.ATTEMPT)
+    replaced = join_on(candidates.where("is_stored AND storable"), changed, REQUEST, "left_semi")
     landed = answers.where("storable")
-    totals = landed.groupBy(RUN_DOMAIN).agg(
+    totals = landed.groupBy(domain).agg(
         F.count("*").alias("pages"),
         F.sum("records_count").alias("records_count"),
         F.sum("size_bytes").alias("size_bytes"),
@@ -66,18 +74,20 @@ def _land(tables: Workspace, responses: DataFrame) -> None:
     lost = candidates.where("storable OR NOT is_stored").join(landed, "response_id", "left_anti")
     rejected = raw_layer.rejections(lost).distinct()
     tables.commit(
-        LIVE_PAGES.upsert(pages.withColumn("sha256", checksum()), changed.select(REQUEST)),
-        LIVE_ANSWERS.upsert(changed, changed.select(REQUEST)),
+        LIVE_PAGES.upsert(pages, replaced.select(*REQUEST, "arrival")),
+        LIVE_ANSWERS.upsert(changed, changed.select(*REQUEST, *BY_DATE)),
         LIVE_PAGE_TOTALS.upsert(totals, domains),
-        REJECTED_ATTEMPTS.upsert(rejected, rejected.select("response_id")),
+        REJECTED_ATTEMPTS.upsert(rejected, rejected.select("response_id", *BY_DATE)),
+        LIVE_RUNS.note(tables, domains),
     )
 
 
 def _inspected(responses: DataFrame, feeds: DataFrame) -> DataFrame:
-    kinds = feeds.select("vendor", "kind")
-    attempts = lookup(responses, kinds, ["vendor"], salt_by=["response_id"], how="left")
+    facts = raw_layer.landing_facts()
     return (
-        inspect(spread(attempts), ENVELOPES, size_bytes=size_bytes(), reason=raw_layer.rejection())
-        .select(*REQUEST, *ATTEMPT_ORDER, "storable", "reason", "records_count", "size_bytes")
+        Attempts(responses, feeds.select("vendor", "kind"), ["vendor"], how="left")
+        .inspect(ENVELOPES, **facts)
+        .withColumn("reason", raw_layer.rejection())
+        .select(*REQUEST, *ATTEMPT_ORDER, "storable", "reason", "records_count", *facts)
         .distinct()
     )

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from coursekeep.functions.times import local_date
 from coursekeep.operators import ledger, raw_layer
 from coursekeep.operators.calendars import ingested_paths
 from coursekeep.operators.downloads import check_downloads
 from coursekeep.operators.ordering import keep_first
+from coursekeep.operators.raw_layer import LANDED_RUNS
 from coursekeep.operators.sizes import measured
-from coursekeep.schemas import DOWNLOAD_ORDER, REPORT, RUN_REPORT
+from coursekeep.schemas import DOWNLOAD_ORDER, REPORT, RUN, RUN_REPORT
 from coursekeep.session import materialize
-from coursekeep.settings import TIME_ZONE
+from coursekeep.sources.lake import Table
 from coursekeep.sources.workspace import Workspace
 from coursekeep.streaming.runner import follow
 
+# The files that this stream has taken; other jobs store theirs in ``raw_files`` too.
+STREAMED_FILES = Table("streamed_files")
+
 
 def stream_report_files(
     spark: SparkSession,
@@ -26,29 +28,29 @@ def stream_report_files(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Store each path's first sound download, unless it was taken in; returns the stored files.
+    """Store each path's first sound download, unless it was taken in; returns the files taken.
 
     ``ingested_files`` is the stream's memory, so batch loads and the stream never take the same
     path twice between them. Unsound downloads are set aside and block nothing.
     """
     tables = Workspace(spark, input_dir, lake_dir)
     downloads = tables.read_stream("report_downloads", files_per_batch)
-    files = follow(tables, downloads, _take_in, raw_layer.RAW_FILES, interval)
-    return files.select(*REPORT, "file_name", "download_id", "file_size", "sha256")
+    return follow(tables, downloads, _take_in, STREAMED_FILES, interval)
 
 
-def _take_in(tables: Workspace, downloads: DataFrame) -> None:
-    checked = measured(check_downloads(downloads))
+def _take_in(tables: Workspace, downloads: DataFrame, _number: int) -> None:
+    checked = LANDED_RUNS.dated(tables, measured(check_downloads(downloads)), "downloaded_at")
     known = ingested_paths(tables.read_or_empty("ingested_files"))
-    today = local_date(F.col("downloaded_at"), TIME_ZONE.get(tables.spark))
-    taken = materialize(
-        keep_first(checked.where("sound"), REPORT, DOWNLOAD_ORDER)
-        .join(known, REPORT, "left_anti")
-        .withColumn("ingestion_date", today)
-    )
+    firsts = keep_first(checked.where("sound"), REPORT, DOWNLOAD_ORDER)
+    taken = materialize(firsts.join(known, REPORT, "left_anti"))
+    paths = LANDED_RUNS.under_every_date(tables, taken, RUN_REPORT)
     rejected = raw_layer.rejected_downloads(checked).distinct()
+    rejected_ids = LANDED_RUNS.under_every_date(tables, rejected, [*RUN, "download_id"])
+    listed = taken.select(*REPORT, "file_name", "download_id", "file_size", "sha256")
     tables.commit(
-        raw_layer.RAW_FILES.upsert(raw_layer.raw_files(taken, downloads), taken.select(RUN_REPORT)),
+        raw_layer.land_files(tables, taken, downloads, paths),
+        STREAMED_FILES.append(listed),
         tables.upsert_ledger("ingested_files", ledger.ingested_file_rows(taken)),
-        raw_layer.REJECTED_DOWNLOADS.upsert(rejected, rejected.select("download_id")),
+        raw_layer.REJECTED_DOWNLOADS.upsert(rejected, rejected_ids),
+        LANDED_RUNS.note(tables, checked),
     )

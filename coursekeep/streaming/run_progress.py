@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from coursekeep.functions.common import sum_if
 from coursekeep.operators.ledger_writes import OPERATIONS, is_op, is_write, stamped
+from coursekeep.operators.run_dates import RunDates
 from coursekeep.schemas import WRITE_ORDER
 from coursekeep.sources.lake import Table
 from coursekeep.sources.workspace import Workspace
 from coursekeep.streaming.runner import Rollup, follow
 
-RUN_PROGRESS = Table("run_progress")
+# A run's rows stay under the date of the first writes that the stream saw of it.
+RUN_PROGRESS = Table("run_progress", ("ingestion_date",))
+FOLLOWED_RUNS = RunDates("run_progress_dates", ["run_id"])
 
 
 def stream_run_progress(
@@ -35,28 +38,34 @@ def stream_run_progress(
         "course_id": F.when(is_page, F.coalesce("course_id", F.lit(""))),
         "page_offset": F.when(is_page, F.col("page_offset")),
     }
-    slots = (
+    writes = (
         tables.read_stream("ledger_writes", files_per_batch)
         .where(is_write())
-        .withColumns(slot)
-        .groupBy("run_id", *slot)
-        .agg(
-            F.max(F.struct(*WRITE_ORDER, "op", "status", "records_count")).alias("last"),
-            F.min(stamped("start_run", "vendor")).alias("start"),
+        .select(
+            "run_id",
+            *(value.alias(name) for name, value in slot.items()),
+            F.struct(*WRITE_ORDER, "op", "status", "records_count").alias("last"),
+            stamped("start_run", "vendor").alias("start"),
         )
-        .select("run_id", *slot, "last.*", "start")
     )
-    progress = Rollup(RUN_PROGRESS, ["run_id"], list(slot), _progress_columns())
-    return follow(tables, slots, progress.apply, RUN_PROGRESS, interval)
+    merges = [F.max("last").alias("last"), F.min("start").alias("start")]
+    progress = Rollup(RUN_PROGRESS, ["run_id", "ingestion_date"], list(slot), merges, _totals())
 
+    def update(tables: Workspace, batch: DataFrame, _number: int) -> None:
+        dated = FOLLOWED_RUNS.dated(tables, batch, "last.written_at")
+        tables.commit(*progress.changes(tables, dated), FOLLOWED_RUNS.note(tables, dated))
 
-def _progress_columns() -> list[Column]:
-    last_status = F.max(F.when(is_op("finish_run"), F.col("status")))
+    return follow(tables, writes, update, RUN_PROGRESS, interval).drop("ingestion_date")
+
+
+def _totals() -> list[Column]:
+    operation = F.col("last.op")
+    last_status = F.max(F.when(operation == "finish_run", F.col("last.status")))
     return [
         F.min("start")["vendor"].alias("vendor"),
         F.coalesce(last_status, F.lit("running")).alias("status"),
-        F.count_if(is_op("page_completed")).alias("pages_completed"),
-        F.count_if(is_op("page_failed")).alias("pages_failed"),
-        sum_if(is_op("page_completed"), "records_count").alias("records_count"),
-        F.max("written_at").alias("last_written_at"),
+        F.count_if(operation == "page_completed").alias("pages_completed"),
+        F.count_if(operation == "page_failed").alias("pages_failed"),
+        sum_if(operation == "page_completed", "last.records_count").alias("records_count"),
+        F.max("last.written_at").alias("last_written_at"),
     ]

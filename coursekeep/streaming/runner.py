@@ -7,16 +7,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
-from coursekeep.operators.joins import join_on, lookup
+from coursekeep.operators.joins import lookup
 from coursekeep.session import materialize, short_lived_steps
-from coursekeep.sources.lake import Table
+from coursekeep.sources.lake import Change, Table
 from coursekeep.sources.workspace import Workspace
 
 
 def follow(
     tables: Workspace,
     stream: DataFrame,
-    apply_batch: Callable[[Workspace, DataFrame], None],
+    apply_batch: Callable[[Workspace, DataFrame, int], None],
     result: Table,
     interval: str | None,
 ) -> DataFrame:
@@ -26,50 +26,48 @@ def follow(
     it runs until it is stopped. Its progress is kept in the lake, where the next call resumes it.
     """
 
-    def apply_on_newest(batch: DataFrame, _batch_id: int) -> None:
+    def apply_on_newest(batch: DataFrame, number: int) -> None:
         tables.refresh()
         with short_lived_steps(tables.spark):
-            apply_batch(tables, batch)
+            apply_batch(tables, batch, number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{tables.lake.root}/_streams/{result.name}")
-        .trigger(**trigger)
-        .foreachBatch(apply_on_newest)
-        .start()
-    )
+    writer = stream.writeStream.trigger(**trigger).foreachBatch(apply_on_newest)
+    query = writer.start(checkpointLocation=f"{tables.lake.root}/_streams/{result.name}")
     try:
         query.awaitTermination()
     finally:
         query.stop()
     if not tables.lake.has(result.name):
-        apply_batch(tables, tables.spark.createDataFrame([], stream.schema).limit(0))
+        apply_batch(tables, tables.spark.createDataFrame([], stream.schema).limit(0), 0)
     return tables.lake.read(result.name)
 
 
 @dataclass(frozen=True)
 class Rollup:
-    """Totals per group, over a streaming aggregate that has many small parts per group.
+    """Totals per group over many small parts, whose rows may come in any order and many times.
 
-    State per part spreads a hot group over all tasks. Spark can't aggregate a stream twice without
-    a watermark, so the parts are kept in the lake, and each batch adds up the groups it touched.
+    ``merges`` reduce the rows of a part, such as a page's writes, to one row with the same columns.
+    That spreads a hot group over all tasks. Parts are stored in the partitions of their totals.
     """
 
     totals: Table
     group_key: list[str]
     part_key: list[str]
+    merges: list[Column]
     aggregates: list[Column]
 
-    def apply(self, tables: Workspace, batch: DataFrame) -> None:
-        parts_table = Table(f"{self.totals.name}_parts", sort_by=tuple(self.group_key))
-        key = self.group_key + self.part_key
-        parts = changed = materialize(batch)
-        groups = changed.select(self.group_key).distinct()
-        if (stored := tables.stored(parts_table.name)) is not None:
+    def changes(self, tables: Workspace, rows: DataFrame) -> list[Change]:
+        """Merge a batch's rows into their parts, and add up the groups that it touched."""
+        parts_table = Table(f"{self.totals.name}_parts", self.totals.partition_by)
+        parts = self._merged(rows)
+        groups = parts.select(self.group_key).distinct()
+        partitions = groups.selectExpr(*parts_table.partition_by)
+        if (stored := tables.stored_partitions(parts_table.name, partitions)) is not None:
             same_groups = lookup(stored, groups, self.group_key, salt_by=self.part_key)
-            parts = changed.unionByName(join_on(same_groups, changed, key, "left_anti"))
-        tables.commit(
-            parts_table.upsert(changed, changed.select(key)),
-            self.totals.upsert(parts.groupBy(self.group_key).agg(*self.aggregates), groups),
-        )
+            parts = self._merged(parts.unionByName(same_groups))
+        totals = parts.groupBy(self.group_key).agg(*self.aggregates)
+        return [parts_table.upsert(parts, groups), self.totals.upsert(totals, groups)]
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows.groupBy(*self.group_key, *self.part_key).agg(*self.merges))

@@ -20,6 +20,7 @@ class Catalog(Envelope):
     first_offset = 0
     list_paths = ("list",)
     ends_at_total = True
+    filter_names = ("startDate",)
     fields = {
         "course_id": id_field("id"),
         "title": field("title"),

@@ -54,16 +54,23 @@ class TrainingData(Envelope):
         students = at("data.studentList", f"ARRAY<{element_type}>")
         return F.when(js.boolean(at("success")), F.concat(classes, students))
 
+    def findings(self) -> dict[str, Column]:
+        return {"classes": F.array_size(at("data.classList", f"ARRAY<{js.UNREAD}>"))}
+
     def flaw(self) -> Column:
         return F.when(~F.col("has_list"), "success is not true or a list is missing")
 
     def keeps_ill_formed(self) -> Column:
         return F.lit(True)
 
+    def record_id(self, record: Column, position: Column) -> Column:
+        is_class = position < F.col("classes")
+        id_value = F.when(is_class, js.member(record, "classId"))
+        return js.identifier(id_value.otherwise(js.member(record, "studentId")))
+
     def class_count(self) -> Column:
         """How many of a well-formed page's records are classes; 0 for any other row."""
-        classes = at("data.classList", f"ARRAY<{js.UNREAD}>")
-        return F.when(self.applies & F.col("well_formed"), F.size(classes)).otherwise(0)
+        return F.when(self.applies & F.col("well_formed"), self.findings()["classes"]).otherwise(0)
 
 
 TRAINING_DATA = TrainingData()

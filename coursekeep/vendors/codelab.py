@@ -26,6 +26,7 @@ class Catalog(Envelope):
 class History(Envelope):
     kind, data_domain = "codelab", "learning_history"
     list_paths = ("events", "data")
+    filter_names = ("contentType", "eventType", "from", "to")
     fields = {
         "record_id": id_field("id"),
         "user_id": id_field("userId"),
@@ -38,11 +39,14 @@ class History(Envelope):
     def request_parameters(self) -> dict[str, Column]:
         return {"page": F.col("page_offset"), "pageSize": F.col("page_size")}
 
+    def findings(self) -> dict[str, Column]:
+        return {"says_more": F.col("page_offset") < self.declared_last_offset()}
+
     def flaw(self) -> Column:
         return F.when(~is_true(self.declared_last_offset() >= 0), "meta.numberOfPages is no count")
 
     def next_offset(self) -> Column:
-        return next_page_if(F.col("page_offset") < self.declared_last_offset())
+        return next_page_if(F.col("says_more"))
 
     def declared_last_offset(self) -> Column:
         return js.integer(at("meta.numberOfPages"))

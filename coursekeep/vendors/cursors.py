@@ -32,10 +32,16 @@ class CursorEnvelope(Envelope):
 
     def flaw(self) -> Column:
         verdict = F.col("cursor.verdict")
-        return F.when(~F.col("is_object"), _NO_OBJECT).when(
+        return self.content_flaw().when(
             ~verdict.isin("last", "next"), F.concat(F.lit("the cursor is "), verdict)
         )
 
+    def content_flaw(self) -> Column:
+        return F.when(~F.col("is_object"), _NO_OBJECT)
+
+    def sign_of_more(self, next_offset: Column, is_declared: Column) -> Column:
+        return F.format_string(r'(?:"next"\s*:\s*"?|\bstart=)%d\b', next_offset)
+
     def keeps_ill_formed(self) -> Column:
         return F.col("is_object")
 

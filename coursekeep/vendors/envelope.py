@@ -49,8 +49,10 @@ class Envelope:
 
     - ``document`` and ``parameters``: the payload and the request parameters as VARIANT,
     - ``is_object``, ``has_list`` and ``records_count``, which describe the payload,
-    - the envelope's own ``findings``, each under its name,
-    - ``page_size`` of the feed and, for ``next_offset`` only, ``started_at`` of the run.
+    - the envelope's own ``findings``, each under its name.
+
+    Only ``next_offset`` sees the ``page_size`` of the feed and the ``started_at`` of the run. By
+    then the payload and the parameters are gone, so it relies on findings.
     """
 
     kind: str
@@ -66,17 +68,22 @@ class Envelope:
     per_course = False
     # Whether a chain also ends once its records add up to the declared total.
     ends_at_total = False
+    # The filters that a fetch may pass on to the vendor.
+    filter_names: Sequence[str] = ()
 
     def request_parameters(self) -> dict[str, Column]:
         """The query of the request at page_offset, from the feed's settings; nulls are not sent."""
         return {}
 
+    def takes_filter(self, name: str) -> bool:
+        return name in self.filter_names
+
     def record_list(self, element_type: str) -> Column:
         """The page's list with its elements cast to a type; null without a list."""
         return F.coalesce(*(at(path, f"ARRAY<{element_type}>") for path in self.list_paths))
 
     def findings(self) -> dict[str, Column]:
-        """Costly facts about a payload that several rules share."""
+        """Facts about a payload that several rules share, or that paging needs."""
         return {}
 
     def flaw(self) -> Column:
@@ -100,6 +107,22 @@ class Envelope:
         total = self.declared_total()
         return None if total is None else F.try_subtract(total, F.lit(1))
 
+    def sign_of_more(self, next_offset: Column, is_declared: Column) -> Column:
+        """A pattern that a reply is likely to hold just if it leads on to an offset.
+
+        Where the vendor has declared that the chain goes so far, any object will do.
+        """
+        return F.when(is_declared, r"\A\s*\{")
+
+    def content_flaw(self) -> Column:
+        """The ``flaw`` of a page that is judged by itself, with no regard to where it leads."""
+        return self.flaw()
+
+    def record_id(self, record: Column, position: Column) -> Column:
+        """The id of a whole record at some position of a well-formed page: its first field."""
+        first = next(iter(self.fields.values()))
+        return first.read(*(js.member(record, key, as_type=first.value_type) for key in first.keys))
+
     @cached_property
     def applies(self) -> Column:
         """Whether a row belongs to this envelope."""
@@ -148,8 +171,9 @@ def integer_parameter(name: str) -> Column:
     return js.integer(js.member(F.col("parameters"), name))
 
 
-def is_full_page() -> Column:
-    return F.col("records_count") >= F.col("page_size")
+def has_more() -> Column:
+    """The finding ``says_more``; where a page says nothing, a full one promises another."""
+    return F.coalesce("says_more", F.col("records_count") >= F.col("page_size"))
 
 
 def next_page_if(condition: Column) -> Column:

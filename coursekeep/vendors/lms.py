@@ -12,7 +12,7 @@ from coursekeep.functions.common import is_true, using
 from coursekeep.functions.text import equals_ignoring_case, matches, trimmed
 from coursekeep.functions.times import valid_iso_time
 from coursekeep.vendors import lms_schema
-from coursekeep.vendors.envelope import Envelope, Field, at, field, is_full_page, next_records_if
+from coursekeep.vendors.envelope import Envelope, Field, at, field, has_more, next_records_if
 
 
 def _checked(key: str, sql_type: str = "STRING") -> Field:
@@ -50,7 +50,12 @@ class StrictEnvelope(Envelope):
 
     def findings(self) -> dict[str, Column]:
         text = F.col("raw_payload").cast("string")
-        return {"is_regular": matches(text, rf"\s*+{self.schema.pattern}\s*+")}
+        # Only counts in camelCase steer the paging.
+        left_out = F.try_subtract(js.integer(at("totalItems")), js.integer(at("returnedItems")))
+        return {
+            "is_regular": matches(text, rf"\s*+{self.schema.pattern}\s*+"),
+            "says_more": F.col("page_offset") < left_out,
+        }
 
     def flaw(self) -> Column:
         """All violations, depth first. Counts are compared only on an otherwise valid page."""
@@ -61,10 +66,7 @@ class StrictEnvelope(Envelope):
         )
 
     def next_offset(self) -> Column:
-        # Only counts in camelCase steer the paging; without them a full page promises another.
-        left_out = js.integer(at("totalItems")) - js.integer(at("returnedItems"))
-        more = F.coalesce(F.col("page_offset") < left_out, is_full_page())
-        return next_records_if((F.col("records_count") > 0) & more)
+        return next_records_if((F.col("records_count") > 0) & has_more())
 
     def declared_total(self) -> Column:
         return _page_count("totalItems")

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from coursekeep.functions import json_values as js
 from coursekeep.functions.common import using
-from coursekeep.functions.times import instant, iso_time_text
+from coursekeep.functions.times import instant, zulu_time_text
 from coursekeep.vendors.envelope import (
     Envelope,
     at,
     field,
+    has_more,
     id_field,
-    is_full_page,
     next_page_if,
     objects_of,
 )
@@ -28,27 +28,43 @@ _PROFILE_KEYS = ("items", "employees", "skillProfiles", "profiles", "data")
 _PAGING_KEYS = ("pagination", "metadata", "meta")
 
 
-class Taxonomy(Envelope):
-    kind, data_domain = "skills", "skill_taxonomy"
+class _Flagged(Envelope):
+    """Numbered pages, most of which have a flag that tells whether another follows."""
+
+    kind = "skills"
+
+    def next_offset(self) -> Column:
+        return next_page_if(has_more())
+
+    def declared_last_offset(self) -> Column:
+        return js.integer(at("totalPages"))
+
+    def sign_of_more(self, next_offset: Column, is_declared: Column) -> Column:
+        return super().sign_of_more(next_offset, is_declared).otherwise(r'"hasNextPage"\s*:\s*true')
+
+
+class Taxonomy(_Flagged):
+    data_domain = "skill_taxonomy"
     list_paths = ("items",)
     fields = {"skill_id": id_field("skillId"), "skill_name": field("skillName")}
 
     def request_parameters(self) -> dict[str, Column]:
         return {"PageNumber": F.col("page_offset"), "PageSize": F.col("page_size")}
 
-    def flaw(self) -> Column:
-        lacks_flag = js.boolean(at("hasNextPage")).isNull()
-        return super().flaw().when(lacks_flag, "hasNextPage is no boolean")
+    def takes_filter(self, name: str) -> bool:
+        """Tenants define the taxonomy's filters, so any name but those of paging will do."""
+        return name not in self.request_parameters()
 
-    def next_offset(self) -> Column:
-        return next_page_if(js.boolean(at("hasNextPage")))
+    def findings(self) -> dict[str, Column]:
+        return {"says_more": js.boolean(at("hasNextPage"))}
 
-    def declared_last_offset(self) -> Column:
-        return js.integer(at("totalPages"))
+    def flaw(self) -> Column:
+        return super().flaw().when(F.isnull("says_more"), "hasNextPage is no boolean")
 
 
-class Inventory(Envelope):
-    kind, data_domain = "skills", "skill_inventory"
+class Inventory(_Flagged):
+    data_domain = "skill_inventory"
+    filter_names = ("SkillProfileModifiedSince", "searchText")
     list_paths = tuple(path for key in _PROFILE_KEYS for path in (key, f"{key}.items"))
     fields = {
         "employee_id": id_field("employeeId"),
@@ -60,14 +76,14 @@ class Inventory(Envelope):
     def request_parameters(self) -> dict[str, Column]:
         return {"pageNumber": F.col("page_offset"), "pageSize": F.col("page_size")}
 
-    def next_offset(self) -> Column:
-        def has_more(paging: Column) -> Column:
+    def findings(self) -> dict[str, Column]:
+        def says_more(paging: Column) -> Column:
             stated = paging["pageNumber"]
             number = F.when(stated.isNull(), F.col("page_offset")).otherwise(js.integer(stated))
             before_last = number < js.integer(paging["totalPages"])
-            return F.coalesce(js.boolean(paging["hasNextPage"]), before_last, is_full_page())
+            return F.coalesce(js.boolean(paging["hasNextPage"]), before_last)
 
-        return next_page_if(using(self._paging(), has_more))
+        return {"says_more": using(self._paging(), says_more)}
 
     def declared_last_offset(self) -> Column:
         return js.integer(self._paging()["totalPages"])
@@ -78,8 +94,9 @@ class Inventory(Envelope):
         return F.coalesce(*(at(key, shape) for key in _PAGING_KEYS), in_payload)
 
 
-class Assessments(Envelope):
-    kind, data_domain = "skills", "assessment_history"
+class Assessments(_Flagged):
+    data_domain = "assessment_history"
+    filter_names = ("includeSections", "startDate", "endDate")
     list_paths = ("reports",)
     fields = {
         "report_id": id_field("reportId"),
@@ -93,17 +110,14 @@ class Assessments(Envelope):
         return {
             "PageNo": F.col("page_offset"),
             "PageSize": F.col("page_size"),
-            "startDate": iso_time_text(instant(ASSESSMENTS_SINCE)),
-            "endDate": iso_time_text(F.col("started_at")),
+            "startDate": zulu_time_text(instant(ASSESSMENTS_SINCE)),
+            "endDate": zulu_time_text(F.col("started_at")),
         }
 
-    def next_offset(self) -> Column:
+    def findings(self) -> dict[str, Column]:
         flag = js.boolean(at("hasNextPage"))
         before_last = F.col("page_offset") < self.declared_last_offset()
-        return next_page_if(~flag.eqNullSafe(False) & F.coalesce(before_last, flag, is_full_page()))
-
-    def declared_last_offset(self) -> Column:
-        return js.integer(at("totalPages"))
+        return {"says_more": ~flag.eqNullSafe(False) & F.coalesce(before_last, flag)}
 
 
 TAXONOMY, INVENTORY, ASSESSMENTS = Taxonomy(), Inventory(), Assessments()

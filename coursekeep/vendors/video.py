@@ -65,14 +65,17 @@ class History(_Paged):
     def current_start(self) -> Column:
         return F.coalesce(integer_parameter("start"), F.lit(0))
 
-    def next_offset(self) -> Column:
+    def findings(self) -> dict[str, Column]:
         millis, days = (
             integer_parameter(name).cast("decimal(19)")
             for name in ("startedAt", "timeOffset.duration")
         )
-        window_end = millis / 1000 + days * times.SECONDS_PER_DAY
+        return {**super().findings(), "window_end": millis / 1000 + days * times.SECONDS_PER_DAY}
+
+    def next_offset(self) -> Column:
         run_start = times.seconds_between(times.instant(times.EPOCH), F.col("started_at"))
-        return next_page_if((F.col("cursor.verdict") == "next") | (window_end < run_start))
+        ends_early = F.col("window_end") < run_start
+        return next_page_if((F.col("cursor.verdict") == "next") | ends_early)
 
 
 class ActivityWindow(_Paged):

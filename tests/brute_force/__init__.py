@@ -3,9 +3,9 @@
 Each takes a ``Tables`` and yields the job's rows as dictionaries.
 """
 
-from tests.brute_force import ingestion, ledger, pages, raw_files, records, reports
+from tests.brute_force import accounts, ingestion, ledger, pages, raw_files, records, reports
 
-MODULES = (ingestion, ledger, pages, raw_files, records, reports)
+MODULES = (accounts, ingestion, ledger, pages, raw_files, records, reports)
 
 
 def find(name: str):

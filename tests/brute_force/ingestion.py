@@ -3,9 +3,9 @@
 from datetime import timedelta
 
 from tests.brute_force import reports
-from tests.brute_force.records import filter_verdict, history_start
+from tests.brute_force.records import NOW, filter_verdict, history_start
 from tests.brute_force.tables import FIRST_OFFSETS
-from tests.brute_force.values import grouped, local_date
+from tests.brute_force.values import grouped, iso_time, local_date
 
 
 def _runs(tables, kind):
@@ -158,12 +158,26 @@ def classroom_ingestion(tables):
         )
 
 
+LOADS = {
+    "lms": lms_ingestion,
+    "skills": skills_ingestion,
+    "codelab": codelab_ingestion,
+    "mooc": mooc_ingestion,
+    "video": video_ingestion,
+    "business": business_ingestion,
+    "classroom": classroom_ingestion,
+}
+
+
 def daily_ingestion(tables):
-    loads = (
-        *(lms_ingestion, skills_ingestion, codelab_ingestion, mooc_ingestion),
-        *(video_ingestion, business_ingestion, classroom_ingestion),
-    )
+    loads = LOADS.values()
     statuses = {(r["vendor"], r["run_id"]): r["run_status"] for load in loads for r in load(tables)}
+    for lock in tables.vendor_locks:
+        feed = tables.feed.get(lock.vendor)
+        beat = lock.acquired_at if lock.heartbeat_at is None else lock.heartbeat_at
+        seen = iso_time(beat, zone_required=True)
+        if feed and seen and (NOW - seen).total_seconds() <= feed.lock_ttl_seconds:
+            statuses |= {run: "locked" for run in statuses if run[0] == lock.vendor}
     found = grouped(tables.run_starts, lambda run: (run[0], local_date(tables.run_starts[run])))
     for day in {day for _, day in found}:
         for feed in tables.feeds:
@@ -177,3 +191,81 @@ def daily_ingestion(tables):
                     run_id=runs[-1][1] if runs else None,
                     run_status=statuses[runs[-1]] if runs else "not_run",
                 )
+
+
+def _write(op, **columns):
+    names = ("data_domain", "course_id", "page_offset", "source_key", "status", "records_count")
+    return {"op": op, **dict.fromkeys(names), **columns}
+
+
+def _completed_pages(walk):
+    return [p for p in walk.pages if p.well_formed or (p.storable and p.kind in ("mooc", "video"))]
+
+
+def _walk_writes(walk, **chain):
+    for page in _completed_pages(walk):
+        count = len(page.records)
+        yield _write("page_completed", **chain, page_offset=page.page_offset, records_count=count)
+    if walk.status != "completed":
+        yield _write("page_failed", **chain, page_offset=walk.offset, status=walk.status)
+
+
+def _page_writes(tables, run, kind, unread):
+    follow_up = {"lms": "learning_history", "mooc": "course_detail", "video": "course_detail"}
+    for data_domain in FIRST_OFFSETS[kind].keys() - {follow_up.get(kind), *unread}:
+        yield from _walk_writes(tables.walk(run, data_domain), data_domain=data_domain)
+    if kind in follow_up:
+        catalog = tables.walk(run, "course_catalog")
+        if (kind, catalog.status) == ("lms", "completed"):
+            yield _write("catalog_done")
+        for key in {key for page in _completed_pages(catalog) for key in page.followed_ids}:
+            yield _write("add_course", course_id=key)
+            if catalog.status == "completed":
+                walk = tables.walk(run, follow_up[kind], key)
+                yield from _walk_writes(walk, data_domain=follow_up[kind], course_id=key)
+                yield _write("mark_course", course_id=key, status=walk.status)
+
+
+def _report_writes(run, calendar, done, finals):
+    history = dict(data_domain="learning_history")
+    if calendar is None:
+        yield _write("page_failed", **history, page_offset=0, status="terminal_failed")
+    for day, path in (calendar or {}).items():
+        if (run[0], path) in done:
+            continue
+        final, page = finals.get((*run, path)), dict(history, page_offset=int(f"{day:%Y%m%d}"))
+        if final and reports.is_sound(final):
+            done.add((run[0], path))
+            yield _write("page_completed", **page, records_count=0)
+            yield _write("file_done", **history, source_key=path)
+        else:
+            may_pass = final and final.error_kind not in (None, "not_found")
+            status = "retryable_failed" if may_pass else "terminal_failed"
+            yield _write("page_failed", **page, status=status)
+
+
+def _domain_statuses(kind, rows):
+    if kind == "business":
+        catalog, history = rows[0]["catalog_status"], rows[0]["history_status"]
+        return {"course_catalog": catalog, "learning_history": history}
+    domains = (row for row in rows if "domain_status" in row)
+    return {row.get("data_domain", "training_data"): row["domain_status"] for row in domains}
+
+
+def emit_ledger_writes(tables):
+    done, finals = reports.ingested(tables), reports.finals(tables)
+    for kind, load in LOADS.items():
+        for run, rows in grouped(load(tables), lambda row: (row["vendor"], row["run_id"])).items():
+            domains = _domain_statuses(kind, rows)
+            unread = {name for name, status in domains.items() if status == "pending"}
+            writes = [_write("start_run"), _write("finish_run", status=rows[0]["run_status"])]
+            for name, status in domains.items():
+                writes.append(_write("add_domain", data_domain=name))
+                if name not in unread:
+                    writes.append(_write("mark_domain", data_domain=name, status=status))
+            writes += _page_writes(tables, run, kind, unread)
+            if kind == "business":
+                last_date = rows[0]["ingestion_date"] - timedelta(1)
+                calendar = reports.calendar(tables.feed[run[0]], last_date)
+                writes += _report_writes(run, calendar, done, finals)
+            yield from (dict(vendor=run[0], run_id=run[1], **write) for write in writes)

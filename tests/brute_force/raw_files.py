@@ -1,13 +1,30 @@
 """Jobs on a raw layer of small files."""
 
+import json
 import re
 from types import SimpleNamespace
 from urllib.parse import unquote
 
-from tests.brute_force.values import get, grouped, parse_json, pick, real_date, sha256
+from tests.brute_force.tables import Answer
+from tests.brute_force.values import (
+    blank,
+    get,
+    get_id,
+    grouped,
+    parse_json,
+    pick,
+    real_date,
+    sha256,
+)
 
 PATH = re.compile(r"([^/]+)/([^/]+)/ingestion_date=([^/]*)/run_id=([^/]*)(?:/course_id=([^/]*))?")
 PATH_COLUMNS = ("vendor", "data_domain", "ingestion_date", "run_id", "course_id", "page_offset")
+ID_KEYS = {
+    "learning_history": "id",
+    "skill_taxonomy": "skillId",
+    "skill_inventory": "employeeId",
+    "assessment_history": "reportId",
+}
 
 
 def _objects(tables, *types):
@@ -123,3 +140,36 @@ def reconcile_ledger_with_raw_layer(tables):
             stored_only=len(stored - completed.keys()),
             count_differs=len(differing),
         )
+
+
+def _record_id(page, position, record):
+    if page.kind == "classroom":
+        is_class = position < len(page.document["data"]["classList"])
+        return get_id(record, "classId" if is_class else "studentId")
+    key = ID_KEYS.get(page.data_domain)
+    return get_id(record, key) if key else page.course_id_of(record)
+
+
+def replay_raw_layer(tables):
+    verified = {(row["folder"], row["file_name"]): row for row in verify_raw_layer(tables)}
+    for stored in _objects(tables, "page"):
+        starts = {(stored.vendor, stored.run_id): stored.modified_at}
+        reply = SimpleNamespace(**vars(stored), http_status=200, request_parameters="{}")
+        page = Answer(reply, SimpleNamespace(feed=tables.feed, run_starts=starts))
+        is_sound = page.storable if page.kind in ("mooc", "video") else page.well_formed
+        problems = {
+            "unknown_source": not page.listed,
+            "altered": verified[stored.folder, stored.name]["verdict"] == "checksum_mismatch",
+            "not_json": not page.is_page,
+            "ill_formed": not is_sound,
+            "no_records": not (page.is_page and page.records),
+        }
+        verdict = next((name for name, applies in problems.items() if applies), "ok")
+        row = dict(object_path=stored.object_path, position=-1, **pick(stored, *PATH_COLUMNS))
+        row |= dict(verdict=verdict, record_id=None, record_json=None)
+        if verdict != "ok":
+            yield row
+            continue
+        for position, record in enumerate(page.records):
+            key = None if blank(key := _record_id(page, position, record)) else key
+            yield dict(row, position=position, record_id=key, record_json=json.dumps(record))

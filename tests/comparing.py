@@ -3,6 +3,8 @@
 import json
 import time
 from collections import Counter
+from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 
@@ -24,7 +26,7 @@ def values(frame, *columns):
 
 
 def _comparable(value, name=None):
-    if name == "value_json":
+    if name in ("value_json", "record_json") and value is not None:
         return json.dumps(json.loads(value, parse_int=float), sort_keys=True)
     if isinstance(value, dict):
         return tuple((key, _comparable(item, key)) for key, item in value.items())
@@ -65,6 +67,26 @@ def lake_contents(spark, lake_dir):
     return {name: values(lake.read(name), "to_json(struct(*))") for name in lake.table_names}
 
 
+@contextmanager
+def left_alone(spark, lake_dir, partition):
+    """A block that may neither read nor replace the folders of a partition, in any table."""
+
+    def current():
+        lake = Lake(spark, lake_dir)
+        folders = (folder for name in lake.table_names for folder in lake.folders(name))
+        return {folder for folder in folders if f"{partition}/" in f"{folder}/"}
+
+    before = current()
+    contents = {file: file.read_bytes() for each in before for file in Path(each).glob("part-*")}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"made unreadable by the test")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert current() == before
+
+
 def wait_until(condition, seconds=120):
     deadline = time.monotonic() + seconds
     while not condition():

@@ -34,12 +34,15 @@ def as_if_huge(spark):
     session.conf.set(SMALL_INPUT_BYTES.key, "0")
     session.conf.set(HOT_KEY_ROWS.key, "40")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.debug.maxToStringFields", "1000")
     return session
 
 
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds the sample tables at each size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

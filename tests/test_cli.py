@@ -1,10 +1,13 @@
 """The command line."""
 
+import inspect
 from datetime import UTC, date, datetime
+from glob import glob
 
 import pytest
 
 from coursekeep import cli
+from coursekeep.jobs import all_jobs
 from tests.comparing import values
 from tests.inputs import feed, lock, run, write_tables
 
@@ -27,6 +30,16 @@ def test_now_is_the_real_time_unless_given():
     assert cli.build_parser().parse_args(["vendor_api_fetch", "in", "--lake", "out"]).now >= before
 
 
+def test_a_parameter_without_a_default_must_be_given():
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args(["enrollment_completion_model", "in", "--lake", "out"])
+
+
+def test_no_job_has_a_default_for_now():
+    clocks = [inspect.signature(job).parameters.get("now") for job in all_jobs().values()]
+    assert {clock.default for clock in clocks if clock} == {inspect.Parameter.empty}
+
+
 def test_a_job_writes_its_result_and_keeps_the_lake(
     spark, main, input_dir, lake_dir, tmp_path, capsys
 ):
@@ -40,9 +53,9 @@ def test_a_job_writes_its_result_and_keeps_the_lake(
     assert values(spark.read.parquet(str(tmp_path / "result")), "stale") == [False]
 
     main(*sweep)
-    main("compact", lake_dir)
     capsys.readouterr()
     main("show", lake_dir, "runs")
     assert "Stale vendor lock was reclaimed" in capsys.readouterr().out
+    main("folders", lake_dir)
     main("unused", lake_dir)
-    assert len(capsys.readouterr().out.splitlines()) == 4
+    assert sorted(capsys.readouterr().out.splitlines()) == sorted(glob(f"{lake_dir}/*/batch=*"))

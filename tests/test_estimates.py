@@ -12,6 +12,9 @@ from tests.brute_force.records import newest, study
 from tests.brute_force.values import blank, grouped, iso_time
 from tests.comparing import values
 from tests.inputs import enrollment, feed, lms_page, response, write_tables
+from tests.sample_jobs import JOBS
+
+fit_and_score = JOBS["enrollment_completion_model"]
 
 
 @pytest.fixture(params=["sample_tables", "odd_tables"])
@@ -72,10 +75,9 @@ def scored_by_job_title(tables):
 
 
 def test_the_saved_model_beats_job_title_rates(spark, sample_tables, lake_dir, stored):
-    result = completion_model.enrollment_completion_model(spark, sample_tables.folder, lake_dir)
-    scored, baseline = values(
-        result, "completed", "probability"
-    ), scored_by_job_title(sample_tables)
+    result = fit_and_score(spark, sample_tables.folder, lake_dir)
+    scored = values(result, "completed", "probability")
+    baseline = scored_by_job_title(sample_tables)
 
     assert sorted(label for label, _ in scored) == sorted(label for label, _ in baseline)
     assert area_under_roc(scored) >= area_under_roc(baseline)
@@ -85,6 +87,19 @@ def test_the_saved_model_beats_job_title_rates(spark, sample_tables, lake_dir, s
     assert result.exceptAll(rescored).isEmpty()
 
 
+def test_the_features_grow_with_the_courses(spark, input_dir, lake_dir, stored):
+    listed = [enrollment(str(number), courseId=str(number)) for number in range(9000)]
+    page = response("lms", "learning_history", 0, lms_page("enrollments", listed), course_id="c")
+    fit_and_score(spark, write_tables(input_dir, feeds=[feed("lms")], responses=[page]), lake_dir)
+    assert stored("completion_model").first().features > 10 * len(listed)
+
+
+def test_a_fit_that_has_not_converged_is_refused(spark, tiny_tables, monkeypatch):
+    monkeypatch.setattr(completion_model, "MAX_ITERATIONS", 2)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        fit_and_score(spark, tiny_tables.folder)
+
+
 def probabilities(spark, folder, older_labels, newer_labels):
     def records(added, labels):
         return [
@@ -95,7 +110,7 @@ def probabilities(spark, folder, older_labels, newer_labels):
     listed = records("2025-12-31", older_labels) + records("2026-01-01", newer_labels)
     page = response("lms", "learning_history", 0, lms_page("enrollments", listed), course_id="c1")
     write_tables(folder, feeds=[feed("lms")], responses=[page])
-    return values(completion_model.enrollment_completion_model(spark, folder), "probability")
+    return values(fit_and_score(spark, folder), "probability")
 
 
 def test_without_older_enrollments_every_probability_is_one_half(spark, input_dir):

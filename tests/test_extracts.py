@@ -1,14 +1,19 @@
 """The parameters of the extracts, and merging enrollments date by date."""
 
 from datetime import UTC, date, datetime
+from functools import partial
+from pathlib import Path
 
 import pytest
 
 from coursekeep.plans import curated, extracts
-from tests.comparing import assert_same_rows, expected_rows, rows_of, values
-from tests.inputs import feed, response, write_tables
+from coursekeep.sources.lake import Lake
+from tests.comparing import assert_same_rows, expected_rows, left_alone, rows_of, values
+from tests.inputs import enrollment, feed, lms_page, response, write_tables
+from tests.sample_jobs import NOW
 
 NEW_YEAR = datetime(2026, 1, 1, tzinfo=UTC)
+assessments = partial(extracts.assessments_in_range, now=NOW)
 
 
 @pytest.fixture(scope="module")
@@ -51,18 +56,19 @@ def records_dir(tmp_path_factory):
 @pytest.mark.parametrize(
     ("extract", "parameters", "expected"),
     [
-        (extracts.extract_employee_profiles, {}, "abc"),
-        (extracts.extract_employee_profiles, {"search_text": "AUSS"}, "a"),
-        (extracts.extract_employee_profiles, {"modified_since": NEW_YEAR}, "b"),
-        (extracts.extract_assessments, {}, "bc"),
-        (extracts.extract_assessments, {"start": datetime(1999, 12, 31), "end": NEW_YEAR}, "ab"),
-        (extracts.extract_learning_events, {}, "abc"),
-        (extracts.extract_learning_events, {"content_type": "course"}, "a"),
-        (extracts.extract_learning_events, {"event_type": "completed"}, "b"),
-        (extracts.extract_learning_events, {"start": NEW_YEAR}, "b"),
-        (extracts.extract_learning_events, {"end": NEW_YEAR}, "ab"),
-        (extracts.extract_business_catalog, {}, "abc"),
-        (extracts.extract_business_catalog, {"start_date": date(2026, 1, 1)}, "b"),
+        (extracts.employee_profile_search, {}, "abc"),
+        (extracts.employee_profile_search, {"search_text": "AUSS"}, "a"),
+        (extracts.employee_profile_search, {"modified_since": NEW_YEAR}, "b"),
+        (assessments, {}, "bc"),
+        (assessments, {"now": NEW_YEAR}, "b"),
+        (assessments, {"start": datetime(1999, 12, 31), "end": NEW_YEAR}, "ab"),
+        (extracts.filter_learning_events, {}, "abc"),
+        (extracts.filter_learning_events, {"content_type": "course"}, "a"),
+        (extracts.filter_learning_events, {"event_type": "completed"}, "b"),
+        (extracts.filter_learning_events, {"start": NEW_YEAR}, "b"),
+        (extracts.filter_learning_events, {"end": NEW_YEAR}, "ab"),
+        (extracts.catalog_delta, {}, "abc"),
+        (extracts.catalog_delta, {"start_date": date(2026, 1, 1)}, "b"),
     ],
 )
 def test_only_given_parameters_filter(spark, records_dir, extract, parameters, expected):
@@ -86,3 +92,21 @@ def test_enrollments_merge_in_any_order_of_dates(spark, tiny_tables, lake_dir):
             spark, tiny_tables.folder, lake_dir, ingestion_date=day
         )
     assert_same_rows(rows_of(merged), expected_rows("curated_enrollments", tiny_tables))
+
+
+def test_a_merge_writes_only_the_buckets_that_change(spark, input_dir, lake_dir, stored):
+    def merge(*pages):
+        write_tables(input_dir, feeds=[feed("lms", "a"), feed("lms", "b")], responses=pages)
+        curated.curated_enrollments(spark, input_dir, lake_dir)
+        return Lake(spark, lake_dir).folders("curated_enrollments")
+
+    def page(vendor, progress):
+        listed = lms_page("enrollments", [enrollment("e", progress=progress)])
+        return response(vendor, "learning_history", 0, listed, course_id="c1")
+
+    stale, newer = page("b", 10), page("b", 20)
+    (bucket,) = merge(page("a", 5))
+    with left_alone(spark, lake_dir, Path(bucket).name):
+        assert merge(stale) != (folders := merge(newer))
+        assert merge(stale, newer) == folders
+    assert values(stored("curated_enrollments"), "vendor", "progress") == [("a", 5), ("b", 20)]

@@ -1,21 +1,25 @@
 """Fetching and then loading, against vendors that are made up for the tests and need no network."""
 
 import json
+from collections import Counter
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 from urllib.parse import parse_qsl, unquote, urlsplit
 
 import pytest
 from pyspark import TaskContext
 
+from coursekeep.operators.pulling import parse_filters
 from coursekeep.plans import fetching, ingestion, paging
 from coursekeep.session import ship_with_tasks
 from coursekeep.sources.web import Reply, WebSession, send_requests
 from coursekeep.sources.workspace import Workspace
+from coursekeep.streaming import fetch_health
 from coursekeep.vendors import ENVELOPES, KINDS
 from tests import inputs
 from tests.comparing import values
-from tests.inputs import RUN_START, course, enrollment, feed, lms_page, write_tables
+from tests.inputs import RUN_START, course, enrollment, feed, lms_page, response, write_tables
 
 COURSES = ["a/b", "007", "c", "d", "resold"]
 RECORDS = 21
@@ -53,18 +57,31 @@ def page_of(kind, data_domain, course_id, query):
 
 
 class MadeUpVendors(WebSession):
-    """Every request is throttled once. The vendor named broken has lost its second pages."""
+    """Every request is throttled once, and every call is noted in a file.
+
+    From its second pages on, the vendor named broken has lost one, jammed throttles for good, and
+    resting asks to be left alone for a day.
+    """
 
     is_throttled = False
 
+    def __init__(self, calls_file, account):
+        super().__init__(account)
+        self.calls_file = calls_file
+
     def exchange(self, message):
+        vendor = self.account["vendor"]
+        with open(self.calls_file, "a") as calls:
+            calls.write(f"{vendor}\n")
         address = urlsplit(message.full_url)
         query = dict(parse_qsl(address.query))
         self.is_throttled = not self.is_throttled
         if self.is_throttled:
             return Reply(429, retry_after=0)
-        if self.account["vendor"] == "broken" and query.get("start") in ("1", "2"):
+        if vendor == "broken" and query.get("start") in ("1", "2"):
             return Reply(404)
+        if vendor in ("jammed", "resting") and query["start"] != "0":
+            return Reply(429, retry_after=86_400 * (vendor == "resting"))
         page = page_of(*map(unquote, address.path.split("/")[1:]), query)
         return Reply(200, json.dumps(page).encode())
 
@@ -78,10 +95,24 @@ def endpoint(account):
     return {"vendor": account["vendor"], "urls": urls}
 
 
-@pytest.fixture(scope="module")
-def fetched(spark, tmp_path_factory):
-    """A workspace whose lake holds one pull of every vendor kind."""
+def fetch_pages(spark, folder, feeds, *, filters=(), before_wave=lambda: None):
+    """The workspace and the result of a fetch; the vendor named unreachable has no endpoint."""
+
+    def send(requests):
+        before_wave()
+        return send_requests(requests, partial(MadeUpVendors, str(folder / "calls")))
+
     ship_with_tasks(__name__, inputs.__name__)
+    endpoints = [endpoint(each) for each in feeds if each["vendor"] != "unreachable"]
+    write_tables(folder, feeds=feeds, api_endpoints=endpoints)
+    tables = Workspace(spark, folder, folder / "lake")
+    accounts = tables.read("feeds"), tables.read("api_endpoints")
+    return tables, fetching.fetch_pages(tables, *accounts, RUN_START, filters=filters, send=send)
+
+
+@pytest.fixture(scope="module")
+def pull(spark, tmp_path_factory):
+    """One pull of every vendor kind."""
     history_start = (RUN_START - timedelta(days=20)).isoformat() + "Z"
     feeds = [
         *(feed(kind, history_start=history_start if kind == "video" else "") for kind in KINDS),
@@ -89,13 +120,19 @@ def fetched(spark, tmp_path_factory):
         feed("classroom", "filtered", load_mode="filtered", filter_site="A, B"),
         feed("classroom", "misfiltered", load_mode="filtered"),
         feed("classroom", "unconfigured", configured=False),
+        feed("classroom", "unreachable"),
     ]
-    folder = tmp_path_factory.mktemp("fetch")
-    input_dir = write_tables(folder, feeds=feeds, api_endpoints=list(map(endpoint, feeds)))
-    tables = Workspace(spark, input_dir, folder / "lake")
-    send = partial(send_requests, open_session=MadeUpVendors)
-    fetching.fetch_pages(tables, tables.read("api_endpoints"), RUN_START, send=send)
-    return tables
+    filters = ["codelab.learning_history.eventType=completed"]
+    return fetch_pages(spark, tmp_path_factory.mktemp("fetch"), feeds, filters=filters)
+
+
+@pytest.fixture(scope="module")
+def fetched(pull):
+    return pull[0]
+
+
+def calls_made(tables):
+    return Counter(Path(tables.input_dir, "calls").read_text().split())
 
 
 def test_a_pull_records_whole_chains_and_nothing_else(spark, fetched):
@@ -107,7 +144,8 @@ def test_a_pull_records_whole_chains_and_nothing_else(spark, fetched):
     histories = chains.where("data_domain = 'learning_history' AND vendor <> 'broken'")
     assert set(values(histories, "vendor", "records_count")) == {
         *((vendor, RECORDS) for vendor in ("lms", "codelab", "mooc")),
-        ("video", 2 * RECORDS),
+        # Two windows end just as the run starts, so a third covers the moment of its first reply.
+        ("video", 3 * RECORDS),
     }
 
 
@@ -121,6 +159,59 @@ def test_every_attempt_is_recorded_under_its_own_id(fetched):
     statuses = dict(values(fetched.read("responses"), "response_id", "http_status"))
     assert len(statuses) == fetched.read("responses").count()
     assert list(statuses.values()).count(429) == len(statuses) / 2
+    assert Counter(values(fetched.read("responses"), "vendor")) == calls_made(fetched)
+
+
+def test_a_throttled_chain_gets_no_call_beyond_its_break(spark, tmp_path):
+    earlier = response("earlier", "course_catalog", 0)
+    write_tables(tmp_path, responses=[earlier])
+    feeds = [feed("business", "jammed"), feed("business", "resting")]
+    tables, result = fetch_pages(spark, tmp_path, feeds)
+
+    # The first page takes two calls. The second takes one and three retries, or ends at the second.
+    assert dict(values(result, "vendor", "attempts")) == calls_made(tables)
+    assert calls_made(tables) == {"jammed": 2 + 4, "resting": 2 + 2}
+    health = fetch_health.stream_fetch_health(spark, tables.input_dir, tables.lake.root)
+    assert sum(values(health, "attempts")) == tables.read("responses").count() == 1 + 6 + 4
+
+
+def test_finished_waves_survive_a_stop(spark, tmp_path):
+    def stop_once_recorded():
+        if (tmp_path / "lake/responses.parquet").exists():
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        fetch_pages(spark, tmp_path, [feed("business")], before_wave=stop_once_recorded)
+    chains = partial(paging.page_chain_audit, spark, tmp_path, tmp_path / "lake")
+    assert values(chains(), "verdict", "good_pages") == [("missing_page", 1)]
+
+    tables, _ = fetch_pages(spark, tmp_path, [feed("business")])
+    assert values(chains(), "verdict", "good_pages") == [("complete", 3)]
+    assert len(set(values(tables.read("responses"), "response_id"))) == calls_made(tables).total()
+
+
+def test_accounts_that_cannot_be_asked_are_named(pull):
+    assert dict(values(pull[1].where("attempts = 0"), "vendor", "problem")) == {
+        "misfiltered": "invalid_filters",
+        "unconfigured": "not_configured",
+        "unreachable": "no_endpoint",
+    }
+
+
+def test_a_filter_goes_with_every_page_of_its_domain_and_no_other(fetched):
+    is_filtered = """contains(request_parameters, '"eventType":"completed"')"""
+    is_meant = "vendor = 'codelab' AND data_domain = 'learning_history'"
+    found = set(values(fetched.read("responses"), is_filtered, is_meant))
+    assert found == {(True, True), (False, False)}
+
+
+@pytest.mark.parametrize(
+    "text",
+    ["x=", "lms.course_catalog.x=", "skills.skill_taxonomy.PageSize=", "skills.skill_taxonomy.x"],
+)
+def test_a_filter_that_its_domain_does_not_take_is_refused(text):
+    with pytest.raises(ValueError, match="KIND.DOMAIN.NAME=VALUE"):
+        parse_filters(["skills.skill_taxonomy.any.name=a=b", text])
 
 
 def test_classrooms_are_asked_with_their_filters_or_not_at_all(fetched):
@@ -137,9 +228,8 @@ def test_an_account_gets_calls_from_no_more_tasks_than_it_allows(spark):
     requests = spark.range(400).selectExpr(
         "if(id < 200, 'gentle', 'eager') AS vendor",
         "named_struct('max_concurrency', if(id < 200, 1, 3)) AS account",
-        "'course_detail' AS data_domain",
-        "string(id) AS course_id",
-        "'{}' AS request_parameters",
+        "id AS pull",
+        "1 AS place",
     )
     tasks = send_requests(requests, TaskEcho).select("vendor", "http_status").distinct()
     counts = dict(values(tasks.groupBy("vendor").count(), "vendor", "count"))
@@ -166,7 +256,8 @@ class TestReports:
     @pytest.fixture
     def fetch(self, spark, server, input_dir, lake_dir):
         tables = Workspace(spark, input_dir, lake_dir)
-        return partial(fetching.fetch_reports, tables, tables.read("file_servers"))
+        accounts = tables.read("feeds"), tables.read("file_servers")
+        return partial(fetching.fetch_reports, tables, *accounts)
 
     def test_only_the_newest_report_is_waited_for(self, fetch, server):
         def deliver(_seconds):
@@ -180,11 +271,8 @@ class TestReports:
         ]
 
     @pytest.mark.parametrize(
-        ("minutes_to_cutoff", "max_wait_seconds", "polls"), [
-            (8, 7200, 2),
-            (120, 200, 1),
-            (-1, 7200, 0),
-        ]
+        ("minutes_to_cutoff", "max_wait_seconds", "polls"),
+        [(8, 7200, 2), (120, 200, 1), (-1, 7200, 0)],
     )
     def test_waiting_ends_in_time(self, fetch, minutes_to_cutoff, max_wait_seconds, polls):
         pauses, now = [], RUN_START + timedelta(minutes=120 - minutes_to_cutoff)
@@ -201,8 +289,8 @@ class TestReports:
             fetching.remote_report_fetch(
                 spark, input_dir, lake_dir, now=RUN_START, max_wait_seconds=0
             )
-        loaded = ingestion.business_ingestion(spark, input_dir, lake_dir)
+        loaded = ingestion.business_ingestion(spark, input_dir, lake_dir, now=RUN_START)
 
-        assert stored("report_downloads").count() == 3
+        assert Workspace(spark, input_dir, lake_dir).read("report_downloads").count() == 2 * 3
         assert values(loaded, "catalog_records", "files_taken", "files_failed") == [(5, 1, 2)]
         assert values(stored("raw_files"), "raw_payload") == [b"day\n09\n"]

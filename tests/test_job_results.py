@@ -4,10 +4,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from coursekeep.jobs import all_jobs
+from tests import sample_jobs
 from tests.comparing import assert_same_rows, expected_rows, has_expected_rows, rows_of
 
-JOBS = {name: job for name, job in all_jobs().items() if has_expected_rows(name)}
+JOBS = {name: job for name, job in sample_jobs.JOBS.items() if has_expected_rows(name)}
 JOBS_AT_ONCE = 4
 
 

@@ -4,12 +4,14 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 
 from coursekeep.session import materialize, run_together, shared_folder, short_lived_steps
 from coursekeep.sources.lake import ConcurrentChangeError, Lake, Table
 from coursekeep.sources.workspace import Workspace
-from tests.comparing import values
+from tests.comparing import left_alone, values
+from tests.inputs import write, write_tables
 
 LEFT, RIGHT = Table("left"), Table("right")
 
@@ -50,31 +52,31 @@ def test_a_change_is_worked_out_again_after_a_clash(spark, input_dir, lake_dir,
     assert values(stored("left"), "id") == [1, 2]
 
 
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, lake_dir, stored):
-    table, lake = Table("parts", partition_by=("part",)), Lake(spark, lake_dir)
+def test_an_upsert_opens_only_the_partitions_of_its_keys(spark, lake_dir, stored):
+    table, lake = Table("parts", ("part", "id DIV 20 AS score")), Lake(spark, lake_dir)
     rows = spark.range(40, numPartitions=4).selectExpr(
-        "nullif(id, 0) AS id", "if(id % 2 = 0, '007', 'a/b') AS part", "'old' AS state"
+        "nullif(id, 0) AS id", "if(id % 2 = 0, '007', 'a/b %') AS part", "'old' AS state"
     )
     lake.commit(table.append(rows))
     changed = rows.where("id IS NULL OR id = 3").replace("old", "new")
-    lake.commit(table.upsert(changed, rows.where("id IS NULL OR id IN (3, 4)").select("id")))
+    with left_alone(spark, lake_dir, "score=1"):
+        lake.commit(table.upsert(changed, rows.where("id IS NULL OR id IN (3, 4)").drop("state")))
 
     after = stored("parts")
-    assert values(after.where("state = 'new'"), "id", "part") == [(3, "a/b"), (None, "007")]
+    assert values(after.where("state = 'new'"), "id", "part") == [(3, "a/b %"), (None, "007")]
     assert set(values(after.where("state = 'old'"), "id")) == set(range(40)) - {0, 3, 4}
-    assert after.count() == 39
-    assert spark.read.parquet(f"{lake_dir}/parts").count() == 40 + 7 + 2
-
+    assert after.columns == rows.columns and after.count() == 39
+    assert sum(pq.read_table(folder).num_rows for folder in lake.folders("parts")) == 39
+    assert len(lake.unused_folders()) == 3
 
-def test_compaction_keeps_the_rows_and_frees_the_old_batches(spark, lake_dir, stored):
-    lake = Lake(spark, lake_dir)
-    for number in range(3):
-        lake.commit(LEFT.append(numbers(spark, number)))
-    lake.compact("left")
 
-    assert values(stored("left"), "id") == [0, 1, 2]
-    assert len(stored("left").inputFiles()) == 1
-    assert len(lake.unused_folders()) == 3
+def test_a_log_is_the_input_folders_rows_and_those_added(spark, input_dir, lake_dir):
+    given = write_tables(input_dir, ledger_writes=[write("start_run", "given", write_id=5)])
+    tables = Workspace(spark, given, lake_dir)
+    for number in (6, 7):
+        added = tables.read_input("ledger_writes").replace(5, number)
+        tables.append_to_log("ledger_writes", added)
+    assert values(tables.read("ledger_writes"), "write_id") == [5, 6, 7]
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):

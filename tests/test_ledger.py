@@ -1,5 +1,7 @@
 """What the jobs that change the ledger write, also when they stop or run twice."""
 
+import random
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,6 +9,9 @@ from coursekeep.plans import catalogs, ledger_merge, ledger_status, ledger_upkee
 from coursekeep.schemas import RUN_TABLES
 from tests.comparing import assert_same_rows, expected_rows, lake_contents, rows_of, values
 from tests.inputs import arrow_table, checkpoint, feed, lock, response, run, write, write_tables
+from tests.sample_jobs import JOBS
+
+purge, sweep = JOBS["ledger_retention_purge"], JOBS["stale_lock_sweep"]
 
 
 @pytest.fixture
@@ -38,29 +43,29 @@ def test_a_purge_changes_all_four_tables_or_none(
     spark, ledger_dir, lake_dir, stored, stopped_while_writing
 ):
     with stopped_while_writing("run_domains"):
-        ledger_upkeep.ledger_retention_purge(spark, ledger_dir, lake_dir)
+        purge(spark, ledger_dir, lake_dir)
     assert lake_contents(spark, lake_dir) == {}
 
-    purged = ledger_upkeep.ledger_retention_purge(spark, ledger_dir, lake_dir)
+    purged = purge(spark, ledger_dir, lake_dir)
     assert values(purged, "run_id") == ["expired"]
     assert set(lake_contents(spark, lake_dir)) == set(RUN_TABLES)
     for name in RUN_TABLES:
         assert values(stored(name), "run_id") == ["abandoned", "alive", "locked", "on the edge"]
-    assert ledger_upkeep.ledger_retention_purge(spark, ledger_dir, lake_dir).isEmpty()
+    assert purge(spark, ledger_dir, lake_dir).isEmpty()
 
 
 def test_a_sweep_fails_abandoned_runs_once(spark, ledger_dir, lake_dir, stored):
-    ledger_upkeep.stale_lock_sweep(spark, ledger_dir, lake_dir)
+    sweep(spark, ledger_dir, lake_dir)
     assert values(stored("vendor_locks"), "run_id") == ["alive"]
     assert values(stored("runs").where("status = 'failed'"), "run_id") == ["abandoned"]
 
     before = lake_contents(spark, lake_dir)
-    ledger_upkeep.stale_lock_sweep(spark, ledger_dir, lake_dir)
+    sweep(spark, ledger_dir, lake_dir)
     assert lake_contents(spark, lake_dir) == before
 
 
 def test_status_views_read_what_earlier_jobs_committed(spark, ledger_dir, lake_dir):
-    ledger_upkeep.stale_lock_sweep(spark, ledger_dir, lake_dir)
+    sweep(spark, ledger_dir, lake_dir)
     summary = ledger_status.run_summaries(spark, ledger_dir, lake_dir, run_id="abandoned")
     assert values(summary, "status", "catalog_records", "courses_failed") == [("failed", 2, 1)]
 
@@ -69,7 +74,7 @@ def test_status_views_read_what_earlier_jobs_committed(spark, ledger_dir, lake_d
     ("close", "table", "still_open"),
     [
         (ledger_upkeep.close_detail_domains, "run_domains", "pending"),
-        (ledger_upkeep.close_interrupted_runs, "runs", "running"),
+        (JOBS["close_interrupted_runs"], "runs", "running"),
     ],
 )
 def test_applied_statuses_leave_only_open_work(
@@ -109,6 +114,31 @@ def test_merging_all_tables_equals_merging_each(
     assert lake_contents(spark, lake_dir) == before
 
 
+def test_writes_may_come_in_any_order_and_parts(spark, odd_tables, input_dir, lake_dir, stored):
+    write_tables(input_dir, **{key: [*map(vars, getattr(odd_tables, key))] for key in RUN_TABLES})
+    writes = list(map(vars, odd_tables.ledger_writes))
+    random.Random(4).shuffle(writes)
+
+    for portion in (writes[0::3], writes[1::3], writes):
+        ledger_merge.merge_ledger(spark, write_tables(input_dir, ledger_writes=portion), lake_dir)
+
+    for name in RUN_TABLES:
+        assert_same_rows(rows_of(stored(name)), expected_rows(f"merge_{name}", odd_tables))
+    settled = stored("settled_writes")
+    assert settled.count() == settled.select("table_name", "write_id").distinct().count()
+
+
+def test_a_late_start_admits_later_pages_even_if_runs_merge_first(spark, input_dir, lake_dir):
+    too_early = write("page_completed", "r", data_domain="d", page_offset=0, records_count=1)
+    start = write("start_run", "r", vendor="lms")
+    in_time = write("page_completed", "r", data_domain="d", page_offset=2, records_count=7)
+
+    for arrived in ([too_early, in_time], [start]):
+        ledger_merge.merge_runs(spark, write_tables(input_dir, ledger_writes=arrived), lake_dir)
+        checkpoints = ledger_merge.merge_checkpoints(spark, input_dir, lake_dir)
+    assert values(checkpoints, "vendor", "records_count") == [("lms", 7)]
+
+
 def test_void_and_refused_writes_are_set_aside(spark, input_dir, lake_dir):
     page = dict(data_domain="d", page_offset=0, records_count=5)
     writes = [

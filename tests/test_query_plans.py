@@ -1,13 +1,14 @@
 """Properties of the physical plans that matter once the tables are large."""
 
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from coursekeep.jobs import all_jobs
 from coursekeep.settings import SMALL_INPUT_BYTES
+from tests.sample_jobs import JOBS
 
-JOBS = all_jobs()
 PAGE_READERS = [
     "page_verdicts",
     "payload_parse_check",
@@ -40,9 +41,14 @@ def with_small_feeds(spark):
     return session
 
 
+def payload_shuffles(formatted_plan):
+    return re.findall(r"\) Exchange\nInput.*raw_payload.*\nArguments: (\w+)", formatted_plan)
+
+
+@pytest.mark.parametrize("session", ["with_small_feeds", "as_if_huge"])
 @pytest.mark.parametrize("name", PAGE_READERS)
-def test_payloads_are_parsed_once_and_not_shuffled(with_small_feeds, sample_tables, plan_of, name):
-    rows = JOBS[name](with_small_feeds, sample_tables.folder)
+def test_payloads_are_parsed_once_and_not_shuffled(request, sample_tables, plan_of, name, session):
+    rows = JOBS[name](request.getfixturevalue(session), sample_tables.folder)
     parsed = sorted(re.findall(r"from_json\([^#]*?(\w+)#", plan_of(rows)))
     shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(rows, "formatted"))
 
@@ -50,6 +56,23 @@ def test_payloads_are_parsed_once_and_not_shuffled(with_small_feeds, sample_tabl
     assert shuffled and not any("raw_payload" in columns for columns in shuffled)
 
 
+@pytest.mark.parametrize("name", ["land_raw_pages", "land_report_files", "classroom_ingestion"])
+def test_landing_shuffles_payloads_once_into_the_order_of_their_files(
+    as_if_huge, tiny_tables, plan_of, monkeypatch, name
+):
+    written, start_writing = [], DataFrameWriter.__init__
+
+    def noting(writer, rows):
+        written.append(rows)
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting)
+    JOBS[name](as_if_huge, tiny_tables.folder)
+
+    plans = "".join(plan_of(rows, "formatted") for rows in written)
+    assert payload_shuffles(plans) == ["rangepartitioning"]
+
+
 @pytest.mark.parametrize("name", ["retry_recovery", "orphan_row_audit", "redact_error_text"])
 def test_payloads_are_not_read_unless_needed(spark, sample_tables, plan_of, name):
     assert "raw_payload" not in plan_of(JOBS[name](spark, sample_tables.folder), "formatted")
@@ -65,7 +88,9 @@ def test_large_feeds_and_runs_are_not_broadcast(as_if_huge, sample_tables, plan_
     assert "Broadcast" not in plan_of(JOBS[name](as_if_huge, sample_tables.folder))
 
 
-def test_feeds_too_large_to_broadcast_are_joined_without_a_sort(spark, sample_tables, plan_of):
+@pytest.mark.parametrize(("limit", "join"), [(4000, "BroadcastHash"), (500, "ShuffledHash")])
+def test_the_join_to_feeds_goes_by_the_columns_in_use(spark, sample_tables, plan_of, limit, join):
     session = spark.newSession()
-    session.conf.set(SMALL_INPUT_BYTES.key, "2000")
-    assert "ShuffledHashJoin" in plan_of(JOBS["page_verdicts"](session, sample_tables.folder))
+    session.conf.set(SMALL_INPUT_BYTES.key, limit)
+    assert Path(sample_tables.folder, "feeds.parquet").stat().st_size > limit
+    assert join in plan_of(JOBS["page_verdicts"](session, sample_tables.folder))

@@ -3,21 +3,27 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from coursekeep.operators.raw_layer import RAW_PAGES
-from coursekeep.plans import activity, landing, raw_audit, reports, validation
+from coursekeep.plans import activity, landing, profiling, raw_audit, reports, validation
+from coursekeep.sources.file_system import uri_for_tasks
 from coursekeep.sources.folders import write_objects
 from coursekeep.sources.lake import Lake
-from tests.comparing import assert_same_rows, expected_rows, rows_of, values
+from tests.comparing import assert_same_rows, expected_rows, left_alone, rows_of, values
 from tests.inputs import course, download, feed, lms_page, response, write_tables
+from tests.sample_jobs import NOW
+
+TOO_DEEP = b'{"a":' * 3000 + b"1" + b"}" * 3000
 
 
 def test_answers_that_do_not_land_are_set_aside_with_a_reason(spark, input_dir, lake_dir, stored):
     rejected = {
         "empty_payload": response("mooc", "course_catalog", 1, b""),
         "not_json": response("mooc", "course_catalog", 2, b"<html>"),
+        "over_limit": response("mooc", "course_catalog", 6, TOO_DEEP),
         "ill_formed": response("mooc", "course_catalog", 3, []),
         "http_error": response("mooc", "course_catalog", 4, {}, http_status=500),
         "no_reply": response("mooc", "course_catalog", 5, http_status=None),
@@ -29,6 +35,7 @@ def test_answers_that_do_not_land_are_set_aside_with_a_reason(spark, input_dir,
     assert landing.land_raw_pages(spark, input_dir, lake_dir).isEmpty()
     found = dict(values(stored("rejected_answers"), "reason", "response_id"))
     assert found == {reason: row["response_id"] for reason, row in rejected.items()}
+    assert set(values(stored("rejected_answers"), "unread_payload")) == {None, TOO_DEEP}
 
 
 def test_landing_a_request_again_replaces_only_that_page(spark, input_dir, lake_dir, stored):
@@ -44,6 +51,61 @@ def test_landing_a_request_again_replaces_only_that_page(spark, input_dir, lake_
     assert landed == [(0, b'{"new": 1}'), (2, b"{}\n")]
 
 
+def test_deep_pages_are_read_or_else_keep_their_shape(spark, input_dir):
+    deep = b'{"elements": [{"contentId": ' + b'{"a":[' * 740 + b"]}" * 740 + b"}]}"
+    pages = [response("mooc", "course_catalog", *page) for page in enumerate([deep, TOO_DEEP])]
+    write_tables(input_dir, feeds=[feed("mooc")], responses=pages)
+
+    assert values(validation.payload_parse_check(spark, input_dir), "shape") == ["object"]
+    assert values(profiling.record_field_profile(spark, input_dir), "json_type") == ["object"]
+
+
+def test_landing_a_page_again_leaves_other_dates_alone(spark, input_dir, lake_dir, stored):
+    def land(*pages):
+        write_tables(input_dir, feeds=[feed("mooc")], responses=pages)
+        landing.page_manifests(spark, input_dir, lake_dir)
+        assert landing.land_raw_pages(spark, input_dir, lake_dir).count() == len(pages)
+
+    land(*(response("mooc", "course_catalog", 0, b"{}", day=day) for day in (0, 1)))
+    with left_alone(spark, lake_dir, "=2026-03-12"):
+        # This attempt alone makes the second run start a day later.
+        land(response("mooc", "course_catalog", 0, b"{ }", day=2, run_id="mooc-1"))
+
+    landed = values(stored("raw_pages"), "day(ingestion_date)", "raw_payload")
+    assert landed == [(12, b"{}"), (14, b"{ }")]
+    assert values(stored("page_manifests"), "day(ingestion_date)") == [12, 14]
+
+
+def test_the_files_of_a_partition_hold_separate_stretches_of_vendors_and_runs(
+    spark, sample_tables, lake_dir, stored
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    landing.land_raw_pages(session, sample_tables.folder, lake_dir)
+
+    for folder in Lake(spark, lake_dir).folders("raw_pages"):
+        files = [pq.read_table(file, partitioning=None) for file in sorted(Path(folder).glob("p*"))]
+        runs = [(row["vendor"], row["run_id"]) for file in files for row in file.to_pylist()]
+        assert runs == sorted(runs)
+
+
+def test_a_long_chain_has_one_manifest(spark, input_dir, lake_dir, stored):
+    pages = [response("mooc", "course_catalog", n, {"elements": [1]}) for n in (0, 10**5, 10**7)]
+    write_tables(input_dir, feeds=[feed("mooc")], responses=pages)
+    returned = landing.page_manifests(spark, input_dir, lake_dir)
+
+    totals = ("size(pages)", "records_count", "updated_at")
+    expected = [(3, 3, pages[-1]["fetched_at"])]
+    assert values(stored("page_manifests"), *totals) == values(returned, *totals) == expected
+
+
+def test_replaying_again_replaces_a_runs_records(spark, tiny_tables, lake_dir, stored):
+    for _ in range(2):
+        replayed = raw_audit.replay_raw_layer(spark, tiny_tables.folder, lake_dir)
+    assert stored("replayed_records").count() == replayed.where("verdict = 'ok'").count() > 0
+    assert stored("unreplayed_pages").count() == replayed.where("position = -1").count() > 0
+
+
 def test_pages_altered_or_lost_in_the_lake_are_found(spark, input_dir, lake_dir, stored):
     pages = [response("mooc", "course_catalog", offset, {}) for offset in (0, 2, 4)]
     write_tables(input_dir, feeds=[feed("mooc")], responses=pages)
@@ -65,7 +127,7 @@ def test_written_manifests_are_plain_json_with_their_own_letters(spark, input_di
     write_tables(input_dir, feeds=[feed("mooc")], responses=[page])
     landing.page_manifests(spark, input_dir, lake_dir)
 
-    text = "".join(file.read_text() for file in Path(lake_dir).glob("page_manifests/*/*.json"))
+    text = "".join(file.read_text() for file in Path(lake_dir).glob("page_manifests/**/*.json"))
     (entry,) = json.loads(text)["pages"]
     assert "Ørsted 学" in text
     assert entry["request_parameters"] == {"q": "Ørsted 学", "token": "[REDACTED]"}
@@ -99,10 +161,10 @@ def test_a_backfill_survives_a_stop_and_takes_nothing_twice(
         ],
     )
     with stopped_while_writing("checkpoints"):
-        reports.report_file_backfill(spark, input_dir, lake_dir)
+        reports.report_file_backfill(spark, input_dir, lake_dir, now=NOW)
 
     for outcomes in (["failed", "taken", "untried"], ["failed", "untried"]):
-        result = reports.report_file_backfill(spark, input_dir, lake_dir)
+        result = reports.report_file_backfill(spark, input_dir, lake_dir, now=NOW)
         assert values(result, "outcome") == outcomes
         assert values(stored("raw_files"), "raw_payload") == [b"first"]
         assert values(stored("checkpoints"), "page_offset", "records_count") == [(20260311, 0)]
@@ -164,6 +226,40 @@ class TestFolderOfFiles:
         assert reports_written
         assert values(verdicts, "verdict") == ["ok"] * (len(pages) + len(reports_written))
 
+    def test_a_stop_and_a_second_day_do_no_harm(self, spark, input_dir, tmp_path, monkeypatch):
+        def land(day):
+            page = response("mooc", "course_catalog", 0, {}, day=day)
+            write_tables(input_dir, feeds=[feed("mooc")], responses=[page])
+            landing.land_raw_folder(spark, input_dir, raw_dir=root)
+
+        def verdicts():
+            return values(raw_audit.verify_raw_layer(spark, input_dir, raw_dir=root), "verdict")
+
+        def write_and_stop(objects, root):
+            write_objects(objects, root)
+            raise InterruptedError
+
+        root = str(tmp_path / "raw layer")
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(landing, "write_objects", write_and_stop)
+            land(0)
+        assert verdicts() == ["unlisted"]
+        land(0)
+        land(1)
+        assert verdicts() == ["ok", "ok"] and not list(Path(root).rglob(".*"))
+
+    def test_a_name_that_is_too_long_is_reported(self, spark, input_dir):
+        pages = [response("mooc", "course_detail", 1, {}, course_id=n * "学") for n in (1, 30)]
+        write_tables(input_dir, feeds=[feed("mooc")], responses=pages)
+        written = landing.land_raw_folder(spark, input_dir).where("object_type = 'page'")
+        assert values(written, "problem", "size_bytes") == [("name_too_long", None), (None, 2)]
+
+    def test_a_path_without_a_scheme_is_on_the_default_file_system(self, spark, tmp_path):
+        session = spark.newSession()
+        session.conf.set("fs.defaultFS", "viewfs://cluster")
+        session.conf.set("fs.viewfs.mounttable.cluster.link./data", tmp_path.as_uri())
+        assert uri_for_tasks(session, "/data/raw layer") == "viewfs://cluster/data/raw%20layer"
+
     def test_a_repair_keeps_intact_entries(self, spark, tiny_tables, raw_dir, lake_dir, stored):
         altered = min(raw_dir.rglob("offset=000002.json"))
         before = json.loads(altered.with_name("manifest.json").read_text())
@@ -179,8 +275,6 @@ class TestFolderOfFiles:
         objects = spark.read.parquet(f"{tiny_tables.folder}/stored_objects.parquet")
         root = str(tmp_path / "copy")
         write_objects(objects, root)
-        with pytest.raises(FileExistsError):
-            write_objects(objects, root)
 
         scanned = raw_audit.scan_raw_layer(spark, tiny_tables.folder, lake_dir, raw_dir=root)
         expected = raw_audit.scan_raw_layer(spark, tiny_tables.folder)

@@ -226,7 +226,7 @@ def outcomes(spark, tmp_path_factory):
         report_downloads=rows("downloads"),
     )
     lake_dir = f"{input_dir}/lake"
-    ingestion.daily_ingestion(spark, input_dir, lake_dir)
+    ingestion.daily_ingestion(spark, input_dir, lake_dir, now=RUN_START)
     lake = Lake(spark, lake_dir)
     summaries = ledger_status.run_summaries(spark, input_dir, lake_dir).collect()
     return (

@@ -3,17 +3,17 @@
 import os
 import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from operator import itemgetter
 from pathlib import Path
 
 import pytest
 
-from coursekeep.jobs import all_jobs
 from coursekeep.sources.lake import Lake
-from tests.comparing import assert_same_rows, expected_rows, rows_of, values, wait_until
-from tests.inputs import add_file, download, feed, response, write_tables
+from tests.comparing import assert_same_rows, expected_rows, left_alone, rows_of, values, wait_until
+from tests.inputs import RUN_START, add_file, download, feed, response, write, write_tables
+from tests.sample_jobs import JOBS
 
-JOBS = all_jobs()
 SOURCES = {
     "stream_fetch_health": "responses",
     "stream_page_landing": "responses",
@@ -68,6 +68,39 @@ def test_a_stream_without_files_has_an_empty_result(spark, input_dir, lake_dir,
     assert JOBS[name](spark, input_dir, lake_dir).isEmpty()
 
 
+def rows_of_day(day):
+    """A row of each log, from a run of its own some days after the first."""
+    written_at = RUN_START + timedelta(days=day)
+    return {
+        "responses": response("mooc", "course_catalog", 0, {}, day=day),
+        "report_downloads": download("v", f"/{day}.csv", day=day),
+        "ledger_writes": write("start_run", f"run-{day}", vendor="v", written_at=written_at),
+    }
+
+
+@pytest.mark.parametrize("name", SOURCES)
+def test_a_batch_opens_only_the_partitions_that_it_touches(spark, input_dir, lake_dir, name):
+    def follow_with(day):
+        add_file(input_dir, SOURCES[name], [rows_of_day(day)[SOURCES[name]]])
+        return JOBS[name](spark, input_dir, lake_dir)
+
+    write_tables(input_dir, feeds=[feed("mooc")])
+    follow_with(0)
+    first_day = "day=2026-03-11" if name == "stream_fetch_health" else "ingestion_date=2026-03-12"
+    with left_alone(spark, lake_dir, first_day):
+        follow_with(5)
+    assert JOBS[name](spark, input_dir, lake_dir).count() == 2
+
+
+def test_the_report_stream_returns_only_its_own_files(spark, sample_tables, lake_dir, stored):
+    JOBS["land_report_files"](spark, sample_tables.folder, lake_dir)
+    taken = JOBS["stream_report_files"](spark, sample_tables.folder, lake_dir)
+
+    assert_same_rows(rows_of(taken), expected_rows("stream_report_files", sample_tables))
+    assert taken.join(stored("raw_files"), "download_id", "left_anti").isEmpty()
+    assert stored("raw_files").groupBy("object_path").count().where("count > 1").isEmpty()
+
+
 def test_the_last_attempt_decides_whenever_it_arrives(spark, input_dir, lake_dir, stored):
     oldest, older, last = (response("mooc", "course_catalog", 0, {"try": n}) for n in range(3))
     failure = response("mooc", "course_catalog", 0, http_status=500)
