@@ -12,16 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from coursekeep.functions.text import or_empty
 from coursekeep.session import ship_with_tasks
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def or_empty(text: Column | str) -> Column:
-    """A text in which null counts as empty."""
-    return F.coalesce(text, F.lit(""))
-
-
 def per_text(function: Callable[[str], object], result: pa.DataType, text: Column | str) -> Column:
     """A function's value for each whole text. Only one text at a time is a Python string."""
     ship_with_tasks(__package__)

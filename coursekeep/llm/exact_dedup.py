@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursekeep.functions.common import using
-from coursekeep.llm.batches import or_empty
+from coursekeep.functions.text import or_empty
 from coursekeep.llm.ranges import Splitters
 from coursekeep.session import materialize
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursekeep.llm.batches import or_empty
+from coursekeep.functions.text import or_empty
 from coursekeep.llm.ranges import constant, running_totals
 from coursekeep.operators.joins import lookup
 from coursekeep.operators.ordering import without_copies

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursekeep.functions.common import first_match
-from coursekeep.llm.batches import or_empty
+from coursekeep.functions.text import or_empty
 from coursekeep.llm.forest import Forest
 from coursekeep.llm.sampling import balanced_sample
 

@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from coursekeep.functions.text import or_empty
 from coursekeep.llm.batches import (
     Batches,
     bytes_and_offsets,
     encode_by_words,
     even_slices,
     map_batches,
-    or_empty,
     text_slices,
 )
 from coursekeep.llm.viterbi import MergeViterbi, UnigramViterbi

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursekeep.functions.common import using
+from coursekeep.functions.text import or_empty
 from coursekeep.llm import set_similarity
-from coursekeep.llm.batches import or_empty
 from coursekeep.llm.ranges import count_below
 from coursekeep.operators.joins import lookup
 from coursekeep.operators.ordering import keep_first

@@ -27,12 +27,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursekeep.functions.text import or_empty
 from coursekeep.llm.batches import (
     Batches,
     as_lists,
     even_slices,
     map_batches,
-    or_empty,
     text_slices,
 )
 from coursekeep.llm.ranges import running_totals
