@@ -127,7 +127,7 @@ def _due_writes(tables: Workspace, names: Sequence[str]) -> DataFrame:
     # A file's new write replaces the stored row whatever its time, so none needs another look.
     runs = new.where("table_name <> 'ingested_files'").select("table_name", "run_id").distinct()
     earlier = lookup(settled, measured(runs), runs.columns, salt_by=["write_id"])
-    return union_all(new, earlier.withColumnRenamed("outcome", "settled_as"))
+    return union_all(new.select(rows.columns), earlier.withColumnRenamed("outcome", "settled_as"))
 
 
 def _before_merge(tables: Workspace, name: str) -> DataFrame:
