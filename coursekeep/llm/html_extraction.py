@@ -98,7 +98,8 @@ class _Node:
     parent: _Node | None
     hints: frozenset[str] = frozenset()
     article: _Node | None = None
-    holds_landmark: bool = False
+    holds_article: bool = False
+    holds_headline: bool = False
     dropped: bool = False
     kept: bool = False
     chars: int = 0
@@ -218,7 +219,8 @@ def _measure(nodes: list[_Node], blocks: list[_Block]) -> None:
     for node in reversed(nodes[1:]):
         node.parent.chars += node.chars
         node.parent.link_chars += node.link_chars
-        node.parent.holds_landmark |= node.holds_landmark or node.tag in ("main", "article", "h1")
+        node.parent.holds_article |= node.holds_article or node.tag == "article"
+        node.parent.holds_headline |= node.holds_headline or node.tag in ("main", "h1")
 
 
 def _rule_out_furniture(nodes: list[_Node]) -> None:
@@ -226,10 +228,13 @@ def _rule_out_furniture(nodes: list[_Node]) -> None:
     for node in nodes[1:]:
         names = node.hints & FURNITURE_WORDS | FURNITURE_TAGS & {node.tag}
         is_headline = names == {"header"} and node.article is not None
-        is_wrapper = node.holds_landmark and node.chars > nodes[0].chars / 2
-        is_content = node.tag == "article" and not node.hints.isdisjoint(CONTENT_WORDS)
-        is_furniture = bool(names) and not (is_headline or is_wrapper or is_content)
-        is_comment = not node.hints.isdisjoint(COMMENT_WORDS)
+        is_named_content = not node.hints.isdisjoint(CONTENT_WORDS)
+        may_be_content = is_named_content and not nodes[0].holds_article
+        holds_content = node.holds_article or node.holds_headline or may_be_content
+        is_wrapper = holds_content and node.chars > nodes[0].chars / 2
+        is_post = node.tag == "article" and is_named_content
+        is_furniture = bool(names) and not (is_headline or is_wrapper or is_post)
+        is_comment = not (node.hints.isdisjoint(COMMENT_WORDS) or node.holds_headline)
         can_go = node.tag not in ("html", "body", "main")
         node.dropped = node.parent.dropped or (can_go and (is_furniture or is_comment))
 

@@ -69,9 +69,16 @@ def test_an_article_keeps_its_headline_sections_lists_and_tables():
     assert main_text(page).split("\n") == expected
 
 
-def test_a_wrapper_around_the_whole_page_is_no_furniture():
-    page = f'<form><div class="with-sidebar"><main>{BODY}</main><aside>Hi</aside></div></form>'
-    assert main_text(page).split("\n") == LINES
+@pytest.mark.parametrize(
+    "frame",
+    [
+        '<form><div class="with-sidebar"><main>{}</main><aside>Hi</aside></div></form>',
+        '<div class="entry-content has-sidebar">{}</div><div class="footer-content">Hi</div>',
+        '<div class="comments-open"><main>{}</main><div class="comment">Hi</div></div>',
+    ],
+)
+def test_a_wrapper_around_the_article_is_no_furniture(frame):
+    assert main_text(frame.format(BODY)).split("\n") == LINES
 
 
 def test_references_are_decoded_and_white_space_is_collapsed():
