@@ -19,13 +19,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each task merges the links that it gets into stars. A node that ends up in several stars links
     their centres, and these links are the next, smaller graph. Links are dealt by one of their
-    ends, chosen anew each round, so even a long path shrinks by a constant factor per round; the
+    ends, chosen anew each time, so even a long path shrinks by a constant factor per level; the
     links of a hot node span many tasks.
     """
     links = links.toDF("one", "other")
-    rounds: list[DataFrame] = []
-    while not rounds or not links.isEmpty():
-        lots = [F.xxhash64(F.lit(len(rounds)), end) for end in links.columns]
+    levels: list[DataFrame] = []
+    while not levels or not links.isEmpty():
+        lots = [F.xxhash64(F.lit(len(levels)), end) for end in links.columns]
         dealt = links.repartitionByRange(F.least(*lots), F.greatest(*lots))
         stars = map_batches(dealt, _merge_into_stars, "node BIGINT, centre BIGINT")
         nodes = materialize(
@@ -33,13 +33,13 @@ def connected_components(links: DataFrame) -> DataFrame:
                 F.min("centre").alias("component"), F.collect_set("centre").alias("centres")
             )
         )
-        rounds.append(nodes.select("node", "component"))
+        levels.append(nodes.select("node", "component"))
         links = nodes.select("component", F.explode("centres")).toDF("one", "other")
         links = links.where("one != other")
 
-    labels = rounds.pop()
-    while rounds:
-        labels = materialize(relabel(rounds.pop(), labels))
+    labels = levels.pop()
+    while levels:
+        labels = materialize(relabel(levels.pop(), labels))
     return labels
 
 
