@@ -30,9 +30,7 @@ class RunDates:
     def note(self, tables: Workspace, rows: DataFrame) -> Change:
         """The change to commit along with some dated rows."""
         dates = rows.select(*self.key, "ingestion_date").distinct()
-        if (noted := tables.stored(self.name)) is not None:
-            dates = dates.join(noted, dates.columns, "left_anti")
-        return Table(self.name).append(dates)
+        return Table(self.name, ("unix_date(ingestion_date) AS epoch_day",)).upsert(dates, dates)
 
     def under_every_date(self, tables: Workspace, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Some dated rows' keys, with their own date and with any other that their run has had."""
