@@ -1,14 +1,18 @@
 """Every job with an exact result against its SQL statement or its plain Python version."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 
+from coursekeep.vendors import KINDS
 from tests import sample_jobs
 from tests.comparing import assert_same_rows, expected_rows, has_expected_rows, rows_of
 
 JOBS = {name: job for name, job in sample_jobs.JOBS.items() if has_expected_rows(name)}
 JOBS_AT_ONCE = 4
+# A load of one kind fails on a live lock, and some of the damaged tables' locks last for decades.
+LATER = {f"{kind}_ingestion": dict(now=datetime(2100, 1, 1)) for kind in KINDS}
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +26,7 @@ def results(request, cases):
 
     def run(case, name):
         session, tables = cases[case]
-        return rows_of(JOBS[name](session, tables.folder))
+        return rows_of(JOBS[name](session, tables.folder, **LATER.get(name, {})))
 
     selected = [test.callspec.params for test in request.session.items if test.path == request.path]
     pool = ThreadPoolExecutor(JOBS_AT_ONCE)
