@@ -248,7 +248,7 @@ def _load(
         return [
             *_page_changes(tables, load, responses, scope),
             *_file_changes(tables, load, scope),
-            *_ledger_changes(tables, load),
+            *_ledger_changes(tables, load, scope),
             holder.release(tables),
         ]
 
@@ -316,16 +316,18 @@ def _chosen(rows: DataFrame, column: str, values: Sequence[str | date] | None) -
 
 def _owed_reports(tables: Workspace, runs: DataFrame) -> DataFrame:
     downloads = tables.read_or_empty("report_downloads")
-    return materialize(loading.owed_reports(runs, downloads, _ingested_before(tables, runs)))
+    ingested = tables.read_or_empty("ingested_files")
+    if (own := _taken_before(tables, LANDED_RUNS.under_every_date(tables, runs, RUN))) is not None:
+        ingested = ingested.join(own, own.columns, "left_anti")
+    return materialize(loading.owed_reports(runs, downloads, ingested))
 
 
-def _ingested_before(tables: Workspace, runs: DataFrame) -> DataFrame:
-    """The ingested files, without those that an earlier load of these same runs took."""
-    ingested = tables.read_or_empty("ingested_files")
-    if (stored_files := tables.stored(raw_layer.RAW_FILES.name)) is None:
-        return ingested
-    own = ledger.ingested_file_rows(stored_files.join(runs, RUN, "left_semi"))
-    return ingested.join(own, ingested.columns, "left_anti")
+def _taken_before(tables: Workspace, scope: DataFrame) -> DataFrame | None:
+    """The entries of ``ingested_files`` that an earlier load of these same runs has made."""
+    stored = tables.stored_partitions(raw_layer.RAW_FILES.name, scope.select(*BY_DATE))
+    if stored is None:
+        return None
+    return ledger.ingested_file_rows(stored.join(scope, RUN, "left_semi")).drop("completed_at")
 
 
 def _page_changes(
@@ -355,13 +357,12 @@ def _file_changes(tables: Workspace, load: Load, scope: DataFrame) -> list[Chang
     ]
 
 
-def _ledger_changes(tables: Workspace, load: Load) -> list[Change]:
+def _ledger_changes(tables: Workspace, load: Load, scope: DataFrame) -> list[Change]:
     run_ids = load.runs.select("run_id")
     changes = [tables.upsert_ledger(*table, run_ids) for table in load.ledger_rows().items()]
     if load.reports is not None:
         taken = ledger.ingested_file_rows(load.reports.where("sound"))
-        ingested = _ingested_before(tables, load.runs).unionByName(taken)
-        changes.append(Table("ingested_files").replace(ingested))
+        changes.append(tables.upsert_ledger("ingested_files", taken, _taken_before(tables, scope)))
     return changes
 
 

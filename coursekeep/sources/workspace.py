@@ -40,7 +40,7 @@ class Workspace:
         return Lake(self.spark, self._lake_dir)
 
     def refresh(self) -> None:
-        """Move on to the lake's newest version."""
+        """Move on to the lake's newest state."""
         self.lake = Lake(self.spark, self.lake.root)
 
     def read(self, name: str) -> DataFrame:
@@ -114,11 +114,14 @@ class Workspace:
         """A change that adds rows to a ledger table, in place of those with some keys if given."""
         current = self.read_or_empty(name)
         rows = rows.selectExpr(*current.columns)
-        if self.lake.has(name):
-            return Change(Table(name), rows, outdated_keys=keys)
-        if keys is not None:
-            current = current.join(keys, keys.columns, "left_anti")
-        return Table(name).replace(rows.unionByName(current))
+        if not self.lake.has(name):
+            kept = current if keys is None else current.join(keys, keys.columns, "left_anti")
+            return Table(name).replace(rows.unionByName(kept))
+        if keys is None:
+            return Table(name).append(rows)
+        # Where no stored row has any of the keys, the table is only added to.
+        present = current.join(keys, keys.columns, "left_semi").select(keys.columns).distinct()
+        return Table(name).upsert(rows, present)
 
     def commit(self, *changes: Change) -> None:
         """Apply changes to the lake together."""
@@ -130,7 +133,7 @@ class Workspace:
         return self.lake.read(table.name)
 
     def commit_on_newest(self, changes: Callable[[], Sequence[Change]]) -> None:
-        """Commit changes worked out from the newest version, again if another job gets between."""
+        """Commit changes worked out from the newest state, again if another job gets between."""
         for attempts_left in reversed(range(COMMIT_ATTEMPTS)):
             self.refresh()
             try:
