@@ -32,6 +32,7 @@ def lookup(
     *,
     salt_by: Sequence[str],
     how: str = "inner",
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join rows to a table with one row per key, such as the feeds or the runs.
 
@@ -39,20 +40,23 @@ def lookup(
     Otherwise each hot key is split by a hash of ``salt_by`` into as many shares as it needs, and
     only the hot keys' dimension rows are copied. Finding hot keys reads the keys of ``rows`` again.
     """
-    if is_small(dimension) or (hot := hot_keys(rows, keys)).isEmpty():
-        return rows.join(hinted(dimension), keys, how)
+    hint = hinted if may_broadcast else _hashed_if_it_fits
+    if (may_broadcast and is_small(dimension)) or (hot := hot_keys(rows, keys)).isEmpty():
+        return rows.join(hint(dimension), keys, how)
 
     hot, shares = hinted(hot), F.coalesce("shares", F.lit(1))
     salted = rows.join(hot, keys, "left").withColumn("salt", F.pmod(F.xxhash64(*salt_by), shares))
     copies = dimension.join(hot, keys, "left").withColumn(
         "salt", F.explode(F.sequence(F.lit(0), shares - 1))
     )
-    return salted.join(hinted(copies), [*keys, "salt"], how).drop("salt", "shares")
+    return salted.join(hint(copies), [*keys, "salt"], how).drop("salt", "shares")
 
 
 def hinted(table: DataFrame) -> DataFrame:
     """Ask for the cheapest join that a table's size allows; a hash join sorts no payloads."""
-    if is_small(table):
-        return F.broadcast(table)
+    return F.broadcast(table) if is_small(table) else _hashed_if_it_fits(table)
+
+
+def _hashed_if_it_fits(table: DataFrame) -> DataFrame:
     tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return table.hint("shuffle_hash") if is_small(table, tasks) else table
