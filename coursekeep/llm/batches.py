@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -16,6 +18,7 @@ from coursekeep.functions.text import or_empty
 from coursekeep.session import ship_with_tasks
 
 Batches = Iterator[pa.RecordBatch]
+Built = TypeVar("Built")
 
 
 def per_text(function: Callable[[str], object], result: pa.DataType, text: Column | str) -> Column:
@@ -34,6 +37,16 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
+def once_per_worker(build: Callable[[bytes], Built], definition: Broadcast) -> Built:
+    """What a Python worker builds from a broadcast definition, shared by its tasks of one job.
+
+    It is kept on the worker's copy of the broadcast, and so goes when other work arrives.
+    """
+    if not hasattr(definition, "built"):
+        definition.built = build(definition.value)
+    return definition.built
+
+
 def even_slices(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Batches:
     """A batch in as few equal slices of whole rows as keep the sum of sizes near a limit."""
     if not batch.num_rows:
@@ -63,23 +76,3 @@ def as_lists(values: np.ndarray, lengths: Iterable[int]) -> pa.ListArray:
     """Values cut into consecutive lists of some lengths."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, values)
-
-
-def encode_by_words(
-    texts: pa.Array,
-    word_starts: Callable[[np.ndarray, np.ndarray], np.ndarray],
-    encode_words: Callable[[pa.Array], pa.ListArray],
-) -> pa.ListArray:
-    """The ids of each text, with every distinct word of the batch encoded only once.
-
-    ``word_starts`` gets ``bytes_and_offsets`` and flags the bytes before which the tokenizer
-    always cuts, so that the ids of a text are those of its words in a row.
-    """
-    data, offsets = bytes_and_offsets(texts)
-    is_cut = np.append(word_starts(data, offsets), True)
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    words = words.dictionary_encode()
-    ids = encode_words(words.dictionary).take(words.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values)

@@ -16,6 +16,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -24,16 +25,17 @@ from coursekeep.functions.text import or_empty
 from coursekeep.llm.batches import (
     Batches,
     bytes_and_offsets,
-    encode_by_words,
     even_slices,
     map_batches,
+    once_per_worker,
     text_slices,
 )
 from coursekeep.llm.viterbi import MergeViterbi, UnigramViterbi
+from coursekeep.llm.word_cache import WordCache
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-TEXT_BYTES_AT_A_TIME = 18 * 1024 * 1024
-IDS_AT_A_TIME = 1_000_000
+TEXT_BYTES_AT_A_TIME = 5 * 1024 * 1024
+IDS_AT_A_TIME = 500_000
 # Field numbers in a model file, which is a protocol buffer, and the searches by model type.
 TRAINER_SPEC_FIELD, MODEL_TYPE_FIELD = 2, 3
 SEARCHES = {1: UnigramViterbi, 2: MergeViterbi}
@@ -49,7 +51,7 @@ def encode_documents(docs: DataFrame, model_file: str | Path) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
     schema = "doc_id BIGINT, ids ARRAY<INT>, n_tokens BIGINT, round_trip BOOLEAN"
-    return map_batches(rows, partial(_encode, Path(model_file).read_bytes()), schema)
+    return map_batches(rows, partial(_encode, _broadcast(docs, model_file)), schema)
 
 
 def decode_documents(encoded: DataFrame, model_file: str | Path) -> DataFrame:
@@ -60,7 +62,7 @@ def decode_documents(encoded: DataFrame, model_file: str | Path) -> DataFrame:
     """
     ids = F.coalesce(F.col("ids").cast("array<bigint>"), F.array()).alias("ids")
     rows = encoded.select(F.col("doc_id").cast("bigint"), ids)
-    decode = partial(_decode, Path(model_file).read_bytes())
+    decode = partial(_decode, _broadcast(encoded, model_file))
     return map_batches(rows, decode, "doc_id BIGINT, text STRING")
 
 
@@ -91,10 +93,11 @@ class PieceCodec:
         self.search = search({piece: library.get_score(n) for piece, n in self._ids.items()})
         self._added_prefix = self._normalised("a").removesuffix("a")
         self._pieces_span_words = any(" " in piece.lstrip(" ") for piece in self._ids)
+        self._cache = WordCache(self._word_starts, self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         normalised = pa.array((self._normalised(text.as_py()) for text in texts), pa.string())
-        return encode_by_words(normalised, self._word_starts, self._encode_words)
+        return self._cache.encode(normalised)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         numbers = ids.flatten().fill_null(-1).to_numpy()
@@ -132,10 +135,13 @@ class PieceCodec:
         return [self._byte_ids[byte] for byte in character.encode()]
 
 
-def _encode(model: bytes, batches: Batches) -> Batches:
-    codec = None
+def _broadcast(rows: DataFrame, model_file: str | Path) -> Broadcast:
+    return rows.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
+
+
+def _encode(model: Broadcast, batches: Batches) -> Batches:
+    codec = once_per_worker(PieceCodec, model)
     for batch in text_slices(batches, TEXT_BYTES_AT_A_TIME):
-        codec = codec or PieceCodec(model)
         batch = batch.append_column("ids", codec.encode(batch["text"]))
         for docs in even_slices(batch, batch["ids"].value_lengths(), IDS_AT_A_TIME):
             n_tokens = docs["ids"].value_lengths().cast(pa.int64())
@@ -144,10 +150,9 @@ def _encode(model: bytes, batches: Batches) -> Batches:
             yield pa.record_batch(list(columns), ["doc_id", "ids", "n_tokens", "round_trip"])
 
 
-def _decode(model: bytes, batches: Batches) -> Batches:
-    codec = None
+def _decode(model: Broadcast, batches: Batches) -> Batches:
+    codec = once_per_worker(PieceCodec, model)
     for batch in batches:
-        codec = codec or PieceCodec(model)
         for docs in even_slices(batch, batch["ids"].value_lengths(), IDS_AT_A_TIME):
             yield pa.record_batch({"doc_id": docs["doc_id"], "text": codec.decode(docs["ids"])})
 

@@ -23,7 +23,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +33,7 @@ from coursekeep.llm.batches import (
     as_lists,
     even_slices,
     map_batches,
+    once_per_worker,
     text_slices,
 )
 from coursekeep.llm.ranges import running_totals
@@ -44,7 +45,7 @@ from coursekeep.sources.file_system import FileSystem, uri_for_tasks
 MAGIC = b"S8B1"
 # The magic bytes, the CRC-32 of the streams, and the number of words in each stream.
 HEADER = "<4sI3Q"
-TEXT_BYTES_AT_A_TIME = 20 * 1024 * 1024
+TEXT_BYTES_AT_A_TIME = 10 * 1024 * 1024
 
 _SEGMENT = (
     "file STRING, offset BIGINT, length BIGINT, n_docs BIGINT, n_tokens BIGINT,"
@@ -75,7 +76,7 @@ def write_token_files(
     rows = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
     rows = rows.repartitionByRange(*order).sortWithinPartitions(*order, "text")
 
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
     write = partial(_write_part, uri_for_tasks(spark, folder), definition, end_id, segment_tokens)
     segments = materialize(map_batches(rows, write, _SEGMENT))
     index = running_totals(segments, ["part", "offset"], {"end": F.col("n_tokens")})
@@ -120,12 +121,12 @@ def decode_segment(segment: bytes) -> tuple[pa.Array, pa.ListArray]:
 
 
 def _write_part(
-    folder: str, definition: str, end_id: int, segment_tokens: int, batches: Batches
+    folder: str, definition: Broadcast, end_id: int, segment_tokens: int, batches: Batches
 ) -> Batches:
     slices = text_slices(batches, TEXT_BYTES_AT_A_TIME)
     if (first := next(slices, None)) is None:
         return
-    tokenizer, part = BatchTokenizer(definition), TaskContext.get().partitionId()
+    tokenizer, part = once_per_worker(BatchTokenizer, definition), TaskContext.get().partitionId()
     system, root = fs.FileSystem.from_uri(folder)
     name, entries = f"data/part-{part:05d}-{uuid.uuid4().hex}.s8b", []
     system.create_dir(f"{root}/data")

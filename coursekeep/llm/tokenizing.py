@@ -9,7 +9,8 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from coursekeep.llm.batches import as_lists, bytes_and_offsets, encode_by_words
+from coursekeep.llm.batches import as_lists, bytes_and_offsets
+from coursekeep.llm.word_cache import WordCache
 
 WORDS_PER_CALL = 64
 # The bytes with which a white space character can begin in UTF-8.
@@ -19,10 +20,10 @@ _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 class BatchTokenizer:
     """Gives the library's ids, without special tokens; their names in a text are ordinary text."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: bytes) -> None:
         # A task has one core, so the library must not start threads of its own.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -31,7 +32,7 @@ class BatchTokenizer:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
         splitter = self._tokenizer.pre_tokenizer
-        self._cuts_before_words = (
+        cuts_before_words = (
             isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
@@ -39,12 +40,11 @@ class BatchTokenizer:
             and all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
             and vocabulary.keys() >= set(ByteLevel.alphabet())
         )
+        self._cache = cuts_before_words and WordCache(_spaces_before_words, self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. A plain byte-level tokenizer sees each distinct word only once."""
-        if self._cuts_before_words:
-            return encode_by_words(texts, _spaces_before_words, self._encode_words)
-        return self._encode_each(texts)
+        """The ids of each text. A plain byte-level tokenizer is asked only about new words."""
+        return self._cache.encode(texts) if self._cache else self._encode_each(texts)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         encode = self._tokenizer.encode_batch_fast
@@ -65,6 +65,8 @@ class BatchTokenizer:
 
 def _spaces_before_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Flags the spaces that are followed, in the same text, by anything but white space."""
-    in_word = np.append(~_MAY_BE_SPACE[data], False)
-    in_word[offsets] = False
-    return (data == ord(" ")) & in_word[1:]
+    flags = data == ord(" ")
+    flags[offsets[offsets > 0] - 1] = False
+    spaces = np.flatnonzero(flags)
+    flags[spaces[_MAY_BE_SPACE[data[1:][spaces]]]] = False
+    return flags

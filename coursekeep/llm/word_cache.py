@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from coursekeep.llm.batches import bytes_and_offsets
 
 # The cache keeps the words of the latest batches up to this length in all, and their ids.
-CACHED_WORD_BYTES = 20 * 1024 * 1024
+CACHED_WORD_BYTES = 10 * 1024 * 1024
 
 
 class WordCache:
@@ -36,23 +36,27 @@ class WordCache:
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         words = words.dictionary_encode()
-        ids = self._ids_of(words.dictionary).take(words.indices)
+        word_ids = self._ids_of(words.dictionary)
+        # Arrow would otherwise sit on the memory of its hash tables and of the old cache.
+        pa.default_memory_pool().release_unused()
+        ids = word_ids.take(words.indices)
         text_offsets = ids.offsets.take(np.searchsorted(cuts, offsets))
         return pa.ListArray.from_arrays(text_offsets, ids.values)
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of some distinct words, which become the newest of the cache."""
-        places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = pc.index_in(self._words, distinct)
         sources = np.full(len(distinct), -1)
-        sources[places[places >= 0]] = np.flatnonzero(places >= 0)
+        known = places.drop_null().to_numpy()
+        sources[known] = np.arange(len(known))
         unknown = np.flatnonzero(sources < 0)
-        sources[unknown] = len(self._words) + np.arange(len(unknown))
-        new_ids = self._encode_words(distinct.take(unknown))
-        ids = pa.concat_arrays([self._ids, new_ids]).take(sources)
+        sources[unknown] = len(known) + np.arange(len(unknown))
+        found = [self._ids.filter(places.is_valid()), self._encode_words(distinct.take(unknown))]
+        ids = pa.concat_arrays(found).take(sources)
 
+        older = self._words.filter(places.is_null())
         room = CACHED_WORD_BYTES - len(bytes_and_offsets(distinct)[0])
-        older_bytes = np.cumsum(pc.binary_length(self._words).to_numpy() * (places < 0))
-        stays = pa.array((places < 0) & (older_bytes <= room))
-        self._words = pa.concat_arrays([distinct, self._words.filter(stays)])
-        self._ids = pa.concat_arrays([ids, self._ids.filter(stays)])
+        staying = np.searchsorted(bytes_and_offsets(older)[1][1:], room, side="right")
+        self._words = pa.concat_arrays([distinct, older[:staying]])
+        self._ids = pa.concat_arrays([ids, self._ids.filter(places.is_null())[:staying]])
         return ids

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from coursekeep.llm import queries
+from coursekeep.llm import queries, word_cache
 from coursekeep.llm.simple8b import BLOCK, COUNTS, ESCAPE, WIDTHS, pack, unpack
 from coursekeep.llm.token_files import read_token_files, write_token_files
 from coursekeep.llm.tokenizing import BatchTokenizer
@@ -38,7 +38,7 @@ def library(tokenizer_file):
 
 @pytest.fixture(scope="module")
 def batch_tokenizer(tokenizer_file):
-    return BatchTokenizer(tokenizer_file.read_text(encoding="utf-8"))
+    return BatchTokenizer(tokenizer_file.read_bytes())
 
 
 def expected_contents(rows, library):
@@ -89,12 +89,24 @@ def test_encoding_by_words_gives_the_librarys_ids(batch_tokenizer, library, text
     assert batch_tokenizer.encode(sliced).to_pylist() == list(map(library, texts))
 
 
+def test_the_cache_asks_only_for_new_words_and_forgets_the_oldest(monkeypatch):
+    def lengths(words):
+        asked.append(words.to_pylist())
+        return pa.array([[len(word)] for word in asked[-1]], pa.list_(pa.int32()))
+
+    monkeypatch.setattr(word_cache, "CACHED_WORD_BYTES", 8)
+    asked, cache = [], word_cache.WordCache(lambda data, _: data == ord(" "), lengths)
+    ids = [cache.encode(pa.array([text]))[0].as_py() for text in (" a bb a", " ccc a", " bb a")]
+    assert ids == [[2, 3, 2], [4, 2], [3, 2]]
+    assert asked == [[" a", " bb"], [" ccc"], [" bb"]]
+
+
 def test_special_tokens_are_plain_text_and_other_tokenizers_work(batch_tokenizer):
     text = "Some TEXT <|endoftext|>"
     assert 50256 not in batch_tokenizer.encode(pa.array([text]))[0].as_py()
 
-    definition = queries.tokenizer_file("word_bpe_49k.json").read_text(encoding="utf-8")
-    expected = Tokenizer.from_str(definition).encode("Some TEXT", add_special_tokens=False).ids
+    definition = queries.tokenizer_file("word_bpe_49k.json").read_bytes()
+    expected = Tokenizer.from_buffer(definition).encode("Some TEXT", add_special_tokens=False).ids
     assert BatchTokenizer(definition).encode(pa.array(["Some TEXT"])).to_pylist() == [expected]
 
 
