@@ -53,9 +53,9 @@ def normalised_bytes(text: Column | str) -> Column:
 def _group_copies(docs: DataFrame, carried: Column, prefer_longest: bool) -> DataFrame:
     """The verdict on each row, and what is ``carried`` along of its ``row`` or ``content``."""
     place = using(normalised_bytes("text"), _place)
+    splitters = Splitters.sample(docs, _sort_key(place, "doc_id"))
     rows = docs.select(F.struct("*").alias("row"), place.alias("place"))
-    key = F.concat("place", F.hex(F.xxhash64("row.doc_id")))
-    splitters = Splitters.sample(rows, key)
+    key = _sort_key(F.col("place"), "row.doc_id")
     ranges = splitters.deal(rows.withColumn("range", splitters.range_of(key)))
 
     lower, upper = (F.get(splitters.array, F.col("range") + side) for side in (-1, 0))
@@ -85,6 +85,10 @@ def _place(content: Column) -> Column:
     return F.concat(opening, F.lit(" "), F.hex(F.xxhash64(content)), F.lit(" "))
 
 
+def _sort_key(place: Column, doc_id: str) -> Column:
+    return F.concat(place, F.hex(F.xxhash64(doc_id)))
+
+
 def _sorted_runs(rows: DataFrame, by: str, prefer_longest: bool) -> DataFrame:
     """Sort by content within ``by``. Equal neighbours form a ``run``, whose first is ``kept``."""
     sort_keys = {

@@ -13,7 +13,8 @@ from coursekeep.functions.common import using
 from coursekeep.operators.joins import join_on
 from coursekeep.session import materialize
 
-SAMPLES_PER_RANGE = 32
+SAMPLES_PER_RANGE = 200
+MAX_SAMPLES = 1_000_000
 
 
 def constant(value: object, data_type: str) -> Column:
@@ -41,9 +42,9 @@ class Splitters:
 
     @classmethod
     def sample(cls, rows: DataFrame, key: Column) -> Splitters:
-        """Splitters for one range per shuffle partition, from a few sampled keys for each."""
+        """Splitters for one range per shuffle partition, from some sampled keys for each."""
         ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        share = min(1.0, ranges * SAMPLES_PER_RANGE / max(rows.count(), 1))
+        share = min(1.0, min(ranges * SAMPLES_PER_RANGE, MAX_SAMPLES) / max(rows.count(), 1))
         sampled = rows.sample(fraction=share, seed=0).select(key)
         keys = sorted(key for (key,) in sampled.collect() if key is not None)
         chosen = {keys[len(keys) * number // ranges] for number in range(1, ranges) if keys}
