@@ -58,16 +58,21 @@ def test_a_bit_counts_as_far_as_it_is_reliable():
     assert LanguageModel(["x", "y"], code, uneven, None).decode(margins, 0)[0] == "x"
 
 
-def test_unseen_texts_are_identified_and_mixed_ones_flagged(spark, model):
+def test_unseen_texts_are_identified_by_all_their_words(spark, model):
     texts = [text_in(lang, 1000).upper() for lang in SYLLABLES]
     late_turn = text_in("aa", 1, 100) + " " + text_in("dd", 2, 30_000)
-    mixed = text_in("aa", 3, 500) + " " + text_in("ff", 3, 280)
-    found = identify_languages(documents(spark, enumerate([*texts, late_turn, mixed])), model)
+    found = identify_languages(documents(spark, enumerate([*texts, late_turn])), model)
+    expected = [(number, lang, False) for number, lang in enumerate([*SYLLABLES, "dd"])]
+    assert values(found, "doc_id", "lang_pred", "ambiguous") == expected
 
-    *clear, unclear = sorted(found.collect())
-    assert [row.lang_pred for row in clear] == [*SYLLABLES, "dd"]
-    assert not any(row.ambiguous for row in clear)
-    assert unclear.ambiguous and unclear.score < min(row.score for row in clear)
+
+def test_mixtures_are_flagged_where_one_language_gives_way_to_another(model):
+    mixtures = (f"{text_in('aa', 3, 500 - n)} {text_in('ff', 3, n)}" for n in range(0, 501, 25))
+    langs, scores, flags = zip(*(model.predict(text, min_lead=0.5) for text in mixtures))
+
+    turn = langs.index("ff")
+    assert (langs[0], langs[-1]) == ("aa", "ff") and not flags[0] and not flags[-1]
+    assert flags[turn - 1] and flags[turn] and scores[turn] < min(scores[0], scores[-1])
 
 
 def test_held_out_accuracy_on_the_sample(spark, corpus_dir, corpus):
