@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from coursekeep.session import materialize
 # An index list with more entries than this is split over several tasks.
 ENTRIES_PER_BLOCK = 1024
 
+# Tables of sets or items take ten times the room of their files in memory, too much to broadcast.
+_shuffled_lookup = partial(lookup, may_broadcast=False)
+
 
 def check_threshold(threshold: float) -> None:
     if not 0 < threshold <= 1:
@@ -47,7 +51,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs (left_id, right_id) whose full sets (doc_id, items) reach a ``similarity``."""
     for side, other in (("left", "right"), ("right", "left")):
         own = sets.select(F.col("doc_id").alias(f"{side}_id"), F.col("items").alias(side))
-        pairs = lookup(pairs, own, [f"{side}_id"], salt_by=[f"{other}_id"])
+        pairs = _shuffled_lookup(pairs, own, [f"{side}_id"], salt_by=[f"{other}_id"])
     similarity = pruned_jaccard(F.col("left"), F.col("right"), threshold)
     compared = materialize(pairs.withColumn("similarity", similarity).drop("left", "right"))
     return compared.where(F.col("similarity") >= threshold)
@@ -112,7 +116,8 @@ def _prefix_index(sets: DataFrame, threshold: float) -> DataFrame:
     spread = items.groupBy("item").agg(
         F.count("*").alias("holders"), (F.min("group") < F.max("group")).alias("crosses")
     )
-    shared = lookup(items, materialize(spread.where("crosses")), ["item"], salt_by=["doc_id"])
+    crossing = materialize(spread.where("crosses").drop("crosses"))
+    shared = _shuffled_lookup(items, crossing, ["item"], salt_by=["doc_id"])
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "item")
     return materialize(
         shared.withColumn("remaining", F.least(F.dense_rank().over(commonest_first), "size"))
