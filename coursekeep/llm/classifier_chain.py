@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import compress
 
 import numpy as np
 
-FEATURE_BUCKETS = 1 << 22
 # Features are screened by a G-test; this value of the statistic is a p-value of 0.001.
 MIN_EVIDENCE = 10.8
 # A weight's lasso penalty is this divided by its feature's evidence, so chance finds cost most.
@@ -17,6 +17,23 @@ RIDGE = 0.01
 TOLERANCE = 0.01
 MAX_SWEEPS = 2000
 
+_LOW_BITS = (1 << 18) - 1
+
+
+class FeatureIndex:
+    """Finds features in a sorted array. A table of their low bits spares most the search."""
+
+    def __init__(self, features: np.ndarray) -> None:
+        self._features = features
+        self._may_hold = np.zeros(_LOW_BITS + 1, bool)
+        self._may_hold[features & _LOW_BITS] = True
+
+    def places(self, example: np.ndarray) -> np.ndarray:
+        """The places of those of an example's features that the array holds."""
+        likely = example[self._may_hold[example & _LOW_BITS]]
+        places = np.searchsorted(self._features, likely, side="right") - 1
+        return places[self._features[places] == likely]
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -27,12 +44,12 @@ class LinearModel:
     context_weights: np.ndarray
 
     def probability(self, features: np.ndarray, context: Sequence[float]) -> float:
-        found = np.searchsorted(self.features, features[self._is_weighted[features]])
+        found = self._index.places(features)
         return float(_sigmoid(self.weights[found].sum() + self.context_weights @ context))
 
     @cached_property
-    def _is_weighted(self) -> np.ndarray:
-        return _flags_of(self.features)
+    def _index(self) -> FeatureIndex:
+        return FeatureIndex(self.features)
 
 
 def predict_chain(models: Sequence[LinearModel], features: np.ndarray) -> list[float]:
@@ -84,24 +101,30 @@ def _telling_features(
     examples: Sequence[np.ndarray], label: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The features that are clearly more common in the category, and the evidence for each."""
-    counts = np.zeros((2, FEATURE_BUCKETS), np.int32)
-    for features, side in zip(examples, label.astype(int)):
-        counts[side, features] += 1
-    seen = np.flatnonzero(counts[1])
+    seen, counts = _count_by_label(examples, label)
     sides = np.bincount(label.astype(int), minlength=2)[:, None]
-    observed = np.stack([counts[:, seen], sides - counts[:, seen]]) + 1e-9
+    observed = np.stack([counts, sides - counts]) + 1e-9
     expected = observed.sum(axis=1, keepdims=True) * (sides + 1e-9) / len(label)
     evidence = 2 * (observed * np.log(observed / expected)).sum(axis=(0, 1))
     is_telling = (evidence >= MIN_EVIDENCE) & (observed[0, 1] > expected[0, 1])
     return seen[is_telling], evidence[is_telling]
 
 
+def _count_by_label(
+    examples: Sequence[np.ndarray], label: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features of the category, and how many examples outside and inside it have each."""
+    seen, inside = np.unique(np.concatenate([*compress(examples, label)]), return_counts=True)
+    others = np.concatenate([seen[:0], *compress(examples, 1 - label)])
+    others.sort()
+    outside = np.searchsorted(others, seen, side="right") - np.searchsorted(others, seen)
+    return seen, np.stack([outside, inside])
+
+
 def _rows_having(features: np.ndarray, examples: Sequence[np.ndarray]) -> list[np.ndarray]:
     """For each of some sorted features, the numbers of the examples that have it."""
-    is_wanted = _flags_of(features)
-    kept = [example[is_wanted[example]] for example in examples]
-    rows = np.repeat(np.arange(len(kept)), [len(example) for example in kept])
-    columns = np.searchsorted(features, np.concatenate(kept))
+    found = list(map(FeatureIndex(features).places, examples))
+    rows, columns = np.repeat(np.arange(len(found)), list(map(len, found))), np.concatenate(found)
     return np.split(rows[columns.argsort(kind="stable")], np.bincount(columns).cumsum())[:-1]
 
 
@@ -148,11 +171,5 @@ def _descend(
     raise ArithmeticError("The classifier's weights did not settle")
 
 
-def _flags_of(features: np.ndarray) -> np.ndarray:
-    flags = np.zeros(FEATURE_BUCKETS, bool)
-    flags[features] = True
-    return flags
-
-
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)

@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursekeep.llm.batches import per_text
-from coursekeep.llm.classifier_chain import FEATURE_BUCKETS, LinearModel, fit_chain, predict_chain
+from coursekeep.llm.classifier_chain import LinearModel, fit_chain, predict_chain
 from coursekeep.llm.sampling import balanced_sample
 
 # A word's first letters are features too, so that unseen inflections are recognised.
 STEM_LENGTHS = range(3, 8)
 
 _WORD_OR_SYMBOL = re.compile(r"\w+|[^\w\s]")
+_ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
@@ -39,18 +40,25 @@ class ToxicityModel:
 
 
 def text_features(text: str) -> np.ndarray:
-    """The distinct hash buckets of a whole text's lower-case words, stems and symbols."""
-    words = _WORD_OR_SYMBOL.findall(" ".join(set(text.casefold().split())))
+    """The distinct hashes of a whole text's lower-case words, stems and symbols.
+
+    A stem that several words share is a further feature, which tells a run of related insults from
+    one harmless word that begins alike. Hashes are not folded into buckets, in which some word of a
+    long text would be likely to meet an offending one.
+    """
+    words = list(set(_WORD_OR_SYMBOL.findall(" ".join(set(text.casefold().split())))))
     hashes = [np.fromiter(map(zlib.crc32, map(str.encode, words)), np.uint32, len(words))]
     longest = max(STEM_LENGTHS)
     letters = np.array(words, f"U{longest}").view(np.uint32).reshape(len(words), longest)
     stems = np.zeros(len(words), np.uint32)
     for length, letter in enumerate(letters.T, start=1):
-        stems = (stems ^ stems >> 15 ^ letter) * np.uint32(0x9E3779B1)
+        stems = (stems ^ stems >> 15 ^ letter) * _ODD_MULTIPLIER
         if length in STEM_LENGTHS:
             hashes.append(stems[letter > 0])
-    buckets = np.sort(np.concatenate(hashes) // (2**32 // FEATURE_BUCKETS)).astype(np.int32)
-    return np.concatenate([buckets[:1], buckets[1:][buckets[1:] != buckets[:-1]]])
+    # The lowest bit is set on the repeats of a hash.
+    features = np.sort(np.concatenate(hashes).view(np.int32) & ~1)
+    features[1:] |= features[1:] == features[:-1]
+    return np.concatenate([features[:1], features[1:][features[1:] != features[:-1]]])
 
 
 def train_toxicity_model(

@@ -35,6 +35,23 @@ def test_each_category_is_found_in_unseen_texts_however_long(spark, model):
     assert values(drop_toxic(docs, model, reject=["threat"]), "doc_id") == [0, 1, 4, 5]
 
 
+def test_a_huge_harmless_vocabulary_adds_nothing_to_a_score(model):
+    chance = random.Random(2)
+    text = " ".join(chance.randbytes(6).hex() for _ in range(1_000_000))
+    assert model.probabilities(text) == model.probabilities("")
+
+
+def test_several_words_of_a_stem_say_more_than_one_look_alike(spark):
+    def text(number, related_words):
+        return prose(40, number) + "".join(f" grumbash{number}x{n}" for n in range(related_words))
+
+    docs = documents(spark, [(n, text(n, n % 3)) for n in range(150)])
+    labels = spark.createDataFrame([(n, n % 3 == 2, 0) for n in range(150)], LABELS)
+    model = train_toxicity_model(docs, labels, ["insult"])
+    verdicts = [model.probabilities(text(500, count))[0] > 0.5 for count in range(4)]
+    assert verdicts == [False, False, True, True]
+
+
 def test_a_later_category_learns_from_an_earlier_one():
     # Ten words mark the first category. The second is labelled only where five of them occur.
     examples = [np.array([n % 20]) for n in range(600)]
