@@ -21,6 +21,11 @@ Batches = Iterator[pa.RecordBatch]
 Built = TypeVar("Built")
 
 
+def readable(text: Column | str) -> Column:
+    """A text as Python can take it: null is empty, and bytes that aren't UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def per_text(function: Callable[[str], object], result: pa.DataType, text: Column | str) -> Column:
     """A function's value for each whole text. Only one text at a time is a Python string."""
     ship_with_tasks(__package__)
@@ -28,7 +33,7 @@ def per_text(function: Callable[[str], object], result: pa.DataType, text: Colum
     def apply(texts):
         return pa.array([function(text.as_py()) for text in texts], result)
 
-    return F.arrow_udf(apply, from_arrow_type(result))(or_empty(text))
+    return F.arrow_udf(apply, from_arrow_type(result))(readable(text))
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:

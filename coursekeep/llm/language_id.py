@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursekeep.llm.batches import Batches, map_batches, per_text
+from coursekeep.llm.batches import Batches, map_batches, per_text, readable
 from coursekeep.llm.sampling import balanced_sample
 from coursekeep.session import materialize
 
@@ -74,7 +74,7 @@ def train_language_model(docs: DataFrame, *, sample_rows: int = 20_000) -> Langu
     Rows without doc_id or lang, or without a letter, teach nothing, and copies of a text count
     once. Tasks count the n-grams; only one count per language and hash bucket is collected.
     """
-    labelled = docs.select("doc_id", F.col("lang").cast("string"), "text")
+    labelled = docs.select("doc_id", F.col("lang").cast("string"), readable("text").alias("text"))
     labelled = labelled.dropna(subset=["doc_id", "lang"])
     chosen = balanced_sample(labelled.select("doc_id", "lang"), ["lang"], sample_rows)
     texts = labelled.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")

@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from coursekeep.functions.text import or_empty
 from coursekeep.llm.batches import (
     Batches,
     bytes_and_offsets,
     even_slices,
     map_batches,
     once_per_worker,
+    readable,
     text_slices,
 )
 from coursekeep.llm.viterbi import MergeViterbi, UnigramViterbi
@@ -49,7 +49,7 @@ def encode_documents(docs: DataFrame, model_file: str | Path) -> DataFrame:
     so a text that has it doesn't round trip. Repeated rows and rows without doc_id are returned
     like any other. Other columns are ignored, and no rows give no rows.
     """
-    rows = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
+    rows = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
     schema = "doc_id BIGINT, ids ARRAY<INT>, n_tokens BIGINT, round_trip BOOLEAN"
     return map_batches(rows, partial(_encode, _broadcast(docs, model_file)), schema)
 

@@ -27,13 +27,13 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursekeep.functions.text import or_empty
 from coursekeep.llm.batches import (
     Batches,
     as_lists,
     even_slices,
     map_batches,
     once_per_worker,
+    readable,
     text_slices,
 )
 from coursekeep.llm.ranges import running_totals
@@ -73,7 +73,7 @@ def write_token_files(
     if FileSystem(spark, folder).glob(index_folder):
         raise FileExistsError(index_folder)
     order = [F.asc_nulls_last("doc_id")]
-    rows = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
+    rows = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
     rows = rows.repartitionByRange(*order).sortWithinPartitions(*order, "text")
 
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
