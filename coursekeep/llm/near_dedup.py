@@ -44,9 +44,7 @@ def find_near_copies(
     distinct = linkable.join(hinted(copies.selectExpr("left_id AS doc_id")), "doc_id", "left_anti")
     members = _shared_buckets(distinct.select("doc_id", F.explode("bands").alias("bucket")))
 
-    compared = _having_ids(docs.select("doc_id", "text"), members)
-    shingles = per_text(minhash.shingles, SHINGLES, "text")
-    sets = materialize(compared.select("doc_id", shingles.alias("items")))
+    sets = _shingle_sets(_having_ids(docs.select("doc_id", "text"), members), minhash)
     links = confirmed(_star_edges(members), sets, threshold).select(copies.columns)
     by_stars = connected_components(links.union(copies))
     by_search = connected_components(_missed_links(members, sets, by_stars, threshold))
@@ -86,6 +84,14 @@ def _having_ids(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(hinted(ids), "doc_id", "left_semi")
 
 
+def _shingle_sets(docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each document's ``items``. Repeated rows come once, or they would multiply its edges."""
+    shingles = per_text(minhash.shingles, SHINGLES, "text")
+    sets = materialize(docs.select("doc_id", shingles.alias("items")))
+    repeated_ids = sets.groupBy("doc_id").count().where("count > 1")
+    return sets if repeated_ids.isEmpty() else materialize(sets.distinct())
+
+
 def _own_components(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"node": F.col("doc_id"), "component": F.col("doc_id")})
 
