@@ -89,12 +89,19 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each row, with its columns unchanged, as often as ``plan_mix`` takes it."""
-    times = _plan(docs, recipe).groupBy("document").agg(F.sum(F.size("positions")).alias("times"))
+def mix_documents(docs: DataFrame, recipe: Recipe, *, position: str | None = None) -> DataFrame:
+    """Each row, with its columns unchanged, as often as ``plan_mix`` takes it.
+
+    If ``position`` names a column, that gets the row's word offset in the mix, by which rows sort
+    into the order of the fair queue. Rows that agree in doc_id, source and text are repeats, and
+    any one of them stands for all.
+    """
+    turns = _plan(docs, recipe).select("document", F.explode("positions").alias("position"))
     rows = docs.select(_identity().alias("document"), F.struct("*").alias("row"))
-    taken = without_copies(rows, "document").join(times.where("times > 0"), "document")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
+    taken = without_copies(rows, "document").join(turns, "document")
+    if position is not None:
+        taken = taken.withColumn("row", F.col("row").withField(f"`{position}`", F.col("position")))
+    return taken.select("row.*")
 
 
 def _identity() -> Column:

@@ -85,6 +85,16 @@ def test_named_weights_decide_how_often_rows_come(spark):
     }
 
 
+def test_positions_put_the_rows_in_the_order_of_the_queue(spark):
+    rows = [(n, "one two", None, ("books", "web")[n % 2]) for n in range(60)]
+    recipe = Recipe(named_weights({"books": 2, "web": 1}), budget=1.5, max_passes=2)
+    mixed = mix_documents(documents(spark, rows), recipe, position="at").orderBy("at").collect()
+
+    assert [row.at for row in mixed] == list(range(0, 180, 2))
+    for start in range(0, 90, 3):
+        assert Counter(row.source for row in mixed[start : start + 3]) == {"books": 2, "web": 1}
+
+
 def test_odd_rows(odd_docs, no_docs):
     everything_twice = Recipe(cycled_weights(5, 2, 1), budget=9.0, max_passes=2)
     expected = [(row[0], 2 * len((row[1] or "").split())) for row in ODD_ROWS]
