@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from coursekeep.llm.batches import per_text
 
 # Elements by their part in a page, after the HTML standard.
-PARAGRAPH_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPH_TAGS = HEADING_TAGS | frozenset("p li dt dd pre blockquote figcaption caption".split())
 GROUPING_TAGS = frozenset("ul ol dl thead tbody tfoot tr figure hgroup".split())
 FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
 CONTAINER_TAGS = frozenset(
@@ -28,8 +29,13 @@ CONTAINER_TAGS = frozenset(
 BLOCK_TAGS = PARAGRAPH_TAGS | GROUPING_TAGS | FURNITURE_TAGS | CONTAINER_TAGS
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN_TAGS = frozenset(
-    "title script style noscript template iframe svg canvas button select textarea".split()
+    """
+    title script style noscript template iframe object audio video svg canvas
+    button select datalist textarea
+    """.split()
 )
+# These head a section or a table, not the page, even if they are named "header".
+SUBHEAD_TAGS = frozenset("h2 h3 h4 h5 h6 thead tr th".split())
 # The open elements that a start tag ends; every block ends a p.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 ENDED_BY |= {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
@@ -156,7 +162,7 @@ class _Page(HTMLParser):
             return
         self._close_implied(tag)
         _, node, unseen = self._open[-1]
-        hints, hidden = _read_attributes(attrs)
+        hints, hidden = _read_attributes(attrs, not HEADING_TAGS.isdisjoint((tag, node.tag)))
         is_furniture = not hints.isdisjoint(FURNITURE_WORDS)
         unseen = unseen or hidden or tag in UNSEEN_TAGS or (is_furniture and tag in ("span", "a"))
         if not unseen and (tag in BLOCK_TAGS or is_furniture):
@@ -199,11 +205,13 @@ class _Page(HTMLParser):
             self._texts, self._link_chars = [], 0
 
 
-def _read_attributes(attrs: list[tuple[str, str | None]]) -> tuple[frozenset[str], bool]:
-    """The words that name an element, and whether it is hidden."""
+def _read_attributes(
+    attrs: list[tuple[str, str | None]], in_heading: bool
+) -> tuple[frozenset[str], bool]:
+    """The words that name an element, and whether it is hidden. A heading's id is just its text."""
     words, hidden = [], False
     for name, value in attrs:
-        if name in ("class", "id", "role") and value:
+        if value and (name in ("class", "role") or (name == "id" and not in_heading)):
             words += _HINT_WORD.findall(value)
         elif name == "hidden" or (name == "style" and value and _HIDING_STYLE.search(value)):
             hidden = True
@@ -227,7 +235,7 @@ def _rule_out_furniture(nodes: list[_Node]) -> None:
     """Drop menus, adverts, comments and the like, but not such a name on the page's own wrapper."""
     for node in nodes[1:]:
         names = node.hints & FURNITURE_WORDS | FURNITURE_TAGS & {node.tag}
-        is_headline = names == {"header"} and node.article is not None
+        is_headline = names == {"header"} and (node.article is not None or node.tag in SUBHEAD_TAGS)
         is_named_content = not node.hints.isdisjoint(CONTENT_WORDS)
         may_be_content = is_named_content and not nodes[0].holds_article
         holds_content = node.holds_article or node.holds_headline or may_be_content

@@ -33,6 +33,7 @@ SCRAPS += ["<b class=ad>", "<p hidden>", "<a href='", "&#" + "9" * 5000]
         f'<div role="complementary">{OTHER}</div>',
         f'<p class="top-ad">{OTHER}</p>',
         f"<form><p>{OTHER}</p><button>Send</button></form>",
+        f"<video><source><p>{OTHER}</p></video>",
         f'<div style="display: none">{OTHER}</div><div hidden>{OTHER}</div>',
         f'<script>document.write("</div><p>{OTHER}</p>")</script><!-- <p>{OTHER}</p> -->',
         f'<section id="comments">{f"<article><p>{OTHER}</p></article>" * 9}</section>',
@@ -81,6 +82,20 @@ def test_a_wrapper_around_the_article_is_no_furniture(frame):
     assert main_text(frame.format(BODY)).split("\n") == LINES
 
 
+@pytest.mark.parametrize(
+    "heading",
+    [
+        '<h2 id="social-life">Social life</h2>',
+        '<h2><span id="Social_life">Social life</span></h2>',
+        '<h3 class="section-header">Social life</h3>',
+        '<table><tr class="header"><th>Social life</table>',
+    ],
+)
+def test_a_heading_is_not_taken_for_furniture_by_its_name(heading):
+    page = f"<div>{BODY}{heading}{BODY}</div>"
+    assert main_text(page).split("\n") == [*LINES, "Social life", *LINES]
+
+
 def test_references_are_decoded_and_white_space_is_collapsed():
     page = "<article><p> A&amp;B\n\t&lt;i&gt; caf&eacute; &#x1F9EA; un<b>broken<br>line<p>open"
     assert main_text(page) == "A&B <i> café \U0001f9ea unbroken\nline\nopen"
