@@ -81,7 +81,7 @@ def test_held_out_accuracy_on_the_sample(spark, data_dir, input_dir):
     truth = dict(values(labels.where("doc_id % 4 = 0"), "doc_id", "toxic"))
     scores = score_toxicity(docs.where("doc_id % 4 = 0"), model, reject=queries.REJECTED)
     flagged = [truth[n] for n in values(scores.where("toxic"), "doc_id") if n in truth]
-    assert sum(flagged) >= 0.95 * len(flagged) and sum(flagged) >= 0.75 * sum(truth.values())
+    assert sum(flagged) >= 0.95 * len(flagged) and sum(flagged) >= 0.88 * sum(truth.values())
 
 
 def test_odd_rows(spark, odd_docs, no_docs, model):
