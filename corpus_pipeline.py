@@ -1,9 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode a corpus.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of corpus
-tables. All but the last return those documents' own columns, extra ones included. The operators'
-docstrings say what becomes of nulls, empty and long texts, ties and repeated rows; no documents
-give no rows at every stage.
+tables. All but the last return those documents' own columns, extra ones of any name included. Every
+stage reads texts whole however long, takes a null text as empty, and gives no rows for none.
 """
 
 from __future__ import annotations
@@ -20,28 +19,45 @@ from coursekeep.session import materialize
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a chain, trained on the labelled ones among them, doesn't reject."""
+    """The documents that a chain, trained on the labelled ones among them, doesn't reject.
+
+    Each row is judged by its text alone, so nulls and repeats don't matter. A probability of just
+    one half rejects. Without any toxic example, all documents stay.
+    """
     model = queries.labelled_toxicity_model(spark, docs, sf_dir)
     return drop_toxic(docs, model, reject=queries.REJECTED)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The longest and then first of each group of texts that differ in white space at most."""
+    """The longest and then first of each group of texts that differ in white space at most.
+
+    Null and blank texts are one group. Of repeated rows one stays, and a null doc_id ranks last.
+    """
     return drop_exact_copies(docs, prefer_longest=True)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first of each group of texts linked by a similarity of 0.8 in five-word shingles."""
+    """The first of each group of texts linked by a similarity of 0.8 in five-word shingles.
+
+    Rows without words or without doc_id always stay. Rows that share a doc_id stay or go together.
+    """
     return drop_near_copies(docs, threshold=0.8)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the standing mix takes it: not at all, once or twice."""
+    """Each document as often as the standing mix takes it: not at all, once or twice.
+
+    Rows without words are never taken, and a null source is one source. Ties go by doc_id, and
+    each repeated row or row without doc_id is a document of its own.
+    """
     return mix_documents(docs, queries.MIX)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For each row of the mix: doc_id, ids, n_tokens, and whether the ids decode to its text."""
+    """For each row of the mix: doc_id, ids, n_tokens, and whether the ids decode to its text.
+
+    An empty text has no ids. Repeated rows and rows without doc_id are encoded like any other.
+    """
     return encode_documents(docs, queries.tokenizer_file(queries.PIECE_MODEL))
 
 
