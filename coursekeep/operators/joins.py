@@ -52,6 +52,15 @@ def lookup(
     return salted.join(hint(copies), [*keys, "salt"], how).drop("salt", "shares")
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Have a table that grows with the loads joined by sorting, which can spill, at any size.
+
+    Spark broadcasts a table whose files are small. But keys that repeat, as those of a ledger do,
+    take many times their stored size in memory, and a broadcast passes them through one process.
+    """
+    return table.hint("merge")
+
+
 def hinted(table: DataFrame) -> DataFrame:
     """Ask for the cheapest join that a table's size allows; a hash join sorts no payloads."""
     return F.broadcast(table) if is_small(table) else _hashed_if_it_fits(table)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from coursekeep.functions.common import first_match
 from coursekeep.operators import ledger_writes
-from coursekeep.operators.joins import lookup, union_all
+from coursekeep.operators.joins import lookup, shuffled, union_all
 from coursekeep.operators.ledger_writes import INSERTED_KEYS, OPERATIONS, is_op, is_write
 from coursekeep.operators.sizes import measured
 from coursekeep.schemas import WRITE_ORDER
@@ -142,5 +142,5 @@ def _before_merge(tables: Workspace, name: str) -> DataFrame:
 def _note_new_keys(tables: Workspace, name: str, writes: DataFrame) -> Change:
     own = writes.where(is_write(*OPERATIONS[name])).fillna({"course_id": ""})
     keys = own.select(INSERTED_KEYS[name]).distinct()
-    absent = keys.join(tables.read_or_empty(name), keys.columns, "left_anti")
+    absent = keys.join(shuffled(tables.read_or_empty(name)), keys.columns, "left_anti")
     return Table(f"{name}_from_log").append(absent)

@@ -41,6 +41,23 @@ def with_small_feeds(spark):
     return session
 
 
+@pytest.fixture
+def written_plans(plan_of, monkeypatch):
+    """Gives the plans of all tables that the test has written so far."""
+    written, start_writing = [], DataFrameWriter.__init__
+
+    def noting(writer, rows):
+        written.append(rows)
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting)
+    return lambda: "".join(map(plan_of, written))
+
+
+def join_methods(plans, how):
+    return set(re.findall(rf"(\w+)Join .*, {how}\b", plans))
+
+
 def payload_shuffles(formatted_plan):
     return re.findall(r"\) Exchange\nInput.*raw_payload.*\nArguments: (\w+)", formatted_plan)
 
@@ -94,3 +111,8 @@ def test_the_join_to_feeds_goes_by_the_columns_in_use(spark, sample_tables, plan
     session.conf.set(SMALL_INPUT_BYTES.key, limit)
     assert Path(sample_tables.folder, "feeds.parquet").stat().st_size > limit
     assert join in plan_of(JOBS["page_verdicts"](session, sample_tables.folder))
+
+
+def test_a_merge_finds_new_keys_without_broadcasting_the_ledger(spark, tiny_tables, written_plans):
+    JOBS["merge_ledger"](spark, tiny_tables.folder)
+    assert join_methods(written_plans(), "LeftAnti") == {"SortMerge"}
