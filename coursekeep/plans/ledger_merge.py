@@ -123,7 +123,7 @@ def _due_writes(tables: Workspace, names: Sequence[str]) -> DataFrame:
     if (settled := tables.stored(SETTLED_WRITES.name)) is None:
         return rows.withColumn("settled_as", F.lit(None).cast("string"))
 
-    new = materialize(rows.join(settled, ["table_name", "write_id"], "left_anti"))
+    new = materialize(rows.join(shuffled(settled), ["table_name", "write_id"], "left_anti"))
     # A file's new write replaces the stored row whatever its time, so none needs another look.
     runs = new.where("table_name <> 'ingested_files'").select("table_name", "run_id").distinct()
     earlier = lookup(settled, measured(runs), runs.columns, salt_by=["write_id"])
@@ -136,7 +136,7 @@ def _before_merge(tables: Workspace, name: str) -> DataFrame:
     if inserted is None:
         return rows.withColumn("from_log", F.lit(False))
     marks = inserted.distinct().withColumn("from_log", F.lit(True))
-    return rows.join(marks, inserted.columns, "left").fillna({"from_log": False})
+    return rows.join(shuffled(marks), inserted.columns, "left").fillna({"from_log": False})
 
 
 def _note_new_keys(tables: Workspace, name: str, writes: DataFrame) -> Change:

@@ -116,3 +116,11 @@ def test_the_join_to_feeds_goes_by_the_columns_in_use(spark, sample_tables, plan
 def test_a_merge_finds_new_keys_without_broadcasting_the_ledger(spark, tiny_tables, written_plans):
     JOBS["merge_ledger"](spark, tiny_tables.folder)
     assert join_methods(written_plans(), "LeftAnti") == {"SortMerge"}
+
+
+def test_a_later_merge_broadcasts_nothing_that_earlier_ones_stored(
+    spark, tiny_tables, lake_dir, written_plans
+):
+    for _ in range(2):
+        JOBS["merge_run_courses"](spark, tiny_tables.folder, lake_dir)
+    assert join_methods(written_plans(), "Left(?:Anti|Outer)") == {"SortMerge"}
