@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursekeep.functions.text import not_blank
-from coursekeep.operators.joins import lookup
+from coursekeep.operators.joins import lookup, shuffled
 from coursekeep.operators.ordering import OrderedGroups, keep_last
 from coursekeep.operators.pages import (
     explode_records,
@@ -49,7 +49,7 @@ def select_catalog_courses(
     key = ["run_id", "course_id"]
     added = (
         selected.select(key)
-        .join(tables.read_or_empty("run_courses"), key, "left_anti")
+        .join(shuffled(tables.read_or_empty("run_courses")), key, "left_anti")
         .distinct()
         .withColumns({"status": F.lit("pending"), "error_message": F.lit(None).cast("string")})
     )

@@ -124,3 +124,8 @@ def test_a_later_merge_broadcasts_nothing_that_earlier_ones_stored(
     for _ in range(2):
         JOBS["merge_run_courses"](spark, tiny_tables.folder, lake_dir)
     assert join_methods(written_plans(), "Left(?:Anti|Outer)") == {"SortMerge"}
+
+
+def test_selecting_courses_does_not_broadcast_the_work_lists(spark, tiny_tables, written_plans):
+    JOBS["select_catalog_courses"](spark, tiny_tables.folder)
+    assert join_methods(written_plans(), "LeftAnti") == {"SortMerge"}
