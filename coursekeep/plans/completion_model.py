@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coursekeep.functions.times import instant
+from coursekeep.operators.joins import lookup
+from coursekeep.operators.ordering import OrderedGroups
 from coursekeep.operators.pages import newest_records, read_records
 from coursekeep.session import materialize
 from coursekeep.sources.lake import Table
@@ -32,6 +38,34 @@ PRIOR_PRECISION = 10.0
 TOLERANCE = 1e-5
 MAX_ITERATIONS = 1000
 
+_SCORED = ["vendor", "enrollment_id", "completed"]
+
+
+@dataclass(frozen=True)
+class _Model:
+    """A regression with a weight for just those of the ``buckets`` that occur in training.
+
+    Every pass of a fit gathers a number for each weight in one process, and nearly all buckets are
+    empty. ``slots`` gives each bucket in use the ``slot`` of its weight.
+    """
+
+    regression: LogisticRegressionModel
+    buckets: int
+    slots: DataFrame
+
+    def save(self, path: str) -> None:
+        self.regression.save(path)
+        self.slots.write.parquet(f"{path}/slots")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, buckets: int) -> _Model:
+        """A saved model. One that has a weight for every bucket needs no table of slots."""
+        regression = LogisticRegressionModel.load(path)
+        if regression.numFeatures < buckets:
+            return cls(regression, buckets, spark.read.parquet(f"{path}/slots"))
+        slots = spark.range(buckets).selectExpr("int(id) AS bucket", "int(id) AS slot")
+        return cls(regression, buckets, slots)
+
 
 def enrollment_completion_model(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None, *, train_before: datetime
@@ -56,7 +90,7 @@ def enrollment_completion_model(
     quality = _quality(scored).withColumns(
         {
             "training_records": F.lit(training_count).cast("bigint"),
-            "features": F.lit(model and model.numFeatures).cast("bigint"),
+            "features": F.lit(model and model.buckets).cast("bigint"),
             "model_path": F.lit(model_path).cast("string"),
         }
     )
@@ -67,8 +101,8 @@ def enrollment_completion_model(
 def score_enrollments(spark: SparkSession, input_dir: str, lake_dir: str) -> DataFrame:
     """Score all enrollments of a later load with the model that the lake holds."""
     tables = Workspace(spark, input_dir, lake_dir)
-    path = tables.lake.read(COMPLETION_MODEL.name).first().model_path
-    model = LogisticRegressionModel.load(f"{tables.lake.root}/{path}") if path else None
+    path, buckets = tables.lake.read(COMPLETION_MODEL.name).select("model_path", "features").first()
+    model = _Model.load(spark, f"{tables.lake.root}/{path}", buckets) if path else None
     return _score(_enrollments(tables), model)
 
 
@@ -99,14 +133,39 @@ def _label() -> Column:
     return F.col("completed").cast("double").alias("label")
 
 
-def _with_features(rows: DataFrame, buckets: int) -> DataFrame:
+def _hashed(rows: DataFrame, key: Sequence[str], buckets: int) -> DataFrame:
+    """Each row's key with every ``bucket`` that its features fall into, and their ``value``."""
     hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=buckets)
-    return hasher.transform(rows)
+    vector = F.unwrap_udt("features")
+    entries = F.inline(F.arrays_zip(vector["indices"], vector["values"]))
+    return hasher.transform(rows).select(*key, entries.alias("bucket", "value"))
+
+
+def _slots(hashed: DataFrame) -> DataFrame:
+    """The buckets in use, each with its ``slot`` from 0."""
+    used = hashed.select("bucket").distinct().withColumn("first_slot", F.lit(0))
+    numbered = OrderedGroups.of(used, ["first_slot"], ["bucket"]).numbered("number").rows
+    return materialize(numbered.selectExpr("bucket", "int(first_slot + number - 1) AS slot"))
+
+
+def _with_features(hashed: DataFrame, slots: DataFrame, size: int) -> DataFrame:
+    """One row per key with its sparse vector over the slots; other buckets have no weight."""
+    key = hashed.drop("bucket", "value").columns
+    placed = lookup(hashed, slots, ["bucket"], salt_by=key, how="left", may_broadcast=False)
+    entries = F.sort_array(F.collect_list(F.when(F.isnotnull("slot"), F.struct("slot", "value"))))
+    vector = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(size).alias("size"),
+        entries["slot"].alias("indices"),
+        entries["value"].alias("values"),
+    )
+    rows = placed.groupBy(key).agg(vector.alias("features"))
+    return materialize(rows, StructType([*rows.select(key).schema]).add("features", VectorUDT()))
 
 
-def _fit(training: DataFrame, count: int) -> LogisticRegressionModel:
+def _fit(training: DataFrame, count: int) -> _Model:
     """Enrollments that look alike are merged into one weighted row before the passes begin."""
-    weighted = training.groupBy(*FEATURES, _label()).agg(F.count("*").alias("weight"))
+    weighted = materialize(training.groupBy(*FEATURES, _label()).agg(F.count("*").alias("weight")))
     regression = LogisticRegression(
         family="binomial",
         weightCol="weight",
@@ -115,21 +174,23 @@ def _fit(training: DataFrame, count: int) -> LogisticRegressionModel:
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     )
-    values = sum(training.agg(*map(F.approx_count_distinct, FEATURES)).first())
-    model = regression.fit(_with_features(weighted, 1 << (BUCKETS_PER_VALUE * values).bit_length()))
-    if model.summary.totalIterations >= MAX_ITERATIONS:
+    values = sum(weighted.agg(*map(F.approx_count_distinct, FEATURES)).first())
+    buckets = 1 << (BUCKETS_PER_VALUE * values).bit_length()
+    hashed = _hashed(weighted, weighted.columns, buckets)
+    slots = _slots(hashed)
+    fitted = regression.fit(_with_features(hashed, slots, slots.count()))
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
         raise ArithmeticError(f"The model has not converged after {MAX_ITERATIONS} passes")
-    return model
+    return _Model(fitted, buckets, slots)
 
 
-def _score(enrollments: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+def _score(enrollments: DataFrame, model: _Model | None) -> DataFrame:
     probability = F.lit(0.5)
     if model is not None:
-        enrollments = model.transform(_with_features(enrollments, model.numFeatures))
+        hashed, size = _hashed(enrollments, _SCORED, model.buckets), model.regression.numFeatures
+        enrollments = model.regression.transform(_with_features(hashed, model.slots, size))
         probability = vector_to_array("probability")[1]
-    return enrollments.select(
-        "vendor", "enrollment_id", "completed", probability.alias("probability")
-    )
+    return enrollments.select(*_SCORED, probability.alias("probability"))
 
 
 def _quality(scored: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from coursekeep.sources.file_system import FileSystem
 
@@ -66,11 +67,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/coursekeep/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Compute rows once into a table in the shared folder, and read them from there.
 
     The table outlives any executor, and gives later steps column pruning and its true size. It is
-    removed when the application ends, or with the surrounding ``short_lived_steps``.
+    removed when the application ends, or with the surrounding ``short_lived_steps``. It may be read
+    with a ``schema`` whose types are stored alike, such as MLlib's vector in place of its struct.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
@@ -79,7 +81,7 @@ def materialize(rows: DataFrame) -> DataFrame:
         FileSystem(spark, folder).delete_on_exit(folder)
     else:
         short_lived.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(schema or rows.schema).parquet(folder)
 
 
 @contextmanager

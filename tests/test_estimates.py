@@ -5,6 +5,7 @@ from datetime import datetime
 from statistics import mean
 
 import pytest
+from pyspark.ml.classification import LogisticRegressionModel
 
 from coursekeep.plans import completion_model, profiling
 from tests.brute_force.lms import field
@@ -94,6 +95,21 @@ def test_the_features_grow_with_the_courses(spark, input_dir, lake_dir, stored):
     assert stored("completion_model").first().features > 10 * len(listed)
 
 
+def test_only_buckets_in_use_have_weights(spark, input_dir, lake_dir, stored):
+    older = [enrollment(str(number), courseId=str(number)) for number in range(100)]
+    older.append(enrollment("done", courseId="easy", dateCompleted="2025-12-02"))
+    newer = [enrollment(name, courseId=name, dateAdded="2026-02-01") for name in ("easy", "unseen")]
+    listed = lms_page("enrollments", older + newer)
+    page = response("lms", "learning_history", 0, listed, course_id="c")
+    write_tables(input_dir, feeds=[feed("lms")], responses=[page])
+    scores = dict(values(fit_and_score(spark, input_dir, lake_dir), "enrollment_id", "probability"))
+
+    path = stored("completion_model").first().model_path
+    weights = LogisticRegressionModel.load(f"{lake_dir}/{path}").numFeatures
+    assert weights < len(older) + len(completion_model.FEATURES)
+    assert scores["easy"] > scores["unseen"] > 0
+
+
 def test_a_fit_that_has_not_converged_is_refused(spark, tiny_tables, monkeypatch):
     monkeypatch.setattr(completion_model, "MAX_ITERATIONS", 2)
     with pytest.raises(ArithmeticError, match="not converged"):
