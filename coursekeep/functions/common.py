@@ -21,6 +21,26 @@ def using(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda computed: body(computed))[0]
 
 
+def tally(values: Column) -> Column:
+    """Each distinct ``value`` of an array with its ``count``, in ascending order."""
+
+    def count_equal(ordered: Column) -> Column:
+        def end_of_equal(value: Column, place: Column) -> Column:
+            is_last = place + 1 == F.size(ordered)
+            return F.when(is_last | ~value.eqNullSafe(F.get(ordered, place + 1)), place + 1)
+
+        def counted(ends: Column) -> Column:
+            def entry(end: Column, number: Column) -> Column:
+                begin = F.coalesce(F.get(ends, number - 1), F.lit(0))
+                return F.struct(F.get(ordered, begin).alias("value"), (end - begin).alias("count"))
+
+            return F.transform(ends, entry)
+
+        return using(F.array_compact(F.transform(ordered, end_of_equal)), counted)
+
+    return using(F.sort_array(values), count_equal)
+
+
 def is_true(condition: Column) -> Column:
     """A condition in which null counts as false."""
     return condition.eqNullSafe(True)

@@ -28,6 +28,7 @@ TYPE_TAGS = {
     "array": ("ARRA",),
     "object": ("OBJE",),
 }
+TAG_LENGTH = 4
 
 # The parser takes values up to this depth, numbers up to this length, keys of up to 50,000
 # characters, and as many bytes as a VARIANT holds. Spark reads nested values by recursion.
@@ -137,7 +138,7 @@ def has_type(value: Column, *json_types: str) -> Column:
 
 def type_tag(value: Column) -> Column:
     """The first letters of the SQL type of a value, which tell its JSON type."""
-    return F.schema_of_variant(value).substr(1, 4)
+    return F.schema_of_variant(value).substr(1, TAG_LENGTH)
 
 
 def type_name(tag: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursekeep.functions import json_values as js
+from coursekeep.functions.common import tally
 from coursekeep.functions.outcomes import size_bytes
 from coursekeep.functions.text import not_blank
 from coursekeep.operators.pages import read_pages, read_records
@@ -22,26 +23,32 @@ QUANTILE_ACCURACY = 10_000
 def record_field_profile(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Every top-level field and JSON type in the records of any page: how often, by whom, when."""
+    """Every top-level field and JSON type in the records of any page: how often, by whom, when.
+
+    A page's fields are counted as it is parsed, so what is sorted and shuffled to choose each
+    request's answer doesn't grow with the page's records.
+    """
 
     def tagged_fields(record: Column) -> Column:
-        return F.map_entries(F.transform_values(record, lambda _, value: js.type_tag(value)))
+        tagged = F.transform_values(record, lambda name, value: F.concat(js.type_tag(value), name))
+        return F.map_values(tagged)
 
     tables = Workspace(spark, input_dir, lake_dir)
     records = by_envelope(ENVELOPES, lambda envelope: envelope.record_list("MAP<STRING, VARIANT>"))
-    fields = F.flatten(F.transform(F.array_compact(records), tagged_fields))
-    field = ["kind", "data_domain", "field_name"]
+    fields = tally(F.flatten(F.transform(F.array_compact(records), tagged_fields)))
     by_vendor = (
         read_pages(tables.read("responses"), tables.read("feeds"), fields=fields)
-        .select("*", F.inline("fields").alias("field_name", "type_tag"))
-        .groupBy(*field, "type_tag", "vendor")
+        .select("*", F.inline("fields").alias("tagged", "records"))
+        .groupBy("kind", "data_domain", "tagged", "vendor")
         .agg(
-            F.count("*").alias("records"),
+            F.sum("records").alias("records"),
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
         )
     )
-    return by_vendor.groupBy(*field, js.type_name(F.col("type_tag")).alias("json_type")).agg(
+    field_name = F.substr("tagged", F.lit(js.TAG_LENGTH + 1)).alias("field_name")
+    json_type = js.type_name(F.left("tagged", F.lit(js.TAG_LENGTH))).alias("json_type")
+    return by_vendor.groupBy("kind", "data_domain", field_name, json_type).agg(
         F.sum("records").alias("records"),
         F.count_distinct("vendor").alias("vendor_count"),
         F.min("first_seen").alias("first_seen"),

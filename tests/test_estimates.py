@@ -52,6 +52,26 @@ def test_size_quantiles_are_within_half_a_percent_of_their_rank(spark, tables):
             assert min(abs(rank - share * row.pages) for rank in ranks) <= 1 + 0.005 * row.pages
 
 
+def test_a_page_passes_on_each_field_once_however_many_records_it_has(
+    spark, input_dir, monkeypatch
+):
+    pages, read_pages = [], profiling.read_pages
+
+    def noting(*sources, **computed):
+        pages.append(read_pages(*sources, **computed))
+        return pages[-1]
+
+    monkeypatch.setattr(profiling, "read_pages", noting)
+    records = [*({"id": number, "": None} for number in range(500)), {"id": "x"}, {}, 7]
+    page = response("skills", "skill_taxonomy", 1, {"items": records})
+    write_tables(input_dir, feeds=[feed("skills")], responses=[page, page])
+    profile = profiling.record_field_profile(spark, input_dir)
+
+    expected = [("", "null", 500), ("id", "integer", 500), ("id", "string", 1)]
+    assert values(profile, "field_name", "json_type", "records") == expected
+    assert values(pages[0], "size(fields)") == [len(expected)]
+
+
 def area_under_roc(scored):
     """The chance that a completed enrollment has a higher score than an open one."""
     others = sorted(score for completed, score in scored if not completed)
