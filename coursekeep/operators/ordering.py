@@ -32,6 +32,20 @@ def without_copies(rows: DataFrame, id_column: str) -> DataFrame:
     return keep_first(rows, [id_column], [id_column])
 
 
+def numbered_in_order(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Add each row's number within the whole table, from 1.
+
+    Each task sorts and counts one range of the order, which is then shifted by those before it.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"chunk": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    placed = materialize(ranges.withColumns(places))
+    chunks = placed.groupBy("chunk").agg(F.count("*").alias("size"), F.max(name).alias("last"))
+    shift = F.sum("size").over(Window.orderBy("chunk")) - F.col("last")
+    shifted = placed.join(F.broadcast(chunks.select("chunk", shift.alias("shift"))), "chunk")
+    return shifted.withColumn(name, F.col(name) + F.col("shift")).drop("chunk", "shift")
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Running sums and neighbours within groups. ``order`` must be total within a group.

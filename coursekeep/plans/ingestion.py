@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from coursekeep.functions.times import instant
 from coursekeep.operators import ledger, load_steps, loading, raw_layer
-from coursekeep.operators.joins import join_on, lookup, union_all
+from coursekeep.operators.joins import hinted, join_on, lookup, shuffled, union_all
 from coursekeep.operators.loading import Load
-from coursekeep.operators.ordering import OrderedGroups
+from coursekeep.operators.ordering import numbered_in_order
 from coursekeep.operators.pages import list_runs, within_ids_of
 from coursekeep.operators.raw_layer import BY_DATE, LANDED_RUNS
 from coursekeep.operators.vendor_locks import Holder, fail_if_any
@@ -91,13 +91,14 @@ def emit_ledger_writes(
     runs = _checked_runs(responses, tables.read("feeds")).where("kind IS NOT NULL")
     load = _work_out(tables, responses, runs, KINDS)
     scope = materialize(LANDED_RUNS.under_every_date(tables, runs, RUN))
+    logged = _logged_before(tables, runs)
 
-    steps = [_log(tables, load_steps.opening_writes(load))]
+    steps = [_log(tables, load_steps.opening_writes(load), logged)]
     tables.commit_on_newest(lambda: _page_changes(tables, load, responses, scope))
-    steps.append(_log(tables, load_steps.page_writes(load)))
+    steps.append(_log(tables, load_steps.page_writes(load), logged))
     tables.commit_on_newest(lambda: _file_changes(tables, load, scope))
     last = union_all(load_steps.file_writes(load, runs), load_steps.closing_writes(load))
-    return union_all(*steps, _log(tables, last)).select(*_STEP, "status", "records_count")
+    return union_all(*steps, _log(tables, last, logged)).select(*_STEP, "status", "records_count")
 
 
 def lms_ingestion(
@@ -366,15 +367,20 @@ def _ledger_changes(tables: Workspace, load: Load, scope: DataFrame) -> list[Cha
     return changes
 
 
-def _log(tables: Workspace, writes: DataFrame) -> DataFrame:
-    """Append those of some writes that the log lacks, numbered in the order of a run's steps."""
+def _logged_before(tables: Workspace, runs: DataFrame) -> DataFrame | None:
+    """The writes that earlier loads of these same runs have logged, if there are any."""
     log = tables.read_or_empty("ledger_writes")
-    writes = materialize(union_all(tables.empty("ledger_writes"), writes).drop("write_id"))
+    own = materialize(log.join(hinted(runs.select("run_id")), "run_id", "left_semi"))
+    return None if own.isEmpty() else own
+
+
+def _log(tables: Workspace, writes: DataFrame, logged: DataFrame | None) -> DataFrame:
+    """Append those of some writes that are not logged, numbered in the order of a run's steps."""
+    new = writes = materialize(union_all(tables.empty("ledger_writes"), writes).drop("write_id"))
+    if logged is not None:
+        new = materialize(join_on(writes, shuffled(logged), writes.columns, "left_anti"))
     step = F.array_position(F.lit(list(load_steps.STEP_ORDER)), F.col("op"))
-    new = join_on(writes, log, writes.columns, "left_anti").withColumns(
-        {"step": step, "last_id": F.lit(tables.last_log_id("ledger_writes"))}
-    )
-    numbered = OrderedGroups.of(new, ["last_id"], ["step", *_STEP]).numbered("number").rows
-    with_ids = numbered.withColumn("write_id", F.col("last_id") + F.col("number"))
-    tables.append_to_log("ledger_writes", with_ids)
+    numbered = numbered_in_order(new.withColumn("step", step), "number", ["step", *_STEP])
+    write_id = F.col("number") + tables.last_log_id("ledger_writes")
+    tables.append_to_log("ledger_writes", numbered.withColumn("write_id", write_id))
     return writes

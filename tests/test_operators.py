@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from coursekeep.operators.closure import shortest_distances
 from coursekeep.operators.joins import lookup
-from coursekeep.operators.ordering import OrderedGroups
+from coursekeep.operators.ordering import OrderedGroups, numbered_in_order
 from coursekeep.operators.walk import walked_requests
 from coursekeep.session import materialize
 from tests.comparing import values
@@ -107,3 +107,14 @@ def test_shortest_distances_equal_a_breadth_first_search(spark, shape):
     )
     expected = [pair for source in range(80) for pair in search(source)] + [("b", 1, 0, 1)]
     assert values(found, "graph", "source", "target", "distance") == sorted(expected, key=repr)
+
+
+def test_a_table_is_numbered_without_gaps_across_its_ranges(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    keys = random.Random(1).sample(range(10_000), 500)
+    rows = table(session, [(key,) for key in [*keys, None]], "key INT")
+
+    numbered = numbered_in_order(rows, "number", ["key"])
+    assert sorted(values(numbered, "number", "key")) == list(enumerate([None, *sorted(keys)], 1))
+    assert numbered_in_order(rows.where("key < 0"), "number", ["key"]).isEmpty()

@@ -129,3 +129,10 @@ def test_a_later_merge_broadcasts_nothing_that_earlier_ones_stored(
 def test_selecting_courses_does_not_broadcast_the_work_lists(spark, tiny_tables, written_plans):
     JOBS["select_catalog_courses"](spark, tiny_tables.folder)
     assert join_methods(written_plans(), "LeftAnti") == {"SortMerge"}
+
+
+def test_a_first_logged_load_sorts_each_batch_of_writes_once(spark, tiny_tables, written_plans):
+    JOBS["emit_ledger_writes"](spark, tiny_tables.folder)
+    plans = written_plans()
+    assert not re.search(r"Join .*written_at.*LeftAnti|Window .*step#", plans)
+    assert len(re.findall(r"Sort \[step#", plans)) == 3
