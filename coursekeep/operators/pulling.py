@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache, partial
 from itertools import compress
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursekeep.functions.common import is_true, quotient
@@ -92,6 +93,57 @@ def opening_requests(runs: DataFrame, filters: Filters) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class _Rules:
+    """How some envelopes page through a stretch, what they ask, and what they find in a reply."""
+
+    envelopes: Sequence[Envelope]
+    paging: dict[str, Column]
+    query: Column
+    findings: dict[str, Column]
+
+    @classmethod
+    def of(cls, spark: SparkSession, filters: Filters, envelopes: Sequence[Envelope]) -> _Rules:
+        def parameters(envelope: Envelope) -> Column:
+            named = (value.alias(name) for name, value in _query(envelope, filters).items())
+            return F.to_json(F.struct(*named), {"ignoreNullFields": "true"})
+
+        place, length, step = F.col("place"), F.col("length"), F.col("step")
+        offset = F.col("first_offset") + (place - 1) * step
+        sign = by_envelope(envelopes, lambda each: each.sign_of_more(offset, F.col("is_declared")))
+        paging = {
+            "page_offset": offset,
+            "only_after": F.when(place == 1, _ALWAYS).otherwise(F.coalesce(sign, F.lit(_NEVER))),
+            "guessed_next": F.when(place < length, offset + step),
+        }
+        last_offset = by_envelope(envelopes, lambda each: each.declared_last_offset())
+        findings = {
+            "next_offset": next_offset(envelopes),
+            "last_offset": last_offset.cast("bigint"),
+            "ends_at_total": applies_any(each for each in envelopes if each.ends_at_total),
+            "course_ids": followed_course_ids(spark, envelopes),
+        }
+        return cls(envelopes, paging, by_envelope(envelopes, parameters), findings)
+
+
+@dataclass(frozen=True)
+class _Followed:
+    """The attempts of some waves, and where each pull's stretch ended in each of them."""
+
+    attempts: DataFrame
+    ends: DataFrame
+
+    def walked(self) -> DataFrame:
+        """The attempts up to those ends, without payloads; a whole chain has an ``ending``."""
+        reached = self.ends.selectExpr(*_STRETCH, "page_offset AS end_offset", "is_complete")
+        completes = F.expr("is_complete AND is_answer AND page_offset = end_offset")
+        return (
+            lookup(self.attempts.drop("raw_payload"), reached, _STRETCH, salt_by=["page_offset"])
+            .where("page_offset <= end_offset")
+            .withColumn("ending", F.when(completes, "complete"))
+        )
+
+
 @dataclass(frozen=True)
 class Pull:
     """Pulling some checked runs. ``record`` gets every attempt that ``send`` makes, just once."""
@@ -112,16 +164,17 @@ class Pull:
 
         def with_courses() -> DataFrame:
             catalogs = self._follow(openings, FOLLOWED_CATALOGS, self.record)
-            starts = course_starts(catalogs.where("is_walked"), per_course).distinct()
-            return union_all(catalogs, self._follow(starts, per_course, self.record))
+            starts = materialize(course_starts(catalogs.walked(), per_course).distinct())
+            courses = self._follow(starts, per_course, self.record)
+            return union_all(catalogs.attempts, courses.attempts)
 
         def without_courses() -> DataFrame:
             envelopes = [each for each in others if each not in FOLLOWED_CATALOGS]
-            return self._follow(openings, envelopes, self.record)
+            return self._follow(openings, envelopes, self.record).attempts
 
         def in_windows() -> DataFrame:
             starts = openings.join(_activity_windows(self.runs), "vendor")
-            pages = self._follow(starts, [video.ACTIVITY_WINDOW], lambda _wave: None)
+            pages = self._follow(starts, [video.ACTIVITY_WINDOW], lambda _wave: None).attempts
             self.record(numbered := materialize(_numbered(pages)))
             return numbered
 
@@ -130,7 +183,7 @@ class Pull:
 
     def _follow(
         self, starts: DataFrame, envelopes: Sequence[Envelope], record: Callable[[DataFrame], None]
-    ) -> DataFrame:
+    ) -> _Followed:
         """The attempts along some pulls, which are chains or windows of them, from their starts."""
         window = ["window"] if "window" in starts.columns else []
         stretches = starts.where(applies_any(envelopes)).select(
@@ -141,44 +194,29 @@ class Pull:
             F.lit(False).alias("is_declared"),
             F.lit(0).cast("bigint").alias("received"),
         )
+        # The rules take longer to build than a small wave takes to send, so waves share them.
+        rules_of = cache(partial(_Rules.of, self.runs.sparkSession, self.filters))
         waves, ends = [], []
         while envelopes:
-            attempts = _inspected(self.send(self._requests(stretches, envelopes)), envelopes)
-            waves.append(materialize(attempts.withColumn("wave", F.lit(len(waves)))))
+            rules = rules_of(tuple(envelopes))
+            attempts = _inspected(self.send(self._requests(stretches, rules)), rules)
+            # A number would be compiled into the rules anew for each wave; a text is not.
+            waves.append(materialize(attempts.withColumn("wave", F.lit(str(len(waves))))))
             steps = [lambda: materialize(_ends(waves[-1])), lambda: record(waves[-1])]
             ends.append(run_together(self.runs.sparkSession, steps)[0])
             stretches = _next_stretches(ends[-1])
             envelopes = _still_open(stretches, envelopes)
+        return _Followed(union_all(*waves), union_all(*ends))
 
-        reached = union_all(*ends).selectExpr(*_STRETCH, "page_offset AS end_offset", "is_complete")
-        completes = F.expr("is_complete AND is_answer AND page_offset = end_offset")
-        return (
-            lookup(union_all(*waves), reached, _STRETCH, salt_by=["page_offset"])
-            .withColumn("is_walked", F.col("page_offset") <= F.col("end_offset"))
-            .withColumn("ending", F.when(completes, "complete"))
-        )
-
-    def _requests(self, stretches: DataFrame, envelopes: Sequence[Envelope]) -> DataFrame:
+    def _requests(self, stretches: DataFrame, rules: _Rules) -> DataFrame:
         """One request for each ``place`` in a stretch, with the query that its envelope sends."""
-
-        def parameters(envelope: Envelope) -> Column:
-            named = (value.alias(name) for name, value in _query(envelope, self.filters).items())
-            return F.to_json(F.struct(*named), {"ignoreNullFields": "true"})
-
-        place, length, step = F.col("place"), F.col("length"), F.col("step")
-        offset = F.col("first_offset") + (place - 1) * step
-        sign = by_envelope(envelopes, lambda each: each.sign_of_more(offset, F.col("is_declared")))
-        only_after = F.when(place == 1, _ALWAYS).otherwise(F.coalesce(sign, F.lit(_NEVER)))
-        requests = (
-            stretches.select("*", "pull.*", F.explode(F.sequence(F.lit(1), length)).alias("place"))
-            .withColumns({"page_offset": offset, "only_after": only_after})
-            .withColumn("guessed_next", F.when(place < length, offset + step))
-        )
+        places = stretches.selectExpr("*", "pull.*", "explode(sequence(1, length)) AS place")
         runs = _with_provider(self.runs)
-        return lookup(requests, runs, [*RUN, "kind"], salt_by=["course_id", "page_offset"]).select(
+        requests = lookup(places, runs, [*RUN, "kind"], salt_by=["course_id", "place"])
+        return requests.withColumns(rules.paging).select(
             *("pull", *CHAIN, "kind", "page_size", "started_at", "received"),
             *("place", "page_offset", "guessed_next", "only_after"),
-            by_envelope(envelopes, parameters).alias("request_parameters"),
+            rules.query.alias("request_parameters"),
         )
 
 
@@ -215,18 +253,11 @@ def _still_open(stretches: DataFrame, envelopes: Sequence[Envelope]) -> list[Env
     return list(compress(envelopes, in_use.first()))
 
 
-def _inspected(attempts: DataFrame, envelopes: Sequence[Envelope]) -> DataFrame:
-    last_offset = by_envelope(envelopes, lambda each: each.declared_last_offset())
-    computed = {
-        "next_offset": next_offset(envelopes),
-        "last_offset": last_offset.cast("bigint"),
-        "ends_at_total": applies_any(each for each in envelopes if each.ends_at_total),
-        "course_ids": followed_course_ids(attempts.sparkSession, envelopes),
-    }
+def _inspected(attempts: DataFrame, rules: _Rules) -> DataFrame:
     return (
-        inspect(attempts, envelopes, payload=F.col("raw_payload"), **computed)
+        inspect(attempts, rules.envelopes, payload=F.col("raw_payload"), **rules.findings)
         .withColumnRenamed("payload", "raw_payload")
-        .select(*attempts.columns, "well_formed", "records_count", *computed)
+        .select(*attempts.columns, "well_formed", "records_count", *rules.findings)
     )
 
 

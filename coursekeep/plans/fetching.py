@@ -20,8 +20,9 @@ from coursekeep.functions.text import percent_encoded
 from coursekeep.functions.times import instant, local_date, local_hour, seconds_between
 from coursekeep.operators import calendars, loading
 from coursekeep.operators.downloads import verdict
-from coursekeep.operators.joins import lookup, union_all
+from coursekeep.operators.joins import hinted, lookup, shuffled, union_all
 from coursekeep.operators.pulling import Pull, Send, opening_requests, parse_filters
+from coursekeep.operators.sizes import is_small
 from coursekeep.schemas import RUN, RUN_DOMAIN, RUN_REPORT
 from coursekeep.session import materialize
 from coursekeep.settings import TIME_ZONE
@@ -110,7 +111,7 @@ def fetch_pages(
 
     def send_as_account(requests: DataFrame) -> DataFrame:
         due = reduce(lambda rows, late: rows.join(late, "vendor", "left_anti"), deferrals, requests)
-        return send(lookup(due, accounts, ["vendor"], salt_by=["course_id", "page_offset"]))
+        return send(_with_accounts(materialize(due), accounts))
 
     def record(attempts: DataFrame) -> None:
         log.record(attempts)
@@ -207,6 +208,15 @@ def _accounts(feeds: DataFrame, settings: DataFrame) -> DataFrame:
     return settings.join(secrets, "vendor").select("vendor", F.struct("*").alias("account"))
 
 
+def _with_accounts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Accounts are wide, and most are done after a few waves; only those still asked are joined."""
+    asked = accounts.join(hinted(requests.select("vendor").distinct()), "vendor", "left_semi")
+    if is_small(requests):
+        return requests.join(shuffled(asked), "vendor")
+    place = ["course_id", "page_offset"]
+    return lookup(requests, asked, ["vendor"], salt_by=place, may_broadcast=False)
+
+
 def _with_full_addresses(servers: DataFrame) -> DataFrame:
     """A plain path means Spark's default file system, not the own disk of each executor."""
     address, root = F.col("address"), uri_for_tasks(servers.sparkSession, "/").removesuffix("/")

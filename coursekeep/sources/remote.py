@@ -77,6 +77,7 @@ def call(
     return (
         requests.repartition(tasks, "vendor", F.pmod(F.xxhash64(lane_by), lanes))
         .sortWithinPartitions("vendor", lane_by, order_by)
+        .withColumn("account_digest", F.md5(F.to_json("account")))
         .mapInArrow(partial(_in_batches, open_session, to_arrow_schema(schema)), schema)
     )
 
@@ -84,9 +85,8 @@ def call(
 def _in_batches(
     open_session: Callable[[dict], Session], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    requests = (request for batch in batches for request in batch.to_pylist())
     rows, size = [], 0
-    for row in _attempts(open_session, requests):
+    for row in _attempts(open_session, _requests(batches)):
         rows.append(row)
         size += len(row.get("raw_payload") or b"")
         if len(rows) >= ROWS_PER_BATCH or size >= BYTES_PER_BATCH:
@@ -95,6 +95,17 @@ def _in_batches(
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
+def _requests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """An account takes longer to convert than the rest of a row, so its requests share one copy."""
+    converted, account = None, None
+    for batch in batches:
+        others = batch.select([name for name in batch.schema.names if name != "account"])
+        for place, request in enumerate(others.to_pylist()):
+            if (digest := request.pop("account_digest")) != converted:
+                converted, account = digest, batch["account"][place].as_py()
+            yield request | {"account": account}
+
+
 def _attempts(open_session: Callable[[dict], Session], requests: Iterator[dict]) -> Iterator[dict]:
     for account, own_requests in groupby(requests, itemgetter("account")):
         with closing(open_session(account)) as session:

@@ -43,6 +43,11 @@ class Catalog(Envelope):
     def declared_total(self) -> Column:
         return js.integer(at("count"))
 
+    def sign_of_more(self, next_offset: Column, is_declared: Column) -> Column:
+        """Without a count, only an empty page ends the catalog."""
+        has_records = self.sign_of_records(F.lit(1), unless=r'"count"\s*:\s*-?\d+\s*[,}]')
+        return super().sign_of_more(next_offset, is_declared).otherwise(has_records)
+
 
 CATALOG = Catalog()
 ENVELOPES = (CATALOG,)

@@ -15,6 +15,9 @@ from coursekeep.functions.common import first_match
 
 Reader = Callable[[Column], Column]
 
+# A pattern counts records that nest this deep. After deeper ones a pull waits for the parser.
+_SIGN_DEPTH = 8
+
 
 @dataclass(frozen=True)
 class Field:
@@ -51,8 +54,8 @@ class Envelope:
     - ``is_object``, ``has_list`` and ``records_count``, which describe the payload,
     - the envelope's own ``findings``, each under its name.
 
-    Only ``next_offset`` sees the ``page_size`` of the feed and the ``started_at`` of the run. By
-    then the payload and the parameters are gone, so it relies on findings.
+    Only the rules of paging see the ``page_size`` of the feed and the ``started_at`` of the run. By
+    then the payload and the parameters are gone, so ``next_offset`` relies on findings.
     """
 
     kind: str
@@ -114,6 +117,16 @@ class Envelope:
         """
         return F.when(is_declared, r"\A\s*\{")
 
+    def sign_of_records(self, least: Column, unless: str) -> Column:
+        """A pattern for a reply that lists so many records or more, and lacks another pattern."""
+        within = text = r'"(?:[^"\\]++|\\.)*+"'
+        for _ in range(_SIGN_DEPTH):
+            within = rf'{text}|[\[{{](?:[^"\[\]{{}}]++|{within})*+[\]}}]'
+        keys = "|".join(sorted({path.rpartition(".")[2] for path in self.list_paths}))
+        opening = rf'\A(?!(?s:.*){unless})(?s:.*?)"(?:{keys})"\s*:\s*\['
+        pattern = rf'{opening}(?:(?:[^"\[\]{{}},]++|{within})++,){{%d}}\s*[^\s\]]'
+        return F.when(least >= 1, F.format_string(pattern, least - 1))
+
     def content_flaw(self) -> Column:
         """The ``flaw`` of a page that is judged by itself, with no regard to where it leads."""
         return self.flaw()

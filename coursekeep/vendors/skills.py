@@ -32,6 +32,8 @@ class _Flagged(Envelope):
     """Numbered pages, most of which have a flag that tells whether another follows."""
 
     kind = "skills"
+    # Whether a page without the flag is ill-formed, so that being full promises nothing.
+    needs_flag = False
 
     def next_offset(self) -> Column:
         return next_page_if(has_more())
@@ -40,12 +42,17 @@ class _Flagged(Envelope):
         return js.integer(at("totalPages"))
 
     def sign_of_more(self, next_offset: Column, is_declared: Column) -> Column:
-        return super().sign_of_more(next_offset, is_declared).otherwise(r'"hasNextPage"\s*:\s*true')
+        sign = F.lit(r'"hasNextPage"\s*:\s*true')
+        if not self.needs_flag:
+            says_so = r'(?:"hasNextPage"\s*:\s*false|"totalPages"\s*:\s*-?\d+\s*[,}])'
+            sign = F.concat_ws("|", sign, self.sign_of_records(F.col("page_size"), unless=says_so))
+        return super().sign_of_more(next_offset, is_declared).otherwise(sign)
 
 
 class Taxonomy(_Flagged):
     data_domain = "skill_taxonomy"
     list_paths = ("items",)
+    needs_flag = True
     fields = {"skill_id": id_field("skillId"), "skill_name": field("skillName")}
 
     def request_parameters(self) -> dict[str, Column]:

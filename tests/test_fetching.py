@@ -1,6 +1,7 @@
 """Fetching and then loading, against vendors that are made up for the tests and need no network."""
 
 import json
+import re
 from collections import Counter
 from datetime import timedelta
 from functools import partial
@@ -9,6 +10,7 @@ from urllib.parse import parse_qsl, unquote, urlsplit
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from coursekeep.operators.pulling import parse_filters
 from coursekeep.plans import fetching, ingestion, paging
@@ -16,7 +18,7 @@ from coursekeep.session import ship_with_tasks
 from coursekeep.sources.web import Reply, WebSession, send_requests
 from coursekeep.sources.workspace import Workspace
 from coursekeep.streaming import fetch_health
-from coursekeep.vendors import ENVELOPES, KINDS
+from coursekeep.vendors import ENVELOPES, KINDS, business, skills
 from tests import inputs
 from tests.comparing import values
 from tests.inputs import RUN_START, course, enrollment, feed, lms_page, response, write_tables
@@ -198,6 +200,29 @@ def test_accounts_that_cannot_be_asked_are_named(pull):
     }
 
 
+def test_chains_without_totals_or_flags_go_on_within_a_wave(spark):
+    def lead_on(envelope, *pages):
+        sign = envelope.sign_of_more(F.lit(2), F.lit(False))
+        (pattern,) = spark.sql("SELECT 2 AS page_size").select(sign).first()
+        replies = (json.dumps(page, indent=gap).encode() for page in pages for gap in (None, 1))
+        return {bool(re.search(pattern.encode(), reply)) for reply in replies}
+
+    one = [{"name": 'a, "]}', "skills": [{"id": 1}, {"id": 2}]}]
+    assert lead_on(business.CATALOG, {"list": one}, {"count": "9", "list": [0]}) == {True}
+    assert lead_on(business.CATALOG, {"list": []}, {"list": one, "count": 1}, {}) == {False}
+    for envelope, key in ((skills.INVENTORY, "profiles"), (skills.ASSESSMENTS, "reports")):
+        full, short = {key: one * 2}, {key: one}
+        assert lead_on(envelope, full, short | {"hasNextPage": True}) == {True}
+        last = short, full | {"hasNextPage": False}, full | {"totalPages": 1}
+        assert lead_on(envelope, *last) == {False}
+    assert lead_on(skills.TAXONOMY, {"items": one * 2}) == {False}
+
+
+def test_the_totals_of_a_pull_join_no_payloads(pull, capsys):
+    pull[1].explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_a_filter_goes_with_every_page_of_its_domain_and_no_other(fetched):
     is_filtered = """contains(request_parameters, '"eventType":"completed"')"""
     is_meant = "vendor = 'codelab' AND data_domain = 'learning_history'"
