@@ -86,6 +86,23 @@ def out_of_fold(
     return probabilities
 
 
+def is_ever_telling(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Which features pass the screening of any model that ``fit_chain`` fits on its way.
+
+    ``totals`` counts the examples by category, fold and label, and ``counts`` does so for each
+    feature on a last axis. Examples give the same chain without the features that never pass.
+    """
+    passed = np.zeros(counts.shape[-1], bool)
+    for number, (having, sides) in enumerate(zip(counts, totals), start=1):
+        fits = [(having.sum(axis=0), sides.sum(axis=0))]
+        if number < len(totals):
+            fits += zip(having.sum(axis=0) - having, sides.sum(axis=0) - sides)
+        for fit_counts, fit_sides in fits:
+            if fit_sides[1]:
+                passed |= _screen(fit_counts, fit_sides)[0]
+    return passed
+
+
 def _fit(examples: Sequence[np.ndarray], context: np.ndarray, label: np.ndarray) -> LinearModel:
     known = np.flatnonzero(~np.isnan(label))
     examples, context, label = [examples[row] for row in known], context[known], label[known]
@@ -102,14 +119,18 @@ def _telling_features(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The features that are clearly more common in the category, and the evidence for each."""
     seen, counts = _count_by_label(examples, label)
-    sides = np.bincount(label.astype(int), minlength=2)[:, None]
-    observed = np.stack([counts, sides - counts]) + 1e-9
-    expected = observed.sum(axis=1, keepdims=True) * (sides + 1e-9) / len(label)
-    evidence = 2 * (observed * np.log(observed / expected)).sum(axis=(0, 1))
-    is_telling = (evidence >= MIN_EVIDENCE) & (observed[0, 1] > expected[0, 1])
+    is_telling, evidence = _screen(counts, np.bincount(label.astype(int), minlength=2))
     return seen[is_telling], evidence[is_telling]
 
 
+def _screen(counts: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each feature is telling, and its evidence, from its counts on the two sides."""
+    observed = np.stack([counts, sides[:, None] - counts]) + 1e-9
+    expected = observed.sum(axis=1, keepdims=True) * (sides[:, None] + 1e-9) / sides.sum()
+    evidence = 2 * (observed * np.log(observed / expected)).sum(axis=(0, 1))
+    return (evidence >= MIN_EVIDENCE) & (observed[0, 1] > expected[0, 1]), evidence
+
+
 def _count_by_label(
     examples: Sequence[np.ndarray], label: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -123,9 +144,15 @@ def _count_by_label(
 
 def _rows_having(features: np.ndarray, examples: Sequence[np.ndarray]) -> list[np.ndarray]:
     """For each of some sorted features, the numbers of the examples that have it."""
-    found = list(map(FeatureIndex(features).places, examples))
-    rows, columns = np.repeat(np.arange(len(found)), list(map(len, found))), np.concatenate(found)
-    return np.split(rows[columns.argsort(kind="stable")], np.bincount(columns).cumsum())[:-1]
+    index, sizes = FeatureIndex(features), np.zeros(len(features), int)
+    for places in map(index.places, examples):
+        sizes[places] += 1
+    # Filled in place, as sorting all pairs of example and feature takes many times their room.
+    rows, free = np.empty(sizes.sum(), np.min_scalar_type(len(examples))), sizes.cumsum() - sizes
+    for row, places in enumerate(map(index.places, examples)):
+        rows[free[places]] = row
+        free[places] += 1
+    return np.split(rows, free)[:-1]
 
 
 def _descend(

@@ -11,21 +11,30 @@ import re
 import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursekeep.llm.batches import per_text
-from coursekeep.llm.classifier_chain import LinearModel, fit_chain, predict_chain
+from coursekeep.llm.batches import Batches, map_batches, per_text
+from coursekeep.llm.classifier_chain import (
+    FeatureIndex,
+    LinearModel,
+    fit_chain,
+    is_ever_telling,
+    predict_chain,
+)
 from coursekeep.llm.sampling import balanced_sample
+from coursekeep.session import materialize, short_lived_steps
 
 # A word's first letters are features too, so that unseen inflections are recognised.
 STEM_LENGTHS = range(3, 8)
 
 _WORD_OR_SYMBOL = re.compile(r"\w+|[^\w\s]")
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
+_EXAMPLE = "number INT, flags ARRAY<DOUBLE>, features ARRAY<INT>"
 
 
 @dataclass(frozen=True)
@@ -74,21 +83,18 @@ def train_toxicity_model(
     ``labels`` has doc_id and a flag, or 0 and 1, for each category. A null label is unknown and
     teaches only the other categories. Labels without a document are ignored, and repeated rows
     count once. A category without a positive example gets a probability of about 0.
+
+    Spark counts and screens the sample's features; only those that can get a weight are collected.
     """
     if not categories or folds < 2:
         raise ValueError("A chain needs a category and at least two folds")
     flags = F.array(*(F.col(name).cast("boolean").cast("double") for name in categories))
-    chosen = balanced_sample(labels.select("doc_id", flags.alias("flags")), ["flags"], sample_rows)
-    features = per_text(text_features, pa.list_(pa.int32()), "text").alias("features")
-    sample = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .select(F.xxhash64("flags", "doc_id").alias("lot"), "flags", features)
-        .groupBy("lot", "flags")
-        .agg(F.max("features").alias("features"))
-        .toArrow()
-    )
-    order = np.argsort(sample["lot"].to_numpy())
+    flagged = labels.select("doc_id", flags.alias("flags"))
+    with short_lived_steps(docs.sparkSession):
+        whole = _numbered_examples(docs, balanced_sample(flagged, ["flags"], sample_rows))
+        keep_telling = partial(_with_only, _telling_features(whole, len(categories), folds))
+        sample = map_batches(whole, keep_telling, _EXAMPLE).toArrow()
+    order = np.argsort(sample["number"].to_numpy())
     examples = [sample["features"][row].values.to_numpy() for row in order]
     values = np.array(sample["flags"].to_pylist(), float).reshape(-1, len(categories))[order]
     return ToxicityModel(tuple(categories), fit_chain(examples, values, folds))
@@ -126,6 +132,51 @@ def drop_toxic(
     return docs.where(_highest(_probabilities(model), reject or model.categories) < threshold)
 
 
+def _numbered_examples(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The flags and features of each chosen document, with its ``number`` in a shuffled order."""
+    key = ["lot", "flags"]
+    features = per_text(text_features, pa.list_(pa.int32()), "text").alias("features")
+    examples = materialize(
+        docs.select("doc_id", "text")
+        .join(F.broadcast(chosen), "doc_id")
+        .select(F.xxhash64("flags", "doc_id").alias("lot"), "flags", features)
+        .groupBy(key)
+        .agg(F.max("features").alias("features"))
+    )
+    # One task numbers the keys, of which there are no more than chosen documents.
+    numbers = examples.select(*key, (F.row_number().over(Window.orderBy(key)) - 1).alias("number"))
+    numbered = examples.join(F.broadcast(materialize(numbers)), key)
+    return numbered.select("number", "flags", "features")
+
+
+def _telling_features(examples: DataFrame, categories: int, folds: int) -> np.ndarray:
+    """The features, sorted, that any model of the chain or of its folds may give a weight."""
+    shape = categories, folds, 2
+    counters = [
+        F.count_if((F.col("flags")[category] == flag) & (F.col("number") % folds == fold))
+        for category, fold, flag in np.ndindex(shape)
+    ]
+    tally = F.array(counters).alias("tally")
+    totals = np.reshape(examples.agg(tally).first()[0], shape)
+    counts = examples.withColumn("feature", F.explode("features")).groupBy("feature").agg(tally)
+    telling = map_batches(counts, partial(_screened, totals), "feature INT")
+    return np.sort(telling.toArrow()["feature"].to_numpy())
+
+
+def _screened(totals: np.ndarray, batches: Batches) -> Batches:
+    for batch in batches:
+        counts = batch["tally"].flatten().to_numpy().reshape(-1, *totals.shape)
+        yield batch.select(["feature"]).filter(is_ever_telling(np.moveaxis(counts, 0, -1), totals))
+
+
+def _with_only(features: np.ndarray, batches: Batches) -> Batches:
+    index = FeatureIndex(features)
+    for batch in batches:
+        kept = [features[index.places(own.values.to_numpy())] for own in batch["features"]]
+        others = batch.drop_columns("features")
+        yield others.append_column("features", pa.array(kept, pa.list_(pa.int32())))
+
+
 def _probabilities(model: ToxicityModel) -> Column:
     fields = pa.struct(dict.fromkeys(model.categories, pa.float64()))
     return per_text(lambda text: tuple(model.probabilities(text)), fields, "text")

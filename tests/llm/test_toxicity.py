@@ -1,13 +1,15 @@
 """The classifier chain on documents that it has not seen. The offending words here are made up."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from coursekeep.llm import queries
 from coursekeep.llm.classifier_chain import fit_chain, out_of_fold, predict_chain
-from coursekeep.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
+from coursekeep.llm.toxicity import drop_toxic, score_toxicity, text_features, train_toxicity_model
 from tests.comparing import values
 from tests.llm.corpora import LONG_TEXT, documents, prose
 
@@ -52,6 +54,57 @@ def test_several_words_of_a_stem_say_more_than_one_look_alike(spark):
     assert verdicts == [False, False, True, True]
 
 
+def with_peak_bytes(function, *arguments):
+    tracemalloc.start()
+    try:
+        return function(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_training_does_not_collect_a_harmless_vocabulary(spark, model):
+    chance = random.Random(3)
+    texts = [chance.randbytes(6 * 1500).hex(" ", 6) + " zorkface" * (n % 2) for n in range(200)]
+    docs = documents(spark, enumerate(texts))
+    labels = spark.createDataFrame([(n, n % 2 == 1, 0) for n in range(200)], LABELS)
+
+    trained, peak = with_peak_bytes(train_toxicity_model, docs, labels, model.categories)
+    assert peak < sum(text_features(text).nbytes for text in texts) / 2
+    assert trained.probabilities("zorkface")[0] > 0.5 > trained.probabilities("")[0]
+
+
+def test_fitting_takes_little_more_room_than_the_examples():
+    examples = [np.arange(1000 * (n % 2), dtype=np.int32) for n in range(2000)]
+    labels = np.arange(2000.0)[:, None] % 2
+
+    chain, peak = with_peak_bytes(fit_chain, examples, labels, 3)
+    assert peak < 3 * sum(example.nbytes for example in examples)
+    assert predict_chain(chain, examples[1])[0] > 0.5 > predict_chain(chain, examples[0])[0]
+
+
+def test_screening_in_spark_gives_the_chain_of_all_features(spark):
+    def text(insult, threat):
+        # Weak hints, so that many are telling in some folds only.
+        odds = [0.2 + 0.15 * bool((insult, threat)[n % 2]) for n in range(len(words))]
+        return " ".join(word for word, share in zip(words, odds) if chance.random() < share)
+
+    chance = random.Random(4)
+    words = [chance.randbytes(2).hex() for _ in range(80)]
+    flags = [(n, None if n % 11 == 0 else n % 2 == 0, int(n % 5 < 2)) for n in range(400)]
+    texts = [text(insult, threat) for _, insult, threat in flags]
+    labels = spark.createDataFrame(flags, LABELS)
+    trained = train_toxicity_model(documents(spark, enumerate(texts)), labels, ["insult", "threat"])
+
+    both = F.array(F.col("insult").cast("double"), F.col("threat").cast("double"))
+    shuffled = labels.orderBy(F.xxhash64(both, "doc_id")).collect()
+    examples = [text_features(texts[row.doc_id]) for row in shuffled]
+    expected = fit_chain(examples, np.array([row[1:] for row in shuffled], float), folds=3)
+    for found, wanted in zip(trained.chain, expected, strict=True):
+        assert wanted.features.size and np.array_equal(found.features, wanted.features)
+        assert np.array_equal(found.weights, wanted.weights)
+        assert np.array_equal(found.context_weights, wanted.context_weights)
+
+
 def test_a_later_category_learns_from_an_earlier_one():
     # Ten words mark the first category. The second is labelled only where five of them occur.
     examples = [np.array([n % 20]) for n in range(600)]
