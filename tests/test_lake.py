@@ -7,7 +7,14 @@ from urllib.parse import urlsplit
 import pyarrow.parquet as pq
 import pytest
 
-from coursekeep.session import materialize, run_together, shared_folder, short_lived_steps
+from coursekeep.session import (
+    SHUFFLE_CLEANUP,
+    materialize,
+    run_together,
+    shared_folder,
+    short_lived_shuffles,
+    short_lived_steps,
+)
 from coursekeep.sources.lake import ConcurrentChangeError, Lake, Table
 from coursekeep.sources.workspace import Workspace
 from tests.comparing import left_alone, values
@@ -94,6 +101,18 @@ def test_short_lived_steps_remove_only_their_own_tables(spark):
     assert values(kept, "id") == [1]
 
 
+@pytest.mark.parametrize("chosen", [None, "true", "false"])
+def test_short_lived_shuffles_leave_the_session_as_it_was(spark, chosen):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(SHUFFLE_CLEANUP, chosen)
+    with pytest.raises(InterruptedError), short_lived_shuffles(session):
+        assert session.conf.get(SHUFFLE_CLEANUP) == (chosen or "true")
+        raise InterruptedError
+
+    assert session.conf.get(SHUFFLE_CLEANUP, None) == chosen
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -1,6 +1,7 @@
 """Landing, auditing and repairing the raw layer. The broken pages and files here are made up."""
 
 import json
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -248,6 +249,32 @@ class TestFolderOfFiles:
         land(1)
         assert verdicts() == ["ok", "ok"] and not list(Path(root).rglob(".*"))
 
+    def test_finished_shuffles_do_not_stay_beside_the_files(self, spark, input_dir, monkeypatch):
+        blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+        folders = list(map(Path, blocks.localDirsString()))
+
+        def shuffle_files():
+            return {file for folder in folders for file in folder.glob("*/shuffle_*")}
+
+        def write_and_look(objects, root):
+            written = write_objects(objects, root)
+            # Spark removes the files in the background.
+            deadline = time.monotonic() + 10
+            while shuffle_files() - earlier and time.monotonic() < deadline:
+                time.sleep(0.1)
+            left.append(shuffle_files() - earlier)
+            return written
+
+        page = response("mooc", "course_catalog", 0, {})
+        write_tables(input_dir, feeds=[feed("mooc")], responses=[page])
+        earlier, left, settings = shuffle_files(), [], spark.conf.getAll
+        monkeypatch.setattr(landing, "write_objects", write_and_look)
+        written = landing.land_raw_folder(spark, input_dir)
+
+        assert left == [set(), set()]
+        assert values(written, "object_type") == ["manifest", "page"]
+        assert spark.conf.getAll == settings
+
     def test_a_name_that_is_too_long_is_reported(self, spark, input_dir):
         pages = [response("mooc", "course_detail", 1, {}, course_id=n * "学") for n in (1, 30)]
         write_tables(input_dir, feeds=[feed("mooc")], responses=pages)
